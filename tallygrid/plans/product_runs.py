@@ -104,13 +104,20 @@ def load_matrix(
     return stats
 
 
-def run_rect_product(a_writes: DataFrame, b_writes: DataFrame, m: int, n: int, p: int, store: Store, nodes: int = 1) -> ProductRun:
-    """Load an m x n and an n x p matrix from their writes, multiply them and append the run to the store's log."""
+def run_rect_product(
+    a_writes: DataFrame, b_writes: DataFrame, m: int, n: int, p: int, store: Store, nodes: int = 1, dense: bool = True
+) -> ProductRun:
+    """Load an m x n and an n x p matrix from their writes, multiply them and append the run to the store's log.
+
+    The operands and the product replace the stored ones; with ``dense``, so do the product's text rows.
+    """
     started = time.monotonic()
     matrix.check_sizes(m, n, p)
     a, b = store.collection("matrix-a"), store.collection("matrix-b")
     a_stats, b_stats = together(store.spark, partial(load_matrix, a_writes, a, m, n), partial(load_matrix, b_writes, b, n, p))
     c_stats, figures = _store_product(read_matrix(a), read_matrix(b), a_stats, b_stats, store.collection(PRODUCT), square=False)
+    if dense:
+        export_dense(read_matrix(store.collection(PRODUCT)), store.collection(f"{PRODUCT}-dense", "text"))
     record = log_run(store.collection(RUN_LOG), figures | timing_figures(nodes, started))
     return ProductRun(a_stats, b_stats, c_stats, record)
 
@@ -168,9 +175,9 @@ def _square_run(spark: SparkSession, data_dir: str) -> Store:
     return store
 
 
-def _rect_run(spark: SparkSession, data_dir: str) -> Store:
+def _rect_run(spark: SparkSession, data_dir: str, dense: bool) -> Store:
     store = Store.scratch(spark)
-    run_rect_product(*operands.rect_writes(spark, data_dir), *operands.rect_shape(spark, data_dir), store)
+    run_rect_product(*operands.rect_writes(spark, data_dir), *operands.rect_shape(spark, data_dir), store, dense=dense)
     return store
 
 
@@ -187,15 +194,12 @@ def square_run_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multiply_rectangular(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product of the two matrices in the write logs, stored as cells and as dense text rows."""
-    store = _rect_run(spark, data_dir)
-    product = read_matrix(store.collection(PRODUCT))
-    export_dense(product, store.collection(f"{PRODUCT}-dense", "text"))
-    return product.cells
+    return _rect_run(spark, data_dir, dense=True).collection(PRODUCT).read()
 
 
 def rect_run_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record of the rectangular product's run, as read back from the run log."""
-    return _rect_run(spark, data_dir).collection(RUN_LOG).read().select("m", "n", "p", *_MEASURES)
+    return _rect_run(spark, data_dir, dense=False).collection(RUN_LOG).read().select("m", "n", "p", *_MEASURES)
 
 
 def load_matrix_writes(spark: SparkSession, data_dir: str) -> DataFrame:

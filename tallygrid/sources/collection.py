@@ -205,7 +205,8 @@ class Store:
         return cls(spark, scratch_path(spark, "store"))
 
     def path(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/{name}"
+        """Where a name lies. An absolute path or a URL stands for itself."""
+        return name if name.startswith("/") or ":/" in name else f"{self.root.rstrip('/')}/{name}"
 
     def collection(self, name: str, format: str = "parquet", **options: str) -> Collection:
         return Collection(self.spark, self.path(name), format, options)

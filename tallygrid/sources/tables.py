@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallygrid.functions.sql import quoted
 from tallygrid.sources.collection import Collection
 
 PASSENGER_KEY = "passengerid"
@@ -12,10 +13,15 @@ PASSENGER_FIELDS = ("sex", "fullname", "age", "pclass", "deck", "ticket", "fare"
 CELLS = "row_no bigint, col_no bigint, val bigint"
 CELL_WRITES = f"seq bigint, sent_at timestamp, {CELLS}"
 
+
+def document_writes_schema(key: str) -> str:
+    return f"seq bigint, sent_at timestamp, op string, {quoted(key)} string, body_json string"
+
+
 SCHEMAS = {
     "passenger_csv": "file_id bigint, record_no bigint, csv_text string",
     "passengers": ", ".join(f"{name} string" for name in (PASSENGER_KEY, *PASSENGER_FIELDS)),
-    "passenger_writes": "seq bigint, sent_at timestamp, op string, passengerid string, body_json string",
+    "passenger_writes": document_writes_schema(PASSENGER_KEY),
     "text_lines": "file_id bigint, line_no bigint, line_text string",
     "matrix_a": CELLS,
     "matrix_b": CELLS,

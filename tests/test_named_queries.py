@@ -1,0 +1,39 @@
+"""Every named query on the given tables, on odd rows without broadcasts, and on empty tables."""
+
+from __future__ import annotations
+
+from concurrent.futures import ThreadPoolExecutor
+
+import pytest
+
+from tallygrid.catalog import named_queries
+from tests import expectations
+from tests.support import assert_same, plan_of, sql_result
+
+QUERIES = named_queries()
+SLOW_PLAN_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, datasets):
+    """The selected cases, started side by side, because a query on small data leaves most cores idle."""
+
+    def run(dataset: str, name: str):
+        result = QUERIES[name].run(*datasets[dataset])
+        return result.toArrow(), plan_of(result)
+
+    selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {(case["dataset"], case["name"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("dataset", ["given", "odd", "empty"])
+def test_query_gives_the_expected_result(outcomes, datasets, dataset, name):
+    (result, plan), (_, folder) = outcomes[dataset, name].result(), datasets[dataset]
+    if QUERIES[name].sql:
+        assert_same(result, sql_result(folder, QUERIES[name].sql))
+    else:
+        getattr(expectations, name)(result, folder)
+    assert not [node for node in SLOW_PLAN_NODES if node in plan]
