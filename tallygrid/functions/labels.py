@@ -30,7 +30,8 @@ def series_label(nodes: str) -> Column:
 
 def axis_tick(value: str) -> Column:
     """Two significant digits in short exponent form: 1690 is ``1.7e+3`` and 2000 is ``2e+3``."""
-    return F.regexp_replace(F.format_string("%.1e", value), r"(?:\.0)?e([+-])0?(?=\d)", "e$1")
+    scientific = F.expr(f"nvl2({value}, format_string('%.1e', {value}), NULL)")
+    return F.regexp_replace(scientific, r"(?:\.0)?e([+-])0?(?=\d)", "e$1")
 
 
 def duration_unit(seconds: str) -> Column:

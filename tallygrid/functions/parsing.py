@@ -26,10 +26,18 @@ def is_well_quoted(record: str, cells: str) -> Column:
     return F.expr(f"size({cells}) > 0 AND octet_length(concat_ws(',', {cells})) = octet_length({record})")
 
 
-def unquoted(cell: Column) -> Column:
+def _unquoted(cell: str) -> str:
+    inner = f"substring({cell}, 2, length({cell}) - 2)"
+    return f"""IF(startswith({cell}, '"'), replace({inner}, '""', '"'), {cell})"""
+
+
+def unquoted(cell: str) -> Column:
     """The text that a raw cell stands for."""
-    inner = F.substring(cell, 2, F.length(cell) - 2)
-    return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+    return F.expr(_unquoted(cell))
+
+
+def all_unquoted(cells: str) -> Column:
+    return F.expr(f"transform({cells}, cell -> {_unquoted('cell')})")
 
 
 def json_values(text: str) -> Column:

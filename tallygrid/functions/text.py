@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The Unicode White_Space characters and the information separators U+001C to U+001F.
-SEPARATORS = r"\x09-\x0d\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
-WORD = f"[^{SEPARATORS}]+"
+# Words end at Unicode White_Space characters and at the information separators U+001C to U+001F.
+WORD = r"[^\p{IsWhite_Space}\x1c-\x1f]++"
 
 
 def words(text: Column | str) -> Column:

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.functions.parsing import is_well_quoted, raw_cells, unquoted
+from tallygrid.functions.parsing import all_unquoted, is_well_quoted, raw_cells, unquoted
 from tallygrid.functions.sql import literal, quoted
 from tallygrid.functions.text import lower_case
 from tallygrid.operators.ordering import latest_per_key
-from tallygrid.operators.skew import lookup_join, sized
+from tallygrid.operators.skew import lookup_join, sized, use_all_cores
 
 MAX_FIELDS = 2000
 REJECTIONS = ("malformed", "too_long", "no_id")
@@ -23,7 +23,7 @@ def file_headers(records: DataFrame) -> DataFrame:
         F.expr("min(record_no) AS header_no"), F.expr("min_by(csv_text, record_no) AS header")
     )
     split = first.withColumn("header", lower_case("header")).withColumn("cells", raw_cells("header"))
-    names = F.when(is_well_quoted("header", "cells"), F.transform("cells", unquoted))
+    names = F.when(is_well_quoted("header", "cells"), all_unquoted("cells"))
     return sized(split.select("file_id", "header_no", names.alias("names")))
 
 
@@ -45,30 +45,27 @@ def parse_records(records: DataFrame, headers: DataFrame, id_field: str, fields:
     null; of cells under the same name, the last one that the record has counts.
     """
     fields = [id_field, *(name for name in fields if name != id_field)]
-    places = "filter(sequence(size(names) - 1, 0), place -> names[place] = field)"
-    layouts = headers.selectExpr(
-        "file_id", "header_no", "array_size(names) AS width", f"transform({literal(fields)}, field -> {places}) AS places"
-    )
-    split = lookup_join(records, layouts, ["file_id"]).select("*", F.explode(F.array(raw_cells("csv_text"))).alias("cells"))
-
-    def cell(number: int) -> str:
-        earlier = f"get(cells, get(filter(places[{number}], place -> place < size(cells)), 0))"
-        return f"IF(size(places[{number}]) > 1, {earlier}, get(cells, get(places[{number}], 0)))"
-
-    picked = F.expr(f"array({', '.join(cell(number) for number in range(len(fields)))})")
-    labelled = split.withColumns({"picked": F.transform(picked, unquoted), "sound": is_well_quoted("csv_text", "cells")})
-    return labelled.selectExpr(
-        "file_id",
-        "record_no",
-        "csv_text",
-        "picked[0] AS doc_id",
-        f"struct({', '.join(f'picked[{number}] AS {quoted(name)}' for number, name in enumerate(fields))}) AS doc",
-        """CASE WHEN record_no = header_no THEN 'header'
-                WHEN width IS NULL OR NOT sound THEN 'malformed'
-                WHEN size(cells) > width THEN 'too_long'
-                WHEN nvl(picked[0], '') = '' THEN 'no_id'
-                ELSE 'accepted' END AS verdict""",
+    # For each field and each length that a record can have, the place of the cell that holds the field.
+    places = f"""transform({literal(fields)}, field -> aggregate(names, array(int(NULL)),
+                     (so_far, name) -> array_append(so_far, IF(name = field, size(so_far) - 1, element_at(so_far, -1)))))"""
+    layouts = headers.selectExpr("file_id", "header_no", "array_size(names) AS width", f"{places} AS places")
+    placed = lookup_join(use_all_cores(records, "file_id", "record_no"), layouts, ["file_id"])
+    # Filters are not pushed through a generator, so each record is split once however it is used.
+    split = placed.select("*", F.explode(F.array(raw_cells("csv_text"))).alias("cells"))
+    values = [unquoted(f"get(cells, get(places[{number}], size(cells)))") for number in range(len(fields))]
+    labelled = split.withColumns(
+        {
+            "doc_id": values[0],
+            "doc": F.struct(*(value.alias(name) for value, name in zip(values, fields))),
+            "sound": is_well_quoted("csv_text", "cells"),
+        }
     )
+    verdict = """CASE WHEN record_no = header_no THEN 'header'
+                      WHEN width IS NULL OR NOT sound THEN 'malformed'
+                      WHEN size(cells) > width THEN 'too_long'
+                      WHEN nvl(doc_id, '') = '' THEN 'no_id'
+                      ELSE 'accepted' END AS verdict"""
+    return labelled.selectExpr("file_id", "record_no", "csv_text", "doc_id", "doc", verdict)
 
 
 def rejected_records(parsed: DataFrame) -> DataFrame:

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from tallygrid.functions.parsing import json_values, only_object
 from tallygrid.functions.sql import literal, quoted
 from tallygrid.operators.ordering import latest_per_key, with_preceding
-from tallygrid.operators.skew import lookup_join
+from tallygrid.operators.skew import lookup_join, use_all_cores
 from tallygrid.session import materialize
 
 
 def parse_writes(writes: DataFrame, key: str) -> DataFrame:
     """Add each write's ``body`` as a map, null unless it is a JSON object, and the ``reason`` to skip it, if any."""
     # Filters are not pushed through a generator, so each body is parsed once however it is used.
-    parsed = writes.withColumn("_values", json_values("body_json")).select(
+    parsed = use_all_cores(writes, "seq").withColumn("_values", json_values("body_json")).select(
         "*", F.explode(F.array(only_object("_values"))).alias("body")
     )
     reason = f"""CASE WHEN nvl({quoted(key)}, '') = '' THEN 'no_id'

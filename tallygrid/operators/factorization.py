@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tallygrid.functions.numbers import uniform_draw
 from tallygrid.functions.sql import literal
-from tallygrid.operators.links import Links, laid_out, toward_columns, toward_rows
+from tallygrid.operators.links import Links, lay_out_both_ways
 from tallygrid.operators.matrix import CELL
 from tallygrid.operators.skew import lookup_join
 from tallygrid.session import checkpoint, materialize_with
@@ -39,22 +39,13 @@ def factorize(cells: DataFrame, rank: int = 4, penalty: float = 1.0, iterations:
     and no task ever holds a whole row or column. A random start has less in common with the true
     factors the larger the matrix is, so the default number of iterations grows with its logarithm.
     """
-    cells, seen = materialize_with(
-        cells,
-        cells="count(*)",
-        mean="nvl(avg(val), 0)",
-        spread="nvl(nullif(stddev_pop(val), 0), 1)",
-        n_rows="nvl(max(row_no), 0)",
-        n_cols="nvl(max(col_no), 0)",
-    )
+    cells, seen = materialize_with(cells, cells="count(*)", mean="nvl(avg(val), 0)", spread="nvl(nullif(stddev_pop(val), 0), 1)")
     iterations = iterations or math.ceil(1.5 * math.log10(seen["cells"] + 1000))
     standard = cells.selectExpr(*CELL, f"(val - {literal(seen['mean'])}) / {literal(seen['spread'])} AS val")
     draws = [(2 * uniform_draw(seed, "idx", str(axis)) - 1).alias(f"x{axis}") for axis in range(rank)]
     columns = cells.selectExpr("col_no AS idx").distinct().select("idx", *draws)
-    with (
-        laid_out(toward_rows(standard), min(seen["n_cols"], seen["cells"]), rank) as by_row,
-        laid_out(toward_columns(standard), min(seen["n_rows"], seen["cells"]), rank) as by_column,
-    ):
+    by_row, by_column = lay_out_both_ways(standard, rank)
+    with by_row, by_column:
         for _ in range(iterations):
             columns = checkpoint(_refit(by_column, _refit(by_row, columns, rank, penalty), rank, penalty))
         rows = checkpoint(_refit(by_row, columns, rank, penalty))

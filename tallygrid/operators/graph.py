@@ -2,18 +2,28 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import count
+import logging
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.functions.sql import literal
-from tallygrid.operators.links import indices, laid_out
-from tallygrid.operators.matrix import CELL, row_shares, transposed
-from tallygrid.operators.products import inner_loads, product
-from tallygrid.operators.skew import lookup_join, spread_join
-from tallygrid.session import checkpoint_with, materialize, materialize_with
+from tallygrid.operators.links import indices, lay_out
+from tallygrid.operators.matrix import CELL, row_shares
+from tallygrid.operators.products import inner_loads, product, sum_cells
+from tallygrid.operators.skew import fits_broadcast, lookup_join, sized, spread_join
+from tallygrid.session import checkpoint_with, materialize, materialize_with, together
+
+log = logging.getLogger(__name__)
+
+# Following a broadcast table of leaders costs no shuffle, so a small graph takes more steps per pass.
+_SMALL_GRAPH_STEPS = 4
+# A search is in its tail when a step adds less than this share to the settled indices.
+_TAIL_SHARE = 0.25
+# A search may hold as many ways as there were links, or this many if that is more.
+_MIN_ROOM = 100_000
 
 
 def stationary_scores(cells: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -34,7 +44,7 @@ def stationary_scores(cells: DataFrame, iterations: int = 20, damping: float = 0
     def scores() -> DataFrame:
         return arrived.selectExpr("idx", f"inflow + {literal((1 - passed) / nodes)} AS score")
 
-    with laid_out(links, nodes) as walk:
+    with lay_out(links, nodes) as walk:
         for _ in range(iterations):
             arrived, figures = checkpoint_with(walk.gather(scores(), "sum(weight * score) AS inflow"), passed="sum(inflow)")
             passed = figures["passed"] or 0.0
@@ -44,32 +54,50 @@ def stationary_scores(cells: DataFrame, iterations: int = 20, damping: float = 0
 def connected_groups(cells: DataFrame) -> DataFrame:
     """``(idx, group_id, group_size)``: the connected groups of indices, named by their smallest index.
 
-    Each pass merges every index into the neighbour that hashes lowest, and that into its own choice,
-    and keeps only the links between what is left (Bögeholz, Brand and Todor, 2020). The graph
-    shrinks by a constant factor per pass whatever its shape, so long chains need few passes.
+    Each pass merges neighbouring indices and keeps only the links between what is left (Bögeholz,
+    Brand and Todor, 2020). The graph shrinks by a constant factor per pass whatever its shape, so
+    long chains need few passes.
     """
     links, merges = cells.select(*CELL), []
-    for salt in count():
-        ends = links.selectExpr("stack(2, row_no, col_no, col_no, row_no) AS (idx, other)")
-        lower = f"IF(xxhash64({salt}, other) < xxhash64({salt}, idx), other, idx)"
-        choices = ends.groupBy("idx").agg(F.expr(f"min_by({lower}, xxhash64({salt}, {lower})) AS leader"))
-        merges.append(materialize(_renamed(choices, "leader", choices)))
+    while True:
+        merges.append(_local_leaders(links, salt=len(merges)))
         between = _renamed(_renamed(links, "row_no", merges[-1]), "col_no", merges[-1], costly=True).where("row_no != col_no")
         undirected = between.selectExpr("least(row_no, col_no) AS row_no", "greatest(row_no, col_no) AS col_no")
         links, figures = materialize_with(undirected.distinct(), remaining="count(*)")
+        log.debug("pass %d leaves %d links", len(merges), figures["remaining"])
         if not figures["remaining"]:
             break
-    leaders = merges.pop()
-    while merges:
-        leaders = materialize(_renamed(merges.pop(), "leader", leaders))
-    groups = leaders.groupBy("leader").agg(F.expr("min(idx) AS group_id"), F.expr("count(*) AS group_size"))
+    leaders = _composed(merges)
+    groups = sized(leaders.groupBy("leader").agg(F.expr("min(idx) AS group_id"), F.expr("count(*) AS group_size")))
     return lookup_join(leaders, groups, ["leader"]).drop("leader")
 
 
+def _local_leaders(links: DataFrame, salt: int) -> DataFrame:
+    """``(idx, leader)``, found by stepping a few times to the neighbour that hashes lowest.
+
+    Such a walk soon swings between two indices, and the lower of its last two stops is the leader.
+    """
+    ends = links.selectExpr("stack(2, row_no, col_no, col_no, row_no) AS (idx, other)")
+    step = materialize(ends.groupBy("idx").agg(F.expr(f"min_by(other, xxhash64({salt}, other)) AS leader")))
+    walk = step
+    for _ in range(_SMALL_GRAPH_STEPS if fits_broadcast(step) else 1):
+        walk = _renamed(walk.selectExpr("idx", "leader", "leader AS previous"), "leader", step)
+    lower = f"IF(xxhash64({salt}, leader) < xxhash64({salt}, previous), leader, previous)"
+    return materialize(walk.selectExpr("idx", f"{lower} AS leader"))
+
+
+def _composed(merges: Sequence[DataFrame]) -> DataFrame:
+    """Each index's last leader. The tables shrink from pass to pass, so large ones are composed from the end."""
+    leaders, *later = merges
+    for table in later if all(map(fits_broadcast, later)) else [_composed(later)]:
+        leaders = _renamed(leaders, "leader", table)
+    return materialize(leaders) if later else leaders
+
+
 def _renamed(rows: DataFrame, column: str, leaders: DataFrame, costly: bool = False) -> DataFrame:
     """Replace each index in ``column`` by its leader, if it has one."""
-    found = lookup_join(rows, leaders.selectExpr(f"idx AS {column}", "leader AS _new"), [column], "left", costly)
-    return found.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)
+    found = lookup_join(rows, leaders.toDF(column, "_new"), [column], "left", costly)
+    return found.selectExpr(*(f"nvl(_new, {name}) AS {name}" if name == column else name for name in rows.columns))
 
 
 def heaviest_column(cells: DataFrame) -> DataFrame:
@@ -85,27 +113,36 @@ def hops_to(cells: DataFrame, targets: DataFrame) -> DataFrame:
     themselves, so that the search doubles its stride on long chains instead of walking them.
     """
     found = [materialize(targets.selectExpr("idx", "0 AS hops", "bigint(NULL) AS next_idx"))]
-    ways = cells.where("row_no != col_no").selectExpr(*CELL, "1 AS length", "col_no AS next_idx")
-    budget, stride = None, 1
-    while True:
-        frontier = found[-1]
-        unsettled = lookup_join(ways, frontier.selectExpr("idx AS row_no"), ["row_no"], "left_anti")
-        ways, figures = materialize_with(unsettled, ways="count(*)")
-        budget = budget or figures["ways"]
-        longest = ways.where(f"length = {stride}")
-        if figures["ways"] + (inner_loads(longest, ways).selectExpr("sum(double(terms))").first()[0] or 0) <= _room(budget):
-            ways, stride = materialize(_extended(ways, longest)), 2 * stride
-        arriving = lookup_join(ways, frontier.selectExpr("idx AS col_no", "hops"), ["col_no"])
-        best = arriving.groupBy("row_no").agg(F.expr("min(struct(hops + length AS hops, next_idx)) AS best"))
-        reached, figures = materialize_with(best.selectExpr("row_no AS idx", "best.*"), indices="count(*)")
-        if not figures["indices"]:
-            return reduce(DataFrame.union, found)
+    links = cells.where("row_no != col_no").selectExpr(*CELL, "1 AS length", "col_no AS next_idx")
+    ways, stride, room, settled = links, 1, max(links.count(), _MIN_ROOM), [1]
+    while settled[-1]:
+        unsettled = lookup_join(ways, found[-1].selectExpr("idx AS row_no"), ["row_no"], "left_anti")
+        is_tail = settled[-1] < _TAIL_SHARE * sum(settled)
+        (reached, count), (ways, stride) = together(
+            cells.sparkSession, partial(_reach, unsettled, found[-1]), partial(_next_ways, unsettled, stride, room if is_tail else 0)
+        )
+        log.debug("reached %d indices; the stride is now %d", count, stride)
         found.append(reached)
+        settled.append(count)
+    return reduce(DataFrame.union, found)
+
 
+def _reach(ways: DataFrame, frontier: DataFrame) -> tuple[DataFrame, int]:
+    """The indices with a way to the frontier, each with its shortest, and their number."""
+    arriving = lookup_join(ways, frontier.selectExpr("idx AS col_no", "hops"), ["col_no"])
+    best = arriving.groupBy("row_no").agg(F.expr("min(struct(hops + length AS hops, next_idx)) AS best"))
+    reached, figures = materialize_with(best.selectExpr("row_no AS idx", "best.*"), indices="count(*)")
+    return reached, figures["indices"]
 
-def _room(links: int) -> int:
-    """How many ways the search may hold: as many as there were links, or as many as are cheap anyway."""
-    return max(links, 100_000)
+
+def _next_ways(ways: DataFrame, stride: int, room: int) -> tuple[DataFrame, int]:
+    """Write ``ways`` down, at twice their ``stride`` if that is sure to take at most ``room`` rows."""
+    if room:
+        longest = ways.where(f"length = {stride}")
+        sizes = inner_loads(longest, ways).selectExpr("double(terms) AS size").union(ways.selectExpr("1D"))
+        if sizes.selectExpr("nvl(sum(size), 0)").first()[0] <= room:
+            return materialize(_extended(ways, longest)), 2 * stride
+    return materialize(ways), stride
 
 
 def _extended(ways: DataFrame, longest: DataFrame) -> DataFrame:
@@ -126,24 +163,35 @@ def markov_clusters(
     shares below ``min_share`` are thinned out, which bounds every row by ``1 / min_share`` cells.
     When the share ``settled`` of the rows has stopped sharpening, each index joins its strongest flow.
     """
-    ties = cells.where("row_no != col_no").selectExpr(*CELL, "abs(double(val)) AS val")
-    ties = ties.union(transposed(ties)).groupBy(*CELL).agg(F.expr("sum(val) AS val"))
-    # A loop as strong as an index's strongest tie stops flow from swinging back and forth.
-    loops = ties.select("row_no", "val").union(cells.where("row_no = col_no").selectExpr("row_no", "1D"))
-    loops = loops.groupBy("row_no").agg(F.expr("max(val) AS val")).selectExpr("row_no", "row_no AS col_no", "val")
-    shares = row_shares(materialize(ties.union(loops)))
-    flow = materialize(_rescaled(shares.where(f"val >= {min_share}D OR row_no = col_no")))
+    flow = materialize(_first_flow(cells, min_share))
     for _ in range(max_iterations):
         sharpened = _rescaled(product(flow, flow).withColumn("val", F.expr(f"pow(val, {literal(inflation)})")))
         flow, figures = materialize_with(
             _rescaled(sharpened.where(f"val >= least(top, {min_share}D)")), even="sum(IF(val = top, val, 0))", total="sum(val)"
         )
+        log.debug("%s of %s rows have settled", figures["even"], figures["total"])
         if (figures["even"] or 0.0) >= settled * (figures["total"] or 0.0):
             break
     strongest = materialize(flow.where("val = top").groupBy("row_no").agg(F.expr("min(col_no) AS col_no")))
     return connected_groups(strongest).toDF("idx", "cluster_id", "cluster_size")
 
 
+def _first_flow(cells: DataFrame, min_share: float) -> DataFrame:
+    """The thinned shares in which flow first leaves each index.
+
+    A tie weighs its share at one end plus its share at the other (Satuluri and Parthasarathy, 2009),
+    so that a heavy column does not swallow its neighbours' clusters. A loop as strong as an index's
+    strongest tie stops flow from swinging back and forth.
+    """
+    both_ways = "stack(2, row_no, col_no, col_no, row_no) AS (row_no, col_no)"
+    shares = row_shares(cells.where("row_no != col_no").selectExpr(both_ways, "val"))
+    ties = materialize(sum_cells(shares.selectExpr(both_ways, "val")))
+    ends = ties.select("row_no", "val").union(cells.where("row_no = col_no").selectExpr("row_no", "NULL"))
+    rows = ends.groupBy("row_no").agg(F.expr("nvl(max(val), 1) AS loop"), F.expr("sum(val) AS total"))
+    strong = lookup_join(ties, rows, ["row_no"]).where(f"val >= {min_share}D * (total + loop)")
+    return _rescaled(strong.select(*CELL, "val").union(rows.select("row_no", "row_no", "loop")))
+
+
 def _rescaled(flow: DataFrame) -> DataFrame:
     """Make thinned, hence short, rows add up to 1, and add each row's ``top`` share.
 

@@ -43,7 +43,7 @@ def apply_patches(records: DataFrame, patches: DataFrame) -> DataFrame:
 
 
 def unregistered_patches(records: DataFrame, patches: DataFrame) -> DataFrame:
-    return lookup_join(patches, records.select("job_id"), ["job_id"], "left_anti")
+    return lookup_join(patches, records.select("job_id"), ["job_id"], "left_anti").select(*patches.columns)
 
 
 def progress(records: DataFrame, net: DataFrame) -> DataFrame:

@@ -83,9 +83,8 @@ def fit_classifier(examples: DataFrame, features: Sequence[str], label: str) ->
         probabilityCol="_probabilities",
         rawPredictionCol="",
         predictionCol="",
-        standardization=False,
-        maxIter=30,
-        tol=1e-4,
+        maxIter=50,
+        tol=1e-3,
     )
     weighted, figures = checkpoint_with(counted.unionByName(prior, allowMissingColumns=True), examples="sum(count)")
     # A fixed prior on the weights counts for less as examples accumulate.

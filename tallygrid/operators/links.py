@@ -7,15 +7,14 @@ an executor is lost.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.operators.skew import Tiling, broadcast_limit, lookup_tiling
-from tallygrid.session import cached
+from tallygrid.session import compute, together
 
 _WORD_BYTES = 8
 
@@ -25,6 +24,12 @@ class Links:
     rows: DataFrame
     tiling: Tiling | None
 
+    def __enter__(self) -> Links:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.rows.unpersist()
+
     def gather(self, vector: DataFrame, *aggregates: str) -> DataFrame:
         """The next vector: per target, SQL aggregates over its links and the vector's rows at their sources."""
         at_source = vector.withColumnRenamed("idx", "source")
@@ -35,9 +40,8 @@ class Links:
         return met.groupBy(F.expr("target AS idx")).agg(*map(F.expr, aggregates))
 
 
-@contextmanager
-def laid_out(links: DataFrame, sources: int, width: int = 1) -> Iterator[Links]:
-    """Cache ``links`` for vectors of at most ``sources`` rows and ``width`` numbers each.
+def lay_out(links: DataFrame, sources: int, width: int = 1) -> Links:
+    """Cache ``links``, until the end of a ``with`` block, for vectors of ``sources`` rows and ``width`` numbers each.
 
     A vector within the broadcast threshold is broadcast to links grouped by target, and nothing is
     shuffled; no target can then have more links than the vector has rows. A larger vector is
@@ -48,10 +52,18 @@ def laid_out(links: DataFrame, sources: int, width: int = 1) -> Iterator[Links]:
     else:
         tiling = lookup_tiling(links, ["source"])
         arranged = tiling.left(links).repartition(*tiling.keys).sortWithinPartitions(*tiling.keys)
-    with cached(arranged):
-        # Spark relies on the layout of cached rows only after it has computed them.
-        arranged.write.format("noop").mode("append").save()
-        yield Links(arranged, tiling)
+    # Spark relies on the layout of cached rows only after it has computed them.
+    compute(arranged.persist())
+    return Links(arranged, tiling)
+
+
+def lay_out_both_ways(cells: DataFrame, width: int = 1) -> list[Links]:
+    """The links that multiply a vector by the matrix, and those that multiply one by its transpose."""
+
+    def one_way(links: DataFrame) -> Links:
+        return lay_out(links, links.select("source").distinct().count(), width)
+
+    return together(cells.sparkSession, partial(one_way, toward_rows(cells)), partial(one_way, toward_columns(cells)))
 
 
 def toward_rows(cells: DataFrame) -> DataFrame:

@@ -107,12 +107,11 @@ def checksums(a: DataFrame, b: DataFrame, stored: DataFrame) -> DataFrame:
     def row_sums(left: DataFrame, right: DataFrame, result: DataFrame) -> DataFrame:
         totals = right.groupBy(F.expr("row_no AS col_no")).agg(F.expr("sum(val) AS total"))
         expected = lookup_join(left, totals, ["col_no"]).selectExpr("row_no AS idx", "val * total AS expected", "0L AS found")
-        return expected.union(result.selectExpr("row_no", "0L", "val"))
+        both = expected.union(result.selectExpr("row_no", "0L", "val"))
+        return both.groupBy("idx").agg(F.expr("sum(expected) AS expected_sum"), F.expr("sum(found) AS stored_sum"))
 
     axes = {"row": row_sums(a, b, stored), "col": row_sums(transposed(b), transposed(a), transposed(stored))}
-    sums = labelled_union("axis", axes).groupBy("axis", "idx")
-    totals = sums.agg(F.expr("sum(expected) AS expected_sum"), F.expr("sum(found) AS stored_sum"))
-    return totals.where("expected_sum != 0 OR stored_sum != 0")
+    return labelled_union("axis", axes).where("expected_sum != 0 OR stored_sum != 0")
 
 
 def estimate_product(a: DataFrame, b: DataFrame, sample_rows: int = 4000, seed: int = 42) -> DataFrame:

@@ -21,6 +21,10 @@ from tallygrid.session import materialize, shuffle_partitions
 
 MAX_HOT_KEYS = 2048
 _TILE = "_tile"
+_BYTES_WORTH_A_TASK = 2**17
+# Hot keys of a lookup are found in a sample of this many bytes, or of this share if that is more.
+_SAMPLE_BYTES = 2**20
+_SAMPLE_SHARE = 1 / 64
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -51,9 +55,11 @@ def use_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
 
     Spreading it by the ``keys`` that the work is grouped by saves shuffling the multiplied rows.
     """
-    if not fits_broadcast(rows):
+    if rows.isStreaming:
         return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    size = estimated_bytes(rows)
+    tasks = min(size // _BYTES_WORTH_A_TASK, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *keys) if tasks > 1 and size <= broadcast_limit(rows.sparkSession) else rows
 
 
 @dataclass(frozen=True)
@@ -115,8 +121,12 @@ def _tiling(loads: DataFrame, on: Sequence[str]) -> Tiling:
 
 
 def lookup_tiling(rows: DataFrame, on: Sequence[str]) -> Tiling:
-    """Tiles for joining ``rows`` with a table that has a few rows per key. Only the table is copied."""
-    counts = rows.groupBy(F.expr(f"{_hashed(on)} AS key")).count()
+    """Tiles for joining ``rows`` with a table that has a few rows per key. Only the table is copied.
+
+    A sample is enough to see the hot keys; it decides where rows go, never which rows are joined.
+    """
+    share = max(_SAMPLE_BYTES / max(estimated_bytes(rows), _SAMPLE_BYTES), _SAMPLE_SHARE)
+    counts = rows.select(*map(quoted, on)).sample(share, seed=0).groupBy(F.expr(f"{_hashed(on)} AS key")).count()
     return _tiling(counts.selectExpr("key", "count AS lefts", "1 AS rights", "count AS work"), on)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.functions.numbers import uniform_draw
 from tallygrid.functions.sql import literal
-from tallygrid.operators.links import Links, laid_out, toward_columns, toward_rows
+from tallygrid.operators.links import Links, lay_out, lay_out_both_ways, toward_rows
 from tallygrid.session import checkpoint_with, materialize_with
 
 _JACOBI_STEPS_PER_CHECK = 5
@@ -20,23 +20,15 @@ _JACOBI_STEPS_PER_CHECK = 5
 _NOISE = 1e-14
 
 
-def _row_bound(cells: DataFrame) -> int:
-    """An estimate of the number of non-empty rows, with room for its error."""
-    return math.ceil(1.1 * cells.agg(F.expr("hll_sketch_estimate(hll_sketch_agg(row_no))")).first()[0])
-
-
 def power_iteration(cells: DataFrame, iterations: int = 10) -> DataFrame:
     """``(col_no, weight, stretch)``: a vector of ones after repeated products with A and its transpose.
 
     The weights have length 1, or are all 0, and ``stretch`` is the length of A times them.
     """
-    vector, figures = checkpoint_with(cells.selectExpr("col_no AS idx", "1D AS x").distinct(), square="count(*)")
+    vector = cells.selectExpr("col_no AS idx", "1D AS x").distinct()
     step = "sum(weight * x) AS x"
-    with (
-        laid_out(toward_rows(cells), figures["square"]) as forward,
-        laid_out(toward_columns(cells), _row_bound(cells)) as backward,
-    ):
-        length = 1.0
+    forward, backward = lay_out_both_ways(cells)
+    with forward, backward:
         for done in range(1, iterations + 1):
             vector = backward.gather(forward.gather(vector, step), step)
             # Scaling commutes with the products; two of them in a row cannot overflow a double.
@@ -92,10 +84,8 @@ def largest_singular_values(
     right, figures = checkpoint_with(cells.selectExpr("col_no AS idx").distinct().select("idx", *draws), columns="count(*)")
     if not figures["columns"]:
         return Spectrum([], cells.selectExpr("row_no", "col_no", "double(val) AS val"), 0)
-    with (
-        laid_out(toward_rows(cells), figures["columns"], width) as forward,
-        laid_out(toward_columns(cells), _row_bound(cells), width) as backward,
-    ):
+    forward, backward = lay_out_both_ways(cells, width)
+    with forward, backward:
         for done in range(1, max_iterations + 1):
             left, earlier = _orthonormal_image(forward, right)
             right, values = _orthonormal_image(backward, left)
@@ -135,7 +125,7 @@ def solve_dominant_system(cells: DataFrame, tolerance: float = 1e-6) -> Solution
     )
     step = ("(1 - sum(weight * x)) / max(diagonal) AS x", "max(nvl2(diagonal, x, NULL)) AS before", "max(diagonal) AS scale")
     vector, done = diagonal.selectExpr("idx", "1 / diagonal AS x"), 0
-    with laid_out(links, figures["unknowns"]) as system:
+    with lay_out(links, figures["unknowns"]) as system:
         while True:
             for _ in range(_JACOBI_STEPS_PER_CHECK):
                 vector = system.gather(vector.select("idx", "x"), *step)

@@ -5,14 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallygrid.functions.labels import cell_id
-from tallygrid.functions.sql import quoted
 from tallygrid.operators import csv_records, profiling
 from tallygrid.operators.matrix import valid_cells
 from tallygrid.session import together
-from tallygrid.sources.bulk import bulk_pairs, read_bulk, write_bulk
+from tallygrid.sources.bulk import cell_pairs, document_pairs, read_bulk, write_bulk
 from tallygrid.sources.collection import Collection, Store
 from tallygrid.sources.csv_files import read_csv_records
 from tallygrid.sources.tables import PASSENGER_FIELDS, PASSENGER_KEY, SCHEMAS, read_table, table_collection
@@ -68,15 +65,13 @@ def copy_documents(source: Collection, target: Collection, shards: int, key: str
 
 
 def export_documents(documents: DataFrame, target: Collection, index: str, doc_type: str, key: str) -> None:
-    """Replace ``target`` by bulk files of the documents, each addressed by its key."""
-    body = F.struct(*map(quoted, documents.columns))
-    write_bulk(bulk_pairs(documents, index, doc_type, F.col(quoted(key)), body), target)
+    """Replace ``target`` by bulk files of the documents."""
+    write_bulk(document_pairs(documents, index, doc_type, key), target)
 
 
 def export_cells(cells: DataFrame, target: Collection, index: str, doc_type: str = "elem") -> None:
-    """Replace ``target`` by bulk files of a matrix, each cell addressed by its position."""
-    body = F.expr("struct(row_no AS row, col_no AS col, val)")
-    write_bulk(bulk_pairs(cells, index, doc_type, cell_id(), body), target)
+    """Replace ``target`` by bulk files of a matrix."""
+    write_bulk(cell_pairs(cells, index, doc_type), target)
 
 
 def load_passenger_csv(spark: SparkSession, data_dir: str) -> DataFrame:

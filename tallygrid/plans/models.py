@@ -13,6 +13,7 @@ from tallygrid.operators import learning
 from tallygrid.operators.factorization import Factors, factorize
 from tallygrid.operators.matrix import cells_from_writes
 from tallygrid.operators.products import product
+from tallygrid.operators.skew import use_all_cores
 from tallygrid.plans.operands import RECT_COLUMNS, rect_operands
 from tallygrid.session import checkpoint_with, together
 from tallygrid.sources.collection import Collection, Store
@@ -59,7 +60,7 @@ def score_survival(passengers: DataFrame, model_path: str) -> tuple[DataFrame, f
     role = """CASE WHEN nvl(survived, '') NOT IN ('0', '1') THEN 'unlabelled'
                    WHEN right(passengerid, 1) IN ('0', '5') THEN 'holdout' ELSE 'train' END"""
     features = (f"{sql} AS {name}" for name, sql in SURVIVAL_FEATURES.items())
-    examples = passengers.selectExpr("passengerid", f"{role} AS role", "int(survived = '1') AS label", *features)
+    examples = use_all_cores(passengers, "passengerid").selectExpr("passengerid", f"{role} AS role", "int(survived = '1') AS label", *features)
     learning.fit_classifier(examples.where("role = 'train'"), list(SURVIVAL_FEATURES), "label").save(model_path)
     scored, figures = checkpoint_with(
         learning.with_probability(PipelineModel.load(model_path), examples).select("passengerid", "role", "probability", "label"),

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Scratch tables and the parts of a collection are found through their writers, not through a marker file.
+NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -76,6 +79,11 @@ def observed(rows: DataFrame, figures: Mapping[str, str]) -> tuple[DataFrame, Ca
     return rows.observe(observation, *aggregates), lambda: observation.get
 
 
+def compute(rows: DataFrame) -> None:
+    """Compute every row and keep none, for the sake of a side effect such as filling a cache."""
+    rows.write.format("noop").mode("append").save()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -95,7 +103,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     planned on facts instead of on estimates.
     """
     path = scratch_path(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    rows.write.options(**NO_SUCCESS_MARKER).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

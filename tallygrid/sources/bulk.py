@@ -2,22 +2,37 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallygrid.functions.labels import cell_id
+from tallygrid.functions.sql import quoted
+from tallygrid.operators.skew import use_all_cores
 from tallygrid.sources.collection import Collection
 
 # The most documents that one bulk request carries.
 DOCUMENTS_PER_FILE = 5001
 
 
-def bulk_pairs(rows: DataFrame, index: str, doc_type: str, doc_id: Column, body: Column) -> DataFrame:
-    """``(action_line, body_line)`` per row. ``body`` is a struct; its null fields are left out."""
-    address = F.struct(F.lit(index).alias("_index"), F.lit(doc_type).alias("_type"), doc_id.cast("string").alias("_id"))
-    return rows.select(
-        F.to_json(F.struct(address.alias("index"))).alias("action_line"),
-        F.to_json(body, {"ignoreNullFields": "true"}).alias("body_line"),
-    )
+def _action_line(index: str, doc_type: str, id_json: Column) -> Column:
+    opening = f'{{"index":{{"_index":{json.dumps(index)},"_type":{json.dumps(doc_type)},"_id":'
+    return F.concat(F.lit(opening), id_json, F.lit("}}")).alias("action_line")
+
+
+def document_pairs(documents: DataFrame, index: str, doc_type: str, key: str) -> DataFrame:
+    """``(action_line, body_line)`` per document, addressed by its key. Null fields are left out."""
+    id_json = F.expr(f"btrim(to_json(array(string({quoted(key)}))), '[]')")
+    body = F.to_json(F.struct(*map(quoted, documents.columns)), {"ignoreNullFields": "true"})
+    return use_all_cores(documents).select(_action_line(index, doc_type, id_json), body.alias("body_line"))
+
+
+def cell_pairs(cells: DataFrame, index: str, doc_type: str) -> DataFrame:
+    """``(action_line, body_line)`` per matrix cell, addressed by its position. Numbers need no JSON writer."""
+    action = _action_line(index, doc_type, F.concat(F.lit('"'), cell_id(), F.lit('"')))
+    body = F.expr("""concat('{"row":', row_no, ',"col":', col_no, ',"val":', val, '}') AS body_line""")
+    return use_all_cores(cells).select(action, body)
 
 
 def write_bulk(pairs: DataFrame, target: Collection, documents_per_file: int = DOCUMENTS_PER_FILE) -> None:
@@ -30,8 +45,11 @@ def write_bulk(pairs: DataFrame, target: Collection, documents_per_file: int = D
 def read_bulk(source: Collection) -> DataFrame:
     """``(doc_id, action_line, body_line)`` per document. Each file, one request's worth, is read whole."""
     files = Collection(source.spark, source.path, "text", {"wholetext": "true"}).read("value string")
-    pairs = files.select(F.explode(F.regexp_extract_all("value", F.lit(r"[^\n]++\n[^\n]++"), 0)).alias("pair"))
-    action, body = F.substring_index("pair", "\n", 1), F.substring_index("pair", "\n", -1)
-    return pairs.select(
-        F.get_json_object(action, "$.index._id").alias("doc_id"), action.alias("action_line"), body.alias("body_line")
+    pair = "(lines[at] AS action_line, lines[at + 1] AS body_line)"
+    pairs = files.select(F.split("value", "\n").alias("lines")).selectExpr(
+        f"inline(transform(IF(size(lines) > 1, sequence(0, size(lines) - 2, 2), NULL), at -> {pair}))"
     )
+    action = F.col("action_line")
+    plain_id = F.substring_index(F.substring_index(action, '"_id":"', -1), '"', 1)
+    is_plain = action.contains('"_id":"') & ~action.contains("\\")
+    return pairs.select(F.when(is_plain, plain_id).otherwise(F.get_json_object(action, "$.index._id")).alias("doc_id"), "*")

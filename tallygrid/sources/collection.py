@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallygrid.functions.sql import constant_rows, quoted
-from tallygrid.session import observed, scratch_path
+from tallygrid.session import NO_SUCCESS_MARKER, observed, scratch_path
 from tallygrid.sources.files import Folder
 
 _VERSION_FILE = "_versions/{:08d}.json"
@@ -112,9 +112,11 @@ class Collection:
         reader = self.spark.read.format(self.format).options(**self.options)
         if schema is not None:
             reader = reader.schema(schema)
-        if any(part.startswith("_parts/") for part in parts):
+        locations = [self._resolve(part) for part in parts]
+        # Shard folders are layout, not a column of the rows.
+        if any("/_parts/" in location for location in locations):
             reader = reader.option("recursiveFileLookup", "true")
-        return reader.load([self._resolve(part) for part in parts])
+        return reader.load(locations)
 
     def read_staged(self, part: Part) -> DataFrame:
         return self.read_parts([part.location], part.schema)
@@ -139,7 +141,7 @@ class Collection:
             hashed = ", ".join(quoted(name) for name in key or rows.columns)
             rows = rows.withColumn(_SHARD, F.expr(f"pmod(hash({hashed}), {shards})"))
         rows, values = observed(rows, figures or {})
-        writer = rows.write.format(self.format).options(**self.options)
+        writer = rows.write.format(self.format).options(**NO_SUCCESS_MARKER | self.options)
         (writer.partitionBy(_SHARD) if sharded else writer).save(self._resolve(location))
         return Part(location, schema, values())
 

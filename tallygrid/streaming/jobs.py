@@ -17,7 +17,7 @@ from tallygrid.functions.sql import quoted
 from tallygrid.operators import documents, jobs, runs, text
 from tallygrid.operators.incremental import LiveProduct, LiveProfile
 from tallygrid.operators.matrix import usable_writes
-from tallygrid.session import materialize
+from tallygrid.session import compute, materialize
 from tallygrid.sources.collection import Collection
 from tallygrid.sources.merged_table import MergedTable, append_once, has_batch
 from tallygrid.streaming import feeds
@@ -38,7 +38,7 @@ class UpdatedTable:
     def update(self, rows: DataFrame, batch: int, deleted: DataFrame | None = None) -> None:
         if has_batch(self.target, batch):
             # A repeated batch must still be computed, or Spark would not save the state that it leads to.
-            rows.write.format("noop").mode("append").save()
+            compute(rows)
             return
         changes = rows.selectExpr("*", "TRUE AS _kept")
         if deleted is not None:

@@ -34,12 +34,6 @@ def unbroadcast(spark):
     return session
 
 
-@pytest.fixture(params=["spark", "unbroadcast"])
-def either(request):
-    """Run a test with the plans for small data and again with those for large data."""
-    return request.getfixturevalue(request.param)
-
-
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))

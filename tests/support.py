@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallygrid.session import scratch_path
+from tallygrid.sources.collection import Collection
 from tallygrid.sources.tables import CELLS, SCHEMAS
 
 
@@ -120,3 +123,29 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
 
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def files_of(collection: Collection) -> list[Path]:
+    """The collection's current data files in name order."""
+    return sorted(path for folder in collection.locations() for path in Path(folder.removeprefix("file:")).rglob("part-*"))
+
+
+def failing(rows: DataFrame, condition: str) -> DataFrame:
+    """Rows whose computation fails with the message ``stopped`` where the condition holds."""
+    return rows.where(f"IF({condition}, raise_error('stopped'), TRUE)")
+
+
+@contextmanager
+def stopping(owner: type, method: str, when: Callable = lambda _: True, afterwards: bool = False) -> Iterator[None]:
+    """Expect the block to be stopped before, or right after, a call of the method on a matching object."""
+    original = getattr(owner, method)
+
+    def interrupted(self, *args, **kwargs):
+        if not when(self):
+            return original(self, *args, **kwargs)
+        if afterwards:
+            original(self, *args, **kwargs)
+        raise InterruptedError("stopped")
+
+    with mock.patch.object(owner, method, interrupted), pytest.raises(Exception, match="stopped"):
+        yield
