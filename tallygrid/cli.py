@@ -22,7 +22,7 @@ from tallygrid.sources.job_log import JobLog
 from tallygrid.sources.matrices import read_matrix
 from tallygrid.sources.random_matrix import VALUE_RANGE
 from tallygrid.sources.result_sets import RESULT_PREFIX, ResultSets
-from tallygrid.sources.tables import CELL_WRITES, CELLS, SCHEMAS, document_writes_schema
+from tallygrid.sources.tables import CELL_WRITES, CELLS, document_writes_schema
 from tallygrid.streaming import feeds
 from tallygrid.streaming import jobs as streams
 

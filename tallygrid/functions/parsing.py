@@ -54,8 +54,5 @@ def only_object(values: str) -> Column:
     members = f"{values}[0]"
     names = f"array_distinct(map_keys({members}))"
     last = f"element_at(map_values({members}), -int(array_position(reverse(map_keys({members})), name)))"
-    return F.expr(
-        f"""CASE WHEN size({values}) = 1 THEN
-              IF(size({names}) = size({members}), {members}, map_from_arrays({names}, transform({names}, name -> {last})))
-            END"""
-    )
+    without_repeats = f"map_from_arrays({names}, transform({names}, name -> {last}))"
+    return F.expr(f"IF(size({values}) = 1, IF(size({names}) = size({members}), {members}, {without_repeats}), NULL)")

@@ -103,5 +103,6 @@ def blocked_product(a: DataFrame, b: DataFrame, grid: Grid) -> DataFrame:
     require_exact_arithmetic(a)
     left = replicate_left(a, grid).selectExpr(*BLOCK, "row_no", "col_no AS inner_no", "val AS a_val")
     right = replicate_right(b, grid).selectExpr(*BLOCK, "row_no AS inner_no", "col_no", "val AS b_val")
-    met = left.join(right.hint("merge"), [*BLOCK, "inner_no"])
+    # No cell lies beyond outer block g, so the last copies would meet nothing.
+    met = left.where(f"bk <= {grid.g}").join(right.where(f"bi <= {grid.g}").hint("merge"), [*BLOCK, "inner_no"])
     return sum_cells(met.selectExpr(*CELL, "a_val * b_val AS val"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.functions.parsing import all_unquoted, is_well_quoted, raw_cells, unquoted
-from tallygrid.functions.sql import literal, quoted
+from tallygrid.functions.sql import literal
 from tallygrid.functions.text import lower_case
 from tallygrid.operators.ordering import latest_per_key
 from tallygrid.operators.skew import lookup_join, sized, use_all_cores
@@ -30,7 +30,11 @@ def file_headers(records: DataFrame) -> DataFrame:
 def header_fields(headers: DataFrame, id_field: str) -> list[str]:
     """The names that the loadable files use, in the order of their earliest positions."""
     usable = headers.where(f"array_contains(names, {literal(id_field)})")
-    positions = usable.selectExpr("posexplode(names) AS (place, name)").groupBy("name").agg(F.min("place").alias("place"))
+    positions = (
+        usable.selectExpr("posexplode(names) AS (place, name)")
+        .groupBy("name")
+        .agg(F.min("place").alias("place"))
+    )
     found = positions.orderBy("place", "name").take(MAX_FIELDS + 1)
     if len(found) > MAX_FIELDS:
         raise ValueError(f"the headers name more than {MAX_FIELDS} fields; say which ones to load")
@@ -46,8 +50,9 @@ def parse_records(records: DataFrame, headers: DataFrame, id_field: str, fields:
     """
     fields = [id_field, *(name for name in fields if name != id_field)]
     # For each field and each length that a record can have, the place of the cell that holds the field.
-    places = f"""transform({literal(fields)}, field -> aggregate(names, array(int(NULL)),
-                     (so_far, name) -> array_append(so_far, IF(name = field, size(so_far) - 1, element_at(so_far, -1)))))"""
+    one_longer = "array_append(so_far, IF(name = field, size(so_far) - 1, element_at(so_far, -1)))"
+    by_length = f"aggregate(names, array(int(NULL)), (so_far, name) -> {one_longer})"
+    places = f"transform({literal(fields)}, field -> {by_length})"
     layouts = headers.selectExpr("file_id", "header_no", "array_size(names) AS width", f"{places} AS places")
     placed = lookup_join(use_all_cores(records, "file_id", "record_no"), layouts, ["file_id"])
     # Filters are not pushed through a generator, so each record is split once however it is used.
@@ -69,7 +74,9 @@ def parse_records(records: DataFrame, headers: DataFrame, id_field: str, fields:
 
 
 def rejected_records(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("verdict").isin(*REJECTIONS)).selectExpr("file_id", "record_no", "verdict AS reason", "csv_text")
+    return parsed.where(F.col("verdict").isin(*REJECTIONS)).selectExpr(
+        "file_id", "record_no", "verdict AS reason", "csv_text"
+    )
 
 
 def latest_documents(parsed: DataFrame) -> DataFrame:

@@ -52,7 +52,9 @@ def net_writes(parsed: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
         F.expr(f"max_by(_{number}, IF(is_whole OR _{number} IS NOT NULL, seq, NULL)) AS {quoted(name)}")
         for number, name in enumerate(fields)
     ]
-    return valid.groupBy(quoted(key)).agg(*last_set, F.expr("bool_or(is_whole) AS is_whole"), F.expr("max(seq) AS last_seq"))
+    return valid.groupBy(quoted(key)).agg(
+        *last_set, F.expr("bool_or(is_whole) AS is_whole"), F.expr("max(seq) AS last_seq")
+    )
 
 
 def apply_writes(documents: DataFrame, parsed: DataFrame, key: str) -> DataFrame:

@@ -32,14 +32,18 @@ class Factors:
         return found.selectExpr(*cells.columns, f"{literal(self.mean)} + nvl({dot}, 0) AS predicted")
 
 
-def factorize(cells: DataFrame, rank: int = 4, penalty: float = 1.0, iterations: int | None = None, seed: int = 42) -> Factors:
+def factorize(
+    cells: DataFrame, rank: int = 4, penalty: float = 1.0, iterations: int | None = None, seed: int = 42
+) -> Factors:
     """Fit row and column factors by alternating least squares.
 
     Each factor's normal equations are sums over its cells, so they are built by partial aggregation
     and no task ever holds a whole row or column. A random start has less in common with the true
     factors the larger the matrix is, so the default number of iterations grows with its logarithm.
     """
-    cells, seen = materialize_with(cells, cells="count(*)", mean="nvl(avg(val), 0)", spread="nvl(nullif(stddev_pop(val), 0), 1)")
+    cells, seen = materialize_with(
+        cells, cells="count(*)", mean="nvl(avg(val), 0)", spread="nvl(nullif(stddev_pop(val), 0), 1)"
+    )
     iterations = iterations or math.ceil(1.5 * math.log10(seen["cells"] + 1000))
     standard = cells.selectExpr(*CELL, f"(val - {literal(seen['mean'])}) / {literal(seen['spread'])} AS val")
     draws = [(2 * uniform_draw(seed, "idx", str(axis)) - 1).alias(f"x{axis}") for axis in range(rank)]
@@ -66,7 +70,10 @@ def _refit(links: Links, fixed: DataFrame, rank: int, penalty: float) -> DataFra
     axes = range(rank)
     systems = links.gather(
         fixed,
-        *(f"sum(x{i} * x{j}) + {literal(penalty * (i == j))} AS g{i}_{j}" for i, j in combinations_with_replacement(axes, 2)),
+        *(
+            f"sum(x{i} * x{j}) + {literal(penalty * (i == j))} AS g{i}_{j}"
+            for i, j in combinations_with_replacement(axes, 2)
+        ),
         *(f"sum(weight * x{i}) AS g{i}_{rank}" for i in axes),
     )
     for pivot in axes:

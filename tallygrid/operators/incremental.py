@@ -17,7 +17,7 @@ from tallygrid.operators.documents import net_writes
 from tallygrid.operators.matrix import CELL, labelled_union
 from tallygrid.operators.products import sum_cells, terms
 from tallygrid.operators.profiling import VALUE_COUNTS, field_values, profile
-from tallygrid.session import materialize
+from tallygrid.session import cached
 from tallygrid.sources.collection import Collection, Part
 from tallygrid.sources.merged_table import MergedTable, has_batch
 from tallygrid.sources.tables import CELLS
@@ -64,15 +64,27 @@ class LiveProfile:
         """Take in the whole-document writes of a batch; return by how much each count changed."""
         names = [quoted(name) for name in self.fields]
         stored = self._documents.collection
-        incoming = materialize(net_writes(parsed_writes.where("op = 'index'"), self.key, self.fields).drop("is_whole"))
-        before = self._documents.read(within=incoming.select(quoted(self.key))).selectExpr(
-            quoted(self.key), f"struct({', '.join(names)}) AS _before", "last_seq AS _before_seq"
+        with cached(
+            net_writes(parsed_writes.where("op = 'index'"), self.key, self.fields).drop("is_whole")
+        ) as incoming:
+            before = self._documents.read(within=incoming.select(quoted(self.key))).selectExpr(
+                quoted(self.key), f"struct({', '.join(names)}) AS _before", "last_seq AS _before_seq"
+            )
+            accepted = stored.stage(
+                incoming.join(before, [self.key], "left").where("nvl(last_seq > _before_seq, TRUE)")
+            )
+        signed = stored.read_staged(accepted).selectExpr(
+            f"stack(2, 1, struct({', '.join(names)}), -1, _before) AS (_sign, doc)"
         )
-        accepted = stored.stage(incoming.join(before, [self.key], "left").where("nvl(last_seq > _before_seq, TRUE)"))
-        signed = stored.read_staged(accepted).selectExpr(f"stack(2, 1, struct({', '.join(names)}), -1, _before) AS (_sign, doc)")
         values = field_values(signed.select("_sign", "doc.*"), keep=["_sign"]).where("val IS NOT NULL")
         difference = values.groupBy("field", "val").agg(F.expr("sum(_sign) AS count")).where("count != 0")
-        return _commit(self._counts, difference, self._documents, accepted, _next_batch(self._documents) if batch is None else batch)
+        return _commit(
+            self._counts,
+            difference,
+            self._documents,
+            accepted,
+            _next_batch(self._documents) if batch is None else batch,
+        )
 
     def before_and_after(self, difference: DataFrame) -> DataFrame:
         """``(field, val, old_count, new_count)`` for the difference that the last :meth:`apply` returned."""
@@ -88,7 +100,10 @@ class LiveProduct:
         # An operand is stored as the amounts by which its cells changed. They add up to the cells, and
         # the product is linear in them, so they can be multiplied without being folded first.
         self._operands = MergedTable(
-            target.sibling("operands"), f"side string, {CELLS}, seq bigint", ["side", *CELL], {"val": "sum(val)", "seq": "max(seq)"}
+            target.sibling("operands"), f"side string, {CELLS}, seq bigint", ["side", *CELL], {
+                "val": "sum(val)",
+                "seq": "max(seq)",
+            }
         )
 
     def read(self) -> DataFrame:
@@ -107,19 +122,25 @@ class LiveProduct:
         """Take in a batch of writes; return by how much each cell of the product changed."""
         stored, cell = self._operands.collection, self._operands.keys
         known = self._operands.changes(within=writes.select(*cell).distinct())
-        both = known.selectExpr("*", "TRUE AS known").unionByName(writes.selectExpr(*cell, "val", "seq", "FALSE AS known"))
+        both = known.selectExpr("*", "TRUE AS known").unionByName(
+            writes.selectExpr(*cell, "val", "seq", "FALSE AS known")
+        )
         compared = both.groupBy(*cell).agg(
             F.expr("max_by(val, IF(known, NULL, seq)) AS new_val"),
             F.expr("sum(IF(known, val, 0)) AS old_val"),
             F.expr("max(seq) AS seq"),
             F.expr("max(IF(known, seq, NULL)) AS old_seq"),
         )
-        accepted = stored.stage(compared.where("NOT seq <=> old_seq").selectExpr(*cell, "new_val - old_val AS val", "seq"))
+        accepted = stored.stage(
+            compared.where("NOT seq <=> old_seq").selectExpr(*cell, "new_val - old_val AS val", "seq")
+        )
         old, added = self._operands.changes(), stored.read_staged(accepted).where("val != 0")
         through_a = terms(added.where("side = 'A'"), old.unionByName(added).where("side = 'B'"))
         through_b = terms(old.where("side = 'A'"), added.where("side = 'B'"))
         difference = sum_cells(through_a.union(through_b))
-        return _commit(self._product, difference, self._operands, accepted, _next_batch(self._operands) if batch is None else batch)
+        return _commit(
+            self._product, difference, self._operands, accepted, _next_batch(self._operands) if batch is None else batch
+        )
 
     def before_and_after(self, difference: DataFrame) -> DataFrame:
         """``(row_no, col_no, old_val, new_val)`` for the difference that the last :meth:`apply` returned."""

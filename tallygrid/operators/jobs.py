@@ -33,7 +33,9 @@ def _overlay(records: DataFrame, net: DataFrame, how: str) -> DataFrame:
     """The records with their net patches laid over them, followed by ``last_seq``."""
     if "result_name" not in records.columns:
         records = records.selectExpr("*", "string(NULL) AS result_name")
-    columns = [f"nvl(net.{name}, record.{name}) AS {name}" if name in PATCHED_FIELDS else name for name in records.columns]
+    columns = [
+        f"nvl(net.{name}, record.{name}) AS {name}" if name in PATCHED_FIELDS else name for name in records.columns
+    ]
     return records.alias("record").join(net.alias("net"), "job_id", how).selectExpr(*columns, "last_seq")
 
 
@@ -59,7 +61,13 @@ def status(records: DataFrame, patches: DataFrame, states: DataFrame) -> DataFra
     """
     known = apply_patches(records, patches).selectExpr("*", "TRUE AS registered").join(states, "job_id", "full")
     failed = "task_state = 'FAILURE'"
-    on_failure = {"current_step": "1", "total_steps": "1", "status_text": "error_text", "start_time": "NULL", "result_name": "NULL"}
+    on_failure = {
+        "current_step": "1",
+        "total_steps": "1",
+        "status_text": "error_text",
+        "start_time": "NULL",
+        "result_name": "NULL",
+    }
     answers = known.where(f"registered OR {failed}").selectExpr(
         "job_id",
         "nvl(task_state, 'PENDING') AS task_state",
@@ -88,7 +96,9 @@ def timings(records: DataFrame, patches: DataFrame) -> DataFrame:
     )
 
 
-def anomalies(records: DataFrame, patches: DataFrame, states: DataFrame, stall_seconds: int = STALL_SECONDS) -> DataFrame:
+def anomalies(
+    records: DataFrame, patches: DataFrame, states: DataFrame, stall_seconds: int = STALL_SECONDS
+) -> DataFrame:
     """``(job_id, problem)`` where the three tables disagree or a job stopped making progress.
 
     The problems are ``no_record``, ``silent_failure``, ``early_patch``, ``went_back`` and ``stalled``.
@@ -100,12 +110,12 @@ def anomalies(records: DataFrame, patches: DataFrame, states: DataFrame, stall_s
         stepped.selectExpr("job_id", "patched_at", "is_result", "current_step < highest AS is_setback")
         .unionByName(records.selectExpr("job_id", "start_time", "TRUE AS is_record"), allowMissingColumns=True)
         .unionByName(
-            states.selectExpr("job_id", "task_state = 'SUCCESS' AS is_success", f"NOT {_IS_RUNNING} AS is_over"),
+            states.selectExpr("job_id", "task_state = 'SUCCESS' AS is_success", f"NOT {_IS_RUNNING} AS is_ended"),
             allowMissingColumns=True,
         )
     )
     per_job = facts.groupBy("job_id").agg(
-        *(F.expr(f"count_if(is_{fact}) > 0 AS {fact}") for fact in ("record", "result", "setback", "success", "over")),
+        *(F.expr(f"count_if(is_{fact}) > 0 AS {fact}") for fact in ("record", "result", "setback", "success", "ended")),
         F.expr("min(patched_at) < min(start_time) AS early"),
         F.expr("greatest(max(patched_at), max(start_time)) AS last_seen"),
     )
@@ -114,7 +124,7 @@ def anomalies(records: DataFrame, patches: DataFrame, states: DataFrame, stall_s
         "silent_failure": "success AND NOT result",
         "early_patch": "early",
         "went_back": "setback",
-        "stalled": f"NOT result AND NOT `over` AND unix_micros(latest) - unix_micros(last_seen) > {stall_seconds * 10**6}",
+        "stalled": f"NOT result AND NOT ended AND last_seen < latest - INTERVAL {stall_seconds} SECONDS",
     }
     found = ", ".join(f"IF({test}, '{problem}', NULL)" for problem, test in tests.items())
     with_clock = per_job.withColumn("latest", patches.selectExpr("max(patched_at)").scalar())
@@ -122,10 +132,12 @@ def anomalies(records: DataFrame, patches: DataFrame, states: DataFrame, stall_s
 
 
 def result_catalog(patches: DataFrame, prefix: str = RESULT_PREFIX) -> DataFrame:
-    """Per numbered result set: how many runs claimed it, the last of them, the gap below it and the next free number."""
+    """Per numbered result set: its claims, the last job to make one, the gap below it and the next free number."""
     pattern = rf"\A{re.escape(prefix)}-{RESULT_NUMBER}/{RESULT_TYPE}\z"
     named = patches.where(F.col("result_name").rlike(pattern))
-    claims = named.select("seq", "job_id", F.regexp_extract("result_name", pattern, 1).try_cast("bigint").alias("result_no"))
+    claims = named.select(
+        "seq", "job_id", F.regexp_extract("result_name", pattern, 1).try_cast("bigint").alias("result_no")
+    )
     per_set = claims.distinct().groupBy("result_no")
     sets = sized(per_set.agg(F.expr("count(*) AS claims"), F.expr("max_by(job_id, seq) AS last_job_id")))
     ordered = with_preceding(sets, [], "result_no", previous=("max", "result_no"))
@@ -145,7 +157,12 @@ def activity_slots(patches: DataFrame, pause_seconds: int = PAUSE_SECONDS) -> Da
     slots = patches.where("patched_at IS NOT NULL").groupBy(
         "job_id", F.expr(f"unix_micros(patched_at) - pmod(unix_micros(patched_at), {pause_seconds * 10**6}) AS slot")
     )
-    figures = ("min(patched_at) AS first_at", "max(patched_at) AS last_at", "count(*) AS patches", "max(current_step) AS max_step")
+    figures = (
+        "min(patched_at) AS first_at",
+        "max(patched_at) AS last_at",
+        "count(*) AS patches",
+        "max(current_step) AS max_step",
+    )
     return slots.agg(*map(F.expr, figures)).drop("slot")
 
 
@@ -155,5 +172,10 @@ def merge_stretches(pieces: DataFrame, pause_seconds: int = PAUSE_SECONDS) -> Da
     pause = f"unix_micros(first_at) - unix_micros(max(last_at) OVER ({in_order} 1 PRECEDING))"
     marked = pieces.selectExpr("*", f"IF({pause} > {pause_seconds * 10**6}, 1, 0) AS starts")
     numbered = marked.selectExpr("*", "sum(starts) OVER (PARTITION BY job_id ORDER BY first_at, last_at) AS stretch")
-    figures = ("min(first_at) AS first_at", "max(last_at) AS last_at", "sum(patches) AS patches", "max(max_step) AS max_step")
+    figures = (
+        "min(first_at) AS first_at",
+        "max(last_at) AS last_at",
+        "sum(patches) AS patches",
+        "max(max_step) AS max_step",
+    )
     return numbered.groupBy("job_id", "stretch").agg(*map(F.expr, figures)).drop("stretch")

@@ -26,7 +26,7 @@ _HASHED_FEATURES = 2**12
 
 @dataclass(frozen=True)
 class RuntimeModel:
-    """``elap_sec = exp(intercept) * a_ct ** size_exponent * nodes ** nodes_exponent``; null if the runs do not fix it."""
+    """``elap_sec = exp(intercept) * a_ct ** size_exponent * nodes ** nodes_exponent``, if the runs determine it."""
 
     runs: int
     intercept: float | None = None
@@ -95,7 +95,9 @@ def fit_classifier(examples: DataFrame, features: Sequence[str], label: str) ->
 def with_probability(model: PipelineModel, documents: DataFrame) -> DataFrame:
     """Add the ``probability`` of label 1 under a model from :func:`fit_classifier`."""
     scored = model.transform(documents)
-    return scored.select(*map(quoted, documents.columns), vector_to_array(F.col("_probabilities"))[1].alias("probability"))
+    return scored.select(
+        *map(quoted, documents.columns), vector_to_array(F.col("_probabilities"))[1].alias("probability")
+    )
 
 
 def unit_rows(cells: DataFrame, n_cols: int) -> DataFrame:

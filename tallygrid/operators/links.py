@@ -7,6 +7,7 @@ an executor is lost.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,6 +18,8 @@ from tallygrid.operators.skew import Tiling, broadcast_limit, lookup_tiling
 from tallygrid.session import compute, together
 
 _WORD_BYTES = 8
+# Five standard errors of approx_count_distinct.
+_ESTIMATE_MARGIN = 1.25
 
 
 @dataclass(frozen=True)
@@ -61,7 +64,8 @@ def lay_out_both_ways(cells: DataFrame, width: int = 1) -> list[Links]:
     """The links that multiply a vector by the matrix, and those that multiply one by its transpose."""
 
     def one_way(links: DataFrame) -> Links:
-        return lay_out(links, links.select("source").distinct().count(), width)
+        (estimate,) = links.selectExpr("approx_count_distinct(source)").first()
+        return lay_out(links, math.ceil(_ESTIMATE_MARGIN * estimate), width)
 
     return together(cells.sparkSession, partial(one_way, toward_rows(cells)), partial(one_way, toward_columns(cells)))
 

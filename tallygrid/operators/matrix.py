@@ -180,5 +180,7 @@ def dense_rows(matrix: SparseMatrix) -> DataFrame:
     filled = f"flatten(transform(stored, (cell, place) -> concat(array_repeat({zero}, {gap}), array(cell.val))))"
     rest = f"array_repeat({zero}, int({matrix.n_cols} - nvl(element_at(stored, -1).col_no, 0)))"
     every_row = matrix.cells.sparkSession.range(1, matrix.n_rows + 1).toDF("row_no")
-    rows = every_row.join(stored, "row_no", "left").selectExpr("row_no", f"concat(nvl({filled}, array()), {rest}) AS cells")
+    rows = every_row.join(stored, "row_no", "left").selectExpr(
+        "row_no", f"concat(nvl({filled}, array()), {rest}) AS cells"
+    )
     return rows.withColumn("line", dense_line("cells"))

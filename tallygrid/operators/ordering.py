@@ -55,8 +55,7 @@ def value_ranges(rows: DataFrame, column: str) -> Column:
     """A range number that never falls as the numeric ``column`` rises, with about equally full ranges."""
     count = min(shuffle_partitions(rows.sparkSession), MAX_RANGES)
     shares = [step / count for step in range(1, count + 1)]
-    quantiles = rows.agg(F.expr(f"approx_percentile(double({column}), {literal(shares)})")).first()[0]
-    bounds = sorted(set(quantiles or [0.0]))
+    bounds = sorted(set(rows.approxQuantile(column, shares, 0.1 / count) or [0.0]))
     strides = [2**power for power in reversed(range(len(bounds).bit_length()))]
     passed = f"get({literal(bounds)}, int(found + stride - 1)) < double({column})"
     return F.expr(f"aggregate({literal(strides)}, 0L, (found, stride) -> IF({passed}, found + stride, found))")

@@ -83,7 +83,9 @@ def row_dots(cells: DataFrame, wanted: DataFrame) -> DataFrame:
 def inner_loads(a: DataFrame, b: DataFrame) -> DataFrame:
     """``(inner_no, a_entries, b_entries, terms)`` for every inner index that yields a term."""
     sides = a.selectExpr("col_no AS inner_no", "TRUE AS in_a").union(b.selectExpr("row_no", "FALSE"))
-    counts = sides.groupBy("inner_no").agg(F.expr("count_if(in_a) AS a_entries"), F.expr("count_if(NOT in_a) AS b_entries"))
+    counts = sides.groupBy("inner_no").agg(
+        F.expr("count_if(in_a) AS a_entries"), F.expr("count_if(NOT in_a) AS b_entries")
+    )
     return counts.selectExpr("*", "a_entries * b_entries AS terms").where("terms > 0")
 
 
@@ -106,7 +108,9 @@ def checksums(a: DataFrame, b: DataFrame, stored: DataFrame) -> DataFrame:
 
     def row_sums(left: DataFrame, right: DataFrame, result: DataFrame) -> DataFrame:
         totals = right.groupBy(F.expr("row_no AS col_no")).agg(F.expr("sum(val) AS total"))
-        expected = lookup_join(left, totals, ["col_no"]).selectExpr("row_no AS idx", "val * total AS expected", "0L AS found")
+        expected = lookup_join(left, totals, ["col_no"]).selectExpr(
+            "row_no AS idx", "val * total AS expected", "0L AS found"
+        )
         both = expected.union(result.selectExpr("row_no", "0L", "val"))
         return both.groupBy("idx").agg(F.expr("sum(expected) AS expected_sum"), F.expr("sum(found) AS stored_sum"))
 
@@ -122,10 +126,14 @@ def estimate_product(a: DataFrame, b: DataFrame, sample_rows: int = 4000, seed:
     a row that matters is always drawn, and each drawn row counts by the inverse of its chance
     (Horvitz and Thompson, 1952).
     """
-    b_rows = b.groupBy(F.expr("row_no AS col_no")).agg(F.expr("count(*) AS width"), F.expr("sum(double(val) * val) AS mass"))
+    b_rows = b.groupBy(F.expr("row_no AS col_no")).agg(
+        F.expr("count(*) AS width"), F.expr("sum(double(val) * val) AS mass")
+    )
     per_row = lookup_join(a, b_rows, ["col_no"]).groupBy("row_no")
     weights, totals = materialize_with(
-        per_row.agg(F.expr("sum(width) AS terms"), F.expr("max(width) AS width"), F.expr("sum(mass * val * val) AS mass")),
+        per_row.agg(
+            F.expr("sum(width) AS terms"), F.expr("max(width) AS width"), F.expr("sum(mass * val * val) AS mass")
+        ),
         terms="sum(terms)",
         width="sum(width)",
         mass="sum(mass)",

@@ -17,7 +17,7 @@ from tallygrid.functions.numbers import uniform_draw
 from tallygrid.functions.sql import constant_rows, literal, quoted
 from tallygrid.functions.text import folded
 from tallygrid.operators.ordering import first_per_key, first_rows
-from tallygrid.operators.skew import lookup_join, sized, use_all_cores
+from tallygrid.operators.skew import by_task_group, lookup_join, sized, use_all_cores
 from tallygrid.session import materialize
 
 VALUE_COUNTS = "field string, val string, count bigint"
@@ -124,7 +124,9 @@ def profile_segments(documents: DataFrame, segment: str) -> DataFrame:
     in_segment = sized(counts.groupBy("_segment", "field").agg(F.expr("sum(count) AS in_segment")))
     overall = counts.groupBy("field", "val").agg(F.expr("sum(count) AS overall")).where("overall > 1")
     repeated = lookup_join(counts.where("count > 1"), in_segment, ["_segment", "field"])
-    joined = lookup_join(repeated, overall, ["field", "val"]).withColumn("present", _present_counts(used, fields).scalar())
+    joined = lookup_join(repeated, overall, ["field", "val"]).withColumn(
+        "present", _present_counts(used, fields).scalar()
+    )
     return joined.selectExpr(
         f"_segment AS {quoted(segment)}",
         "field",
@@ -188,7 +190,11 @@ def member_usage(writes: DataFrame, known: Sequence[str]) -> DataFrame:
     usage = (
         writes.selectExpr("seq", "explode(body) AS (field, val)")
         .groupBy("field")
-        .agg(F.expr("count(*) AS writes"), F.expr("count_if(val IS NULL) AS null_writes"), F.expr("min(seq) AS first_seq"))
+        .agg(
+            F.expr("count(*) AS writes"),
+            F.expr("count_if(val IS NULL) AS null_writes"),
+            F.expr("min(seq) AS first_seq"),
+        )
     )
     return usage.selectExpr("*", f"array_contains({literal(known)}, field) AS known")
 
@@ -196,12 +202,21 @@ def member_usage(writes: DataFrame, known: Sequence[str]) -> DataFrame:
 def estimate_cardinalities(documents: DataFrame) -> DataFrame:
     """Per field, the documents that have it and a HyperLogLog estimate of its different values."""
     # The sketch skips empty strings, so it is fed hashes.
+    hashes = documents.selectExpr(
+        *(f"nvl2({name}, xxhash64({name}), NULL) AS _{n}" for n, name in enumerate(map(quoted, documents.columns)))
+    )
+    sketches = by_task_group(hashes).agg(
+        *(
+            F.expr(f"(count({name}) AS docs, hll_sketch_agg({name}, {_SKETCH_BITS}) AS sketch) AS {name}")
+            for name in hashes.columns
+        )
+    )
     figures = ", ".join(
-        f"""({literal(name)} AS field, count({quoted(name)}) AS present, hll_sketch_estimate(hll_sketch_agg(
-               nvl2({quoted(name)}, xxhash64({quoted(name)}), NULL), {_SKETCH_BITS})) AS distinct_estimate)"""
-        for name in documents.columns
+        f"({literal(field)}, nvl(sum({name}.docs), 0), hll_sketch_estimate(hll_union_agg({name}.sketch)))"
+        for field, name in zip(documents.columns, hashes.columns)
     )
-    return documents.agg(F.expr(f"array({figures}) AS figures")).selectExpr("inline(figures)")
+    merged = sketches.agg(F.expr(f"array({figures}) AS figures"))
+    return merged.selectExpr("inline(figures) AS (field, present, distinct_estimate)")
 
 
 def profile_sample(documents: DataFrame, key: str, one_in: int = 10, seed: int = 42) -> DataFrame:

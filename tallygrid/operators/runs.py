@@ -104,11 +104,13 @@ def stragglers(runs: DataFrame, factor: float = 2.0) -> DataFrame:
     )
 
 
-def runtime_quantiles(runs: DataFrame, percents: Sequence[int] = (50, 90, 99), accuracy: int = 10_000) -> DataFrame:
+def runtime_quantiles(runs: DataFrame, percents: Sequence[int] = (50, 90, 99), accuracy: int = 2000) -> DataFrame:
     """Run times at the given percentiles per size and node count, within ``1 / accuracy`` in rank."""
     shares = literal([percent / 100 for percent in percents])
     sketches = timed_runs(runs).groupBy("n", "nodes")
-    found = sketches.agg(F.expr("count(*) AS runs"), F.expr(f"approx_percentile(elap_sec, {shares}, {accuracy}) AS found"))
+    found = sketches.agg(
+        F.expr("count(*) AS runs"), F.expr(f"approx_percentile(elap_sec, {shares}, {accuracy}) AS found")
+    )
     columns = (f"found[{place}] AS p{percent}_sec" for place, percent in enumerate(percents))
     return found.selectExpr("n", "nodes", "runs", *columns)
 

@@ -76,7 +76,13 @@ def _products_around_long_rows(cells: DataFrame, long_rows: DataFrame, limit: Fr
         .selectExpr("row_no", "col_no", "val", "mass", "(nvl(before, 0) + val * val) / mass AS reach")
         .where(f"reach >= {needed}D")
     )
-    proposed = _products_within_rows(reaching).where(f"left_reach * right_reach >= {needed}D").withColumn("dot", F.lit(0))
+    proposed = (
+        _products_within_rows(reaching)
+        .where(f"left_reach * right_reach >= {needed}D")
+        .withColumn("dot", F.lit(0))
+    )
     known = materialize(_summed(_products_within_rows(in_short).unionByName(proposed, allowMissingColumns=True)))
     rest = row_dots(transposed(in_long), known.selectExpr("left_col AS row_no", "right_col AS col_no"))
-    return known.unionByName(rest.selectExpr("row_no AS left_col", "col_no AS right_col", "val AS dot"), allowMissingColumns=True)
+    return known.unionByName(
+        rest.selectExpr("row_no AS left_col", "col_no AS right_col", "val AS dot"), allowMissingColumns=True
+    )

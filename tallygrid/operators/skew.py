@@ -12,7 +12,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
@@ -22,6 +22,7 @@ from tallygrid.session import materialize, shuffle_partitions
 MAX_HOT_KEYS = 2048
 _TILE = "_tile"
 _BYTES_WORTH_A_TASK = 2**17
+_TASK_GROUPS = 512
 # Hot keys of a lookup are found in a sample of this many bytes, or of this share if that is more.
 _SAMPLE_BYTES = 2**20
 _SAMPLE_SHARE = 1 / 64
@@ -62,6 +63,11 @@ def use_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys) if tasks > 1 and size <= broadcast_limit(rows.sparkSession) else rows
 
 
+def by_task_group(rows: DataFrame) -> GroupedData:
+    """Group rows by a few sets of tasks, so that one sketch per task is merged in two steps instead of in one place."""
+    return rows.withColumn("_tasks", F.spark_partition_id() % _TASK_GROUPS).groupBy("_tasks")
+
+
 @dataclass(frozen=True)
 class Tiling:
     """For the hash of each hot key, into how many slices its left and its right rows are cut."""
@@ -90,7 +96,9 @@ class Tiling:
         # Sums of doubles can differ between attempts of a task, so they must not decide a row's tile.
         stable = [column.name for column in rows.schema if isinstance(column.dataType, (IntegralType, StringType))]
         key, hot = _hashed(self.on), list(self.slices)
-        left, right = (f"map_from_arrays({literal(hot)}, {literal(side)})[{key}]" for side in zip(*self.slices.values()))
+        left, right = (
+            f"map_from_arrays({literal(hot)}, {literal(side)})[{key}]" for side in zip(*self.slices.values())
+        )
         tiles = tiles.format(salt=_hashed(stable or self.on), l=left, r=right)
         is_hot = f"{key} IN ({', '.join(map(literal, hot))})"
         return rows.withColumn(_TILE, F.expr(f"explode(IF({is_hot}, {tiles}, array(0L)))"))

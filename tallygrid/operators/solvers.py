@@ -15,7 +15,6 @@ from tallygrid.functions.sql import literal
 from tallygrid.operators.links import Links, lay_out, lay_out_both_ways, toward_rows
 from tallygrid.session import checkpoint_with, materialize_with
 
-_JACOBI_STEPS_PER_CHECK = 5
 # Squared lengths below this share of the largest are rounding noise.
 _NOISE = 1e-14
 
@@ -29,13 +28,9 @@ def power_iteration(cells: DataFrame, iterations: int = 10) -> DataFrame:
     step = "sum(weight * x) AS x"
     forward, backward = lay_out_both_ways(cells)
     with forward, backward:
-        for done in range(1, iterations + 1):
-            vector = backward.gather(forward.gather(vector, step), step)
-            # Scaling commutes with the products; two of them in a row cannot overflow a double.
-            if done % 2 == 0 or done == iterations:
-                vector, figures = checkpoint_with(vector, square="sum(x * x)")
-                length = math.sqrt(figures["square"] or 0.0) or 1.0
-                vector = vector.selectExpr("idx", f"x / {literal(length)} AS x")
+        for _ in range(iterations):
+            image, figures = checkpoint_with(backward.gather(forward.gather(vector, step), step), square="sum(x * x)")
+            vector = image.selectExpr("idx", f"x / {literal(math.sqrt(figures['square'] or 1.0))} AS x")
         stretch = forward.gather(vector, step).selectExpr("sqrt(nvl(sum(x * x), 0))").first()[0]
     return vector.selectExpr("idx AS col_no", "x AS weight", f"{literal(stretch)} AS stretch")
 
@@ -66,7 +61,10 @@ def _orthonormal_image(links: Links, block: DataFrame) -> tuple[DataFrame, np.nd
     squares, axes = np.linalg.eigh(gram)
     kept = np.flatnonzero(squares > _NOISE * squares[-1])[::-1]
     lengths = np.sqrt(squares[kept])
-    mixes = (" + ".join(f"{name} * {literal(part)}" for name, part in zip(names, axis)) for axis in (axes[:, kept] / lengths).T)
+    mixes = (
+        " + ".join(f"{name} * {literal(part)}" for name, part in zip(names, axis))
+        for axis in (axes[:, kept] / lengths).T
+    )
     return image.selectExpr("idx", *(f"{mix} AS x{number}" for number, mix in enumerate(mixes))), lengths
 
 
@@ -81,17 +79,21 @@ def largest_singular_values(
     """
     width = count + 5
     draws = [(uniform_draw(seed, "idx", str(number)) - 0.5).alias(f"x{number}") for number in range(width)]
-    right, figures = checkpoint_with(cells.selectExpr("col_no AS idx").distinct().select("idx", *draws), columns="count(*)")
+    right, figures = checkpoint_with(
+        cells.selectExpr("col_no AS idx").distinct().select("idx", *draws), columns="count(*)"
+    )
     if not figures["columns"]:
         return Spectrum([], cells.selectExpr("row_no", "col_no", "double(val) AS val"), 0)
     forward, backward = lay_out_both_ways(cells, width)
     with forward, backward:
         for done in range(1, max_iterations + 1):
             left, earlier = _orthonormal_image(forward, right)
-            right, values = _orthonormal_image(backward, left)
-            values = values[:count]
+            right, lengths = _orthonormal_image(backward, left)
+            values = lengths[:count]
             gain = np.abs(1 - earlier[: len(values)] / values).max()
-            if done >= math.log10(figures["columns"]) and done > 1 and 2 * done * gain <= tolerance:
+            # A direction starts with a share of one in all columns and needs time to surface.
+            growth = max(10.0, (values[-1] / lengths[-1]) ** 4)
+            if done > 1 and done >= math.log(figures["columns"], growth) and 2 * done * gain <= tolerance:
                 break
         else:
             raise ArithmeticError(f"the singular values did not settle in {max_iterations} iterations")
@@ -118,20 +120,26 @@ def solve_dominant_system(cells: DataFrame, tolerance: float = 1e-6) -> Solution
     """
     off_diagonal = cells.where("row_no != col_no")
     ends = cells.selectExpr("stack(2, row_no, IF(row_no = col_no, 0, abs(double(val))), col_no, 0D) AS (idx, size)")
-    diagonal, figures = materialize_with(ends.groupBy("idx").agg(F.expr("1 + 2 * sum(size) AS diagonal")), unknowns="count(*)")
+    diagonal, figures = materialize_with(
+        ends.groupBy("idx").agg(F.expr("1 + 2 * sum(size) AS diagonal")), unknowns="count(*)"
+    )
     # A link from each unknown to itself carries its diagonal and its previous value.
     links = toward_rows(off_diagonal).unionByName(
         diagonal.selectExpr("idx AS source", "idx AS target", "0D AS weight", "diagonal"), allowMissingColumns=True
     )
-    step = ("(1 - sum(weight * x)) / max(diagonal) AS x", "max(nvl2(diagonal, x, NULL)) AS before", "max(diagonal) AS scale")
+    step = (
+        "(1 - sum(weight * x)) / max(diagonal) AS x",
+        "max(nvl2(diagonal, x, NULL)) AS before",
+        "max(diagonal) AS scale",
+    )
     vector, done = diagonal.selectExpr("idx", "1 / diagonal AS x"), 0
     with lay_out(links, figures["unknowns"]) as system:
         while True:
-            for _ in range(_JACOBI_STEPS_PER_CHECK):
-                vector = system.gather(vector.select("idx", "x"), *step)
-            done += _JACOBI_STEPS_PER_CHECK
+            done += 1
             vector, moved = checkpoint_with(
-                vector, change="nvl(max(abs(x - before)), 0)", residual="nvl(max(scale * abs(x - before)), 0)"
+                system.gather(vector.select("idx", "x"), *step),
+                change="nvl(max(abs(x - before)), 0)",
+                residual="nvl(max(scale * abs(x - before)), 0)",
             )
-            if min(2 * moved["change"], 0.5**done) <= tolerance:
+            if 2 * min(moved["change"], 0.5**done) <= tolerance:
                 return Solution(vector.selectExpr("idx", "before AS x"), done, moved["residual"])

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from tallygrid.functions.sql import literal
 from tallygrid.functions.text import has_word, words
 from tallygrid.operators.ordering import first_rows, with_position
-from tallygrid.operators.skew import lookup_join, use_all_cores
+from tallygrid.operators.skew import by_task_group, lookup_join, use_all_cores
 from tallygrid.session import checkpoint, materialize, shuffle_partitions, together
 
 # A vocabulary up to this size is sent to the tasks as a constant; a larger one is joined.
 MAX_INLINE_WORDS = 20_000
 # A line with more frequent words than this is paired up after a shuffle, not where it was read.
 LONG_LINE_WORDS = 64
-_SKETCH_MERGERS = 256
 
 
 def tokens(lines: DataFrame, *keep: str) -> DataFrame:
@@ -60,7 +59,11 @@ def file_stats(lines: DataFrame) -> DataFrame:
     vocabulary = (
         word_counts(lines, "file_id")
         .groupBy("file_id")
-        .agg(F.expr("sum(count) AS words"), F.expr("count(*) AS kinds"), F.expr("min(struct(-count, word)).word AS top_word"))
+        .agg(
+            F.expr("sum(count) AS words"),
+            F.expr("count(*) AS kinds"),
+            F.expr("min(struct(-count, word)).word AS top_word"),
+        )
     )
     return per_file.join(vocabulary, "file_id", "left").selectExpr(
         *per_file.columns, "nvl(words, 0) AS word_count", "nvl(kinds, 0) AS distinct_words", "top_word"
@@ -85,8 +88,8 @@ def file_word_cells(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 def _frequent_words_by_line(lines: DataFrame, min_lines: int) -> DataFrame:
     """Per line, the sorted array of its different ``words`` that are on at least ``min_lines`` lines."""
     sets = lines.select(F.array_distinct(words("line_text")).alias("words"))
-    spread = lines.select(F.explode(F.array_distinct(words("line_text"))).alias("word")).groupBy("word").count()
-    frequent = spread.where(f"count >= {min_lines}").select("word")
+    frequent = sets.selectExpr("explode_outer(words) AS word").groupBy("word").agg(F.count("word").alias("count"))
+    frequent = frequent.where(f"count >= {min_lines}").select("word")
     listed = [row.word for row in frequent.orderBy("word").take(MAX_INLINE_WORDS + 1)]
     if len(listed) <= MAX_INLINE_WORDS:
         is_frequent = f"word IN ({', '.join(map(literal, listed))})" if listed else "FALSE"
@@ -129,14 +132,13 @@ def heavy_words(lines: DataFrame, one_in: int = 1000) -> DataFrame:
     steps. An estimate is never too low, and too high by less than a third of the reporting limit.
     """
     tracked = 12 * one_in
-    sketches = (
-        tokens(lines)
-        .withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
-        .groupBy("merger")
-        .agg(F.expr(f"approx_top_k_accumulate(word, {tracked}) AS sketch"), F.expr("count(*) AS words"))
+    sketches = by_task_group(tokens(lines)).agg(
+        F.expr(f"approx_top_k_accumulate(word, {tracked}) AS sketch"), F.expr("count(*) AS words")
     )
     merged = sketches.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(words) AS total_words")
     )
     found = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {2 * one_in}))", "total_words")
-    return found.where(f"count * {one_in} >= total_words").selectExpr("item AS word", "count AS count_estimate", "total_words")
+    return found.where(f"count * {one_in} >= total_words").selectExpr(
+        "item AS word", "count AS count_estimate", "total_words"
+    )

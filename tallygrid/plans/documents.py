@@ -74,7 +74,9 @@ def write_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored document, if there is one, for every id that the write log names."""
-    return docs.lookup(read_table(spark, data_dir, "passengers"), read_table(spark, data_dir, "passenger_writes"), PASSENGER_KEY)
+    return docs.lookup(
+        read_table(spark, data_dir, "passengers"), read_table(spark, data_dir, "passenger_writes"), PASSENGER_KEY
+    )
 
 
 def peek_documents(spark: SparkSession, data_dir: str) -> DataFrame:

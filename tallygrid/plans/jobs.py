@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import closing
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.functions.sql import literal
 from tallygrid.operators import jobs, profiling
 from tallygrid.session import in_parallel, together
-from tallygrid.sources.collection import Collection, Store
+from tallygrid.sources.collection import Collection, Part, Store
 from tallygrid.sources.job_log import TOTAL_STEPS, JobLog
 from tallygrid.sources.result_sets import ResultSets
 from tallygrid.sources.tables import SCHEMAS, read_table, table_collection
@@ -34,20 +35,9 @@ def run_tracked_profile(job_id: str, source: Collection, results: ResultSets, jo
     try:
         job_log.set_state(job_id, "PROGRESS")
         job_log.patch(job_id, current_step=1, status_text="started")
-        documents = source.read()
         result_name = results.claim(job_id)
-        target = results.store.collection(result_name)
-        finished = list(target.notes.get("fields", []))
-        pending = [name for name in documents.columns if name not in finished]
-
-        def count(field: str):
-            return target.stage(profiling.profile(documents, [field]))
-
-        parts = in_parallel(source.spark, *(partial(count, name) for name in pending), at_once=_FIELDS_AT_ONCE)
-        for field, part in zip(pending, parts):
-            finished = [*finished, field]
-            target.commit(part, keep=None, fields=finished)
-            job_log.patch(job_id, current_step=LAST_FIELD_STEP * len(finished) // len(documents.columns), status_text="underway")
+        for done, total in _profile_field_by_field(source.read(), results.store.collection(result_name)):
+            job_log.patch(job_id, current_step=LAST_FIELD_STEP * done // total, status_text="underway")
     except Exception as error:
         job_log.set_state(job_id, "FAILURE", str(error))
         job_log.patch(job_id, status_text="failed")
@@ -56,6 +46,22 @@ def run_tracked_profile(job_id: str, source: Collection, results: ResultSets, jo
     job_log.set_state(job_id, "SUCCESS")
 
 
+def _profile_field_by_field(documents: DataFrame, target: Collection) -> Iterator[tuple[int, int]]:
+    """Append the profile of each field that ``target`` lacks, yielding the fields done and all fields."""
+    finished = target.notes.get("fields", [])
+    pending = [name for name in documents.columns if name not in finished]
+
+    def count(field: str) -> Part:
+        return target.stage(profiling.profile(documents, [field]))
+
+    counts = [partial(count, name) for name in pending]
+    with closing(in_parallel(target.spark, *counts, at_once=_FIELDS_AT_ONCE)) as parts:
+        for field, part in zip(pending, parts):
+            finished = [*finished, field]
+            target.commit(part, keep=None, fields=finished)
+            yield len(finished), len(documents.columns)
+
+
 def read_job_results(job_ids: Sequence[str], store: Store, job_log: JobLog) -> DataFrame:
     """The result sets of the given jobs, found through their records and led by those records' fields."""
     records = jobs.apply_patches(job_log.records(), job_log.patches()).where(F.col("job_id").isin(*job_ids))
@@ -63,11 +69,12 @@ def read_job_results(job_ids: Sequence[str], store: Store, job_log: JobLog) -> D
     missing = set(job_ids) - {record.job_id for record in finished}
     if missing:
         raise LookupError(f"no result for the jobs {sorted(missing)}")
-    result_sets = (
-        store.collection(record.result_name).read().selectExpr(*(f"{literal(value)} AS {name}" for name, value in record.asDict().items()), "*")
-        for record in finished
-    )
-    return reduce(DataFrame.union, result_sets)
+
+    def labelled(record: Row) -> DataFrame:
+        labels = (f"{literal(value)} AS {name}" for name, value in record.asDict().items())
+        return store.collection(record.result_name).read().selectExpr(*labels, "*")
+
+    return reduce(DataFrame.union, map(labelled, finished))
 
 
 def merge_patches(target: Collection, patches: DataFrame) -> DataFrame:

@@ -16,7 +16,12 @@ from tallygrid.sources.tables import PASSENGER_FIELDS, PASSENGER_KEY, SCHEMAS, r
 
 
 def load_csv_records(
-    records: DataFrame, target: Collection, id_field: str, fields: Sequence[str] | None = None, shards: int = 1, **notes: str
+    records: DataFrame,
+    target: Collection,
+    id_field: str,
+    fields: Sequence[str] | None = None,
+    shards: int = 1,
+    **notes: str,
 ) -> DataFrame:
     """Replace ``target`` by the documents in CSV records and return them as stored.
 
@@ -30,7 +35,9 @@ def load_csv_records(
     documents, _ = together(
         records.sparkSession,
         lambda: target.stage(csv_records.latest_documents(parsed), shards, [id_field]),
-        lambda: target.quarantine.replace(csv_records.rejected_records(csv_records.parse_records(records, headers, id_field))),
+        lambda: target.quarantine.replace(
+            csv_records.rejected_records(csv_records.parse_records(records, headers, id_field))
+        ),
     )
     target.commit(documents, **notes)
     return target.read()
@@ -41,7 +48,9 @@ def load_csv_folder(folder: str, target: Collection, id_field: str, shards: int
     return load_csv_records(read_csv_records(target.spark, folder), target, id_field, shards=shards)
 
 
-def load_then_profile(records: DataFrame, documents: Collection, counts: Collection, id_field: str, load_id: str) -> DataFrame:
+def load_then_profile(
+    records: DataFrame, documents: Collection, counts: Collection, id_field: str, load_id: str
+) -> DataFrame:
     """Load CSV records, store their whole profile and return its ten commonest values.
 
     A restart with the same ``load_id`` skips the steps that have finished.
@@ -53,7 +62,9 @@ def load_then_profile(records: DataFrame, documents: Collection, counts: Collect
     return profiling.top_values(counts.read())
 
 
-def copy_documents(source: Collection, target: Collection, shards: int, key: str | None = None, schema: str | None = None) -> DataFrame:
+def copy_documents(
+    source: Collection, target: Collection, shards: int, key: str | None = None, schema: str | None = None
+) -> DataFrame:
     """Replace ``target``, in its own format, by the documents of ``source``; fail unless all of them arrived."""
     documents = source.read(schema)
     part = target.stage(documents, shards, [key] if key else (), figures={"documents": "count(*)"})
@@ -96,7 +107,9 @@ def csv_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def copy_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The passengers after a move to a collection of JSON lines in four shards."""
     target = Store.scratch(spark).collection("passengers/passenger", "json", ignoreNullFields="true", mode="FAILFAST")
-    return copy_documents(table_collection(spark, data_dir, "passengers"), target, 4, PASSENGER_KEY, SCHEMAS["passengers"])
+    return copy_documents(
+        table_collection(spark, data_dir, "passengers"), target, 4, PASSENGER_KEY, SCHEMAS["passengers"]
+    )
 
 
 def bulk_export_passengers(spark: SparkSession, data_dir: str) -> DataFrame:

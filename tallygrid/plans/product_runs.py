@@ -33,7 +33,21 @@ SWEEP_SIZES = tuple(factor * 10**power for power in range(2, 9) for factor in (1
 
 RUN_LOG = "run-log"
 PRODUCT = "matrix-c"
-_MEASURES = ("a_ct", "b_ct", "c_ct", "a_den", "b_den", "c_den", "d", "rel_den", "a_norm", "b_norm", "c_norm", "ab_norm", "g")
+_MEASURES = (
+    "a_ct",
+    "b_ct",
+    "c_ct",
+    "a_den",
+    "b_den",
+    "c_den",
+    "d",
+    "rel_den",
+    "a_norm",
+    "b_norm",
+    "c_norm",
+    "ab_norm",
+    "g",
+)
 _GENERATED_AT_ONCE = 8
 
 
@@ -54,7 +68,9 @@ def _store_product(
     """Replace ``target`` by A times B; return its statistics and the measures of the run."""
     product = multiply(a, b)
     grid = blocks.Grid.for_product(a.n_rows, a.n_cols, b.n_cols, a_stats.cell_count + b_stats.cell_count)
-    c_stats, load = together(target.spark, lambda: store_matrix(product, target), blocks.mean_load(a.cells, b.cells, grid).first)
+    c_stats, load = together(
+        target.spark, lambda: store_matrix(product, target), blocks.mean_load(a.cells, b.cells, grid).first
+    )
     for name, stats in zip("ABC", (a_stats, b_stats, c_stats)):
         log.info("%s: %s", name, stats)
     return c_stats, product_figures(a_stats, b_stats, c_stats, grid, square) | load.asDict()
@@ -75,7 +91,9 @@ def _inspect(source: Collection, n: int) -> tuple[SparseMatrix, MatrixStats, int
 def run_square_product(a: Collection, b: Collection, n: int, store: Store, nodes: int = 1) -> ProductRun:
     """Multiply two stored n x n matrices, replace the store's product and append the run to its log."""
     started = time.monotonic()
-    (left, a_stats, a_ignored), (right, b_stats, b_ignored) = together(store.spark, partial(_inspect, a, n), partial(_inspect, b, n))
+    (left, a_stats, a_ignored), (right, b_stats, b_ignored) = together(
+        store.spark, partial(_inspect, a, n), partial(_inspect, b, n)
+    )
     log.info("ignored %d entries of A and %d of B: index below 1, or null or zero value", a_ignored, b_ignored)
     c_stats, figures = _store_product(left, right, a_stats, b_stats, store.collection(PRODUCT), square=True)
     record = log_run(store.collection(RUN_LOG), figures | timing_figures(nodes, started))
@@ -83,7 +101,11 @@ def run_square_product(a: Collection, b: Collection, n: int, store: Store, nodes
 
 
 def load_matrix(
-    writes: DataFrame, target: Collection, n_rows: int | None = None, n_cols: int | None = None, shards: int | None = None
+    writes: DataFrame,
+    target: Collection,
+    n_rows: int | None = None,
+    n_cols: int | None = None,
+    shards: int | None = None,
 ) -> MatrixStats:
     """Replace ``target`` by one document per cell of a write log, and its quarantine by the faulty writes.
 
@@ -114,8 +136,12 @@ def run_rect_product(
     started = time.monotonic()
     matrix.check_sizes(m, n, p)
     a, b = store.collection("matrix-a"), store.collection("matrix-b")
-    a_stats, b_stats = together(store.spark, partial(load_matrix, a_writes, a, m, n), partial(load_matrix, b_writes, b, n, p))
-    c_stats, figures = _store_product(read_matrix(a), read_matrix(b), a_stats, b_stats, store.collection(PRODUCT), square=False)
+    a_stats, b_stats = together(
+        store.spark, partial(load_matrix, a_writes, a, m, n), partial(load_matrix, b_writes, b, n, p)
+    )
+    c_stats, figures = _store_product(
+        read_matrix(a), read_matrix(b), a_stats, b_stats, store.collection(PRODUCT), square=False
+    )
     if dense:
         export_dense(read_matrix(store.collection(PRODUCT)), store.collection(f"{PRODUCT}-dense", "text"))
     record = log_run(store.collection(RUN_LOG), figures | timing_figures(nodes, started))
@@ -130,13 +156,20 @@ def export_dense(source: SparseMatrix, target: Collection) -> DataFrame:
 
 
 def generate_matrix(
-    target: Collection, n_rows: int, n_cols: int, density: float | Fraction, value_range: int = VALUE_RANGE, seed: int | str = 42
+    target: Collection,
+    n_rows: int,
+    n_cols: int,
+    density: float | Fraction,
+    value_range: int = VALUE_RANGE,
+    seed: int | str = 42,
 ) -> MatrixStats:
     """Replace ``target`` by a seeded random matrix."""
     return store_matrix(random_matrix(target.spark, n_rows, n_cols, density, value_range, seed), target)
 
 
-def run_size_sweep(store: Store, sizes: Sequence[int] = SWEEP_SIZES, seed: int = 42, nodes: int = 1, at_once: int = 1) -> DataFrame:
+def run_size_sweep(
+    store: Store, sizes: Sequence[int] = SWEEP_SIZES, seed: int = 42, nodes: int = 1, at_once: int = 1
+) -> DataFrame:
     """Multiply two random square matrices of each size, log the runs and return their records.
 
     The log notes which sizes this seed and node count have finished, and a restart skips those.

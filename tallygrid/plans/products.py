@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -13,8 +14,15 @@ from tallygrid.operators import blocks, matrix, products
 from tallygrid.operators.incremental import LiveProduct
 from tallygrid.operators.matrix import SparseMatrix
 from tallygrid.operators.similarity import similar_column_pairs
-from tallygrid.plans.operands import RECT_COLUMNS, rect_operands, rect_writes, square_operands, square_size, stored_cells
-from tallygrid.session import materialize, materialize_with, together
+from tallygrid.plans.operands import (
+    RECT_COLUMNS,
+    rect_operands,
+    rect_writes,
+    square_operands,
+    square_size,
+    stored_cells,
+)
+from tallygrid.session import materialize, materialize_with, shuffle_partitions, together
 from tallygrid.sources.collection import Collection, Store
 
 log = logging.getLogger(__name__)
@@ -36,7 +44,9 @@ class Verification:
 
 def verify_product(a: DataFrame, b: DataFrame, stored: Collection) -> Verification:
     """Compare the row and column totals of a stored product with those that its operands predict."""
-    sums, figures = materialize_with(products.checksums(a, b, stored.read()), mismatches="count_if(expected_sum != stored_sum)")
+    sums, figures = materialize_with(
+        products.checksums(a, b, stored.read()), mismatches="count_if(expected_sum != stored_sum)"
+    )
     if figures["mismatches"]:
         log.error("%s is not the product of its operands: %d checksums differ", stored.path, figures["mismatches"])
     return Verification(sums, figures["mismatches"])
@@ -45,7 +55,9 @@ def verify_product(a: DataFrame, b: DataFrame, stored: Collection) -> Verificati
 def multiply_by_blocks(a: DataFrame, b: DataFrame, n_cols: int, target: Collection, g: int | None = None) -> DataFrame:
     """Replace ``target`` by A times B, summed from per-block partial sums, which are stored beside it and returned."""
     extent = {"cells": "count(*)", "n_rows": "nvl(max(row_no), 0)", "n_cols": "nvl(max(col_no), 0)"}
-    (a, of_a), (b, of_b) = together(target.spark, lambda: materialize_with(a, **extent), lambda: materialize_with(b, **extent))
+    (a, of_a), (b, of_b) = together(
+        target.spark, lambda: materialize_with(a, **extent), lambda: materialize_with(b, **extent)
+    )
     inner = max(of_a["n_cols"], of_b["n_rows"])
     grid = blocks.Grid.for_product(of_a["n_rows"], inner, n_cols, of_a["cells"] + of_b["cells"], g)
     partials = target.sibling("partials")
@@ -103,9 +115,18 @@ def block_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.withColumn("grp_cnt_avg", blocks.mean_load(a, b, grid).scalar())
 
 
+def multiply_blocked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The square product with the cells meeting in a grid of about one block per task."""
+    n, tasks = square_size(spark, data_dir), shuffle_partitions(spark)
+    grid = blocks.Grid.for_product(n, n, n, 0, g=math.ceil((tasks / 2) ** (1 / 3)))
+    return blocks.blocked_product(*square_operands(spark, data_dir), grid)
+
+
 def block_partials(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each inner block adds to each cell of the rectangular product."""
-    return multiply_by_blocks(*rect_operands(spark, data_dir), RECT_COLUMNS, Store.scratch(spark).collection("matrix-c"))
+    return multiply_by_blocks(
+        *rect_operands(spark, data_dir), RECT_COLUMNS, Store.scratch(spark).collection("matrix-c")
+    )
 
 
 def validate_matrix_writes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +134,9 @@ def validate_matrix_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     a, b = rect_writes(spark, data_dir)
     faulty = {"A": matrix.faulty_writes(a), "B": matrix.faulty_writes(b, n_cols=RECT_COLUMNS)}
     Store.scratch(spark).collection("operands").quarantine.replace(matrix.labelled_union("matrix", faulty))
-    return matrix.labelled_union("matrix", {"A": matrix.write_verdicts(a), "B": matrix.write_verdicts(b, n_cols=RECT_COLUMNS)})
+    return matrix.labelled_union(
+        "matrix", {"A": matrix.write_verdicts(a), "B": matrix.write_verdicts(b, n_cols=RECT_COLUMNS)}
+    )
 
 
 def product_cost_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +182,9 @@ def multiply_chain(spark: SparkSession, data_dir: str) -> DataFrame:
 def multiply_real_valued(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-step transition shares: the product of the square operands with their rows scaled to add up to 1."""
     a, b = square_operands(spark, data_dir)
-    return products.product(*together(spark, lambda: materialize(matrix.row_shares(a)), lambda: materialize(matrix.row_shares(b))))
+    return products.product(
+        *together(spark, lambda: materialize(matrix.row_shares(a)), lambda: materialize(matrix.row_shares(b)))
+    )
 
 
 def gram_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,8 @@ SELECT bi, bj, bk, count(*) FILTER (side = 'A') AS a_entries, count(*) FILTER (s
 FROM entries GROUP BY bi, bj, bk, g, s
 """
 
+MULTIPLY_BLOCKED = f"WITH {SQUARE} SELECT * FROM c"
+
 BLOCK_PARTIALS = f"""
 WITH {RECTANGULAR}
 SELECT ceil(2 * a.col_no / ceil(greatest(m, n, p) / g))::BIGINT AS bj, a.row_no, b.col_no,

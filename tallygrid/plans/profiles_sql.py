@@ -73,7 +73,8 @@ PROFILE_BY_CLASS = f"""
 WITH {_VALUES}
 SELECT *, count / sum(count) OVER (PARTITION BY pclass, field) AS share,
        share / (sum(count) OVER (PARTITION BY field, val) / sum(count) OVER (PARTITION BY field)) AS lift
-FROM (SELECT pclass, field, val, count(*) AS count FROM vals WHERE pclass IS NOT NULL AND field <> 'pclass' GROUP BY ALL)
+FROM (SELECT pclass, field, val, count(*) AS count FROM vals
+      WHERE pclass IS NOT NULL AND field <> 'pclass' GROUP BY ALL)
 QUALIFY count > 1
 """
 

@@ -30,6 +30,11 @@ def scaling_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_scaling_chart(_run_log(spark, data_dir), Store.scratch(spark))
 
 
+def scaling_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scaling chart as a plotting library takes it: per node count, a label and its points in axis order."""
+    return runs.chart_series(runs.scaling_points(_run_log(spark, data_dir)))
+
+
 def first_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results page: the thousand runs with the smallest matrices."""
     return runs.smallest_runs(_run_log(spark, data_dir).select("run_id", "n", "nodes", "a_ct", "elap_sec", "time_ms"))

@@ -1,10 +1,8 @@
 """What the run-log reports return, stated in DuckDB SQL."""
 
-
-def _points(runs: str) -> str:
-    return f"""
+SCALING_REPORT = """
 WITH used AS (
-    SELECT * FROM {runs} WHERE n IS NOT NULL AND nodes IS NOT NULL AND a_ct IS NOT NULL AND isfinite(elap_sec)),
+    SELECT * FROM run_log WHERE n IS NOT NULL AND nodes IS NOT NULL AND a_ct IS NOT NULL AND isfinite(elap_sec)),
 sizes AS (
     SELECT n, (row_number() OVER (ORDER BY n) - 1)::INTEGER AS idx, avg(a_ct) AS mean_a_ct,
            round(mean_a_ct, (1 - floor(log10(greatest(abs(mean_a_ct), 1e-30))))::INTEGER) AS rounded
@@ -15,8 +13,9 @@ SELECT nodes, n, nodes || IF(nodes = 1, ' node', ' nodes') AS label, idx, mean_a
 FROM used JOIN sizes USING (n) GROUP BY ALL
 """
 
-
-SCALING_REPORT = _points("run_log")
+SCALING_SERIES = f"""
+SELECT nodes, label, list(struct_pack(idx, mean_sec) ORDER BY idx) AS points FROM ({SCALING_REPORT}) GROUP BY ALL
+"""
 
 FIRST_RUNS = """
 SELECT (row_number() OVER (ORDER BY n NULLS LAST, time_ms NULLS LAST, run_id))::INTEGER AS position,

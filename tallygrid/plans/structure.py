@@ -19,7 +19,9 @@ log = logging.getLogger(__name__)
 def store_spectrum(cells: DataFrame, vectors: Collection, count: int = 3) -> DataFrame:
     """Store the leading right singular vectors and return ``(position, singular_value, energy_share)``."""
     spectrum = solvers.largest_singular_values(cells, count)
-    (energy,), _ = together(vectors.spark, cells.selectExpr(CELL_FIGURES["square_sum"]).first, lambda: vectors.replace(spectrum.vectors))
+    (energy,), _ = together(
+        vectors.spark, cells.selectExpr(CELL_FIGURES["square_sum"]).first, lambda: vectors.replace(spectrum.vectors)
+    )
     log.info("singular values settled after %d iterations", spectrum.iterations)
     rows = [
         {"position": position, "singular_value": value, "energy_share": value**2 / energy}
@@ -35,7 +37,9 @@ def dominant_direction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_singular_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three largest singular values of the square A and the share of its squared norm that each explains."""
-    return store_spectrum(stored_cells(spark, data_dir, "matrix_a"), Store.scratch(spark).collection("singular-vectors"))
+    return store_spectrum(
+        stored_cells(spark, data_dir, "matrix_a"), Store.scratch(spark).collection("singular-vectors")
+    )
 
 
 def solve_sparse_system(spark: SparkSession, data_dir: str) -> DataFrame:

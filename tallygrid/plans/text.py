@@ -46,7 +46,9 @@ def store_word_matrix(lines: DataFrame, target: Collection) -> DataFrame:
 
 def word_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word with its count and its position in the whole vocabulary."""
-    return store_word_ranking(read_table(spark, data_dir, "text_lines"), Store.scratch(spark).collection("word-ranking"))
+    return store_word_ranking(
+        read_table(spark, data_dir, "text_lines"), Store.scratch(spark).collection("word-ranking")
+    )
 
 
 def text_stats_per_file(spark: SparkSession, data_dir: str) -> DataFrame:

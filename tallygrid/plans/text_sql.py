@@ -2,7 +2,8 @@
 
 _LINES = r"""
 lines AS (
-    SELECT *, [piece FOR piece IN regexp_split_to_array(line_text, '[\p{Z}\t-\r\x1c-\x1f\x{85}]') IF piece <> ''] AS words
+    SELECT *, [piece FOR piece IN regexp_split_to_array(line_text, '[\p{Z}\t-\r\x1c-\x1f\x{85}]')
+               IF piece <> ''] AS words
     FROM text_lines),
 tokens AS (SELECT file_id, line_no, unnest(words) AS word FROM lines)
 """

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -13,6 +14,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallygrid.sources.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Scratch tables and the parts of a collection are found through their writers, not through a marker file.
@@ -28,8 +31,14 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterations and micro-batches repeat their plans, so generated code is worth sharing and keeping.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_MAKING_FOLDER = threading.Lock()
+_temporary_folders: dict[str, str] = {}
+
 
 def build_session(
     app_name: str = "tallygrid", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -67,6 +76,15 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tallygrid/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder, inside a folder that this run makes and removes when it ends."""
+    with _MAKING_FOLDER:
+        application = spark.sparkContext.applicationId
+        if application not in _temporary_folders:
+            _temporary_folders[application] = Folder(spark, f"{shared_folder(spark)}/tallygrid").make_temporary()
+    return f"{_temporary_folders[application]}/{purpose}-{uuid.uuid4().hex}"
+
+
 def observed(rows: DataFrame, figures: Mapping[str, str]) -> tuple[DataFrame, Callable[[], dict]]:
     """Attach SQL aggregates to ``rows``; the callable gives their values once the rows are written.
 
@@ -102,7 +120,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, a table has a known size and can be read by column, so later joins are
     planned on facts instead of on estimates.
     """
-    path = scratch_path(rows.sparkSession, "table")
+    path = temporary_path(rows.sparkSession, "table")
     rows.write.options(**NO_SUCCESS_MARKER).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -115,9 +133,9 @@ def materialize_with(rows: DataFrame, **figures: str) -> tuple[DataFrame, dict[s
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for the length of a ``with`` block."""
-    rows.persist()
+    """Compute ``rows`` and keep them on the executors, at a known size, for the length of a ``with`` block."""
     try:
+        compute(rows.persist())
         yield rows
     finally:
         rows.unpersist()

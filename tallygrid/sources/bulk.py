@@ -52,4 +52,6 @@ def read_bulk(source: Collection) -> DataFrame:
     action = F.col("action_line")
     plain_id = F.substring_index(F.substring_index(action, '"_id":"', -1), '"', 1)
     is_plain = action.contains('"_id":"') & ~action.contains("\\")
-    return pairs.select(F.when(is_plain, plain_id).otherwise(F.get_json_object(action, "$.index._id")).alias("doc_id"), "*")
+    return pairs.select(
+        F.when(is_plain, plain_id).otherwise(F.get_json_object(action, "$.index._id")).alias("doc_id"), "*"
+    )

@@ -159,8 +159,6 @@ class Collection:
             if self.folder.publish_json(_VERSION_FILE.format(current.number + 1), content):
                 self._last_seen = Version(current.number + 1, **content)
                 return
-            if self.version().number == current.number:
-                raise OSError(f"cannot publish version {current.number + 1} of {self.path}")
 
     def replace(self, rows: DataFrame, shards: int | None = None, key: Sequence[str] = (), **notes: Any) -> None:
         self.commit(self.stage(rows, shards, key), **notes)

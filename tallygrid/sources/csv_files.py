@@ -49,12 +49,17 @@ def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
     flip = "int(open_from_outside AND NOT open_from_inside)"
     counted = _scan(lines, "place", line_no=("sum", "1L"), flips=("sum", flip))
-    return counted.withColumns({"line_no": F.expr("nvl(line_no, 0) + 1"), "flips": F.expr("nvl(flips, 0)")}).drop("place")
+    return (
+        counted.withColumns({"line_no": F.expr("nvl(line_no, 0) + 1"), "flips": F.expr("nvl(flips, 0)")})
+        .drop("place")
+    )
 
 
 def _joined_lines(lines: DataFrame) -> DataFrame:
     """Put together the records that span several lines."""
-    sets_state = "IF(open_from_outside = open_from_inside, struct(line_no, int(open_from_outside) - flips AS base), NULL)"
+    # The state before a line is the last one that was set, flipped as often as lines have flipped it since.
+    setting = "struct(line_no, int(open_from_outside) - flips AS base)"
+    sets_state = f"IF(open_from_outside = open_from_inside, {setting}, NULL)"
     begins_inside = "(nvl(last_set.base, 0) + flips) % 2 = 1"
     states = materialize(
         _scan(lines, "line_no", last_set=("max", sets_state)).selectExpr(
@@ -67,11 +72,8 @@ def _joined_lines(lines: DataFrame) -> DataFrame:
         )
     )
     single = states.where("NOT continues AND NOT left_open").selectExpr("file_id", "line_no AS record_no", "text")
-    pieces = materialize(
-        _scan(states.where("continues OR left_open"), "line_no", start=("max", "IF(continues, NULL, line_no)")).withColumn(
-            "record_no", F.expr("IF(continues, start, line_no)")
-        )
-    )
+    spanning = _scan(states.where("continues OR left_open"), "line_no", start=("max", "IF(continues, NULL, line_no)"))
+    pieces = materialize(spanning.selectExpr("*", "IF(continues, start, line_no) AS record_no"))
     record = ["file_id", "record_no"]
     closed = pieces.where("NOT left_open").selectExpr(*record, "TRUE AS closed")
     joined = (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import threading
 import uuid
@@ -12,8 +13,13 @@ from pyspark.sql import SparkSession
 _PUBLISHING = threading.Lock()
 
 
+def safe_name(text: str) -> str:
+    """A file name that stands for any text, such as a job id."""
+    return hashlib.sha256(text.encode()).hexdigest()[:32]
+
+
 class Folder:
-    """A folder on a Hadoop-compatible file system. Nothing here deletes or overwrites a file."""
+    """A folder on a Hadoop-compatible file system. Nothing here overwrites a file."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -38,6 +44,13 @@ class Folder:
         """Bytes in all files below this folder."""
         return self._fs.getContentSummary(self._at("")).getLength()
 
+    def make_temporary(self) -> str:
+        """Make a new folder inside this one, to be removed when the application ends, and return its path."""
+        made = self._at(f"temporary-{uuid.uuid4().hex}")
+        self._fs.mkdirs(made)
+        self._fs.deleteOnExit(made)
+        return made.toString()
+
     def read_json(self, name: str) -> Any:
         stream = self._fs.open(self._at(name))
         try:
@@ -57,7 +70,10 @@ class Folder:
         finally:
             stream.close()
         with _PUBLISHING:
-            return not self.has(name) and self._fs.rename(draft, self._at(name))
+            published = not self.has(name) and self._fs.rename(draft, self._at(name))
+        if not published and not self.has(name):
+            raise OSError(f"cannot publish {self.path}/{name}")
+        return published
 
     def last_number(self, pattern: str, known: int = 0) -> int:
         """The highest ``n`` for which ``pattern.format(n)`` exists, in a series numbered from 1.

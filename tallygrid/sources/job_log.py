@@ -6,7 +6,6 @@ read back as the three tables that :mod:`tallygrid.operators.jobs` works on.
 
 from __future__ import annotations
 
-import hashlib
 import time
 from datetime import datetime, timezone
 from typing import Any
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from tallygrid.operators.ordering import latest_per_key
 from tallygrid.sources.collection import Collection, Store
-from tallygrid.sources.files import Folder
+from tallygrid.sources.files import Folder, safe_name
 from tallygrid.sources.tables import SCHEMAS
 
 TOTAL_STEPS = 100
@@ -29,7 +28,7 @@ class JobLog:
     def register(self, job_id: str) -> None:
         """Store the job's record. Registering a job again keeps its first record and start time."""
         record = {"current_step": 0, "total_steps": TOTAL_STEPS, "status_text": "pending", "start_time": _now()}
-        self._folder.publish_json(f"records/{_file_stem(job_id)}.json", {"job_id": job_id, **record})
+        self._folder.publish_json(f"records/{safe_name(job_id)}.json", {"job_id": job_id, **record})
 
     def patch(self, job_id: str, **fields: Any) -> None:
         """Set some of ``current_step``, ``status_text`` and ``result_name``; the others keep their values."""
@@ -67,12 +66,8 @@ class JobLog:
             raise RuntimeError(f"another process is reporting on job {job_id!r}")
 
 
-def _file_stem(job_id: str) -> str:
-    return hashlib.sha256(job_id.encode()).hexdigest()[:32]
-
-
 def _entry_pattern(table: str, job_id: str) -> str:
-    return f"{table}/{_file_stem(job_id)}-{{:06d}}.json"
+    return f"{table}/{safe_name(job_id)}-{{:06d}}.json"
 
 
 def _now() -> str:

@@ -6,7 +6,7 @@ instead and folded per key when the table is read; now and then they are folded
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,7 +17,7 @@ from tallygrid.functions.sql import quoted
 from tallygrid.operators.skew import lookup_join
 from tallygrid.sources.collection import Collection, Part
 
-MAX_PARTS = 12
+MAX_PARTS = 24
 
 
 def has_batch(collection: Collection, batch: int) -> bool:
@@ -30,6 +30,24 @@ def append_once(collection: Collection, rows: DataFrame, batch: int) -> None:
     """Append a batch unless an earlier attempt did."""
     if not has_batch(collection, batch):
         collection.append(rows, batch=batch)
+        limit_parts(collection)
+
+
+def limit_parts(
+    collection: Collection, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows, alive: str = "TRUE"
+) -> None:
+    """Once a collection has too many parts, ``fold`` the recent ones into one.
+
+    The oldest part joins in, and rows that are not ``alive`` go, only when the others outweigh it.
+    """
+    oldest, *recent = collection.version().parts
+    if len(recent) < MAX_PARTS:
+        return
+    rows = collection.read()
+    if sum(map(collection.bytes_in, recent)) >= collection.bytes_in(oldest):
+        collection.replace(fold(rows).where(alive))
+    else:
+        collection.commit(collection.stage(fold(collection.read_parts(recent, rows.schema))), keep=1)
 
 
 @dataclass(frozen=True)
@@ -72,17 +90,7 @@ class MergedTable:
 
     def commit(self, part: Part, batch: int) -> None:
         self.collection.commit(part, keep=None, batch=batch)
-        if len(self.collection.version().parts) > MAX_PARTS:
-            self.compact()
-
-    def compact(self) -> None:
-        """Fold the changes into one part, and into the oldest part too once they outweigh it."""
-        collection = self.collection
-        oldest, *recent = collection.version().parts
-        if sum(map(collection.bytes_in, recent)) >= collection.bytes_in(oldest):
-            collection.replace(self.read())
-        elif recent:
-            collection.commit(collection.stage(self._folded(collection.read_parts(recent, self.schema))), keep=1)
+        limit_parts(self.collection, self._folded, self.alive)
 
     def _folded(self, rows: DataFrame) -> DataFrame:
         folds = [F.expr(fold).alias(name) for name, fold in self.folds.items()]

@@ -21,7 +21,9 @@ def sweep_density(size: int) -> float:
     return math.log2(size) ** 4 / size**2
 
 
-def random_writes(spark: SparkSession, n_rows: int, n_cols: int, draws: int, value_range: int, seed: int | str) -> DataFrame:
+def random_writes(
+    spark: SparkSession, n_rows: int, n_cols: int, draws: int, value_range: int, seed: int | str
+) -> DataFrame:
     """``draws`` uniform cell writes. Each is a hash of the seed and its number, so a retried task repeats it."""
 
     def draw(purpose: str, choices: int) -> str:
@@ -51,4 +53,6 @@ def random_matrix(
     if density < 0 or value_range < 1:
         raise ValueError("density must not be negative and the value range must be at least 1")
     draws = math.floor(Fraction(density) * n_rows * n_cols + Fraction(1, 2))
-    return SparseMatrix(cells_from_writes(random_writes(spark, n_rows, n_cols, draws, value_range, seed)), n_rows, n_cols)
+    return SparseMatrix(
+        cells_from_writes(random_writes(spark, n_rows, n_cols, draws, value_range, seed)), n_rows, n_cols
+    )

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from itertools import count
 
 from tallygrid.sources.collection import Store
-from tallygrid.sources.files import Folder
+from tallygrid.sources.files import Folder, safe_name
 
 RESULT_PREFIX = "passenger-results"
 RESULT_TYPE = "value-counts"
@@ -32,14 +33,14 @@ class ResultSets:
         The next number is one above the highest, so a gap left by a removed set never makes two
         runs share one.
         """
-        root, taken = self._root(), self.numbers()
-        for number in reversed(taken):
-            if root.has(self._claim_file(number)) and root.read_json(self._claim_file(number)) == owner:
-                return self.name(number)
-        number = max(taken, default=0) + 1
-        while not root.publish_json(self._claim_file(number), owner):
-            number += 1
-        return self.name(number)
+        root, receipt = self._root(), f"_{self.prefix}-owners/{safe_name(owner)}.json"
+        if not root.has(receipt):
+            number = max(self.numbers(), default=0)
+            # The highest number is the owner's already if it stopped just before it got its receipt.
+            if not (root.has(self._claim_file(number)) and root.read_json(self._claim_file(number)) == owner):
+                number = next(free for free in count(number + 1) if root.publish_json(self._claim_file(free), owner))
+            root.publish_json(receipt, number)
+        return self.name(root.read_json(receipt))
 
     def _claim_file(self, number: int) -> str:
         return f"{self.prefix}-{number}/_owner.json"

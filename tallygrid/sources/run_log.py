@@ -11,6 +11,7 @@ from tallygrid.functions.sql import constant_rows
 from tallygrid.operators.blocks import Grid
 from tallygrid.operators.matrix import MatrixStats
 from tallygrid.sources.collection import Collection
+from tallygrid.sources.merged_table import limit_parts
 from tallygrid.sources.tables import SCHEMAS
 
 RUN_RECORD = SCHEMAS["run_log"]
@@ -37,7 +38,12 @@ def product_figures(a: MatrixStats, b: MatrixStats, c: MatrixStats, grid: Grid,
     for name, stats in (("a", a), ("b", b), ("c", c)):
         figures |= {f"{name}_ct": stats.cell_count, f"{name}_den": stats.density, f"{name}_norm": stats.norm}
     if square:
-        return figures | {"nn": a.area, "gg": grid.g**2, "dnn": _half_up(cells, 2), "dnn_gg": _half_up(cells, 2 * grid.g**2)}
+        return figures | {
+            "nn": a.area,
+            "gg": grid.g**2,
+            "dnn": _half_up(cells, 2),
+            "dnn_gg": _half_up(cells, 2 * grid.g**2),
+        }
     return figures | {"m": a.n_rows, "p": b.n_cols}
 
 
@@ -57,4 +63,5 @@ def log_run(run_log: Collection, figures: Mapping[str, Any], **notes: Any) -> di
     """Append one record under the next ``run_id`` and return it."""
     record = {**figures, "run_id": next_run_id(run_log)}
     run_log.append(constant_rows(run_log.spark, [record], RUN_RECORD), last_run_id=record["run_id"], **notes)
+    limit_parts(run_log)
     return record

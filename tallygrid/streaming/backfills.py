@@ -7,15 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tallygrid.plans.operands import RECT_COLUMNS
 from tallygrid.session import together
 from tallygrid.sources.collection import Store
-from tallygrid.sources.tables import PASSENGER_FIELDS, PASSENGER_KEY, read_table, table_collection
+from tallygrid.sources.tables import PASSENGER_FIELDS, PASSENGER_KEY, SCHEMAS, read_table, table_collection, table_path
 from tallygrid.streaming import jobs
 from tallygrid.streaming.feeds import replay, wait_for
 
 
+def _history(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return replay(spark, table_path(data_dir, table), SCHEMAS[table])
+
+
 def stream_passenger_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that the stream of passenger writes leaves in an empty collection."""
     job = jobs.Documents(Store.scratch(spark).collection("passengers/passenger"), PASSENGER_KEY, PASSENGER_FIELDS)
-    wait_for(*job.start(replay(read_table(spark, data_dir, "passenger_writes"))))
+    wait_for(*job.start(_history(spark, data_dir, "passenger_writes")))
     return job.read()
 
 
@@ -25,7 +29,7 @@ def stream_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     _, writes = together(
         spark,
         lambda: job.start_from(table_collection(spark, data_dir, "passengers")),
-        lambda: replay(read_table(spark, data_dir, "passenger_writes")),
+        lambda: _history(spark, data_dir, "passenger_writes"),
     )
     wait_for(*job.start(writes))
     return job.read()
@@ -34,7 +38,7 @@ def stream_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running word counts after all text lines have arrived."""
     job = jobs.WordCounts(Store.scratch(spark).collection("word-counts"))
-    wait_for(*job.start(replay(read_table(spark, data_dir, "text_lines"))))
+    wait_for(*job.start(_history(spark, data_dir, "text_lines")))
     return job.read()
 
 
@@ -43,8 +47,8 @@ def stream_rect_product(spark: SparkSession, data_dir: str) -> DataFrame:
     job = jobs.Product(Store.scratch(spark).collection("matrix-c"))
     a_writes, b_writes = together(
         spark,
-        lambda: replay(read_table(spark, data_dir, "rect_a_writes")),
-        lambda: replay(read_table(spark, data_dir, "rect_b_writes")),
+        lambda: _history(spark, data_dir, "rect_a_writes"),
+        lambda: _history(spark, data_dir, "rect_b_writes"),
     )
     wait_for(*job.start(a_writes, b_writes, RECT_COLUMNS))
     return job.read()
@@ -53,19 +57,19 @@ def stream_rect_product(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_job_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """The progress board of background jobs after all of their patches have arrived."""
     job = jobs.ProgressBoard(Store.scratch(spark).collection("progress-board"))
-    wait_for(*job.start(replay(read_table(spark, data_dir, "job_patches")), read_table(spark, data_dir, "job_records")))
+    wait_for(*job.start(_history(spark, data_dir, "job_patches"), read_table(spark, data_dir, "job_records")))
     return job.read()
 
 
 def stream_job_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each background job's stretches of activity, split where it paused for more than five minutes."""
     job = jobs.JobActivity(Store.scratch(spark).collection("job-activity"))
-    wait_for(*job.start(replay(read_table(spark, data_dir, "job_patches"))))
+    wait_for(*job.start(_history(spark, data_dir, "job_patches")))
     return job.read()
 
 
 def stream_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run-time figures per day, size and cluster size after all run records have arrived."""
     job = jobs.DailyRuns(Store.scratch(spark).collection("daily-runs"))
-    wait_for(*job.start(replay(read_table(spark, data_dir, "run_log"))))
+    wait_for(*job.start(_history(spark, data_dir, "run_log")))
     return job.read()

@@ -8,12 +8,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallygrid.session import scratch_path
+from tallygrid.session import temporary_path
 from tallygrid.sources.collection import Collection
 from tallygrid.sources.files import Folder
 
 
-def read_feed(spark: SparkSession, folder: str, schema, files_per_batch: int | None = None) -> DataFrame:
+def read_feed(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the Parquet files that land in a folder, with a declared schema."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
@@ -21,18 +21,24 @@ def read_feed(spark: SparkSession, folder: str, schema, files_per_batch: int | N
     return reader.parquet(folder)
 
 
-def replay(history: DataFrame, batches: int = 3) -> DataFrame:
-    """A stored log as a stream of about ``batches`` batches, to backfill a streaming job with its history.
+def replay(spark: SparkSession, path: str, schema: str, batches: int = 3) -> DataFrame:
+    """A stored Parquet log as a stream of about ``batches`` batches, to backfill a job with its history.
 
-    A file source takes whole files, so the rows are first laid out, unchanged, in files that divide evenly.
+    A file source takes whole files from a folder. A log with enough files is streamed where it lies;
+    the rows of any other are first laid out, unchanged, in more files.
     """
-    spark = history.sparkSession
-    folder = scratch_path(spark, "replay")
-    history.write.option("maxRecordsPerFile", math.ceil(history.count() / batches)).parquet(folder)
-    return read_feed(spark, folder, history.schema, math.ceil(len(Folder(spark, folder).names()) / batches))
-
-
-def start(stream: DataFrame, target: Collection, store_batch: Callable[[DataFrame, int], object], every: str | None) -> StreamingQuery:
+    history = spark.read.schema(schema).parquet(path)
+    files = len(history.inputFiles())
+    if files < max(batches, 2):
+        path = temporary_path(spark, "replay")
+        history.write.option("maxRecordsPerFile", math.ceil(history.count() / batches)).parquet(path)
+        files = len(Folder(spark, path).names())
+    return read_feed(spark, path, schema, math.ceil(files / batches))
+
+
+def start(
+    stream: DataFrame, target: Collection, store_batch: Callable[[DataFrame, int], object], every: str | None
+) -> StreamingQuery:
     """Hand each batch, or the aggregates that it changed, to ``store_batch``.
 
     The query polls at the interval ``every``, such as ``"1 minute"``; with ``None`` it ends once it

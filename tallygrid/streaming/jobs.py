@@ -17,7 +17,7 @@ from tallygrid.functions.sql import quoted
 from tallygrid.operators import documents, jobs, runs, text
 from tallygrid.operators.incremental import LiveProduct, LiveProfile
 from tallygrid.operators.matrix import usable_writes
-from tallygrid.session import compute, materialize
+from tallygrid.session import cached, checkpoint, compute
 from tallygrid.sources.collection import Collection
 from tallygrid.sources.merged_table import MergedTable, append_once, has_batch
 from tallygrid.streaming import feeds
@@ -92,19 +92,23 @@ class ProgressBoard(UpdatedTable):
     """The progress of registered jobs, from a stream of patches. Other jobs' patches are quarantined."""
 
     def __init__(self, target: Collection):
-        schema = "job_id string, current_step bigint, percent bigint, status_text string, result_name string, last_seq bigint"
-        super().__init__(target, schema, ["job_id"])
+        progress = "current_step bigint, percent bigint, status_text string, result_name string, last_seq bigint"
+        super().__init__(target, f"job_id string, {progress}", ["job_id"])
 
     def start(self, patches: DataFrame, records: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         quarantine = self.target.quarantine
 
         def show(net: DataFrame, batch: int) -> None:
-            self.update(jobs.progress(records, materialize(net)), batch)
+            # A join may skip an input that cannot match, but the stream's state must be computed in full.
+            self.update(jobs.progress(records, checkpoint(net)), batch)
 
         def set_aside(arrived: DataFrame, batch: int) -> None:
             append_once(quarantine, jobs.unregistered_patches(records, arrived), batch)
 
-        return [feeds.start(jobs.net_patches(patches), self.target, show, every), feeds.start(patches, quarantine, set_aside, every)]
+        return [
+            feeds.start(jobs.net_patches(patches), self.target, show, every),
+            feeds.start(patches, quarantine, set_aside, every),
+        ]
 
 
 class JobActivity(UpdatedTable):
@@ -120,21 +124,25 @@ class JobActivity(UpdatedTable):
         return [feeds.start(timed.dropDuplicates(["seq"]), self.target, self._extend, every)]
 
     def _extend(self, patches: DataFrame, batch: int) -> None:
-        slots = materialize(jobs.activity_slots(patches, self.pause_seconds))
-        stored = self.read(within=slots.select("job_id").distinct())
-        self.update(jobs.merge_stretches(stored.unionByName(slots), self.pause_seconds), batch, deleted=stored)
+        with cached(jobs.activity_slots(patches, self.pause_seconds)) as slots:
+            stored = self.read(within=slots.select("job_id").distinct())
+            self.update(jobs.merge_stretches(stored.unionByName(slots), self.pause_seconds), batch, deleted=stored)
 
 
 class ValueProfile(LiveProfile):
     """The value profile of a collection that follows a stream of whole-document writes."""
 
     def start(self, writes: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        return [feeds.start(documents.parse_writes(writes.where("op = 'index'"), self.key), self.target, self.apply, every)]
+        return [
+            feeds.start(documents.parse_writes(writes.where("op = 'index'"), self.key), self.target, self.apply, every)
+        ]
 
 
 class Product(LiveProduct):
     """A matrix product that follows streams of cell writes to both operands."""
 
-    def start(self, a_writes: DataFrame, b_writes: DataFrame, n_cols: int, every: str | None = None) -> list[StreamingQuery]:
+    def start(
+        self, a_writes: DataFrame, b_writes: DataFrame, n_cols: int, every: str | None = None
+    ) -> list[StreamingQuery]:
         writes = self.both_sides(usable_writes(a_writes), usable_writes(b_writes, n_cols=n_cols))
         return [feeds.start(writes, self.target, self.apply, every)]

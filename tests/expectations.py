@@ -79,7 +79,8 @@ def square_run_record(result: pa.Table, folder: str) -> None:
 
 
 def generate_random_matrix(result: pa.Table, folder: str) -> None:
-    parameters = "SELECT max(row_no), max(col_no), count(DISTINCT seq) FROM rect_a_writes WHERE row_no > 0 AND col_no > 0"
+    parameters = """SELECT max(row_no), max(col_no), count(DISTINCT seq)
+                    FROM rect_a_writes WHERE row_no > 0 AND col_no > 0"""
     ((m, n, draws),) = _tuples(sql_result(folder, parameters))
     expected = m * n * (1 - math.exp(-0.95 * draws / (m * n))) if draws else 0
     cells = _tuples(result)
@@ -102,7 +103,8 @@ def random_size_sweep(result: pa.Table, folder: str) -> None:
 
 
 def approx_product_size(result: pa.Table, folder: str) -> None:
-    sums = f"WITH {SQUARE} SELECT count(*), sum(a.val * b.val) FROM a JOIN b ON a.col_no = b.row_no GROUP BY a.row_no, b.col_no"
+    sums = f"""WITH {SQUARE} SELECT count(*), sum(a.val * b.val)
+               FROM a JOIN b ON a.col_no = b.row_no GROUP BY a.row_no, b.col_no"""
     cells = _tuples(sql_result(folder, sums))
     ((terms, cells_estimate, norm_estimate),) = _tuples(result)
     assert terms == sum(count for count, _ in cells)
@@ -148,7 +150,9 @@ def flow_clusters(result: pa.Table, folder: str) -> None:
     cluster_of = {index: cluster for index, cluster, _ in _tuples(result)}
     for index, cluster in cluster_of.items():
         members[cluster].append(index)
-    assert all((cluster, size) == (min(members[cluster]), len(members[cluster])) for _, cluster, size in _tuples(result))
+    assert all(
+        (cluster, size) == (min(members[cluster]), len(members[cluster])) for _, cluster, size in _tuples(result)
+    )
     if cells:
         total, volume = sum(abs(val) for _, _, val in cells), Counter()
         for row, col, val in cells:
@@ -201,7 +205,9 @@ def cluster_product_rows(result: pa.Table, folder: str) -> None:
     points = np.array([dense[row] / np.linalg.norm(dense[row]) for row in rows])
     ids, own = np.unique(clusters, return_inverse=True)
     assert ids.tolist() == [rows[clusters == cluster].min() for cluster in ids] and len(ids) == 8
-    to_means = np.column_stack([np.linalg.norm(points - points[clusters == cluster].mean(0), axis=1) for cluster in ids])
+    to_means = np.column_stack(
+        [np.linalg.norm(points - points[clusters == cluster].mean(0), axis=1) for cluster in ids]
+    )
     np.testing.assert_allclose(distances, to_means[np.arange(len(rows)), own], atol=1e-9)
     assert np.mean(distances <= to_means.min(1) + 1e-9) >= 0.95
     assert (distances**2).sum() <= 0.85 * ((points - points.mean(0)) ** 2).sum()

@@ -17,12 +17,36 @@ START = datetime(2024, 3, 30, 22, tzinfo=timezone.utc)
 
 VALUES = [
     *(None, None, "", " ", "0", "1", "1", "3", "7.5", "7.50", "7,5", "-0.25", "30\n", "1e3", "1234567890123456"),
-    *("male", "Male", " male  ", "female", "NaN", "null", "\\N", 'a "b"', "x\ty", "É", "é", "e\N{COMBINING ACUTE ACCENT}"),
+    *(
+        "male",
+        "Male",
+        " male  ",
+        "female",
+        "NaN",
+        "null",
+        "\\N",
+        'a "b"',
+        "x\ty",
+        "É",
+        "é",
+        "e\N{COMBINING ACUTE ACCENT}",
+    ),
     *("\N{SHIP}", "\N{FULLWIDTH TILDE}", "two\r\nlines"),
 ]
 IDS = ["1", "01", "1 ", "10", "9", *(str(number) for number in range(100, 160))]
 WORDS = ["to", "To", "to.", "be", "or", "it's", "\\", "a\N{ZERO WIDTH SPACE}b", "\N{SHIP}", "\N{FULLWIDTH TILDE}", "é"]
-SPACES = [" ", "  ", "\t", "\x0b", "\x1c", "\x85", "\xa0", "\N{EM SPACE}", "\N{LINE SEPARATOR}", "\N{IDEOGRAPHIC SPACE}"]
+SPACES = [
+    " ",
+    "  ",
+    "\t",
+    "\x0b",
+    "\x1c",
+    "\x85",
+    "\xa0",
+    "\N{EM SPACE}",
+    "\N{LINE SEPARATOR}",
+    "\N{IDEOGRAPHIC SPACE}",
+]
 BROKEN_BODIES = [None, "", "[]", "null", '"x"', '{"sex":"m', "{'sex':'m'}", '{"sex":"m"} x', "{}{}", '[{"sex":"m"}]']
 
 CSV_FILES = {
@@ -58,7 +82,9 @@ def odd_tables(seed: int = 7) -> dict[str, list]:
         return hot if rng.random() < 1 / 3 else rng.choice(others)
 
     def moment(spread_seconds: int = 4 * 3600):
-        return sometimes(START + timedelta(seconds=150 * rng.randrange(spread_seconds // 150), microseconds=rng.randrange(2)))
+        return sometimes(
+            START + timedelta(seconds=150 * rng.randrange(spread_seconds // 150), microseconds=rng.randrange(2))
+        )
 
     def log(rows):
         numbered = [(seq, *row) for seq, row in zip(rng.sample(range(-500, 5000), len(rows)), rows)]
@@ -88,10 +114,17 @@ def odd_tables(seed: int = 7) -> dict[str, list]:
         return log([(moment(), *map(sometimes, (*skewed((2, 2), cells), rng.randrange(-3, 4)))) for _ in range(300)])
 
     def run():
-        m, n, p = skewed((None, 100, None), [(None, 3 * 10**8, None), (None, 12_450, None), (15, 100, None), (None, 100, 15), (0, 0, 5)])
-        seconds = rng.choice([-1.0, 0.0, 120.0, 3600.5, math.nan, math.inf, -math.inf, *(rng.randrange(1, 90) / 4 for _ in range(30))])
+        m, n, p = skewed(
+            (None, 100, None),
+            [(None, 3 * 10**8, None), (None, 12_450, None), (15, 100, None), (None, 100, 15), (0, 0, 5)],
+        )
+        seconds = rng.choice(
+            [-1.0, 0.0, 120.0, 3600.5, math.nan, math.inf, -math.inf, *(rng.randrange(1, 90) / 4 for _ in range(30))]
+        )
         figures = {
-            "time_ms": rng.choice([-1, 0, 86_399_999, 86_400_000, 1_709_251_380_009, 253_402_300_799_999, 253_402_300_800_000]),
+            "time_ms": rng.choice(
+                [-1, 0, 86_399_999, 86_400_000, 1_709_251_380_009, 253_402_300_799_999, 253_402_300_800_000]
+            ),
             "nodes": skewed(1, [0, 2, 5]),
             "elap_sec": seconds,
             "n": n,
@@ -110,19 +143,35 @@ def odd_tables(seed: int = 7) -> dict[str, list]:
 
     def patch():
         numbers = ["1", "2", "9", "10", "010", "0", "", "9" * 18, "9" * 19]
-        names = [*(f"passenger-results-{number}/value-counts" for number in numbers), "", "passenger-results-3/value-counts\n"]
+        names = [
+            *(f"passenger-results-{number}/value-counts" for number in numbers),
+            "",
+            "passenger-results-3/value-counts\n",
+        ]
         result = rng.choice(names) if rng.random() < 0.2 else None
-        return skewed("manual", jobs), moment(), sometimes(rng.randrange(-5, 101)), sometimes(rng.choice(["", "underway"])), result
+        return skewed("manual", jobs), moment(), sometimes(rng.randrange(-5, 101)), sometimes(
+            rng.choice(["", "underway"])
+        ), result
 
     jobs = ["manual", "Manual", "", *(f"job-{number}" for number in range(45))]
     runs = [run() for _ in range(200)]
     long_line = " ".join(f"w{number}" for number in range(150))
     states = ["SUCCESS", "FAILURE", "PROGRESS", "PENDING", "REVOKED", "failure", None]
     return {
-        "passenger_csv": [(file, 3 * place - 2, text) for file, texts in CSV_FILES.items() for place, text in enumerate(texts)][::-1],
+        "passenger_csv": [
+            (file, 3 * place - 2, text) for file, texts in CSV_FILES.items() for place, text in enumerate(texts)
+        ][::-1],
         "passengers": [(key, *(skewed("1", VALUES) for _ in PASSENGER_FIELDS[:-1]), None) for key in ["", *IDS[:40]]],
         "passenger_writes": log(
-            [(moment(), sometimes(rng.choice(["index", "update"] * 5 + ["INDEX"])), skewed("159", [None, "", *IDS]), body()) for _ in range(400)]
+            [
+                (
+                    moment(),
+                    sometimes(rng.choice(["index", "update"] * 5 + ["INDEX"])),
+                    skewed("159", [None, "", *IDS]),
+                    body(),
+                )
+                for _ in range(400)
+            ]
         ),
         "text_lines": [
             *((skewed(3, [1, 2, -9]), number, line()) for number in range(200)),
@@ -133,8 +182,15 @@ def odd_tables(seed: int = 7) -> dict[str, list]:
         "matrix_b": [*matrix(range(200, 210)), (300, 301, 1), (302, 301, 1)],
         "rect_a_writes": cell_writes(25, 8),
         "rect_b_writes": cell_writes(9, 11),
-        "run_log": [{"run_id": 1000 - place, **record} for place, record in enumerate(runs + runs[:5] + runs[:1] * 100)],
-        "job_records": [(job, sometimes(0), rng.choice([100, 100, 7, -7, 0, None]), sometimes("pending"), moment()) for job in jobs[:40]],
+        "run_log": [
+            {"run_id": 1000 - place, **record} for place, record in enumerate(runs + runs[:5] + runs[:1] * 100)
+        ],
+        "job_records": [
+            (job, sometimes(0), rng.choice([100, 100, 7, -7, 0, None]), sometimes("pending"), moment())
+            for job in jobs[:40]
+        ],
         "job_patches": log([patch() for _ in range(160)]),
-        "job_states": [(job, rng.choice(states), sometimes("boom\nline 2")) for job in [*jobs[5:], "ghost-1", "ghost-2", "ghost-3"]],
+        "job_states": [
+            (job, rng.choice(states), sometimes("boom\nline 2")) for job in [*jobs[5:], "ghost-1", "ghost-2", "ghost-3"]
+        ],
     }

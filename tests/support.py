@@ -80,15 +80,25 @@ def sql_result(folder: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def _flat(table: pa.Table) -> pa.Table:
+    """The table with one row per element of its list column, if it has one, and with structs taken apart."""
+    lists = [field.name for field in table.schema if pa.types.is_list(field.type)]
+    if not lists:
+        return table
+    (name,) = lists
+    owners = [(row, place) for row, items in enumerate(table[name]) for place in range(len(items))]
+    flat = table.drop_columns(name).take(pa.array([row for row, _ in owners], pa.int64()))
+    flat = flat.append_column("place", pa.array([place for _, place in owners], pa.int64()))
+    return flat.append_column(name, table[name].combine_chunks().flatten()).flatten()
+
+
 def _comparable(table: pa.Table) -> pa.Table:
-    """The table sorted by its exact columns, with timestamps as numbers and lists as text."""
-    columns = {}
-    for name, column in zip(table.column_names, table.columns):
-        if pa.types.is_timestamp(column.type):
-            column = column.cast(pa.int64())
-        elif pa.types.is_list(column.type):
-            column = pa.array(map(repr, column.to_pylist()), pa.string())
-        columns[name] = column
+    """The flat table sorted by its exact columns, with timestamps as numbers."""
+    table = _flat(table)
+    columns = {
+        name: column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column
+        for name, column in zip(table.column_names, table.columns)
+    }
     order = sorted(columns, key=lambda name: pa.types.is_floating(columns[name].type))
     return pa.table(columns).sort_by([(name, "ascending") for name in order])
 
@@ -98,6 +108,7 @@ def assert_same(found: pa.Table, expected: pa.Table) -> None:
     assert found.column_names == expected.column_names
     assert found.num_rows == expected.num_rows, f"{found.num_rows} rows, expected {expected.num_rows}"
     found, expected = _comparable(found), _comparable(expected)
+    assert found.shape == expected.shape
     for name in found.column_names:
         left, right = found[name], expected[name]
         assert left.type == right.type, f"{name} is {left.type}, expected {right.type}"
@@ -127,7 +138,9 @@ def plan_of(result: DataFrame) -> str:
 
 def files_of(collection: Collection) -> list[Path]:
     """The collection's current data files in name order."""
-    return sorted(path for folder in collection.locations() for path in Path(folder.removeprefix("file:")).rglob("part-*"))
+    return sorted(
+        path for folder in collection.locations() for path in Path(folder.removeprefix("file:")).rglob("part-*")
+    )
 
 
 def failing(rows: DataFrame, condition: str) -> DataFrame:

@@ -69,7 +69,9 @@ def test_changing_a_clone_leaves_its_source_alone(spark, store):
 
 
 def test_a_copy_is_sharded_by_key_and_spares_its_siblings(spark, store):
-    source, sibling, target = store.collection("a/docs"), store.collection("b/other"), store.collection("b/docs", "json")
+    source, sibling, target = store.collection("a/docs"), store.collection("b/other"), store.collection(
+        "b/docs", "json"
+    )
     documents = [(str(n), [None, "", "7.50", 'a"\\\n'][n % 4]) for n in range(40)]
     source.replace(frame(spark, documents, "id string, `a.b` string"))
     sibling.replace(spark.range(1))

@@ -18,12 +18,16 @@ PROFILE = [("deck", "", 2), ("fare", "7", 2), ("sex", "m", 2)]
 @pytest.fixture
 def source(spark, store):
     collection = store.collection("docs")
-    collection.replace(frame(spark, [("m", "", "7"), ("m", "", "7"), ("f", None, None)], "sex string, deck string, fare string"))
+    collection.replace(
+        frame(spark, [("m", "", "7"), ("m", "", "7"), ("f", None, None)], "sex string, deck string, fare string")
+    )
     return collection
 
 
 def status_of(log: JobLog) -> list[tuple]:
-    return rows_of(jobs.status(log.records(), log.patches(), log.states()).select("job_id", "task_state", "percent", "outcome"))
+    return rows_of(
+        jobs.status(log.records(), log.patches(), log.states()).select("job_id", "task_state", "percent", "outcome")
+    )
 
 
 def test_a_job_reports_each_step_and_names_its_result(source, store):
@@ -52,7 +56,13 @@ def test_a_failed_job_says_so_and_resumes_under_its_own_number(source, store):
     run_tracked_profile("second", source, results, log)
     run_tracked_profile("first", source, results, log)
     assert rows_of(read_job_results(["first", "second"], store, log)) == [
-        (job, 100, "finished", results.name(number), *row) for number, job in enumerate(["first", "second"], 1) for row in PROFILE
+        (
+            job,
+            100,
+            "finished",
+            results.name(number),
+            *row,
+        ) for number, job in enumerate(["first", "second"], 1) for row in PROFILE
     ]
 
 

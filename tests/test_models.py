@@ -17,7 +17,9 @@ RUN = "m bigint, a_ct bigint, nodes bigint, elap_sec double"
 
 def test_the_stored_runtime_model_predicts_planned_runs(spark, store):
     runs = [(None, size, nodes, 3 * size**1.5 / nodes) for size in (10, 40, 90) for nodes in (1, 4)]
-    models.store_runtime_model(frame(spark, [*runs, (5, 10, 1, 1.0), (None, 10, 1, math.inf)], RUN), store.collection("model"))
+    models.store_runtime_model(
+        frame(spark, [*runs, (5, 10, 1, 1.0), (None, 10, 1, math.inf)], RUN), store.collection("model")
+    )
     model = models.read_runtime_model(store.collection("model"))
     assert (model.runs, model.size_exponent, model.nodes_exponent, model.log_rmse) == pytest.approx((6, 1.5, -1, 0))
     assert model.predict(frame(spark, [(None, 100, 10, None)], RUN)).first().predicted_sec == pytest.approx(300)
@@ -48,7 +50,10 @@ def test_stored_factors_predict_a_planted_matrix_and_unseen_rows_get_the_mean(sp
     mean = dense[~hidden & (dense != 0)].mean()
     for row_no, _, val, guess in predicted.collect():
         assert guess == (pytest.approx(mean) if row_no == 1 else pytest.approx(val, abs=2))
-    assert (store.collection("row-factors").read().count(), store.collection("column-factors").read().count()) == (39, 30)
+    assert (
+        store.collection("row-factors").read().count(),
+        store.collection("column-factors").read().count(),
+    ) == (39, 30)
 
 
 def test_rows_of_one_direction_are_one_point(spark):

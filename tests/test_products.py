@@ -91,7 +91,9 @@ def test_rectangular_and_square_runs_share_one_log(spark, store):
         (5, 7, 40),
         (4, 4, 170),
     ]
-    assert "".join(path.read_text() for path in files_of(store.collection("matrix-c-dense"))) == "0,3,0,10,\n6,-5,0,0,\n"
+    assert "".join(
+        path.read_text() for path in files_of(store.collection("matrix-c-dense"))
+    ) == "0,3,0,10,\n6,-5,0,0,\n"
     rejected = store.collection("matrix-a").quarantine.read()
     assert rows_of(rejected.select("seq", "verdict")) == [(91, "out_of_range"), (92, "incomplete")]
 
@@ -100,7 +102,10 @@ def test_rectangular_and_square_runs_share_one_log(spark, store):
     assert product_runs.run_square_product(square, square, 5 * 10**9, store).ignored == 6
     assert rows_of(store.collection("matrix-c").read()) == [(1, 1, 12), (2, 2, 12)]
     logged = store.collection("run-log").read().select("run_id", "nodes", "m", "n", "p", "d", "g", "grp_cnt_avg", "nn")
-    assert rows_of(logged) == [(1, 5, 2, 3, 4, 0.5, 1, 3, None), (2, 1, None, 5 * 10**9, None, 8e-20, 1, 2, 25 * 10**18)]
+    assert rows_of(logged) == [
+        (1, 5, 2, 3, 4, 0.5, 1, 3, None),
+        (2, 1, None, 5 * 10**9, None, 8e-20, 1, 2, 25 * 10**18),
+    ]
 
 
 def test_dense_text_files_give_the_rows_in_name_order(spark, store):
@@ -129,7 +134,10 @@ def test_a_restarted_sweep_skips_the_sizes_that_it_has_logged(store):
     (first,) = product_runs.run_size_sweep(store, [10]).collect()
     records = product_runs.run_size_sweep(store, [10, 30]).orderBy("n").collect()
     assert records[0] == first and store.collection("run-log").read().count() == 2
-    a, b, c = (dense_of(read_matrix(store.collection(f"sweep-seed-42-nodes-1/size-30/matrix-{x}")).cells, (30, 30)) for x in "abc")
+    a, b, c = (
+        dense_of(read_matrix(store.collection(f"sweep-seed-42-nodes-1/size-30/matrix-{x}")).cells, (30, 30))
+        for x in "abc"
+    )
     assert (a @ b == c).all() and (a != b).any() and records[1].c_norm == pytest.approx(np.linalg.norm(c))
 
 
@@ -152,14 +160,18 @@ def test_a_stopped_power_resumes_from_its_last_product(spark, store):
     dense = random_dense(4, (8, 8), 0.3)
     with stopping(Collection, "commit", when=lambda collection: collection.path.endswith("power-4")):
         raise_to_power(cells_of(spark, dense), 5, store)
-    assert (dense_of(raise_to_power(cells_of(spark, dense), 5, store), (8, 8)) == np.linalg.matrix_power(dense, 5)).all()
+    assert (
+        dense_of(raise_to_power(cells_of(spark, dense), 5, store), (8, 8)) == np.linalg.matrix_power(dense, 5)
+    ).all()
     assert store.collection("power-2").version().number == 1
 
 
 def test_a_live_product_deletes_cancelled_cells_and_ignores_repeated_writes(spark, store):
     live = LiveProduct(store.collection("c"))
     live.apply(LiveProduct.both_sides(writes_of(spark, [[1, 1]]), writes_of(spark, [[1, 2], [1, 0]])))
-    later = LiveProduct.both_sides(frame(spark, [(9, 1, 2, -1), (-5, 1, 1, 7)], WRITE), frame(spark, [(9, 1, 2, 3)], WRITE))
+    later = LiveProduct.both_sides(
+        frame(spark, [(9, 1, 2, -1), (-5, 1, 1, 7)], WRITE), frame(spark, [(9, 1, 2, 3)], WRITE)
+    )
     assert rows_of(live.before_and_after(live.apply(later))) == [(1, 1, 2, 0), (1, 2, 2, 3)]
     assert live.apply(later).isEmpty()
     live.compact()
@@ -177,19 +189,26 @@ def test_no_similar_pair_is_missed_when_long_rows_are_not_paired_up(spark, min_c
     ]
     found = rows_of(similar_column_pairs(cells_of(spark, dense), min_cosine, long_row=4))
     assert [row[:3] for row in found] == expected
-    assert [row[3] for row in found] == pytest.approx([dot / math.sqrt(dots[j - 1, j - 1] * dots[k - 1, k - 1]) for j, k, dot in expected])
+    assert [row[3] for row in found] == pytest.approx(
+        [dot / math.sqrt(dots[j - 1, j - 1] * dots[k - 1, k - 1]) for j, k, dot in expected]
+    )
 
 
 def test_a_row_that_touches_every_column_costs_no_pairs(spark):
     columns = spark.range(1, 200_001)
-    cells = columns.selectExpr("1L AS row_no", "id AS col_no", "1L AS val").union(columns.selectExpr("greatest(id, 2)", "id", "9L"))
+    cells = columns.selectExpr("1L AS row_no", "id AS col_no", "1L AS val").union(
+        columns.selectExpr("greatest(id, 2)", "id", "9L")
+    )
     assert [row[:3] for row in rows_of(similar_column_pairs(cells))] == [(1, 2, 82)]
 
 
 def test_the_size_estimate_holds_when_one_row_dominates_and_few_rows_are_drawn(spark):
     a, b = random_dense(7, (3000, 60), 0.04), random_dense(8, (60, 80), 0.05)
     a[17] = 300
-    ((terms, cells, norm),) = products.estimate_product(cells_of(spark, a), cells_of(spark, b), sample_rows=300).collect()
+    ((terms, cells, norm),) = (
+        products.estimate_product(cells_of(spark, a), cells_of(spark, b), sample_rows=300)
+        .collect()
+    )
     meetings = (a != 0).astype(int) @ (b != 0)
     assert terms == meetings.sum()
     assert (cells, norm) == pytest.approx((np.count_nonzero(meetings), np.linalg.norm(a @ b)), rel=0.1)

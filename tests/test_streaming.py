@@ -61,11 +61,16 @@ def test_word_counts(feed, store):
 
 
 def test_a_late_run_counts_on_its_own_day(feed, store):
-    runs, job = feed("time_ms bigint, n bigint, nodes bigint, elap_sec double"), jobs.DailyRuns(store.collection("days"))
+    runs, job = feed(
+        "time_ms bigint, n bigint, nodes bigint, elap_sec double"
+    ), jobs.DailyRuns(store.collection("days"))
     runs.deliver((0, 100, 1, 2.0), (10**12, 100, 1, 9.0))
     run(job, runs.stream)
     runs.deliver((86_399_999, 100, 1, 4.0))
-    assert stop_and_resume(job, runs.stream) == [(date(1970, 1, 1), 100, 1, 2, 3.0, 4.0), (date(2001, 9, 9), 100, 1, 1, 9.0, 9.0)]
+    assert stop_and_resume(job, runs.stream) == [
+        (date(1970, 1, 1), 100, 1, 2, 3.0, 4.0),
+        (date(2001, 9, 9), 100, 1, 1, 9.0, 9.0),
+    ]
 
 
 def test_an_update_waits_for_its_late_document(feed, store):
@@ -79,7 +84,9 @@ def test_an_update_waits_for_its_late_document(feed, store):
 
 def test_a_replaced_document_stops_counting_and_a_stale_write_is_ignored(spark, feed, store):
     store.collection("docs").replace(frame(spark, [("a", "1"), ("b", "1")], "id string, x string"))
-    writes, job = feed(WRITE), jobs.ValueProfile(store.collection("counts"), "id", ["x"]).start_from(store.collection("docs"))
+    writes, job = feed(WRITE), jobs.ValueProfile(
+        store.collection("counts"), "id", ["x"]
+    ).start_from(store.collection("docs"))
     writes.deliver((9, "index", "c", '{"x": "2"}'))
     assert run(job, writes.stream) == [("x", "1", 2)]
     writes.deliver((-4, "index", "a", '{"x": "2"}'), (3, "index", "c", '{"x": "1"}'))
@@ -116,8 +123,10 @@ def test_a_late_patch_unites_two_stretches(feed, store):
     assert rows_of(seconds) == [(0, 600, 3, 7), (901, 901, 1, None)]
 
 
-def test_a_replay_delivers_every_row_once_in_several_batches(spark, store):
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_replay_delivers_every_row_once_in_several_batches(spark, store, files):
     batches = []
-    history = feeds.replay(spark.range(100, numPartitions=1), batches=3)
+    spark.range(100, numPartitions=files).write.parquet(store.path("log"))
+    history = feeds.replay(spark, store.path("log"), "id bigint", batches=3)
     feeds.wait_for(feeds.start(history, store.collection("seen"), lambda rows, _: batches.append(rows_of(rows)), None))
     assert len(batches) == 3 and sorted(row for batch in batches for row in batch) == [(n,) for n in range(100)]

@@ -20,7 +20,10 @@ def shuffled_chain(length: int) -> list[int]:
 def test_a_long_chain_is_one_group(spark):
     chain = shuffled_chain(2000)
     cells = frame(spark, [*((a, b, 1) for a, b in zip(chain, chain[1:])), (10**7, 10**7, 1)], CELLS)
-    assert rows_of(graph.connected_groups(cells)) == [*((index, min(chain), 2000) for index in sorted(chain)), (10**7, 10**7, 1)]
+    assert rows_of(graph.connected_groups(cells)) == [
+        *((index, min(chain), 2000) for index in sorted(chain)),
+        (10**7, 10**7, 1),
+    ]
 
 
 def test_hops_along_a_long_chain(spark):

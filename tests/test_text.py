@@ -41,7 +41,9 @@ def test_the_ranking_is_written_in_position_order(spark, store):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         store_word_ranking(lines, target)
     assert len(files_of(target)) > 1
-    assert [place for path in files_of(target) for place in pq.read_table(path)["position"].to_pylist()] == [*range(1, 701)]
+    assert [
+        place for path in files_of(target) for place in pq.read_table(path)["position"].to_pylist()
+    ] == [*range(1, 701)]
 
 
 def test_the_word_matrix_is_stored_with_its_shape_and_labels(spark, store):
@@ -64,5 +66,8 @@ def test_frequent_pairs_equal_brute_force_for_small_and_large_vocabularies(spark
 
 def test_heavy_words_are_found_in_a_vocabulary_far_larger_than_the_sketch(spark):
     word = "CASE WHEN id % 10 = 0 THEN 'common' WHEN id % 25 = 1 THEN 'rare' ELSE string(id) END"
-    ((found, estimate, total),) = text.heavy_words(spark.range(100_000).selectExpr(f"{word} AS line_text"), 10).collect()
+    ((found, estimate, total),) = (
+        text.heavy_words(spark.range(100_000).selectExpr(f"{word} AS line_text"), 10)
+        .collect()
+    )
     assert (found, total) == ("common", 100_000) and 10_000 <= estimate <= 10_000 + total / 30
