@@ -13,7 +13,7 @@ from tallygrid.functions.sql import literal
 from tallygrid.operators.links import indices, lay_out
 from tallygrid.operators.matrix import CELL, row_shares
 from tallygrid.operators.products import inner_loads, product, sum_cells
-from tallygrid.operators.skew import fits_broadcast, lookup_join, sized, spread_join
+from tallygrid.operators.skew import fits_broadcast, lookup_join, sized, spread_join, tasks_for
 from tallygrid.session import checkpoint_with, materialize, materialize_with, together
 
 log = logging.getLogger(__name__)
@@ -44,7 +44,7 @@ def stationary_scores(cells: DataFrame, iterations: int = 20, damping: float = 0
     def scores() -> DataFrame:
         return arrived.selectExpr("idx", f"inflow + {literal((1 - passed) / nodes)} AS score")
 
-    with lay_out(links, nodes) as walk:
+    with lay_out(links, nodes, tasks_for(cells)) as walk:
         for _ in range(iterations):
             arrived, figures = checkpoint_with(
                 walk.gather(scores(), "sum(weight * score) AS inflow"), passed="sum(inflow)"

@@ -1,53 +1,90 @@
 """Stored results that follow batches of writes without being computed afresh.
 
-Each keeps two tables: the current input and the result. A batch is compared with the stored input,
-and only the difference is added to the result. The result is committed first and under the batch's
-number, so a batch that stopped halfway can simply be applied again.
+Each keeps its current input beside its result. A batch is compared with the stored input, and only
+the difference that it makes is added to the result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.functions.sql import quoted
-from tallygrid.operators.documents import net_writes
-from tallygrid.operators.matrix import CELL, labelled_union
+from tallygrid.functions.sql import literal, quoted
+from tallygrid.operators.documents import parse_writes
+from tallygrid.operators.matrix import CELL, drop_zeros
 from tallygrid.operators.products import sum_cells, terms
 from tallygrid.operators.profiling import VALUE_COUNTS, field_values, profile
-from tallygrid.session import cached
+from tallygrid.session import together
 from tallygrid.sources.collection import Collection, Part
 from tallygrid.sources.merged_table import MergedTable, has_batch
 from tallygrid.sources.tables import CELLS
 
 
-def _commit(result: MergedTable, difference: DataFrame, inputs: MergedTable, accepted: Part, batch: int) -> DataFrame:
-    """Add a batch's difference to the result, then its accepted writes to the input; return the stored difference."""
-    part = result.collection.stage(difference)
-    if not has_batch(result.collection, batch):
-        result.commit(part, batch)
-    if not has_batch(inputs.collection, batch):
-        inputs.commit(accepted, batch)
-    return result.collection.read_staged(part)
+class LiveSums:
+    """A result whose one ``value`` column adds up per key, and the input tables that it follows."""
 
+    def __init__(self, target: Collection, schema: str, keys: Sequence[str], value: str, inputs: Sequence[MergedTable]):
+        self.target = target
+        self._value = value
+        self._result = MergedTable.of_sums(target, schema, keys, value)
+        self._inputs = inputs
 
-def _next_batch(inputs: MergedTable) -> int:
-    return inputs.collection.notes.get("batch", -1) + 1
+    def read(self) -> DataFrame:
+        return self._result.read()
 
+    def compact(self) -> None:
+        """Rewrite the stored result as one row per key whose sum is not zero."""
+        self.target.replace(self._result.read())
 
-class LiveProfile:
+    def before_and_after(self, difference: DataFrame) -> DataFrame:
+        """The keys of the difference that the last batch made, with their old and new values."""
+        keys, value = list(self._result.keys), self._value
+        now = self._result.read(within=difference.select(*keys))
+        both = difference.withColumnRenamed(value, "change").join(now, keys, "left")
+        return both.selectExpr(*keys, f"nvl({value}, 0) - change AS old_{value}", f"nvl({value}, 0) AS new_{value}")
+
+    def _commit(self, difference: DataFrame, accepted: Sequence[Part], batch: int | None) -> DataFrame:
+        """Add a batch's difference to the result, then its accepted writes to the inputs.
+
+        Each table notes the batch's number, and the inputs change only once the result has. A batch
+        that stopped at any point can therefore simply be applied again.
+        """
+        if batch is None:
+            batch = self._inputs[-1].collection.notes.get("batch", -1) + 1
+        staged = self.target.stage(difference)
+        for table, part in zip([self._result, *self._inputs], [staged, *accepted]):
+            if not has_batch(table.collection, batch):
+                table.commit(part, batch)
+        return self.target.read_staged(staged)
+
+
+def _newer(stored: DataFrame, arrived: DataFrame, keys: Sequence[str], old_value: str) -> DataFrame:
+    """``(*keys, seq, new, old)`` for the keys whose highest ``seq`` is in ``arrived`` and not in ``stored``.
+
+    Both have the columns ``(*keys, seq, value)``; ``old_value`` is the aggregate of a key's stored rows.
+    """
+    both = stored.selectExpr("*", "TRUE AS is_old").unionByName(arrived.selectExpr("*", "FALSE AS is_old"))
+    compared = both.groupBy(*keys).agg(
+        F.expr("max(seq) AS seq"),
+        F.expr("max(seq) FILTER (WHERE is_old) AS old_seq"),
+        F.expr("max_by(value, seq) FILTER (WHERE NOT is_old) AS new"),
+        F.expr(f"{old_value} FILTER (WHERE is_old) AS old"),
+    )
+    return compared.where("NOT seq <=> old_seq").drop("old_seq")
+
+
+class LiveProfile(LiveSums):
     """The value counts of a collection whose documents are added and replaced."""
 
     def __init__(self, target: Collection, key: str, fields: Sequence[str]):
-        self.target, self.key, self.fields = target, key, list(fields)
-        columns = ", ".join(f"{quoted(name)} string" for name in (key, *fields))
-        self._counts = MergedTable.of_sums(target, VALUE_COUNTS, ["field", "val"], "count")
+        self.key, self.fields = key, list(fields)
+        schema = ", ".join([*(f"{quoted(name)} string" for name in (key, *fields)), "_seq bigint"])
         # The first documents have no seq, which sorts below every other inside a struct.
-        self._documents = MergedTable.of_latest(
-            target.sibling("documents"), f"{columns}, last_seq bigint", [key], "struct(last_seq)"
-        )
+        self._documents = MergedTable.of_latest(target.sibling("documents"), schema, [key], "struct(_seq)")
+        super().__init__(target, VALUE_COUNTS, ["field", "val"], "count", [self._documents])
 
     def start_from(self, documents: Collection) -> LiveProfile:
         """Count the documents that exist before the first write, unless that has been done."""
@@ -56,98 +93,59 @@ class LiveProfile:
             self.target.replace(profile(stored.read(), self.fields, min_count=1))
         return self
 
-    def read(self, min_count: int = 2) -> DataFrame:
-        """The current profile. Single values are stored but left out, as a later write may repeat them."""
-        return self._counts.read().where(f"count >= {min_count}")
+    def read(self) -> DataFrame:
+        """The current profile. Single values are left out, but stay stored because a later write may repeat them."""
+        return super().read().where("count > 1")
 
-    def apply(self, parsed_writes: DataFrame, batch: int | None = None) -> DataFrame:
+    def apply(self, writes: DataFrame, batch: int | None = None) -> DataFrame:
         """Take in the whole-document writes of a batch; return by how much each count changed."""
-        names = [quoted(name) for name in self.fields]
-        stored = self._documents.collection
-        with cached(
-            net_writes(parsed_writes.where("op = 'index'"), self.key, self.fields).drop("is_whole")
-        ) as incoming:
-            before = self._documents.read(within=incoming.select(quoted(self.key))).selectExpr(
-                quoted(self.key), f"struct({', '.join(names)}) AS _before", "last_seq AS _before_seq"
-            )
-            accepted = stored.stage(
-                incoming.join(before, [self.key], "left").where("nvl(last_seq > _before_seq, TRUE)")
-            )
-        signed = stored.read_staged(accepted).selectExpr(
-            f"stack(2, 1, struct({', '.join(names)}), -1, _before) AS (_sign, doc)"
+        key, documents = quoted(self.key), self._documents.collection
+        whole = writes.where("op = 'index'")
+        members = ", ".join(f"body[{literal(name)}] AS {quoted(name)}" for name in self.fields)
+        arrived = parse_writes(whole, self.key).where("reason IS NULL")
+        stored = self._documents.changes(within=whole.select(key).distinct())
+        replaced = _newer(
+            stored.selectExpr(f"{key} AS id", "_seq AS seq", f"struct({', '.join(map(quoted, self.fields))}) AS value"),
+            arrived.selectExpr(f"{key} AS id", "seq", f"struct({members}) AS value"),
+            ["id"],
+            "max_by(value, struct(seq))",
         )
+        accepted = documents.stage(replaced.selectExpr(f"id AS {key}", "new.*", "seq AS _seq", "old AS _replaced"))
+
+        added = f"struct({', '.join(map(quoted, self.fields))})"
+        signed = documents.read_staged(accepted).selectExpr(f"stack(2, 1, {added}, -1, _replaced) AS (_sign, doc)")
         values = field_values(signed.select("_sign", "doc.*"), keep=["_sign"]).where("val IS NOT NULL")
         difference = values.groupBy("field", "val").agg(F.expr("sum(_sign) AS count")).where("count != 0")
-        return _commit(
-            self._counts,
-            difference,
-            self._documents,
-            accepted,
-            _next_batch(self._documents) if batch is None else batch,
-        )
+        return self._commit(difference, [accepted], batch)
 
-    def before_and_after(self, difference: DataFrame) -> DataFrame:
-        """``(field, val, old_count, new_count)`` for the difference that the last :meth:`apply` returned."""
-        return _before_and_after(self._counts, difference, "count")
 
+class LiveProduct(LiveSums):
+    """The product of two matrices whose cells are written and overwritten.
 
-class LiveProduct:
-    """The product of two matrices whose cells are written and overwritten."""
+    An operand is stored as the amounts by which its cells changed. They add up to the cells, and the
+    product is linear in them, so they are multiplied without being folded first.
+    """
 
     def __init__(self, target: Collection):
-        self.target = target
-        self._product = MergedTable.of_sums(target, CELLS, CELL, "val")
-        # An operand is stored as the amounts by which its cells changed. They add up to the cells, and
-        # the product is linear in them, so they can be multiplied without being folded first.
-        self._operands = MergedTable(
-            target.sibling("operands"), f"side string, {CELLS}, seq bigint", ["side", *CELL], {
-                "val": "sum(val)",
-                "seq": "max(seq)",
-            }
-        )
-
-    def read(self) -> DataFrame:
-        return self._product.read()
-
-    def compact(self) -> None:
-        """Rewrite the stored product as one row per non-zero cell."""
-        self.target.replace(self.read())
-
-    @staticmethod
-    def both_sides(a_writes: DataFrame, b_writes: DataFrame) -> DataFrame:
-        """The usable writes to both operands as the one table, or stream, that :meth:`apply` takes."""
-        return labelled_union("side", {"A": a_writes, "B": b_writes})
-
-    def apply(self, writes: DataFrame, batch: int | None = None) -> DataFrame:
-        """Take in a batch of writes; return by how much each cell of the product changed."""
-        stored, cell = self._operands.collection, self._operands.keys
-        known = self._operands.changes(within=writes.select(*cell).distinct())
-        both = known.selectExpr("*", "TRUE AS known").unionByName(
-            writes.selectExpr(*cell, "val", "seq", "FALSE AS known")
-        )
-        compared = both.groupBy(*cell).agg(
-            F.expr("max_by(val, IF(known, NULL, seq)) AS new_val"),
-            F.expr("sum(IF(known, val, 0)) AS old_val"),
-            F.expr("max(seq) AS seq"),
-            F.expr("max(IF(known, seq, NULL)) AS old_seq"),
+        folds = {"val": "sum(val)", "seq": "max(seq)"}
+        self._a, self._b = (MergedTable(target.sibling(name), f"{CELLS}, seq bigint", CELL, folds) for name in "ab")
+        super().__init__(target, CELLS, CELL, "val", [self._a, self._b])
+
+    def apply(self, a_writes: DataFrame, b_writes: DataFrame, batch: int | None = None) -> DataFrame:
+        """Take in a batch of usable writes to each operand; return by how much each cell of the product changed."""
+        a_part, b_part = together(
+            self.target.spark, partial(_stage_cells, self._a, a_writes), partial(_stage_cells, self._b, b_writes)
         )
-        accepted = stored.stage(
-            compared.where("NOT seq <=> old_seq").selectExpr(*cell, "new_val - old_val AS val", "seq")
-        )
-        old, added = self._operands.changes(), stored.read_staged(accepted).where("val != 0")
-        through_a = terms(added.where("side = 'A'"), old.unionByName(added).where("side = 'B'"))
-        through_b = terms(old.where("side = 'A'"), added.where("side = 'B'"))
-        difference = sum_cells(through_a.union(through_b))
-        return _commit(
-            self._product, difference, self._operands, accepted, _next_batch(self._operands) if batch is None else batch
-        )
-
-    def before_and_after(self, difference: DataFrame) -> DataFrame:
-        """``(row_no, col_no, old_val, new_val)`` for the difference that the last :meth:`apply` returned."""
-        return _before_and_after(self._product, difference, "val")
-
-
-def _before_and_after(result: MergedTable, difference: DataFrame, value: str) -> DataFrame:
-    keys = list(result.keys)
-    now = difference.withColumnRenamed(value, "change").join(result.read(within=difference.select(*keys)), keys, "left")
-    return now.selectExpr(*keys, f"nvl({value}, 0) - change AS old_{value}", f"nvl({value}, 0) AS new_{value}")
+        a_change = drop_zeros(self._a.collection.read_staged(a_part))
+        b_change = drop_zeros(self._b.collection.read_staged(b_part))
+        new_b = self._b.changes().unionByName(b_change)
+        difference = sum_cells(terms(a_change, new_b).union(terms(self._a.changes(), b_change)))
+        return self._commit(difference, [a_part, b_part], batch)
+
+
+def _stage_cells(operand: MergedTable, writes: DataFrame) -> Part:
+    """Write down by how much the writes change the operand's cells."""
+    columns = (*CELL, "seq", "val AS value")
+    stored = operand.changes(within=writes.select(*CELL).distinct())
+    changed = _newer(stored.selectExpr(*columns), writes.selectExpr(*columns), CELL, "sum(value)")
+    return operand.collection.stage(changed.selectExpr(*CELL, "new - nvl(old, 0) AS val", "seq"))

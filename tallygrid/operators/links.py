@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.operators.skew import Tiling, broadcast_limit, lookup_tiling
+from tallygrid.operators.skew import Tiling, broadcast_limit, lookup_tiling, tasks_for
 from tallygrid.session import compute, together
 
 _WORD_BYTES = 8
@@ -43,7 +43,7 @@ class Links:
         return met.groupBy(F.expr("target AS idx")).agg(*map(F.expr, aggregates))
 
 
-def lay_out(links: DataFrame, sources: int, width: int = 1) -> Links:
+def lay_out(links: DataFrame, sources: int, tasks: int, width: int = 1) -> Links:
     """Cache ``links``, until the end of a ``with`` block, for vectors of ``sources`` rows and ``width`` numbers each.
 
     A vector within the broadcast threshold is broadcast to links grouped by target, and nothing is
@@ -51,7 +51,7 @@ def lay_out(links: DataFrame, sources: int, width: int = 1) -> Links:
     shuffled to links sorted by source, with hot sources cut into tiles.
     """
     if sources * (width + 2) * _WORD_BYTES <= broadcast_limit(links.sparkSession):
-        tiling, arranged = None, links.repartition("target")
+        tiling, arranged = None, links.repartition(tasks, "target")
     else:
         tiling = lookup_tiling(links, ["source"])
         arranged = tiling.left(links).repartition(*tiling.keys).sortWithinPartitions(*tiling.keys)
@@ -65,7 +65,7 @@ def lay_out_both_ways(cells: DataFrame, width: int = 1) -> list[Links]:
 
     def one_way(links: DataFrame) -> Links:
         (estimate,) = links.selectExpr("approx_count_distinct(source)").first()
-        return lay_out(links, math.ceil(_ESTIMATE_MARGIN * estimate), width)
+        return lay_out(links, math.ceil(_ESTIMATE_MARGIN * estimate), tasks_for(cells), width)
 
     return together(cells.sparkSession, partial(one_way, toward_rows(cells)), partial(one_way, toward_columns(cells)))
 

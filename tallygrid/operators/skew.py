@@ -14,14 +14,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType
+from pyspark.sql.types import DateType, IntegralType, StringType, TimestampType
 
 from tallygrid.functions.sql import literal, quoted
 from tallygrid.session import materialize, shuffle_partitions
 
 MAX_HOT_KEYS = 2048
 _TILE = "_tile"
+_EXACT_TYPES = (IntegralType, StringType, DateType, TimestampType)
 _BYTES_WORTH_A_TASK = 2**17
+_BYTES_FILLING_A_TASK = 2**23
 _TASK_GROUPS = 512
 # Hot keys of a lookup are found in a sample of this many bytes, or of this share if that is more.
 _SAMPLE_BYTES = 2**20
@@ -51,16 +53,26 @@ def sized(rows: DataFrame) -> DataFrame:
     return rows if fits_broadcast(rows) else materialize(rows)
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """A partition count that suits the size of ``rows``, for layouts that Spark does not adapt by itself.
+
+    Small data gets up to one task per core, and large data up to ``spark.sql.shuffle.partitions``.
+    """
+    spark, size = rows.sparkSession, estimated_bytes(rows)
+    for_speed = min(size // _BYTES_WORTH_A_TASK, spark.sparkContext.defaultParallelism)
+    for_memory = min(size // _BYTES_FILLING_A_TASK, shuffle_partitions(spark))
+    return max(for_speed, for_memory, 1)
+
+
 def use_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread a small input, which Spark would read in one task, before work that multiplies its rows.
 
     Spreading it by the ``keys`` that the work is grouped by saves shuffling the multiplied rows.
     """
-    if rows.isStreaming:
+    if rows.isStreaming or not fits_broadcast(rows):
         return rows
-    size = estimated_bytes(rows)
-    tasks = min(size // _BYTES_WORTH_A_TASK, rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, *keys) if tasks > 1 and size <= broadcast_limit(rows.sparkSession) else rows
+    tasks = tasks_for(rows)
+    return rows.repartition(tasks, *keys) if tasks > 1 else rows
 
 
 def by_task_group(rows: DataFrame) -> GroupedData:
@@ -80,30 +92,42 @@ class Tiling:
         return [*self.on, _TILE] if self.slices else list(self.on)
 
     def left(self, rows: DataFrame) -> DataFrame:
-        """Send each row to one line of its key's grid."""
-        return self._tiled(rows, "sequence(pmod({salt}, {l}) * {r}, (pmod({salt}, {l}) + 1) * {r} - 1)")
+        """Send each row of a hot key to all tiles in one line of the key's grid."""
+        if not self.slices:
+            return rows
+        lines, columns = self._grid()
+        first = f"pmod({_salt(rows)}, {lines}) * {columns}"
+        return self._tiled(rows, f"sequence({first}, {first} + {columns} - 1)")
 
     def right(self, rows: DataFrame) -> DataFrame:
-        """Send each row to one column of its key's grid."""
-        return self._tiled(rows, "sequence(pmod({salt}, {r}), {l} * {r} - 1, {r})")
+        """Send each row of a hot key to all tiles in one column of the key's grid."""
+        if not self.slices:
+            return rows
+        lines, columns = self._grid()
+        return self._tiled(rows, f"sequence(pmod({_salt(rows)}, {columns}), {lines} * {columns} - 1, {columns})")
 
     def join(self, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+        """Any two rows of a key meet in exactly one tile: where the line of one crosses the column of the other."""
+        for name in self.on:
+            if left.schema[name].dataType != right.schema[name].dataType:
+                raise TypeError(f"the key {name} must have one type on both sides, or its hashes would differ")
         return self.left(left).join(self.right(right), self.keys, how).drop(_TILE)
 
+    def _grid(self) -> list[str]:
+        """SQL for the number of lines and of columns in the grid of a row's hot key."""
+        hot = literal(list(self.slices))
+        return [f"map_from_arrays({hot}, {literal(side)})[{_hashed(self.on)}]" for side in zip(*self.slices.values())]
+
     def _tiled(self, rows: DataFrame, tiles: str) -> DataFrame:
-        if not self.slices:
-            return rows
-        # Sums of doubles can differ between attempts of a task, so they must not decide a row's tile.
-        stable = [column.name for column in rows.schema if isinstance(column.dataType, (IntegralType, StringType))]
-        key, hot = _hashed(self.on), list(self.slices)
-        left, right = (
-            f"map_from_arrays({literal(hot)}, {literal(side)})[{key}]" for side in zip(*self.slices.values())
-        )
-        tiles = tiles.format(salt=_hashed(stable or self.on), l=left, r=right)
-        is_hot = f"{key} IN ({', '.join(map(literal, hot))})"
+        is_hot = f"{_hashed(self.on)} IN ({', '.join(map(literal, self.slices))})"
         return rows.withColumn(_TILE, F.expr(f"explode(IF({is_hot}, {tiles}, array(0L)))"))
 
 
+def _salt(rows: DataFrame) -> str:
+    """A hash that a retried task computes alike. Doubles are left out, since their sums depend on row order."""
+    return _hashed([column.name for column in rows.schema if isinstance(column.dataType, _EXACT_TYPES)])
+
+
 def _hashed(columns: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(quoted, columns))})"
 
@@ -117,7 +141,7 @@ def _tiling(loads: DataFrame, on: Sequence[str]) -> Tiling:
     per_task = loads.agg(F.expr(f"sum(work) / {_task_count(loads.sparkSession)}")).scalar()
     hot = loads.withColumn("per_task", per_task).where("work > per_task").collect()
     slices = {}
-    for key in hot:
+    for key in sorted(hot, key=lambda key: -key.work):
         tiles = math.ceil(2 * key.work / key.per_task)
         # Slices in proportion to the two sides copy the fewest rows.
         square = round(math.sqrt(tiles * key.lefts / max(key.rights, 1)))
@@ -171,5 +195,7 @@ def lookup_join(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
     if costly:
-        rows = materialize(rows)
+        rows = sized(rows)
+    if fits_broadcast(rows):
+        return rows.join(table, list(on), how)
     return lookup_tiling(rows, on).join(rows, table, how)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallygrid.functions.numbers import uniform_draw
 from tallygrid.functions.sql import literal
 from tallygrid.operators.links import Links, lay_out, lay_out_both_ways, toward_rows
+from tallygrid.operators.skew import tasks_for
 from tallygrid.session import checkpoint_with, materialize_with
 
 # Squared lengths below this share of the largest are rounding noise.
@@ -133,7 +134,7 @@ def solve_dominant_system(cells: DataFrame, tolerance: float = 1e-6) -> Solution
         "max(diagonal) AS scale",
     )
     vector, done = diagonal.selectExpr("idx", "1 / diagonal AS x"), 0
-    with lay_out(links, figures["unknowns"]) as system:
+    with lay_out(links, figures["unknowns"], tasks_for(cells)) as system:
         while True:
             done += 1
             vector, moved = checkpoint_with(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -48,7 +49,6 @@ _MEASURES = (
     "ab_norm",
     "g",
 )
-_GENERATED_AT_ONCE = 8
 
 
 @dataclass(frozen=True)
@@ -180,24 +180,18 @@ def run_size_sweep(
     run_ids = dict(run_log.notes.get(sweep, {}))
     pending = [n for n in dict.fromkeys(sizes) if str(n) not in run_ids]
 
-    def stored(n: int, name: str) -> Collection:
-        return store.collection(f"{sweep}/size-{n}/matrix-{name}")
-
     def timed_product(n: int) -> dict[str, Any]:
+        a, b, c = (store.collection(f"{sweep}/size-{n}/matrix-{name}") for name in "abc")
+        a_stats = generate_matrix(a, n, n, sweep_density(n), seed=f"{seed}:{n}:a")
+        b_stats = generate_matrix(b, n, n, sweep_density(n), seed=f"{seed}:{n}:b")
         started = time.monotonic()
-        a, b = (read_matrix(stored(n, name)) for name in "ab")
-        _, figures = _store_product(a, b, stats[n, "a"], stats[n, "b"], stored(n, "c"), square=True)
+        _, figures = _store_product(read_matrix(a), read_matrix(b), a_stats, b_stats, c, square=True)
         return figures | timing_figures(nodes, started)
 
-    makers = {
-        (n, name): partial(generate_matrix, stored(n, name), n, n, sweep_density(n), seed=f"{seed}:{n}:{name}")
-        for n in pending
-        for name in "ab"
-    }
-    stats = dict(zip(makers, in_parallel(store.spark, *makers.values(), at_once=_GENERATED_AT_ONCE)))
-    for figures in in_parallel(store.spark, *(partial(timed_product, n) for n in pending), at_once=at_once):
-        run_ids[str(figures["n"])] = next_run_id(run_log)
-        log_run(run_log, figures, **{sweep: dict(run_ids)})
+    with closing(in_parallel(store.spark, *(partial(timed_product, n) for n in pending), at_once=at_once)) as runs:
+        for figures in runs:
+            run_ids[str(figures["n"])] = next_run_id(run_log)
+            log_run(run_log, figures, **{sweep: dict(run_ids)})
     return run_log.read(RUN_RECORD).where(f"array_contains({literal([run_ids[str(n)] for n in sizes])}, run_id)")
 
 
@@ -264,5 +258,5 @@ def random_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """One new run per sweep size, appended to a copy of the run log, with the runs then logged for that size."""
     store = Store.scratch(spark)
     run_log = store.collection(RUN_LOG).clone_from(table_collection(spark, data_dir, "run_log"), RUN_RECORD)
-    records = run_size_sweep(store, at_once=4).select("n", "a_ct", "b_ct", "c_ct", "g")
+    records = run_size_sweep(store, at_once=7).select("n", "a_ct", "b_ct", "c_ct", "g")
     return records.join(run_log.read().groupBy("n").count().toDF("n", "runs_logged"), "n")

@@ -160,11 +160,11 @@ def verify_stored_product(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of the stored rectangular product that the last day's writes change."""
     a, b = rect_writes(spark, data_dir)
-    writes = LiveProduct.both_sides(matrix.usable_writes(a), matrix.usable_writes(b, n_cols=RECT_COLUMNS))
+    a, b = matrix.usable_writes(a), matrix.usable_writes(b, n_cols=RECT_COLUMNS)
     is_earlier = (F.col("sent_at") < F.lit(LAST_DAY)).eqNullSafe(True)
     live = LiveProduct(Store.scratch(spark).collection("matrix-c"))
-    live.apply(writes.where(is_earlier))
-    difference = live.apply(writes.where(~is_earlier))
+    live.apply(a.where(is_earlier), b.where(is_earlier))
+    difference = live.apply(a.where(~is_earlier), b.where(~is_earlier))
     live.compact()
     return live.before_and_after(difference)
 

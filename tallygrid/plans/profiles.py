@@ -36,7 +36,7 @@ def refresh(live: LiveProfile, writes: DataFrame, results: ResultSets, batch_nam
             result_set.replace(counts)
 
     publish(live.read(), "before")
-    difference = live.apply(parse_writes(writes, live.key))
+    difference = live.apply(writes)
     publish(live.read(), "after")
     return live.before_and_after(difference).where("greatest(old_count, new_count) > 1")
 

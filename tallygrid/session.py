@@ -54,6 +54,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def with_shuffle_partitions(spark: SparkSession, count: int) -> SparkSession:
+    """A session like ``spark`` but for its number of shuffle partitions; ``spark`` itself is left alone."""
+    session = spark.newSession()
+    fresh = session.conf.getAll
+    for name, value in {**spark.conf.getAll, "spark.sql.shuffle.partitions": str(count)}.items():
+        if fresh.get(name) != value and (name not in fresh or session.conf.isModifiable(name)):
+            session.conf.set(name, value)
+    return session
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -13,7 +13,7 @@ from tallygrid.operators.matrix import SparseMatrix, cells_from_writes
 # Values are drawn from -VALUE_RANGE to VALUE_RANGE - 1.
 VALUE_RANGE = 10
 _DRAWS_PER_TASK = 4_000_000
-_DRAWS_WORTH_A_TASK = 100_000
+_DRAWS_WORTH_A_TASK = 400_000
 
 
 def sweep_density(size: int) -> float:

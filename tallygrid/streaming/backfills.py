@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallygrid.operators.skew import tasks_for
 from tallygrid.plans.operands import RECT_COLUMNS
-from tallygrid.session import together
+from tallygrid.session import together, with_shuffle_partitions
 from tallygrid.sources.collection import Store
 from tallygrid.sources.tables import PASSENGER_FIELDS, PASSENGER_KEY, SCHEMAS, read_table, table_collection, table_path
 from tallygrid.streaming import jobs
@@ -13,7 +14,9 @@ from tallygrid.streaming.feeds import replay, wait_for
 
 
 def _history(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return replay(spark, table_path(data_dir, table), SCHEMAS[table])
+    """A table as a stream. Spark never merges the partitions of a stream's state, so they are sized to the table."""
+    session = with_shuffle_partitions(spark, tasks_for(read_table(spark, data_dir, table)))
+    return replay(session, table_path(data_dir, table), SCHEMAS[table])
 
 
 def stream_passenger_writes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tallygrid.functions.sql import quoted
 from tallygrid.operators import documents, jobs, runs, text
 from tallygrid.operators.incremental import LiveProduct, LiveProfile
-from tallygrid.operators.matrix import usable_writes
-from tallygrid.session import cached, checkpoint, compute
+from tallygrid.operators.matrix import labelled_union, usable_writes
+from tallygrid.session import checkpoint, compute
 from tallygrid.sources.collection import Collection
 from tallygrid.sources.merged_table import MergedTable, append_once, has_batch
 from tallygrid.streaming import feeds
@@ -124,18 +124,16 @@ class JobActivity(UpdatedTable):
         return [feeds.start(timed.dropDuplicates(["seq"]), self.target, self._extend, every)]
 
     def _extend(self, patches: DataFrame, batch: int) -> None:
-        with cached(jobs.activity_slots(patches, self.pause_seconds)) as slots:
-            stored = self.read(within=slots.select("job_id").distinct())
-            self.update(jobs.merge_stretches(stored.unionByName(slots), self.pause_seconds), batch, deleted=stored)
+        slots = checkpoint(jobs.activity_slots(patches, self.pause_seconds))
+        stored = self.read(within=slots.select("job_id").distinct())
+        self.update(jobs.merge_stretches(stored.unionByName(slots), self.pause_seconds), batch, deleted=stored)
 
 
 class ValueProfile(LiveProfile):
     """The value profile of a collection that follows a stream of whole-document writes."""
 
     def start(self, writes: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        return [
-            feeds.start(documents.parse_writes(writes.where("op = 'index'"), self.key), self.target, self.apply, every)
-        ]
+        return [feeds.start(writes, self.target, self.apply, every)]
 
 
 class Product(LiveProduct):
@@ -144,5 +142,10 @@ class Product(LiveProduct):
     def start(
         self, a_writes: DataFrame, b_writes: DataFrame, n_cols: int, every: str | None = None
     ) -> list[StreamingQuery]:
-        writes = self.both_sides(usable_writes(a_writes), usable_writes(b_writes, n_cols=n_cols))
-        return [feeds.start(writes, self.target, self.apply, every)]
+        """Both logs go through one query, so that their batches are applied in one order."""
+
+        def store(writes: DataFrame, batch: int) -> None:
+            self.apply(writes.where("side = 'A'"), writes.where("side = 'B'"), batch)
+
+        sides = {"A": usable_writes(a_writes), "B": usable_writes(b_writes, n_cols=n_cols)}
+        return [feeds.start(labelled_union("side", sides), self.target, store, every)]

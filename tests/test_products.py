@@ -168,12 +168,10 @@ def test_a_stopped_power_resumes_from_its_last_product(spark, store):
 
 def test_a_live_product_deletes_cancelled_cells_and_ignores_repeated_writes(spark, store):
     live = LiveProduct(store.collection("c"))
-    live.apply(LiveProduct.both_sides(writes_of(spark, [[1, 1]]), writes_of(spark, [[1, 2], [1, 0]])))
-    later = LiveProduct.both_sides(
-        frame(spark, [(9, 1, 2, -1), (-5, 1, 1, 7)], WRITE), frame(spark, [(9, 1, 2, 3)], WRITE)
-    )
-    assert rows_of(live.before_and_after(live.apply(later))) == [(1, 1, 2, 0), (1, 2, 2, 3)]
-    assert live.apply(later).isEmpty()
+    live.apply(writes_of(spark, [[1, 1]]), writes_of(spark, [[1, 2], [1, 0]]))
+    later = frame(spark, [(9, 1, 2, -1), (-5, 1, 1, 7)], WRITE), frame(spark, [(9, 1, 2, 3)], WRITE)
+    assert rows_of(live.before_and_after(live.apply(*later))) == [(1, 1, 2, 0), (1, 2, 2, 3)]
+    assert live.apply(*later).isEmpty()
     live.compact()
     assert rows_of(store.collection("c").read()) == [(1, 2, 3)]
 
