@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,10 +21,12 @@ def has_word(text: Column | str) -> Column:
 
 
 def lower_case(text: Column | str) -> Column:
-    """Unicode lower case under the root collation, which makes it independent of the machine's locale."""
-    return F.lower(F.collate(text, "UNICODE")).cast("string collate UTF8_BINARY")
+    """Unicode lower case, whatever the machine's locale. ASCII text is spared loading the Unicode tables."""
+    in_ascii = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    in_unicode = F.lower(F.collate(text, "UNICODE")).cast("string collate UTF8_BINARY")
+    return F.when(F.length(text) == F.octet_length(text), in_ascii).otherwise(in_unicode)
 
 
-def folded(text: Column | str) -> Column:
-    """The text in lower case, without outer spaces and with inner runs of spaces cut to one."""
-    return lower_case(F.trim(F.regexp_replace(text, " {2,}", " ")))
+def tidy_spaces(text: Column | str) -> Column:
+    """The text without outer spaces and with inner runs of spaces cut to one."""
+    return F.trim(F.regexp_replace(text, " {2,}", " "))

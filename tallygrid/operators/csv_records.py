@@ -16,6 +16,13 @@ from tallygrid.operators.skew import lookup_join, sized, use_all_cores
 MAX_FIELDS = 2000
 REJECTIONS = ("malformed", "too_long", "no_id")
 
+# Where a header puts a field: one place, or, if its name repeats, a place for each length of record.
+_PLACES = """
+    IF(size(array_remove(names, field)) + 1 >= size(names),
+       array(int(array_position(names, field)) - 1),
+       aggregate(names, array(-1), (shorter, name) ->
+           array_append(shorter, IF(name = field, size(shorter) - 1, element_at(shorter, -1)))))"""
+
 
 def file_headers(records: DataFrame) -> DataFrame:
     """``(file_id, header_no, names)``: each file's first record as lower-cased names, null if it is broken."""
@@ -49,15 +56,13 @@ def parse_records(records: DataFrame, headers: DataFrame, id_field: str, fields:
     null; of cells under the same name, the last one that the record has counts.
     """
     fields = [id_field, *(name for name in fields if name != id_field)]
-    # For each field and each length that a record can have, the place of the cell that holds the field.
-    one_longer = "array_append(so_far, IF(name = field, size(so_far) - 1, element_at(so_far, -1)))"
-    by_length = f"aggregate(names, array(int(NULL)), (so_far, name) -> {one_longer})"
-    places = f"transform({literal(fields)}, field -> {by_length})"
+    places = f"transform({literal(fields)}, field -> {_PLACES})"
     layouts = headers.selectExpr("file_id", "header_no", "array_size(names) AS width", f"{places} AS places")
     placed = lookup_join(use_all_cores(records, "file_id", "record_no"), layouts, ["file_id"])
     # Filters are not pushed through a generator, so each record is split once however it is used.
     split = placed.select("*", F.explode(F.array(raw_cells("csv_text"))).alias("cells"))
-    values = [unquoted(f"get(cells, get(places[{number}], size(cells)))") for number in range(len(fields))]
+    own_places = (f"places[{number}]" for number in range(len(fields)))
+    values = [unquoted(f"get(cells, get({own}, least(size(cells), size({own}) - 1)))") for own in own_places]
     labelled = split.withColumns(
         {
             "doc_id": values[0],

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from tallygrid.functions.parsing import json_values, only_object
 from tallygrid.functions.sql import literal, quoted
 from tallygrid.operators.ordering import latest_per_key, with_preceding
-from tallygrid.operators.skew import lookup_join, use_all_cores
+from tallygrid.operators.skew import lookup_join, sized, use_all_cores
 from tallygrid.session import materialize
 
+_IS_APPLIED = "outcome IN ('created', 'replaced', 'updated')"
+
 
 def parse_writes(writes: DataFrame, key: str) -> DataFrame:
     """Add each write's ``body`` as a map, null unless it is a JSON object, and the ``reason`` to skip it, if any."""
@@ -60,7 +62,8 @@ def net_writes(parsed: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
 def apply_writes(documents: DataFrame, parsed: DataFrame, key: str) -> DataFrame:
     """The documents after the writes. An update to a document that does not exist by then is lost."""
     fields = [name for name in documents.columns if name != key]
-    net = net_writes(parsed, key, fields)
+    # At a known size, a small batch is broadcast and the stored documents are not shuffled.
+    net = materialize(net_writes(parsed, key, fields))
     patched = (
         documents.alias("stored")
         .join(net.alias("net"), [key], "left")
@@ -71,37 +74,35 @@ def apply_writes(documents: DataFrame, parsed: DataFrame, key: str) -> DataFrame
     return patched.unionByName(whole).select(*map(quoted, documents.columns))
 
 
-def with_outcomes(documents: DataFrame, parsed: DataFrame, key: str) -> DataFrame:
-    """Add to each write its ``outcome`` and whether its document ``was_stored`` before the log began.
+def outcomes(documents: DataFrame, parsed: DataFrame, key: str) -> DataFrame:
+    """``(key, seq, op, reason, was_stored, outcome)`` per distinct write.
 
     The outcome is ``rejected``, ``created``, ``replaced``, ``updated`` or, for an update that comes
-    before its document, ``missing``.
+    before its document, ``missing``. ``was_stored`` is true if the document predates the log.
     """
     name = quoted(key)
-    first_index = parsed.groupBy(name).agg(F.expr("min(IF(op = 'index' AND reason IS NULL, seq, NULL)) AS _created"))
+    writes = materialize(parsed.select(name, "seq", "op", "reason").distinct())
+    first_index = writes.groupBy(name).agg(F.expr("min(IF(op = 'index' AND reason IS NULL, seq, NULL)) AS created"))
     lives = first_index.join(documents.selectExpr(name, "TRUE AS was_stored"), [key], "left")
     outcome = """CASE WHEN reason IS NOT NULL THEN 'rejected'
-                      WHEN was_stored OR seq > _created THEN IF(op = 'index', 'replaced', 'updated')
-                      WHEN seq = _created THEN 'created'
+                      WHEN was_stored OR seq > created THEN IF(op = 'index', 'replaced', 'updated')
+                      WHEN seq = created THEN 'created'
                       ELSE 'missing' END"""
-    return lookup_join(parsed, lives, [key], "left").withColumn("outcome", F.expr(outcome)).drop("_created")
+    answered = lookup_join(writes, lives, [key], "left").withColumn("outcome", F.expr(outcome))
+    return materialize(answered.drop("created"))
 
 
-def unapplied_writes(documents: DataFrame, parsed: DataFrame, key: str) -> DataFrame:
+def unapplied_writes(documents: DataFrame, writes: DataFrame, key: str) -> DataFrame:
     """The skipped writes and the updates to unknown documents, each with its ``reason``."""
-    lost = with_outcomes(documents, parsed.drop("body"), key).where("outcome IN ('rejected', 'missing')")
-    return lost.withColumn("reason", F.expr("nvl(reason, 'unknown_document')")).drop("outcome", "was_stored")
+    lost = outcomes(documents, parse_writes(writes, key), key).where(f"NOT {_IS_APPLIED}")
+    return lookup_join(writes, sized(lost.selectExpr("seq", "nvl(reason, 'unknown_document') AS reason")), ["seq"])
 
 
 def versioned_outcomes(documents: DataFrame, parsed: DataFrame, key: str) -> DataFrame:
     """``(seq, key, outcome, doc_version)`` per distinct write. Stored documents start at version 1."""
     name = quoted(key)
-    writes = materialize(parsed.select("seq", name, "op", "reason").distinct())
-    applied = "outcome NOT IN ('rejected', 'missing')"
-    counted = with_preceding(
-        materialize(with_outcomes(documents, writes, key)), [name], "seq", earlier=("sum", f"bigint({applied})")
-    )
-    version = f"IF({applied}, IF(was_stored, 2, 1) + nvl(earlier, 0), NULL) AS doc_version"
+    counted = with_preceding(outcomes(documents, parsed, key), [name], "seq", earlier=("sum", f"bigint({_IS_APPLIED})"))
+    version = f"IF({_IS_APPLIED}, IF(was_stored, 2, 1) + nvl(earlier, 0), NULL) AS doc_version"
     return counted.selectExpr("seq", name, "outcome", version)
 
 

@@ -63,10 +63,8 @@ def connected_groups(cells: DataFrame) -> DataFrame:
     links, merges = cells.select(*CELL), []
     while True:
         merges.append(_local_leaders(links, salt=len(merges)))
-        between = (
-            _renamed(_renamed(links, "row_no", merges[-1]), "col_no", merges[-1], costly=True)
-            .where("row_no != col_no")
-        )
+        half_renamed = _renamed(links, "row_no", merges[-1])
+        between = _renamed(half_renamed, "col_no", merges[-1], costly=True).where("row_no != col_no")
         undirected = between.selectExpr("least(row_no, col_no) AS row_no", "greatest(row_no, col_no) AS col_no")
         links, figures = materialize_with(undirected.distinct(), remaining="count(*)")
         log.debug("pass %d leaves %d links", len(merges), figures["remaining"])
@@ -124,9 +122,9 @@ def hops_to(cells: DataFrame, targets: DataFrame) -> DataFrame:
         unsettled = lookup_join(ways, found[-1].selectExpr("idx AS row_no"), ["row_no"], "left_anti")
         is_tail = settled[-1] < _TAIL_SHARE * sum(settled)
         (reached, count), (ways, stride) = together(
-            cells.sparkSession, partial(_reach, unsettled, found[-1]), partial(
-                _next_ways, unsettled, stride, room if is_tail else 0
-            )
+            cells.sparkSession,
+            partial(_reach, unsettled, found[-1]),
+            partial(_next_ways, unsettled, stride, room if is_tail else 0),
         )
         log.debug("reached %d indices; the stride is now %d", count, stride)
         found.append(reached)
@@ -173,11 +171,8 @@ def markov_clusters(
     flow = materialize(_first_flow(cells, min_share))
     for _ in range(max_iterations):
         sharpened = _rescaled(product(flow, flow).withColumn("val", F.expr(f"pow(val, {literal(inflation)})")))
-        flow, figures = materialize_with(
-            _rescaled(
-                sharpened.where(f"val >= least(top, {min_share}D)")
-            ), even="sum(IF(val = top, val, 0))", total="sum(val)"
-        )
+        thinned = _rescaled(sharpened.where(f"val >= least(top, {min_share}D)"))
+        flow, figures = materialize_with(thinned, even="sum(IF(val = top, val, 0))", total="sum(val)")
         log.debug("%s of %s rows have settled", figures["even"], figures["total"])
         if (figures["even"] or 0.0) >= settled * (figures["total"] or 0.0):
             break

@@ -15,7 +15,9 @@ from tallygrid.functions.sql import constant_rows, literal
 from tallygrid.operators.matrix import CELL, SparseMatrix, drop_zeros, labelled_union, transposed
 from tallygrid.operators.ordering import first_per_key, first_rows
 from tallygrid.operators.skew import lookup_join, sized, spread_join, use_all_cores
-from tallygrid.session import materialize_with
+from tallygrid.session import materialize, materialize_with
+
+LONG_ROW_CELLS = 256
 
 
 def require_exact_arithmetic(cells: DataFrame) -> None:
@@ -57,26 +59,28 @@ def largest_per_row(cells: DataFrame, count: int) -> DataFrame:
     return best.select("row_no", "position", "col_no", "val")
 
 
+def long_rows(cells: DataFrame, above: int = LONG_ROW_CELLS) -> DataFrame:
+    """``(row_no, count)`` for the rows with more than ``above`` cells."""
+    return materialize(cells.groupBy("row_no").count().where(f"count > {above}"))
+
+
 def row_dots(cells: DataFrame, wanted: DataFrame) -> DataFrame:
     """The cells ``wanted(row_no, col_no)`` of the matrix times its transpose, with their number of ``shared`` columns.
 
-    Each pair walks the shorter of its two rows and looks its columns up in the longer one, so a
-    heavy column never pairs its rows with each other. Pairs that share no column give no row.
+    Each pair walks one of its rows and looks the columns up in the other, so a heavy column never
+    pairs its rows with each other. A long row is walked only if the other is longer still. Pairs
+    that share no column give no row.
     """
     require_exact_arithmetic(cells)
-    lengths = cells.groupBy("row_no").count()
-    pairs = lookup_join(use_all_cores(wanted.select(*CELL), *CELL), lengths.toDF("row_no", "row_length"), ["row_no"])
-    pairs = lookup_join(pairs, lengths.toDF("col_no", "col_length"), ["col_no"], costly=True)
-    oriented = pairs.selectExpr(
-        *CELL,
-        "IF(row_length <= col_length, row_no, col_no) AS shorter",
-        "IF(row_length <= col_length, col_no, row_no) AS longer",
-    )
-    walked = spread_join(
-        oriented, cells.selectExpr("row_no AS shorter", "col_no AS inner_no", "val AS a_val"), ["shorter"], costly=True
-    )
-    probes = cells.selectExpr("row_no AS longer", "col_no AS inner_no", "val AS b_val")
-    matched = lookup_join(walked.drop("shorter"), probes, ["longer", "inner_no"], costly=True)
+    pairs, lengths = use_all_cores(wanted.select(*CELL), *CELL), long_rows(cells)
+    pairs = lookup_join(pairs, lengths.toDF("row_no", "row_length"), ["row_no"], "left")
+    pairs = lookup_join(pairs, lengths.toDF("col_no", "col_length"), ["col_no"], "left", costly=True)
+    swap = "row_length > nvl(col_length, 0)"
+    oriented = pairs.selectExpr(*CELL, f"IF({swap}, col_no, row_no) AS walked", f"IF({swap}, row_no, col_no) AS probed")
+    cells = cells.select(*CELL, "val")
+    join = lookup_join if lengths.isEmpty() else spread_join
+    steps = join(oriented, cells.toDF("walked", "inner_no", "a_val"), ["walked"]).drop("walked")
+    matched = lookup_join(steps, cells.toDF("probed", "inner_no", "b_val"), ["probed", "inner_no"], costly=True)
     return matched.groupBy(*CELL).agg(F.expr("count(*) AS shared"), F.expr("sum(a_val * b_val) AS val"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.functions.numbers import uniform_draw
 from tallygrid.functions.sql import constant_rows, literal, quoted
-from tallygrid.functions.text import folded
+from tallygrid.functions.text import lower_case, tidy_spaces
 from tallygrid.operators.ordering import first_per_key, first_rows
 from tallygrid.operators.skew import by_task_group, lookup_join, sized, use_all_cores
 from tallygrid.session import materialize
@@ -179,7 +179,8 @@ def dependencies(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 def spelling_variants(documents: DataFrame) -> DataFrame:
     """Values that differ only in case or spacing, with the spelling that most documents use."""
-    spellings = profile(documents, min_count=1).groupBy("field", folded("val").alias("folded"))
+    tidied = profile(documents, min_count=1).withColumn("tidy", tidy_spaces("val"))
+    spellings = tidied.groupBy("field", lower_case("tidy").alias("folded"))
     return spellings.agg(
         F.expr("count(*) AS spellings"), F.expr("sum(count) AS docs"), F.expr("min(struct(-count, val)).val AS usual")
     ).where("spellings > 1")

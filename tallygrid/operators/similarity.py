@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from tallygrid.operators.matrix import transposed
 from tallygrid.operators.ordering import with_position, with_preceding
-from tallygrid.operators.products import require_exact_arithmetic, row_dots
-from tallygrid.operators.skew import lookup_join, sized, spread_join, use_all_cores
+from tallygrid.operators.products import LONG_ROW_CELLS, long_rows, require_exact_arithmetic, row_dots
+from tallygrid.operators.skew import lookup_join, spread_join, use_all_cores
 from tallygrid.session import materialize
 
-LONG_ROW_CELLS = 256
 _ROUNDING_ROOM = 1 - 1e-9
 
 
@@ -30,12 +29,11 @@ def similar_column_pairs(cells: DataFrame, min_cosine: float = 0.5, long_row: in
     require_exact_arithmetic(cells)
     masses = cells.groupBy("col_no").agg(F.expr("sum(val * val) AS mass"))
     weighted = materialize(lookup_join(cells, masses, ["col_no"]))
-    long_rows = sized(cells.groupBy("row_no").count().where(f"count > {long_row}"))
-    if long_rows.isEmpty():
-        products = _products_within_rows(weighted)
+    lengths = long_rows(cells, long_row)
+    if lengths.isEmpty():
+        pairs = _summed(_products_within_rows(weighted))
     else:
-        products = _products_around_long_rows(weighted, long_rows, limit)
-    pairs = _summed(products)
+        pairs = _summed(_products_around_long_rows(weighted, lengths, limit))
     wide = "CAST({} AS decimal(38, 0))".format
     reaches_limit = (
         f"{wide('dot')} * dot * {limit.denominator**2} >= {wide('left_mass')} * right_mass * {limit.numerator**2}"
@@ -51,7 +49,8 @@ def _side(cells: DataFrame, side: str) -> DataFrame:
 
 
 def _products_within_rows(cells: DataFrame) -> DataFrame:
-    met = spread_join(use_all_cores(_side(cells, "left"), "left_col"), _side(cells, "right"), ["row_no"])
+    """The products of the cells of each short row. No short row can overload a task."""
+    met = use_all_cores(_side(cells, "left"), "left_col").join(_side(cells, "right"), "row_no")
     return met.where("left_col < right_col").selectExpr("*", "left_val * right_val AS dot")
 
 
@@ -60,14 +59,14 @@ def _summed(products: DataFrame) -> DataFrame:
     return products.groupBy("left_col", "right_col").agg(*map(F.expr, figures))
 
 
-def _products_around_long_rows(cells: DataFrame, long_rows: DataFrame, limit: Fraction) -> DataFrame:
+def _products_around_long_rows(cells: DataFrame, lengths: DataFrame, limit: Fraction) -> DataFrame:
     """Products that give the whole dot product of every pair that can qualify.
 
     Rank the long rows from the longest down, and let a cell's ``reach`` be the share of its column's
     squared length in the rows up to its own. If two columns meet only in long rows, their squared
     cosine is at most the product of their reaches in the last of those (Bayardo, Ma and Srikant, 2007).
     """
-    ranks = with_position(long_rows, [F.desc("count"), "row_no"]).drop("count")
+    ranks = with_position(lengths, [F.desc("count"), "row_no"]).drop("count")
     in_long = materialize(lookup_join(cells, ranks, ["row_no"]))
     in_short = materialize(lookup_join(cells, ranks, ["row_no"], "left_anti"))
     needed = float(limit**2) * _ROUNDING_ROOM
@@ -76,13 +75,16 @@ def _products_around_long_rows(cells: DataFrame, long_rows: DataFrame, limit: Fr
         .selectExpr("row_no", "col_no", "val", "mass", "(nvl(before, 0) + val * val) / mass AS reach")
         .where(f"reach >= {needed}D")
     )
-    proposed = (
-        _products_within_rows(reaching)
-        .where(f"left_reach * right_reach >= {needed}D")
-        .withColumn("dot", F.lit(0))
+    # Of two reaches with a large enough product, at least one is as large as its square root.
+    leading = reaching.where(f"reach * reach >= {needed}D")
+    met = spread_join(_side(leading, "one"), _side(reaching, "other"), ["row_no"])
+    proposed = met.where(f"one_col != other_col AND one_reach * other_reach >= {needed}D").selectExpr(
+        "least(one_col, other_col) AS left_col",
+        "greatest(one_col, other_col) AS right_col",
+        "IF(one_col < other_col, one_mass, other_mass) AS left_mass",
+        "IF(one_col < other_col, other_mass, one_mass) AS right_mass",
     )
     known = materialize(_summed(_products_within_rows(in_short).unionByName(proposed, allowMissingColumns=True)))
-    rest = row_dots(transposed(in_long), known.selectExpr("left_col AS row_no", "right_col AS col_no"))
-    return known.unionByName(
-        rest.selectExpr("row_no AS left_col", "col_no AS right_col", "val AS dot"), allowMissingColumns=True
-    )
+    looked_up = row_dots(transposed(in_long), known.selectExpr("left_col AS row_no", "right_col AS col_no"))
+    rest = looked_up.selectExpr("row_no AS left_col", "col_no AS right_col", "val AS dot")
+    return known.unionByName(rest, allowMissingColumns=True)

@@ -11,13 +11,14 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType, TimestampType
 
 from tallygrid.functions.sql import literal, quoted
-from tallygrid.session import materialize, shuffle_partitions
+from tallygrid.session import materialize, observed, shuffle_partitions
 
 MAX_HOT_KEYS = 2048
 _TILE = "_tile"
@@ -132,17 +133,15 @@ def _hashed(columns: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(quoted, columns))})"
 
 
-def _task_count(spark: SparkSession) -> int:
-    return min(shuffle_partitions(spark), MAX_HOT_KEYS)
-
-
 def _tiling(loads: DataFrame, on: Sequence[str]) -> Tiling:
     """Cut every key of ``loads(key, lefts, rights, work)`` that outweighs a task into half-task tiles."""
-    per_task = loads.agg(F.expr(f"sum(work) / {_task_count(loads.sparkSession)}")).scalar()
-    hot = loads.withColumn("per_task", per_task).where("work > per_task").collect()
+    tasks = min(shuffle_partitions(loads.sparkSession), MAX_HOT_KEYS)
+    loads, figures = observed(loads, {"total": "sum(work)"})
+    heaviest = loads.orderBy(F.desc("work")).limit(tasks).where("lefts > 1 OR rights > 1").collect()
+    per_task = figures()["total"] / tasks if heaviest else 0
     slices = {}
-    for key in sorted(hot, key=lambda key: -key.work):
-        tiles = math.ceil(2 * key.work / key.per_task)
+    for key in takewhile(lambda key: key.work > per_task, heaviest):
+        tiles = math.ceil(2 * key.work / per_task)
         # Slices in proportion to the two sides copy the fewest rows.
         square = round(math.sqrt(tiles * key.lefts / max(key.rights, 1)))
         left = max(1, min(square, tiles, key.lefts))
@@ -170,17 +169,12 @@ def pair_tiling(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Tiling:
     return _tiling(counts.selectExpr("*", "double(lefts) * rights + lefts + rights AS work"), on)
 
 
-def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str], costly: bool = False) -> DataFrame:
-    """Inner equi-join in which either side may have hot keys.
-
-    Counting the keys reads both sides a second time; a ``costly`` left side is written down first.
-    """
+def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Inner equi-join in which either side may have hot keys. Counting the keys reads both sides a second time."""
     if fits_broadcast(right):
         return left.join(F.broadcast(right), list(on))
     if fits_broadcast(left):
         return F.broadcast(left).join(right, list(on))
-    if costly:
-        left = materialize(left)
     return pair_tiling(left, right, on).join(left, right)
 
 

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.functions.sql import literal
 from tallygrid.functions.text import has_word, words
 from tallygrid.operators.ordering import first_rows, with_position
-from tallygrid.operators.skew import by_task_group, lookup_join, use_all_cores
-from tallygrid.session import checkpoint, materialize, shuffle_partitions, together
+from tallygrid.operators.skew import by_task_group, lookup_join, tasks_for, use_all_cores
+from tallygrid.session import materialize, together
 
 # A vocabulary up to this size is sent to the tasks as a constant; a larger one is joined.
 MAX_INLINE_WORDS = 20_000
-# A line with more frequent words than this is paired up after a shuffle, not where it was read.
-LONG_LINE_WORDS = 64
+# A line longer than this is paired up after a shuffle, not where it was read.
+LONG_LINE_BYTES = 400
+_SLICE_WORDS = 64
 
 
 def tokens(lines: DataFrame, *keep: str) -> DataFrame:
@@ -85,40 +88,53 @@ def file_word_cells(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return cells.selectExpr("row_no", "col_no", "count AS val", "file_id", "word"), files, vocabulary
 
 
-def _frequent_words_by_line(lines: DataFrame, min_lines: int) -> DataFrame:
-    """Per line, the sorted array of its different ``words`` that are on at least ``min_lines`` lines."""
-    sets = lines.select(F.array_distinct(words("line_text")).alias("words"))
-    frequent = sets.selectExpr("explode_outer(words) AS word").groupBy("word").agg(F.count("word").alias("count"))
-    frequent = frequent.where(f"count >= {min_lines}").select("word")
-    listed = [row.word for row in frequent.orderBy("word").take(MAX_INLINE_WORDS + 1)]
-    if len(listed) <= MAX_INLINE_WORDS:
-        is_frequent = f"word IN ({', '.join(map(literal, listed))})" if listed else "FALSE"
-        return sets.selectExpr(f"sort_array(filter(words, word -> {is_frequent})) AS words")
-    numbered = checkpoint(sets.withColumn("line", F.monotonically_increasing_id()))
-    kept = lookup_join(numbered.selectExpr("line", "explode(words) AS word"), frequent, ["word"], "left_semi")
-    return kept.groupBy("line").agg(F.expr("sort_array(collect_list(word)) AS words")).drop("line")
+def _word_sets(lines: DataFrame) -> DataFrame:
+    """Replace ``line_text`` by the array of the line's different ``words``."""
+    return lines.withColumn("words", F.array_distinct(words("line_text"))).drop("line_text")
+
+
+def _restriction_to(vocabulary: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that cuts the rows ``(count, words)`` down to a vocabulary's words, in sorted order."""
+    listed = [row.word for row in vocabulary.orderBy("word").take(MAX_INLINE_WORDS + 1)]
+
+    def in_place(sets: DataFrame) -> DataFrame:
+        is_listed = f"word IN ({', '.join(map(literal, listed))})" if listed else "FALSE"
+        return sets.selectExpr("count", f"sort_array(filter(words, word -> {is_listed})) AS words")
+
+    def by_join(sets: DataFrame) -> DataFrame:
+        numbered = materialize(sets.withColumn("line", F.monotonically_increasing_id()))
+        kept = lookup_join(numbered.selectExpr("line", "count", "explode(words) AS word"), vocabulary, ["word"])
+        return kept.groupBy("line", "count").agg(F.expr("sort_array(collect_list(word)) AS words")).drop("line")
+
+    return in_place if len(listed) <= MAX_INLINE_WORDS else by_join
 
 
 def frequent_pairs(lines: DataFrame, one_in: int = 1000) -> DataFrame:
     """``(left_word, right_word, line_count)`` for words that share at least two lines and one in ``one_in``.
 
-    A pair is no more frequent than either word, so only frequent words are paired; there are at
-    most ``one_in`` times as many of those as words on an average line. The few lines that still
-    hold many of them are counted once per distinct content and dealt out over all tasks.
+    A pair is no more frequent than either word (Agrawal and Srikant, 1994), so only frequent words
+    are paired; there are at most ``one_in`` times as many of those as words on an average line.
+    Equal long lines are paired once, and each is dealt out to several tasks in slices.
     """
     min_lines = max(2, -(-lines.count() // one_in))
-    kept = checkpoint(_frequent_words_by_line(use_all_cores(lines.select("line_text")), min_lines))
-    short = kept.where(f"size(words) BETWEEN 2 AND {LONG_LINE_WORDS}").selectExpr("words", "1L AS count", "0 AS start")
-    long = (
-        kept.where(f"size(words) > {LONG_LINE_WORDS}")
-        .groupBy("words")
-        .count()
-        .selectExpr("*", f"explode(sequence(0, size(words) - 1, {LONG_LINE_WORDS})) AS start")
-        .repartition(shuffle_partitions(lines.sparkSession), "words", "start")
+    texts = use_all_cores(lines.select("line_text"))
+    uses = (
+        _word_sets(texts)
+        .selectExpr("explode_outer(words) AS word")
+        .groupBy("word")
+        .agg(F.expr("count(word) AS lines"))
     )
+    restricted = _restriction_to(uses.where(f"lines >= {min_lines}").select("word"))
+
+    is_long = F.octet_length("line_text") > LONG_LINE_BYTES
+    short = restricted(_word_sets(texts.where(~is_long).selectExpr("1L AS count", "line_text")))
+    long = restricted(_word_sets(texts.where(is_long).groupBy("line_text").count()))
+    slices = long.selectExpr("*", f"explode(sequence(0, size(words), {_SLICE_WORDS})) AS start")
+    dealt = slices.repartition(tasks_for(lines), "words", "start")
     pairs = (
-        short.union(long)
-        .selectExpr("*", f"posexplode(slice(words, start + 1, {LONG_LINE_WORDS})) AS (place, left_word)")
+        short.selectExpr("*", "0 AS start", "words AS lefts")
+        .union(dealt.selectExpr("*", f"slice(words, start + 1, {_SLICE_WORDS})"))
+        .selectExpr("*", "posexplode_outer(lefts) AS (place, left_word)")
         .selectExpr("left_word", "explode(slice(words, start + place + 2, size(words))) AS right_word", "count")
     )
     totals = pairs.groupBy("left_word", "right_word").agg(F.expr("sum(count) AS line_count"))

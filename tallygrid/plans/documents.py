@@ -35,12 +35,13 @@ def replay(target: Collection, writes: DataFrame, key: str) -> DataFrame:
     applied = target.notes.get("last_seq")
     if last_seq is None or (applied is not None and last_seq <= applied):
         return target.read()
-    stored, quarantine = target.read(), target.quarantine
-    parsed = docs.parse_writes(_unseen(writes, target), key)
+    stored, quarantine, unseen = target.read(), target.quarantine, _unseen(writes, target)
+
+    def set_aside() -> None:
+        quarantine.append(_unseen(docs.unapplied_writes(stored, unseen, key), quarantine), last_seq=last_seq)
+
     merged, _ = together(
-        target.spark,
-        lambda: target.stage(docs.apply_writes(stored, parsed, key)),
-        lambda: quarantine.append(_unseen(docs.unapplied_writes(stored, parsed, key), quarantine), last_seq=last_seq),
+        target.spark, lambda: target.stage(docs.apply_writes(stored, docs.parse_writes(unseen, key), key)), set_aside
     )
     target.commit(merged, last_seq=last_seq)
     return target.read()

@@ -75,7 +75,7 @@ class Collection:
         seen = self._last_seen
         number = self.folder.last_number(_VERSION_FILE, seen.number)
         if number == 0:
-            return Version(parts=[self.path] if self.folder.names() else [])
+            return Version(parts=[self.path] if any(self.folder.names()) else [])
         if number != seen.number:
             seen = self._last_seen = Version(number, **self.folder.read_json(_VERSION_FILE.format(number)))
         return seen

@@ -6,6 +6,7 @@ import hashlib
 import json
 import threading
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -33,12 +34,13 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 
-    def names(self, inside: str = "") -> list[str]:
-        """Names of the visible entries of this folder, or of one inside it."""
-        if not self.has(inside):
-            return []
-        found = (status.getPath().getName() for status in self._fs.listStatus(self._at(inside)))
-        return sorted(name for name in found if not name.startswith(("_", ".")))
+    def names(self, inside: str = "") -> Iterator[str]:
+        """Names of the visible entries of this folder, or of one inside it, fetched as they are needed."""
+        entries = self._fs.listStatusIterator(self._at(inside)) if self.has(inside) else None
+        while entries is not None and entries.hasNext():
+            name = entries.next().getPath().getName()
+            if not name.startswith(("_", ".")):
+                yield name
 
     def size(self) -> int:
         """Bytes in all files below this folder."""

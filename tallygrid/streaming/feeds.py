@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallygrid.session import temporary_path
 from tallygrid.sources.collection import Collection
-from tallygrid.sources.files import Folder
 
 
 def read_feed(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -32,7 +31,7 @@ def replay(spark: SparkSession, path: str, schema: str, batches: int = 3) -> Dat
     if files < max(batches, 2):
         path = temporary_path(spark, "replay")
         history.write.option("maxRecordsPerFile", math.ceil(history.count() / batches)).parquet(path)
-        files = len(Folder(spark, path).names())
+        files = len(spark.read.schema(schema).parquet(path).inputFiles())
     return read_feed(spark, path, schema, math.ceil(files / batches))
 
 

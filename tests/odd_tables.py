@@ -149,9 +149,8 @@ def odd_tables(seed: int = 7) -> dict[str, list]:
             "passenger-results-3/value-counts\n",
         ]
         result = rng.choice(names) if rng.random() < 0.2 else None
-        return skewed("manual", jobs), moment(), sometimes(rng.randrange(-5, 101)), sometimes(
-            rng.choice(["", "underway"])
-        ), result
+        job_id, patched_at, step = skewed("manual", jobs), moment(), sometimes(rng.randrange(-5, 101))
+        return job_id, patched_at, step, sometimes(rng.choice(["", "underway"])), result
 
     jobs = ["manual", "Manual", "", *(f"job-{number}" for number in range(45))]
     runs = [run() for _ in range(200)]

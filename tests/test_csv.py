@@ -59,9 +59,8 @@ def test_records_that_span_lines_and_file_splits_are_put_together(spark, tmp_pat
         csv.writer(file).writerows(written)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         records = read_csv_records(spark, str(tmp_path)).orderBy("record_no").collect()
-    assert [
-        list(csv.reader(io.StringIO(record.csv_text, newline=""))) for record in records
-    ] == [[row] for row in written]
+    parsed = [list(csv.reader(io.StringIO(record.csv_text, newline=""))) for record in records]
+    assert parsed == [[row] for row in written]
 
 
 def test_a_very_long_quoted_cell_is_kept_whole(tmp_path, store):

@@ -55,15 +55,9 @@ def test_a_failed_job_says_so_and_resumes_under_its_own_number(source, store):
         read_job_results(["first"], store, log)
     run_tracked_profile("second", source, results, log)
     run_tracked_profile("first", source, results, log)
-    assert rows_of(read_job_results(["first", "second"], store, log)) == [
-        (
-            job,
-            100,
-            "finished",
-            results.name(number),
-            *row,
-        ) for number, job in enumerate(["first", "second"], 1) for row in PROFILE
-    ]
+    records = [("first", 100, "finished", results.name(1)), ("second", 100, "finished", results.name(2))]
+    expected = [(*record, *row) for record in records for row in PROFILE]
+    assert rows_of(read_job_results(["first", "second"], store, log)) == expected
 
 
 def test_a_gap_in_the_numbers_is_never_filled(spark, store):

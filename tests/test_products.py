@@ -91,9 +91,8 @@ def test_rectangular_and_square_runs_share_one_log(spark, store):
         (5, 7, 40),
         (4, 4, 170),
     ]
-    assert "".join(
-        path.read_text() for path in files_of(store.collection("matrix-c-dense"))
-    ) == "0,3,0,10,\n6,-5,0,0,\n"
+    dense_files = files_of(store.collection("matrix-c-dense"))
+    assert "".join(path.read_text() for path in dense_files) == "0,3,0,10,\n6,-5,0,0,\n"
     rejected = store.collection("matrix-a").quarantine.read()
     assert rows_of(rejected.select("seq", "verdict")) == [(91, "out_of_range"), (92, "incomplete")]
 

@@ -61,9 +61,8 @@ def test_word_counts(feed, store):
 
 
 def test_a_late_run_counts_on_its_own_day(feed, store):
-    runs, job = feed(
-        "time_ms bigint, n bigint, nodes bigint, elap_sec double"
-    ), jobs.DailyRuns(store.collection("days"))
+    runs = feed("time_ms bigint, n bigint, nodes bigint, elap_sec double")
+    job = jobs.DailyRuns(store.collection("days"))
     runs.deliver((0, 100, 1, 2.0), (10**12, 100, 1, 9.0))
     run(job, runs.stream)
     runs.deliver((86_399_999, 100, 1, 4.0))

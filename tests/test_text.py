@@ -41,9 +41,8 @@ def test_the_ranking_is_written_in_position_order(spark, store):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         store_word_ranking(lines, target)
     assert len(files_of(target)) > 1
-    assert [
-        place for path in files_of(target) for place in pq.read_table(path)["position"].to_pylist()
-    ] == [*range(1, 701)]
+    positions = [place for path in files_of(target) for place in pq.read_table(path)["position"].to_pylist()]
+    assert positions == list(range(1, 701))
 
 
 def test_the_word_matrix_is_stored_with_its_shape_and_labels(spark, store):
