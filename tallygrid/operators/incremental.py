@@ -18,31 +18,26 @@ from tallygrid.operators.matrix import CELL, drop_zeros
 from tallygrid.operators.products import sum_cells, terms
 from tallygrid.operators.profiling import VALUE_COUNTS, field_values, profile
 from tallygrid.session import together
-from tallygrid.sources.collection import Collection, Part
-from tallygrid.sources.merged_table import MergedTable, has_batch
+from tallygrid.sources.collection import Collection, Folding, Part
+from tallygrid.sources.merged_table import MergedTable
 from tallygrid.sources.tables import CELLS
 
 
 class LiveSums:
-    """A result whose one ``value`` column adds up per key, and the input tables that it follows."""
+    """A table of sums per key, and the input tables that it follows."""
 
-    def __init__(self, target: Collection, schema: str, keys: Sequence[str], value: str, inputs: Sequence[MergedTable]):
-        self.target = target
-        self._value = value
-        self._result = MergedTable.of_sums(target, schema, keys, value)
-        self._inputs = inputs
+    def __init__(self, result: MergedTable, inputs: Sequence[MergedTable]):
+        self.target = result.collection
+        self._result, self._inputs = result, inputs
 
     def read(self) -> DataFrame:
         return self._result.read()
 
-    def compact(self) -> None:
-        """Rewrite the stored result as one row per key whose sum is not zero."""
-        self.target.replace(self._result.read())
-
     def before_and_after(self, difference: DataFrame) -> DataFrame:
         """The keys of the difference that the last batch made, with their old and new values."""
-        keys, value = list(self._result.keys), self._value
-        now = self._result.read(within=difference.select(*keys))
+        folding = self._result.folding
+        keys, (value,) = list(folding.keys), folding.folds
+        now = folding.fold(self._result.changes(within=difference.select(*keys)))
         both = difference.withColumnRenamed(value, "change").join(now, keys, "left")
         return both.selectExpr(*keys, f"nvl({value}, 0) - change AS old_{value}", f"nvl({value}, 0) AS new_{value}")
 
@@ -56,8 +51,7 @@ class LiveSums:
             batch = self._inputs[-1].collection.notes.get("batch", -1) + 1
         staged = self.target.stage(difference)
         for table, part in zip([self._result, *self._inputs], [staged, *accepted]):
-            if not has_batch(table.collection, batch):
-                table.commit(part, batch)
+            table.commit(part, batch)
         return self.target.read_staged(staged)
 
 
@@ -84,19 +78,17 @@ class LiveProfile(LiveSums):
         schema = ", ".join([*(f"{quoted(name)} string" for name in (key, *fields)), "_seq bigint"])
         # The first documents have no seq, which sorts below every other inside a struct.
         self._documents = MergedTable.of_latest(target.sibling("documents"), schema, [key], "struct(_seq)")
-        super().__init__(target, VALUE_COUNTS, ["field", "val"], "count", [self._documents])
+        # A value that occurs once is no part of the profile, but is remembered because a write may repeat it.
+        counts = MergedTable.of_sums(target, VALUE_COUNTS, ["field", "val"], "count", shown="count > 1")
+        super().__init__(counts, [self._documents])
 
     def start_from(self, documents: Collection) -> LiveProfile:
         """Count the documents that exist before the first write, unless that has been done."""
         if not self.target.exists():
             stored = self._documents.collection.clone_from(documents, self._documents.schema)
-            self.target.replace(profile(stored.read(), self.fields, min_count=1))
+            self._result.replace(profile(stored.read(), self.fields, min_count=1))
         return self
 
-    def read(self) -> DataFrame:
-        """The current profile. Single values are left out, but stay stored because a later write may repeat them."""
-        return super().read().where("count > 1")
-
     def apply(self, writes: DataFrame, batch: int | None = None) -> DataFrame:
         """Take in the whole-document writes of a batch; return by how much each count changed."""
         key, documents = quoted(self.key), self._documents.collection
@@ -127,9 +119,9 @@ class LiveProduct(LiveSums):
     """
 
     def __init__(self, target: Collection):
-        folds = {"val": "sum(val)", "seq": "max(seq)"}
-        self._a, self._b = (MergedTable(target.sibling(name), f"{CELLS}, seq bigint", CELL, folds) for name in "ab")
-        super().__init__(target, CELLS, CELL, "val", [self._a, self._b])
+        folding = Folding(CELL, {"val": "sum(val)", "seq": "max(seq)"})
+        self._a, self._b = (MergedTable(target.sibling(name), f"{CELLS}, seq bigint", folding) for name in "ab")
+        super().__init__(MergedTable.of_sums(target, CELLS, CELL, "val"), [self._a, self._b])
 
     def apply(self, a_writes: DataFrame, b_writes: DataFrame, batch: int | None = None) -> DataFrame:
         """Take in a batch of usable writes to each operand; return by how much each cell of the product changed."""

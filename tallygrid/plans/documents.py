@@ -21,7 +21,7 @@ def upsert(target: Collection, writes: DataFrame, key: str) -> DataFrame:
         lambda: target.stage(docs.apply_writes(target.read(), parsed, key)),
         lambda: target.quarantine.replace(docs.skipped_writes(parsed)),
     )
-    target.commit(merged)
+    target.commit(merged, **target.notes)
     return target.read()
 
 

@@ -24,6 +24,7 @@ from tallygrid.plans.operands import (
 )
 from tallygrid.session import materialize, materialize_with, shuffle_partitions, together
 from tallygrid.sources.collection import Collection, Store
+from tallygrid.sources.merged_table import compact
 
 log = logging.getLogger(__name__)
 
@@ -165,7 +166,7 @@ def refresh_product(spark: SparkSession, data_dir: str) -> DataFrame:
     live = LiveProduct(Store.scratch(spark).collection("matrix-c"))
     live.apply(a.where(is_earlier), b.where(is_earlier))
     difference = live.apply(a.where(~is_earlier), b.where(~is_earlier))
-    live.compact()
+    compact(live.target)
     return live.before_and_after(difference)
 
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +39,29 @@ class Part:
     figures: Mapping[str, Any] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class Folding:
+    """How a collection that stores changes is read as one row per key.
+
+    ``folds`` gives the SQL aggregate of each other column; folding its own results must change
+    nothing. Folded rows that fail ``alive`` count as deleted. Those that fail ``shown``, and columns
+    that begin with an underscore, are kept for bookkeeping but hidden from readers.
+    """
+
+    keys: Sequence[str]
+    folds: Mapping[str, str]
+    alive: str = "TRUE"
+    shown: str = "TRUE"
+
+    def fold(self, changes: DataFrame) -> DataFrame:
+        folds = [F.expr(fold).alias(name) for name, fold in self.folds.items()]
+        return changes.groupBy(*map(quoted, self.keys)).agg(*folds)
+
+    def view(self, changes: DataFrame) -> DataFrame:
+        hidden = [name for name in self.folds if name.startswith("_")]
+        return self.fold(changes).where(self.alive).where(self.shown).drop(*hidden)
+
+
 @dataclass(frozen=True)
 class Version:
     """One published state of a collection. ``notes`` are facts that must change with the rows."""
@@ -46,6 +69,7 @@ class Version:
     number: int = 0
     parts: Sequence[str] = ()
     schema: Mapping[str, Any] | None = None
+    folding: Mapping[str, Any] | None = None
     notes: Mapping[str, Any] = field(default_factory=dict)
 
 
@@ -77,7 +101,7 @@ class Collection:
         if number == 0:
             return Version(parts=[self.path] if any(self.folder.names()) else [])
         if number != seen.number:
-            seen = self._last_seen = Version(number, **self.folder.read_json(_VERSION_FILE.format(number)))
+            seen = self._last_seen = Version(**self.folder.read_json(_VERSION_FILE.format(number)))
         return seen
 
     @property
@@ -92,7 +116,7 @@ class Collection:
         return [self._resolve(part) for part in self.version().parts]
 
     def unused_parts(self) -> list[str]:
-        """Folders of replaced versions and stopped jobs, for a retention job to remove when all is idle."""
+        """Folders of replaced versions and stopped jobs. They can go once no job is running and no clone needs them."""
         written = {self._resolve(f"_parts/{name}") for name in self.folder.names("_parts")}
         return sorted(written - set(self.locations()))
 
@@ -102,16 +126,16 @@ class Collection:
     def read(self, schema: str | None = None) -> DataFrame:
         """The current rows. With a declared schema, a collection that was never written is empty."""
         version = self.version()
-        if version.parts:
+        if not version.folding:
             return self.read_parts(version.parts, schema or self._schema_of(version))
-        if schema is None:
-            raise FileNotFoundError(f"no collection at {self.path}")
-        return constant_rows(self.spark, [], schema).limit(0)
-
-    def read_parts(self, parts: Sequence[str], schema: StructType | str | None) -> DataFrame:
-        reader = self.spark.read.format(self.format).options(**self.options)
-        if schema is not None:
-            reader = reader.schema(schema)
+        rows = Folding(**version.folding).view(self.read_parts(version.parts, self._schema_of(version)))
+        return rows.to(StructType.fromDDL(schema)) if schema else rows
+
+    def read_parts(self, parts: Sequence[str], schema: StructType | str) -> DataFrame:
+        """The rows of some parts, as they are stored."""
+        if not parts:
+            return constant_rows(self.spark, [], schema).limit(0)
+        reader = self.spark.read.format(self.format).options(**self.options).schema(schema)
         locations = [self._resolve(part) for part in parts]
         # Shard folders are layout, not a column of the rows.
         if any("/_parts/" in location for location in locations):
@@ -139,25 +163,32 @@ class Collection:
         sharded = shards is not None and shards > 1
         if sharded:
             hashed = ", ".join(quoted(name) for name in key or rows.columns)
-            rows = rows.withColumn(_SHARD, F.expr(f"pmod(hash({hashed}), {shards})"))
+            rows = rows.withColumn(_SHARD, F.expr(f"pmod(xxhash64({hashed}), {shards})"))
         rows, values = observed(rows, figures or {})
         writer = rows.write.format(self.format).options(**NO_SUCCESS_MARKER | self.options)
         (writer.partitionBy(_SHARD) if sharded else writer).save(self._resolve(location))
         return Part(location, schema, values())
 
-    def commit(self, part: Part, keep: int | None = 0, **notes: Any) -> None:
-        """Publish ``part`` after the first ``keep`` current parts; ``None`` keeps them all."""
+    def commit(self, part: Part, keep: int | None = 0, folding: Folding | None = None, **notes: Any) -> None:
+        """Publish ``part`` after the first ``keep`` current parts; ``None`` keeps them all.
+
+        Earlier notes describe earlier rows, so they last only as long as some of those are kept.
+        """
         while True:
             current = self.version()
-            kept = list(current.parts[:keep])
+            kept = current.parts[:keep]
+            if kept and current.folding and not folding:
+                raise ValueError(f"{self.path} stores changes by key; plain rows cannot be appended to it")
             schema = _widened(self._schema_of(current), part.schema) if kept else part.schema
-            content = {
-                "parts": [*kept, part.location],
-                "schema": schema.jsonValue(),
-                "notes": {**current.notes, **notes},
-            }
-            if self.folder.publish_json(_VERSION_FILE.format(current.number + 1), content):
-                self._last_seen = Version(current.number + 1, **content)
+            version = Version(
+                number=current.number + 1,
+                parts=[*kept, part.location],
+                schema=schema.jsonValue(),
+                folding=folding and asdict(folding),
+                notes={**current.notes, **notes} if kept else notes,
+            )
+            if self.folder.publish_json(_VERSION_FILE.format(version.number), asdict(version)):
+                self._last_seen = version
                 return
 
     def replace(self, rows: DataFrame, shards: int | None = None, key: Sequence[str] = (), **notes: Any) -> None:
@@ -167,16 +198,21 @@ class Collection:
         self.commit(self.stage(rows), keep=None, **notes)
 
     def clone_from(self, source: Collection, schema: str | None = None) -> Collection:
-        """Make this a copy of ``source`` that shares its files. Later changes leave the source alone."""
-        if source.format != self.format:
-            raise ValueError(f"cannot share {source.format} files with a {self.format} collection")
-        declared = source.read(schema).schema
+        """Make this a copy of ``source``, sharing its files if it can. Later changes leave the source alone."""
+        rows = source.read(schema)
+        if source.format != self.format or source.version().folding:
+            self.replace(rows)
+            return self
         for position, location in enumerate(source.locations()):
-            self.commit(Part(location, declared), keep=position)
+            self.commit(Part(location, rows.schema), keep=position)
         return self
 
     def _schema_of(self, version: Version) -> StructType:
-        return StructType.fromJson(version.schema) if version.schema else self.read_parts(version.parts, None).schema
+        if not version.parts:
+            raise FileNotFoundError(f"no collection at {self.path}")
+        if version.schema:
+            return StructType.fromJson(version.schema)
+        return self.spark.read.load(self.path, self.format, **self.options).schema
 
     def _resolve(self, part: str) -> str:
         return f"{self.path}/{part}" if part.startswith("_parts/") else part

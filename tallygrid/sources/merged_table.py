@@ -6,16 +6,15 @@ instead and folded per key when the table is read; now and then they are folded
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallygrid.functions.sql import quoted
 from tallygrid.operators.skew import lookup_join
-from tallygrid.sources.collection import Collection, Part
+from tallygrid.sources.collection import Collection, Folding, Part
 
 MAX_PARTS = 24
 
@@ -33,65 +32,64 @@ def append_once(collection: Collection, rows: DataFrame, batch: int) -> None:
         limit_parts(collection)
 
 
-def limit_parts(
-    collection: Collection, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows, alive: str = "TRUE"
-) -> None:
-    """Once a collection has too many parts, ``fold`` the recent ones into one.
+def compact(collection: Collection, keep: int = 0) -> None:
+    """Rewrite all parts but the first ``keep`` as one. Deleted keys can go only when no part is kept."""
+    version = collection.version()
+    rows = collection.read_parts(version.parts[keep:], StructType.fromJson(version.schema))
+    folding = version.folding and Folding(**version.folding)
+    if folding:
+        rows = folding.fold(rows).where("TRUE" if keep else folding.alive)
+    collection.commit(collection.stage(rows), keep, folding, **version.notes)
 
-    The oldest part joins in, and rows that are not ``alive`` go, only when the others outweigh it.
-    """
+
+def limit_parts(collection: Collection) -> None:
+    """Compact a collection that has too many parts, sparing the oldest until the others outweigh it."""
     oldest, *recent = collection.version().parts
-    if len(recent) < MAX_PARTS:
-        return
-    rows = collection.read()
-    if sum(map(collection.bytes_in, recent)) >= collection.bytes_in(oldest):
-        collection.replace(fold(rows).where(alive))
-    else:
-        collection.commit(collection.stage(fold(collection.read_parts(recent, rows.schema))), keep=1)
+    if len(recent) >= MAX_PARTS:
+        is_outweighed = sum(map(collection.bytes_in, recent)) >= collection.bytes_in(oldest)
+        compact(collection, keep=0 if is_outweighed else 1)
 
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A collection of changes, read as one row per key.
-
-    ``folds`` gives the SQL aggregate of each other column; folding its own results must change
-    nothing. Folded rows that fail ``alive`` count as deleted.
-    """
+    """The writing side of a collection of changes. Readers need only the collection."""
 
     collection: Collection
     schema: str
-    keys: Sequence[str]
-    folds: Mapping[str, str]
-    alive: str = "TRUE"
+    folding: Folding
 
     @classmethod
-    def of_latest(cls, collection: Collection, schema: str, keys: Sequence[str], order: str, alive: str = "TRUE"):
+    def of_latest(
+        cls, collection: Collection, schema: str, keys: Sequence[str], order: str, alive: str = "TRUE"
+    ) -> MergedTable:
         """A table in which the row with the highest ``order`` replaces the others of its key."""
         others = [name for name in StructType.fromDDL(schema).names if name not in keys]
-        return cls(collection, schema, keys, {name: f"max_by({quoted(name)}, {order})" for name in others}, alive)
+        folds = {name: f"max_by({quoted(name)}, {order})" for name in others}
+        return cls(collection, schema, Folding(keys, folds, alive))
 
     @classmethod
-    def of_sums(cls, collection: Collection, schema: str, keys: Sequence[str], value: str):
+    def of_sums(
+        cls, collection: Collection, schema: str, keys: Sequence[str], value: str, shown: str = "TRUE"
+    ) -> MergedTable:
         """A table in which changes add up and a key whose total is zero is absent."""
-        return cls(collection, schema, keys, {value: f"sum({value})"}, f"{value} != 0")
+        return cls(collection, schema, Folding(keys, {value: f"sum({value})"}, f"{value} != 0", shown))
 
     def changes(self, within: DataFrame | None = None) -> DataFrame:
         """The stored rows, unfolded; only those that match a row of ``within`` on its columns, if given."""
-        rows = self.collection.read(self.schema)
+        rows = self.collection.read_parts(self.collection.version().parts, self.schema)
         return rows if within is None else lookup_join(rows, within, within.columns, "left_semi")
 
     def read(self, within: DataFrame | None = None) -> DataFrame:
-        return self._folded(self.changes(within)).where(self.alive)
+        return self.folding.view(self.changes(within))
+
+    def replace(self, rows: DataFrame) -> None:
+        self.collection.commit(self.collection.stage(rows), folding=self.folding)
 
     def add(self, rows: DataFrame, batch: int) -> None:
-        """Store a batch of changes unless an earlier attempt did."""
-        if not has_batch(self.collection, batch):
-            self.commit(self.collection.stage(rows), batch)
+        """Store a batch of changes, unless an earlier attempt did."""
+        self.commit(self.collection.stage(rows), batch)
 
     def commit(self, part: Part, batch: int) -> None:
-        self.collection.commit(part, keep=None, batch=batch)
-        limit_parts(self.collection, self._folded, self.alive)
-
-    def _folded(self, rows: DataFrame) -> DataFrame:
-        folds = [F.expr(fold).alias(name) for name, fold in self.folds.items()]
-        return rows.groupBy(*map(quoted, self.keys)).agg(*folds)
+        if not has_batch(self.collection, batch):
+            self.collection.commit(part, keep=None, folding=self.folding, batch=batch)
+            limit_parts(self.collection)

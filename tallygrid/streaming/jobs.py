@@ -17,9 +17,9 @@ from tallygrid.functions.sql import quoted
 from tallygrid.operators import documents, jobs, runs, text
 from tallygrid.operators.incremental import LiveProduct, LiveProfile
 from tallygrid.operators.matrix import labelled_union, usable_writes
-from tallygrid.session import checkpoint, compute
+from tallygrid.session import checkpoint
 from tallygrid.sources.collection import Collection
-from tallygrid.sources.merged_table import MergedTable, append_once, has_batch
+from tallygrid.sources.merged_table import MergedTable, append_once
 from tallygrid.streaming import feeds
 
 
@@ -33,13 +33,10 @@ class UpdatedTable:
         self._table = MergedTable.of_latest(target, columns, keys, "2 * _batch + int(_kept)", alive="_kept")
 
     def read(self, within: DataFrame | None = None) -> DataFrame:
-        return self._table.read(within).drop("_batch", "_kept")
+        return self._table.read(within)
 
     def update(self, rows: DataFrame, batch: int, deleted: DataFrame | None = None) -> None:
-        if has_batch(self.target, batch):
-            # A repeated batch must still be computed, or Spark would not save the state that it leads to.
-            compute(rows)
-            return
+        """A repeated batch is computed too, or Spark would not save its state, but is not stored again."""
         changes = rows.selectExpr("*", "TRUE AS _kept")
         if deleted is not None:
             changes = changes.unionByName(deleted.selectExpr("*", "FALSE AS _kept"))

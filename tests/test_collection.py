@@ -38,6 +38,15 @@ def test_a_stopped_write_changes_nothing(spark, store, write):
     assert (rows_of(target.read()), target.notes) == ([(0,), (1,)], {"step": "first"})
 
 
+def test_notes_outlast_an_append_but_not_a_replacement(spark, store):
+    target = store.collection("numbers")
+    target.replace(spark.range(1), last_seq=5)
+    target.append(spark.range(1), batch=1)
+    assert target.notes == {"last_seq": 5, "batch": 1}
+    target.replace(spark.range(1))
+    assert target.notes == {}
+
+
 def test_simultaneous_appends_all_count(spark, store):
     together(spark, *(partial(store.collection("numbers").append, spark.range(n, n + 1, 1, 1)) for n in range(6)))
     assert rows_of(store.collection("numbers").read()) == [(n,) for n in range(6)]
@@ -119,7 +128,20 @@ def test_a_merged_table_skips_repeated_batches_and_compacts(spark, store, monkey
     assert rows_of(table.read(within=spark.range(3).toDF("key"))) == [(1, 11), (2, 1)]
     assert len(table.collection.locations()) == 2
     table.add(spark.range(2, 9000, numPartitions=1).selectExpr("id AS key", "IF(id < 5000, -1L, 0L) AS n"), 4)
-    assert rows_of(table.collection.read()) == [(1, 11)]
+    assert rows_of(table.changes()) == [(1, 11)]
+
+
+def test_any_reader_sees_a_merged_table_folded(spark, store):
+    table = MergedTable.of_latest(store.collection("latest"), "key bigint, val string, _at bigint", ["key"], "_at")
+    table.add(frame(spark, [(1, "old", 0), (2, "kept", 0)], table.schema), 0)
+    table.add(frame(spark, [(1, None, 1)], table.schema), 1)
+    reader = store.collection("latest")
+    assert rows_of(reader.read()) == rows_of(
+        store.collection("clone").clone_from(reader).read()
+    ) == [(1, None), (2, "kept")]
+    assert reader.read("val string, other int").columns == ["val", "other"]
+    with pytest.raises(ValueError, match="stores changes"):
+        reader.append(spark.range(1))
 
 
 def test_constants_keep_their_values(spark):

@@ -171,7 +171,6 @@ def test_a_live_product_deletes_cancelled_cells_and_ignores_repeated_writes(spar
     later = frame(spark, [(9, 1, 2, -1), (-5, 1, 1, 7)], WRITE), frame(spark, [(9, 1, 2, 3)], WRITE)
     assert rows_of(live.before_and_after(live.apply(*later))) == [(1, 1, 2, 0), (1, 2, 2, 3)]
     assert live.apply(*later).isEmpty()
-    live.compact()
     assert rows_of(store.collection("c").read()) == [(1, 2, 3)]
 
 

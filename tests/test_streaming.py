@@ -11,6 +11,7 @@ from itertools import count
 
 import pytest
 
+from tallygrid.sources.collection import Collection
 from tallygrid.sources.merged_table import MergedTable
 from tallygrid.sources.tables import CELLS, SCHEMAS
 from tallygrid.streaming import feeds, jobs
@@ -37,7 +38,7 @@ def feed(spark, tmp_path):
 
 def run(job, *inputs) -> list[tuple]:
     feeds.wait_for(*job.start(*inputs))
-    return rows_of(job.read())
+    return rows_of(Collection(job.target.spark, job.target.path).read())
 
 
 def stop_and_resume(job, *inputs) -> list[tuple]:
