@@ -93,6 +93,7 @@ def latest_documents(parsed: DataFrame) -> DataFrame:
 def load_audit(parsed: DataFrame) -> DataFrame:
     """Per file, how many records were rejected for each reason, replaced by a later one, or loaded."""
     tallies = parsed.groupBy("file_id", "verdict", F.expr("IF(verdict = 'accepted', doc_id, NULL) AS doc_id")).count()
+    # One record per id is loaded, and it lies in the last file that has the id.
     winners = tallies.groupBy("doc_id").agg(F.max("file_id").alias("file_id"), F.expr("least(sum(count), 1) AS count"))
     outcomes = tallies.drop("doc_id").unionByName(
         winners.selectExpr("file_id", "IF(doc_id IS NULL, NULL, 'loaded') AS verdict", "count")

@@ -29,7 +29,8 @@ class Factors:
         found = lookup_join(cells, self.rows.toDF("row_no", "_left"), ["row_no"], "left")
         found = lookup_join(found, self.columns.toDF("col_no", "_right"), ["col_no"], "left", costly=True)
         dot = "aggregate(zip_with(_left, _right, (x, y) -> x * y), 0D, (total, term) -> total + term)"
-        return found.selectExpr(*cells.columns, f"{literal(self.mean)} + nvl({dot}, 0) AS predicted")
+        # Later digits depend only on the order in which Spark added doubles, so they would differ between runs.
+        return found.selectExpr(*cells.columns, f"{literal(self.mean)} + nvl(round({dot}, 6), 0) AS predicted")
 
 
 def factorize(
@@ -68,20 +69,16 @@ def _refit(links: Links, fixed: DataFrame, rank: int, penalty: float) -> DataFra
     written as column arithmetic.
     """
     axes = range(rank)
-    systems = links.gather(
-        fixed,
-        *(
-            f"sum(x{i} * x{j}) + {literal(penalty * (i == j))} AS g{i}_{j}"
-            for i, j in combinations_with_replacement(axes, 2)
-        ),
-        *(f"sum(weight * x{i}) AS g{i}_{rank}" for i in axes),
-    )
+    upper = combinations_with_replacement(axes, 2)
+    left_sides = [f"sum(x{i} * x{j}) + {literal(penalty * (i == j))} AS g{i}_{j}" for i, j in upper]
+    systems = links.gather(fixed, *left_sides, *(f"sum(weight * x{i}) AS g{i}_{rank}" for i in axes))
     for pivot in axes:
-
-        def eliminated(i: int, j: int, pivot: int = pivot) -> str:
-            scaled = f"g{pivot}_{j} / g{pivot}_{pivot}"
-            return scaled if i == pivot else f"g{i}_{j} - g{min(i, pivot)}_{max(i, pivot)} * {scaled}"
-
         remaining = [(i, j) for j in range(pivot + 1, rank + 1) for i in axes if i <= j]
-        systems = systems.selectExpr("idx", *(f"{eliminated(i, j)} AS g{i}_{j}" for i, j in remaining))
+        systems = systems.selectExpr("idx", *(f"{_eliminated(i, j, pivot)} AS g{i}_{j}" for i, j in remaining))
     return systems.toDF("idx", *(f"x{i}" for i in axes))
+
+
+def _eliminated(i: int, j: int, pivot: int) -> str:
+    """Entry ``(i, j)`` after one step of Gauss-Jordan elimination, of which only the upper triangle is kept."""
+    scaled = f"g{pivot}_{j} / g{pivot}_{pivot}"
+    return scaled if i == pivot else f"g{i}_{j} - g{min(i, pivot)}_{max(i, pivot)} * {scaled}"

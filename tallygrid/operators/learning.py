@@ -93,11 +93,9 @@ def fit_classifier(examples: DataFrame, features: Sequence[str], label: str) ->
 
 
 def with_probability(model: PipelineModel, documents: DataFrame) -> DataFrame:
-    """Add the ``probability`` of label 1 under a model from :func:`fit_classifier`."""
-    scored = model.transform(documents)
-    return scored.select(
-        *map(quoted, documents.columns), vector_to_array(F.col("_probabilities"))[1].alias("probability")
-    )
+    """Add the ``probability`` of label 1 under a model from :func:`fit_classifier`, to digits on which reruns agree."""
+    probability = F.round(vector_to_array(F.col("_probabilities"))[1], 6).alias("probability")
+    return model.transform(documents).select(*map(quoted, documents.columns), probability)
 
 
 def unit_rows(cells: DataFrame, n_cols: int) -> DataFrame:

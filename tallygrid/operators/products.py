@@ -146,13 +146,15 @@ def estimate_product(a: DataFrame, b: DataFrame, sample_rows: int = 4000, seed:
         nothing = {"terms": 0, "cells_estimate": 0, "norm_estimate": 0.0}
         return constant_rows(a.sparkSession, [nothing], "terms bigint, cells_estimate bigint, norm_estimate double")
     shares = ", ".join(f"{name} / {literal(total)}" for name, total in totals.items())
-    chances = weights.selectExpr("row_no", f"least(1D, {sample_rows} * greatest({shares})) AS chance")
+    chances = weights.selectExpr("*", f"least(1D, {sample_rows} * greatest({shares})) AS chance")
     drawn = sized(chances.where(uniform_draw(seed, "row_no") < F.col("chance")))
     drawn_rows = lookup_join(a, drawn.select("row_no"), ["row_no"], "left_semi").selectExpr(*CELL, "double(val) AS val")
     cells = terms(sized(drawn_rows), b).groupBy(*CELL).agg(F.expr("sum(val) AS val"))
-    rows = cells.groupBy("row_no").agg(F.expr("count(*) AS cells"), F.expr("sum(val * val) AS mass"))
+    rows = cells.groupBy("row_no").agg(F.expr("count(*) AS cells"), F.expr("sum(val * val) AS squares"))
+    # The drawn rows only have to tell how far terms merge and cancel; the totals themselves are exact.
+    all_terms, all_mass = literal(totals["terms"]), literal(totals["mass"])
     return rows.join(drawn, "row_no").selectExpr(
-        f"{literal(totals['terms'])} AS terms",
-        "bigint(round(sum(cells / chance))) AS cells_estimate",
-        "sqrt(sum(mass / chance)) AS norm_estimate",
+        f"{all_terms} AS terms",
+        f"bigint(round({all_terms} * sum(cells / chance) / sum(terms / chance))) AS cells_estimate",
+        f"sqrt({all_mass} * sum(squares / chance) / sum(mass / chance)) AS norm_estimate",
     )

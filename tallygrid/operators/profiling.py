@@ -33,9 +33,9 @@ def field_values(documents: DataFrame, fields: Sequence[str] | None = None, keep
     unknown = [name for name in fields if name not in documents.columns]
     if unknown:
         raise ValueError(f"unknown fields {unknown}; the documents have {documents.columns}")
-    kept, names = list(map(quoted, keep)), list(map(quoted, fields))
-    as_text = documents.selectExpr(*kept, *(f"string({name}) AS {name}" for name in names))
-    return as_text.unpivot(kept, names, "field", "val")
+    types = dict(documents.dtypes)
+    as_text = [quoted(name) if types[name] == "string" else F.col(quoted(name)).cast("string") for name in fields]
+    return documents.unpivot([quoted(name) for name in keep], as_text, "field", "val")
 
 
 def member_values(documents: DataFrame, body: str = "body") -> DataFrame:

@@ -19,7 +19,7 @@ from tallygrid.sources.tables import SCHEMAS, read_table, table_collection
 
 # The fields take a job from step 1 to this one.
 LAST_FIELD_STEP = 95
-_FIELDS_AT_ONCE = 8
+_FIELDS_AT_ONCE = 16
 
 
 def run_tracked_profile(job_id: str, source: Collection, results: ResultSets, job_log: JobLog) -> None:

@@ -64,10 +64,9 @@ def score_survival(passengers: DataFrame, model_path: str) -> tuple[DataFrame, f
         "passengerid", f"{role} AS role", "int(survived = '1') AS label", *features
     )
     learning.fit_classifier(examples.where("role = 'train'"), list(SURVIVAL_FEATURES), "label").save(model_path)
+    scored = learning.with_probability(PipelineModel.load(model_path), examples)
     scored, figures = checkpoint_with(
-        learning.with_probability(PipelineModel.load(model_path), examples).select(
-            "passengerid", "role", "probability", "label"
-        ),
+        scored.select("passengerid", "role", "probability", "label"),
         error="avg(IF(role = 'holdout', pow(probability - label, 2), NULL))",
     )
     log.info("held-out mean squared error: %s", figures["error"])
@@ -111,7 +110,6 @@ def cluster_product_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the rectangular product in eight clusters by direction; the cluster means are stored."""
     clustering = learning.cluster_rows(product(*rect_operands(spark, data_dir)), RECT_COLUMNS)
     means = [{"cluster_id": cluster_id, "mean": mean} for cluster_id, mean in clustering.means.items()]
-    Store.scratch(spark).collection("cluster-means").replace(
-        constant_rows(spark, means, "cluster_id bigint, mean array<double>")
-    )
+    target = Store.scratch(spark).collection("cluster-means")
+    target.replace(constant_rows(spark, means, "cluster_id bigint, mean array<double>"))
     return clustering.members

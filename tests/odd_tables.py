@@ -68,6 +68,7 @@ CSV_FILES = {
     7: ["PassengerId,Sex"],
     8: ['PassengerId,"Sex', "30,male"],
     9: ["Sex,Fare", "male,1"],
+    11: [",passengerid,${x},val,a`b", "a,40,b,c,d", "a,41,b,c,d"],
     2**40: ["passengerid,remarks", *(f"4,copy {number}" for number in range(20)), '" 4",""""', "01,"],
 }
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tallygrid.operators import documents as docs
+from tallygrid.operators import profiling
 from tallygrid.operators.incremental import LiveProfile
 from tallygrid.plans import documents, profiles
 from tallygrid.sources.collection import Collection
@@ -74,6 +75,11 @@ def test_counts_are_appended_and_an_unknown_field_is_refused(stored, store):
         profiles.append_value_counts(stored, target, "Sex")
 
 
+def test_fields_of_other_types_are_profiled_as_text(spark):
+    mixed = frame(spark, [(7, 7.5, "7"), (7, 7.5, None)], "`a.b` int, share double, val string")
+    assert rows_of(profiling.profile(mixed, min_count=1)) == [("a.b", "7", 2), ("share", "7.5", 2), ("val", "7", 1)]
+
+
 def test_a_refresh_stores_both_result_sets_and_repeating_its_batch_changes_nothing(spark, stored, store):
     live = LiveProfile(store.collection("counts"), "id", ["sex", "cabin.no"]).start_from(stored)
     results, writes = ResultSets(store, "results"), frame(spark, LOG, WRITE)
