@@ -1,37 +1,23 @@
 from __future__ import annotations
 
+import multiprocessing
+
 import pytest
 
-from tallygrid.session import build_session
 from tallygrid.sources.collection import Store
 from tests.odd_tables import odd_tables
+from tests.sessions import local_session, run_queries, without_broadcasts
 from tests.support import data_dir, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "tests",
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
-            "spark.buffer.pageSize": "1m",
-            # The tests are short and many, so quick compilation matters more than fast code.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        },
-    )
-    session.sparkContext.setLogLevel("OFF")
-    return session
+    return local_session()
 
 
 @pytest.fixture(scope="session")
 def unbroadcast(spark):
-    """A session in which no table counts as small, so that operators take the plans meant for large data."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
-    return session
+    return without_broadcasts(spark)
 
 
 @pytest.fixture
@@ -40,10 +26,22 @@ def store(spark, tmp_path):
 
 
 @pytest.fixture(scope="session")
-def datasets(spark, unbroadcast, tmp_path_factory):
-    """``(session, data folder)`` by name: the given tables, tables of odd rows, and empty tables."""
+def datasets(spark, tmp_path_factory):
+    """Data folders by name: the given tables, tables of odd rows, and empty tables."""
     return {
-        "given": (spark, data_dir("sf0.01")),
-        "odd": (unbroadcast, write_tables(tmp_path_factory.mktemp("odd"), odd_tables())),
-        "empty": (spark, write_tables(tmp_path_factory.mktemp("empty"), {})),
+        "given": data_dir("sf0.01"),
+        "odd": write_tables(tmp_path_factory.mktemp("odd"), odd_tables()),
+        "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
     }
+
+
+@pytest.fixture(scope="session", autouse=True)
+def query_runs(request):
+    """The selected whole-query cases, running in a second process while the other tests take their turn."""
+    selected = [item.callspec.params for item in request.session.items if item.get_closest_marker("whole_query")]
+    if not selected:
+        yield None
+        return
+    cases = [(case["dataset"], case["name"]) for case in selected]
+    with multiprocessing.get_context("spawn").Pool(1) as pool:
+        yield pool.apply_async(run_queries, (request.getfixturevalue("datasets"), cases))
