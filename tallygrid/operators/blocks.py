@@ -65,26 +65,26 @@ def block_entries(a: DataFrame, b: DataFrame, grid: Grid) -> DataFrame:
     return labelled_union("side", {"A": replicate_left(a, grid), "B": replicate_right(b, grid)})
 
 
-def _tiles(a: DataFrame, b: DataFrame, grid: Grid) -> DataFrame:
+def tile_counts(a: DataFrame, b: DataFrame, grid: Grid) -> DataFrame:
     """Cells per ``(bi, bj)`` of A and per ``(bj, bk)`` of B, the free coordinate being null."""
     placed = grid.place_left(a).unionByName(grid.place_right(b), allowMissingColumns=True)
     return placed.groupBy(*BLOCK).count()
 
 
-def loads(a: DataFrame, b: DataFrame, grid: Grid) -> DataFrame:
-    """``(bi, bj, bk, a_entries, b_entries)`` per occupied block. Counts are copied along the grid, not cells."""
-    copied = grid.copy_along(_tiles(a, b, grid), "free").selectExpr(
+def loads(tiles: DataFrame, grid: Grid) -> DataFrame:
+    """``(bi, bj, bk, a_entries, b_entries)`` per occupied block, by copying :func:`tile_counts` along the grid."""
+    copied = grid.copy_along(tiles, "free").selectExpr(
         "nvl(bi, free) AS bi", "bj", "nvl(bk, free) AS bk", "nvl2(bi, count, 0) AS of_a", "nvl2(bk, count, 0) AS of_b"
     )
     return copied.groupBy(*BLOCK).agg(F.expr("sum(of_a) AS a_entries"), F.expr("sum(of_b) AS b_entries"))
 
 
-def mean_load(a: DataFrame, b: DataFrame, grid: Grid) -> DataFrame:
-    """One row: the mean entries per occupied block, rounded down; null without entries.
+def mean_load(tiles: DataFrame, grid: Grid) -> DataFrame:
+    """One row, from :func:`tile_counts`: the mean entries per occupied block, rounded down; null without entries.
 
     Within one ``bj``, ``x`` tiles of A and ``y`` tiles of B occupy ``(g + 1) * (x + y) - x * y`` blocks.
     """
-    layers = _tiles(a, b, grid).groupBy("bj")
+    layers = tiles.groupBy("bj")
     counted = layers.agg(F.expr("sum(count) AS cells"), F.expr("count(bi) AS x"), F.expr("count(bk) AS y"))
     return counted.selectExpr(f"({grid.g + 1} * sum(cells)) div sum({grid.g + 1} * (x + y) - x * y) AS grp_cnt_avg")
 

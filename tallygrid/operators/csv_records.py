@@ -92,12 +92,14 @@ def latest_documents(parsed: DataFrame) -> DataFrame:
 
 def load_audit(parsed: DataFrame) -> DataFrame:
     """Per file, how many records were rejected for each reason, replaced by a later one, or loaded."""
-    tallies = parsed.groupBy("file_id", "verdict", F.expr("IF(verdict = 'accepted', doc_id, NULL) AS doc_id")).count()
-    # One record per id is loaded, and it lies in the last file that has the id.
-    winners = tallies.groupBy("doc_id").agg(F.max("file_id").alias("file_id"), F.expr("least(sum(count), 1) AS count"))
-    outcomes = tallies.drop("doc_id").unionByName(
-        winners.selectExpr("file_id", "IF(doc_id IS NULL, NULL, 'loaded') AS verdict", "count")
+    # One aggregation makes two kinds of groups: the records of a file with one verdict, and the
+    # accepted records with one id, of which a single one is loaded, from the last file that has any.
+    roles = "stack(2, verdict, file_id, NULL, IF(verdict = 'accepted', 'loaded', NULL), NULL, doc_id)"
+    groups = (
+        parsed.selectExpr(f"{roles} AS (verdict, of_file, of_id)", "file_id")
+        .groupBy("verdict", "of_file", "of_id")
     )
+    outcomes = groups.agg(F.expr("max(file_id) AS file_id"), F.expr("IF(verdict = 'loaded', 1, count(*)) AS count"))
     per_file = outcomes.groupBy("file_id").agg(
         *(F.expr(f"sum(IF(verdict = '{name}', count, 0)) AS {name}") for name in (*REJECTIONS, "accepted", "loaded"))
     )

@@ -15,7 +15,7 @@ from tallygrid.functions.sql import constant_rows, literal
 from tallygrid.operators.matrix import CELL, SparseMatrix, drop_zeros, labelled_union, transposed
 from tallygrid.operators.ordering import first_per_key, first_rows
 from tallygrid.operators.skew import lookup_join, sized, spread_join, use_all_cores
-from tallygrid.session import materialize, materialize_with
+from tallygrid.session import checkpoint_with, materialize, materialize_with
 
 LONG_ROW_CELLS = 256
 
@@ -95,11 +95,10 @@ def inner_loads(a: DataFrame, b: DataFrame) -> DataFrame:
 
 def costliest_indices(a: DataFrame, b: DataFrame, count: int = 100) -> DataFrame:
     """The inner indices with most terms, each with its share of all terms and the running share."""
-    loads = inner_loads(a, b)
-    top = first_rows(loads, [F.desc("terms"), "inner_no"], count)
-    with_total = top.withColumn("total", loads.selectExpr("sum(double(terms))").scalar())
-    running = "sum(double(terms)) OVER (ORDER BY position) / total AS running_share"
-    return with_total.selectExpr(*top.columns, "terms / total AS share", running)
+    loads, figures = checkpoint_with(inner_loads(a, b), total="sum(double(terms))")
+    total = literal(figures["total"])
+    running = f"sum(double(terms)) OVER (ORDER BY position) / {total} AS running_share"
+    return first_rows(loads, [F.desc("terms"), "inner_no"], count).selectExpr("*", f"terms / {total} AS share", running)
 
 
 def checksums(a: DataFrame, b: DataFrame, stored: DataFrame) -> DataFrame:

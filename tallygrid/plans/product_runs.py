@@ -68,9 +68,8 @@ def _store_product(
     """Replace ``target`` by A times B; return its statistics and the measures of the run."""
     product = multiply(a, b)
     grid = blocks.Grid.for_product(a.n_rows, a.n_cols, b.n_cols, a_stats.cell_count + b_stats.cell_count)
-    c_stats, load = together(
-        target.spark, lambda: store_matrix(product, target), blocks.mean_load(a.cells, b.cells, grid).first
-    )
+    mean_load = blocks.mean_load(blocks.tile_counts(a.cells, b.cells, grid), grid)
+    c_stats, load = together(target.spark, lambda: store_matrix(product, target), mean_load.first)
     for name, stats in zip("ABC", (a_stats, b_stats, c_stats)):
         log.info("%s: %s", name, stats)
     return c_stats, product_figures(a_stats, b_stats, c_stats, grid, square) | load.asDict()

@@ -22,7 +22,7 @@ from tallygrid.plans.operands import (
     square_size,
     stored_cells,
 )
-from tallygrid.session import materialize, materialize_with, shuffle_partitions, together
+from tallygrid.session import checkpoint, materialize, materialize_with, shuffle_partitions, together
 from tallygrid.sources.collection import Collection, Store
 from tallygrid.sources.merged_table import compact
 
@@ -112,8 +112,9 @@ def block_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many entries each block of the square product's grid would get."""
     a, b = square_operands(spark, data_dir)
     grid = _square_grid(a, b)
-    loads = blocks.loads(a, b, grid).selectExpr("*", f"{grid.g}L AS g", f"{grid.size}L AS grp_size")
-    return loads.withColumn("grp_cnt_avg", blocks.mean_load(a, b, grid).scalar())
+    tiles = checkpoint(blocks.tile_counts(a, b, grid))
+    loads = blocks.loads(tiles, grid).selectExpr("*", f"{grid.g}L AS g", f"{grid.size}L AS grp_size")
+    return loads.withColumn("grp_cnt_avg", blocks.mean_load(tiles, grid).scalar())
 
 
 def multiply_blocked(spark: SparkSession, data_dir: str) -> DataFrame:

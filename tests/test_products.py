@@ -79,8 +79,9 @@ def test_the_mean_block_load_equals_that_of_the_copied_entries(spark):
     a, b = cells_of(spark, random_dense(1, (30, 17), 0.05)), cells_of(spark, random_dense(2, (17, 23), 0.05))
     grid = blocks.Grid.for_product(30, 17, 23, 0, g=6)
     sizes = [row[-1] for row in blocks.block_entries(a, b, grid).groupBy(*blocks.BLOCK).count().collect()]
-    assert blocks.mean_load(a, b, grid).first()[0] == sum(sizes) // len(sizes)
-    assert sorted(row.a_entries + row.b_entries for row in blocks.loads(a, b, grid).collect()) == sorted(sizes)
+    tiles = blocks.tile_counts(a, b, grid)
+    assert blocks.mean_load(tiles, grid).first()[0] == sum(sizes) // len(sizes)
+    assert sorted(row.a_entries + row.b_entries for row in blocks.loads(tiles, grid).collect()) == sorted(sizes)
 
 
 def test_rectangular_and_square_runs_share_one_log(spark, store):
