@@ -175,6 +175,14 @@ def test_a_live_product_deletes_cancelled_cells_and_ignores_repeated_writes(spar
     assert rows_of(store.collection("c").read()) == [(1, 2, 3)]
 
 
+def test_chosen_cells_are_right_whichever_of_their_rows_is_long(unbroadcast):
+    dense = np.vstack([random_dense(9, (3, 400), 0.9), random_dense(10, (20, 400), 0.02)])
+    wanted = random_dense(11, (23, 23), 0.7) != 0
+    dots, shared = dense @ dense.T, (dense != 0).astype(int) @ (dense != 0).T
+    found = products.row_dots(cells_of(unbroadcast, dense), cells_of(unbroadcast, wanted))
+    assert rows_of(found) == [(i + 1, k + 1, shared[i, k], dots[i, k]) for i, k in zip(*np.nonzero(wanted * shared))]
+
+
 @pytest.mark.parametrize("min_cosine", [0.5, 0.9])
 def test_no_similar_pair_is_missed_when_long_rows_are_not_paired_up(spark, min_cosine):
     dense = np.vstack([random_dense(5, (3, 60), 0.9), random_dense(6, (40, 60), 0.04)])
