@@ -19,7 +19,7 @@ from tallygrid.operators.products import sum_cells, terms
 from tallygrid.operators.profiling import VALUE_COUNTS, field_values, profile
 from tallygrid.session import together
 from tallygrid.sources.collection import Collection, Folding, Part
-from tallygrid.sources.merged_table import MergedTable
+from tallygrid.sources.merged_table import STREAM_FOLDER, MergedTable
 from tallygrid.sources.tables import CELLS
 
 
@@ -48,6 +48,8 @@ class LiveSums:
         that stopped at any point can therefore simply be applied again.
         """
         if batch is None:
+            if self.target.folder.has(STREAM_FOLDER):
+                raise ValueError(f"a stream numbers the batches of {self.target.path}; send the writes through it")
             batch = self._inputs[-1].collection.notes.get("batch", -1) + 1
         staged = self.target.stage(difference)
         for table, part in zip([self._result, *self._inputs], [staged, *accepted]):

@@ -34,21 +34,8 @@ SWEEP_SIZES = tuple(factor * 10**power for power in range(2, 9) for factor in (1
 
 RUN_LOG = "run-log"
 PRODUCT = "matrix-c"
-_MEASURES = (
-    "a_ct",
-    "b_ct",
-    "c_ct",
-    "a_den",
-    "b_den",
-    "c_den",
-    "d",
-    "rel_den",
-    "a_norm",
-    "b_norm",
-    "c_norm",
-    "ab_norm",
-    "g",
-)
+_DENSITIES = ("a_den", "b_den", "c_den", "d", "rel_den")
+_MEASURES = ("a_ct", "b_ct", "c_ct", *_DENSITIES, "a_norm", "b_norm", "c_norm", "ab_norm", "g")
 
 
 @dataclass(frozen=True)

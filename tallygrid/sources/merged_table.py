@@ -17,6 +17,8 @@ from tallygrid.operators.skew import lookup_join
 from tallygrid.sources.collection import Collection, Folding, Part
 
 MAX_PARTS = 24
+# The checkpoint of the stream that feeds a collection, and so numbers its batches, lies here inside it.
+STREAM_FOLDER = "_stream"
 
 
 def has_batch(collection: Collection, batch: int) -> bool:

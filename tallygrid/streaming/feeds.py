@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallygrid.session import temporary_path
 from tallygrid.sources.collection import Collection
+from tallygrid.sources.merged_table import STREAM_FOLDER
 
 
 def read_feed(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -44,7 +45,9 @@ def start(
     has caught up. Its checkpoint lies inside ``target``, so a restart finds it and repeats at most
     the last batch, which ``store_batch`` recognises by its number.
     """
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{target.path}/_stream")
+    if "batch" in target.notes and not target.folder.has(STREAM_FOLDER):
+        raise ValueError(f"{target.path} already holds batches, which a new stream would mistake for its own")
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{target.path}/{STREAM_FOLDER}")
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return timed.foreachBatch(store_batch).start()
 

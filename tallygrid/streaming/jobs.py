@@ -36,7 +36,7 @@ class UpdatedTable:
         return self._table.read(within)
 
     def update(self, rows: DataFrame, batch: int, deleted: DataFrame | None = None) -> None:
-        """A repeated batch is computed too, or Spark would not save its state, but is not stored again."""
+        """Store a batch. A repeated one is still computed, so that Spark saves its state, but is not published."""
         changes = rows.selectExpr("*", "TRUE AS _kept")
         if deleted is not None:
             changes = changes.unionByName(deleted.selectExpr("*", "FALSE AS _kept"))

@@ -103,6 +103,18 @@ def test_a_product_follows_writes_to_both_operands(feed, store):
     assert stop_and_resume(job, a.stream, b.stream, 2) == [(1, 2, 4)]
 
 
+def test_batches_by_hand_and_from_a_stream_cannot_share_a_table(spark, feed, store):
+    a, b = feed(f"seq bigint, {CELLS}"), feed(f"seq bigint, {CELLS}")
+    writes = frame(spark, [(1, 1, 1, 2)], a.schema)
+    by_hand, streamed = jobs.Product(store.collection("by-hand")), jobs.Product(store.collection("streamed"))
+    by_hand.apply(writes, writes)
+    with pytest.raises(ValueError, match="already holds batches"):
+        by_hand.start(a.stream, b.stream, 1)
+    feeds.wait_for(*streamed.start(a.stream, b.stream, 1))
+    with pytest.raises(ValueError, match="a stream numbers the batches"):
+        streamed.apply(writes, writes)
+
+
 def test_the_board_keeps_the_highest_seq_and_sets_strangers_aside(spark, feed, store):
     records = frame(spark, [("a", 0, 200, "pending", None), ("idle", 0, 100, "pending", None)], SCHEMAS["job_records"])
     patches, job = feed(SCHEMAS["job_patches"]), jobs.ProgressBoard(store.collection("board"))
