@@ -60,19 +60,24 @@ class Folder:
         finally:
             stream.close()
 
+    def write_bytes(self, name: str, content: bytes) -> str:
+        """Write a new small file and return its path."""
+        stream = self._fs.create(self._at(name), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return self._at(name).toString()
+
     def publish_json(self, name: str, content: Any) -> bool:
         """Make a one-line JSON file appear whole; return False if the name is already taken."""
         if self.has(name):
             return False
         parent, _, _ = name.rpartition("/")
-        draft = self._at(f"{parent}/_draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
-        try:
-            stream.write(json.dumps(content).encode() + b"\n")
-        finally:
-            stream.close()
+        draft = f"{parent}/_draft-{uuid.uuid4().hex}"
+        self.write_bytes(draft, json.dumps(content).encode() + b"\n")
         with _PUBLISHING:
-            published = not self.has(name) and self._fs.rename(draft, self._at(name))
+            published = not self.has(name) and self._fs.rename(self._at(draft), self._at(name))
         if not published and not self.has(name):
             raise OSError(f"cannot publish {self.path}/{name}")
         return published
