@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallygrid.llm.arrays import byte_slices, flat_bytes, list_offsets, offsets_of, row_chunks, sized_runs
 from tallygrid.llm.columns import ids_and_texts
 from tallygrid.llm.pair_merging import PairMerger
-from tallygrid.llm.pieces import PieceCache
+from tallygrid.llm.pieces import PieceCache, id_bytes
 from tallygrid.llm.pretokenizer import code_point_classes, piece_bounds
 from tallygrid.llm.workers import ship_library
 
@@ -66,6 +66,21 @@ class BytePairCodec:
 
         return encoded.withColumn("decoded", decoded("ids"))
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """``(doc_id, id_bytes, decoded)``: :meth:`encode` and :meth:`decode` in one worker instead of two.
+
+        ``id_bytes`` holds the ids as little-endian 32-bit integers.
+        """
+        vocabulary = self._vocabulary
+
+        def both_ways(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in row_chunks(batches):
+                ids = vocabulary.value.encode(chunk["text"])
+                packed, decoded = id_bytes(ids), vocabulary.value.decode(ids)
+                yield pa.record_batch({"doc_id": chunk["doc_id"], "id_bytes": packed, "decoded": decoded})
+
+        return ids_and_texts(docs).mapInArrow(both_ways, "doc_id bigint, id_bytes binary, decoded binary")
+
 
 class Vocabulary:
     """The part of a codec that runs in a task. A worker keeps its cache from one task to the next."""

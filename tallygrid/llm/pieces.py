@@ -29,12 +29,17 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder, name)
 
 
-def id_bytes(ids: Column | str) -> Column:
+def id_bytes(ids: pa.ListArray) -> pa.BinaryArray:
+    """Each list of token ids as little-endian 32-bit integers."""
+    return byte_slices(ids.flatten().to_numpy().astype("<i4", copy=False), list_offsets(ids)).cast(pa.binary())
+
+
+def id_bytes_column(ids: Column | str) -> Column:
     """An array of token ids as little-endian 32-bit integers."""
 
     @F.arrow_udf("binary")
     def packed(lists: pa.Array) -> pa.Array:
-        return byte_slices(lists.flatten().to_numpy().astype("<i4", copy=False), list_offsets(lists)).cast(pa.binary())
+        return id_bytes(lists)
 
     return packed(ids)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallygrid.llm import decontamination, pii, quality, sharding, simhash, substrings
 from tallygrid.llm.corpus import TOXIC_FROM, is_held_out, rank_codec, read_corpus_table, toxicity_model
 from tallygrid.llm.library_tokenizer import LibraryTokenizer
-from tallygrid.llm.pieces import id_bytes, tokenizer_file
+from tallygrid.llm.pieces import id_bytes_column, tokenizer_file
 from tallygrid.llm.secret_scan import SecretScanner
 from tallygrid.llm.token_shards import write_token_shards
 from tallygrid.session import temporary_path
@@ -77,12 +77,12 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of byte-level BPE tokens, with digests of the ids and of what they decode to."""
-    codec = rank_codec(spark)
-    return codec.decode(codec.encode(_texts(spark, data_dir))).select(
+    encoded = rank_codec(spark).round_trip(_texts(spark, data_dir))
+    return encoded.selectExpr(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(id_bytes("ids"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "length(id_bytes) div 4 AS n_tokens",
+        "sha2(id_bytes, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
@@ -96,7 +96,7 @@ def wavelet_token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     tokenizer = LibraryTokenizer(tokenizer_file("byte_bpe_50k.json"))
     shards = write_token_shards(_texts(spark, data_dir), temporary_path(spark, "token-shards"), tokenizer, end_id=0)
     return shards.documents().select(
-        "doc_id", "start", F.size("ids").cast("bigint").alias("n_tokens"), F.crc32(id_bytes("ids")).alias("ids_crc32")
+        "doc_id", "start", F.size("ids").cast("bigint").alias("n_tokens"), F.crc32(id_bytes_column("ids")).alias("ids_crc32")
     )
 
 
