@@ -1,58 +1,98 @@
 """Strict parsing of CSV records and JSON objects.
 
-Spark's own readers repair broken quoting and ignore text after a JSON value. A loader has to
-reject both, so these expressions say whether the input was well formed.
+Spark's own readers repair broken quoting, ignore text after a JSON value and rewrite JSON numbers.
+A loader may do none of that, so these expressions say whether the input was well formed and keep its text.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallygrid.functions.sql import let
+
 # Possessive quantifiers keep matching linear and off the stack, however long a cell is.
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_CELL = rf'"{QUOTED_TEXT}"|[^",]*+'
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# In valid JSON: everything up to the next number outside a string, and that number.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([0-9-][0-9.eE+-]*+)'
+_NUMBER_OR_NESTED_MEMBER = r'"\s*+:\s*+[-0-9\[{]'
+
+
+def cell_pattern(bare_quotes: bool) -> str:
+    """One cell of a record. RFC 4180 allows no quote in an unquoted cell; ``bare_quotes`` allows all but a first."""
+    return f'"{QUOTED_TEXT}"|' + ('(?!")[^,]*+' if bare_quotes else '[^",]*+')
 
 
-def raw_cells(record: str) -> Column:
-    """The cells of an RFC 4180 record, still quoted, up to the first flaw in its quoting."""
-    return F.regexp_extract_all(F.expr(f"concat({record}, ',')"), F.lit(rf"\G({_CELL}),"), 1)
+def raw_cells(record: str, bare_quotes: bool = False) -> Column:
+    """The cells of a record, still quoted, up to the first flaw in its quoting."""
+    return F.regexp_extract_all(F.expr(f"concat({record}, ',')"), F.lit(rf"\G({cell_pattern(bare_quotes)}),"), 1)
 
 
 def is_well_quoted(record: str, cells: str) -> Column:
     """Whether the :func:`raw_cells` of a record cover all of it."""
-    return F.expr(f"size({cells}) > 0 AND octet_length(concat_ws(',', {cells})) = octet_length({record})")
+    covered = f"size({cells}) > 0 AND octet_length(concat_ws(',', {cells})) = octet_length({record})"
+    return F.expr(f"{record} IS NOT NULL AND {covered}")
 
 
-def _unquoted(cell: str) -> str:
-    inner = f"substring({cell}, 2, length({cell}) - 2)"
-    return f"""IF(startswith({cell}, '"'), replace({inner}, '""', '"'), {cell})"""
+def unquoted(cell: Column) -> Column:
+    """The text that a raw cell stands for."""
+    inner = F.substring(cell, 2, F.length(cell) - 2)
+    return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
-def unquoted(cell: str) -> Column:
-    """The text that a raw cell stands for."""
-    return F.expr(_unquoted(cell))
+def is_json_object(text: Column) -> Column:
+    return _members(text).isNotNull()
+
+
+def json_object(text: Column) -> Column:
+    """The members of the one JSON object that makes up ``text`` as a map of strings; null for any other text.
 
+    A member that is neither a string nor null is given as its JSON text, without spacing and with every
+    number exactly as it is written. Of members with one name, the last counts.
+    """
+
+    def exact(members: Column) -> Column:
+        return F.when(members.isNotNull() & text.rlike(_NUMBER_OR_NESTED_MEMBER), _unrounded(text)).otherwise(members)
 
-def all_unquoted(cells: str) -> Column:
-    return F.expr(f"transform({cells}, cell -> {_unquoted('cell')})")
+    return let(let(_members(text), exact), _last_per_name)
 
 
-def json_values(text: str) -> Column:
-    """The JSON objects that make up a text, as maps of strings; null if anything else is in it.
+def _members(text: Column) -> Column:
+    """The members as Spark parses them, in their order and with repeated names.
 
-    A member that is neither a string nor null is given as its JSON text.
+    The text is parsed as the first of two elements of an array. The second is named after the text's hash,
+    which the text cannot hold, so the parser reaches it only if the text is exactly one value.
     """
-    bracketed = F.when(F.regexp_like(text, F.lit(r"(?s)\A.*\}[ \t\r\n]*\z")), F.expr(f"concat('[', {text}, ']')"))
-    return F.from_json(bracketed, "array<map<string,string>>", _STRICT_JSON)
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(',{"'), seal, F.lit('":null}]'))
+    return let(
+        F.from_json(sealed, "array<map<string,string>>", _STRICT_JSON),
+        lambda values: F.when((F.size(values) == 2) & F.map_contains_key(F.get(values, 1), seal), F.get(values, 0)),
+    )
+
+
+def _unrounded(text: Column) -> Column:
+    """The members of a valid object, whose numbers pass through the parser as strings between marks."""
+    opening, closing = (F.concat(F.lit(side), F.xxhash64(text).cast("string"), F.lit(side)) for side in "<>")
+    before, after = F.concat(F.lit('"'), opening), F.concat(closing, F.lit('"'))
+    marked = F.regexp_replace(text, F.lit(_NEXT_NUMBER), F.concat(F.lit("$1"), before, F.lit("$2"), after))
+
+    def unmarked(_: Column, value: Column) -> Column:
+        return reduce(F.replace, (before, after, opening, closing), value)
+
+    return F.transform_values(F.from_json(marked, "map<string,string>"), unmarked)
+
+
+def _last_per_name(members: Column) -> Column:
+    names = F.map_keys(members)
+    different = F.array_distinct(names)
 
+    def last(name: Column) -> Column:
+        return F.element_at(F.map_values(members), -F.array_position(F.reverse(names), name).cast("int"))
 
-def only_object(values: str) -> Column:
-    """The single object in :func:`json_values`, or null. Of members with one name, the last counts."""
-    members = f"{values}[0]"
-    names = f"array_distinct(map_keys({members}))"
-    last = f"element_at(map_values({members}), -int(array_position(reverse(map_keys({members})), name)))"
-    without_repeats = f"map_from_arrays({names}, transform({names}, name -> {last}))"
-    return F.expr(f"IF(size({values}) = 1, IF(size({names}) = size({members}), {members}, {without_repeats}), NULL)")
+    without_repeats = F.map_from_arrays(different, F.transform(different, last))
+    return F.when(F.size(different) < F.size(names), without_repeats).otherwise(members)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _PLAIN_TEXT = re.compile(r"[\w ./-]*")
@@ -32,6 +33,15 @@ def literal(value: Any) -> str:
     return f"array({', '.join(literal(item) for item in value)})"
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once.
+
+    Spark computes an expression anew each time that an array function's lambda mentions it, and the
+    optimizer may move a named column's expression there too.
+    """
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def constant_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """A few rows, such as a run record, as a DataFrame that needs no Python worker to compute."""
     fields = StructType.fromDDL(schema).fields

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.functions.parsing import all_unquoted, is_well_quoted, raw_cells, unquoted
+from tallygrid.functions.parsing import is_well_quoted, raw_cells, unquoted
 from tallygrid.functions.sql import literal
 from tallygrid.functions.text import lower_case
+from tallygrid.operators.documents import OTHER_FIELDS
 from tallygrid.operators.ordering import latest_per_key
 from tallygrid.operators.skew import lookup_join, sized, use_all_cores
 
-MAX_FIELDS = 2000
+# Fields beyond this many share the map column OTHER_FIELDS.
+MAX_COLUMNS = 200
 REJECTIONS = ("malformed", "too_long", "no_id")
+IS_REJECTED = "verdict NOT IN ('header', 'accepted')"
 
 # Where a header puts a field: one place, or, if its name repeats, a place for each length of record.
 _PLACES = """
@@ -22,72 +25,89 @@ _PLACES = """
        array(int(array_position(names, field)) - 1),
        aggregate(names, array(-1), (shorter, name) ->
            array_append(shorter, IF(name = field, size(shorter) - 1, element_at(shorter, -1)))))"""
+# The header's names that get no column, each with its place and the distance to its next use, or 0.
+_OTHER_PLACES = """
+    filter(transform(names, (name, place) ->
+               (name, place, array_position(slice(names, place + 2, size(names)), name) AS again)),
+           other -> NOT array_contains({columns}, other.name))"""
 
 
-def file_headers(records: DataFrame) -> DataFrame:
+def file_headers(records: DataFrame, bare_quotes: bool = False) -> DataFrame:
     """``(file_id, header_no, names)``: each file's first record as lower-cased names, null if it is broken."""
     first = records.groupBy("file_id").agg(
         F.expr("min(record_no) AS header_no"), F.expr("min_by(csv_text, record_no) AS header")
     )
-    split = first.withColumn("header", lower_case("header")).withColumn("cells", raw_cells("header"))
-    names = F.when(is_well_quoted("header", "cells"), all_unquoted("cells"))
+    split = first.withColumn("header", lower_case("header")).withColumn("cells", raw_cells("header", bare_quotes))
+    names = F.when(is_well_quoted("header", "cells"), F.transform("cells", unquoted))
     return sized(split.select("file_id", "header_no", names.alias("names")))
 
 
-def header_fields(headers: DataFrame, id_field: str) -> list[str]:
-    """The names that the loadable files use, in the order of their earliest positions."""
+def header_fields(headers: DataFrame, id_field: str, reserved: Sequence[str] = ()) -> list[str]:
+    """Columns for all names that the loadable files use, in the order of their earliest positions.
+
+    The ``MAX_COLUMNS`` names that most files use get their own. If there are more, or if one is
+    ``reserved``, the list ends with ``OTHER_FIELDS``.
+    """
     usable = headers.where(f"array_contains(names, {literal(id_field)})")
-    positions = (
-        usable.selectExpr("posexplode(names) AS (place, name)")
-        .groupBy("name")
-        .agg(F.min("place").alias("place"))
-    )
-    found = positions.orderBy("place", "name").take(MAX_FIELDS + 1)
-    if len(found) > MAX_FIELDS:
-        raise ValueError(f"the headers name more than {MAX_FIELDS} fields; say which ones to load")
-    return [row.name for row in found]
+    uses = usable.selectExpr("posexplode(names) AS (place, name)").groupBy("name")
+    uses = uses.agg(F.min("place").alias("place"), F.count("*").alias("files"))
+    found = uses.orderBy(F.desc("files"), "place", "name").select("place", "name").take(MAX_COLUMNS + 1)
+    columns = [name for _, name in sorted(found[:MAX_COLUMNS]) if name not in (OTHER_FIELDS, *reserved)]
+    return columns if len(columns) == len(found) else [*columns, OTHER_FIELDS]
 
 
-def parse_records(records: DataFrame, headers: DataFrame, id_field: str, fields: Sequence[str] = ()) -> DataFrame:
+def parse_records(
+    records: DataFrame, headers: DataFrame, id_field: str, fields: Sequence[str] = (), bare_quotes: bool = False
+) -> DataFrame:
     """Label every record's cells by its own file's header.
 
     Adds ``doc_id``, a ``doc`` struct of the id field and ``fields``, and a ``verdict``: ``header``,
-    one of :data:`REJECTIONS`, or ``accepted``. A field that the header or a short record lacks is
-    null; of cells under the same name, the last one that the record has counts.
+    ``broken_header``, one of :data:`REJECTIONS`, or ``accepted``. A field that the header or a short
+    record lacks is null; of cells under the same name, the last one that the record has counts.
     """
-    fields = [id_field, *(name for name in fields if name != id_field)]
-    places = f"transform({literal(fields)}, field -> {_PLACES})"
-    layouts = headers.selectExpr("file_id", "header_no", "array_size(names) AS width", f"{places} AS places")
+    columns = [id_field, *(name for name in fields if name not in (id_field, OTHER_FIELDS))]
+    layout = [f"transform({literal(columns)}, field -> {_PLACES}) AS places"]
+    own_places = (f"places[{number}]" for number in range(len(columns)))
+    cells = (F.expr(f"get(cells, get({own}, least(size(cells), size({own}) - 1)))") for own in own_places)
+    values = dict(zip(columns, map(unquoted, cells)))
+    if OTHER_FIELDS in fields:
+        layout.append(f"{_OTHER_PLACES.format(columns=literal(columns))} AS others")
+        values[OTHER_FIELDS] = _other_fields(F.col("others"), F.col("cells"))
+
+    layouts = headers.selectExpr("file_id", "header_no", "array_size(names) AS width", *layout)
     placed = lookup_join(use_all_cores(records, "file_id", "record_no"), layouts, ["file_id"])
     # Filters are not pushed through a generator, so each record is split once however it is used.
-    split = placed.select("*", F.explode(F.array(raw_cells("csv_text"))).alias("cells"))
-    own_places = (f"places[{number}]" for number in range(len(fields)))
-    values = [unquoted(f"get(cells, get({own}, least(size(cells), size({own}) - 1)))") for own in own_places]
+    split = placed.select("*", F.explode(F.array(raw_cells("csv_text", bare_quotes))).alias("cells"))
     labelled = split.withColumns(
         {
-            "doc_id": values[0],
-            "doc": F.struct(*(value.alias(name) for value, name in zip(values, fields))),
+            "doc_id": values[id_field],
+            "doc": F.struct(*(value.alias(name) for name, value in values.items())),
             "sound": is_well_quoted("csv_text", "cells"),
         }
     )
-    verdict = """CASE WHEN record_no = header_no THEN 'header'
+    verdict = """CASE WHEN record_no = header_no THEN nvl2(width, 'header', 'broken_header')
                       WHEN width IS NULL OR NOT sound THEN 'malformed'
                       WHEN size(cells) > width THEN 'too_long'
                       WHEN nvl(doc_id, '') = '' THEN 'no_id'
                       ELSE 'accepted' END AS verdict"""
-    return labelled.selectExpr("file_id", "record_no", "csv_text", "doc_id", "doc", verdict)
+    return labelled.selectExpr(*records.columns, "doc_id", "doc", verdict)
 
 
-def rejected_records(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("verdict").isin(*REJECTIONS)).selectExpr(
-        "file_id", "record_no", "verdict AS reason", "csv_text"
-    )
+def _other_fields(others: Column, cells: Column) -> Column:
+    def counts(other: Column) -> Column:
+        is_last = (other["again"] == 0) | (other["place"] + other["again"] >= F.size(cells))
+        return is_last & (other["place"] < F.size(cells))
+
+    def entry(other: Column) -> Column:
+        return F.struct(other["name"], unquoted(cells[other["place"]]))
+
+    return F.map_from_entries(F.transform(F.filter(others, counts), entry))
 
 
-def latest_documents(parsed: DataFrame) -> DataFrame:
-    """One document per id: the accepted record with the highest ``(file_id, record_no)``, whole."""
-    accepted = parsed.where("verdict = 'accepted'")
-    return latest_per_key(accepted, ["doc_id"], "struct(file_id, record_no)", ["doc"]).select("doc.*")
+def latest_records(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of the accepted record with the highest ``(file_id, record_no)`` for each id."""
+    whole = parsed.where("verdict = 'accepted'").withColumn("whole", F.struct(*columns))
+    return latest_per_key(whole, ["doc_id"], "struct(file_id, record_no)", ["whole"]).select("whole.*")
 
 
 def load_audit(parsed: DataFrame) -> DataFrame:

@@ -8,28 +8,35 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.functions.parsing import json_values, only_object
+from tallygrid.functions.parsing import json_object
 from tallygrid.functions.sql import literal, quoted
 from tallygrid.operators.ordering import latest_per_key, with_preceding
 from tallygrid.operators.skew import lookup_join, sized, use_all_cores
 from tallygrid.session import materialize
 
+# A collection with very many different fields keeps the rarer ones in a map column of this name.
+OTHER_FIELDS = "_other_fields"
+
 _IS_APPLIED = "outcome IN ('created', 'replaced', 'updated')"
 
 
+def as_map(columns: Sequence[str]) -> Column:
+    """The fields in these columns of a document, those inside ``OTHER_FIELDS`` included, as one map of strings."""
+    own = ", ".join(f"{literal(name)}, string({quoted(name)})" for name in columns if name != OTHER_FIELDS)
+    return F.expr(f"map_concat(map({own}), nvl({OTHER_FIELDS}, map()))" if OTHER_FIELDS in columns else f"map({own})")
+
+
 def parse_writes(writes: DataFrame, key: str) -> DataFrame:
     """Add each write's ``body`` as a map, null unless it is a JSON object, and the ``reason`` to skip it, if any."""
     # Filters are not pushed through a generator, so each body is parsed once however it is used.
-    parsed = use_all_cores(writes, "seq").withColumn("_values", json_values("body_json")).select(
-        "*", F.explode(F.array(only_object("_values"))).alias("body")
-    )
+    parsed = use_all_cores(writes, "seq").withColumn("body", F.explode(F.array(json_object(F.col("body_json")))))
     reason = f"""CASE WHEN nvl({quoted(key)}, '') = '' THEN 'no_id'
                       WHEN body IS NULL THEN 'not_an_object'
                       WHEN nvl(op, '') NOT IN ('index', 'update') THEN 'unknown_op' END"""
-    return parsed.drop("_values").withColumn("reason", F.expr(reason))
+    return parsed.withColumn("reason", F.expr(reason))
 
 
 def skipped_writes(parsed: DataFrame) -> DataFrame:
@@ -61,17 +68,18 @@ def net_writes(parsed: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
 
 def apply_writes(documents: DataFrame, parsed: DataFrame, key: str) -> DataFrame:
     """The documents after the writes. An update to a document that does not exist by then is lost."""
-    fields = [name for name in documents.columns if name != key]
+    fields = [name for name in documents.columns if name not in (key, OTHER_FIELDS)]
+    unchanged = [quoted(name) for name in documents.columns if name not in fields]
     # At a known size, a small batch is broadcast and the stored documents are not shuffled.
     net = materialize(net_writes(parsed, key, fields))
     patched = (
         documents.alias("stored")
         .join(net.alias("net"), [key], "left")
         .where("net.is_whole IS NOT TRUE")
-        .selectExpr(quoted(key), *(f"nvl(net.{name}, stored.{name}) AS {name}" for name in map(quoted, fields)))
+        .selectExpr(*unchanged, *(f"nvl(net.{name}, stored.{name}) AS {name}" for name in map(quoted, fields)))
     )
     whole = net.where("is_whole").drop("is_whole", "last_seq")
-    return patched.unionByName(whole).select(*map(quoted, documents.columns))
+    return patched.unionByName(whole, allowMissingColumns=True).select(*map(quoted, documents.columns))
 
 
 def outcomes(documents: DataFrame, parsed: DataFrame, key: str) -> DataFrame:

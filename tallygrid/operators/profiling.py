@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallygrid.functions.numbers import uniform_draw
 from tallygrid.functions.sql import constant_rows, literal, quoted
 from tallygrid.functions.text import lower_case, tidy_spaces
+from tallygrid.operators.documents import OTHER_FIELDS, as_map
 from tallygrid.operators.ordering import first_per_key, first_rows
 from tallygrid.operators.skew import by_task_group, lookup_join, sized, use_all_cores
 from tallygrid.session import materialize
@@ -33,6 +34,8 @@ def field_values(documents: DataFrame, fields: Sequence[str] | None = None, keep
     unknown = [name for name in fields if name not in documents.columns]
     if unknown:
         raise ValueError(f"unknown fields {unknown}; the documents have {documents.columns}")
+    if OTHER_FIELDS in fields:
+        return documents.select(*map(quoted, keep), F.explode(as_map(fields)).alias("field", "val"))
     types = dict(documents.dtypes)
     as_text = [quoted(name) if types[name] == "string" else F.col(quoted(name)).cast("string") for name in fields]
     return documents.unpivot([quoted(name) for name in keep], as_text, "field", "val")
@@ -137,13 +140,20 @@ def profile_segments(documents: DataFrame, segment: str) -> DataFrame:
     )
 
 
+def _short_code(field: str) -> str:
+    """SQL for a value's bytes or, beyond 32 of them, for its SHA-256 with one byte more than any short value has."""
+    text = f"string({quoted(field)})"
+    return f"IF(octet_length({text}) > 32, concat(X'00', unhex(sha2({text}, 256))), binary({text}))"
+
+
 def dependencies(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
     """For each ordered pair of fields, the share of documents in which the first one's value predicts the second's.
 
-    Each unordered pair of columns is counted once and then read in both directions.
+    Each unordered pair of columns is counted once and then read in both directions. A value travels in
+    every pair of its field, so a long one is first replaced by a short code.
     """
     numbers = range(len(fields))
-    values = use_all_cores(documents.selectExpr(*(f"string({quoted(name)}) AS _{n}" for n, name in enumerate(fields))))
+    values = use_all_cores(documents.selectExpr(*(f"{_short_code(name)} AS _{n}" for n, name in enumerate(fields))))
     pairs = ", ".join(f"({a} AS a, {b} AS b, _{a} AS a_val, _{b} AS b_val)" for a, b in combinations(numbers, 2))
     together = (
         values.selectExpr(f"inline(array({pairs}))")

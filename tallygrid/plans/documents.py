@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallygrid.functions.sql import quoted
 from tallygrid.operators import documents as docs
-from tallygrid.session import together
-from tallygrid.sources.collection import Collection, Store
+from tallygrid.operators.skew import lookup_join
+from tallygrid.session import materialize, together
+from tallygrid.sources.collection import Collection, Part, Store
 from tallygrid.sources.tables import PASSENGER_KEY, SCHEMAS, read_table, table_collection
 
 
@@ -26,30 +29,46 @@ def upsert(target: Collection, writes: DataFrame, key: str) -> DataFrame:
 
 
 def replay(target: Collection, writes: DataFrame, key: str) -> DataFrame:
-    """Apply the part of a write log that ``target`` has not seen and return the documents as stored.
+    """Apply the writes of a log that ``target`` has not seen and return the documents as stored.
 
-    The last ``seq`` is committed with the documents, and likewise with the quarantine, so a restart
-    goes on from there without applying or quarantining a write twice.
+    A write that comes late is applied unless a later write to its document already was; then it is
+    quarantined as ``late``. The last ``seq`` and the list of seen writes are committed with the documents,
+    so a restart goes on from there without applying or quarantining a write twice.
     """
-    last_seq = writes.selectExpr("max(seq)").first()[0]
-    applied = target.notes.get("last_seq")
-    if last_seq is None or (applied is not None and last_seq <= applied):
+    notes, journal, quarantine = target.notes, target.sibling("seen"), target.quarantine
+    entries = writes.select("seq", quoted(key))
+    seen = journal.read_parts(notes.get("seen", []), entries.schema.toDDL())
+    in_order, late = _unseen(writes, seen, key) if "seen" in notes else (writes, writes.limit(0))
+    last_seq = in_order.union(late).selectExpr("max(seq)").first()[0]
+    if last_seq is None:
         return target.read()
-    stored, quarantine, unseen = target.read(), target.quarantine, _unseen(writes, target)
+    stored = target.read()
 
-    def set_aside() -> None:
-        quarantine.append(_unseen(docs.unapplied_writes(stored, unseen, key), quarantine), last_seq=last_seq)
+    def set_aside() -> Part:
+        unapplied = docs.unapplied_writes(stored, in_order, key)
+        return quarantine.stage(unapplied.unionByName(late.selectExpr("*", "'late' AS reason")))
 
-    merged, _ = together(
-        target.spark, lambda: target.stage(docs.apply_writes(stored, docs.parse_writes(unseen, key), key)), set_aside
+    merged, rejected, all_seen = together(
+        target.spark,
+        lambda: target.stage(docs.apply_writes(stored, docs.parse_writes(in_order, key), key)),
+        set_aside,
+        lambda: journal.stage(seen.union(entries).distinct()),
     )
-    target.commit(merged, last_seq=last_seq)
+    # What a stopped replay quarantined is replaced, since its writes still count as unseen.
+    number = notes.get("replays", 0) + 1
+    quarantine.commit(rejected, keep=-1 if quarantine.notes.get("replays") == number else None, replays=number)
+    last_seq = max(last_seq, notes.get("last_seq", last_seq))
+    target.commit(merged, replays=number, last_seq=last_seq, seen=[all_seen.location])
+    journal.commit(all_seen)
     return target.read()
 
 
-def _unseen(writes: DataFrame, collection: Collection) -> DataFrame:
-    seen = collection.notes.get("last_seq")
-    return writes if seen is None else writes.where(f"seq > {seen}")
+def _unseen(writes: DataFrame, seen: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The writes that are not among ``seen``: those that can still be applied in order, and those that cannot."""
+    reached = seen.groupBy(quoted(key)).agg(F.max("seq").alias("_reached"))
+    unseen = materialize(lookup_join(writes.join(seen, "seq", "left_anti"), reached, [key], "left", costly=True))
+    is_late = F.expr("nvl(seq < _reached, FALSE)")
+    return unseen.where(~is_late).drop("_reached"), unseen.where(is_late).drop("_reached")
 
 
 def _stored_passengers(spark: SparkSession, data_dir: str) -> Collection:

@@ -1,51 +1,121 @@
-"""Jobs that load CSV files into collections, copy collections and export them as bulk files."""
+"""Jobs that load CSV and bulk files into collections, copy collections and export them as bulk files."""
 
 from __future__ import annotations
 
+import logging
+import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallygrid.operators import csv_records, profiling
 from tallygrid.operators.matrix import valid_cells
-from tallygrid.session import together
-from tallygrid.sources.bulk import cell_pairs, document_pairs, read_bulk, write_bulk
-from tallygrid.sources.collection import Collection, Store
-from tallygrid.sources.csv_files import read_csv_records
+from tallygrid.operators.skew import lookup_join, sized
+from tallygrid.session import materialize, materialize_with, observed, together
+from tallygrid.sources.bulk import cell_pairs, document_pairs, read_bulk, read_bulk_folder, write_bulk
+from tallygrid.sources.collection import Collection, Part, Store
+from tallygrid.sources.csv_files import RECORD, CsvFiles, read_csv_files
 from tallygrid.sources.tables import PASSENGER_FIELDS, PASSENGER_KEY, SCHEMAS, read_table, table_collection
 
+log = logging.getLogger(__name__)
 
-def load_csv_records(
-    records: DataFrame,
+BULK_DOCUMENTS = "doc_id string, body string, doc_version bigint"
+BULK_QUARANTINE = "bulk-rejected"
+
+
+def load_csv(
+    files: CsvFiles,
     target: Collection,
     id_field: str,
     fields: Sequence[str] | None = None,
     shards: int = 1,
+    origin: str | None = None,
     **notes: str,
 ) -> DataFrame:
-    """Replace ``target`` by the documents in CSV records and return them as stored.
+    """Replace ``target`` by the documents in CSV files and return them as stored.
 
-    ``fields`` defaults to every name in the headers. Rejected records replace the target's quarantine.
+    ``fields`` defaults to every name in the headers. A column named ``origin``, if wanted, tells each
+    document's file and record. Every line of a rejected record goes to the target's quarantine, and the
+    note ``lines`` counts all lines as ``header``, ``loaded``, ``replaced`` or ``quarantined``.
     """
-    id_field = id_field.lower()
-    headers = csv_records.file_headers(records)
+    id_field, origins = id_field.lower(), [origin] if origin else []
+    headers = csv_records.file_headers(files.records, files.bare_quotes)
     if fields is None:
-        fields = csv_records.header_fields(headers, id_field)
-    parsed = csv_records.parse_records(records, headers, id_field, fields)
-    documents, _ = together(
-        records.sparkSession,
-        lambda: target.stage(csv_records.latest_documents(parsed), shards, [id_field]),
-        lambda: target.quarantine.replace(
-            csv_records.rejected_records(csv_records.parse_records(records, headers, id_field))
-        ),
+        fields = csv_records.header_fields(headers, id_field, reserved=origins)
+    parsed, lines = materialize_with(
+        csv_records.parse_records(files.records, headers, id_field, fields, files.bare_quotes).drop("csv_text"),
+        header="nvl(sum(IF(verdict = 'header', line_count, 0)), 0)",
+        accepted="nvl(sum(IF(verdict = 'accepted', line_count, 0)), 0)",
     )
-    target.commit(documents, **notes)
+    latest = csv_records.latest_records(parsed, [*RECORD, "line_count", "doc"])
+    latest, loaded = observed(latest, {"loaded": "nvl(sum(line_count), 0)"})
+    documents = latest.select("doc.*", *(F.struct(*RECORD).alias(name) for name in origins))
+
+    def set_aside() -> Part:
+        reasons = sized(parsed.where(csv_records.IS_REJECTED).selectExpr(*RECORD, "verdict AS reason"))
+        return target.quarantine.stage(lookup_join(files.lines, reasons, RECORD), figures={"quarantined": "count(*)"})
+
+    stored, rejected = together(target.spark, lambda: target.stage(documents, shards, [id_field]), set_aside)
+    lines |= loaded() | rejected.figures
+    lines["replaced"] = lines.pop("accepted") - lines["loaded"]
+    log.info("lines read into %s: %s", target.path, lines)
+    target.quarantine.commit(rejected)
+    target.commit(stored, lines=lines, **notes)
     return target.read()
 
 
-def load_csv_folder(folder: str, target: Collection, id_field: str, shards: int = 1) -> DataFrame:
-    """Replace ``target`` by the documents in a folder of headed CSV files."""
-    return load_csv_records(read_csv_records(target.spark, folder), target, id_field, shards=shards)
+def load_csv_folder(
+    folder: str,
+    target: Collection,
+    id_field: str,
+    shards: int = 1,
+    bare_quotes: bool = False,
+    origin: str | None = None,
+) -> DataFrame:
+    """Replace ``target`` by the documents in a folder of headed CSV files of any size.
+
+    With ``bare_quotes``, a quote inside an unquoted cell is an ordinary character instead of a flaw.
+    """
+    return load_csv(read_csv_files(target.spark, folder, bare_quotes), target, id_field, shards=shards, origin=origin)
+
+
+def load_bulk_folder(folder: str, store: Store) -> dict[str, int]:
+    """Store the documents of bulk files in the collections that their actions name; return each one's size.
+
+    Files apply in name order. A document keeps its last body, and its version counts its accepted writes,
+    those of earlier loads included. Rejected pairs are appended to the collection ``bulk-rejected``.
+    One Spark job writes all collections; each is then published on its own.
+    """
+    pairs = materialize(read_bulk_folder(store.spark, folder))
+    accepted = pairs.where("reason IS NULL").selectExpr(
+        "collection", "doc_id", "body", "1L AS doc_version", "struct(file_id, line_no) AS place"
+    )
+    names = sorted(row.collection for row in accepted.select("collection").distinct().collect())
+    earlier = [_stored_bulk_documents(store, name) for name in names if store.collection(name).exists()]
+    writes = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), earlier, accepted)
+    documents = writes.groupBy("collection", "doc_id").agg(
+        F.expr("max_by(body, struct(place)) AS body"), F.expr("sum(doc_version) AS doc_version")
+    )
+
+    written = store.collection(f"_loads/{uuid.uuid4().hex}").path
+    numbered = documents.withColumn("collection", F.array_position(F.lit(names).cast("array<string>"), documents[0]))
+    numbered.write.partitionBy("collection").parquet(written)
+    sizes = dict(store.spark.read.schema(numbered.schema).parquet(written).groupBy("collection").count().collect())
+    store.collection(BULK_QUARANTINE).append(pairs.where("reason IS NOT NULL").drop("collection", "doc_id"))
+    for number, name in enumerate(names, 1):
+        store.collection(name).commit(Part(f"{written}/collection={number}", StructType.fromDDL(BULK_DOCUMENTS)))
+        log.info("%s holds %d documents", name, sizes[number])
+    return {name: sizes[number] for number, name in enumerate(names, 1)}
+
+
+def _stored_bulk_documents(store: Store, name: str) -> DataFrame:
+    documents = store.collection(name).read()
+    if documents.columns != StructType.fromDDL(BULK_DOCUMENTS).names:
+        raise ValueError(f"the collection {name} was not filled from bulk files and would be overwritten")
+    return documents.withColumn("collection", F.lit(name))
 
 
 def load_then_profile(
@@ -56,7 +126,7 @@ def load_then_profile(
     A restart with the same ``load_id`` skips the steps that have finished.
     """
     if documents.notes.get("load_id") != load_id:
-        load_csv_records(records, documents, id_field, load_id=load_id)
+        load_csv(CsvFiles.of_records(records), documents, id_field, load_id=load_id)
     if counts.notes.get("load_id") != load_id:
         counts.replace(profiling.profile(documents.read()), load_id=load_id)
     return profiling.top_values(counts.read())
@@ -88,7 +158,8 @@ def export_cells(cells: DataFrame, target: Collection, index: str, doc_type: str
 def load_passenger_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The passenger documents in the CSV files, as read back from a freshly replaced collection."""
     target = Store.scratch(spark).collection("passengers/passenger")
-    return load_csv_records(read_table(spark, data_dir, "passenger_csv"), target, PASSENGER_KEY, PASSENGER_FIELDS)
+    files = CsvFiles.of_records(read_table(spark, data_dir, "passenger_csv"))
+    return load_csv(files, target, PASSENGER_KEY, PASSENGER_FIELDS)
 
 
 def load_and_profile(spark: SparkSession, data_dir: str) -> DataFrame:

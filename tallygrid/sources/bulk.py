@@ -4,28 +4,42 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.functions.labels import cell_id
+from tallygrid.functions.parsing import is_json_object
 from tallygrid.functions.sql import quoted
+from tallygrid.operators.documents import OTHER_FIELDS, as_map
 from tallygrid.operators.skew import use_all_cores
 from tallygrid.sources.collection import Collection
+from tallygrid.sources.text_files import read_numbered_lines
 
 # The most documents that one bulk request carries.
 DOCUMENTS_PER_FILE = 5001
 
+_ACTION = "index struct<_index: string, _type: string, _id: string>"
+# An address becomes a path in the store, so it may neither leave the store nor name a hidden folder.
+_NAME = r"[\p{L}\p{N}][\p{L}\p{N}_.+-]{0,60}"
+
 
 def _action_line(index: str, doc_type: str, id_json: Column) -> Column:
     opening = f'{{"index":{{"_index":{json.dumps(index)},"_type":{json.dumps(doc_type)},"_id":'
     return F.concat(F.lit(opening), id_json, F.lit("}}")).alias("action_line")
 
 
+def index_action(index: str, doc_type: str, key: str) -> Column:
+    """The ``action_line`` that stores a document under the value of the column ``key``."""
+    return _action_line(index, doc_type, F.expr(f"btrim(to_json(array(string({quoted(key)}))), '[]')"))
+
+
 def document_pairs(documents: DataFrame, index: str, doc_type: str, key: str) -> DataFrame:
     """``(action_line, body_line)`` per document, addressed by its key. Null fields are left out."""
-    id_json = F.expr(f"btrim(to_json(array(string({quoted(key)}))), '[]')")
-    body = F.to_json(F.struct(*map(quoted, documents.columns)), {"ignoreNullFields": "true"})
-    return use_all_cores(documents).select(_action_line(index, doc_type, id_json), body.alias("body_line"))
+    if OTHER_FIELDS in documents.columns:
+        body = F.to_json(F.map_filter(as_map(documents.columns), lambda _, value: value.isNotNull()))
+    else:
+        body = F.to_json(F.struct(*map(quoted, documents.columns)), {"ignoreNullFields": "true"})
+    return use_all_cores(documents).select(index_action(index, doc_type, key), body.alias("body_line"))
 
 
 def cell_pairs(cells: DataFrame, index: str, doc_type: str) -> DataFrame:
@@ -55,3 +69,27 @@ def read_bulk(source: Collection) -> DataFrame:
     return pairs.select(
         F.when(is_plain, plain_id).otherwise(F.get_json_object(action, "$.index._id")).alias("doc_id"), "*"
     )
+
+
+def read_bulk_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``(file_id, line_no, action_line, body, collection, doc_id, reason)`` per pair of lines, from files of any size.
+
+    ``line_no`` is that of the action. ``reason`` says why a pair cannot be loaded and is null for the others.
+    """
+    lines = read_numbered_lines(spark, folder)
+    pairs = lines.groupBy("file_id", F.expr("line_no - 1 + line_no % 2 AS action_no")).agg(
+        F.expr("max(IF(line_no % 2 = 1, text, NULL)) AS action_line"),
+        F.expr("max(IF(line_no % 2 = 0, text, NULL)) AS body"),
+    )
+    action = F.when(is_json_object(F.col("action_line")), F.from_json("action_line", _ACTION)["index"])
+    addressed = pairs.withColumn("action", F.explode(F.array(action))).withColumns(
+        {"collection": F.expr("concat(action._index, '/', action._type)"), "doc_id": F.col("action._id")}
+    )
+    reason = (
+        F.when(F.col("action").isNull(), "unknown_action")
+        .when(~F.coalesce(F.col("collection").rlike(rf"\A{_NAME}/{_NAME}\z"), F.lit(False)), "bad_address")
+        .when(F.expr("nvl(doc_id, '') = ''"), "no_id")
+        .when(~is_json_object(F.col("body")), "not_an_object")
+    )
+    columns = ("file_id", F.col("action_no").alias("line_no"), "action_line", "body", "collection", "doc_id")
+    return addressed.select(*columns, reason.alias("reason"))

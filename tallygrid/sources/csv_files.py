@@ -8,13 +8,19 @@ regardless. Running sums over those effects find the record boundaries.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygrid.functions.parsing import QUOTED_TEXT
-from tallygrid.operators.ordering import with_preceding
+from tallygrid.functions.parsing import QUOTED_TEXT, cell_pattern
 from tallygrid.operators.skew import lookup_join
 from tallygrid.session import materialize, materialize_with
+from tallygrid.sources.text_files import read_numbered_lines, with_earlier_lines
+
+RECORD = ["file_id", "record_no"]
+# A record becomes one row, which a task must hold several times over.
+MAX_RECORD_BYTES = 2**27
 
 # Only a quote at the start of a cell opens one, so a stray quote spoils its own record and no other.
 _TO_OPEN_CELL = rf'(?:(?:"{QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{QUOTED_TEXT}\z'
@@ -22,64 +28,87 @@ _OPEN_FROM_OUTSIDE = rf"\A{_TO_OPEN_CELL}"
 _OPEN_FROM_INSIDE = rf'\A{QUOTED_TEXT}(?:\z|"[^,]*+,{_TO_OPEN_CELL})'
 
 
-def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file_id, record_no, csv_text)`` for every record of the CSV files in a folder.
+@dataclass(frozen=True)
+class CsvFiles:
+    """``records(file_id, record_no, line_count, csv_text)`` and their ``lines(file_id, record_no, line_no, text)``.
 
-    ``file_id`` is the file's path, so files count as later in name order, and ``record_no`` is the
-    line on which the record starts. Lines end in LF or CRLF. If a file breaks off inside a quoted
-    cell, the broken record is given by its first line.
+    ``file_id`` is the file's path, so files count as later in name order, and ``record_no`` is the line on
+    which a record starts. ``csv_text`` is null for a record of several lines that cannot be loaded.
     """
-    lines, figures = materialize_with(_numbered_lines(spark, folder), spanning="count_if(open_from_outside)")
-    records = _joined_lines(lines) if figures["spanning"] else lines.withColumnRenamed("line_no", "record_no")
-    return records.select("file_id", "record_no", F.regexp_replace("text", r"\r\z", "").alias("csv_text"))
 
+    records: DataFrame
+    lines: DataFrame
+    bare_quotes: bool = False
 
-def _scan(lines: DataFrame, order: str, **aggregates: tuple[str, str]) -> DataFrame:
-    return with_preceding(lines, ["file_id"], order, F.col("split"), **aggregates)
+    @classmethod
+    def of_records(cls, records: DataFrame, bare_quotes: bool = False) -> CsvFiles:
+        """Files that are already cut into ``(file_id, record_no, csv_text)``. Each record counts as one line."""
+        lines = records.selectExpr(*RECORD, "record_no AS line_no", "csv_text AS text")
+        return cls(records.selectExpr(*RECORD, "1L AS line_count", "csv_text"), lines, bare_quotes)
 
 
-def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    lines = spark.read.text(folder, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("text"),
-        F.col("value").rlike(_OPEN_FROM_OUTSIDE).alias("open_from_outside"),
-        F.col("value").rlike(_OPEN_FROM_INSIDE).alias("open_from_inside"),
-    )
-    flip = "int(open_from_outside AND NOT open_from_inside)"
-    counted = _scan(lines, "place", line_no=("sum", "1L"), flips=("sum", flip))
-    return (
-        counted.withColumns({"line_no": F.expr("nvl(line_no, 0) + 1"), "flips": F.expr("nvl(flips, 0)")})
-        .drop("place")
+def read_csv_files(
+    spark: SparkSession, folder: str, bare_quotes: bool = False, max_record_bytes: int = MAX_RECORD_BYTES
+) -> CsvFiles:
+    """Every line of the CSV files in a folder, each in exactly one record.
+
+    A record of several lines is judged line by line first. Its lines are put together only if its quoting
+    is sound and it has at most ``max_record_bytes``, so a quote left open never gathers a file into one row.
+    """
+    text = F.col("text")
+    effects = {"open_from_outside": text.rlike(_OPEN_FROM_OUTSIDE), "open_from_inside": text.rlike(_OPEN_FROM_INSIDE)}
+    lines = read_numbered_lines(spark, folder).withColumns(effects)
+    lines, figures = materialize_with(lines, opening="count_if(open_from_outside)")
+    if not figures["opening"]:
+        return _one_line_records(lines, bare_quotes)
+
+    states = materialize(_with_quote_states(lines))
+    single = _one_line_records(states.where("NOT continues AND NOT left_open"), bare_quotes)
+    spanning = with_earlier_lines(states.where("continues OR left_open"), start=("max", "IF(continues, NULL, line_no)"))
+    spanning = materialize(spanning.selectExpr("*", "IF(continues, start, line_no) AS record_no"))
+    return CsvFiles(
+        single.records.unionByName(_joined_records(spanning, bare_quotes, max_record_bytes)),
+        single.lines.unionByName(spanning.select(single.lines.columns)),
+        bare_quotes,
     )
 
 
-def _joined_lines(lines: DataFrame) -> DataFrame:
-    """Put together the records that span several lines."""
+def _one_line_records(lines: DataFrame, bare_quotes: bool) -> CsvFiles:
+    return CsvFiles.of_records(lines.selectExpr("file_id", "line_no AS record_no", "text AS csv_text"), bare_quotes)
+
+
+def _with_quote_states(lines: DataFrame) -> DataFrame:
+    """Say whether each line ``continues`` a quoted cell and whether it ends with one ``left_open``."""
+    flipped = with_earlier_lines(lines, flips=("sum", "int(open_from_outside AND NOT open_from_inside)"))
+    flipped = flipped.withColumn("flips", F.expr("nvl(flips, 0)"))
     # The state before a line is the last one that was set, flipped as often as lines have flipped it since.
     setting = "struct(line_no, int(open_from_outside) - flips AS base)"
     sets_state = f"IF(open_from_outside = open_from_inside, {setting}, NULL)"
     begins_inside = "(nvl(last_set.base, 0) + flips) % 2 = 1"
-    states = materialize(
-        _scan(lines, "line_no", last_set=("max", sets_state)).selectExpr(
-            "file_id",
-            "split",
-            "line_no",
-            "text",
-            f"{begins_inside} AS continues",
-            f"IF({begins_inside}, open_from_inside, open_from_outside) AS left_open",
-        )
+    return with_earlier_lines(flipped, last_set=("max", sets_state)).selectExpr(
+        "file_id",
+        "split",
+        "line_no",
+        "text",
+        "raw",
+        f"{begins_inside} AS continues",
+        f"IF({begins_inside}, open_from_inside, open_from_outside) AS left_open",
+    )
+
+
+def _joined_records(lines: DataFrame, bare_quotes: bool, max_record_bytes: int) -> DataFrame:
+    cell = f"(?:{cell_pattern(bare_quotes)})"
+    on_its_own = F.expr("""concat(IF(continues, '"', ''), text, IF(left_open, '"', ''))""")
+    is_loadable = (
+        F.bool_and(on_its_own.rlike(rf"\A(?:{cell},)*+{cell}\z"))
+        & ~F.bool_and("left_open")
+        & (F.sum(F.octet_length("raw")) <= max_record_bytes)
     )
-    single = states.where("NOT continues AND NOT left_open").selectExpr("file_id", "line_no AS record_no", "text")
-    spanning = _scan(states.where("continues OR left_open"), "line_no", start=("max", "IF(continues, NULL, line_no)"))
-    pieces = materialize(spanning.selectExpr("*", "IF(continues, start, line_no) AS record_no"))
-    record = ["file_id", "record_no"]
-    closed = pieces.where("NOT left_open").selectExpr(*record, "TRUE AS closed")
+    judged = materialize(lines.groupBy(*RECORD).agg(F.count("*").alias("line_count"), is_loadable.alias("loadable")))
+    in_order = "array_join(sort_array(collect_list(struct(line_no, raw))).raw, '')"
     joined = (
-        lookup_join(pieces, closed, record, "left")
-        .where("closed OR NOT continues")
-        .groupBy(*record)
-        .agg(F.array_join(F.expr("sort_array(collect_list(struct(line_no, text))).text"), "\n").alias("text"))
+        lookup_join(lines, judged.where("loadable").select(*RECORD), RECORD, "left_semi")
+        .groupBy(*RECORD)
+        .agg(F.count("*").alias("line_count"), F.btrim(F.expr(in_order), F.lit("\r\n")).alias("csv_text"))
     )
-    return single.unionByName(joined)
+    return joined.unionByName(judged.where("NOT loadable").drop("loadable"), allowMissingColumns=True)

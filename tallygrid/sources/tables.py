@@ -20,6 +20,7 @@ def document_writes_schema(key: str) -> str:
 
 SCHEMAS = {
     "passenger_csv": "file_id bigint, record_no bigint, csv_text string",
+    "csv_file_pieces": "file_id bigint, piece_no bigint, piece_text string",
     "passengers": ", ".join(f"{name} string" for name in (PASSENGER_KEY, *PASSENGER_FIELDS)),
     "passenger_writes": document_writes_schema(PASSENGER_KEY),
     "text_lines": "file_id bigint, line_no bigint, line_text string",

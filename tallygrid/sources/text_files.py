@@ -3,17 +3,90 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallygrid.operators.ordering import with_preceding
+from tallygrid.operators.skew import lookup_join, sized
 from tallygrid.sources.collection import Collection
 
+# A file that goes this far without a line feed is cut at carriage returns instead.
+MAX_STRETCH_BYTES = 2**25
+
+_BYTE_ORDER_MARK_BYTES = 3
+_LINE = r"[^\r\n]*+(?:\r\n?|\n)"
+_SKIP_LINES_FROM = "mapreduce.input.linerecordreader.line.maxlength"
+
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``(file_id, line_text)`` for every line of the UTF-8 files in a folder, blank lines included."""
     return spark.read.text(folder).selectExpr("_metadata.file_path AS file_id", "value AS line_text")
 
 
+def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``(file_id, split, line_no, text, raw)`` for every line of a folder's files, numbered from 1 per file.
+
+    LF, CRLF or CR ends a line. The ``raw`` values of consecutive lines, joined, give those lines with the
+    line ends that they have in the file. Spark drops the separator that it cuts at, so files are cut at a
+    single known one, and the stretches in between are cut further here.
+    """
+    without_feeds = _files_short_of_line_feeds(spark, folder)
+    at_feeds = _stretches(spark, folder, "\n").where(~F.col("file_id").isin(without_feeds))
+    lines = _numbered(at_feeds.withColumn("raws", F.regexp_extract_all("stretch", F.lit(_LINE), 0)))
+    return lines.union(_lines_cut_at_returns(spark, folder, without_feeds)) if without_feeds else lines
+
+
+def with_earlier_lines(lines: DataFrame, **aggregates: tuple[str, str]) -> DataFrame:
+    """Add aggregates over the earlier lines of the same file, as :func:`with_preceding` defines them."""
+    return with_preceding(lines, ["file_id"], "line_no", F.col("split"), **aggregates)
+
+
 def write_lines_in_order(rows: DataFrame, line: str, order: str, target: Collection) -> None:
     """Replace ``target`` by text files that give the lines in ``order`` when read in name order."""
     if target.format != "text":
         raise ValueError(f"lines need a text collection, not a {target.format} one")
     target.replace(rows.orderBy(order).select(line))
+
+
+def _stretches(spark: SparkSession, folder: str, separator: str, **options: int) -> DataFrame:
+    return spark.read.options(**options).text(folder, lineSep=separator).select(
+        F.col("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_size").alias("file_size"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.concat("value", F.lit(separator)).alias("stretch"),
+    )
+
+
+def _files_short_of_line_feeds(spark: SparkSession, folder: str) -> list[str]:
+    """The large files of which a reader that skips overlong lines misses something."""
+    stretches = _stretches(spark, folder, "\n", **{_SKIP_LINES_FROM: MAX_STRETCH_BYTES})
+    large = stretches.where(F.col("file_size") > MAX_STRETCH_BYTES).groupBy("file_id", "file_size")
+    seen = large.agg(F.sum(F.octet_length("stretch")).alias("seen"))
+    return [row.file_id for row in seen.where(f"seen + {_BYTE_ORDER_MARK_BYTES} < file_size").collect()]
+
+
+def _with_earlier_stretches(stretches: DataFrame, **aggregates: tuple[str, str]) -> DataFrame:
+    if "place" not in stretches.columns:
+        stretches = stretches.withColumn("place", F.monotonically_increasing_id())
+    return with_preceding(stretches, ["file_id"], "place", F.col("split"), **aggregates)
+
+
+def _numbered(stretches: DataFrame) -> DataFrame:
+    counted = _with_earlier_stretches(stretches.drop("stretch"), earlier=("sum", "size(raws)"))
+    return counted.select("*", F.posexplode("raws").alias("within", "raw")).select(
+        "file_id",
+        "split",
+        F.expr("nvl(earlier, 0) + within + 1 AS line_no"),
+        F.btrim("raw", F.lit("\r\n")).alias("text"),
+        "raw",
+    )
+
+
+def _lines_cut_at_returns(spark: SparkSession, folder: str, files: list[str]) -> DataFrame:
+    is_chosen = F.col("file_id").isin(files)
+    stretches = _with_earlier_stretches(_stretches(spark, folder, "\r").where(is_chosen), follows=("max", "TRUE"))
+    # A line feed right after a cut is the second half of a line end.
+    line = F.when(F.col("follows"), rf"(?:\A\n)?+{_LINE}").otherwise(_LINE)
+    lines = _numbered(stretches.withColumn("raws", F.regexp_extract_all("stretch", line, 0)))
+    # The return put back after the last stretch adds a line if the file ends in a line feed.
+    counts = sized(read_lines(spark, folder).where(is_chosen).groupBy("file_id").count())
+    return lookup_join(lines, counts, ["file_id"]).where("line_no <= count").select(lines.columns)

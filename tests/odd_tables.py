@@ -12,6 +12,7 @@ import random
 from datetime import datetime, timedelta, timezone
 
 from tallygrid.sources.tables import PASSENGER_FIELDS
+from tests.csv_by_hand import messy_files
 
 START = datetime(2024, 3, 30, 22, tzinfo=timezone.utc)
 
@@ -161,6 +162,11 @@ def odd_tables(seed: int = 7) -> dict[str, list]:
         "passenger_csv": [
             (file, 3 * place - 2, text) for file, texts in CSV_FILES.items() for place, text in enumerate(texts)
         ][::-1],
+        "csv_file_pieces": [
+            (file - 2, start, text[start : start + 7])
+            for file, text in messy_files().items()
+            for start in range(0, len(text) + 1, 7)
+        ],
         "passengers": [(key, *(skewed("1", VALUES) for _ in PASSENGER_FIELDS[:-1]), None) for key in ["", *IDS[:40]]],
         "passenger_writes": log(
             [

@@ -23,6 +23,8 @@ from tallygrid.sources.tables import CELLS, SCHEMAS
 
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=2)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -136,6 +138,31 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(result: DataFrame) -> int:
+    """Run a plan without shuffles and count the rows that its file scans hand on."""
+    result.collect()
+    scans = result._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(number).metrics().apply("numOutputRows").value() for number in range(scans.size()))
+
+
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """The physical plans of all that the block writes, checkpoints or collects in a session."""
+    plans, frame_type = [], type(spark.range(0))
+
+    def recording(action: Callable) -> Callable:
+        def run(rows: DataFrame, *args, **kwargs):
+            if rows.sparkSession is spark:
+                plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+            return action(rows, *args, **kwargs)
+
+        return run
+
+    actions = {name: recording(getattr(frame_type, name)) for name in ("checkpoint", "collect", "toArrow")}
+    with mock.patch.multiple(frame_type, write=property(recording(frame_type.write.fget)), **actions):
+        yield plans
+
+
 def files_of(collection: Collection) -> list[Path]:
     """The collection's current data files in name order."""
     return sorted(

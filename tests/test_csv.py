@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import csv
 import io
+import json
 import random
 
 import pytest
 
 from tallygrid.plans import loading
-from tallygrid.sources.csv_files import read_csv_records
-from tests.support import rows_of, settings
+from tallygrid.sources import text_files
+from tallygrid.sources.bulk import document_pairs
+from tallygrid.sources.csv_files import read_csv_files
+from tests import csv_by_hand
+from tests.support import frame, rows_of, settings
 
 FIRST_FILE = '''PassengerId,Sex,Name,Deck,Fare
 1,male,"Ames, Bo",,7.5
@@ -42,12 +46,14 @@ def test_each_file_is_read_by_its_own_header_and_bad_records_are_quarantined(fol
         ("4", "male", "Gray, Ike", "B", None),
         ("6", "short", None, None, None),
     ]
-    assert rows_of(target.quarantine.read().selectExpr("right(file_id, 5)", "record_no", "reason")) == [
-        ("b.csv", 4, "malformed"),
-        ("b.csv", 6, "no_id"),
-        ("b.csv", 7, "too_long"),
-        ("b.csv", 8, "malformed"),
+    assert rows_of(target.quarantine.read().selectExpr("right(file_id, 5)", "line_no", "text", "reason")) == [
+        ("b.csv", 4, 'fe"male,5', "malformed"),
+        ("b.csv", 6, "", "no_id"),
+        ("b.csv", 7, "x,7,y,z", "too_long"),
+        ("b.csv", 8, '"cut', "malformed"),
+        ("b.csv", 9, "off,8", "malformed"),
     ]
+    assert target.notes["lines"] == {"header": 3, "loaded": 6, "replaced": 2, "quarantined": 5}
 
 
 def test_records_that_span_lines_and_file_splits_are_put_together(spark, tmp_path):
@@ -58,7 +64,7 @@ def test_records_that_span_lines_and_file_splits_are_put_together(spark, tmp_pat
     with open(tmp_path / "records.csv", "w", newline="") as file:
         csv.writer(file).writerows(written)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-        records = read_csv_records(spark, str(tmp_path)).orderBy("record_no").collect()
+        records = read_csv_files(spark, str(tmp_path)).records.orderBy("record_no").collect()
     parsed = [list(csv.reader(io.StringIO(record.csv_text, newline=""))) for record in records]
     assert parsed == [[row] for row in written]
 
@@ -71,13 +77,57 @@ def test_a_very_long_quoted_cell_is_kept_whole(tmp_path, store):
 
 def test_a_restart_after_the_load_goes_on_from_the_stored_collection(spark, folder, store, monkeypatch):
     documents, counts = store.collection("docs"), store.collection("counts")
+    records = read_csv_files(spark, str(folder)).records
     with monkeypatch.context() as patched:
         patched.setattr(loading.profiling, "profile", lambda _: 1 / 0)
         with pytest.raises(ZeroDivisionError):
-            loading.load_then_profile(read_csv_records(spark, str(folder)), documents, counts, "passengerid", "monday")
+            loading.load_then_profile(records, documents, counts, "passengerid", "monday")
     assert rows_of(loading.load_then_profile(None, documents, counts, "passengerid", "monday")) == [
         (1, "sex", "male", 3),
         (2, "deck", "", 2),
         (3, "deck", "B", 2),
         (4, "fare", "7.5", 2),
     ]
+
+
+@pytest.mark.parametrize("max_stretch", [text_files.MAX_STRETCH_BYTES, 60])
+def test_every_line_of_messy_files_is_accounted_for(spark, tmp_path, store, monkeypatch, max_stretch):
+    monkeypatch.setattr(text_files, "MAX_STRETCH_BYTES", max_stretch)
+    files = csv_by_hand.messy_files()
+    (tmp_path / "in").mkdir()
+    for number, content in files.items():
+        (tmp_path / "in" / f"{number:02}").write_bytes(content.encode())
+    target = store.collection("docs")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "400", "spark.sql.files.openCostInBytes": "1"}):
+        stored = loading.load_csv_folder(str(tmp_path / "in"), target, "PassengerId", bare_quotes=True, origin="at")
+
+    documents, rejected, line_count = csv_by_hand.load(files, "passengerid")
+    found = {(int(row.at.file_id[-2:]), row.at.record_no): row.asDict() for row in stored.collect()}
+    present = {at: {k: v for k, v in doc.items() if isinstance(v, str)} for at, doc in found.items()}
+    assert present == documents
+    assert rows_of(target.quarantine.read().selectExpr("int(right(file_id, 2))", "line_no", "text")) == rejected
+    assert sum(target.notes["lines"].values()) == line_count
+
+
+def test_lines_between_two_stray_quotes_are_never_gathered(spark, tmp_path):
+    lines = ["id,x", '1,"open', *["2,plain"] * 1000, '3,"again', '4,"long', *["text"] * 100, 'cell"', "5,fine"]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    files = read_csv_files(spark, str(tmp_path), max_record_bytes=400)
+    expected = [(1, 1, "id,x"), (2, 1002, None), (1004, 102, None), (1106, 1, "5,fine")]
+    assert rows_of(files.records.drop("file_id")) == expected
+    assert [row.text for row in files.lines.orderBy("line_no").collect()] == lines
+
+
+def test_thousands_of_header_names_are_stored_profiled_and_exported(spark, store):
+    names = {file: [f"f{file}-{place}" for place in range(10)] for file in range(500)}
+    records = [
+        (file, number, text)
+        for file, own in names.items()
+        for number, text in enumerate([",".join(["id", *own, own[0]]), f"a{file},x{',v' * 10}", f"b{file}{',v' * 10}"])
+    ]
+    documents, counts = store.collection("docs"), store.collection("counts")
+    records = frame(spark, records, "file_id bigint, record_no bigint, csv_text string")
+    loading.load_then_profile(records, documents, counts, "id", "monday")
+    assert rows_of(counts.read()) == sorted((name, "v", 2) for own in names.values() for name in own)
+    exported = document_pairs(documents.read().where("id = 'a7'"), "index", "type", "id").first()
+    assert json.loads(exported.body_line) == {"id": "a7", **dict.fromkeys(names[7], "v")}
