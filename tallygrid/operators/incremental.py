@@ -33,25 +33,31 @@ class LiveSums:
     def read(self) -> DataFrame:
         return self._result.read()
 
-    def before_and_after(self, difference: DataFrame) -> DataFrame:
-        """The keys of the difference that the last batch made, with their old and new values."""
+    def before_and_after(self, difference: DataFrame, is_applied: bool = True) -> DataFrame:
+        """The keys of the difference that the last batch made, or the next one makes, with their old and new values."""
         folding = self._result.folding
         keys, (value,) = list(folding.keys), folding.folds
         now = folding.fold(self._result.changes(within=difference.select(*keys)))
         both = difference.withColumnRenamed(value, "change").join(now, keys, "left")
-        return both.selectExpr(*keys, f"nvl({value}, 0) - change AS old_{value}", f"nvl({value}, 0) AS new_{value}")
+        old = f"nvl({value}, 0) - change" if is_applied else f"nvl({value}, 0)"
+        return both.selectExpr(*keys, f"{old} AS old_{value}", f"{old} + change AS new_{value}")
 
-    def _commit(self, difference: DataFrame, accepted: Sequence[Part], batch: int | None) -> DataFrame:
+    def _commit(
+        self, difference: DataFrame, accepted: Sequence[Part], batch: int | None, report: Collection | None = None
+    ) -> DataFrame:
         """Add a batch's difference to the result, then its accepted writes to the inputs.
 
         Each table notes the batch's number, and the inputs change only once the result has. A batch
-        that stopped at any point can therefore simply be applied again.
+        that stopped at any point can therefore simply be applied again. The ``report`` is written before
+        anything else, and only once.
         """
         if batch is None:
             if self.target.folder.has(STREAM_FOLDER):
                 raise ValueError(f"a stream numbers the batches of {self.target.path}; send the writes through it")
             batch = self._inputs[-1].collection.notes.get("batch", -1) + 1
         staged = self.target.stage(difference)
+        if report is not None and not report.exists():
+            report.replace(self.before_and_after(self.target.read_staged(staged), is_applied=False))
         for table, part in zip([self._result, *self._inputs], [staged, *accepted]):
             table.commit(part, batch)
         return self.target.read_staged(staged)
@@ -79,7 +85,8 @@ class LiveProfile(LiveSums):
         self.key, self.fields = key, list(fields)
         schema = ", ".join([*(f"{quoted(name)} string" for name in (key, *fields)), "_seq bigint"])
         # The first documents have no seq, which sorts below every other inside a struct.
-        self._documents = MergedTable.of_latest(target.sibling("documents"), schema, [key], "struct(_seq)")
+        documents = MergedTable.of_latest(target.sibling("documents"), schema, [key], "struct(_seq)")
+        self._documents = documents.bucketed_by(key)
         # A value that occurs once is no part of the profile, but is remembered because a write may repeat it.
         counts = MergedTable.of_sums(target, VALUE_COUNTS, ["field", "val"], "count", shown="count > 1")
         super().__init__(counts, [self._documents])
@@ -87,12 +94,15 @@ class LiveProfile(LiveSums):
     def start_from(self, documents: Collection) -> LiveProfile:
         """Count the documents that exist before the first write, unless that has been done."""
         if not self.target.exists():
-            stored = self._documents.collection.clone_from(documents, self._documents.schema)
-            self._result.replace(profile(stored.read(), self.fields, min_count=1))
+            self._documents.replace(documents.read(self._documents.schema))
+            self._result.replace(profile(self._documents.changes(), self.fields, min_count=1))
         return self
 
-    def apply(self, writes: DataFrame, batch: int | None = None) -> DataFrame:
-        """Take in the whole-document writes of a batch; return by how much each count changed."""
+    def apply(self, writes: DataFrame, batch: int | None = None, report: Collection | None = None) -> DataFrame:
+        """Take in the whole-document writes of a batch; return by how much each count changed.
+
+        ``report``, unless it exists, gets the old and the new value of each of those counts.
+        """
         key, documents = quoted(self.key), self._documents.collection
         whole = writes.where("op = 'index'")
         members = ", ".join(f"body[{literal(name)}] AS {quoted(name)}" for name in self.fields)
@@ -104,25 +114,27 @@ class LiveProfile(LiveSums):
             ["id"],
             "max_by(value, struct(seq))",
         )
-        accepted = documents.stage(replaced.selectExpr(f"id AS {key}", "new.*", "seq AS _seq", "old AS _replaced"))
+        accepted = self._documents.stage(replaced.selectExpr(f"id AS {key}", "new.*", "seq AS _seq", "old AS _old"))
 
         added = f"struct({', '.join(map(quoted, self.fields))})"
-        signed = documents.read_staged(accepted).selectExpr(f"stack(2, 1, {added}, -1, _replaced) AS (_sign, doc)")
+        signed = documents.read_staged(accepted).selectExpr(f"stack(2, 1, {added}, -1, _old) AS (_sign, doc)")
         values = field_values(signed.select("_sign", "doc.*"), keep=["_sign"]).where("val IS NOT NULL")
         difference = values.groupBy("field", "val").agg(F.expr("sum(_sign) AS count")).where("count != 0")
-        return self._commit(difference, [accepted], batch)
+        return self._commit(difference, [accepted], batch, report)
 
 
 class LiveProduct(LiveSums):
     """The product of two matrices whose cells are written and overwritten.
 
     An operand is stored as the amounts by which its cells changed. They add up to the cells, and the
-    product is linear in them, so they are multiplied without being folded first.
+    product is linear in them, so they are multiplied without being folded first. Both are laid out by
+    their inner index, so a batch reads only the cells that its own can meet.
     """
 
     def __init__(self, target: Collection):
         folding = Folding(CELL, {"val": "sum(val)", "seq": "max(seq)"})
-        self._a, self._b = (MergedTable(target.sibling(name), f"{CELLS}, seq bigint", folding) for name in "ab")
+        a, b = (MergedTable(target.sibling(name), f"{CELLS}, seq bigint", folding) for name in "ab")
+        self._a, self._b = a.bucketed_by("col_no"), b.bucketed_by("row_no")
         super().__init__(MergedTable.of_sums(target, CELLS, CELL, "val"), [self._a, self._b])
 
     def apply(self, a_writes: DataFrame, b_writes: DataFrame, batch: int | None = None) -> DataFrame:
@@ -132,9 +144,11 @@ class LiveProduct(LiveSums):
         )
         a_change = drop_zeros(self._a.collection.read_staged(a_part))
         b_change = drop_zeros(self._b.collection.read_staged(b_part))
-        new_b = self._b.changes().unionByName(b_change)
-        difference = sum_cells(terms(a_change, new_b).union(terms(self._a.changes(), b_change)))
-        return self._commit(difference, [a_part, b_part], batch)
+        new_b = self._b.buckets_of(a_change.selectExpr("col_no AS row_no")).unionByName(b_change)
+        added = terms(a_change, new_b)
+        if b_part.figures["changed"]:
+            added = added.union(terms(self._a.buckets_of(b_change.selectExpr("row_no AS col_no")), b_change))
+        return self._commit(sum_cells(added), [a_part, b_part], batch)
 
 
 def _stage_cells(operand: MergedTable, writes: DataFrame) -> Part:
@@ -142,4 +156,4 @@ def _stage_cells(operand: MergedTable, writes: DataFrame) -> Part:
     columns = (*CELL, "seq", "val AS value")
     stored = operand.changes(within=writes.select(*CELL).distinct())
     changed = _newer(stored.selectExpr(*columns), writes.selectExpr(*columns), CELL, "sum(value)")
-    return operand.collection.stage(changed.selectExpr(*CELL, "new - nvl(old, 0) AS val", "seq"))
+    return operand.stage(changed.selectExpr(*CELL, "new - nvl(old, 0) AS val", "seq"), changed="count_if(val != 0)")

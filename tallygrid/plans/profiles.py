@@ -27,18 +27,20 @@ def append_value_counts(source: Collection, target: Collection, field: str) -> D
 def refresh(live: LiveProfile, writes: DataFrame, results: ResultSets, batch_name: str) -> DataFrame:
     """Apply a batch of writes to a profile and return ``(field, val, old_count, new_count)`` for what changed.
 
-    The profile before the batch and the one after it are each stored as a numbered result set.
+    The profile before the batch and the one after it are each stored as a numbered result set. The report
+    is stored beside the first before any count changes, so a rerun under the same name returns it again.
     """
 
-    def publish(counts: DataFrame, moment: str) -> None:
+    def publish(moment: str) -> Collection:
         result_set = results.store.collection(results.claim(f"{moment} {batch_name}"))
         if not result_set.exists():
-            result_set.replace(counts)
+            result_set.replace(live.read())
+        return result_set
 
-    publish(live.read(), "before")
-    difference = live.apply(writes)
-    publish(live.read(), "after")
-    return live.before_and_after(difference).where("greatest(old_count, new_count) > 1")
+    report = publish("before").sibling("changes")
+    live.apply(writes, report=report)
+    publish("after")
+    return report.read().where("greatest(old_count, new_count) > 1")
 
 
 def _passengers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,16 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Scratch tables and the parts of a collection are found through their writers, not through a marker file.
 NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+# Streams drop no late row and so keep their state for good, which must therefore not lie on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 DEFAULT_SETTINGS = {
+    **STATE_ON_DISK,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.ansi.enabled": "true",
@@ -54,11 +63,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def with_shuffle_partitions(spark: SparkSession, count: int) -> SparkSession:
-    """A session like ``spark`` but for its number of shuffle partitions; ``spark`` itself is left alone."""
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``; ``spark`` itself is left alone."""
     session = spark.newSession()
     fresh = session.conf.getAll
-    for name, value in {**spark.conf.getAll, "spark.sql.shuffle.partitions": str(count)}.items():
+    for name, value in {**spark.conf.getAll, **settings}.items():
         if fresh.get(name) != value and (name not in fresh or session.conf.isModifiable(name)):
             session.conf.set(name, value)
     return session

@@ -2,14 +2,18 @@
 
 Rewriting a large table for every small batch would dominate a stream. Changes are appended
 instead and folded per key when the table is read; now and then they are folded on disk.
+
+A table that batches look things up in is also laid out by key bucket. Its files are sorted by bucket, so
+Parquet's statistics let a lookup skip the row groups and pages of the buckets that it does not touch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallygrid.functions.sql import quoted
@@ -19,6 +23,9 @@ from tallygrid.sources.collection import Collection, Folding, Part
 MAX_PARTS = 24
 # The checkpoint of the stream that feeds a collection, and so numbers its batches, lies here inside it.
 STREAM_FOLDER = "_stream"
+BUCKETS = 2**13
+
+_BUCKET = "_bucket"
 
 
 def has_batch(collection: Collection, batch: int) -> bool:
@@ -41,7 +48,11 @@ def compact(collection: Collection, keep: int = 0) -> None:
     folding = version.folding and Folding(**version.folding)
     if folding:
         rows = folding.fold(rows).where("TRUE" if keep else folding.alive)
-    collection.commit(collection.stage(rows), keep, folding, **version.notes)
+    collection.commit(collection.stage(_in_bucket_order(rows)), keep, folding, **version.notes)
+
+
+def _in_bucket_order(rows: DataFrame) -> DataFrame:
+    return rows.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET) if _BUCKET in rows.columns else rows
 
 
 def limit_parts(collection: Collection) -> None:
@@ -59,6 +70,7 @@ class MergedTable:
     collection: Collection
     schema: str
     folding: Folding
+    bucket_keys: Sequence[str] = ()
 
     @classmethod
     def of_latest(
@@ -76,22 +88,47 @@ class MergedTable:
         """A table in which changes add up and a key whose total is zero is absent."""
         return cls(collection, schema, Folding(keys, {value: f"sum({value})"}, f"{value} != 0", shown))
 
+    def bucketed_by(self, *keys: str) -> MergedTable:
+        """This table laid out for lookups by some of its keys."""
+        folding = replace(self.folding, folds={**self.folding.folds, _BUCKET: f"max({_BUCKET})"})
+        return MergedTable(self.collection, f"{self.schema}, {_BUCKET} int", folding, keys)
+
     def changes(self, within: DataFrame | None = None) -> DataFrame:
         """The stored rows, unfolded; only those that match a row of ``within`` on its columns, if given."""
-        rows = self.collection.read_parts(self.collection.version().parts, self.schema)
-        return rows if within is None else lookup_join(rows, within, within.columns, "left_semi")
+        if within is None:
+            return self.collection.read_parts(self.collection.version().parts, self.schema)
+        return lookup_join(self.buckets_of(within), within, within.columns, "left_semi")
+
+    def buckets_of(self, rows: DataFrame) -> DataFrame:
+        """At least the stored changes that share a bucket with one of ``rows``."""
+        if not self.bucket_keys or not self.collection.exists():
+            return self.changes()
+        touched = [str(bucket) for (bucket,) in rows.select(self._bucket()).distinct().collect()]
+        if not touched:
+            return self.changes().limit(0)
+        is_worth_it = len(touched) < BUCKETS / 2
+        return self.changes().where(f"{_BUCKET} IN ({', '.join(touched)})") if is_worth_it else self.changes()
 
     def read(self, within: DataFrame | None = None) -> DataFrame:
         return self.folding.view(self.changes(within))
 
+    def stage(self, rows: DataFrame, **figures: str) -> Part:
+        """Write changes in the table's layout without publishing them."""
+        laid_out = _in_bucket_order(rows.withColumn(_BUCKET, self._bucket())) if self.bucket_keys else rows
+        return self.collection.stage(laid_out, figures=figures)
+
     def replace(self, rows: DataFrame) -> None:
-        self.collection.commit(self.collection.stage(rows), folding=self.folding)
+        self.collection.commit(self.stage(rows), folding=self.folding)
 
     def add(self, rows: DataFrame, batch: int) -> None:
         """Store a batch of changes, unless an earlier attempt did."""
-        self.commit(self.collection.stage(rows), batch)
+        self.commit(self.stage(rows), batch)
 
     def commit(self, part: Part, batch: int) -> None:
         if not has_batch(self.collection, batch):
             self.collection.commit(part, keep=None, folding=self.folding, batch=batch)
             limit_parts(self.collection)
+
+    def _bucket(self) -> Column:
+        stored = StructType.fromDDL(self.schema)
+        return F.pmod(F.hash(*(F.col(quoted(key)).cast(stored[key].dataType) for key in self.bucket_keys)), BUCKETS)

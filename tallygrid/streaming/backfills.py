@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallygrid.operators.skew import tasks_for
 from tallygrid.plans.operands import RECT_COLUMNS
-from tallygrid.session import together, with_shuffle_partitions
+from tallygrid.session import STATE_ON_DISK, together, with_settings
 from tallygrid.sources.collection import Store
 from tallygrid.sources.tables import PASSENGER_FIELDS, PASSENGER_KEY, SCHEMAS, read_table, table_collection, table_path
 from tallygrid.streaming import jobs
@@ -15,7 +15,8 @@ from tallygrid.streaming.feeds import replay, wait_for
 
 def _history(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table as a stream. Spark never merges the partitions of a stream's state, so they are sized to the table."""
-    session = with_shuffle_partitions(spark, tasks_for(read_table(spark, data_dir, table)))
+    partitions = {"spark.sql.shuffle.partitions": str(tasks_for(read_table(spark, data_dir, table)))}
+    session = with_settings(spark, STATE_ON_DISK | partitions)
     return replay(session, table_path(data_dir, table), SCHEMAS[table])
 
 

@@ -8,32 +8,36 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallygrid.operators.skew import estimated_bytes
 from tallygrid.session import temporary_path
 from tallygrid.sources.collection import Collection
 from tallygrid.sources.merged_table import STREAM_FOLDER
 
+BATCH_BYTES = 2**34
 
-def read_feed(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the Parquet files that land in a folder, with a declared schema."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
 
+def read_feed(spark: SparkSession, folder: str, schema: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A stream of the Parquet files that land in a folder. A batch is one file, or several within ``batch_bytes``."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
-def replay(spark: SparkSession, path: str, schema: str, batches: int = 3) -> DataFrame:
-    """A stored Parquet log as a stream of about ``batches`` batches, to backfill a job with its history.
 
-    A file source takes whole files from a folder. A log with enough files is streamed where it lies;
-    the rows of any other are first laid out, unchanged, in more files.
+def replay(
+    spark: SparkSession, path: str, schema: str, batch_bytes: int = BATCH_BYTES, min_batches: int = 3
+) -> DataFrame:
+    """A stored Parquet log as a stream, to backfill a job with its history.
+
+    A batch holds at most ``batch_bytes`` and at most one ``min_batches``-th of the log. A file source
+    takes whole files from a folder, so a log with a larger file is first laid out, unchanged, in smaller ones.
     """
     history = spark.read.schema(schema).parquet(path)
-    files = len(history.inputFiles())
-    if files < max(batches, 2):
+    size = estimated_bytes(history)
+    batches = max(math.ceil(size / batch_bytes), min_batches, 2)
+    rows, largest_file = history.selectExpr("count(*)", "max(_metadata.file_size)").first()
+    if not rows or largest_file * batches > size:
         path = temporary_path(spark, "replay")
-        history.write.option("maxRecordsPerFile", math.ceil(history.count() / batches)).parquet(path)
-        files = len(spark.read.schema(schema).parquet(path).inputFiles())
-    return read_feed(spark, path, schema, math.ceil(files / batches))
+        history.write.option("maxRecordsPerFile", math.ceil(rows / batches)).parquet(path)
+        size = estimated_bytes(spark.read.schema(schema).parquet(path))
+    return read_feed(spark, path, schema, min(size // batches + 1, batch_bytes))
 
 
 def start(

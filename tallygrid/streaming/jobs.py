@@ -109,11 +109,15 @@ class ProgressBoard(UpdatedTable):
 
 
 class JobActivity(UpdatedTable):
-    """Each job's stretches of activity, from a stream of patches. A late patch can unite two stretches."""
+    """Each job's stretches of activity, from a stream of patches. A late patch can unite two stretches.
+
+    Telling a repeated patch from a late one takes every ``seq`` seen so far, so run it with ``STATE_ON_DISK``.
+    """
 
     def __init__(self, target: Collection, pause_seconds: int = jobs.PAUSE_SECONDS):
         schema = "job_id string, first_at timestamp, last_at timestamp, patches bigint, max_step bigint"
         super().__init__(target, schema, ["job_id", "first_at"])
+        self._table = self._table.bucketed_by("job_id")
         self.pause_seconds = pause_seconds
 
     def start(self, patches: DataFrame, every: str | None = None) -> list[StreamingQuery]:

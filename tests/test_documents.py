@@ -1,7 +1,9 @@
-"""Merging writes into stored documents, and the profiles that follow them. The broken body is made up."""
+"""Merging writes into stored documents, and the profiles that follow them. Broken bodies are made up."""
 
 from __future__ import annotations
 
+from itertools import count
+
 import pytest
 
 from tallygrid.operators import documents as docs
@@ -87,5 +89,44 @@ def test_a_refresh_stores_both_result_sets_and_repeating_its_batch_changes_nothi
     assert rows_of(changes) == [("cabin.no", "1", 2, 1), ("sex", "f", 0, 2), ("sex", "m", 2, 1)]
     assert rows_of(store.collection(results.name(1)).read()) == [("cabin.no", "1", 2), ("sex", "m", 2)]
     assert rows_of(store.collection(results.name(2)).read()) == [("sex", "f", 2)]
-    assert profiles.refresh(live, writes, results, "monday").isEmpty()
+    assert rows_of(profiles.refresh(live, writes, results, "monday")) == rows_of(changes)
+    assert live.apply(writes).isEmpty()
     assert rows_of(live.read()) == [("sex", "f", 2)] and results.numbers() == [1, 2]
+
+
+@pytest.mark.parametrize("commits", range(5))
+def test_a_refresh_that_stopped_after_any_commit_reports_the_same_changes(spark, stored, store, commits):
+    live = LiveProfile(store.collection("counts"), "id", ["sex"]).start_from(stored)
+    results, writes, done = ResultSets(store, "results"), frame(spark, LOG, WRITE), count()
+    with stopping(Collection, "commit", when=lambda _: next(done) == commits, afterwards=True):
+        profiles.refresh(live, writes, results, "monday")
+    assert rows_of(profiles.refresh(live, writes, results, "monday")) == [("sex", "f", 0, 2), ("sex", "m", 2, 1)]
+    assert rows_of(store.collection(results.name(2)).read()) == [("sex", "f", 2)]
+
+
+def test_a_late_write_is_applied_or_quarantined(spark, stored):
+    first = [(5, "index", "a", '{"sex": "new"}')]
+    late = [(3, "index", "a", '{"sex": "old"}'), (4, "index", "z", '{"sex": "f"}')]
+    documents.replay(stored, frame(spark, first, WRITE), "id")
+    for _ in range(2):
+        replayed = documents.replay(stored, frame(spark, first + late, WRITE), "id")
+        assert rows_of(replayed) == [("a", "new", None), ("b", "m", "1"), ("z", "f", None)]
+        assert rows_of(stored.quarantine.read().select("seq", "reason")) == [(3, "late")]
+    assert stored.notes["last_seq"] == 5
+
+
+def bodies_of(spark, texts) -> list:
+    writes = frame(spark, [(seq, "index", "a", text) for seq, text in enumerate(texts)], WRITE)
+    return [row.body for row in docs.parse_writes(writes, "id").orderBy("seq").collect()]
+
+
+def test_numbers_keep_their_text_at_any_depth(spark):
+    numbers = ["7.50", "0.0001", "12345678.5", "1e3", "1E+400", "-0", "0.1234567890123456789012345"]
+    texts = [rf'{{"n":1, "n" : {n} , "s":"\": 1.0\\", "x": [ {n}, {{"2.0": {n}}}, true], "z":null}}' for n in numbers]
+    expected = [{"n": n, "s": '": 1.0\\', "x": f'[{n},{{"2.0":{n}}},true]', "z": None} for n in numbers]
+    assert bodies_of(spark, texts) == expected
+
+
+def test_only_exactly_one_object_is_a_body(spark):
+    broken = ['{"a":"x"}] junk {}', '{"a":"x"}],[{"b":"y"}', "{},{}", "{},", "{1: 2}", '{"a": 01}', '{"a": 1.}', "1"]
+    assert bodies_of(spark, [*broken, " {} \n"]) == [None] * len(broken) + [{}]

@@ -12,10 +12,10 @@ from itertools import count
 import pytest
 
 from tallygrid.sources.collection import Collection
-from tallygrid.sources.merged_table import MergedTable
+from tallygrid.sources.merged_table import MergedTable, compact
 from tallygrid.sources.tables import CELLS, SCHEMAS
 from tallygrid.streaming import feeds, jobs
-from tests.support import frame, rows_of, stopping, write_rows
+from tests.support import frame, rows_of, rows_scanned, stopping, write_rows
 
 WRITE = "seq bigint, op string, id string, body_json string"
 
@@ -135,10 +135,29 @@ def test_a_late_patch_unites_two_stretches(feed, store):
     assert rows_of(seconds) == [(0, 600, 3, 7), (901, 901, 1, None)]
 
 
-@pytest.mark.parametrize("files", [1, 6])
-def test_a_replay_delivers_every_row_once_in_several_batches(spark, store, files):
+@pytest.mark.parametrize(("files", "batch_bytes", "most_rows"), [(1, 10**9, 4000), (12, 10**9, 4000), (2, 9000, 2200)])
+def test_a_replay_delivers_every_row_once_in_bounded_batches(spark, store, files, batch_bytes, most_rows):
     batches = []
-    spark.range(100, numPartitions=files).write.parquet(store.path("log"))
-    history = feeds.replay(spark, store.path("log"), "id bigint", batches=3)
+    spark.range(12_000, numPartitions=files).write.parquet(store.path("log"))
+    history = feeds.replay(spark, store.path("log"), "id bigint", batch_bytes, min_batches=3)
     feeds.wait_for(feeds.start(history, store.collection("seen"), lambda rows, _: batches.append(rows_of(rows)), None))
-    assert len(batches) == 3 and sorted(row for batch in batches for row in batch) == [(n,) for n in range(100)]
+    assert max(map(len, batches)) <= most_rows
+    assert sorted(row for batch in batches for row in batch) == [(n,) for n in range(12_000)]
+
+
+def test_a_small_batch_reads_only_part_of_a_large_stored_table(spark, store):
+    table = MergedTable.of_sums(store.collection("sums"), "key bigint, n bigint", ["key"], "n").bucketed_by("key")
+    table.add(spark.range(600_000).selectExpr("id AS key", "1L AS n"), 0)
+    batch = frame(spark, [(7,), (500_000,)], "key int")
+    for _ in range(2):
+        assert rows_scanned(table.buckets_of(batch)) <= 60_000
+        assert rows_of(table.read(within=batch.selectExpr("bigint(key) AS key"))) == [(7, 1), (500_000, 1)]
+        compact(table.collection)
+
+
+def test_stream_state_is_kept_off_the_heap(feed, store):
+    patches = feed(SCHEMAS["job_patches"])
+    patches.deliver(patch(1, "a"))
+    (query,) = jobs.JobActivity(store.collection("activity")).start(patches.stream)
+    feeds.wait_for(query)
+    assert "rocksdbPutCount" in query.lastProgress["stateOperators"][0]["customMetrics"]
