@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.functions.numbers import block_of, half_block_of
@@ -50,6 +50,23 @@ class Grid:
         return rows.withColumn(coordinate, F.expr(f"explode(sequence(1L, {self.g + 1}L))"))
 
 
+@dataclass(frozen=True)
+class HashedGrid(Grid):
+    """Deals indices to blocks by hash instead of by range, so that bunched or outlying ones crowd no block."""
+
+    size: int = 1
+
+    def place_left(self, a: DataFrame) -> DataFrame:
+        return a.withColumns({"bi": _dealt("row_no", self.g), "bj": _dealt("col_no", 2 * self.g)})
+
+    def place_right(self, b: DataFrame) -> DataFrame:
+        return b.withColumns({"bj": _dealt("row_no", 2 * self.g), "bk": _dealt("col_no", self.g)})
+
+
+def _dealt(index: str, blocks: int) -> Column:
+    return F.expr(f"pmod(xxhash64(bigint({index})), {blocks}) + 1")
+
+
 def replicate_left(a: DataFrame, grid: Grid) -> DataFrame:
     """Every cell of A once for each of its blocks."""
     return grid.copy_along(grid.place_left(a), "bk").select(*BLOCK, *CELL, "val")
@@ -96,7 +113,7 @@ def partial_sums(a: DataFrame, b: DataFrame, grid: Grid) -> DataFrame:
 
 
 def blocked_product(a: DataFrame, b: DataFrame, grid: Grid) -> DataFrame:
-    """A times B with the cells meeting in their blocks, which spreads every inner index over the grid.
+    """A times B with the cells meeting in their blocks. A :class:`HashedGrid` spreads every inner index evenly.
 
     It needs no count of the inner indices first, but shuffles every cell once per block of its line.
     """

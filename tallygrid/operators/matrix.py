@@ -95,7 +95,7 @@ def in_shape(n_rows: int | None = None, n_cols: int | None = None) -> str:
 
 def usable_writes(writes: DataFrame, n_rows: int | None = None, n_cols: int | None = None) -> DataFrame:
     """The writes that can become cells. Zeros go here, so a later zero erases nothing."""
-    return drop_zeros(writes.where(in_shape(n_rows, n_cols)))
+    return drop_zeros(writes.where(f"seq IS NOT NULL AND {in_shape(n_rows, n_cols)}"))
 
 
 def cells_from_writes(writes: DataFrame, n_rows: int | None = None, n_cols: int | None = None) -> DataFrame:
@@ -104,7 +104,7 @@ def cells_from_writes(writes: DataFrame, n_rows: int | None = None, n_cols: int
 
 
 def _flaw(n_rows: int | None, n_cols: int | None) -> str:
-    return f"""CASE WHEN row_no IS NULL OR col_no IS NULL OR val IS NULL THEN 'incomplete'
+    return f"""CASE WHEN seq IS NULL OR row_no IS NULL OR col_no IS NULL OR val IS NULL THEN 'incomplete'
                     WHEN NOT ({in_shape(n_rows, n_cols)}) THEN 'out_of_range'
                     WHEN val = 0 THEN 'zero' END"""
 

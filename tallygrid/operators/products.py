@@ -14,7 +14,7 @@ from tallygrid.functions.numbers import uniform_draw
 from tallygrid.functions.sql import constant_rows, literal
 from tallygrid.operators.matrix import CELL, SparseMatrix, drop_zeros, labelled_union, transposed
 from tallygrid.operators.ordering import first_per_key, first_rows
-from tallygrid.operators.skew import lookup_join, sized, spread_join, use_all_cores
+from tallygrid.operators.skew import Tiling, lookup_join, sized, spread_join, use_all_cores
 from tallygrid.session import checkpoint_with, materialize, materialize_with
 
 LONG_ROW_CELLS = 256
@@ -25,12 +25,13 @@ def require_exact_arithmetic(cells: DataFrame) -> None:
         raise ValueError("matrix products need spark.sql.ansi.enabled=true, or an overflow would wrap around unnoticed")
 
 
-def terms(a: DataFrame, b: DataFrame) -> DataFrame:
-    """``(row_no, inner_no, col_no, val)`` for every cell A(i, j) and cell B(j, k)."""
+def terms(a: DataFrame, b: DataFrame, tiling: Tiling | None = None) -> DataFrame:
+    """``(row_no, inner_no, col_no, val)`` for every cell A(i, j) and cell B(j, k); ``tiling`` is by ``inner_no``."""
     require_exact_arithmetic(a)
     left = use_all_cores(a.selectExpr("row_no", "col_no AS inner_no", "val AS a_val"), "row_no")
     right = b.selectExpr("row_no AS inner_no", "col_no", "val AS b_val")
-    return spread_join(left, right, ["inner_no"]).selectExpr("row_no", "inner_no", "col_no", "a_val * b_val AS val")
+    met = spread_join(left, right, ["inner_no"], tiling)
+    return met.selectExpr("row_no", "inner_no", "col_no", "a_val * b_val AS val")
 
 
 def sum_cells(contributions: DataFrame) -> DataFrame:
@@ -43,10 +44,10 @@ def product(a: DataFrame, b: DataFrame) -> DataFrame:
     return sum_cells(terms(a, b))
 
 
-def multiply(a: SparseMatrix, b: SparseMatrix) -> SparseMatrix:
+def multiply(a: SparseMatrix, b: SparseMatrix, tiling: Tiling | None = None) -> SparseMatrix:
     if a.n_cols != b.n_rows:
         raise ValueError(f"cannot multiply {a.n_rows} x {a.n_cols} by {b.n_rows} x {b.n_cols}")
-    return SparseMatrix(product(a.cells, b.cells), a.n_rows, b.n_cols)
+    return SparseMatrix(sum_cells(terms(a.cells, b.cells, tiling)), a.n_rows, b.n_cols)
 
 
 def gram(cells: DataFrame) -> DataFrame:

@@ -12,8 +12,9 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import takewhile
+from typing import Any
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType, TimestampType
 
@@ -163,19 +164,47 @@ def lookup_tiling(rows: DataFrame, on: Sequence[str]) -> Tiling:
 
 def pair_tiling(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Tiling:
     """Tiles for a many-to-many join, in which a key's work is mostly the pairs that it yields."""
-    key = f"{_hashed(on)} AS key"
-    sides = left.selectExpr(key, "TRUE AS is_left").union(right.selectExpr(key, "FALSE"))
-    counts = sides.groupBy("key").agg(F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"))
-    return _tiling(counts.selectExpr("*", "double(lefts) * rights + lefts + rights AS work"), on)
+    return _tiling(_pair_loads(_both_sides(left.select(*map(quoted, on)), right.select(*map(quoted, on))), on), on)
 
 
-def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Inner equi-join in which either side may have hot keys. Counting the keys reads both sides a second time."""
+def survey_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], **figures: tuple[str, str]
+) -> tuple[Tiling | None, dict[str, Any]]:
+    """In one pass over two tables with equal columns, some figures and, if their join needs it, its tiling.
+
+    A figure is ``name=(function, value)`` with ``sum``, ``min`` or ``max`` as the function. It runs over the
+    rows of both tables, which ``is_left`` tells apart.
+    """
+    sides = _both_sides(left, right)
+    measures = [F.expr(f"{function}({value}) AS {name}") for name, (function, value) in figures.items()]
+    if fits_broadcast(left) or fits_broadcast(right):
+        return None, sides.agg(*measures).first().asDict()
+    over_keys = {name: f"{function}({name})" for name, (function, _) in figures.items()}
+    loads, totals = observed(_pair_loads(sides, on, *measures), over_keys)
+    return _tiling(loads, on), totals()
+
+
+def _both_sides(left: DataFrame, right: DataFrame) -> DataFrame:
+    return left.selectExpr("*", "TRUE AS is_left").unionByName(right.selectExpr("*", "FALSE AS is_left"))
+
+
+def _pair_loads(sides: DataFrame, on: Sequence[str], *measures: Column) -> DataFrame:
+    counts = sides.groupBy(F.expr(f"{_hashed(on)} AS key")).agg(
+        F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"), *measures
+    )
+    return counts.selectExpr("*", "double(lefts) * rights + lefts + rights AS work")
+
+
+def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str], tiling: Tiling | None = None) -> DataFrame:
+    """Inner equi-join in which either side may have hot keys.
+
+    Unless their ``tiling`` is known, counting the keys reads both sides a second time.
+    """
     if fits_broadcast(right):
         return left.join(F.broadcast(right), list(on))
     if fits_broadcast(left):
         return F.broadcast(left).join(right, list(on))
-    return pair_tiling(left, right, on).join(left, right)
+    return (tiling or pair_tiling(left, right, on)).join(left, right)
 
 
 def lookup_join(

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Sequence
-from contextlib import closing
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from functools import partial
 from typing import Any
@@ -18,6 +17,7 @@ from tallygrid.functions.sql import literal
 from tallygrid.operators import blocks, matrix
 from tallygrid.operators.matrix import MatrixStats, SparseMatrix
 from tallygrid.operators.products import multiply
+from tallygrid.operators.skew import Tiling, survey_join
 from tallygrid.plans import operands
 from tallygrid.session import in_parallel, together
 from tallygrid.sources.collection import Collection, Store
@@ -33,7 +33,15 @@ log = logging.getLogger(__name__)
 SWEEP_SIZES = tuple(factor * 10**power for power in range(2, 9) for factor in (1, 3))
 
 RUN_LOG = "run-log"
+OPERANDS = ("matrix-a", "matrix-b")
 PRODUCT = "matrix-c"
+_GENERATED_AT_ONCE = 8
+_OPERAND_FIGURES = {
+    "cell_count": ("sum", "1L"),
+    "square_sum": ("sum", "double(val) * val"),
+    "last_row": ("max", "row_no"),
+    "last_col": ("max", "col_no"),
+}
 _DENSITIES = ("a_den", "b_den", "c_den", "d", "rel_den")
 _MEASURES = ("a_ct", "b_ct", "c_ct", *_DENSITIES, "a_norm", "b_norm", "c_norm", "ab_norm", "g")
 
@@ -49,41 +57,94 @@ class ProductRun:
     ignored: int = 0
 
 
+@dataclass(frozen=True)
+class StoredOperands:
+    """Two stored matrices and what one pass over them shows: their extents, their statistics and their hot keys."""
+
+    a: Collection
+    b: Collection
+    figures: Mapping[str, Any]
+    tiling: Tiling | None
+
+    @classmethod
+    def inspect(cls, a: Collection, b: Collection) -> StoredOperands:
+        figures = {"ignored": ("sum", f"IF({matrix.IS_CELL}, 0L, 1L)")}
+        for side, condition in (("a", "is_left"), ("b", "NOT is_left")):
+            for name, (function, value) in _OPERAND_FIGURES.items():
+                figures[f"{side}_{name}"] = (function, f"IF({condition} AND {matrix.IS_CELL}, {value}, 0)")
+        left, right = a.read(CELLS).selectExpr("*", "col_no AS inner_no"), b.read(CELLS).selectExpr("*", "row_no")
+        tiling, found = survey_join(left, right.toDF(*left.columns), ["inner_no"], **figures)
+        return cls(a, b, {name: value or 0 for name, value in found.items()}, tiling)
+
+    @property
+    def largest_index(self) -> int:
+        return max(self.figures[f"{side}_last_{index}"] for side in "ab" for index in ("row", "col"))
+
+    def shaped(self, side: str, n_rows: int, n_cols: int) -> tuple[SparseMatrix, MatrixStats]:
+        """The operand ``a`` or ``b`` in the given shape, which its cells must fit, and its statistics."""
+        source, own = getattr(self, side), {name: self.figures[f"{side}_{name}"] for name in _OPERAND_FIGURES}
+        operand = SparseMatrix(matrix.valid_cells(source.read(CELLS)), n_rows, n_cols)
+        for index, size in ((own["last_row"], n_rows), (own["last_col"], n_cols)):
+            if index > size:
+                raise ValueError(f"{source.path} has index {index}, which does not fit size {size}")
+        return operand, MatrixStats.from_figures(n_rows, n_cols, own)
+
+
 def _store_product(
-    a: SparseMatrix, b: SparseMatrix, a_stats: MatrixStats, b_stats: MatrixStats, target: Collection, square: bool
-) -> tuple[MatrixStats, dict[str, Any]]:
-    """Replace ``target`` by A times B; return its statistics and the measures of the run."""
-    product = multiply(a, b)
-    grid = blocks.Grid.for_product(a.n_rows, a.n_cols, b.n_cols, a_stats.cell_count + b_stats.cell_count)
-    mean_load = blocks.mean_load(blocks.tile_counts(a.cells, b.cells, grid), grid)
-    c_stats, load = together(target.spark, lambda: store_matrix(product, target), mean_load.first)
+    a: tuple[SparseMatrix, MatrixStats],
+    b: tuple[SparseMatrix, MatrixStats],
+    target: Collection,
+    square: bool,
+    shards: int | None = None,
+    tiling: Tiling | None = None,
+) -> ProductRun:
+    """Replace ``target`` by A times B. The run's record still lacks its id and its timing."""
+    (left, a_stats), (right, b_stats) = a, b
+    product = multiply(left, right, tiling)
+    grid = blocks.Grid.for_product(left.n_rows, left.n_cols, right.n_cols, a_stats.cell_count + b_stats.cell_count)
+    mean_load = blocks.mean_load(blocks.tile_counts(left.cells, right.cells, grid), grid)
+    c_stats, load = together(target.spark, lambda: store_matrix(product, target, shards), mean_load.first)
     for name, stats in zip("ABC", (a_stats, b_stats, c_stats)):
         log.info("%s: %s", name, stats)
-    return c_stats, product_figures(a_stats, b_stats, c_stats, grid, square) | load.asDict()
+    record = product_figures(a_stats, b_stats, c_stats, grid, square) | load.asDict()
+    return ProductRun(a_stats, b_stats, c_stats, record)
+
+
+def _logged(run: ProductRun, store: Store, nodes: int, started: float, dense: bool) -> ProductRun:
+    """End a run: with ``dense``, write its product as text rows too, and append its record to the store's log."""
+    if dense:
+        export_dense(read_matrix(store.collection(PRODUCT)), store.collection(f"{PRODUCT}-dense", "text"))
+    return replace(run, record=log_run(store.collection(RUN_LOG), run.record | timing_figures(nodes, started)))
 
 
-def _inspect(source: Collection, n: int) -> tuple[SparseMatrix, MatrixStats, int]:
-    """An n x n operand, its statistics and the number of its entries that are no cells, in one pass."""
-    entries = source.read(CELLS)
-    figures = {**matrix.CELL_FIGURES, "largest": "max(greatest(row_no, col_no))"}
-    of_cells = (f"{sql} FILTER (WHERE {matrix.IS_CELL}) AS {name}" for name, sql in figures.items())
-    found = entries.selectExpr("count(*) AS entries", *of_cells).first()
-    operand = SparseMatrix(matrix.valid_cells(entries), n, n)
-    if (found.largest or 0) > n:
-        raise ValueError(f"{source.path} has index {found.largest}, which does not fit size {n}")
-    return operand, MatrixStats.from_figures(n, n, found), found.entries - found.cell_count
+def _multiply_stored(
+    stored: StoredOperands, shape: tuple[int, int, int], store: Store, square: bool, shards: int | None
+) -> ProductRun:
+    m, n, p = shape
+    log.info("ignored %d entries with an index below 1 or a null or zero value", stored.figures["ignored"])
+    a, b = stored.shaped("a", m, n), stored.shaped("b", n, p)
+    run = _store_product(a, b, store.collection(PRODUCT), square, shards, stored.tiling)
+    return replace(run, ignored=stored.figures["ignored"])
 
 
-def run_square_product(a: Collection, b: Collection, n: int, store: Store, nodes: int = 1) -> ProductRun:
+def run_square_product(
+    a: Collection, b: Collection, n: int, store: Store, nodes: int = 1, shards: int | None = None
+) -> ProductRun:
     """Multiply two stored n x n matrices, replace the store's product and append the run to its log."""
     started = time.monotonic()
-    (left, a_stats, a_ignored), (right, b_stats, b_ignored) = together(
-        store.spark, partial(_inspect, a, n), partial(_inspect, b, n)
-    )
-    log.info("ignored %d entries of A and %d of B: index below 1, or null or zero value", a_ignored, b_ignored)
-    c_stats, figures = _store_product(left, right, a_stats, b_stats, store.collection(PRODUCT), square=True)
-    record = log_run(store.collection(RUN_LOG), figures | timing_figures(nodes, started))
-    return ProductRun(a_stats, b_stats, c_stats, record, a_ignored + b_ignored)
+    matrix.check_sizes(n)
+    run = _multiply_stored(StoredOperands.inspect(a, b), (n, n, n), store, square=True, shards=shards)
+    return _logged(run, store, nodes, started, dense=False)
+
+
+def run_stored_rect_product(
+    a: Collection, b: Collection, m: int, n: int, p: int, store: Store, nodes: int = 1, shards: int | None = None
+) -> ProductRun:
+    """Multiply a stored m x n and a stored n x p matrix, replace the product and its text rows, and log the run."""
+    started = time.monotonic()
+    matrix.check_sizes(m, n, p)
+    run = _multiply_stored(StoredOperands.inspect(a, b), (m, n, p), store, square=False, shards=shards)
+    return _logged(run, store, nodes, started, dense=True)
 
 
 def load_matrix(
@@ -113,7 +174,15 @@ def load_matrix(
 
 
 def run_rect_product(
-    a_writes: DataFrame, b_writes: DataFrame, m: int, n: int, p: int, store: Store, nodes: int = 1, dense: bool = True
+    a_writes: DataFrame,
+    b_writes: DataFrame,
+    m: int,
+    n: int,
+    p: int,
+    store: Store,
+    nodes: int = 1,
+    shards: int | None = None,
+    dense: bool = True,
 ) -> ProductRun:
     """Load an m x n and an n x p matrix from their writes, multiply them and append the run to the store's log.
 
@@ -121,17 +190,13 @@ def run_rect_product(
     """
     started = time.monotonic()
     matrix.check_sizes(m, n, p)
-    a, b = store.collection("matrix-a"), store.collection("matrix-b")
+    a, b = map(store.collection, OPERANDS)
     a_stats, b_stats = together(
-        store.spark, partial(load_matrix, a_writes, a, m, n), partial(load_matrix, b_writes, b, n, p)
+        store.spark, partial(load_matrix, a_writes, a, m, n, shards), partial(load_matrix, b_writes, b, n, p, shards)
     )
-    c_stats, figures = _store_product(
-        read_matrix(a), read_matrix(b), a_stats, b_stats, store.collection(PRODUCT), square=False
-    )
-    if dense:
-        export_dense(read_matrix(store.collection(PRODUCT)), store.collection(f"{PRODUCT}-dense", "text"))
-    record = log_run(store.collection(RUN_LOG), figures | timing_figures(nodes, started))
-    return ProductRun(a_stats, b_stats, c_stats, record)
+    loaded = (read_matrix(a), a_stats), (read_matrix(b), b_stats)
+    run = _store_product(*loaded, store.collection(PRODUCT), square=False, shards=shards)
+    return _logged(run, store, nodes, started, dense)
 
 
 def export_dense(source: SparseMatrix, target: Collection) -> DataFrame:
@@ -148,43 +213,68 @@ def generate_matrix(
     density: float | Fraction,
     value_range: int = VALUE_RANGE,
     seed: int | str = 42,
+    shards: int | None = None,
 ) -> MatrixStats:
     """Replace ``target`` by a seeded random matrix."""
-    return store_matrix(random_matrix(target.spark, n_rows, n_cols, density, value_range, seed), target)
+    return store_matrix(random_matrix(target.spark, n_rows, n_cols, density, value_range, seed), target, shards)
 
 
-def run_size_sweep(
-    store: Store, sizes: Sequence[int] = SWEEP_SIZES, seed: int = 42, nodes: int = 1, at_once: int = 1
-) -> DataFrame:
+def run_random_rect_product(
+    store: Store,
+    m: int,
+    n: int,
+    p: int,
+    a_density: float | Fraction,
+    b_density: float | Fraction,
+    value_range: int = VALUE_RANGE,
+    seed: int = 42,
+    shards: int | None = None,
+    nodes: int = 1,
+) -> ProductRun:
+    """Replace the store's operands by an m x n and an n x p random matrix and run their product."""
+    matrix.check_sizes(m, n, p)
+    a, b = map(store.collection, OPERANDS)
+    together(
+        store.spark,
+        partial(generate_matrix, a, m, n, a_density, value_range, f"{seed}:a", shards),
+        partial(generate_matrix, b, n, p, b_density, value_range, f"{seed}:b", shards),
+    )
+    return run_stored_rect_product(a, b, m, n, p, store, nodes, shards)
+
+
+def run_size_sweep(store: Store, sizes: Sequence[int] = SWEEP_SIZES, seed: int = 42, nodes: int = 1) -> DataFrame:
     """Multiply two random square matrices of each size, log the runs and return their records.
 
-    The log notes which sizes this seed and node count have finished, and a restart skips those.
-    A run's time leaves out generating its operands. With ``at_once`` above 1 the sweep ends sooner,
-    but the times are those of runs that share the cluster.
+    All operands are generated first, side by side. The products then run one at a time, so each has the
+    cluster to itself while it is timed. The log notes which sizes this seed and node count have finished,
+    and a restart skips those.
     """
     run_log, sweep = store.collection(RUN_LOG), f"sweep-seed-{seed}-nodes-{nodes}"
     run_ids = dict(run_log.notes.get(sweep, {}))
     pending = [n for n in dict.fromkeys(sizes) if str(n) not in run_ids]
 
-    def timed_product(n: int) -> dict[str, Any]:
-        a, b, c = (store.collection(f"{sweep}/size-{n}/matrix-{name}") for name in "abc")
-        a_stats = generate_matrix(a, n, n, sweep_density(n), seed=f"{seed}:{n}:a")
-        b_stats = generate_matrix(b, n, n, sweep_density(n), seed=f"{seed}:{n}:b")
-        started = time.monotonic()
-        _, figures = _store_product(read_matrix(a), read_matrix(b), a_stats, b_stats, c, square=True)
-        return figures | timing_figures(nodes, started)
+    def generated(n: int, name: str) -> tuple[SparseMatrix, MatrixStats]:
+        target = store.collection(f"{sweep}/size-{n}/matrix-{name}")
+        stats = generate_matrix(target, n, n, sweep_density(n), seed=f"{seed}:{n}:{name}")
+        return read_matrix(target), stats
 
-    with closing(in_parallel(store.spark, *(partial(timed_product, n) for n in pending), at_once=at_once)) as runs:
-        for figures in runs:
-            run_ids[str(figures["n"])] = next_run_id(run_log)
-            log_run(run_log, figures, **{sweep: dict(run_ids)})
+    generating = [partial(generated, n, name) for n in pending for name in "ab"]
+    matrices = list(in_parallel(store.spark, *generating, at_once=_GENERATED_AT_ONCE))
+    for n, a, b in zip(pending, matrices[::2], matrices[1::2]):
+        started = time.monotonic()
+        run = _store_product(a, b, store.collection(f"{sweep}/size-{n}/{PRODUCT}"), square=True)
+        record = run.record | timing_figures(nodes, started)
+        run_ids[str(n)] = next_run_id(run_log)
+        log_run(run_log, record, **{sweep: dict(run_ids)})
     return run_log.read(RUN_RECORD).where(f"array_contains({literal([run_ids[str(n)] for n in sizes])}, run_id)")
 
 
 def _square_run(spark: SparkSession, data_dir: str) -> Store:
-    store = Store.scratch(spark)
-    a, b = (table_collection(spark, data_dir, name) for name in ("matrix_a", "matrix_b"))
-    run_square_product(a, b, operands.square_size(spark, data_dir), store)
+    """Run the square product at the least size that holds both operands."""
+    store, started = Store.scratch(spark), time.monotonic()
+    stored = StoredOperands.inspect(*(table_collection(spark, data_dir, name) for name in ("matrix_a", "matrix_b")))
+    run = _multiply_stored(stored, (stored.largest_index,) * 3, store, square=True, shards=None)
+    _logged(run, store, 1, started, dense=False)
     return store
 
 
@@ -240,9 +330,19 @@ def generate_random_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
+def random_rect_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of two random matrices, sized after the writes of the rectangular A, and of their logged product."""
+    writes = read_table(spark, data_dir, "rect_a_writes").where(matrix.in_shape())
+    m, n, draws = writes.selectExpr("count(DISTINCT row_no)", "count(DISTINCT col_no)", "count(DISTINCT seq)").first()
+    store = Store.scratch(spark)
+    run_random_rect_product(store, m, n, operands.RECT_COLUMNS, Fraction(draws, max(m * n, 1)), 1, shards=5)
+    stored = {label: store.collection(name).read() for label, name in zip("ABC", (*OPERANDS, PRODUCT))}
+    return matrix.labelled_union("matrix", stored)
+
+
 def random_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """One new run per sweep size, appended to a copy of the run log, with the runs then logged for that size."""
     store = Store.scratch(spark)
     run_log = store.collection(RUN_LOG).clone_from(table_collection(spark, data_dir, "run_log"), RUN_RECORD)
-    records = run_size_sweep(store, at_once=7).select("n", "a_ct", "b_ct", "c_ct", "g")
+    records = run_size_sweep(store).select("n", "a_ct", "b_ct", "c_ct", "g")
     return records.join(run_log.read().groupBy("n").count().toDF("n", "runs_logged"), "n")

@@ -70,25 +70,29 @@ def multiply_by_blocks(a: DataFrame, b: DataFrame, n_cols: int, target: Collecti
 def raise_to_power(cells: DataFrame, exponent: int, powers: Store) -> DataFrame:
     """Store a square matrix's power as the collection ``power-<exponent>`` and return its cells.
 
-    It is built by repeated squaring. ``powers`` is a store for this matrix alone: the powers found
-    there are reused, so a stopped run resumes from its last finished product.
+    It is built by repeated squaring. Each stored power notes a checksum of the cells that it came from and
+    is reused only for the same cells, so a stopped run resumes and a changed matrix starts afresh.
     """
     if exponent < 1:
         raise ValueError(f"the exponent must be at least 1, not {exponent}")
+    source = list(cells.selectExpr("count(*)", "bit_xor(xxhash64(row_no, col_no, val))").first())
 
-    def lower(to: int) -> DataFrame:
-        return cells if to == 1 else raise_to_power(cells, to, powers)
+    def factor(to: int) -> DataFrame:
+        return cells if to == 1 else stored_power(to)
 
-    target = powers.collection(f"power-{exponent}")
-    if not target.exists():
-        if exponent == 1:
-            target.replace(cells)
-        elif exponent % 2:
-            target.replace(products.product(lower(exponent - 1), cells))
-        else:
-            half = lower(exponent // 2)
-            target.replace(products.product(half, half))
-    return target.read()
+    def stored_power(to: int) -> DataFrame:
+        target = powers.collection(f"power-{to}")
+        if target.notes.get("source") != source:
+            if to == 1:
+                target.replace(cells, source=source)
+            elif to % 2:
+                target.replace(products.product(factor(to - 1), cells), source=source)
+            else:
+                half = factor(to // 2)
+                target.replace(products.product(half, half), source=source)
+        return target.read()
+
+    return stored_power(exponent)
 
 
 def _square_grid(a: DataFrame, b: DataFrame) -> blocks.Grid:
@@ -119,8 +123,7 @@ def block_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multiply_blocked(spark: SparkSession, data_dir: str) -> DataFrame:
     """The square product with the cells meeting in a grid of about one block per task."""
-    n, tasks = square_size(spark, data_dir), shuffle_partitions(spark)
-    grid = blocks.Grid.for_product(n, n, n, 0, g=math.ceil((tasks / 2) ** (1 / 3)))
+    grid = blocks.HashedGrid(math.ceil((shuffle_partitions(spark) / 2) ** (1 / 3)))
     return blocks.blocked_product(*square_operands(spark, data_dir), grid)
 
 

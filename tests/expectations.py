@@ -144,6 +144,21 @@ def solve_sparse_system(result: pa.Table, folder: str) -> None:
     assert all(abs((1 - rest[index]) / diagonal[index] - x[index]) <= 0.5e-6 for index in x)
 
 
+def random_rect_run(result: pa.Table, folder: str) -> None:
+    sizes = "count(DISTINCT row_no), count(DISTINCT col_no), count(DISTINCT seq)"
+    ((m, n, draws),) = _tuples(sql_result(folder, f"SELECT {sizes} FROM rect_a_writes WHERE row_no > 0 AND col_no > 0"))
+    dense = {"A": np.zeros((m, n)), "B": np.zeros((n, 10)), "C": np.zeros((m, 10))}
+    for name, row, col, val in _tuples(result):
+        dense[name][row - 1, col - 1] = val
+    assert sum(map(np.count_nonzero, dense.values())) == result.num_rows
+    assert (dense["A"] @ dense["B"] == dense["C"]).all()
+    for operand, count in ((dense["A"], draws), (dense["B"], 10 * n)):
+        expected = operand.size * -math.expm1(-0.95 * count / max(operand.size, 1))
+        assert abs(np.count_nonzero(operand) - expected) <= 5 * math.sqrt(expected)
+        for value in {*range(-10, 10)} - {0}:
+            assert abs((operand == value).sum() - expected / 19) <= 6 * math.sqrt(expected / 19)
+
+
 def flow_clusters(result: pa.Table, folder: str) -> None:
     cells, members = _cells(folder, SQUARE, "b"), defaultdict(list)
     assert sorted(result["idx"].to_pylist()) == sorted({index for cell in cells for index in cell[:2]})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import time
 
 import numpy as np
 import pytest
@@ -17,11 +18,11 @@ from tallygrid.operators.matrix import SparseMatrix
 from tallygrid.operators.similarity import similar_column_pairs
 from tallygrid.plans import product_runs
 from tallygrid.plans.products import multiply_by_blocks, raise_to_power, verify_product
-from tallygrid.sources.collection import Collection
+from tallygrid.sources.collection import Collection, Store
 from tallygrid.sources.matrices import read_matrix
 from tallygrid.sources.random_matrix import random_matrix
 from tallygrid.sources.tables import CELLS
-from tests.support import cells_of, dense_of, files_of, frame, random_dense, rows_of, settings, stopping
+from tests.support import cells_of, dense_of, files_of, frame, random_dense, recorded_plans, rows_of, settings, stopping
 
 A = np.array([[2, -1, 0], [0, 3, 4]])
 B = np.array([[1, 0, 0, 5], [2, -3, 0, 0], [0, 1, 0, 0]])
@@ -46,7 +47,25 @@ def test_plain_and_blocked_products_equal_numpy(spark, pair, g):
     expected = pair[0] @ pair[1]
     grid = blocks.Grid.for_product(*pair[0].shape, pair[1].shape[1], 0, g)
     assert (dense_of(products.product(a, b), expected.shape) == expected).all()
-    assert (dense_of(blocks.blocked_product(a, b, grid), expected.shape) == expected).all()
+    for layout in (grid, blocks.HashedGrid(g)):
+        assert (dense_of(blocks.blocked_product(a, b, layout), expected.shape) == expected).all()
+
+
+def test_hashed_blocks_spread_a_heavy_column_despite_an_outlying_index(spark):
+    column = frame(spark, [(row, 7, 1) for row in (*range(1, 3000), 10**9)], CELLS)
+    loads = [row["count"] for row in blocks.HashedGrid(4).place_left(column).groupBy("bi").count().collect()]
+    assert len(loads) == 4 and max(loads) < 850
+
+
+def test_a_square_run_scans_each_operand_three_times(unbroadcast, tmp_path):
+    store = Store(unbroadcast, str(tmp_path))
+    a, b = store.collection("a", "orc"), store.collection("b", "json")
+    a.replace(cells_of(unbroadcast, A))
+    b.replace(cells_of(unbroadcast, B))
+    with recorded_plans(unbroadcast) as plans:
+        run = product_runs.run_square_product(a, b, 4, store)
+    assert ["".join(plans).count(f"FileScan {form}") for form in ("orc", "json")] == [3, 3]
+    assert (run.a.cell_count, run.b.cell_count, run.c.cell_count) == (4, 5, 4)
 
 
 @given(st.integers(1, 10**12), st.integers(1, 10**9))
@@ -141,6 +160,34 @@ def test_a_restarted_sweep_skips_the_sizes_that_it_has_logged(store):
     assert (a @ b == c).all() and (a != b).any() and records[1].c_norm == pytest.approx(np.linalg.norm(c))
 
 
+def test_no_timed_product_of_a_sweep_overlaps_other_work(store, monkeypatch):
+    spans, store_matrix = {}, product_runs.store_matrix
+
+    def timed(matrix, target, *args):
+        started, stats = time.monotonic(), store_matrix(matrix, target, *args)
+        spans[target.path] = (started, time.monotonic())
+        return stats
+
+    monkeypatch.setattr(product_runs, "store_matrix", timed)
+    product_runs.run_size_sweep(store, [10, 30, 100])
+    timed_products = [span for path, span in spans.items() if path.endswith("matrix-c")]
+    assert len(timed_products) == 3 and len(spans) == 9
+    for start, end in timed_products:
+        assert [other for other in spans.values() if other[0] < end and start < other[1]] == [(start, end)]
+
+
+def test_a_write_without_seq_is_quarantined(spark, store):
+    target = store.collection("a")
+    product_runs.load_matrix(frame(spark, [(None, 1, 1, 5), (1, 1, 2, 3)], WRITE), target)
+    assert rows_of(read_matrix(target).cells) == [(1, 2, 3)]
+    assert rows_of(target.quarantine.read()) == [(None, 1, 1, 5, "incomplete")]
+
+
+def test_a_changed_matrix_never_reuses_old_powers(spark, store):
+    assert rows_of(raise_to_power(cells_of(spark, [[2]]), 2, store)) == [(1, 1, 4)]
+    assert rows_of(raise_to_power(cells_of(spark, [[3]]), 3, store)) == [(1, 1, 27)]
+
+
 @pytest.mark.parametrize("g", [1, 3])
 def test_partial_sums_add_up_to_the_product_for_any_grid(spark, store, g):
     multiply_by_blocks(cells_of(spark, A), cells_of(spark, B), 4, store.collection("c"), g)
