@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
@@ -13,7 +14,9 @@ from tallygrid.functions.sql import literal
 from tallygrid.operators.links import Links, lay_out_both_ways
 from tallygrid.operators.matrix import CELL
 from tallygrid.operators.skew import lookup_join
-from tallygrid.session import checkpoint, materialize_with
+from tallygrid.session import checkpoint, checkpoint_with, materialize_with
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -34,25 +37,28 @@ class Factors:
 
 
 def factorize(
-    cells: DataFrame, rank: int = 4, penalty: float = 1.0, iterations: int | None = None, seed: int = 42
+    cells: DataFrame, rank: int = 4, penalty: float = 1.0, tolerance: float = 0.02, seed: int = 42
 ) -> Factors:
     """Fit row and column factors by alternating least squares.
 
     Each factor's normal equations are sums over its cells, so they are built by partial aggregation
-    and no task ever holds a whole row or column. A random start has less in common with the true
-    factors the larger the matrix is, so the default number of iterations grows with its logarithm.
+    and no task ever holds a whole row or column. The fit goes on until a round lowers the squared
+    training error by less than the share ``tolerance``.
     """
-    cells, seen = materialize_with(
-        cells, cells="count(*)", mean="nvl(avg(val), 0)", spread="nvl(nullif(stddev_pop(val), 0), 1)"
-    )
-    iterations = iterations or math.ceil(1.5 * math.log10(seen["cells"] + 1000))
+    if tolerance <= 0:
+        raise ValueError("the tolerance must be above 0")
+    cells, seen = materialize_with(cells, mean="nvl(avg(val), 0)", spread="nvl(nullif(stddev_pop(val), 0), 1)")
     standard = cells.selectExpr(*CELL, f"(val - {literal(seen['mean'])}) / {literal(seen['spread'])} AS val")
     draws = [(2 * uniform_draw(seed, "idx", str(axis)) - 1).alias(f"x{axis}") for axis in range(rank)]
     columns = cells.selectExpr("col_no AS idx").distinct().select("idx", *draws)
     by_row, by_column = lay_out_both_ways(standard, rank)
     with by_row, by_column:
-        for _ in range(iterations):
-            columns = checkpoint(_refit(by_column, _refit(by_row, columns, rank, penalty), rank, penalty))
+        error, is_falling = math.inf, True
+        while is_falling:
+            refitted = _refit(by_column, _refit(by_row, columns, rank, penalty), rank, penalty)
+            columns, fit = checkpoint_with(refitted, error="nvl(sum(error), 0)")
+            is_falling, error = 0 < fit["error"] < (1 - tolerance) * error, fit["error"]
+            log.debug("the squared training error is %g", error)
         rows = checkpoint(_refit(by_row, columns, rank, penalty))
 
     def packed(vector: DataFrame, index: str, scale: float) -> DataFrame:
@@ -66,16 +72,20 @@ def _refit(links: Links, fixed: DataFrame, rank: int, penalty: float) -> DataFra
     """The ridge regression of every target's cells on the ``fixed`` factors at their sources.
 
     The small systems ``g x = b`` are positive definite, so elimination needs no pivoting and can be
-    written as column arithmetic.
+    written as column arithmetic. The squared ``error`` that is left follows from the same sums.
     """
     axes = range(rank)
     upper = combinations_with_replacement(axes, 2)
     left_sides = [f"sum(x{i} * x{j}) + {literal(penalty * (i == j))} AS g{i}_{j}" for i, j in upper]
-    systems = links.gather(fixed, *left_sides, *(f"sum(weight * x{i}) AS g{i}_{rank}" for i in axes))
+    right_sides = [f"sum(weight * x{i})" for i in axes]
+    sums = f"array({', '.join(right_sides)}, sum(weight * weight)) AS sums"
+    systems = links.gather(fixed, sums, *left_sides, *(f"{side} AS g{i}_{rank}" for i, side in enumerate(right_sides)))
     for pivot in axes:
         remaining = [(i, j) for j in range(pivot + 1, rank + 1) for i in axes if i <= j]
-        systems = systems.selectExpr("idx", *(f"{_eliminated(i, j, pivot)} AS g{i}_{j}" for i, j in remaining))
-    return systems.toDF("idx", *(f"x{i}" for i in axes))
+        systems = systems.selectExpr("idx", "sums", *(f"{_eliminated(i, j, pivot)} AS g{i}_{j}" for i, j in remaining))
+    solved = systems.toDF("idx", "sums", *(f"x{i}" for i in axes))
+    explained = " + ".join(f"x{i} * (sums[{i}] + {literal(penalty)} * x{i})" for i in axes)
+    return solved.selectExpr("*", f"sums[{rank}] - ({explained}) AS error").drop("sums")
 
 
 def _eliminated(i: int, j: int, pivot: int) -> str:

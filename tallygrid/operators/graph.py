@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallygrid.functions.sql import literal
 from tallygrid.operators.links import indices, lay_out
 from tallygrid.operators.matrix import CELL, row_shares
-from tallygrid.operators.products import inner_loads, product, sum_cells
+from tallygrid.operators.products import inner_loads, sum_cells, terms
 from tallygrid.operators.skew import fits_broadcast, lookup_join, sized, spread_join, tasks_for
 from tallygrid.session import checkpoint_with, materialize, materialize_with, together
 
@@ -24,6 +24,7 @@ _SMALL_GRAPH_STEPS = 4
 _TAIL_SHARE = 0.25
 # A search may hold as many ways as there were links, or this many if that is more.
 _MIN_ROOM = 100_000
+_HUB_RATIO = 32
 
 
 def stationary_scores(cells: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -159,29 +160,40 @@ def _extended(ways: DataFrame, longest: DataFrame) -> DataFrame:
 
 
 def markov_clusters(
-    cells: DataFrame, inflation: float = 2.0, min_share: float = 0.1, settled: float = 0.99, max_iterations: int = 30
+    cells: DataFrame, inflation: float = 2.0, thinning: float = 0.1, tolerance: float = 1e-3, max_iterations: int = 100
 ) -> DataFrame:
     """``(idx, cluster_id, cluster_size)`` by Markov clustering (van Dongen, 2000).
 
     The absolute values, taken both ways, give the shares in which flow leaves each index. Squaring
-    the matrix spreads the flow, raising it to the power ``inflation`` favours strong ways, and
-    shares below ``min_share`` are thinned out, which bounds every row by ``1 / min_share`` cells.
-    When the share ``settled`` of the rows has stopped sharpening, each index joins its strongest flow.
+    the matrix spreads the flow, raising it to the power ``inflation`` favours strong ways, and flows below
+    ``thinning`` times their row's strongest are then thinned out. When no share changes by more than
+    ``tolerance``, each index joins its strongest flow. A flow that never settles raises an error.
     """
-    flow = materialize(_first_flow(cells, min_share))
+    flow, figures = materialize_with(_first_flow(cells), widest="max(width)")
     for _ in range(max_iterations):
-        sharpened = _rescaled(product(flow, flow).withColumn("val", F.expr(f"pow(val, {literal(inflation)})")))
-        thinned = _rescaled(sharpened.where(f"val >= least(top, {min_share}D)"))
-        flow, figures = materialize_with(thinned, even="sum(IF(val = top, val, 0))", total="sum(val)")
-        log.debug("%s of %s rows have settled", figures["even"], figures["total"])
-        if (figures["even"] or 0.0) >= settled * (figures["total"] or 0.0):
-            break
-    strongest = materialize(flow.where("val = top").groupBy("row_no").agg(F.expr("min(col_no) AS col_no")))
-    return connected_groups(strongest).toDF("idx", "cluster_id", "cluster_size")
+        has_hubs = (figures["widest"] or 0) > _HUB_RATIO
+        squared = _two_steps(flow, has_hubs).selectExpr(*CELL, "val", "0D AS previous")
+        both = squared.union(flow.selectExpr(*CELL, "0D", "val"))
+        both = both if has_hubs else both.repartition("row_no")
+        sharpened = both.groupBy(*CELL).agg(
+            F.pow(F.sum("val"), inflation).alias("val"), F.sum("previous").alias("previous")
+        )
+        thinned = _per_row(sharpened, has_hubs, top="max(val)").withColumn(
+            "val", F.expr(f"IF(val >= top * {literal(thinning)}, val, 0)")
+        )
+        changed, figures = materialize_with(
+            _as_shares(thinned, has_hubs), widest="max(width)", change="max(abs(val - previous))"
+        )
+        flow = changed.where("val > 0")
+        log.debug("the flow changed by %s; its widest row has %s cells", figures["change"], figures["widest"])
+        if (figures["change"] or 0.0) <= tolerance:
+            strongest = flow.groupBy("row_no").agg(F.expr("min(struct(-val, col_no)).col_no AS col_no"))
+            return connected_groups(materialize(strongest)).toDF("idx", "cluster_id", "cluster_size")
+    raise RuntimeError(f"the flow has not settled after {max_iterations} iterations")
 
 
-def _first_flow(cells: DataFrame, min_share: float) -> DataFrame:
-    """The thinned shares in which flow first leaves each index.
+def _first_flow(cells: DataFrame) -> DataFrame:
+    """The shares in which flow first leaves each index, along every one of its links.
 
     A tie weighs its share at one end plus its share at the other (Satuluri and Parthasarathy, 2009),
     so that a heavy column does not swallow its neighbours' clusters. A loop as strong as an index's
@@ -191,16 +203,40 @@ def _first_flow(cells: DataFrame, min_share: float) -> DataFrame:
     shares = row_shares(cells.where("row_no != col_no").selectExpr(both_ways, "val"))
     ties = materialize(sum_cells(shares.selectExpr(both_ways, "val")))
     ends = ties.select("row_no", "val").union(cells.where("row_no = col_no").selectExpr("row_no", "NULL"))
-    rows = ends.groupBy("row_no").agg(F.expr("nvl(max(val), 1) AS loop"), F.expr("sum(val) AS total"))
-    strong = lookup_join(ties, rows, ["row_no"]).where(f"val >= {min_share}D * (total + loop)")
-    return _rescaled(strong.select(*CELL, "val").union(rows.select("row_no", "row_no", "loop")))
+    loops = ends.groupBy("row_no").agg(F.expr("nvl(max(val), 1) AS loop")).select("row_no", "row_no", "loop")
+    return _as_shares(ties.union(loops), has_hubs=True)
+
 
+def _two_steps(flow: DataFrame, has_hubs: bool) -> DataFrame:
+    """The terms of the squared flow, without those that fan out from a hub.
 
-def _rescaled(flow: DataFrame) -> DataFrame:
-    """Make thinned, hence short, rows add up to 1, and add each row's ``top`` share.
+    To a row, a hub is an index whose own row is over ``_HUB_RATIO`` times as wide. What passes through it
+    is split so finely that sharpening would wipe it out, so only as much as its strongest way carries is
+    kept, at the hub. A hub therefore costs as many terms as it has links, not their square.
+    """
+    steps = flow.select(*CELL, "val")
+    if not has_hubs:
+        return terms(steps, steps)
+    wide = flow.where(f"width > {_HUB_RATIO}").groupBy(F.expr("row_no AS col_no"), F.expr("width AS hub_width"))
+    aimed = lookup_join(flow, materialize(wide.agg(F.max("val").alias("hub_top"))), ["col_no"], "left")
+    is_hub = F.expr(f"nvl(hub_width > {_HUB_RATIO} * width, FALSE)")
+    resting = aimed.where(is_hub).selectExpr(*CELL, "val * hub_top AS val")
+    return terms(materialize(aimed.where(~is_hub).select(steps.columns)), steps).select(steps.columns).union(resting)
+
+
+def _as_shares(flow: DataFrame, has_hubs: bool) -> DataFrame:
+    """Make each row add up to 1, and add its ``width``, the number of its cells that are not zero.
 
     Rounding hides the order in which doubles were added, so that equal flows stay equal.
     """
-    per_row = "OVER (PARTITION BY row_no)"
-    totals = flow.selectExpr(*CELL, "val", f"sum(val) {per_row} AS total", f"max(val) {per_row} AS top")
-    return totals.selectExpr(*CELL, *(f"rint({name} / total * {2**30}) / {2**30} AS {name}" for name in ("val", "top")))
+    totals = _per_row(flow, has_hubs, total="sum(val)", width="count_if(val > 0)")
+    return totals.withColumn("val", F.expr("double(float(val / total))")).drop("total", "top")
+
+
+def _per_row(flow: DataFrame, has_hubs: bool, **aggregates: str) -> DataFrame:
+    """Add aggregates over each cell's row: by a window if all rows are short, and by a join if some may be huge."""
+    if not has_hubs:
+        return flow.withColumns({name: F.expr(f"{sql} OVER (PARTITION BY row_no)") for name, sql in aggregates.items()})
+    flow = materialize(flow)
+    per_row = flow.groupBy("row_no").agg(*(F.expr(sql).alias(name) for name, sql in aggregates.items()))
+    return lookup_join(flow, per_row, ["row_no"])

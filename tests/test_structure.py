@@ -39,6 +39,25 @@ def test_flow_finds_cliques_that_weak_ties_connect(spark):
     assert rows_of(graph.markov_clusters(cells_of(spark, dense))) == [(n + 1, n // 5 * 5 + 1, 5) for n in range(20)]
 
 
+def test_large_cliques_stay_whole(spark):
+    sizes, starts = (11, 20, 200), (0, 11, 31)
+    group = np.repeat(starts, sizes)
+    dense = np.triu(6 * (group[:, None] == group), 1)
+    dense[10, 11] = dense[30, 31] = 1
+    expected = list(zip(range(1, 232), group + 1, np.repeat(sizes, sizes)))
+    assert rows_of(graph.markov_clusters(cells_of(spark, dense))) == expected
+
+
+def test_a_hub_costs_no_square_of_its_links(spark):
+    star = spark.range(2, 100_001).selectExpr("id AS row_no", "1L AS col_no", "1L AS val")
+    assert rows_of(graph.markov_clusters(star).drop("idx").distinct()) == [(1, 100_000)]
+
+
+def test_a_flow_that_has_not_settled_is_never_returned(spark):
+    with pytest.raises(RuntimeError, match="not settled"):
+        graph.markov_clusters(cells_of(spark, np.eye(6, k=1, dtype=int)), max_iterations=1)
+
+
 def test_a_vector_that_becomes_zero_stays_zero(spark):
     assert rows_of(solvers.power_iteration(cells_of(spark, [[3, -3]]), iterations=3)) == [(1, 0.0, 0.0), (2, 0.0, 0.0)]
 
