@@ -27,21 +27,24 @@ _MODULES = (
 @dataclass(frozen=True)
 class NamedQuery:
     run: Callable[[SparkSession, str], DataFrame]
-    sql: str | None
 
     @property
     def purpose(self) -> str:
         return inspect.getdoc(self.run).splitlines()[0]
 
+    @property
+    def sql(self) -> str | None:
+        """The SQL that states the query's result, if there is one. Its module is loaded only on request."""
+        return getattr(importlib.import_module(f"{self.run.__module__}_sql"), self.run.__name__.upper(), None)
+
 
 def named_queries() -> dict[str, NamedQuery]:
-    """Every public function of ``(spark, data_dir)``, with the SQL constant of the same name if there is one."""
+    """Every public function of ``(spark, data_dir)`` in the modules of jobs."""
     found = {}
     for module_name in _MODULES:
         module = importlib.import_module(f"tallygrid.{module_name}")
-        statements = importlib.import_module(f"tallygrid.{module_name}_sql")
         for name, member in vars(module).items():
             is_own = inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
             if is_own and list(inspect.signature(member).parameters) == ["spark", "data_dir"]:
-                found[name] = NamedQuery(member, getattr(statements, name.upper(), None))
+                found[name] = NamedQuery(member)
     return found

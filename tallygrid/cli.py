@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.catalog import named_queries
+from tallygrid.functions.sql import constant_rows, quoted
 from tallygrid.operators import documents, jobs, profiling
 from tallygrid.operators.matrix import valid_cells
 from tallygrid.plans import documents as merges
@@ -64,6 +65,7 @@ _KEY = _arg("--key", "the field that identifies a document", required=True)
 _SHARDS = _arg("--shards", "the number of shards to write", type=int, default=1)
 _NODES = _arg("--nodes", "the cluster size to log the run under", type=int, default=1)
 _SEED = _arg("--seed", "the seed of the random draws", type=int, default=42)
+_VALUE_RANGE = _arg("--value-range", "values lie from minus this to one below it", type=int, default=VALUE_RANGE)
 _FEED = _arg("feed", "the folder in which Parquet files of new rows land")
 _EVERY = _arg("--every", "poll at this interval, such as '1 minute', instead of ending when caught up")
 
@@ -72,13 +74,37 @@ def _size(name: str, meaning: str) -> Argument:
     return _arg(name, f"the number of {meaning}", type=int)
 
 
-@_command(_arg("folder", "a folder of headed CSV files"), *_TARGET, _KEY, _SHARDS)
+_RECT_SIZES = _size("m", "rows of A"), _size("n", "columns of A and rows of B"), _size("p", "columns of B")
+
+
+@_command(
+    _arg("folder", "a folder of headed CSV files"),
+    *_TARGET,
+    _KEY,
+    _SHARDS,
+    _arg("--bare-quotes", "accept quotes inside unquoted cells", action="store_true"),
+)
 def load_csv(store: Store, args: Arguments):
     """Replace a collection by the documents in CSV files, and show the first two."""
-    loaded = loading.load_csv_folder(args.folder, _collection(store, args, "target"), args.key, args.shards)
+    target = _collection(store, args, "target")
+    loaded = loading.load_csv_folder(args.folder, target, args.key, args.shards, args.bare_quotes)
     return documents.peek(loaded, args.key.lower())
 
 
+@_command(_arg("folder", "a folder of bulk-load files"))
+def load_bulk(store: Store, args: Arguments):
+    """Store the documents of bulk-load files in the collections that they name, and print each one's size."""
+    return loading.load_bulk_folder(args.folder, store)
+
+
+@_command(*_SOURCE, _arg("ids", "the ids to fetch", nargs="+"), _arg("--key", "the id field", default="doc_id"))
+def get(store: Store, args: Arguments):
+    """Print the documents with the given ids, and which of the ids are unknown."""
+    ids = constant_rows(store.spark, [{args.key: one} for one in args.ids], f"{quoted(args.key)} string")
+    matching = _collection(store, args, "source").read().where(F.col(quoted(args.key)).isin(args.ids))
+    return [row.asDict(recursive=True) for row in documents.lookup(matching, ids, args.key).collect()]
+
+
 @_command(*_SOURCE, *_TARGET, _SHARDS, _arg("--key", "the field to shard by"))
 def copy(store: Store, args: Arguments):
     """Copy a collection to another place, format and shard count."""
@@ -94,6 +120,14 @@ def export_bulk(store: Store, args: Arguments):
     return target.locations()
 
 
+@_command(*_SOURCE, _arg("target", "where the files go"), _arg("--address", "INDEX/TYPE", required=True))
+def export_matrix(store: Store, args: Arguments):
+    """Export a stored matrix as bulk-load files keyed by position, and print the folder that holds them."""
+    target, cells = store.collection(args.target, "text"), valid_cells(_collection(store, args, "source").read(CELLS))
+    loading.export_cells(cells, target, *args.address.split("/"))
+    return target.locations()
+
+
 @_command(*_SOURCE, *_TARGET, _KEY, _arg("--whole-only", "use only whole-document writes", action="store_true"))
 def apply_writes(store: Store, args: Arguments):
     """Bring the target collection up to date from the source, a write log."""
@@ -122,8 +156,7 @@ def tracked_profile(store: Store, args: Arguments):
 def job_status(store: Store, args: Arguments):
     """Show the state and progress of tracked jobs."""
     log = JobLog(store)
-    answers = jobs.status(log.records(), log.patches(), log.states())
-    return answers.where(F.col("job_id").isin(args.job_ids)) if args.job_ids else answers
+    return jobs.status(log.records(*args.job_ids), log.patches(*args.job_ids), log.states(*args.job_ids))
 
 
 @_command(_arg("folder", "a folder of UTF-8 text files"))
@@ -137,13 +170,14 @@ def text_report(store: Store, args: Arguments):
     _size("rows", "rows"),
     _size("columns", "columns"),
     _arg("density", "draws per cell", type=float),
-    _arg("--value-range", "values lie from minus this to one below it", type=int, default=VALUE_RANGE),
+    _VALUE_RANGE,
     _SEED,
+    _SHARDS,
 )
 def generate(store: Store, args: Arguments):
     """Replace a collection by a random sparse matrix."""
-    target = _collection(store, args, "target")
-    return str(product_runs.generate_matrix(target, args.rows, args.columns, args.density, args.value_range, args.seed))
+    target, draws = _collection(store, args, "target"), (args.density, args.value_range, args.seed)
+    return str(product_runs.generate_matrix(target, args.rows, args.columns, *draws, args.shards))
 
 
 @_command(*_SOURCE, *_TARGET, _SHARDS)
@@ -153,25 +187,39 @@ def load_matrix(store: Store, args: Arguments):
     return str(product_runs.load_matrix(writes, _collection(store, args, "target"), shards=args.shards))
 
 
-@_command(*_collection_args("a"), *_collection_args("b"), _size("n", "rows and columns"), _NODES)
+@_command(*_collection_args("a"), *_collection_args("b"), _size("n", "rows and columns"), _NODES, _SHARDS)
 def multiply_square(store: Store, args: Arguments):
     """Multiply two stored square matrices, store the product and log the run."""
     a, b = _collection(store, args, "a"), _collection(store, args, "b")
-    return product_runs.run_square_product(a, b, args.n, store, args.nodes).record
+    return product_runs.run_square_product(a, b, args.n, store, args.nodes, args.shards).record
+
+
+@_command(*_collection_args("a"), *_collection_args("b"), *_RECT_SIZES, _NODES, _SHARDS)
+def multiply_rect(store: Store, args: Arguments):
+    """Multiply two stored matrices, or two logs of cell writes; store the product as cells and text and log the run."""
+    a, b = _collection(store, args, "a"), _collection(store, args, "b")
+    run = (args.m, args.n, args.p, store, args.nodes, args.shards)
+    logs = sum("seq" in source.read().columns for source in (a, b))
+    if logs == 1:
+        raise SystemExit("one operand is a log of writes and the other is not; run load-matrix on it first")
+    if logs:
+        return product_runs.run_rect_product(a.read(CELL_WRITES), b.read(CELL_WRITES), *run).record
+    return product_runs.run_stored_rect_product(a, b, *run).record
 
 
 @_command(
-    *_collection_args("a"),
-    *_collection_args("b"),
-    _size("m", "rows of A"),
-    _size("n", "columns of A and rows of B"),
-    _size("p", "columns of B"),
+    *_RECT_SIZES,
+    _arg("a_density", "draws per cell of A", type=float),
+    _arg("b_density", "draws per cell of B", type=float),
+    _VALUE_RANGE,
+    _SEED,
+    _SHARDS,
     _NODES,
 )
-def multiply_rect(store: Store, args: Arguments):
-    """Load two matrices from their write logs, store their product as cells and as text, and log the run."""
-    a, b = (_collection(store, args, role).read(CELL_WRITES) for role in "ab")
-    return product_runs.run_rect_product(a, b, args.m, args.n, args.p, store, args.nodes).record
+def random_rect(store: Store, args: Arguments):
+    """Generate and store two random matrices, multiply them and log the run."""
+    draws = (args.a_density, args.b_density, args.value_range, args.seed)
+    return product_runs.run_random_rect_product(store, args.m, args.n, args.p, *draws, args.shards, args.nodes).record
 
 
 @_command(*_SOURCE, _arg("target", "where the files go"))
@@ -216,7 +264,7 @@ def scaling_chart(store: Store, args: Arguments):
 @_command(_arg("feed", "the folder in which new text files land"), *_TARGET, _EVERY)
 def follow_words(store: Store, args: Arguments):
     """Keep word counts current as text files arrive."""
-    lines = store.spark.readStream.text(args.feed).toDF("line_text")
+    lines = store.spark.readStream.option("maxBytesPerTrigger", feeds.BATCH_BYTES).text(args.feed).toDF("line_text")
     feeds.wait_for(*streams.WordCounts(_collection(store, args, "target")).start(lines, args.every))
 
 
@@ -274,4 +322,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     if isinstance(result, DataFrame):
         result.show(50, truncate=60)
     elif result is not None:
-        print(result if isinstance(result, str) else json.dumps(result))
+        print(result if isinstance(result, str) else json.dumps(result, default=str))

@@ -7,11 +7,10 @@ from contextlib import closing
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
-from tallygrid.functions.sql import literal
+from tallygrid.functions.sql import literal, quoted
 from tallygrid.operators import jobs, profiling
-from tallygrid.session import in_parallel, together
+from tallygrid.session import in_parallel, materialize, together
 from tallygrid.sources.collection import Collection, Part, Store
 from tallygrid.sources.job_log import TOTAL_STEPS, JobLog
 from tallygrid.sources.result_sets import ResultSets
@@ -20,14 +19,14 @@ from tallygrid.sources.tables import SCHEMAS, read_table, table_collection
 # The fields take a job from step 1 to this one.
 LAST_FIELD_STEP = 95
 _FIELDS_AT_ONCE = 16
+_COLUMNAR_FORMATS = ("parquet", "orc")
 
 
 def run_tracked_profile(job_id: str, source: Collection, results: ResultSets, job_log: JobLog) -> None:
     """Profile ``source`` into a new numbered result set, reporting progress after each field.
 
-    Every field is its own Spark job, which reads just that column, and is committed with the list
-    of finished fields. A job that stopped goes on from there under its own number, one that failed
-    is recorded as failed, and one that finished is not run again.
+    Every field is committed with the list of finished fields. A job that stopped goes on from there under
+    its own number, one that failed is recorded as failed, and one that finished is not run again.
     """
     job_log.register(job_id)
     if job_log.state(job_id) == "SUCCESS":
@@ -36,7 +35,7 @@ def run_tracked_profile(job_id: str, source: Collection, results: ResultSets, jo
         job_log.set_state(job_id, "PROGRESS")
         job_log.patch(job_id, current_step=1, status_text="started")
         result_name = results.claim(job_id)
-        for done, total in _profile_field_by_field(source.read(), results.store.collection(result_name)):
+        for done, total in _profile_field_by_field(source, results.store.collection(result_name)):
             job_log.patch(job_id, current_step=LAST_FIELD_STEP * done // total, status_text="underway")
     except Exception as error:
         job_log.set_state(job_id, "FAILURE", str(error))
@@ -46,25 +45,30 @@ def run_tracked_profile(job_id: str, source: Collection, results: ResultSets, jo
     job_log.set_state(job_id, "SUCCESS")
 
 
-def _profile_field_by_field(documents: DataFrame, target: Collection) -> Iterator[tuple[int, int]]:
-    """Append the profile of each field that ``target`` lacks, yielding the fields done and all fields."""
-    finished = target.notes.get("fields", [])
+def _profile_field_by_field(source: Collection, target: Collection) -> Iterator[tuple[int, int]]:
+    """Append the profile of each field that ``target`` lacks, yielding the fields done and all fields.
+
+    A field's job reads just its column. A source that cannot be read so is turned into columns first, in one pass.
+    """
+    documents, finished = source.read(), target.notes.get("fields", [])
     pending = [name for name in documents.columns if name not in finished]
+    if pending and (source.format not in _COLUMNAR_FORMATS or source.version().folding):
+        documents = materialize(documents.select(*map(quoted, pending)))
 
     def count(field: str) -> Part:
         return target.stage(profiling.profile(documents, [field]))
 
-    counts = [partial(count, name) for name in pending]
+    counts, total = [partial(count, name) for name in pending], len(finished) + len(pending)
     with closing(in_parallel(target.spark, *counts, at_once=_FIELDS_AT_ONCE)) as parts:
         for field, part in zip(pending, parts):
             finished = [*finished, field]
             target.commit(part, keep=None, fields=finished)
-            yield len(finished), len(documents.columns)
+            yield len(finished), total
 
 
 def read_job_results(job_ids: Sequence[str], store: Store, job_log: JobLog) -> DataFrame:
     """The result sets of the given jobs, found through their records and led by those records' fields."""
-    records = jobs.apply_patches(job_log.records(), job_log.patches()).where(F.col("job_id").isin(*job_ids))
+    records = jobs.apply_patches(job_log.records(*job_ids), job_log.patches(*job_ids))
     finished = records.where("result_name IS NOT NULL").select("job_id", *jobs.PATCHED_FIELDS).collect()
     missing = set(job_ids) - {record.job_id for record in finished}
     if missing:

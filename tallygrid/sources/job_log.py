@@ -1,12 +1,14 @@
 """Where background jobs report on themselves: a record, progress patches and a state per job.
 
-Every report is one small JSON file, which costs no Spark job and is visible at once. The folders
-read back as the three tables that :mod:`tallygrid.operators.jobs` works on.
+Every report is one small JSON file, which costs no Spark job and is visible at once. Each job has
+its own folders, so asking about some jobs opens only their files. They read back as the three tables
+that :mod:`tallygrid.operators.jobs` works on.
 """
 
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
 from datetime import datetime, timezone
 from typing import Any
 
@@ -21,6 +23,8 @@ TOTAL_STEPS = 100
 
 
 class JobLog:
+    """The tables hold the jobs ``job_ids``, or all jobs if none is named."""
+
     def __init__(self, store: Store, name: str = "jobs"):
         self._spark = store.spark
         self._folder = Folder(store.spark, store.path(name))
@@ -28,7 +32,7 @@ class JobLog:
     def register(self, job_id: str) -> None:
         """Store the job's record. Registering a job again keeps its first record and start time."""
         record = {"current_step": 0, "total_steps": TOTAL_STEPS, "status_text": "pending", "start_time": _now()}
-        self._folder.publish_json(f"records/{safe_name(job_id)}.json", {"job_id": job_id, **record})
+        self._folder.publish_json(_entry_pattern("records", job_id).format(1), {"job_id": job_id, **record})
 
     def patch(self, job_id: str, **fields: Any) -> None:
         """Set some of ``current_step``, ``status_text`` and ``result_name``; the others keep their values."""
@@ -40,18 +44,21 @@ class JobLog:
     def state(self, job_id: str) -> str | None:
         return self._last_entry("states", job_id)[1].get("task_state")
 
-    def records(self) -> DataFrame:
-        return self._read("records", SCHEMAS["job_records"])
+    def records(self, *job_ids: str) -> DataFrame:
+        return self._read("records", SCHEMAS["job_records"], job_ids)
 
-    def patches(self) -> DataFrame:
-        return self._read("patches", SCHEMAS["job_patches"])
+    def patches(self, *job_ids: str) -> DataFrame:
+        return self._read("patches", SCHEMAS["job_patches"], job_ids)
 
-    def states(self) -> DataFrame:
-        history = self._read("states", f"seq bigint, {SCHEMAS['job_states']}")
+    def states(self, *job_ids: str) -> DataFrame:
+        history = self._read("states", f"seq bigint, {SCHEMAS['job_states']}", job_ids)
         return latest_per_key(history, ["job_id"], "seq", ["task_state", "error_text"])
 
-    def _read(self, table: str, schema: str) -> DataFrame:
-        return Collection(self._spark, f"{self._folder.path}/{table}", "json").read(schema)
+    def _read(self, table: str, schema: str, job_ids: Sequence[str]) -> DataFrame:
+        names = {f"{table}/{safe_name(job_id)}" for job_id in job_ids} or {table}
+        folders = [f"{self._folder.path}/{name}" for name in sorted(names) if self._folder.has(name)]
+        reports = Collection(self._spark, self._folder.path, "json", {"recursiveFileLookup": "true"})
+        return reports.read_parts(folders, schema)
 
     def _last_entry(self, table: str, job_id: str) -> tuple[int, dict[str, Any]]:
         pattern = _entry_pattern(table, job_id)
@@ -67,7 +74,7 @@ class JobLog:
 
 
 def _entry_pattern(table: str, job_id: str) -> str:
-    return f"{table}/{safe_name(job_id)}-{{:06d}}.json"
+    return f"{table}/{safe_name(job_id)}/{{:06d}}.json"
 
 
 def _now() -> str:

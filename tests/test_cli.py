@@ -7,7 +7,7 @@ import json
 import pytest
 
 from tallygrid.cli import main
-from tests.support import data_dir, rows_of
+from tests.support import data_dir, dense_of, files_of, rows_of
 
 
 @pytest.fixture
@@ -40,6 +40,26 @@ def test_matrices_are_generated_multiplied_verified_and_charted(command):
     assert "3 nodes" in command("scaling-chart")
 
 
+def test_stored_rectangular_matrices_are_multiplied_into_shards(command, store):
+    command("generate", "a", 15, 5, 1, "--seed", 1, "--shards", 2)
+    command("generate", "b", 5, 10, 1, "--seed", 2)
+    assert json.loads(command("multiply-rect", "a", "b", 15, 5, 10, "--shards", 3))["c_ct"] > 0
+    shapes = {"a": (15, 5), "b": (5, 10), "matrix-c": (15, 10)}
+    a, b, c = (dense_of(store.collection(name).read(), shape) for name, shape in shapes.items())
+    assert (a @ b == c).all()
+    assert [len({path.parent for path in files_of(store.collection(name))}) for name in shapes] == [2, 1, 3]
+
+
+def test_a_matrix_is_exported_loaded_from_its_bulk_files_and_fetched_by_id(command, store):
+    command("random-rect", 4, 3, 2, 1, 1)
+    row, col, val = store.collection("matrix-a").read().first()
+    (folder,) = json.loads(command("export-matrix", "matrix-a", "files", "--address", "copy/elem"))
+    assert json.loads(command("load-bulk", folder)) == {"copy/elem": store.collection("matrix-a").read().count()}
+    answers = {answer["doc_id"]: answer for answer in json.loads(command("get", "copy/elem", f"{row}-{col}", "9-9"))}
+    assert json.loads(answers[f"{row}-{col}"]["body"]) == {"row": row, "col": col, "val": val}
+    assert not answers["9-9"]["found"]
+
+
 @pytest.mark.parametrize("words", [("multiply-square", "a", "b"), ("multiply-rect", "a", "b", 15, 5)])
 def test_a_product_stops_if_a_size_is_missing(command, words):
     with pytest.raises(SystemExit):

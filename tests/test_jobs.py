@@ -10,7 +10,7 @@ from tallygrid.sources.collection import Collection
 from tallygrid.sources.job_log import JobLog
 from tallygrid.sources.result_sets import ResultSets
 from tallygrid.sources.tables import SCHEMAS
-from tests.support import frame, rows_of, stopping
+from tests.support import frame, recorded_plans, rows_of, stopping
 
 PROFILE = [("deck", "", 2), ("fare", "7", 2), ("sex", "m", 2)]
 
@@ -74,3 +74,21 @@ def test_patches_keep_unnamed_fields_and_those_without_a_record_are_quarantined(
         merged = merge_patches(records, frame(spark, patches, SCHEMAS["job_patches"]))
         assert rows_of(merged) == [("a", 31, 100, "started", None, "r"), ("b", 0, 100, "pending", None, None)]
         assert rows_of(records.quarantine.read()) == patches[2:]
+
+
+def test_the_status_of_one_job_opens_only_its_own_files(store):
+    log = JobLog(store)
+    for job_id in "ab":
+        log.register(job_id)
+        log.patch(job_id, current_step=1)
+    assert len(log.patches("a", "unknown").inputFiles()) == len(log.records("a").inputFiles()) == 1
+    assert len(log.patches().inputFiles()) == 2 and log.states("a").isEmpty()
+
+
+def test_a_source_in_a_row_format_is_read_once(spark, source, store):
+    as_json, results = store.collection("json-docs", "json"), ResultSets(store, "results")
+    as_json.replace(source.read())
+    with recorded_plans(spark) as plans:
+        run_tracked_profile("job", as_json, results, JobLog(store))
+    assert sum(plan.count("FileScan json") for plan in plans) == 1
+    assert rows_of(store.collection(results.name(1)).read()) == PROFILE
