@@ -15,7 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.llm.columns import gram_marks, let, mark_hash, mark_position, positions, row_key, whole_text, without_keys
+from tallygrid.functions.sql import let
+from tallygrid.llm.columns import gram_marks, mark_hash, mark_position, positions, row_key, whole_text, without_keys
 from tallygrid.operators.skew import spread_join
 from tallygrid.session import materialize_with
 
@@ -42,7 +43,7 @@ def find_contamination(
     Other columns are ignored, and either table may be empty.
     """
     hits = _occurrences(docs, benchmark, window, max_broadcast_bytes).groupBy("key")
-    per_doc = hits.agg(F.collect_set(F.struct("start", "width")).alias("spans"), F.collect_set("item_id").alias("items"))
+    per_doc = hits.agg(F.expr("collect_set(struct(start, width)) AS spans"), F.expr("collect_set(item_id) AS items"))
     covered = "array_distinct(flatten(transform(spans, span -> sequence(span.start, span.start + span.width - 1))))"
     per_doc = per_doc.selectExpr("key", f"sort_array({covered}) AS hit_words", "sort_array(items) AS item_ids")
     sizes = docs.select(row_key().alias("key"), F.regexp_count(whole_text(), F.lit(WORD)).alias("n_words"))

@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.llm.columns import let, total, whole_text
+from tallygrid.functions.sql import let
+from tallygrid.llm.columns import total, whole_text
 from tallygrid.llm.spans import in_text_order, located, redacted, scored_matches
 
 CONTEXT_CHARS = 40

@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.llm.columns import gram_marks, ids_and_texts, let, mark_hash, mark_position
+from tallygrid.functions.sql import let
+from tallygrid.llm.columns import gram_marks, ids_and_texts, mark_hash, mark_position
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"

@@ -8,7 +8,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallygrid.llm.columns import let, positions, running
+from tallygrid.functions.sql import let
+from tallygrid.llm.columns import positions, running
 
 SPANS = "array<struct<kind: string, start: bigint, end: bigint, score: double>>"
 
@@ -81,6 +82,7 @@ def redacted(text: Column, spans: Column) -> Column:
 
         return F.array_join(F.transform(positions(F.size(spans) + 1), piece), "")
 
-    encoded, covered = F.encode(F.make_valid_utf8(text), "UTF-32"), running(spans["end"], F.greatest)
+    encoded = F.encode(F.make_valid_utf8(text), "UTF-32")
+    covered = running(spans["end"], lambda so_far, end: F.greatest(so_far, end))
     cleaned = let(encoded, lambda wide: let(covered, lambda ends: rebuilt(wide, ends)))
     return F.when(F.size(spans) > 0, cleaned).otherwise(text)

@@ -77,7 +77,7 @@ def simhash_near_dedup(docs) -> list[tuple]:
     group_of = close_components([value for _, value in prints], 2)
 
     def name(value: int) -> int | None:
-        return min((doc_id for doc_id, other in prints if other in group_of[value] and doc_id is not None), default=None)
+        return min({doc_id for doc_id, other in prints if other in group_of[value]} - {None}, default=None)
 
     return [(doc_id, f"{value:016x}", name(value)) for doc_id, value in prints]
 

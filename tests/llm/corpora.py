@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import pyarrow.parquet as pq
+from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +20,10 @@ LABELS = "doc_id bigint, toxic int"
 # Names that the operators use for their own working columns.
 CLASHING_NAMES = ("key", "row", "words", "spans", "score", "features", "fingerprint", "blob", "rank", "_tile", "a.b")
 
+# Lists of texts made of what a pre-tokeniser can get wrong: contractions, kinds of blanks, other scripts.
+_BITS = [*"'stmdrvelS  \n\t1.,!é字٣😀\x00\x1c\x85\xa0 　—́", "'re", "'ll", "<|endoftext|>"]
+TRICKY_TEXTS = st.lists(st.lists(st.sampled_from(_BITS), max_size=30).map("".join), max_size=6)
+
 
 def prose(seed: int, words: int) -> str:
     """Sentences of invented words; different seeds share no long passage."""

@@ -10,6 +10,7 @@ import pytest
 from tallygrid.llm import queries
 from tests.llm import brute_force
 from tests.llm.corpora import stored_rows
+from tests.support import recorded_plans
 
 LEADING_COLUMNS = {
     "substring_dedup": "doc_id:bigint,n_words:bigint,n_removed:bigint,kept_sha256:string",
@@ -26,6 +27,7 @@ LEADING_COLUMNS = {
     "wavelet_token_shards": "doc_id:bigint,start:bigint,n_tokens:bigint,ids_crc32:bigint",
     "secret_scan": "doc_id:bigint,n_assign:bigint,n_access:bigint,n_hex:bigint,base_sha256:string",
 }
+JVM_ONLY = ("benchmark_decontamination", "quality_rules", "personal_data", "secret_scan")
 
 
 @pytest.fixture(params=["given", "odd", "empty"])
@@ -37,11 +39,15 @@ def case(request, spark, unbroadcast, corpora):
 @pytest.mark.parametrize("name", LEADING_COLUMNS)
 def test_query_equals_brute_force(case, name):
     session, folder, docs = case
-    result = getattr(queries, name)(session, folder)
-    result = result.select(result.columns[: LEADING_COLUMNS[name].count(":")])
+    with recorded_plans(session) as plans:
+        result = getattr(queries, name)(session, folder)
+        result = result.select(result.columns[: LEADING_COLUMNS[name].count(":")])
+        rows = result.collect()
+    banned = ("Cartesian", "NestedLoop", *(("Python", "Arrow", "Pandas") if name in JVM_ONLY else ()))
+    assert not [node for node in banned if node in "".join(plans)]
     assert result.schema.simpleString() == f"struct<{LEADING_COLUMNS[name]}>"
     items = [stored_rows(folder, "benchmark", "item_id", "text")] if name == "benchmark_decontamination" else []
-    assert Counter(map(tuple, result.collect())) == Counter(getattr(brute_force, name)(docs, *items))
+    assert Counter(map(tuple, rows)) == Counter(getattr(brute_force, name)(docs, *items))
 
 
 def test_every_document_gets_a_toxicity_score(case):
