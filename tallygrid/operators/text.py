@@ -2,21 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.functions.sql import literal
 from tallygrid.functions.text import has_word, words
 from tallygrid.operators.ordering import first_rows, with_position
 from tallygrid.operators.skew import by_task_group, lookup_join, tasks_for, use_all_cores
-from tallygrid.session import materialize, together
+from tallygrid.session import materialize, materialize_with, together
 
-# A vocabulary up to this size is sent to the tasks as a constant; a larger one is joined.
-MAX_INLINE_WORDS = 20_000
-# A line longer than this is paired up after a shuffle, not where it was read.
-LONG_LINE_BYTES = 400
+# A line with more frequent words than this is paired up in slices, after a shuffle.
 _SLICE_WORDS = 64
 
 
@@ -88,47 +82,25 @@ def file_word_cells(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return cells.selectExpr("row_no", "col_no", "count AS val", "file_id", "word"), files, vocabulary
 
 
-def _word_sets(lines: DataFrame) -> DataFrame:
-    """Replace ``line_text`` by the array of the line's different ``words``."""
-    return lines.withColumn("words", F.array_distinct(words("line_text"))).drop("line_text")
-
-
-def _restriction_to(vocabulary: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A function that cuts the rows ``(count, words)`` down to a vocabulary's words, in sorted order."""
-    listed = [row.word for row in vocabulary.orderBy("word").take(MAX_INLINE_WORDS + 1)]
-
-    def in_place(sets: DataFrame) -> DataFrame:
-        is_listed = f"word IN ({', '.join(map(literal, listed))})" if listed else "FALSE"
-        return sets.selectExpr("count", f"sort_array(filter(words, word -> {is_listed})) AS words")
-
-    def by_join(sets: DataFrame) -> DataFrame:
-        numbered = materialize(sets.withColumn("line", F.monotonically_increasing_id()))
-        kept = lookup_join(numbered.selectExpr("line", "count", "explode(words) AS word"), vocabulary, ["word"])
-        return kept.groupBy("line", "count").agg(F.expr("sort_array(collect_list(word)) AS words")).drop("line")
-
-    return in_place if len(listed) <= MAX_INLINE_WORDS else by_join
-
-
 def frequent_pairs(lines: DataFrame, one_in: int = 1000) -> DataFrame:
     """``(left_word, right_word, line_count)`` for words that share at least two lines and one in ``one_in``.
 
     A pair is no more frequent than either word (Agrawal and Srikant, 1994), so only frequent words
     are paired; there are at most ``one_in`` times as many of those as words on an average line.
-    Equal long lines are paired once, and each is dealt out to several tasks in slices.
+    The text is read once. Equal lines are paired once, and long ones are dealt out to several tasks in slices.
     """
-    min_lines = max(2, -(-lines.count() // one_in))
-    texts = use_all_cores(lines.select("line_text"))
-    uses = (
-        _word_sets(texts)
-        .selectExpr("explode_outer(words) AS word")
-        .groupBy("word")
-        .agg(F.expr("count(word) AS lines"))
+    different = lines.groupBy("line_text").count()
+    word_sets = F.array_distinct(words("line_text")).alias("words")
+    sets, figures = materialize_with(
+        different.select(F.monotonically_increasing_id().alias("line"), "count", word_sets), lines="nvl(sum(count), 0)"
     )
-    restricted = _restriction_to(uses.where(f"lines >= {min_lines}").select("word"))
+    min_lines = max(2, -(-figures["lines"] // one_in))
+    uses = sets.selectExpr("line", "count", "explode(words) AS word")
+    vocabulary = materialize(uses.groupBy("word").agg(F.sum("count").alias("lines")).where(f"lines >= {min_lines}"))
+    kept = lookup_join(uses, vocabulary.select("word"), ["word"]).groupBy("line", "count")
+    restricted = materialize(kept.agg(F.expr("sort_array(collect_list(word)) AS words")).drop("line"))
 
-    is_long = F.octet_length("line_text") > LONG_LINE_BYTES
-    short = restricted(_word_sets(texts.where(~is_long).selectExpr("1L AS count", "line_text")))
-    long = restricted(_word_sets(texts.where(is_long).groupBy("line_text").count()))
+    short, long = (restricted.where(f"size(words) {side} {_SLICE_WORDS}") for side in ("<=", ">"))
     slices = long.selectExpr("*", f"explode(sequence(0, size(words), {_SLICE_WORDS})) AS start")
     dealt = slices.repartition(tasks_for(lines), "words", "start")
     pairs = (

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from tallygrid.catalog import named_queries
 from tallygrid.session import build_session
-from tests.support import plan_of
+from tests.support import plan_of, recorded_plans
 
 
 @dataclass(frozen=True)
@@ -37,7 +37,15 @@ def without_broadcasts(spark: SparkSession) -> SparkSession:
     return session
 
 
-def run_queries(datasets: Mapping[str, str], cases: Sequence[tuple[str, str]]) -> dict[tuple[str, str], QueryRun]:
+@dataclass(frozen=True)
+class QueryRuns:
+    """The run of each case, and the plans of every step that the cases without broadcasts took."""
+
+    by_case: dict[tuple[str, str], QueryRun]
+    inner_plans: list[str]
+
+
+def run_queries(datasets: Mapping[str, str], cases: Sequence[tuple[str, str]]) -> QueryRuns:
     """Run ``(dataset, query name)`` cases side by side, because a query on small data leaves most cores idle."""
     spark, queries = local_session(), named_queries()
     sessions = {"odd": without_broadcasts(spark)}
@@ -50,5 +58,5 @@ def run_queries(datasets: Mapping[str, str], cases: Sequence[tuple[str, str]]) -
         except Exception:
             return QueryRun(error=traceback.format_exc())
 
-    with ThreadPoolExecutor(max_workers=5) as pool:
-        return dict(zip(cases, pool.map(run, cases)))
+    with recorded_plans(sessions["odd"]) as plans, ThreadPoolExecutor(max_workers=5) as pool:
+        return QueryRuns(dict(zip(cases, pool.map(run, cases))), plans)

@@ -54,9 +54,9 @@ def test_the_word_matrix_is_stored_with_its_shape_and_labels(spark, store):
     assert rows_of(target.sibling("column-labels").read()) == [("a", 1), ("b", 2)]
 
 
-@pytest.mark.parametrize("inline_words", [0, 1000])
-def test_frequent_pairs_equal_brute_force_for_small_and_large_vocabularies(spark, monkeypatch, inline_words):
-    monkeypatch.setattr(text, "MAX_INLINE_WORDS", inline_words)
+@pytest.mark.parametrize("session", ["spark", "unbroadcast"])
+def test_frequent_pairs_equal_brute_force_for_small_and_large_vocabularies(request, session):
+    spark = request.getfixturevalue(session)
     lines = [" ".join(f"w{n * step % 211}" for n in range(length)) for step in range(1, 9) for length in (3, 9, 150)]
     pairs = Counter(pair for line in lines for pair in combinations(sorted(set(line.split())), 2))
     found = text.frequent_pairs(frame(spark, [(1, line) for line in lines], LINE), one_in=4)

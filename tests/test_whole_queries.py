@@ -16,10 +16,17 @@ SLOW_PLAN_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython",
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("dataset", ["given", "odd", "empty"])
 def test_query_gives_the_expected_result(query_runs, datasets, dataset, name):
-    run = query_runs.get(timeout=3600)[dataset, name]
+    run = query_runs.get(timeout=3600).by_case[dataset, name]
     assert not run.error, run.error
     if QUERIES[name].sql:
         assert_same(run.result, sql_result(datasets[dataset], QUERIES[name].sql))
     else:
         getattr(expectations, name)(run.result, datasets[dataset])
     assert not [node for node in SLOW_PLAN_NODES if node in run.plan]
+
+
+def test_no_step_inside_a_query_has_a_slow_plan(query_runs):
+    if query_runs is None:
+        pytest.skip("no whole query was selected")
+    plans = query_runs.get(timeout=3600).inner_plans
+    assert not [plan for plan in plans if any(node in plan for node in SLOW_PLAN_NODES)]
