@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from tallygrid.functions.sql import let
 from tallygrid.llm.columns import gram_marks, ids_and_texts, mark_hash, mark_position
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Java's patterns, white space is the space and the five controls from tab to carriage return.
+WORD = r"\S+"
 SYMBOL = r"[#*$%&|<>]"
 # The end of a sentence, with any closing quotes or brackets.
 SENTENCE_END = r"""[.!?…؟।]["'”’»)\]]*+(?:\s|\z)|[。！？]"""
@@ -76,10 +77,11 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
         "n_chars": F.length(text),
         "lost_chars": F.length(F.concat_ws("", failed["text"])),
     }
+    # Filters are not pushed through a generator, so filtering on the verdict computes no figure twice.
     measured = split.withColumn("failed", F.filter(lines, lambda line: line["failed"].isNotNull())).select(
         "doc_id",
         F.array_join(F.filter(lines, lambda line: line["failed"].isNull())["text"], "\n").alias("text"),
-        *(count.cast("bigint").alias(name) for name, count in counts.items()),
+        F.inline(F.array(F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items())))),
         F.struct(*(_occurrences(failed["failed"], rule).alias(rule) for rule in LINE_RULES)).alias("removed_lines"),
     )
     base_failed = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
@@ -91,7 +93,7 @@ def _judged(line: Column, rules: QualityRules) -> Column:
     """The line's ``text`` and the first rule that it ``failed``, if any. A blank line fails none."""
     size, separators = F.length(line), F.regexp_count(line, F.lit(MENU_SEPARATOR))
     is_menu = (separators > 1) & (size <= rules.max_menu_entry_chars * (separators + F.lit(1).cast("bigint")))
-    is_label = line.rlike(rf"(?i)\A\W*+(?:{'|'.join(NAVIGATION_LABELS)})\W*+\z")
+    is_label = line.rlike(rf"(?i)\A\P{{L}}*+(?:{'|'.join(NAVIGATION_LABELS)})\P{{L}}*+\z")
     is_notice = (size <= rules.max_boilerplate_chars) & line.rlike(f"(?i){'|'.join(BOILERPLATE_PHRASES)}")
     is_noisy = F.regexp_count(line, F.lit(SYMBOL)) * 100.0 > size * float(rules.max_symbol_percent)
     failed = (

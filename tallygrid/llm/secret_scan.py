@@ -18,6 +18,7 @@ from tallygrid.llm.secret_rules import SECRET_RULES, SecretRule
 from tallygrid.llm.spans import SPANS, in_text_order, located, redacted
 from tallygrid.operators.skew import lookup_join, sized
 from tallygrid.sources.collection import Collection
+from tallygrid.sources.merged_table import limit_parts
 
 # One entry per scan of a blob: the rule versions that ran, and their findings. It holds positions, never secrets.
 LEDGER = f"blob binary, rules array<string>, spans {SPANS}"
@@ -63,6 +64,7 @@ class SecretScanner:
         part = self.ledger.stage(entries, figures={"pairs": "sum(size(rules))"})
         if part.figures["pairs"]:
             self.ledger.commit(part, keep=None)
+            limit_parts(self.ledger)
         return part.figures["pairs"] or 0
 
     def findings(self) -> DataFrame:
