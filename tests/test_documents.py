@@ -130,3 +130,9 @@ def test_numbers_keep_their_text_at_any_depth(spark):
 def test_only_exactly_one_object_is_a_body(spark):
     broken = ['{"a":"x"}] junk {}', '{"a":"x"}],[{"b":"y"}', "{},{}", "{},", "{1: 2}", '{"a": 01}', '{"a": 1.}', "1"]
     assert bodies_of(spark, [*broken, " {} \n"]) == [None] * len(broken) + [{}]
+
+
+def test_long_values_that_differ_only_at_their_ends_stay_apart_in_dependencies(spark):
+    rows = frame(spark, [("x" * 500 + end, end) for end in "aab"], "note string, kind string")
+    found = rows_of(profiling.dependencies(rows, ["note", "kind"]))
+    assert found == [("kind", "note", 3, 3, 1.0), ("note", "kind", 3, 3, 1.0)]

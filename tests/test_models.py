@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from tallygrid.operators import learning
+from tallygrid.operators import factorization, learning
 from tallygrid.plans import models
 from tallygrid.sources.tables import read_table
 from tests.support import cells_of, data_dir, frame, rows_of
@@ -65,3 +65,13 @@ def test_rows_of_one_direction_are_one_point(spark):
 def test_every_cluster_is_used_when_most_points_are_copies(spark):
     dense = [[1, 0]] * 300 + [[1000, n] for n in range(1, 8)]
     assert sorted(learning.cluster_rows(cells_of(spark, dense), 2).means) == [1, *range(301, 308)]
+
+
+def test_a_factorization_runs_until_its_error_stops_falling_however_small_the_matrix(spark, caplog):
+    rng = np.random.default_rng(0)
+    dense = (rng.integers(-3, 4, (30, 2)) @ rng.integers(-3, 4, (2, 30))) * (rng.random((30, 30)) < 0.5)
+    with caplog.at_level("DEBUG", factorization.__name__):
+        factorization.factorize(cells_of(spark, dense), rank=2, tolerance=0.01)
+    errors = np.array([record.args[0] for record in caplog.records if record.name == factorization.__name__])
+    *earlier, last = 1 - errors[1:] / errors[:-1]
+    assert min(earlier) > 0.01 >= last
