@@ -167,7 +167,7 @@ def pair_tiling(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Tiling:
     return _tiling(_pair_loads(_both_sides(left.select(*map(quoted, on)), right.select(*map(quoted, on))), on), on)
 
 
-def survey_join(
+def measure_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], **figures: tuple[str, str]
 ) -> tuple[Tiling | None, dict[str, Any]]:
     """In one pass over two tables with equal columns, some figures and, if their join needs it, its tiling.

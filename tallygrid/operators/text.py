@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.functions.text import has_word, words
 from tallygrid.operators.ordering import first_rows, with_position
-from tallygrid.operators.skew import by_task_group, lookup_join, tasks_for, use_all_cores
+from tallygrid.operators.skew import by_task_group, lookup_join, tasks_for
 from tallygrid.session import materialize, materialize_with, together
 
 # A line with more frequent words than this is paired up in slices, after a shuffle.

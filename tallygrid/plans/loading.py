@@ -18,6 +18,7 @@ from tallygrid.session import materialize, materialize_with, observed, together
 from tallygrid.sources.bulk import cell_pairs, document_pairs, read_bulk, read_bulk_folder, write_bulk
 from tallygrid.sources.collection import Collection, Part, Store
 from tallygrid.sources.csv_files import RECORD, CsvFiles, read_csv_files
+from tallygrid.sources.files import safe_name, safe_name_of
 from tallygrid.sources.tables import PASSENGER_FIELDS, PASSENGER_KEY, SCHEMAS, read_table, table_collection
 
 log = logging.getLogger(__name__)
@@ -101,14 +102,16 @@ def load_bulk_folder(folder: str, store: Store) -> dict[str, int]:
     )
 
     written = store.collection(f"_loads/{uuid.uuid4().hex}").path
-    numbered = documents.withColumn("collection", F.array_position(F.lit(names).cast("array<string>"), documents[0]))
-    numbered.write.partitionBy("collection").parquet(written)
-    sizes = dict(store.spark.read.schema(numbered.schema).parquet(written).groupBy("collection").count().collect())
+    by_folder = documents.withColumn("collection", safe_name_of("collection"))
+    by_folder.write.partitionBy("collection").parquet(written)
+    counts = dict(store.spark.read.schema(by_folder.schema).parquet(written).groupBy("collection").count().collect())
     store.collection(BULK_QUARANTINE).append(pairs.where("reason IS NOT NULL").drop("collection", "doc_id"))
-    for number, name in enumerate(names, 1):
-        store.collection(name).commit(Part(f"{written}/collection={number}", StructType.fromDDL(BULK_DOCUMENTS)))
-        log.info("%s holds %d documents", name, sizes[number])
-    return {name: sizes[number] for number, name in enumerate(names, 1)}
+    for name in names:
+        part = Part(f"{written}/collection={safe_name(name)}", StructType.fromDDL(BULK_DOCUMENTS))
+        store.collection(name).commit(part)
+    sizes = {name: counts[safe_name(name)] for name in names}
+    log.info("documents per collection: %s", sizes)
+    return sizes
 
 
 def _stored_bulk_documents(store: Store, name: str) -> DataFrame:

@@ -17,7 +17,7 @@ from tallygrid.functions.sql import literal
 from tallygrid.operators import blocks, matrix
 from tallygrid.operators.matrix import MatrixStats, SparseMatrix
 from tallygrid.operators.products import multiply
-from tallygrid.operators.skew import Tiling, survey_join
+from tallygrid.operators.skew import Tiling, measure_join
 from tallygrid.plans import operands
 from tallygrid.session import in_parallel, together
 from tallygrid.sources.collection import Collection, Store
@@ -73,7 +73,7 @@ class StoredOperands:
             for name, (function, value) in _OPERAND_FIGURES.items():
                 figures[f"{side}_{name}"] = (function, f"IF({condition} AND {matrix.IS_CELL}, {value}, 0)")
         left, right = a.read(CELLS).selectExpr("*", "col_no AS inner_no"), b.read(CELLS).selectExpr("*", "row_no")
-        tiling, found = survey_join(left, right.toDF(*left.columns), ["inner_no"], **figures)
+        tiling, found = measure_join(left, right.toDF(*left.columns), ["inner_no"], **figures)
         return cls(a, b, {name: value or 0 for name, value in found.items()}, tiling)
 
     @property

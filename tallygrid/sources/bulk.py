@@ -13,7 +13,7 @@ from tallygrid.functions.sql import quoted
 from tallygrid.operators.documents import OTHER_FIELDS, as_map
 from tallygrid.operators.skew import use_all_cores
 from tallygrid.sources.collection import Collection
-from tallygrid.sources.text_files import read_numbered_lines
+from tallygrid.sources.text_files import read_numbered_lines, without_line_ends
 
 # The most documents that one bulk request carries.
 DOCUMENTS_PER_FILE = 5001
@@ -76,7 +76,7 @@ def read_bulk_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     ``line_no`` is that of the action. ``reason`` says why a pair cannot be loaded and is null for the others.
     """
-    lines = read_numbered_lines(spark, folder)
+    lines = read_numbered_lines(spark, folder).withColumn("text", without_line_ends())
     pairs = lines.groupBy("file_id", F.expr("line_no - 1 + line_no % 2 AS action_no")).agg(
         F.expr("max(IF(line_no % 2 = 1, text, NULL)) AS action_line"),
         F.expr("max(IF(line_no % 2 = 0, text, NULL)) AS body"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallygrid.functions.parsing import QUOTED_TEXT, cell_pattern
 from tallygrid.operators.skew import lookup_join
 from tallygrid.session import materialize, materialize_with
-from tallygrid.sources.text_files import read_numbered_lines, with_earlier_lines
+from tallygrid.sources.text_files import read_numbered_lines, with_earlier_lines, without_line_ends
 
 RECORD = ["file_id", "record_no"]
 # A record becomes one row, which a task must hold several times over.
@@ -55,7 +55,7 @@ def read_csv_files(
     A record of several lines is judged line by line first. Its lines are put together only if its quoting
     is sound and it has at most ``max_record_bytes``, so a quote left open never gathers a file into one row.
     """
-    text = F.col("text")
+    text = without_line_ends()
     effects = {"open_from_outside": text.rlike(_OPEN_FROM_OUTSIDE), "open_from_inside": text.rlike(_OPEN_FROM_INSIDE)}
     lines = read_numbered_lines(spark, folder).withColumns(effects)
     lines, figures = materialize_with(lines, opening="count_if(open_from_outside)")
@@ -68,13 +68,14 @@ def read_csv_files(
     spanning = materialize(spanning.selectExpr("*", "IF(continues, start, line_no) AS record_no"))
     return CsvFiles(
         single.records.unionByName(_joined_records(spanning, bare_quotes, max_record_bytes)),
-        single.lines.unionByName(spanning.select(single.lines.columns)),
+        single.lines.unionByName(spanning.select(*RECORD, "line_no", text.alias("text"))),
         bare_quotes,
     )
 
 
 def _one_line_records(lines: DataFrame, bare_quotes: bool) -> CsvFiles:
-    return CsvFiles.of_records(lines.selectExpr("file_id", "line_no AS record_no", "text AS csv_text"), bare_quotes)
+    records = lines.select("file_id", "line_no", without_line_ends()).toDF(*RECORD, "csv_text")
+    return CsvFiles.of_records(records, bare_quotes)
 
 
 def _with_quote_states(lines: DataFrame) -> DataFrame:
@@ -89,7 +90,6 @@ def _with_quote_states(lines: DataFrame) -> DataFrame:
         "file_id",
         "split",
         "line_no",
-        "text",
         "raw",
         f"{begins_inside} AS continues",
         f"IF({begins_inside}, open_from_inside, open_from_outside) AS left_open",
@@ -98,7 +98,7 @@ def _with_quote_states(lines: DataFrame) -> DataFrame:
 
 def _joined_records(lines: DataFrame, bare_quotes: bool, max_record_bytes: int) -> DataFrame:
     cell = f"(?:{cell_pattern(bare_quotes)})"
-    on_its_own = F.expr("""concat(IF(continues, '"', ''), text, IF(left_open, '"', ''))""")
+    on_its_own = F.concat_ws("", F.when(F.col("continues"), '"'), without_line_ends(), F.when(F.col("left_open"), '"'))
     is_loadable = (
         F.bool_and(on_its_own.rlike(rf"\A(?:{cell},)*+{cell}\z"))
         & ~F.bool_and("left_open")
@@ -109,6 +109,6 @@ def _joined_records(lines: DataFrame, bare_quotes: bool, max_record_bytes: int)
     joined = (
         lookup_join(lines, judged.where("loadable").select(*RECORD), RECORD, "left_semi")
         .groupBy(*RECORD)
-        .agg(F.count("*").alias("line_count"), F.btrim(F.expr(in_order), F.lit("\r\n")).alias("csv_text"))
+        .agg(F.count("*").alias("line_count"), without_line_ends(F.expr(in_order)).alias("csv_text"))
     )
-    return joined.unionByName(judged.where("NOT loadable").drop("loadable"), allowMissingColumns=True)
+    return materialize(joined).unionByName(judged.where("NOT loadable").drop("loadable"), allowMissingColumns=True)

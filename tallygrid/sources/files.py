@@ -9,14 +9,21 @@ import uuid
 from collections.abc import Iterator
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 _PUBLISHING = threading.Lock()
+_NAME_LENGTH = 32
 
 
 def safe_name(text: str) -> str:
     """A file name that stands for any text, such as a job id."""
-    return hashlib.sha256(text.encode()).hexdigest()[:32]
+    return hashlib.sha256(text.encode()).hexdigest()[:_NAME_LENGTH]
+
+
+def safe_name_of(column: str) -> Column:
+    """The :func:`safe_name` of each value of a column."""
+    return F.substring(F.sha2(column, 256), 1, _NAME_LENGTH)
 
 
 class Folder:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.operators.ordering import with_preceding
@@ -23,7 +23,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file_id, split, line_no, text, raw)`` for every line of a folder's files, numbered from 1 per file.
+    """``(file_id, split, line_no, raw)`` for every line of a folder's files, numbered from 1 per file.
 
     LF, CRLF or CR ends a line. The ``raw`` values of consecutive lines, joined, give those lines with the
     line ends that they have in the file. Spark drops the separator that it cuts at, so files are cut at a
@@ -35,6 +35,10 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines.union(_lines_cut_at_returns(spark, folder, without_feeds)) if without_feeds else lines
 
 
+def without_line_ends(raw: Column | str = "raw") -> Column:
+    return F.btrim(raw, F.lit("\r\n"))
+
+
 def with_earlier_lines(lines: DataFrame, **aggregates: tuple[str, str]) -> DataFrame:
     """Add aggregates over the earlier lines of the same file, as :func:`with_preceding` defines them."""
     return with_preceding(lines, ["file_id"], "line_no", F.col("split"), **aggregates)
@@ -72,13 +76,8 @@ def _with_earlier_stretches(stretches: DataFrame, **aggregates: tuple[str, str])
 
 def _numbered(stretches: DataFrame) -> DataFrame:
     counted = _with_earlier_stretches(stretches.drop("stretch"), earlier=("sum", "size(raws)"))
-    return counted.select("*", F.posexplode("raws").alias("within", "raw")).select(
-        "file_id",
-        "split",
-        F.expr("nvl(earlier, 0) + within + 1 AS line_no"),
-        F.btrim("raw", F.lit("\r\n")).alias("text"),
-        "raw",
-    )
+    lines = counted.select("*", F.posexplode("raws").alias("within", "raw"))
+    return lines.selectExpr("file_id", "split", "nvl(earlier, 0) + within + 1 AS line_no", "raw")
 
 
 def _lines_cut_at_returns(spark: SparkSession, folder: str, files: list[str]) -> DataFrame:

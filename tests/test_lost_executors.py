@@ -9,14 +9,7 @@ from tallygrid.operators import solvers
 from tallygrid.operators.links import Links
 from tallygrid.operators.ordering import with_position
 from tallygrid.operators.products import product
-from tests.support import cells_of, random_dense, rows_of
-
-
-def lose_executor(spark) -> None:
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached_id in spark._jsc.getPersistentRDDs():
-        environment.blockManager().master().removeRdd(cached_id, True)
+from tests.support import cells_of, lose_executor, random_dense, rows_of
 
 
 def test_an_iteration_goes_on_after_a_loss_at_every_step(unbroadcast, monkeypatch):
