@@ -89,8 +89,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: TrainingSettings
     lexicon = spark.sparkContext.broadcast(_learn_lexicon(examples, settings))
     measured = materialize(examples.select("draw", "label", _features(lexicon, F.col("fold"))))
 
-    blank = constant_rows(spark, [{"draw": 1.0, "label": 0, "measures": [0.0] * len(FEATURES)}], measured.schema.toDDL())
-    training = measured.where(F.col("draw") >= settings.calibration_share).union(blank)
+    blank = constant_rows(spark, [{"label": 0, "measures": [0.0] * len(FEATURES)}], "label int, measures array<double>")
+    training = measured.where(F.col("draw") >= settings.calibration_share).drop("draw").union(blank)
     booster = GBTClassifier(
         maxIter=settings.trees, maxDepth=settings.depth, stepSize=0.3, maxBins=64, seed=settings.seed
     )

@@ -21,7 +21,7 @@ LABELS = "doc_id bigint, toxic int"
 CLASHING_NAMES = ("key", "row", "words", "spans", "score", "features", "fingerprint", "blob", "rank", "_tile", "a.b")
 
 # Lists of texts made of what a pre-tokeniser can get wrong: contractions, kinds of blanks, other scripts.
-_BITS = [*"'stmdrvelS  \n\t1.,!é字٣😀\x00\x1c\x85\xa0 　—́", "'re", "'ll", "<|endoftext|>"]
+_BITS = [*"'stmdrvelS  \n\t1.,!é字٣😀\x00\x1c\x85\xa0\u2003\u3000—\u0301", "'re", "'ll", "<|endoftext|>"]
 TRICKY_TEXTS = st.lists(st.lists(st.sampled_from(_BITS), max_size=30).map("".join), max_size=6)
 
 

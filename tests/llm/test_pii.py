@@ -43,9 +43,9 @@ def test_checksums_confirm_and_nearby_words_adjust(spark):
 
 
 def test_redaction_merges_overlaps_and_keeps_all_else(spark):
-    texts = ["﻿😀 a@b.example﻿ or 192.0.2.1@c.example, é", "192.0.2.7", "nothing", "", None]
+    texts = ["\ufeff😀 a@b.example\ufeff or 192.0.2.1@c.example, é", "192.0.2.7", "nothing", "", None]
     redacted = pii.redact_pii(docs_of(spark, texts))
-    expected = ["﻿😀 [EMAIL]﻿ or [EMAIL], é", "[IP]", *texts[2:]]
+    expected = ["\ufeff😀 [EMAIL]\ufeff or [EMAIL], é", "[IP]", *texts[2:]]
     assert rows_of(redacted.drop("spans")) == list(enumerate(expected)) and "Exchange" not in plan_of(redacted)
 
 
