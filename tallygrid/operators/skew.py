@@ -16,14 +16,14 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegralType, StringType, TimestampType
+from pyspark.sql.types import BinaryType, DateType, IntegralType, StringType, TimestampType
 
 from tallygrid.functions.sql import literal, quoted
 from tallygrid.session import materialize, observed, shuffle_partitions
 
 MAX_HOT_KEYS = 2048
 _TILE = "_tile"
-_EXACT_TYPES = (IntegralType, StringType, DateType, TimestampType)
+_EXACT_TYPES = (IntegralType, StringType, BinaryType, DateType, TimestampType)
 _BYTES_WORTH_A_TASK = 2**17
 _BYTES_FILLING_A_TASK = 2**23
 _TASK_GROUPS = 512
@@ -127,7 +127,8 @@ class Tiling:
 
 def _salt(rows: DataFrame) -> str:
     """A hash that a retried task computes alike. Doubles are left out, since their sums depend on row order."""
-    return _hashed([column.name for column in rows.schema if isinstance(column.dataType, _EXACT_TYPES)])
+    exact = [column.name for column in rows.schema if isinstance(column.dataType, _EXACT_TYPES)]
+    return _hashed(exact) if exact else "0L"
 
 
 def _hashed(columns: Sequence[str]) -> str:

@@ -80,3 +80,10 @@ def test_a_profile_is_one_scan_of_the_chosen_columns_and_one_shuffle(spark):
     plan = plan_of(profiling.profile(read_table(spark, data_dir("sf0.001"), "passengers"), ["sex", "age"]))
     assert plan.count("FileScan") == plan.count("Exchange") == 1
     assert "partial_count" in plan and "ReadSchema: struct<sex:string,age:string>" in plan
+
+
+@pytest.mark.parametrize("key", ["binary(string({}))", "named_struct('part', {})"])
+def test_a_hot_key_may_be_binary_or_nested(unbroadcast, key):
+    rows = unbroadcast.range(900).selectExpr("id", f"{key.format('greatest(id, 400)')} AS key")
+    table = unbroadcast.range(400, 402).selectExpr(f"{key.format('id')} AS key")
+    assert rows_of(skew.lookup_join(rows, table, ["key"]).select("id")) == [(number,) for number in range(402)]
