@@ -57,7 +57,8 @@ class SecretScanner:
     def update(self, versions: DataFrame) -> int:
         """Scan what the ledger lacks of ``versions``, and return the number of such pairs of blob and rule."""
         blobs = versions.select(_blob(), _path(), whole_text().alias("text"))
-        due = blobs.join(self._unseen(blobs), ["blob", "path"])
+        # At a known size, a short list of unseen blobs is broadcast and no text is shuffled.
+        due = blobs.join(sized(self._unseen(blobs)), ["blob", "path"])
         searches = [rule.search(F.col("text"), F.array_contains("rules", rule.version)) for rule in self.rules]
         entries = due.select("blob", "path", "rules", located(searches).alias("spans"))
         entries = entries.dropDuplicates(["blob", "path"]).drop("path")

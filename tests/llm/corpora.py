@@ -59,6 +59,7 @@ def odd_docs() -> list[tuple]:
         prose(7, 30_000),
     ]
     repeated = [(50, prose(8, 80)), (50, prose(8, 80)), (50, prose(9, 80)), (None, prose(10, 80)), (None, None)]
+    repeated += [(100 + copy % 20, f"{prose(91, 10)} token=madeup {prose(11, 40)}") for copy in range(40)]
     return [*enumerate(texts), *repeated, (-(2**63), "lowest id"), (2**63 - 1, prose(8, 80))]
 
 

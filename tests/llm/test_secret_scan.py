@@ -10,8 +10,8 @@ from tallygrid.llm.secret_rules import SECRET_RULES
 from tallygrid.llm.secret_scan import SecretScanner
 from tallygrid.sources.collection import Collection
 from tests.llm import brute_force
-from tests.llm.corpora import CLASHING_NAMES, docs_of, with_clashing_columns, write_corpus
-from tests.support import frame, rows_of, stopping
+from tests.llm.corpora import CLASHING_NAMES, docs_of, prose, with_clashing_columns, write_corpus
+from tests.support import frame, recorded_plans, rows_of, settings, stopping
 
 VERSIONS = "doc_id bigint, revision int, text string"
 ASSIGN, ACCESS = SECRET_RULES[:2]
@@ -43,6 +43,15 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, store):
     assert rows_of(stricter.findings().select("spans.kind")) == [(["access"],)]
 
 
+def test_a_few_new_blobs_are_scanned_without_shuffling_the_history(spark, store):
+    history = docs_of(spark, [prose(seed, 200) for seed in range(500)])
+    scanner = SecretScanner(store.collection("ledger"), [ASSIGN])
+    scanner.update(history.where("doc_id > 0"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}), recorded_plans(spark) as plans:
+        assert scanner.update(history) == 1
+    assert "BroadcastHashJoin" in plans[-1] and "SortMergeJoin" not in plans[-1]
+
+
 def test_every_kind_is_masked_and_other_columns_stay(spark, store):
     dashes = "-" * 5
     secrets = {
