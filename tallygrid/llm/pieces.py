@@ -9,8 +9,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from tallygrid.llm.arrays import as_list, byte_slices, flat_bytes, list_offsets
 
@@ -34,16 +32,6 @@ def id_bytes(ids: pa.ListArray) -> pa.BinaryArray:
     return byte_slices(ids.flatten().to_numpy().astype("<i4", copy=False), list_offsets(ids)).cast(pa.binary())
 
 
-def id_bytes_column(ids: Column | str) -> Column:
-    """An array of token ids as little-endian 32-bit integers."""
-
-    @F.arrow_udf("binary")
-    def packed(lists: pa.Array) -> pa.Array:
-        return id_bytes(lists)
-
-    return packed(ids)
-
-
 class PieceCache:
     """Remembers the ids of a bounded number of short pieces. When it is full, it starts afresh."""
 

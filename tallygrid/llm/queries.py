@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallygrid.llm import decontamination, pii, quality, sharding, simhash, substrings
 from tallygrid.llm.corpus import TOXIC_FROM, is_held_out, rank_codec, read_corpus_table, toxicity_model
 from tallygrid.llm.library_tokenizer import LibraryTokenizer
-from tallygrid.llm.pieces import id_bytes_column, tokenizer_file
+from tallygrid.llm.pieces import tokenizer_file
 from tallygrid.llm.secret_scan import SecretScanner
 from tallygrid.llm.token_shards import write_token_shards
 from tallygrid.session import temporary_path
@@ -95,9 +95,8 @@ def wavelet_token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place, length and checksum in the token shards, as read back from their files."""
     tokenizer = LibraryTokenizer(tokenizer_file("byte_bpe_50k.json"))
     shards = write_token_shards(_texts(spark, data_dir), temporary_path(spark, "token-shards"), tokenizer, end_id=0)
-    return shards.documents().select(
-        "doc_id", "start", F.size("ids").cast("bigint").alias("n_tokens"), F.crc32(id_bytes_column("ids")).alias("ids_crc32")
-    )
+    stored = shards.documents(as_bytes=True)
+    return stored.selectExpr("doc_id", "start", "length(ids) div 4 AS n_tokens", "crc32(ids) AS ids_crc32")
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:

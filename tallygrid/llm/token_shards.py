@@ -22,6 +22,7 @@ from tallygrid.functions.sql import literal
 from tallygrid.llm.arrays import offsets_of, row_chunks, sized_runs
 from tallygrid.llm.columns import ids_and_texts
 from tallygrid.llm.library_tokenizer import LibraryTokenizer
+from tallygrid.llm.pieces import id_bytes
 from tallygrid.llm.wavelet import BitPlane, WaveletMatrix
 from tallygrid.llm.workers import ship_library
 
@@ -115,17 +116,22 @@ class TokenShards:
         starts = list(accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=0))
         return self._files.withColumn("start", F.expr(f"{literal(starts)}[range_no] + range_offset"))
 
-    def documents(self) -> DataFrame:
-        """``(doc_id, start, ids)``: each document's first position and its tokens, the end id included."""
+    def documents(self, as_bytes: bool = False) -> DataFrame:
+        """``(doc_id, start, ids)``: each document's first position and its tokens, the end id included.
+
+        The ids are an array or, with ``as_bytes``, little-endian 32-bit integers.
+        """
 
         def whole(shard: _Shard) -> Iterator[pa.RecordBatch]:
             ids = shard.matrix.ids()
             for run in sized_runs(np.diff(shard.doc_offsets), _TOKENS_PER_BATCH):
                 offsets = shard.doc_offsets[run.start : run.stop + 1]
                 lists = pa.ListArray.from_arrays(offsets - offsets[0], ids[offsets[0] : offsets[-1]].astype(np.int32))
-                yield pa.record_batch({"doc_id": shard.doc_ids[run], "start": shard.start + offsets[:-1], "ids": lists})
+                columns = [shard.doc_ids[run], shard.start + offsets[:-1], id_bytes(lists) if as_bytes else lists]
+                yield pa.record_batch(columns, ["doc_id", "start", "ids"])
 
-        return _for_each(self._shards, whole, "doc_id bigint, start bigint, ids array<int>")
+        id_type = "binary" if as_bytes else "array<int>"
+        return _for_each(self._shards, whole, f"doc_id bigint, start bigint, ids {id_type}")
 
     def tokens_between(self, start: int, end: int) -> DataFrame:
         """``(position, token, doc_id, offset)`` from ``start`` up to ``end``, without rebuilding any other token."""
