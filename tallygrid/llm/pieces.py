@@ -4,19 +4,20 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
-from itertools import compress
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from tallygrid.llm.arrays import as_list, byte_slices, flat_bytes, list_offsets
+from tallygrid.llm.arrays import as_list, byte_slices, flat_bytes, list_offsets, ranges
 
 # Takes pieces; returns their int32 ids end to end, and the offsets of each piece's ids.
 PieceEncoder = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
 
-_CACHED_PIECES = 600_000
-_LONGEST_CACHED_BYTES = 32
+_CACHE_BYTES = 2**27
+_SLOT_BITS = 24
+_HASH_FACTORS = np.random.default_rng(0).integers(0, 2**64, 256, np.uint64)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -33,29 +34,59 @@ def id_bytes(ids: pa.ListArray) -> pa.BinaryArray:
 
 
 class PieceCache:
-    """Remembers the ids of a bounded number of short pieces. When it is full, it starts afresh."""
+    """Remembers the ids of pieces in flat arrays. When they outgrow a fixed size, it starts afresh.
+
+    A hash of a piece selects the one entry that may be it, and comparing the bytes decides.
+    """
 
     def __init__(self, encode_pieces: PieceEncoder):
         self._encode_pieces = encode_pieces
-        self._known: dict[bytes, bytes] = {}
+        self._forget()
 
     def encode(self, data: np.ndarray, text_offsets: np.ndarray, piece_offsets: np.ndarray) -> pa.ListArray:
         """The ids of each text in ``data``. Every text must start with a piece."""
+        if self._pieces.size + self._ids.size > _CACHE_BYTES:
+            self._forget()
         pieces = byte_slices(data, piece_offsets).dictionary_encode()
-        packed, offsets = flat_bytes(self._packed_ids(as_list(pieces.dictionary)).take(pieces.indices))
+        entries = self._entries_of(pieces.dictionary)
+        packed, offsets = flat_bytes(self._ids.take(entries).take(pieces.indices))
         ids = packed.view(np.int32)
         return pa.ListArray.from_arrays(offsets[np.searchsorted(piece_offsets, text_offsets)] // ids.itemsize, ids)
 
-    def _packed_ids(self, pieces: list[bytes]) -> pa.LargeBinaryArray:
-        packed = list(map(self._known.get, pieces))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        if unknown:
-            new_pieces = [pieces[place] for place in unknown]
-            new_ids = as_list(byte_slices(*self._encode_pieces(new_pieces)))
-            for place, ids in zip(unknown, new_ids):
-                packed[place] = ids
-            if len(self._known) + len(unknown) > _CACHED_PIECES:
-                self._known, new_pieces, new_ids = {}, pieces, packed
-            is_short = [len(piece) <= _LONGEST_CACHED_BYTES for piece in new_pieces]
-            self._known.update(compress(zip(new_pieces, new_ids), is_short))
-        return pa.array(packed, pa.large_binary())
+    def _forget(self) -> None:
+        self._pieces, self._ids, self._slots = _ByteStrings(), _ByteStrings(), np.zeros(2**_SLOT_BITS, np.int32)
+
+    def _entries_of(self, pieces: pa.LargeBinaryArray) -> np.ndarray:
+        """The entry of each of these different pieces, after encoding those that have none."""
+        data, offsets = flat_bytes(pieces)
+        factors = _HASH_FACTORS.take(ranges(0, np.diff(offsets)).astype(np.uint8))
+        slots = np.add.reduceat(factors * data, offsets[:-1]) >> (64 - _SLOT_BITS)
+        entries = self._slots[slots]
+        is_new = pc.not_equal(self._pieces.take(entries), pieces).to_numpy(zero_copy_only=False)
+        if is_new.any():
+            new_pieces = pieces.filter(is_new)
+            self._ids.append(byte_slices(*self._encode_pieces(as_list(new_pieces))))
+            entries[is_new] = self._slots[slots[is_new]] = self._pieces.append(new_pieces)
+        return entries
+
+
+class _ByteStrings:
+    """A growing list of byte strings, which starts with the empty one."""
+
+    def __init__(self):
+        self._data, self._offsets = bytearray(), bytearray(np.zeros(2, np.int64))
+
+    @property
+    def size(self) -> int:
+        return len(self._data) + len(self._offsets)
+
+    def append(self, strings: pa.Array) -> np.ndarray:
+        """Add ``strings`` and return their numbers."""
+        (data, offsets), first = flat_bytes(strings), len(self._offsets) // 8 - 1
+        self._offsets += (offsets[1:] + len(self._data)).tobytes()
+        self._data += data.tobytes()
+        return np.arange(first, first + len(strings))
+
+    def take(self, numbers: np.ndarray) -> pa.LargeBinaryArray:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self._offsets) // 8 - 1, buffers).take(numbers)

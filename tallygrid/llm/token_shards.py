@@ -29,7 +29,7 @@ from tallygrid.llm.workers import ship_library
 # One task writes one range of ids; a shard knows how many tokens of its range come before it.
 _SHARD = (
     "range_no bigint, range_offset bigint, n_tokens bigint, doc_ids array<bigint>, doc_lengths array<int>, "
-    "planes array<binary>"
+    "alphabet array<int>, planes array<binary>"
 )
 _TOKENS_PER_BATCH = 2**19
 
@@ -75,6 +75,7 @@ def _shards(
                 "n_tokens": [matrix.length],
                 "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
                 "doc_lengths": pa.array([np.concatenate(lengths)], pa.list_(pa.int32())),
+                "alphabet": pa.array([matrix.alphabet], pa.list_(pa.int32())),
                 "planes": [[plane.packed for plane in matrix.planes]],
             }
         )
@@ -169,7 +170,8 @@ def _for_each(shards: DataFrame, answer: Callable[[_Shard], Iterator[pa.RecordBa
     def answers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_struct_array():
-                matrix = WaveletMatrix(list(map(BitPlane, row["planes"].as_py())), row["n_tokens"].as_py())
+                planes = list(map(BitPlane, row["planes"].as_py()))
+                matrix = WaveletMatrix(planes, row["alphabet"].values.to_numpy(), row["n_tokens"].as_py())
                 doc_offsets = offsets_of(row["doc_lengths"].values.to_numpy())
                 yield from answer(_Shard(row["start"].as_py(), row["doc_ids"].values, doc_offsets, matrix))
 

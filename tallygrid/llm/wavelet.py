@@ -68,26 +68,28 @@ class BitPlane:
 
 
 class WaveletMatrix:
-    """A sequence of ``length`` non-negative ids."""
+    """A sequence of ``length`` non-negative ids. The planes hold each id's place in the sorted ``alphabet``."""
 
-    def __init__(self, planes: Sequence[BitPlane], length: int):
-        self.planes, self.length = planes, length
+    def __init__(self, planes: Sequence[BitPlane], alphabet: np.ndarray, length: int):
+        self.planes, self.alphabet, self.length = planes, alphabet, length
 
     @classmethod
     def of(cls, ids: np.ndarray) -> WaveletMatrix:
-        highest = int(ids.max(initial=1))
-        ids, planes = ids.astype(np.min_scalar_type(highest)), []
+        occurs = np.bincount(ids) > 0
+        alphabet, planes = np.flatnonzero(occurs).astype(np.int32), []
+        highest = max(len(alphabet) - 1, 1)
+        codes = (np.cumsum(occurs) - 1).astype(np.min_scalar_type(highest)).take(ids)
         bits = np.empty(len(ids), bool)
         for shift in reversed(range(highest.bit_length())):
-            front, back = [ids[:0]], []
+            front, back = [codes[:0]], []
             for start in range(0, len(ids), _RUN):
-                run = ids[start : start + _RUN]
+                run = codes[start : start + _RUN]
                 is_one = np.not_equal(run & (1 << shift), 0, out=bits[start : start + _RUN])
                 front.append(run.compress(~is_one))
                 back.append(run.compress(is_one))
-            np.concatenate(front + back, out=ids)
+            np.concatenate(front + back, out=codes)
             planes.append(BitPlane.of(bits))
-        return cls(planes, len(ids))
+        return cls(planes, alphabet, len(ids))
 
     def ids(self) -> np.ndarray:
         """The whole sequence, rebuilt from the lowest plane upwards."""
@@ -102,15 +104,15 @@ class WaveletMatrix:
                 run[zeros], run[ones] = front[: len(zeros)], back[: len(ones)]
                 front, back = front[len(zeros) :], back[len(ones) :]
             below, above = above, below
-        return below
+        return self.alphabet[below]
 
     def access(self, places: np.ndarray) -> np.ndarray:
         """The ids at ``places``."""
-        ids = np.zeros(len(places), np.int64)
+        codes = np.zeros(len(places), np.int64)
         for plane in self.planes:
             bits = plane.at(places)
-            ids, places = ids << 1 | bits, self._below(plane, places, bits)
-        return ids
+            codes, places = codes << 1 | bits, self._below(plane, places, bits)
+        return self.alphabet[codes]
 
     def count(self, token: int) -> int:
         return len(self._gathered(token))
@@ -120,8 +122,7 @@ class WaveletMatrix:
         gathered, found = self._gathered(token), [np.empty(0, np.int64)]
         for start in gathered[::_RUN]:
             places = np.arange(start, min(start + _RUN, gathered.stop))
-            for shift, plane in enumerate(reversed(self.planes)):
-                bit = token >> shift & 1
+            for plane, bit in reversed(self._path(token)):
                 places = plane.select(bit, places - bit * (self.length - plane.ones))
             found.append(places)
         return np.concatenate(found)
@@ -131,11 +132,16 @@ class WaveletMatrix:
         ones = plane.rank(places)
         return np.where(bits, self.length - plane.ones + ones, places - ones)
 
+    def _path(self, token: int) -> list[tuple[BitPlane, int]]:
+        """Each plane, from the top, with the bit that a token of the alphabet has in it."""
+        code = int(np.searchsorted(self.alphabet, token))
+        return [(plane, code >> shift & 1) for plane, shift in zip(self.planes, reversed(range(len(self.planes))))]
+
     def _gathered(self, token: int) -> range:
         """Where all occurrences of ``token`` lie side by side below the last plane."""
-        if not 0 <= token < 2 ** len(self.planes):
+        if token not in self.alphabet:
             return range(0)
         ends = np.array([0, self.length])
-        for shift, plane in zip(reversed(range(len(self.planes))), self.planes):
-            ends = self._below(plane, ends, token >> shift & 1)
+        for plane, bit in self._path(token):
+            ends = self._below(plane, ends, bit)
         return range(*ends)

@@ -51,10 +51,12 @@ def test_very_long_pieces_are_merged_whole():
     assert_like_tiktoken(["a" * 100_001, "=" * 65, " " * 5000 + "x", prose(1, 4000).replace(" ", "").replace(".", "")])
 
 
-def test_a_full_cache_changes_nothing(monkeypatch):
-    monkeypatch.setattr(pieces, "_CACHED_PIECES", 50)
-    for seed in range(5):
-        assert_like_tiktoken([prose(seed, 100)])
+def test_a_full_cache_and_clashing_hashes_change_nothing(monkeypatch):
+    monkeypatch.setattr(pieces, "_CACHE_BYTES", 5000)
+    monkeypatch.setattr(pieces, "_SLOT_BITS", 4)
+    cramped = vocabulary.__wrapped__()
+    for text in (prose(seed, 100) for seed in range(8)):
+        assert cramped.encode(pa.array([text])).to_pylist() == [tiktoken_encoding().encode_ordinary(text)]
 
 
 def test_offsets_say_where_each_token_lies_in_the_decoded_text(spark):
