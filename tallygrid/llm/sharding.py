@@ -84,7 +84,7 @@ def assign_shards(docs: DataFrame, shards: int, slack: float = 0.0, virtual_node
     counts are at most one apart; with more, fewer rows move when shards or rows are added.
 
     Only ``doc_id`` decides, so texts may be null, long or all equal. Null ids share one point of the ring,
-    as repeated ids do; such rows get neighbouring places in the order of their texts. Columns named
+    as repeated ids do; such rows get neighbouring places, by a hash of their texts. Columns named
     ``shard`` or ``slot`` are replaced, all others are kept, and an empty table stays empty.
     """
     if slack < 0:
@@ -92,13 +92,14 @@ def assign_shards(docs: DataFrame, shards: int, slack: float = 0.0, virtual_node
     spark = docs.sparkSession
     ring = Ring(shards, virtual_nodes, math.ceil(_PIECES_PER_TASK * shuffle_partitions(spark) / max(shards, 1)))
     placed = docs.select(F.xxhash64(F.col("doc_id").cast("bigint")).alias("point"), F.struct("*").alias("row"))
-    placed = placed.withColumn("arc", ring.arc_of("point"))
+    # Behind a generator, the search is not copied into the filters that the optimizer infers for both sides of a join.
+    placed = placed.withColumn("arc", F.explode(F.array(ring.arc_of("point"))))
 
     arc_counts = dict(placed.groupBy("arc").count().collect())
     arcs = ring.plan(arc_counts, ring.capacities(sum(arc_counts.values()), slack))
     plan = spark.createDataFrame(pa.Table.from_pylist(arcs) if arcs else [], _PLAN)
 
-    rank = F.row_number().over(Window.partitionBy("piece").orderBy("point", "row.doc_id", "row.text")) - 1
+    rank = F.row_number().over(Window.partitionBy("piece").orderBy("point", F.xxhash64("row.doc_id", "row.text"))) - 1
     ranked = placed.join(F.broadcast(plan), "arc").withColumn("rank", rank)
     in_run = ranked.withColumn("run", F.expr("element_at(filter(runs, run -> run.first_rank <= rank), -1)"))
     slot = F.expr("run.first_slot + rank - run.first_rank")

@@ -9,6 +9,7 @@ import pytest
 
 from tallygrid.llm.sharding import Ring, assign_shards
 from tests.llm.corpora import CLASHING_NAMES, with_clashing_columns
+from tests.support import plan_of
 
 ROWS = 5000
 
@@ -37,3 +38,8 @@ def test_keys_land_where_a_walk_around_the_ring_puts_them(docs):
 def test_one_more_shard_moves_little_more_than_its_own_share(docs, slack, most_moved):
     before, after = (dict(assign_shards(docs, count, slack).select("doc_id", "shard").collect()) for count in (16, 17))
     assert sum(before[doc_id] != after[doc_id] for doc_id in before) <= most_moved * ROWS / 17
+
+
+def test_each_row_is_placed_on_the_ring_once_and_shuffled_once(docs):
+    plan = plan_of(assign_shards(docs, 3, virtual_nodes=2))
+    assert plan.count("aggregate(") == plan.count("Exchange hashpartitioning") == 1
