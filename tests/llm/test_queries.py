@@ -5,9 +5,10 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 
+import duckdb
 import pytest
 
-from tallygrid.llm import queries
+from tallygrid.llm import queries, queries_sql
 from tests.llm import brute_force
 from tests.llm.corpora import stored_rows
 from tests.support import recorded_plans
@@ -36,6 +37,13 @@ def case(request, spark, unbroadcast, corpora):
     return unbroadcast if request.param == "odd" else spark, folder, stored_rows(folder, "documents", "doc_id", "text")
 
 
+def sql_rows(folder: str, sql: str) -> list[tuple]:
+    with duckdb.connect() as connection:
+        for table in ("documents", "benchmark"):
+            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
+        return connection.sql(sql).fetchall()
+
+
 @pytest.mark.parametrize("name", LEADING_COLUMNS)
 def test_query_equals_brute_force(case, name):
     session, folder, docs = case
@@ -48,6 +56,8 @@ def test_query_equals_brute_force(case, name):
     assert result.schema.simpleString() == f"struct<{LEADING_COLUMNS[name]}>"
     items = [stored_rows(folder, "benchmark", "item_id", "text")] if name == "benchmark_decontamination" else []
     assert Counter(map(tuple, rows)) == Counter(getattr(brute_force, name)(docs, *items))
+    if hasattr(queries_sql, name.upper()):
+        assert Counter(map(tuple, rows)) == Counter(sql_rows(folder, getattr(queries_sql, name.upper())))
 
 
 def test_every_document_gets_a_toxicity_score(case):
