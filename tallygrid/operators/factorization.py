@@ -37,7 +37,7 @@ class Factors:
 
 
 def factorize(
-    cells: DataFrame, rank: int = 4, penalty: float = 1.0, tolerance: float = 0.02, seed: int = 42
+    cells: DataFrame, rank: int = 4, penalty: float = 1.0, tolerance: float = 0.01, seed: int = 42
 ) -> Factors:
     """Fit row and column factors by alternating least squares.
 

@@ -13,7 +13,6 @@ from pyspark.sql.types import StructType
 
 from tallygrid.operators import csv_records, profiling
 from tallygrid.operators.matrix import valid_cells
-from tallygrid.operators.skew import lookup_join, sized
 from tallygrid.session import materialize, materialize_with, observed, together
 from tallygrid.sources.bulk import cell_pairs, document_pairs, read_bulk, read_bulk_folder, write_bulk
 from tallygrid.sources.collection import Collection, Part, Store
@@ -46,8 +45,9 @@ def load_csv(
     headers = csv_records.file_headers(files.records, files.bare_quotes)
     if fields is None:
         fields = csv_records.header_fields(headers, id_field, reserved=origins)
+    parsed = csv_records.parse_records(files.records, headers, id_field, fields, files.bare_quotes)
     parsed, lines = materialize_with(
-        csv_records.parse_records(files.records, headers, id_field, fields, files.bare_quotes).drop("csv_text"),
+        parsed.withColumn("csv_text", F.expr(f"IF({csv_records.IS_REJECTED}, csv_text, NULL)")),
         header="nvl(sum(IF(verdict = 'header', line_count, 0)), 0)",
         accepted="nvl(sum(IF(verdict = 'accepted', line_count, 0)), 0)",
     )
@@ -56,8 +56,8 @@ def load_csv(
     documents = latest.select("doc.*", *(F.struct(*RECORD).alias(name) for name in origins))
 
     def set_aside() -> Part:
-        reasons = sized(parsed.where(csv_records.IS_REJECTED).selectExpr(*RECORD, "verdict AS reason"))
-        return target.quarantine.stage(lookup_join(files.lines, reasons, RECORD), figures={"quarantined": "count(*)"})
+        unusable = parsed.where(csv_records.IS_REJECTED).withColumnRenamed("verdict", "reason")
+        return target.quarantine.stage(files.lines_of(unusable, "reason"), figures={"quarantined": "count(*)"})
 
     stored, rejected = together(target.spark, lambda: target.stage(documents, shards, [id_field]), set_aside)
     lines |= loaded() | rejected.figures

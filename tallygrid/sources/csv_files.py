@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.functions.parsing import QUOTED_TEXT, cell_pattern
-from tallygrid.operators.skew import lookup_join
+from tallygrid.operators.skew import lookup_join, sized
 from tallygrid.session import materialize, materialize_with
 from tallygrid.sources.text_files import read_numbered_lines, with_earlier_lines, without_line_ends
 
@@ -30,21 +30,28 @@ _OPEN_FROM_INSIDE = rf'\A{QUOTED_TEXT}(?:\z|"[^,]*+,{_TO_OPEN_CELL})'
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """``records(file_id, record_no, line_count, csv_text)`` and their ``lines(file_id, record_no, line_no, text)``.
+    """``records(file_id, record_no, line_count, csv_text)``, and the lines of those that span several, if any do.
 
     ``file_id`` is the file's path, so files count as later in name order, and ``record_no`` is the line on
     which a record starts. ``csv_text`` is null for a record of several lines that cannot be loaded.
     """
 
     records: DataFrame
-    lines: DataFrame
     bare_quotes: bool = False
+    spanning_lines: DataFrame | None = None
 
     @classmethod
-    def of_records(cls, records: DataFrame, bare_quotes: bool = False) -> CsvFiles:
+    def of_records(cls, records: DataFrame) -> CsvFiles:
         """Files that are already cut into ``(file_id, record_no, csv_text)``. Each record counts as one line."""
-        lines = records.selectExpr(*RECORD, "record_no AS line_no", "csv_text AS text")
-        return cls(records.selectExpr(*RECORD, "1L AS line_count", "csv_text"), lines, bare_quotes)
+        return cls(records.selectExpr(*RECORD, "1L AS line_count", "csv_text"))
+
+    def lines_of(self, chosen: DataFrame, *keep: str) -> DataFrame:
+        """``(file_id, record_no, line_no, text, *keep)`` for every line of some of the records."""
+        lines = chosen.where("line_count = 1").selectExpr(*RECORD, "record_no AS line_no", "csv_text AS text", *keep)
+        if self.spanning_lines is None:
+            return lines
+        spanning = sized(chosen.where("line_count > 1").select(*RECORD, *keep))
+        return lines.unionByName(lookup_join(self.spanning_lines, spanning, RECORD))
 
 
 def read_csv_files(
@@ -60,22 +67,19 @@ def read_csv_files(
     lines = read_numbered_lines(spark, folder).withColumns(effects)
     lines, figures = materialize_with(lines, opening="count_if(open_from_outside)")
     if not figures["opening"]:
-        return _one_line_records(lines, bare_quotes)
+        return CsvFiles(_one_line_records(lines), bare_quotes)
 
     states = materialize(_with_quote_states(lines))
-    single = _one_line_records(states.where("NOT continues AND NOT left_open"), bare_quotes)
+    single = _one_line_records(states.where("NOT continues AND NOT left_open"))
     spanning = with_earlier_lines(states.where("continues OR left_open"), start=("max", "IF(continues, NULL, line_no)"))
     spanning = materialize(spanning.selectExpr("*", "IF(continues, start, line_no) AS record_no"))
-    return CsvFiles(
-        single.records.unionByName(_joined_records(spanning, bare_quotes, max_record_bytes)),
-        single.lines.unionByName(spanning.select(*RECORD, "line_no", text.alias("text"))),
-        bare_quotes,
-    )
+    records = single.unionByName(_joined_records(spanning, bare_quotes, max_record_bytes))
+    return CsvFiles(records, bare_quotes, spanning.select(*RECORD, "line_no", text.alias("text")))
 
 
-def _one_line_records(lines: DataFrame, bare_quotes: bool) -> CsvFiles:
+def _one_line_records(lines: DataFrame) -> DataFrame:
     records = lines.select("file_id", "line_no", without_line_ends()).toDF(*RECORD, "csv_text")
-    return CsvFiles.of_records(records, bare_quotes)
+    return CsvFiles.of_records(records).records
 
 
 def _with_quote_states(lines: DataFrame) -> DataFrame:

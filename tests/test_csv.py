@@ -115,7 +115,7 @@ def test_lines_between_two_stray_quotes_are_never_gathered(spark, tmp_path):
     files = read_csv_files(spark, str(tmp_path), max_record_bytes=400)
     expected = [(1, 1, "id,x"), (2, 1002, None), (1004, 102, None), (1106, 1, "5,fine")]
     assert rows_of(files.records.drop("file_id")) == expected
-    assert [row.text for row in files.lines.orderBy("line_no").collect()] == lines
+    assert [row.text for row in files.lines_of(files.records).orderBy("line_no").collect()] == lines
 
 
 def test_thousands_of_header_names_are_stored_profiled_and_exported(spark, store):
