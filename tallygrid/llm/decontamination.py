@@ -21,7 +21,7 @@ from tallygrid.operators.skew import spread_join
 from tallygrid.session import materialize_with
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+SEPARATOR = r"[\p{ASCII}&&\P{Alnum}]"
 GRAM_WORDS = 4
 # A benchmark whose windows take more bytes than this is joined by a shuffle instead.
 MAX_BROADCAST_BYTES = 2**27
@@ -46,7 +46,7 @@ def find_contamination(
     per_doc = hits.agg(F.expr("collect_set(struct(start, width)) AS spans"), F.expr("collect_set(item_id) AS items"))
     covered = "array_distinct(flatten(transform(spans, span -> sequence(span.start, span.start + span.width - 1))))"
     per_doc = per_doc.selectExpr("key", f"sort_array({covered}) AS hit_words", "sort_array(items) AS item_ids")
-    sizes = docs.select(row_key().alias("key"), F.regexp_count(whole_text(), F.lit(WORD)).alias("n_words"))
+    sizes = docs.select(row_key().alias("key"), F.size(_split(whole_text())).alias("n_words"))
     return sizes.join(per_doc, "key", "left").selectExpr(
         "key.doc_id",
         "bigint(n_words) AS n_words",
@@ -61,9 +61,12 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
     return without_keys(docs, _occurrences(docs, benchmark, window, MAX_BROADCAST_BYTES).select("key").distinct())
 
 
+def _split(text: Column) -> Column:
+    return F.array_remove(F.split(text, SEPARATOR), "")
+
+
 def _words() -> Column:
-    lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
+    return _split(F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase))
 
 
 def _lowest_marks(words: Column, width: int) -> Column:
