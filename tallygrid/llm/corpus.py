@@ -20,8 +20,8 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def is_held_out() -> Column:
-    """A fixed quarter of the ids, whose labels serve only to measure the model."""
-    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    """A fixed quarter of the ids, whose labels serve only to measure the model. A null id is not among them."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:

@@ -66,7 +66,7 @@ def test_every_document_gets_a_toxicity_score(case):
     assert Counter(row.doc_id for row in rows) == Counter(doc_id for doc_id, _ in docs)
     for doc_id, held_out, score, predicted in rows:
         assert 0 <= score <= 1 and predicted == (score >= 0.3)
-        assert doc_id is None or held_out == (zlib.crc32(str(doc_id).encode()) % 4 == 2)
+        assert held_out is (doc_id is not None and zlib.crc32(str(doc_id).encode()) % 4 == 2)
 
 
 def test_shards_hold_every_document_in_equal_numbers_and_gapless_slots(case):
