@@ -29,7 +29,7 @@ from tallygrid.llm.arrays import Words, byte_slices, list_offsets, offsets_of, r
 from tallygrid.llm.columns import ids_and_texts
 from tallygrid.llm.suffix_trees import Windows, maximal_repeats, prefix_lengths
 from tallygrid.llm.workers import ship_library
-from tallygrid.session import materialize_with, shuffle_partitions
+from tallygrid.session import materialize, materialize_with, shuffle_partitions
 
 # The plan that every task gets holds at most this many prefixes, of eight bytes each.
 MAX_OVERFULL = 2**20
@@ -37,9 +37,10 @@ MAX_OVERFULL = 2**20
 # Group sizes are estimated from a hashed share of the suffixes, about this many per group.
 _PROBES_PER_GROUP = 128
 # A task compresses its suffixes group by group whenever it holds this many.
-_SUFFIXES_PER_FLUSH = 2**16
+_SUFFIXES_PER_FLUSH = 2**18
 # Where a suffix's context lies: its document, its first word there, its words, and those before the anchor.
 _PLACE = np.dtype([("id_key", "<i8"), ("text_key", "<i4"), ("start", "<i4"), ("length", "<i4"), ("lead", "<i4")])
+_BLOCK = pa.schema({"group": pa.int32(), "places": pa.binary(), "contexts": pa.binary()})
 _TRIMMED = "doc_id bigint, text string, n_words bigint, n_removed bigint, removed array<struct<start: int, end: int>>"
 
 
@@ -79,11 +80,13 @@ def remove_repeats(docs: DataFrame, window: int = 35, group_suffixes: int = 2**1
     A null text has no words. A repeated row is a copy like any other, a null id is kept, other columns
     are ignored, and an empty table gives an empty result.
     """
-    ship_library(docs.sparkSession)
-    keyed = with_keys(docs)
-    plan = docs.sparkSession.sparkContext.broadcast(plan_prefixes(keyed, window, group_suffixes))
-    repeats = (
-        keyed.mapInArrow(partial(_suffix_blocks, plan=plan), "group bigint, places binary, contexts binary")
+    spark, keyed = docs.sparkSession, with_keys(docs)
+    ship_library(spark)
+    plan, tasks = spark.sparkContext.broadcast(plan_prefixes(keyed, window, group_suffixes)), shuffle_partitions(spark)
+    # Groups are of about one size, so dealing them out in turn loads tasks more evenly than hashing them would.
+    repeats = materialize(
+        keyed.mapInArrow(partial(_suffix_blocks, plan=plan), "group int, places binary, contexts binary")
+        .repartitionById(tasks, "group")
         .groupBy("group")
         .applyInArrow(lambda blocks: _group_repeats(blocks, window), "id_key bigint, text_key int, start int, end int")
         .groupBy("id_key", "text_key")
@@ -167,7 +170,7 @@ def _packed(groups: np.ndarray, places: np.ndarray, contexts: list[bytes]) -> pa
         members, group = order[low:high], int(groups[order[low]])
         lines = b"\n".join([contexts[member] for member in members.tolist()]) if group >= 0 else b""
         blocks.append({"group": group, "places": compress(places[members].tobytes()), "contexts": compress(lines)})
-    return pa.RecordBatch.from_pylist(blocks)
+    return pa.RecordBatch.from_pylist(blocks, _BLOCK)
 
 
 def _group_repeats(blocks: pa.Table, window: int) -> pa.Table:
