@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.catalog import named_queries
+from tallygrid.functions.labels import cell_id
 from tallygrid.functions.sql import constant_rows, quoted
 from tallygrid.operators import documents, jobs, profiling
-from tallygrid.operators.matrix import valid_cells
+from tallygrid.operators.matrix import CELL, valid_cells
 from tallygrid.plans import documents as merges
 from tallygrid.plans import loading, product_runs, products, profiles, run_reports, text
 from tallygrid.plans.jobs import run_tracked_profile
@@ -99,9 +100,12 @@ def load_bulk(store: Store, args: Arguments):
 
 @_command(*_SOURCE, _arg("ids", "the ids to fetch", nargs="+"), _arg("--key", "the id field", default="doc_id"))
 def get(store: Store, args: Arguments):
-    """Print the documents with the given ids, and which of the ids are unknown."""
+    """Print the documents with the given ids, and which of the ids are unknown. A cell's id is like 12-3."""
+    stored = _collection(store, args, "source").read()
+    if args.key not in stored.columns and set(CELL) <= set(stored.columns):
+        stored = stored.withColumn(args.key, cell_id())
     ids = constant_rows(store.spark, [{args.key: one} for one in args.ids], f"{quoted(args.key)} string")
-    matching = _collection(store, args, "source").read().where(F.col(quoted(args.key)).isin(args.ids))
+    matching = stored.where(F.col(quoted(args.key)).isin(args.ids))
     return [row.asDict(recursive=True) for row in documents.lookup(matching, ids, args.key).collect()]
 
 

@@ -53,6 +53,8 @@ def count_values(values: DataFrame, min_count: int = 1) -> DataFrame:
 
 def value_counts(documents: DataFrame, field: str) -> DataFrame:
     """``(field, val, count)`` for every value of one field, single occurrences included."""
+    if field not in documents.columns and OTHER_FIELDS in documents.columns:
+        documents = documents.select(F.col(OTHER_FIELDS)[field].alias(field))
     return count_values(field_values(documents, [field]))
 
 

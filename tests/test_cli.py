@@ -58,6 +58,7 @@ def test_a_matrix_is_exported_loaded_from_its_bulk_files_and_fetched_by_id(comma
     answers = {answer["doc_id"]: answer for answer in json.loads(command("get", "copy/elem", f"{row}-{col}", "9-9"))}
     assert json.loads(answers[f"{row}-{col}"]["body"]) == {"row": row, "col": col, "val": val}
     assert not answers["9-9"]["found"]
+    assert json.loads(command("get", "matrix-a", f"{row}-{col}"))[0]["val"] == val
 
 
 @pytest.mark.parametrize("words", [("multiply-square", "a", "b"), ("multiply-rect", "a", "b", 15, 5)])

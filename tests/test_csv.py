@@ -9,6 +9,7 @@ import random
 
 import pytest
 
+from tallygrid.operators import profiling
 from tallygrid.plans import loading
 from tallygrid.sources import text_files
 from tallygrid.sources.bulk import document_pairs
@@ -129,5 +130,6 @@ def test_thousands_of_header_names_are_stored_profiled_and_exported(spark, store
     records = frame(spark, records, "file_id bigint, record_no bigint, csv_text string")
     loading.load_then_profile(records, documents, counts, "id", "monday")
     assert rows_of(counts.read()) == sorted((name, "v", 2) for own in names.values() for name in own)
+    assert rows_of(profiling.value_counts(documents.read(), "f499-9")) == [("f499-9", "v", 2)]
     exported = document_pairs(documents.read().where("id = 'a7'"), "index", "type", "id").first()
     assert json.loads(exported.body_line) == {"id": "a7", **dict.fromkeys(names[7], "v")}
