@@ -33,7 +33,7 @@ class CsvFiles:
     """``records(file_id, record_no, line_count, csv_text)``, and the lines of those that span several, if any do.
 
     ``file_id`` is the file's path, so files count as later in name order, and ``record_no`` is the line on
-    which a record starts. ``csv_text`` is null for a record of several lines that cannot be loaded.
+    which a record starts. ``csv_text`` is null for a record that runs past its first line and cannot be loaded.
     """
 
     records: DataFrame
@@ -47,11 +47,12 @@ class CsvFiles:
 
     def lines_of(self, chosen: DataFrame, *keep: str) -> DataFrame:
         """``(file_id, record_no, line_no, text, *keep)`` for every line of some of the records."""
-        lines = chosen.where("line_count = 1").selectExpr(*RECORD, "record_no AS line_no", "csv_text AS text", *keep)
+        as_line = (*RECORD, "record_no AS line_no", "csv_text AS text", *keep)
         if self.spanning_lines is None:
-            return lines
-        spanning = sized(chosen.where("line_count > 1").select(*RECORD, *keep))
-        return lines.unionByName(lookup_join(self.spanning_lines, spanning, RECORD))
+            return chosen.selectExpr(*as_line)
+        spans = F.expr("line_count > 1 OR csv_text IS NULL")
+        looked_up = lookup_join(self.spanning_lines, sized(chosen.where(spans).select(*RECORD, *keep)), RECORD)
+        return chosen.where(~spans).selectExpr(*as_line).unionByName(looked_up)
 
 
 def read_csv_files(
