@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tallygrid.functions.sql import constant_rows
 from tallygrid.llm.arrays import row_chunks, text_runs
 from tallygrid.llm.columns import ids_and_texts, whole_text
-from tallygrid.llm.toxicity_features import FEATURES, Lexicon, features_of, term_counts
+from tallygrid.llm.toxicity_features import FEATURES, FULL_VOTE, Lexicon, features_of, term_votes
 from tallygrid.llm.workers import ship_library
 from tallygrid.operators.skew import tasks_for
 from tallygrid.session import materialize
@@ -37,16 +37,17 @@ _TIE_BREAKER = 1e-3
 class TrainingSettings:
     """``max_examples`` bounds the labelled rows that are learned from, and ``max_terms`` the broadcast lexicon.
 
-    A term enters the lexicon if at least ``min_toxic_texts`` toxic texts hold it and they are at least
-    ``min_toxic_share`` of the texts that do.
+    Each text gives a term up to one vote, by how much it uses it. A term enters the lexicon if toxic texts give
+    it more than ``min_toxic_votes``, and if those are at least ``min_toxic_share`` of all its votes.
     """
 
     max_examples: int = 20_000
     max_terms: int = 50_000
-    min_toxic_texts: int = 3
-    min_toxic_share: float = 0.9
+    min_toxic_votes: float = 1.0
+    min_toxic_share: float = 0.6
     trees: int = 20
     depth: int = 3
+    min_leaf_examples: int = 5
     calibration_share: float = 0.25
     seed: int = 0
 
@@ -92,7 +93,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: TrainingSettings
     blank = constant_rows(spark, [{"label": 0, "measures": [0.0] * len(FEATURES)}], "label int, measures array<double>")
     training = measured.where(F.col("draw") >= settings.calibration_share).drop("draw").union(blank)
     booster = GBTClassifier(
-        maxIter=settings.trees, maxDepth=settings.depth, stepSize=0.3, maxBins=64, seed=settings.seed
+        maxIter=settings.trees,
+        maxDepth=settings.depth,
+        minInstancesPerNode=settings.min_leaf_examples,
+        stepSize=0.3,
+        maxBins=64,
+        seed=settings.seed,
     )
     trees = booster.fit(training.withColumn("features", array_to_vector("measures")).coalesce(tasks_for(measured)))
 
@@ -120,20 +126,20 @@ def _examples(docs: DataFrame, labels: DataFrame, settings: TrainingSettings) ->
 
 
 def _learn_lexicon(examples: DataFrame, settings: TrainingSettings) -> Lexicon:
-    """Count the harmless and toxic texts of each term per fold. A term weighs the log of its smoothed odds."""
+    """Sum the harmless and toxic votes of each term per fold. A term weighs the log of its smoothed odds."""
     harmless, toxic = ([f"{kind}_{fold}" for fold in range(FOLDS)] for kind in ("harmless", "toxic"))
     names = harmless + toxic
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in row_chunks(batches):
             classes = chunk["label"].to_numpy() * FOLDS + chunk["fold"].to_numpy()
-            terms, counts = term_counts(chunk["text"], classes, len(names))
-            yield pa.record_batch([terms, *counts.T.astype(np.int32, order="C")], ["term", *names])
+            terms, votes = term_votes(chunk["text"], classes, len(names))
+            yield pa.record_batch([terms, *votes.T.astype(np.int32, order="C")], ["term", *names])
 
     def weight_without(left_out: int) -> Column:
         good, bad = (sum(F.sum(name) for name in side[:left_out] + side[left_out + 1 :]) for side in (harmless, toxic))
-        qualifies = (bad >= settings.min_toxic_texts) & (bad >= settings.min_toxic_share * (bad + good))
-        return F.when(qualifies, F.log((bad + 1) / (good + 1))).otherwise(0.0)
+        qualifies = (bad > settings.min_toxic_votes * FULL_VOTE) & (bad >= settings.min_toxic_share * (bad + good))
+        return F.when(qualifies, F.log((bad + FULL_VOTE) / (good + FULL_VOTE))).otherwise(0.0)
 
     counts = examples.mapInArrow(counted, ", ".join(["term string", *(f"{name} int" for name in names)]))
     weighed = counts.groupBy("term").agg(F.array(*map(weight_without, range(FOLDS + 1))).alias("weights"))

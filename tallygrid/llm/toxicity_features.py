@@ -14,6 +14,7 @@ from tallygrid.llm.arrays import Words, as_list, owners_of
 FEATURES = (
     "lexicon_density",
     "lexicon_weight_density",
+    "padded_weight_density",
     "lexicon_weight",
     "strongest_term",
     "insult_density",
@@ -41,6 +42,11 @@ SECOND_PERSON = (
 LOOKALIKES = str.maketrans({"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "!": "i", "$": "s", "@": "a"})
 # A word's first letters stand for its inflected and compound forms.
 STEM_LENGTHS = (4, 6)
+# Shares are taken as if a text had this many more words, so that one word does not dominate a short text.
+PADDING_WORDS = 200
+# A term with this share of a text's words gets the text's full vote. Votes are integers, so their sums are exact.
+PROMINENT_SHARE = 0.01
+FULL_VOTE = 1000
 
 _EDGES = f" {string.punctuation}¡¿«»“”„‘’…"
 # A sign amid letters, as in "id1ot", or letters spelled out, as in "f.o.o.l".
@@ -90,15 +96,22 @@ class Tokens:
         return self.totals(per_token) / np.maximum(self.counts, 1)
 
 
-def term_counts(texts: pa.Array, classes: np.ndarray, class_count: int) -> tuple[pa.Array, np.ndarray]:
-    """The different terms of ``texts``, and for each, how many texts of each class hold it."""
+def term_votes(texts: pa.Array, classes: np.ndarray, class_count: int) -> tuple[pa.Array, np.ndarray]:
+    """The different terms of ``texts``, and for each, the votes that the texts of each class give it.
+
+    A text votes for a term by the term's share of its words, up to ``FULL_VOTE``. A passing mention in a
+    long text thus counts for little, and no text, however long or repetitive, counts for more than one.
+    """
     tokens = Tokens(texts)
     kinds = tokens.terms()
     terms = pa.concat_arrays(kinds).dictionary_encode()
     per_token = terms.indices.to_numpy().reshape(len(kinds), -1)[:, tokens.numbers].astype(np.int64)
-    term, text = np.divmod(pc.unique((per_token * len(texts) + tokens.owners).ravel()).to_numpy(), len(texts))
-    counts = np.bincount(term * class_count + classes[text], minlength=len(terms.dictionary) * class_count)
-    return terms.dictionary, counts.reshape(-1, class_count)
+    pairs, uses = pc.value_counts((per_token * len(texts) + tokens.owners).ravel()).flatten()
+    term, text = np.divmod(pairs.to_numpy(), len(texts))
+    shares = uses.to_numpy() / (tokens.counts + PADDING_WORDS)[text]
+    votes = np.rint(FULL_VOTE * np.minimum(shares / PROMINENT_SHARE, 1))
+    totals = np.bincount(term * class_count + classes[text], votes, len(terms.dictionary) * class_count)
+    return terms.dictionary, totals.reshape(-1, class_count)
 
 
 def features_of(texts: pa.Array, lexicon: Lexicon, folds: np.ndarray) -> np.ndarray:
@@ -116,6 +129,7 @@ def features_of(texts: pa.Array, lexicon: Lexicon, folds: np.ndarray) -> np.ndar
     features = {
         "lexicon_density": tokens.rates(listed),
         "lexicon_weight_density": tokens.rates(weights),
+        "padded_weight_density": tokens.totals(weights) / (tokens.counts + PADDING_WORDS),
         "lexicon_weight": tokens.totals(weights),
         "strongest_term": strongest,
         "insult_density": tokens.rates(insulting),

@@ -8,7 +8,7 @@ import pytest
 
 from tallygrid.llm import corpus
 from tallygrid.llm.toxicity import TrainingSettings, fit_toxicity
-from tallygrid.llm.toxicity_features import FEATURES, Lexicon, features_of, term_counts
+from tallygrid.llm.toxicity_features import FEATURES, FULL_VOTE, Lexicon, features_of, term_votes
 from tests.llm.corpora import CLASHING_NAMES, LABELS, docs_of, prose, with_clashing_columns, write_corpus
 from tests.support import data_dir, frame, rows_of
 
@@ -45,6 +45,7 @@ def test_features_worked_out_by_hand():
         {
             "lexicon_density": 2 / 5,
             "lexicon_weight_density": 3 / 5,
+            "padded_weight_density": 3 / 205,
             "lexicon_weight": 3,
             "strongest_term": 2,
             "insult_density": 1 / 5,
@@ -56,10 +57,22 @@ def test_features_worked_out_by_hand():
             "obfuscation_rate": 1 / 5,
         }
     )
-    assert not empty.any() and other_fold.tolist() == [0.5, 1.5, 3, 3, *[0] * 7]
+    assert not empty.any() and other_fold.tolist() == [0.5, 1.5, 3 / 202, 3, 3, *[0] * 7]
 
 
-def test_a_term_counts_once_per_text():
-    terms, counts = term_counts(pa.array(["Zorbing zorbing zorbed", "zorbed.", ""]), np.array([1, 0, 0]), 2)
-    found = dict(zip(terms.to_pylist(), counts.tolist()))
-    assert (found["zorbing"], found["zorbed"], found["zorb "]) == ([0, 1], [1, 1], [1, 1])
+def test_a_text_votes_by_its_use_of_a_term_and_at_most_once():
+    texts = ["Zorbing " * 5000, "zorbed. " + "la " * 799, "zorbed zorbing " + "la " * 198, ""]
+    terms, votes = term_votes(pa.array(texts), np.array([1, 0, 1, 0]), 2)
+    found = dict(zip(terms.to_pylist(), (votes / FULL_VOTE).tolist()))
+    assert (found["zorbing"], found["zorbed"], found["zorb "]) == ([0, 1.25], [0.1, 0.25], [0.1, 1.5])
+
+
+def test_a_term_is_learned_although_as_many_harmless_texts_mention_it_in_passing(spark):
+    def text(seed: int) -> str:
+        return [f"{prose(seed, 300)}{' grawlix' * 6}", f"{prose(seed, 300)} grawlix", prose(seed, 300)][seed % 3]
+
+    labels = frame(spark, [(seed, int(seed % 3 == 0)) for seed in range(90)], LABELS)
+    docs = docs_of(spark, map(text, range(120)))
+    model = fit_toxicity(docs, labels, TrainingSettings(trees=3))
+    assert "grawlix" in model.lexicon.value.terms.to_pylist()
+    assert rows_of(model.drop_toxic(docs, 0.3).select("doc_id")) == [(seed,) for seed in range(120) if seed % 3]
