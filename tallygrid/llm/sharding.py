@@ -12,6 +12,7 @@ import math
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -19,10 +20,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrid.functions.sql import literal
-from tallygrid.session import shuffle_partitions
+from tallygrid.operators.ordering import with_position
+from tallygrid.session import materialize, shuffle_partitions
 
 _LAST_POINT = 2**63 - 1
 _PIECES_PER_TASK = 4
+# A piece of no more rows than this is not worth spreading, whatever its share.
+_FEW_ROWS = 1024
 _PLAN = "arc int, piece int, runs array<struct<first_rank: bigint, shard: int, first_slot: bigint>>"
 
 
@@ -55,8 +59,8 @@ class Ring:
     def plan(self, arc_counts: Mapping[int, int], capacities: Sequence[int]) -> list[dict]:
         """For each arc with rows, the runs of them that go to one shard.
 
-        The arcs of one shard's nodes within one sector form a *piece*, which one task sorts. A run starts
-        at a rank within its piece.
+        The arcs of one shard's nodes within one sector form a *piece*, which is sorted by itself. A run
+        starts at a rank within its piece.
         """
         loads, ranked, plan = [0] * self.shards, Counter(), []
         for arc, waiting in sorted(arc_counts.items()):
@@ -84,8 +88,9 @@ def assign_shards(docs: DataFrame, shards: int, slack: float = 0.0, virtual_node
     counts are at most one apart; with more, fewer rows move when shards or rows are added.
 
     Only ``doc_id`` decides, so texts may be null, long or all equal. Null ids share one point of the ring,
-    as repeated ids do; such rows get neighbouring places, by a hash of their texts. Columns named
-    ``shard`` or ``slot`` are replaced, all others are kept, and an empty table stays empty.
+    as repeated ids do; such rows get neighbouring places, by a hash of their texts, and many of them are
+    spread over all tasks. Columns named ``shard`` or ``slot`` are replaced, all others are kept, and an
+    empty table stays empty.
     """
     if slack < 0:
         raise ValueError("slack must not be negative")
@@ -98,15 +103,38 @@ def assign_shards(docs: DataFrame, shards: int, slack: float = 0.0, virtual_node
     arc_counts = dict(placed.groupBy("arc").count().collect())
     arcs = ring.plan(arc_counts, ring.capacities(sum(arc_counts.values()), slack))
     plan = spark.createDataFrame(pa.Table.from_pylist(arcs) if arcs else [], _PLAN)
+    piece_sizes = Counter()
+    for arc in arcs:
+        piece_sizes[arc["piece"]] += arc_counts[arc["arc"]]
 
-    rank = F.row_number().over(Window.partitionBy("piece").orderBy("point", F.xxhash64("row.doc_id", "row.text"))) - 1
-    ranked = placed.join(F.broadcast(plan), "arc").withColumn("rank", rank)
+    ranked = _ranked(placed.join(F.broadcast(plan), "arc"), piece_sizes)
     in_run = ranked.withColumn("run", F.expr("element_at(filter(runs, run -> run.first_rank <= rank), -1)"))
     slot = F.expr("run.first_slot + rank - run.first_rank")
     row = F.col("row").withField("shard", F.col("run.shard")).withField("slot", slot)
     return in_run.select(row.alias("row")).select("row.*")
 
 
+def _ranked(rows: DataFrame, piece_sizes: Counter) -> DataFrame:
+    """Add each row's ``rank`` within its piece.
+
+    One task sorts an ordinary piece. Pieces that outweigh a task, as those of much repeated ids do, are fewer
+    than the tasks; they are sorted by all tasks together, to the same ranks.
+    """
+    order = ["point", F.xxhash64("row.doc_id", "row.text")]
+    rank = F.row_number().over(Window.partitionBy("piece").orderBy(*order)) - 1
+    per_task = max(piece_sizes.total() / shuffle_partitions(rows.sparkSession), _FEW_ROWS)
+    crowded = sorted(piece for piece, size in piece_sizes.items() if size > per_task)
+    if not crowded:
+        return rows.withColumn("rank", rank)
+    is_crowded = F.col("piece").isin(crowded)
+    # The numbers that tell equal rows apart are written down, so that a retried task sorts by the same ones.
+    copies = materialize(rows.where(is_crowded).withColumn("copy", F.monotonically_increasing_id()))
+    starts = list(accumulate((piece_sizes[piece] for piece in crowded[:-1]), initial=0))
+    in_piece = F.expr(f"rank - map_from_arrays({literal(crowded)}, {literal(starts)})[piece]")
+    spread = with_position(copies, ["piece", *order, "copy"], "rank", first=0).withColumn("rank", in_piece)
+    return rows.where(~is_crowded).withColumn("rank", rank).unionByName(spread.drop("copy"))
+
+
 def write_shards(docs: DataFrame, path: str, shards: int, slack: float = 0.0) -> DataFrame:
     """Write the result of :func:`assign_shards` to the new folder ``path``, a folder per shard, and read it back."""
     assigned = assign_shards(docs, shards, slack)

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from tallygrid.llm.sharding import Ring, assign_shards
+from tallygrid.session import with_settings
 from tests.llm.corpora import CLASHING_NAMES, with_clashing_columns
 from tests.support import plan_of
 
@@ -19,15 +20,20 @@ def docs(spark):
     return spark.range(ROWS).selectExpr("id AS doc_id", "'one text for all' AS text")
 
 
-def test_keys_land_where_a_walk_around_the_ring_puts_them(docs):
-    ring, loads, expected = Ring(7, 3), Counter(), {}
-    capacities = ring.capacities(ROWS, 0.05)
+def walked(docs, ring: Ring, slack: float) -> list[tuple]:
+    """``(doc_id, (shard, slot))`` for each row, placed one by one in ring order."""
+    capacities, loads, places = ring.capacities(docs.count(), slack), Counter(), []
     for point, doc_id in sorted(docs.selectExpr("xxhash64(doc_id)", "doc_id").collect()):
         first = bisect_left(ring.nodes, (point, 0))
         shard = next(shard for _, shard in ring.nodes[first:] + ring.nodes if loads[shard] < capacities[shard])
-        expected[doc_id] = (shard, loads[shard])
+        places.append((doc_id, (shard, loads[shard])))
         loads[shard] += 1
-    assert max(loads.values()) == 750
+    return places
+
+
+def test_keys_land_where_a_walk_around_the_ring_puts_them(docs):
+    expected = dict(walked(docs, Ring(7, 3), 0.05))
+    assert max(Counter(shard for shard, _ in expected.values()).values()) == 750
 
     assigned = assign_shards(with_clashing_columns(docs).selectExpr("*", "'old' AS shard"), 7, 0.05, virtual_nodes=3)
     assert assigned.columns == ["doc_id", "text", *CLASHING_NAMES, "shard", "slot"]
@@ -43,3 +49,12 @@ def test_one_more_shard_moves_little_more_than_its_own_share(docs, slack, most_m
 def test_each_row_is_placed_on_the_ring_once_and_shuffled_once(docs):
     plan = plan_of(assign_shards(docs, 3, virtual_nodes=2))
     assert plan.count("aggregate(") == plan.count("Exchange hashpartitioning") == 1
+
+
+def test_ids_that_hold_a_third_of_the_rows_each_are_spread_and_placed_like_any_other(spark):
+    session = with_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    ids = "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN 7 ELSE id END AS doc_id"
+    docs = session.range(3 * ROWS).selectExpr(ids, "'one text for all' AS text")
+    assigned = assign_shards(docs, 7, virtual_nodes=3).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert Counter((row.doc_id, (row.shard, row.slot)) for row in assigned) == Counter(walked(docs, Ring(7, 3), 0))
+    assert max(Counter(row.task for row in assigned).values()) < ROWS / 2
