@@ -21,6 +21,27 @@ SUPPORT = 0.3
 DOUBT = 0.15
 # Words that suggest that a value is made up or identifies a thing instead of a person.
 DOUBTING_WORDS = ("example", "sample", "dummy", "fake", "version", "isbn", "serial", "order")
+# The countries of the ISO 13616 registry, by the number of characters in their IBANs.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 
 
 def _digits(match: Column) -> Column:
@@ -48,6 +69,15 @@ def passes_mod_97(account: Column) -> Column:
     return F.aggregate(F.split(turned, ""), F.lit(0), remainder) == 1
 
 
+def _iban_pattern() -> str:
+    """An IBAN ends at its country's length, so that a word such as "BIC" after it is not taken for its last group."""
+    forms = (
+        f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in IBAN_COUNTRIES.items()
+    )
+    return f"(?=[A-Z][A-Z][0-9])(?<![A-Za-z0-9])(?:{'|'.join(forms)})(?![A-Za-z0-9])"
+
+
 def _is_card(match: Column) -> Column:
     return let(_digits(match), lambda digits: F.length(digits).between(12, 19) & passes_luhn(digits))
 
@@ -100,13 +130,7 @@ RECOGNIZERS = (
     Recognizer("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", 0.7, ("ip", "address", "host", "server", "client"), _is_ip),
     Recognizer("card", r"[0-9](?:[ -]?[0-9]){11,}+", 0.7, ("card", "credit", "debit", "visa", "payment"), _is_card),
     Recognizer("phone", r"\+[0-9][ ().0-9-]+[0-9]", 0.7, _PHONE_WORDS, _is_phone, literal="+"),
-    Recognizer(
-        "iban",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-        0.85,
-        ("iban", "account", "bank", "transfer"),
-        passes_mod_97,
-    ),
+    Recognizer("iban", _iban_pattern(), 0.85, ("iban", "account", "bank", "transfer"), passes_mod_97),
     Recognizer(
         "ssn",
         r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",

@@ -42,6 +42,13 @@ def test_checksums_confirm_and_nearby_words_adjust(spark):
     assert findings(spark, list(cases)) == list(cases.values())
 
 
+def test_an_iban_ends_at_the_length_of_its_country(spark):
+    belgian, norwegian = "BE68 5390 0754 7034", "NO9386011117947"
+    texts = [f"{belgian} BIC GKCCBEBB", f"{norwegian} EUR 20", f"{belgian} {belgian}", f"{norwegian}7"]
+    found = [[match for kind, match, _ in spans if kind == "iban"] for spans in findings(spark, texts)]
+    assert found == [[belgian], [norwegian], [belgian, belgian], []]
+
+
 def test_redaction_merges_overlaps_and_keeps_all_else(spark):
     texts = ["\ufeff😀 a@b.example\ufeff or 192.0.2.1@c.example, é", "192.0.2.7", "nothing", "", None]
     redacted = pii.redact_pii(docs_of(spark, texts))
