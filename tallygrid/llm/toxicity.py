@@ -105,8 +105,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: TrainingSettings
     unseen = _with_output(trees, measured.where(F.col("draw") < settings.calibration_share))
     # The two ends are pinned, so that the curve is defined however few examples there are.
     ends = constant_rows(spark, [{"output": 0.0, "label": 0}, {"output": 1.0, "label": 1}], "output double, label int")
-    curve = IsotonicRegression(featuresCol="output", predictionCol="calibrated")
-    return ToxicityModel(lexicon, trees, curve.fit(unseen.select("output", "label").union(ends)))
+    # Most harmless texts get one and the same output, so equal outputs become one weighted point.
+    by_output = unseen.select("output", "label").union(ends).groupBy("output")
+    points = materialize(by_output.agg(F.avg("label").alias("label"), F.count("*").alias("examples")))
+    curve = IsotonicRegression(featuresCol="output", weightCol="examples", predictionCol="calibrated")
+    return ToxicityModel(lexicon, trees, curve.fit(points))
 
 
 def _examples(docs: DataFrame, labels: DataFrame, settings: TrainingSettings) -> DataFrame:
