@@ -40,13 +40,14 @@ def write_token_shards(
     """Write the ids of all texts, each followed by ``end_id``, to the new folder ``path`` in ascending ``doc_id``.
 
     A shard holds whole documents and about ``shard_tokens`` ids. A null or empty text gives only the end
-    id. Null ids come first, rows with equal ids follow each other in the order of their texts, and other
-    columns are ignored. An empty table gives a folder without shards.
+    id. Null ids come first, rows with equal ids follow each other by a hash of their texts, which lets
+    tasks share them, and other columns are ignored. An empty table gives a folder without shards.
     """
     spark = docs.sparkSession
     ship_library(spark)
     build = partial(_shards, tokenizer=spark.sparkContext.broadcast(tokenizer), end_id=end_id, size=shard_tokens)
-    in_order = ids_and_texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    order, hashed = ["doc_id", "text_hash"], ids_and_texts(docs).withColumn("text_hash", F.xxhash64("text"))
+    in_order = hashed.repartitionByRange(*order).sortWithinPartitions(*order)
     options = {"compression": "zstd", "maxRecordsPerFile": "1", "parquet.enable.dictionary": "false"}
     in_order.mapInArrow(build, _SHARD).write.options(**options).parquet(path)
     return TokenShards(spark, path)

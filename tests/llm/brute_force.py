@@ -136,9 +136,13 @@ def bpe_round_trip(docs) -> list[tuple]:
     return [(doc_id, len(ids), sha256(_packed(ids)), sha256(text)) for doc_id, ids, text in encoded]
 
 
+def _signed_hash(text: str | None) -> int:
+    return int.from_bytes(xxhash.xxh64_digest((text or "").encode(), seed=42), signed=True)
+
+
 def wavelet_token_shards(docs) -> list[tuple]:
     rows, start = [], 0
-    for doc_id, text in sorted(docs, key=lambda doc: (doc[0] is not None, doc[0], (doc[1] or "").encode())):
+    for doc_id, text in sorted(docs, key=lambda doc: (doc[0] is not None, doc[0], _signed_hash(doc[1]))):
         ids = [*library_ids(text), 0]
         rows.append((doc_id, start, len(ids), zlib.crc32(_packed(ids))))
         start += len(ids)

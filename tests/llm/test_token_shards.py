@@ -66,3 +66,11 @@ def test_many_shards_answer_as_one_sequence(spark, tokenizer, tmp_path):
     assert rows_of(shards.occurrences(13)) == [row for row in tokens if row[1] == 13]
     counts = Counter(row[1] for row in tokens)
     assert rows_of(shards.counts([50256, 13, 1])) == [(1, 0), (13, counts[13]), (50256, 120)]
+
+
+def test_texts_without_ids_are_shared_among_tasks(spark, tokenizer, tmp_path):
+    docs = spark.range(800).selectExpr("bigint(NULL) AS doc_id", "concat('text ', id) AS text")
+    with support.settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        write_token_shards(docs, str(tmp_path / "shards"), tokenizer)
+    per_shard = [len(ids) for ids in pq.read_table(tmp_path / "shards")["doc_ids"].to_pylist()]
+    assert sum(per_shard) == 800 and max(per_shard) < 200
