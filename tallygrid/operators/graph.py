@@ -25,6 +25,8 @@ _TAIL_SHARE = 0.25
 # A search may hold as many ways as there were links, or this many if that is more.
 _MIN_ROOM = 100_000
 _HUB_RATIO = 32
+# Drained rows are set aside each time that the number of changing flows has fallen by this factor.
+_CALMING_FACTOR = 64
 
 
 def stationary_scores(cells: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -168,8 +170,11 @@ def markov_clusters(
     the matrix spreads the flow, raising it to the power ``inflation`` favours strong ways, and flows below
     ``thinning`` times their row's strongest are then thinned out. When no share changes by more than
     ``tolerance``, each index joins its strongest flow. A flow that never settles raises an error.
+
+    Most indices settle long before the last one. They are set aside, so late iterations cost what still moves.
     """
-    flow, figures = materialize_with(_first_flow(cells), widest="max(width)")
+    flow, figures = materialize_with(_first_flow(cells), widest="max(width)", changing="count(*)")
+    finished, changing = [], figures["changing"]
     for _ in range(max_iterations):
         has_hubs = (figures["widest"] or 0) > _HUB_RATIO
         squared = _two_steps(flow, has_hubs).selectExpr(*CELL, "val", "0D AS previous")
@@ -182,16 +187,38 @@ def markov_clusters(
             "val", F.expr(f"IF(val >= top * {literal(thinning)}, val, 0)")
         )
         changed, figures = materialize_with(
-            _as_shares(thinned, has_hubs), widest="max(width)", change="max(abs(val - previous))"
+            _as_shares(thinned, has_hubs),
+            widest="max(width)",
+            change="max(abs(val - previous))",
+            changing="count_if(val != previous)",
         )
         flow = changed.where("val > 0")
         log.debug("the flow changed by %s; its widest row has %s cells", figures["change"], figures["widest"])
         if (figures["change"] or 0.0) <= tolerance:
             strongest = flow.groupBy("row_no").agg(F.expr("min(struct(-val, col_no)).col_no AS col_no"))
-            return connected_groups(materialize(strongest)).toDF("idx", "cluster_id", "cluster_size")
+            links = materialize(reduce(DataFrame.union, finished, strongest))
+            return connected_groups(links).toDF("idx", "cluster_id", "cluster_size")
+        if figures["changing"] * _CALMING_FACTOR <= changing:
+            (flow, drained), changing = _set_aside_drained(flow.drop("previous")), figures["changing"]
+            finished.append(drained)
     raise RuntimeError(f"the flow has not settled after {max_iterations} iterations")
 
 
+def _set_aside_drained(flow: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The part of ``flow`` that later iterations need, and the cells of the drained rows.
+
+    A sink keeps all its flow, and a drained row sends all of its own to one sink, so neither can change again.
+    They are needed only as far as other rows reach them.
+    """
+    sinks = flow.where("width = 1 AND row_no = col_no").selectExpr("col_no", "TRUE AS to_sink")
+    marked = materialize(lookup_join(flow, sinks, ["col_no"], "left"))
+    is_drained = F.expr("width = 1 AND to_sink IS NOT NULL")
+    moving, drained = marked.where(~is_drained).select(*CELL, "val", "width"), marked.where(is_drained).select(*CELL)
+    reached = drained.join(moving.selectExpr("col_no AS row_no").distinct(), "row_no", "left_semi")
+    with_sinks = reached.selectExpr("explode(array(row_no, col_no)) AS idx", "col_no", "1D", "1L").distinct()
+    return materialize(moving.union(with_sinks)), drained
+
+
 def _first_flow(cells: DataFrame) -> DataFrame:
     """The shares in which flow first leaves each index, along every one of its links.
 

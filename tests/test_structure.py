@@ -53,6 +53,14 @@ def test_a_hub_costs_no_square_of_its_links(spark):
     assert rows_of(graph.markov_clusters(star).drop("idx").distinct()) == [(1, 100_000)]
 
 
+def test_setting_drained_rows_aside_keeps_all_that_the_others_can_reach(spark):
+    drained = [(1, 1), (2, 1), (3, 1), (4, 4), (5, 4)]
+    moving = [(6, 2, 0.25, 2), (6, 7, 0.75, 2), (7, 6, 1.0, 1), (8, 2, 1.0, 1)]
+    rows = [*((*cell, 1.0, 1) for cell in drained), *moving]
+    needed, aside = graph._set_aside_drained(frame(spark, rows, "row_no long, col_no long, val double, width long"))
+    assert rows_of(needed) == [*rows[:2], *moving] and rows_of(aside) == drained
+
+
 def test_a_flow_that_has_not_settled_is_never_returned(spark):
     with pytest.raises(RuntimeError, match="not settled"):
         graph.markov_clusters(cells_of(spark, np.eye(6, k=1, dtype=int)), max_iterations=1)
