@@ -1,6 +1,7 @@
 """The corpus operators as commands: ``python -m tallygrid.llm <command> SOURCE TARGET``.
 
-The source is a Parquet table with ``doc_id`` and ``text``, and the target is a folder that does not exist yet.
+The source is a Parquet table with ``doc_id`` and ``text``, unless a command names other columns. The target is a
+folder that does not exist yet.
 """
 
 from __future__ import annotations
@@ -10,13 +11,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tallygrid.llm import decontamination, pii, quality, sharding, simhash, substrings
+from tallygrid.llm import decontamination, pii, quality, sharding, simhash, spelling, substrings
 from tallygrid.llm.bpe import BytePairCodec, read_ranks
+from tallygrid.llm.conversations import PrefixTrie, numbered_turns
 from tallygrid.llm.corpus import TOXIC_FROM
 from tallygrid.llm.library_tokenizer import LibraryTokenizer
+from tallygrid.llm.reputation import fit_reputation
 from tallygrid.llm.secret_scan import SecretScanner
 from tallygrid.llm.token_shards import write_token_shards
 from tallygrid.llm.toxicity import fit_toxicity
+from tallygrid.llm.url_filter import UrlFilter
 from tallygrid.session import build_session
 from tallygrid.sources.collection import Collection
 
@@ -73,6 +77,23 @@ def shard(docs: DataFrame, args: Arguments) -> None:
     sharding.write_shards(docs, args.target, args.shards, args.slack)
 
 
+def spelling_variants(docs: DataFrame, args: Arguments) -> DataFrame:
+    """List the vocabulary, with the commoner form of each word that looks like a misspelling."""
+    words = spelling.letter_runs(docs, args.min_length)
+    return spelling.group_variants(spelling.count_words(words, args.min_length, args.min_count), args.ratio)
+
+
+def prefix_trie(conversations: DataFrame, args: Arguments) -> DataFrame:
+    """Merge conversations (conv_id, turn, role, text) into a trie of shared prefixes, with the tokens that it saves."""
+    return PrefixTrie.of(numbered_turns(conversations)).with_texts(conversations)
+
+
+def filter_urls(pages: DataFrame, args: Arguments) -> DataFrame:
+    """Drop the pages (url) that a rule (verdict, host, path) blocks or whose host has bad outcomes (url, bad)."""
+    rules, outcomes = map(pages.sparkSession.read.parquet, (args.rules, args.outcomes))
+    return UrlFilter(rules, fit_reputation(outcomes), args.max_bad_rate, args.confidence).drop_blocked(pages)
+
+
 # Each command's options with their defaults. An option without a default is a path that must be given.
 _OPTIONS = {
     remove_repeats: {"window": 35},
@@ -85,6 +106,9 @@ _OPTIONS = {
     token_shards: {"tokenizer": None, "end-id": 0},
     mask_secrets: {"ledger": None},
     shard: {"shards": 16, "slack": 0.0},
+    spelling_variants: {"min-length": 6, "min-count": 5, "ratio": 5},
+    prefix_trie: {},
+    filter_urls: {"rules": None, "outcomes": None, "max-bad-rate": 0.5, "confidence": 0.95},
 }
 
 
@@ -95,7 +119,7 @@ def _parser() -> argparse.ArgumentParser:
     for run, options in _OPTIONS.items():
         command = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        command.add_argument("source", help="a Parquet table with doc_id and text")
+        command.add_argument("source", help="a Parquet table, by default with doc_id and text")
         command.add_argument("target", help="a new folder for the result")
         for name, default in options.items():
             if default is None:

@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.llm import decontamination, pii, quality, sharding, simhash, substrings
+from tallygrid.llm.conversations import PrefixTrie
 from tallygrid.llm.corpus import TOXIC_FROM, is_held_out, rank_codec, read_corpus_table, toxicity_model
+from tallygrid.llm.digests import id_digests
 from tallygrid.llm.library_tokenizer import LibraryTokenizer
 from tallygrid.llm.pieces import tokenizer_file
 from tallygrid.llm.secret_scan import SecretScanner
@@ -119,6 +121,13 @@ def ring_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """The nodes of a conversation trie, each with a digest of the ids of the conversations that end there."""
+    digests = id_digests(trie.ends.selectExpr("label", "conv_id AS id")).join(trie.labels, "label")
+    nodes = trie.nodes.join(digests.drop("label"), ["conv_id", "depth"], "left")
+    return nodes.selectExpr(*trie.nodes.columns, "nvl(sha256, sha2('', 256)) AS ends_sha256")
+
+
 def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
     """Counts and a digest of the spans of ``base_kinds``, followed by a listing of all ``spans``."""
 

@@ -195,3 +195,69 @@ def secret_scan(docs) -> list[tuple]:
         "hex": (r"[0-9a-f]+", lambda match: len(match[0]) >= 24),
     }
     return _span_report(docs, kinds)
+
+
+def letter_runs(text: str | None) -> list[str]:
+    return re.findall("[A-Za-z\u00c0-\u00ff]+", (text or "").translate(_LOWER))
+
+
+def spelling_groups(counts: dict[str, int], ratio: int = 5) -> list[tuple]:
+    """``(word, form, root, n, n_near, form_n)``, from the words that share all but one place."""
+    near, with_gap = defaultdict(set), defaultdict(set)
+    for word in counts:
+        for at in range(len(word)):
+            with_gap[word[:at], word[at + 1 :]].add(word)
+    for (before, after), words in with_gap.items():
+        for one, other in combinations(words | ({before + after} & counts.keys()), 2):
+            near[one].add(other)
+            near[other].add(one)
+    best = {word: min(near[word], key=lambda other: (-counts[other], other), default=None) for word in counts}
+    forms = {word: form for word, form in best.items() if form and counts[form] >= ratio * counts[word]}
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    return [(w, forms.get(w), root(w), n, len(near[w]), counts.get(forms.get(w))) for w, n in sorted(counts.items())]
+
+
+def dialogues(turns) -> dict[int, list[tuple[str, str]]]:
+    """Each conversation's ``(role, text)`` in order, from ``(conv_id, turn, role, text)`` rows."""
+    rows = [(conv, turn is not None, turn, role or "", text or "") for conv, turn, role, text in turns]
+    found = defaultdict(list)
+    for conv_id, _, _, role, text in sorted(row for row in rows if row[0] is not None):
+        found[conv_id].append((role, text))
+    return dict(found)
+
+
+def trie_report(conversations: dict[int, list]) -> list[tuple]:
+    """One row per prefix, with every figure over a subtree added to each of the prefix's ancestors in turn."""
+    members, children, leaves, saved = defaultdict(list), Counter(), Counter(), Counter()
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv_id)
+    children.update(prefix[:-1] for prefix in members if prefix)
+    for prefix, ids in members.items():
+        is_leaf, tokens = not children[prefix], len(words_of(prefix[-1][1])) if prefix else 0
+        for depth in range(len(prefix) + 1):
+            leaves[prefix[:depth]] += is_leaf
+            saved[prefix[:depth]] += (len(ids) - 1) * tokens
+    rows = []
+    for prefix, ids in members.items():
+        parent, figures = members[prefix[:-1]][0] if prefix else None, (children[prefix], leaves[prefix], saved[prefix])
+        ends = ",".join(str(conv_id) for conv_id in ids if len(conversations[conv_id]) == len(prefix))
+        rows.append((ids[0], len(prefix), parent, len(ids), *figures, sha256(ends)))
+    return sorted(rows)
+
+
+def ruled_url(url: str | None, rules) -> tuple:
+    """``(host, path, rule, verdict)`` by trying every one of the ``(verdict, host, path)`` rules."""
+    address = re.split("[?#]", (url or "").partition("://")[2])[0]
+    host, slash, rest = address.partition("/")
+    host, path = host.translate(_LOWER), slash + rest
+    fitting = [
+        (len(name + start), len(name), verdict, name + start)
+        for verdict, name, start in rules
+        if f".{host}".endswith(f".{name}") and path.startswith(start)
+    ]
+    _, _, verdict, rule = max(fitting, default=[None] * 4)
+    return host, path, rule, verdict

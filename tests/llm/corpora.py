@@ -16,6 +16,7 @@ from tests.support import frame, write_rows
 DOCS = "doc_id bigint, text string"
 ITEMS = "item_id bigint, text string"
 LABELS = "doc_id bigint, toxic int"
+TURNS = "conv_id bigint, turn bigint, role string, text string"
 
 # Names that the operators use for their own working columns.
 CLASHING_NAMES = ("key", "row", "words", "spans", "score", "features", "fingerprint", "blob", "rank", "_tile", "a.b")
@@ -63,6 +64,17 @@ def odd_docs() -> list[tuple]:
     return [*enumerate(texts), *repeated, (-(2**63), "lowest id"), (2**63 - 1, prose(8, 80))]
 
 
+def odd_turns() -> list[tuple]:
+    """Made-up chat turns with nulls, ties, repeated rows, gaps, a very long text and many copies of one chat."""
+    nulls = [(0, None, None, None), (0, 5, "user", "a\tb\u00a0c"), (1, -9, "", ""), (1, 7, "user", "a\tb\u00a0c")]
+    ties = [(2, 1, "user", "b"), (2, 1, "user", "a"), (2, 1, "bot", "z"), (2, 1, "user", "a")]
+    in_order = [(3, at, *turn) for at, turn in enumerate([("bot", "z"), ("user", "a"), ("user", "a"), ("user", "c")])]
+    alike = [(4, 0, "ab", "c"), (5, 0, "a", "bc"), (None, 0, "user", "of no conversation")]
+    long = [(conv_id, 0, "user", prose(1, 200_000)) for conv_id in (6, 2**63 - 1)]
+    copies = [(conv_id, at, "user", f"turn {at}") for conv_id in range(21, 90) for at in range(2)]
+    return [*nulls, *ties, *in_order, *alike, *long, *copies]
+
+
 def write_corpus(folder: Path, docs: Iterable = (), items: Iterable = (), labels: Iterable = ()) -> str:
     for name, rows, schema in (("documents", docs, DOCS), ("benchmark", items, ITEMS), ("labels", labels, LABELS)):
         write_rows(folder / f"{name}.parquet", rows, schema)

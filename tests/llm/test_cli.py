@@ -6,7 +6,9 @@ import pytest
 
 from tallygrid.llm.cli import main
 from tallygrid.llm.pieces import tokenizer_file
-from tests.llm.corpora import prose, write_corpus
+from tallygrid.llm.url_filter import RULES
+from tests.llm.corpora import TURNS, prose, write_corpus
+from tests.support import rows_of, write_rows
 
 
 @pytest.mark.parametrize(
@@ -20,6 +22,7 @@ from tests.llm.corpora import prose, write_corpus
         ("token-shards --tokenizer {vocabulary}.json", 1),
         ("mask-secrets --ledger {folder}/ledger", 3),
         ("shard --shards 2 --slack 0.5", 3),
+        ("spelling-variants --min-count 1", 1000),
     ],
 )
 def test_a_command_writes_its_result(spark, tmp_path, command, rows):
@@ -27,3 +30,17 @@ def test_a_command_writes_its_result(spark, tmp_path, command, rows):
     name, *options = command.format(folder=folder, vocabulary=tokenizer_file("byte_bpe_50k")).split()
     main([name, f"{folder}/documents.parquet", f"{folder}/result", *options])
     assert spark.read.parquet(f"{folder}/result").count() == rows
+
+
+def test_conversations_and_pages_have_their_own_commands(spark, tmp_path):
+    # The chat turns and hosts are made up for the test.
+    write_rows(tmp_path / "chats", [(conv_id, 0, "user", "hello there") for conv_id in (1, 2)], TURNS)
+    main(["prefix-trie", f"{tmp_path}/chats", f"{tmp_path}/trie"])
+    nodes = spark.read.parquet(f"{tmp_path}/trie")
+    assert rows_of(nodes.select("text", "saved_tokens")) == [(None, 2), ("hello there", 2)]
+
+    pages = [(f"http://{host}.example/", host == "spam") for host in ("fine", "listed", "spam") for _ in range(20)]
+    write_rows(tmp_path / "pages", pages, "url string, bad boolean")
+    write_rows(tmp_path / "rules", [("block", "listed.example", "")], RULES)
+    main(f"filter-urls {tmp_path}/pages {tmp_path}/kept --rules {tmp_path}/rules --outcomes {tmp_path}/pages".split())
+    assert rows_of(spark.read.parquet(f"{tmp_path}/kept")) == pages[:20]
