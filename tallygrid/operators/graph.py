@@ -25,6 +25,9 @@ _TAIL_SHARE = 0.25
 # A search may hold as many ways as there were links, or this many if that is more.
 _MIN_ROOM = 100_000
 _HUB_RATIO = 32
+_ROUNDING_MARGIN = 1e-6
+# Shares are kept in single precision, in which none is below two to the minus this.
+_SMALLEST_MAGNITUDE = 150
 # Drained rows are set aside each time that the number of changing flows has fallen by this factor.
 _CALMING_FACTOR = 64
 
@@ -177,7 +180,7 @@ def markov_clusters(
     finished, changing = [], figures["changing"]
     for _ in range(max_iterations):
         has_hubs = (figures["widest"] or 0) > _HUB_RATIO
-        squared = _two_steps(flow, has_hubs).selectExpr(*CELL, "val", "0D AS previous")
+        squared = _two_steps(flow, has_hubs, thinning ** (1 / inflation)).selectExpr(*CELL, "val", "0D AS previous")
         both = squared.union(flow.selectExpr(*CELL, "0D", "val"))
         both = both if has_hubs else both.repartition("row_no")
         sharpened = both.groupBy(*CELL).agg(
@@ -234,21 +237,50 @@ def _first_flow(cells: DataFrame) -> DataFrame:
     return _as_shares(ties.union(loops), has_hubs=True)
 
 
-def _two_steps(flow: DataFrame, has_hubs: bool) -> DataFrame:
-    """The terms of the squared flow, without those that fan out from a hub.
+def _two_steps(flow: DataFrame, has_hubs: bool, faint: float) -> DataFrame:
+    """Terms that add up to the squared flow, but for cells proven to be below ``faint`` times their row's strongest.
 
-    To a row, a hub is an index whose own row is over ``_HUB_RATIO`` times as wide. What passes through it
-    is split so finely that sharpening would wipe it out, so only as much as its strongest way carries is
-    kept, at the hub. A hub therefore costs as many terms as it has links, not their square.
+    To a row, a hub is an index whose own row is over ``_HUB_RATIO`` times as wide. A row does not fan out over all
+    ways of its hubs. It looks up what they add to the cells that can matter, so those cells are exact, and a hub
+    costs about as many terms as it has links, not their square. The ratio changes the work, never the result.
     """
     steps = flow.select(*CELL, "val")
     if not has_hubs:
         return terms(steps, steps)
-    wide = flow.where(f"width > {_HUB_RATIO}").groupBy(F.expr("row_no AS col_no"), F.expr("width AS hub_width"))
-    aimed = lookup_join(flow, materialize(wide.agg(F.max("val").alias("hub_top"))), ["col_no"], "left")
+    wide = flow.where(f"width > {_HUB_RATIO}")
+    hubs = wide.groupBy(F.expr("row_no AS col_no"), F.expr("width AS hub_width")).agg(F.max("val").alias("hub_top"))
+    aimed = materialize(lookup_join(flow, materialize(hubs), ["col_no"], "left"))
     is_hub = F.expr(f"nvl(hub_width > {_HUB_RATIO} * width, FALSE)")
-    resting = aimed.where(is_hub).selectExpr(*CELL, "val * hub_top AS val")
-    return terms(materialize(aimed.where(~is_hub).select(steps.columns)), steps).select(steps.columns).union(resting)
+    direct = materialize(sum_cells(terms(aimed.where(~is_hub), steps)))
+    to_hubs = aimed.where(is_hub).selectExpr("row_no", "col_no AS hub", "val AS to_hub", "hub_top")
+    from_hubs = wide.selectExpr("row_no AS hub", "col_no", "val")
+    ways = spread_join(_cells_that_matter(direct, to_hubs, from_hubs, faint), to_hubs.drop("hub_top"), ["row_no"])
+    through = lookup_join(ways, from_hubs, ["hub", "col_no"], costly=True)
+    return direct.union(through.selectExpr(*CELL, "to_hub * val"))
+
+
+def _cells_that_matter(direct: DataFrame, to_hubs: DataFrame, from_hubs: DataFrame, faint: float) -> DataFrame:
+    """For the rows that lead to hubs, the cells that they reach directly or along a hub's way of at least their floor.
+
+    Any other cell gets less than the floor times all that its row sends to hubs. The floor is set so that this is
+    ``faint`` times a flow that the row is known to reach.
+    """
+    known = to_hubs.selectExpr("row_no", "to_hub", "to_hub * hub_top AS reached")
+    bounds = known.union(direct.selectExpr("row_no", "NULL", "val")).groupBy("row_no")
+    floor = F.expr(f"{literal(faint * (1 - _ROUNDING_MARGIN))} * max(reached) / sum(to_hub) AS floor")
+    floors = materialize(bounds.agg(floor).where("floor IS NOT NULL"))
+
+    # Ways meet by their binary order of magnitude, so that a row never visits those far below its floor.
+    magnitude = f"int(least(-log2({{}}), {_SMALLEST_MAGNITUDE}))".format
+    probing = lookup_join(to_hubs, floors, ["row_no"]).where("hub_top >= floor")
+    magnitudes = f"explode(sequence({magnitude('hub_top')}, {magnitude('floor')})) AS magnitude"
+    strong = spread_join(
+        sized(probing.selectExpr("row_no", "hub", "floor", magnitudes)),
+        from_hubs.selectExpr("*", f"{magnitude('val')} AS magnitude"),
+        ["hub", "magnitude"],
+    )
+    reached = lookup_join(direct, floors, ["row_no"], "left_semi")
+    return materialize(strong.where("val >= floor").select(*CELL).union(reached.select(*CELL)).distinct())
 
 
 def _as_shares(flow: DataFrame, has_hubs: bool) -> DataFrame:

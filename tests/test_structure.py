@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tallygrid.operators import graph, solvers
+from tallygrid.operators.products import sum_cells
 from tallygrid.plans.structure import store_spectrum
 from tallygrid.sources.tables import CELLS
 from tests.support import cells_of, dense_of, frame, random_dense, rows_of
@@ -48,6 +49,47 @@ def test_large_cliques_stay_whole(spark):
     assert rows_of(graph.markov_clusters(cells_of(spark, dense))) == expected
 
 
+def dense_clusters(cells: np.ndarray) -> list[tuple]:
+    """Markov clustering with every term of every square."""
+
+    def shares(flow: np.ndarray) -> np.ndarray:
+        return flow / flow.sum(1, keepdims=True)
+
+    links = np.abs(cells) + np.abs(cells).T
+    ties = shares(links) + shares(links).T
+    flow, before = shares(ties + np.diag(ties.max(1))), 0
+    while np.abs(flow - before).max() > 1e-3:
+        sharp, before = (flow @ flow) ** 2, flow
+        flow = shares(sharp * (sharp >= 0.1 * sharp.max(1, keepdims=True))).astype(np.float32).astype(float)
+    joins = np.eye(len(flow))[flow.argmax(1)]
+    together = np.linalg.matrix_power((joins + joins.T + np.eye(len(flow))) > 0, len(flow))
+    return [(index + 1, members.argmax() + 1, members.sum()) for index, members in enumerate(together)]
+
+
+def graph_with_hubs(seed: int) -> np.ndarray:
+    rng = np.random.default_rng(seed)
+    cells = rng.integers(1, 1000, (200, 200)) * (rng.random((200, 200)) < 0.006)
+    cells[:, 0], cells[:150, 1] = rng.integers(1, 1000, 200), rng.integers(1, 10, 150) ** 4
+    np.fill_diagonal(cells, 0)
+    return cells
+
+
+def test_clusters_around_hubs_equal_those_of_dense_clustering(spark):
+    cells = graph_with_hubs(0)
+    assert rows_of(graph.markov_clusters(cells_of(spark, cells))) == dense_clusters(cells)
+
+
+@pytest.mark.parametrize(("seed", "faint"), [(1, 0.3), (2, 0.01), (3, 0.0)])
+def test_a_square_through_hubs_is_exact_wherever_it_is_not_faint(spark, seed, faint):
+    links = graph_with_hubs(seed) + graph_with_hubs(seed).T + np.eye(200)
+    flow = links / links.sum(1, keepdims=True)
+    rows = [(i + 1, k + 1, flow[i, k], np.count_nonzero(flow[i])) for i, k in zip(*np.nonzero(flow))]
+    terms = graph._two_steps(frame(spark, rows, "row_no long, col_no long, val double, width long"), True, faint)
+    found, square = dense_of(sum_cells(terms), flow.shape), flow @ flow
+    assert found[found > 0] == pytest.approx(square[found > 0])
+    assert (square <= faint * square.max(1, keepdims=True))[found == 0].all()
+
+
 def test_a_hub_costs_no_square_of_its_links(spark):
     star = spark.range(2, 100_001).selectExpr("id AS row_no", "1L AS col_no", "1L AS val")
     assert rows_of(graph.markov_clusters(star).drop("idx").distinct()) == [(1, 100_000)]
