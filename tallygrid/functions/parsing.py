@@ -20,6 +20,11 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # In valid JSON: everything up to the next number outside a string, and that number.
 _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([0-9-][0-9.eE+-]*+)'
 _NUMBER_OR_NESTED_MEMBER = r'"\s*+:\s*+[-0-9\[{]'
+# In valid JSON: a member's name with its colon, or else the closing quote of a string value.
+_NAME_OR_STRING = r'("(?:[^"\\]++|\\.)*+"\s*+:)|"(?:[^"\\]++|\\.)*+(")'
+
+# An integer has at most 64 bits, any other number is a number, and an array or an object is nested.
+JSON_KINDS = ("string", "integer", "number", "boolean", "nested", "null")
 
 
 def cell_pattern(bare_quotes: bool) -> str:
@@ -61,6 +66,46 @@ def json_object(text: Column) -> Column:
     return let(let(_members(text), exact), _last_per_name)
 
 
+def json_kinds(text: Column) -> Column:
+    """Like :func:`json_object`, with the one of ``JSON_KINDS`` that each member is in place of its value."""
+
+    def kind(_: Column, value: Column) -> Column:
+        return (
+            F.when(value.isNull(), "null")
+            .when(value == "", "string")
+            .when(value.isin("true", "false"), "boolean")
+            .when(F.left(value, F.lit(1)).isin("[", "{"), "nested")
+            .when(value.try_cast("bigint").isNotNull(), "integer")
+            .otherwise("number")
+        )
+
+    # The parser gives 7 and "7" alike, so every string is emptied first.
+    emptied = F.from_json(F.regexp_replace(text, _NAME_OR_STRING, "$1$2$2"), "map<string,string>")
+    return F.when(is_json_object(text), F.transform_values(let(emptied, _last_per_name), kind))
+
+
+def json_members(text: Column) -> Column:
+    """Like :func:`json_object`, but strings are JSON text too, so that :func:`json_text` gives an equal object."""
+
+    def encoded(_: Column, value: Column, kind: Column) -> Column:
+        return F.when(kind == "string", json_string(value)).otherwise(value)
+
+    return F.map_zip_with(json_object(text), json_kinds(text), encoded)
+
+
+def json_text(members: Column) -> Column:
+    """The JSON object that has these :func:`json_members`."""
+
+    def written(entry: Column) -> Column:
+        return F.concat(json_string(entry["key"]), F.lit(":"), F.coalesce(entry["value"], F.lit("null")))
+
+    return F.concat(F.lit("{"), F.array_join(F.transform(F.map_entries(members), written), ","), F.lit("}"))
+
+
+def json_string(text: Column) -> Column:
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+
+
 def _members(text: Column) -> Column:
     """The members as Spark parses them, in their order and with repeated names.
 

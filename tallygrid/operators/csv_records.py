@@ -10,12 +10,10 @@ from pyspark.sql import functions as F
 from tallygrid.functions.parsing import is_well_quoted, raw_cells, unquoted
 from tallygrid.functions.sql import literal
 from tallygrid.functions.text import lower_case
-from tallygrid.operators.documents import OTHER_FIELDS
+from tallygrid.operators.documents import MAX_COLUMNS, OTHER_FIELDS
 from tallygrid.operators.ordering import latest_per_key
-from tallygrid.operators.skew import lookup_join, sized, use_all_cores
+from tallygrid.operators.skew import lookup_join, sized
 
-# Fields beyond this many share the map column OTHER_FIELDS.
-MAX_COLUMNS = 200
 REJECTIONS = ("malformed", "too_long", "no_id")
 IS_REJECTED = "verdict NOT IN ('header', 'accepted')"
 
@@ -75,7 +73,7 @@ def parse_records(
         values[OTHER_FIELDS] = _other_fields(F.col("others"), F.col("cells"))
 
     layouts = headers.selectExpr("file_id", "header_no", "array_size(names) AS width", *layout)
-    placed = lookup_join(use_all_cores(records, "file_id", "record_no"), layouts, ["file_id"])
+    placed = lookup_join(records, layouts, ["file_id"])
     # Filters are not pushed through a generator, so each record is split once however it is used.
     split = placed.select("*", F.explode(F.array(raw_cells("csv_text", bare_quotes))).alias("cells"))
     labelled = split.withColumns(

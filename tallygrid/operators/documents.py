@@ -14,19 +14,43 @@ from pyspark.sql import functions as F
 from tallygrid.functions.parsing import json_object
 from tallygrid.functions.sql import literal, quoted
 from tallygrid.operators.ordering import latest_per_key, with_preceding
-from tallygrid.operators.skew import lookup_join, sized, use_all_cores
+from tallygrid.operators.skew import lookup_join, use_all_cores
 from tallygrid.session import materialize
 
-# A collection with very many different fields keeps the rarer ones in a map column of this name.
+# A collection with more different fields than this keeps the rarer ones in a map column of that name.
+MAX_COLUMNS = 200
 OTHER_FIELDS = "_other_fields"
+# A key column of this name holds the store's own id for a document and is none of its fields.
+STORE_ID = "_id"
 
 _IS_APPLIED = "outcome IN ('created', 'replaced', 'updated')"
 
 
-def as_map(columns: Sequence[str]) -> Column:
-    """The fields in these columns of a document, those inside ``OTHER_FIELDS`` included, as one map of strings."""
-    own = ", ".join(f"{literal(name)}, string({quoted(name)})" for name in columns if name != OTHER_FIELDS)
-    return F.expr(f"map_concat(map({own}), nvl({OTHER_FIELDS}, map()))" if OTHER_FIELDS in columns else f"map({own})")
+def field_value(columns: Sequence[str], field: str) -> str:
+    """SQL for one field of documents with these columns, whether it has its own or lies in ``OTHER_FIELDS``."""
+    if field in columns and field != OTHER_FIELDS:
+        return quoted(field)
+    if OTHER_FIELDS not in columns:
+        raise ValueError(f"unknown fields {[field]}; the documents have {list(columns)}")
+    return f"{OTHER_FIELDS}[{literal(field)}]"
+
+
+def as_map(columns: Sequence[str], fields: Sequence[str] | None = None) -> Column:
+    """Some fields of documents with these columns, by default all, as one map of strings.
+
+    Among ``fields``, the name ``OTHER_FIELDS`` stands for all that have no column.
+    """
+    fields = columns if fields is None else fields
+    named = [name for name in fields if name != OTHER_FIELDS and (name in columns or OTHER_FIELDS not in fields)]
+    own = ", ".join(f"{literal(name)}, string({field_value(columns, name)})" for name in named)
+    if OTHER_FIELDS not in fields:
+        return F.expr(f"map({own})")
+    return F.expr(f"map_concat(map({own}), nvl({OTHER_FIELDS}, map()))" if own else f"nvl({OTHER_FIELDS}, map())")
+
+
+def overlaid(members: Column, changes: Column) -> Column:
+    """Two maps as one, in which ``changes`` win. Either may be null."""
+    return F.coalesce(F.map_zip_with(members, changes, lambda _, old, new: F.coalesce(new, old)), members, changes)
 
 
 def parse_writes(writes: DataFrame, key: str) -> DataFrame:
@@ -49,7 +73,7 @@ def latest_bodies(parsed: DataFrame, key: str) -> DataFrame:
 
 
 def net_writes(parsed: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
-    """Fold the writes to each key into their net effect: ``fields``, ``is_whole`` and ``last_seq``.
+    """Fold the writes to each key into their net effect on chosen ``fields``, with ``is_whole`` and ``last_seq``.
 
     An ``index`` sets every field, to null if need be, so a field simply takes its value from the
     last write that sets it. That is an ordinary aggregate: it needs no sort per key, shrinks a hot
@@ -66,22 +90,6 @@ def net_writes(parsed: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
     )
 
 
-def apply_writes(documents: DataFrame, parsed: DataFrame, key: str) -> DataFrame:
-    """The documents after the writes. An update to a document that does not exist by then is lost."""
-    fields = [name for name in documents.columns if name not in (key, OTHER_FIELDS)]
-    unchanged = [quoted(name) for name in documents.columns if name not in fields]
-    # At a known size, a small batch is broadcast and the stored documents are not shuffled.
-    net = materialize(net_writes(parsed, key, fields))
-    patched = (
-        documents.alias("stored")
-        .join(net.alias("net"), [key], "left")
-        .where("net.is_whole IS NOT TRUE")
-        .selectExpr(*unchanged, *(f"nvl(net.{name}, stored.{name}) AS {name}" for name in map(quoted, fields)))
-    )
-    whole = net.where("is_whole").drop("is_whole", "last_seq")
-    return patched.unionByName(whole, allowMissingColumns=True).select(*map(quoted, documents.columns))
-
-
 def outcomes(documents: DataFrame, parsed: DataFrame, key: str) -> DataFrame:
     """``(key, seq, op, reason, was_stored, outcome)`` per distinct write.
 
@@ -100,12 +108,6 @@ def outcomes(documents: DataFrame, parsed: DataFrame, key: str) -> DataFrame:
     return materialize(answered.drop("created"))
 
 
-def unapplied_writes(documents: DataFrame, writes: DataFrame, key: str) -> DataFrame:
-    """The skipped writes and the updates to unknown documents, each with its ``reason``."""
-    lost = outcomes(documents, parse_writes(writes, key), key).where(f"NOT {_IS_APPLIED}")
-    return lookup_join(writes, sized(lost.selectExpr("seq", "nvl(reason, 'unknown_document') AS reason")), ["seq"])
-
-
 def versioned_outcomes(documents: DataFrame, parsed: DataFrame, key: str) -> DataFrame:
     """``(seq, key, outcome, doc_version)`` per distinct write. Stored documents start at version 1."""
     name = quoted(key)

@@ -12,8 +12,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallygrid.functions.parsing import json_object
 from tallygrid.functions.sql import literal, quoted
-from tallygrid.operators.documents import parse_writes
+from tallygrid.operators import bodies
+from tallygrid.operators.documents import as_map, parse_writes
 from tallygrid.operators.matrix import CELL, drop_zeros
 from tallygrid.operators.products import sum_cells, terms
 from tallygrid.operators.profiling import VALUE_COUNTS, field_values, profile
@@ -94,10 +96,19 @@ class LiveProfile(LiveSums):
     def start_from(self, documents: Collection) -> LiveProfile:
         """Count the documents that exist before the first write, unless that has been done."""
         if not self.target.exists():
-            self._documents.replace(documents.read(self._documents.schema))
+            self._documents.replace(self._first_documents(documents))
             self._result.replace(profile(self._documents.changes(), self.fields, min_count=1))
         return self
 
+    def _first_documents(self, documents: Collection) -> DataFrame:
+        """The key and the chosen fields of any stored documents. A field that none has yet is null."""
+        stored = documents.read(None if documents.exists() else self._documents.schema)
+        is_json = bodies.holds_bodies(stored.schema)
+        members = json_object(F.col("body")) if is_json else as_map(stored.columns)
+        keyed = stored.select(F.col(bodies.KEY if is_json else quoted(self.key)).alias("id"), members.alias("members"))
+        values = (F.col("members")[name].alias(name) for name in self.fields)
+        return keyed.select(F.col("id").cast("string").alias(self.key), *values, F.expr("bigint(NULL) AS _seq"))
+
     def apply(self, writes: DataFrame, batch: int | None = None, report: Collection | None = None) -> DataFrame:
         """Take in the whole-document writes of a batch; return by how much each count changed.
 

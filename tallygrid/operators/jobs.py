@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.functions.numbers import percent, seconds_between
 from tallygrid.operators.ordering import with_preceding
+from tallygrid.operators.patches import last_set
 from tallygrid.operators.skew import lookup_join, sized
 from tallygrid.sources.result_sets import RESULT_NUMBER, RESULT_PREFIX, RESULT_TYPE
 
@@ -25,8 +26,7 @@ _IS_RUNNING = "nvl(task_state, 'PENDING') IN ('PENDING', 'PROGRESS')"
 
 def net_patches(patches: DataFrame) -> DataFrame:
     """Per job, the last value set for each field and the highest ``seq``. It runs on a stream too."""
-    last_set = [F.expr(f"max_by({name}, nvl2({name}, seq, NULL)) AS {name}") for name in PATCHED_FIELDS]
-    return patches.groupBy("job_id").agg(*last_set, F.expr("max(seq) AS last_seq"))
+    return patches.groupBy("job_id").agg(*map(last_set, PATCHED_FIELDS), F.expr("max(seq) AS last_seq"))
 
 
 def _overlay(records: DataFrame, net: DataFrame, how: str) -> DataFrame:

@@ -2,12 +2,14 @@
 
 Values compare exactly. Null means that a document lacks the field; the empty string is a value.
 All fields are profiled in one scan, and values are counted before they are shuffled, so a value
-that most documents share costs no more than a rare one.
+that most documents share costs no more than a rare one. The entries of the map column ``OTHER_FIELDS``
+are fields like any other, so no result depends on which fields have columns.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations, permutations
 
 from pyspark.sql import DataFrame
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from tallygrid.functions.numbers import uniform_draw
 from tallygrid.functions.sql import constant_rows, literal, quoted
 from tallygrid.functions.text import lower_case, tidy_spaces
-from tallygrid.operators.documents import OTHER_FIELDS, as_map
+from tallygrid.operators.documents import OTHER_FIELDS, as_map, count_rows, field_value
 from tallygrid.operators.ordering import first_per_key, first_rows
 from tallygrid.operators.skew import by_task_group, lookup_join, sized, use_all_cores
 from tallygrid.session import materialize
@@ -31,16 +33,17 @@ _SKETCH_BITS = 15
 def field_values(documents: DataFrame, fields: Sequence[str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """One ``(*keep, field, val)`` row per document and field, with ``val`` as text and null where absent."""
     fields = [name for name in documents.columns if name not in keep] if fields is None else list(fields)
-    unknown = [name for name in fields if name not in documents.columns]
-    if unknown:
-        raise ValueError(f"unknown fields {unknown}; the documents have {documents.columns}")
-    if OTHER_FIELDS in fields:
-        return documents.select(*map(quoted, keep), F.explode(as_map(fields)).alias("field", "val"))
+    if not set(fields) <= set(_own_columns(documents)):
+        return documents.select(*map(quoted, keep), F.explode(as_map(documents.columns, fields)).alias("field", "val"))
     types = dict(documents.dtypes)
     as_text = [quoted(name) if types[name] == "string" else F.col(quoted(name)).cast("string") for name in fields]
     return documents.unpivot([quoted(name) for name in keep], as_text, "field", "val")
 
 
+def _own_columns(documents: DataFrame) -> list[str]:
+    return [name for name in documents.columns if name != OTHER_FIELDS]
+
+
 def member_values(documents: DataFrame, body: str = "body") -> DataFrame:
     """One ``(field, val)`` row per member of schemaless documents held as maps."""
     return documents.selectExpr(f"explode({quoted(body)}) AS (field, val)")
@@ -53,8 +56,6 @@ def count_values(values: DataFrame, min_count: int = 1) -> DataFrame:
 
 def value_counts(documents: DataFrame, field: str) -> DataFrame:
     """``(field, val, count)`` for every value of one field, single occurrences included."""
-    if field not in documents.columns and OTHER_FIELDS in documents.columns:
-        documents = documents.select(F.col(OTHER_FIELDS)[field].alias(field))
     return count_values(field_values(documents, [field]))
 
 
@@ -68,22 +69,17 @@ def top_values(counts: DataFrame, count: int = 10) -> DataFrame:
     return first_rows(counts, [F.desc("count"), "field", "val"], count)
 
 
-def _present_counts(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """One row holding a map from each field to the number of documents that have it."""
-    entries = ", ".join(f"{literal(name)}, count({quoted(name)})" for name in fields)
-    return documents.agg(F.expr(f"map({entries})"))
-
-
 def top_values_by_field(documents: DataFrame, count: int = 10) -> DataFrame:
     """The commonest repeated values of each field, with their share of the documents that have the field."""
     best = first_per_key(profile(documents), ["field"], [F.desc("count"), "val"], count)
-    with_totals = best.withColumn("present", _present_counts(documents, documents.columns).scalar())
-    return with_totals.selectExpr("field", "position", "val", "count", "count / present[field] AS share")
+    present = sized(field_values(documents).groupBy("field").agg(F.expr("count(val) AS present")))
+    with_totals = lookup_join(best, present, ["field"], costly=True)
+    return with_totals.selectExpr("field", "position", "val", "count", "count / present AS share")
 
 
 def _with_every_field(rows: DataFrame, documents: DataFrame) -> DataFrame:
-    """Add an all-null row per field, so that a summary lists every field of an empty collection too."""
-    blanks = constant_rows(rows.sparkSession, ({"field": name} for name in documents.columns), "field string")
+    """Add an all-null row per column, so that a summary lists every field of an empty collection too."""
+    blanks = constant_rows(rows.sparkSession, ({"field": name} for name in _own_columns(documents)), "field string")
     return rows.unionByName(blanks, allowMissingColumns=True)
 
 
@@ -94,13 +90,15 @@ def summarize_fields(documents: DataFrame) -> DataFrame:
         _with_every_field(counts, documents)
         .groupBy("field")
         .agg(
-            F.expr("nvl(sum(IF(val IS NULL, count, 0)), 0) AS absent_docs"),
+            F.expr("sum(nvl2(val, count, 0)) AS present_docs"),
             F.expr("sum(IF(val = '', count, 0)) AS empty_docs"),
             F.expr("count(val) AS distinct_values"),
             F.expr("count_if(val IS NOT NULL AND count = 1) AS single_values"),
             F.expr("bigint(max(length(val))) AS max_length"),
         )
     )
+    absent = (count_rows(documents).scalar() - F.col("present_docs")).alias("absent_docs")
+    summary = summary.select("field", absent, "empty_docs", "distinct_values", "single_values", "max_length")
     return summary.selectExpr("*", "absent_docs = 0 AND empty_docs = 0 AND single_values = distinct_values AS is_key")
 
 
@@ -123,28 +121,27 @@ def summarize_numbers(documents: DataFrame) -> DataFrame:
 
 def profile_segments(documents: DataFrame, segment: str) -> DataFrame:
     """Repeated values per segment, with their ``share`` in it and its ``lift`` over their overall share."""
-    fields = [name for name in documents.columns if name != segment]
-    used = documents.where(f"{quoted(segment)} IS NOT NULL").withColumnRenamed(segment, "_segment")
-    counts = materialize(count_values(field_values(used, fields, keep=["_segment"])))
+    used = documents.selectExpr("*", f"{field_value(documents.columns, segment)} AS _segment")
+    values = field_values(used.where("_segment IS NOT NULL"), keep=["_segment"]).where(F.col("field") != segment)
+    counts = materialize(count_values(values))
     in_segment = sized(counts.groupBy("_segment", "field").agg(F.expr("sum(count) AS in_segment")))
     overall = counts.groupBy("field", "val").agg(F.expr("sum(count) AS overall")).where("overall > 1")
     repeated = lookup_join(counts.where("count > 1"), in_segment, ["_segment", "field"])
-    joined = lookup_join(repeated, overall, ["field", "val"]).withColumn(
-        "present", _present_counts(used, fields).scalar()
-    )
+    present = in_segment.groupBy("field").agg(F.expr("sum(in_segment) AS present"))
+    joined = lookup_join(lookup_join(repeated, overall, ["field", "val"]), present, ["field"], costly=True)
     return joined.selectExpr(
         f"_segment AS {quoted(segment)}",
         "field",
         "val",
         "count",
         "count / in_segment AS share",
-        "(count / in_segment) / (overall / present[field]) AS lift",
+        "(count / in_segment) / (overall / present) AS lift",
     )
 
 
-def _short_code(field: str) -> str:
+def _short_code(value: str) -> str:
     """SQL for a value's bytes or, beyond 32 of them, for its SHA-256 with one byte more than any short value has."""
-    text = f"string({quoted(field)})"
+    text = f"string({value})"
     return f"IF(octet_length({text}) > 32, concat(X'00', unhex(sha2({text}, 256))), binary({text}))"
 
 
@@ -155,7 +152,8 @@ def dependencies(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
     every pair of its field, so a long one is first replaced by a short code.
     """
     numbers = range(len(fields))
-    values = use_all_cores(documents.selectExpr(*(f"{_short_code(name)} AS _{n}" for n, name in enumerate(fields))))
+    codes = (f"{_short_code(field_value(documents.columns, name))} AS _{n}" for n, name in enumerate(fields))
+    values = use_all_cores(documents.selectExpr(*codes))
     pairs = ", ".join(f"({a} AS a, {b} AS b, _{a} AS a_val, _{b} AS b_val)" for a, b in combinations(numbers, 2))
     together = (
         values.selectExpr(f"inline(array({pairs}))")
@@ -214,6 +212,17 @@ def member_usage(writes: DataFrame, known: Sequence[str]) -> DataFrame:
 
 def estimate_cardinalities(documents: DataFrame) -> DataFrame:
     """Per field, the documents that have it and a HyperLogLog estimate of its different values."""
+    estimates = [_column_cardinalities(documents.drop(OTHER_FIELDS))] if _own_columns(documents) else []
+    if OTHER_FIELDS in documents.columns:
+        sketches = by_task_group(member_values(documents, OTHER_FIELDS).where("val IS NOT NULL"), "field").agg(
+            F.expr("count(*) AS docs"), F.expr(f"hll_sketch_agg(xxhash64(val), {_SKETCH_BITS}) AS sketch")
+        )
+        merged = F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS distinct_estimate")
+        estimates.append(sketches.groupBy("field").agg(F.expr("sum(docs) AS present"), merged))
+    return reduce(DataFrame.union, estimates)
+
+
+def _column_cardinalities(documents: DataFrame) -> DataFrame:
     # The sketch skips empty strings, so it is fed hashes.
     hashes = documents.selectExpr(
         *(f"nvl2({name}, xxhash64({name}), NULL) AS _{n}" for n, name in enumerate(map(quoted, documents.columns)))
@@ -234,5 +243,5 @@ def estimate_cardinalities(documents: DataFrame) -> DataFrame:
 
 def profile_sample(documents: DataFrame, key: str, one_in: int = 10, seed: int = 42) -> DataFrame:
     """The profile of a random sample, scaled up. A document's key and the seed decide whether it is chosen."""
-    chosen = documents.where(uniform_draw(seed, quoted(key)) < 1 / one_in)
+    chosen = documents.where(uniform_draw(seed, field_value(documents.columns, key)) < 1 / one_in)
     return profile(chosen).selectExpr("field", "val", "count AS sample_count", f"count * {one_in} AS count_estimate")

@@ -77,9 +77,9 @@ def use_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys) if tasks > 1 else rows
 
 
-def by_task_group(rows: DataFrame) -> GroupedData:
+def by_task_group(rows: DataFrame, *keys: str) -> GroupedData:
     """Group rows by a few sets of tasks, so that one sketch per task is merged in two steps instead of in one place."""
-    return rows.withColumn("_tasks", F.spark_partition_id() % _TASK_GROUPS).groupBy("_tasks")
+    return rows.withColumn("_tasks", F.spark_partition_id() % _TASK_GROUPS).groupBy("_tasks", *keys)
 
 
 @dataclass(frozen=True)
@@ -169,16 +169,16 @@ def pair_tiling(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Tiling:
 
 
 def measure_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], **figures: tuple[str, str]
+    left: DataFrame, right: DataFrame, on: Sequence[str] | None, **figures: tuple[str, str]
 ) -> tuple[Tiling | None, dict[str, Any]]:
     """In one pass over two tables with equal columns, some figures and, if their join needs it, its tiling.
 
     A figure is ``name=(function, value)`` with ``sum``, ``min`` or ``max`` as the function. It runs over the
-    rows of both tables, which ``is_left`` tells apart.
+    rows of both tables, which ``is_left`` tells apart. Without ``on``, only the figures are wanted.
     """
     sides = _both_sides(left, right)
     measures = [F.expr(f"{function}({value}) AS {name}") for name, (function, value) in figures.items()]
-    if fits_broadcast(left) or fits_broadcast(right):
+    if not on or fits_broadcast(left) or fits_broadcast(right):
         return None, sides.agg(*measures).first().asDict()
     over_keys = {name: f"{function}({name})" for name, (function, _) in figures.items()}
     loads, totals = observed(_pair_loads(sides, on, *measures), over_keys)

@@ -1,74 +1,181 @@
-"""Jobs that bring a stored collection up to date from a write log, and keyed reads."""
+"""Jobs that write to, patch and fetch from keyed collections, at the cost of the shards that they touch.
+
+Each job rewrites the shards in which a document changes and publishes them all at once. A stopped job therefore
+leaves the earlier documents readable, and it can be run again.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygrid.functions.sql import quoted
+from tallygrid.functions.sql import constant_rows, quoted
 from tallygrid.operators import documents as docs
+from tallygrid.operators import merging, patches
+from tallygrid.operators.bodies import holds_bodies
+from tallygrid.operators.ordering import with_position
 from tallygrid.operators.skew import lookup_join
-from tallygrid.session import materialize, together
-from tallygrid.sources.collection import Collection, Part, Store
+from tallygrid.session import materialize, materialize_with, together
+from tallygrid.sources.collection import Collection, Folding, Part, Store
+from tallygrid.sources.keyed import KeyedCollection
+from tallygrid.sources.merged_table import MergedTable, has_batch, limit_parts
 from tallygrid.sources.tables import PASSENGER_KEY, SCHEMAS, read_table, table_collection
 
+Key = str | Sequence[str] | None
+
+_FETCHED = "batch_no int, doc_id string, found boolean, fields array<string>, vals array<string>"
+
+
+def store_documents(documents: DataFrame, target: Collection, key: str, shards: int) -> None:
+    """Replace ``target`` by documents whose store id is the field ``key``. Later writes may set that field too."""
+    keyed = documents.select(F.col(quoted(key)).cast("string").alias(docs.STORE_ID), "*")
+    target.replace(keyed, shards, [docs.STORE_ID])
 
-def upsert(target: Collection, writes: DataFrame, key: str) -> DataFrame:
-    """Merge the whole-document writes of a batch into ``target`` and return the documents as stored.
 
-    The skipped writes replace the target's quarantine, so merging a batch again changes nothing.
+def write(target: Collection, writes: DataFrame, key: Key = None, batch: int | None = None) -> None:
+    """Apply a batch of ``index`` and ``update`` writes in ``seq`` order, keeping every member as a field.
+
+    ``key`` defaults to the one that the collection was stored with. Skipped writes and updates to unknown
+    documents are quarantined. Batches that are numbered upward add to the quarantine and are applied once
+    however often they are run; one without a number replaces the quarantine.
     """
-    parsed = docs.parse_writes(writes.where("op = 'index'"), key)
-    merged, _ = together(
-        target.spark,
-        lambda: target.stage(docs.apply_writes(target.read(), parsed, key)),
-        lambda: target.quarantine.replace(docs.skipped_writes(parsed)),
-    )
-    target.commit(merged, **target.notes)
+    if batch is None or not has_batch(target, batch):
+        keyed = KeyedCollection(target, key)
+        prepared = merging.prepare_writes(writes, keyed.id, keyed.schema, keyed.key)
+        _, shards, merged, rejected = _staged_merge(keyed, prepared)
+        _publish(keyed, shards, merged, rejected, {} if batch is None else {"batch": batch})
+
+
+def upsert(target: Collection, writes: DataFrame, key: Key = None) -> DataFrame:
+    """Merge the whole-document writes of a batch into ``target`` and return the documents as stored."""
+    write(target, writes.where("op = 'index'"), key)
     return target.read()
 
 
-def replay(target: Collection, writes: DataFrame, key: str) -> DataFrame:
+def replay(target: Collection, writes: DataFrame, key: Key = None) -> DataFrame:
     """Apply the writes of a log that ``target`` has not seen and return the documents as stored.
 
-    A write that comes late is applied unless a later write to its document already was; then it is
-    quarantined as ``late``. The last ``seq`` and the list of seen writes are committed with the documents,
-    so a restart goes on from there without applying or quarantining a write twice.
+    However the log is cut into batches, and whichever writes come late or twice, the documents end up as if all
+    had come in ``seq`` order. For that a journal keeps each write's ``seq`` and each update's members, and a batch
+    is judged together with the earlier writes to its own keys. The journal only grows by the batch. An update
+    that was quarantined for want of its document takes effect if the document's creation arrives after all.
     """
-    notes, journal, quarantine = target.notes, target.sibling("seen"), target.quarantine
-    entries = writes.select("seq", quoted(key))
-    seen = journal.read_parts(notes.get("seen", []), entries.schema.toDDL())
-    in_order, late = _unseen(writes, seen, key) if "seen" in notes else (writes, writes.limit(0))
-    last_seq = in_order.union(late).selectExpr("max(seq)").first()[0]
-    if last_seq is None:
-        return target.read()
-    stored = target.read()
-
-    def set_aside() -> Part:
-        unapplied = docs.unapplied_writes(stored, in_order, key)
-        return quarantine.stage(unapplied.unionByName(late.selectExpr("*", "'late' AS reason")))
-
-    merged, rejected, all_seen = together(
+    keyed, notes = KeyedCollection(target, key), target.notes
+    mark = {"replays": notes.get("replays", 0) + 1}
+    prepared = merging.prepare_writes(writes, keyed.id, keyed.schema, keyed.key).withColumn("is_new", F.lit(True))
+    entries = _journal_entries(prepared, mark["replays"]).schema.toNullable().toDDL()
+    journal = MergedTable.of_latest(target.sibling("journal"), entries, ["id", "seq"], "replay").bucketed_by("id")
+    if "replays" in notes:
+        earlier = journal.changes(within=writes.select(keyed.id).distinct()).where(f"replay <= {notes['replays']}")
+        prepared = _with_history(prepared, materialize(earlier))
+
+    judged, shards, merged, rejected = _staged_merge(keyed, prepared)
+    seen = journal.stage(_journal_entries(judged.where("is_new"), mark["replays"]), last_seq="max(seq)")
+    if seen.figures["last_seq"] is not None:
+        _append_attempt(journal.collection, seen, mark, journal.folding)
+        last_seq = max(seen.figures["last_seq"], notes.get("last_seq", seen.figures["last_seq"]))
+        _publish(keyed, shards, merged, rejected, mark, last_seq=last_seq)
+        limit_parts(journal.collection)
+    return target.read()
+
+
+def _journal_entries(judged: DataFrame, replay: int) -> DataFrame:
+    """The body of an ``index`` is left out: as long as it is the last one, the stored document stands for it."""
+    return judged.selectExpr(
+        "id",
+        "seq",
+        "op",
+        "IF(op = 'update', body, NULL) AS body",
+        "nullif(reason, 'unknown_document') AS reason",
+        "created",
+        f"{replay}L AS replay",
+    )
+
+
+def _with_history(prepared: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The writes that are not among the ``earlier`` ones, and the earlier ones to the same keys."""
+    unseen = materialize(prepared.join(earlier, "seq", "left_anti"))
+    history = lookup_join(earlier, unseen.select("id").distinct(), ["id"], "left_semi")
+    return unseen.unionByName(history.select("id", "seq", "op", "body", "reason", "created"), allowMissingColumns=True)
+
+
+def _staged_merge(keyed: KeyedCollection, prepared: DataFrame) -> tuple[DataFrame, list[int], Part, Part]:
+    """The judged writes, the shards that they change, those shards' new content and the rejected writes."""
+    prepared, named = materialize_with(prepared, shards=keyed.shards_figure("reason IS NULL"))
+    histories, changed = materialize_with(
+        merging.key_histories(prepared, keyed.read(named["shards"]).select(keyed.id)),
+        shards=keyed.shards_figure("was_stored OR first_index IS NOT NULL"),
+    )
+    judged, shards = merging.judge_writes(prepared, histories), changed["shards"]
+    refused = judged.where("reason IS NOT NULL AND write IS NOT NULL").select("write.*", "reason")
+    merged, rejected = together(
+        prepared.sparkSession,
+        lambda: keyed.stage(merging.merge_writes(keyed.read(shards), judged, keyed.id, keyed.key)),
+        lambda: keyed.collection.quarantine.stage(refused),
+    )
+    return judged, shards, merged, rejected
+
+
+def patch(
+    target: Collection,
+    changes: DataFrame,
+    key: Key = None,
+    fields: Sequence[str] | None = None,
+    order: str = "seq",
+    batch: int | None = None,
+) -> None:
+    """Set each of ``fields`` in the stored records to its last non-null value in ``changes``, by ``order``.
+
+    ``fields`` default to all other columns, and a field that the records lack is added. Patches without a record
+    create nothing and are quarantined. ``key`` and ``batch`` work as in :func:`write`.
+    """
+    if batch is not None and has_batch(target, batch):
+        return
+    keyed = KeyedCollection(target, key)
+    fields = fields or [name for name in changes.columns if name not in (*keyed.key, order)]
+    if set(fields) & set(keyed.key):
+        raise ValueError(f"a patch cannot change the key {keyed.key}")
+    if holds_bodies(keyed.schema):
+        body = F.to_json(F.struct(*map(quoted, fields))).alias("body_json")
+        update = (F.col(quoted(order)).alias("seq"), F.lit("update").alias("op"), body)
+        return write(target, changes.select(*keyed.key, *update), key, batch)
+
+    net, named = materialize_with(patches.net_patches(changes, keyed.id, fields, order), shards=keyed.shards_figure())
+    present = keyed.read(named["shards"]).select(keyed.id).join(net, "id", "left_semi")
+    known, changed = materialize_with(present, shards=keyed.shards_figure())
+    arrived = changes.select(keyed.id, F.col(quoted(order)).alias("order"), F.struct("*").alias("patch"))
+    merged, rejected = together(
         target.spark,
-        lambda: target.stage(docs.apply_writes(stored, docs.parse_writes(in_order, key), key)),
-        set_aside,
-        lambda: journal.stage(seen.union(entries).distinct()),
+        lambda: keyed.stage(patches.overlay(keyed.read(changed["shards"]), net, keyed.id)),
+        lambda: target.quarantine.stage(lookup_join(arrived, known, ["id"], "left_anti").select("patch.*")),
     )
-    # What a stopped replay quarantined is replaced, since its writes still count as unseen.
-    number = notes.get("replays", 0) + 1
-    quarantine.commit(rejected, keep=-1 if quarantine.notes.get("replays") == number else None, replays=number)
-    last_seq = max(last_seq, notes.get("last_seq", last_seq))
-    target.commit(merged, replays=number, last_seq=last_seq, seen=[all_seen.location])
-    journal.commit(all_seen)
-    return target.read()
+    _publish(keyed, changed["shards"], merged, rejected, {} if batch is None else {"batch": batch})
 
 
-def _unseen(writes: DataFrame, seen: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The writes that are not among ``seen``: those that can still be applied in order, and those that cannot."""
-    reached = seen.groupBy(quoted(key)).agg(F.max("seq").alias("_reached"))
-    unseen = materialize(lookup_join(writes.join(seen, "seq", "left_anti"), reached, [key], "left", costly=True))
-    is_late = F.expr("nvl(seq < _reached, FALSE)")
-    return unseen.where(~is_late).drop("_reached"), unseen.where(is_late).drop("_reached")
+def _publish(
+    keyed: KeyedCollection, shards: Sequence[int], merged: Part, rejected: Part, mark: dict[str, int], **notes: Any
+) -> None:
+    _append_attempt(keyed.collection.quarantine, rejected, mark)
+    keyed.replace(shards, merged, **mark, **notes)
+
+
+def _append_attempt(log: Collection, part: Part, mark: dict[str, int], folding: Folding | None = None) -> None:
+    """Append a batch's rows in place of those that a stopped attempt at it left. Without a mark, replace all rows."""
+    is_retry = log.notes.get("attempt") == mark
+    log.commit(part, 0 if not mark else -1 if is_retry else None, folding, attempt=mark)
+
+
+def fetch_fields(source: Collection, keys: DataFrame, key: Key = None) -> DataFrame:
+    """``(doc_id, found, fields, vals)`` per key: the names of the document's fields in order, and their values."""
+    keyed = KeyedCollection(source, key)
+    fetched = keyed.fetch(keys).select(F.struct("doc_id", "found").alias("_answer"), "doc.*")
+    entries = F.sort_array(F.map_entries(F.map_filter(keyed.fields(), lambda _, value: value.isNotNull())))
+    listed = fetched.select("_answer.*", F.when(F.col("_answer.found"), entries).alias("entries"))
+    return listed.selectExpr("doc_id", "found", "entries.key AS fields", "entries.value AS vals")
 
 
 def _stored_passengers(spark: SparkSession, data_dir: str) -> Collection:
@@ -78,12 +185,33 @@ def _stored_passengers(spark: SparkSession, data_dir: str) -> Collection:
 
 def upsert_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The passengers after the latest whole-document write per id has replaced or added its document."""
-    return upsert(_stored_passengers(spark, data_dir), read_table(spark, data_dir, "passenger_writes"), PASSENGER_KEY)
+    writes = read_table(spark, data_dir, "passenger_writes")
+    return upsert(_stored_passengers(spark, data_dir), writes, PASSENGER_KEY).drop(docs.OTHER_FIELDS)
 
 
 def replay_passenger_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The passengers after the whole log of whole-document writes and partial updates."""
-    return replay(_stored_passengers(spark, data_dir), read_table(spark, data_dir, "passenger_writes"), PASSENGER_KEY)
+    writes = read_table(spark, data_dir, "passenger_writes")
+    return replay(_stored_passengers(spark, data_dir), writes, PASSENGER_KEY).drop(docs.OTHER_FIELDS)
+
+
+def write_and_fetch_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that each batch of writes names, as fetched from a sharded collection right after that batch.
+
+    The first batch has nine writes, and each further one ten times as many as the one before.
+    """
+    target = Store.scratch(spark).collection("passengers/passenger")
+    store_documents(read_table(spark, data_dir, "passengers"), target, PASSENGER_KEY, shards=32)
+    writes = read_table(spark, data_dir, "passenger_writes").withColumnRenamed(PASSENGER_KEY, docs.STORE_ID)
+    numbered = with_position(writes.select("seq").distinct(), ["seq"])
+    batches = numbered.groupBy(F.expr("length(string(position))")).agg(F.min("seq"), F.max("seq")).collect()
+    answers = [constant_rows(spark, [], _FETCHED)]
+    for batch_no, first, last in sorted(batches):
+        batch = writes.where(F.col("seq").between(first, last))
+        write(target, batch, batch=batch_no)
+        fetched = fetch_fields(target, batch.where(F.col(docs.STORE_ID) != ""))
+        answers.append(materialize(fetched.select(F.lit(batch_no).alias("batch_no"), "*")))
+    return reduce(DataFrame.union, answers)
 
 
 def write_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

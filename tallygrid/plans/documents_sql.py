@@ -58,3 +58,30 @@ LEFT JOIN passengers p ON p.passengerid = w.passengerid
 """
 
 PEEK_DOCUMENTS = "SELECT *, count(*) OVER () AS total_docs FROM passengers ORDER BY passengerid LIMIT 2"
+
+WRITE_AND_FETCH_DOCUMENTS = f"""
+WITH {WRITES},
+batched AS (SELECT *, length((row_number() OVER (ORDER BY seq))::VARCHAR)::INTEGER AS batch_no FROM writes),
+asked AS (
+    SELECT a.batch_no, passengerid, max(w.seq) FILTER (usable AND op = 'index') AS last_index
+    FROM (SELECT DISTINCT batch_no, passengerid FROM batched WHERE passengerid <> '') a
+    JOIN batched w USING (passengerid) WHERE w.batch_no <= a.batch_no GROUP BY ALL),
+members AS (
+    SELECT passengerid, batch_no, seq, member.key AS name, member.value ->> '$' AS val
+    FROM batched, json_each(body) member WHERE usable
+    QUALIFY member.id = max(member.id) OVER (PARTITION BY seq, member.key)
+    UNION ALL
+    SELECT doc_id, 0, NULL, name, val
+    FROM (SELECT passengerid AS doc_id, * FROM passengers) UNPIVOT (val FOR name IN (passengerid, {_FIELDS}))),
+current AS (
+    SELECT a.batch_no, passengerid, name, first(val ORDER BY seq DESC NULLS LAST) AS val
+    FROM asked a JOIN members m USING (passengerid)
+    WHERE val IS NOT NULL AND m.batch_no <= a.batch_no AND (last_index IS NULL OR seq >= last_index)
+    GROUP BY ALL)
+SELECT batch_no, passengerid AS doc_id, last_index IS NOT NULL OR is_stored IS NOT NULL AS found,
+       CASE WHEN found THEN coalesce(names, []) END AS fields, CASE WHEN found THEN coalesce(texts, []) END AS vals
+FROM asked LEFT JOIN (SELECT passengerid, TRUE AS is_stored FROM passengers) USING (passengerid)
+LEFT JOIN (
+    SELECT batch_no, passengerid, list(name ORDER BY name) AS names, list(val ORDER BY name) AS texts
+    FROM current GROUP BY ALL) USING (batch_no, passengerid)
+"""

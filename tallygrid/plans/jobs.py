@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from tallygrid.functions.sql import literal, quoted
 from tallygrid.operators import jobs, profiling
-from tallygrid.session import in_parallel, materialize, together
+from tallygrid.operators.bodies import holds_bodies
+from tallygrid.plans.documents import patch
+from tallygrid.session import in_parallel, materialize
 from tallygrid.sources.collection import Collection, Part, Store
 from tallygrid.sources.job_log import TOTAL_STEPS, JobLog
+from tallygrid.sources.keyed import read_fields
 from tallygrid.sources.result_sets import ResultSets
-from tallygrid.sources.tables import SCHEMAS, read_table, table_collection
+from tallygrid.sources.tables import read_table, table_collection
 
 # The fields take a job from step 1 to this one.
 LAST_FIELD_STEP = 95
@@ -50,9 +53,10 @@ def _profile_field_by_field(source: Collection, target: Collection) -> Iterator[
 
     A field's job reads just its column. A source that cannot be read so is turned into columns first, in one pass.
     """
-    documents, finished = source.read(), target.notes.get("fields", [])
-    pending = [name for name in documents.columns if name not in finished]
-    if pending and (source.format not in _COLUMNAR_FORMATS or source.version().folding):
+    documents, finished = read_fields(source, as_columns=True), target.notes.get("fields", [])
+    pending, version = [name for name in documents.columns if name not in finished], source.version()
+    is_derived = version.folding or (version.schema and holds_bodies(source.schema_of(version)))
+    if pending and (source.format not in _COLUMNAR_FORMATS or is_derived):
         documents = materialize(documents.select(*map(quoted, pending)))
 
     def count(field: str) -> Part:
@@ -83,13 +87,7 @@ def read_job_results(job_ids: Sequence[str], store: Store, job_log: JobLog) -> D
 
 def merge_patches(target: Collection, patches: DataFrame) -> DataFrame:
     """Merge a patch log into stored job records and return them; patches without a record are quarantined."""
-    records = target.read()
-    merged, _ = together(
-        target.spark,
-        lambda: target.stage(jobs.apply_patches(records, patches)),
-        lambda: target.quarantine.replace(jobs.unregistered_patches(records, patches)),
-    )
-    target.commit(merged)
+    patch(target, patches, "job_id", jobs.PATCHED_FIELDS)
     return target.read()
 
 
@@ -114,7 +112,7 @@ def job_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_job_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The job records after their patches, as read back from a stored copy."""
     copy = Store.scratch(spark).collection("job-records")
-    copy.clone_from(table_collection(spark, data_dir, "job_records"), SCHEMAS["job_records"])
+    copy.replace(read_table(spark, data_dir, "job_records"), shards=8, key=["job_id"])
     return merge_patches(copy, read_table(spark, data_dir, "job_patches"))
 
 

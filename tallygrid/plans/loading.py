@@ -4,27 +4,30 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tallygrid.operators import csv_records, profiling
+from tallygrid.operators import bodies, csv_records, profiling
+from tallygrid.operators.documents import STORE_ID
 from tallygrid.operators.matrix import valid_cells
-from tallygrid.session import materialize, materialize_with, observed, together
+from tallygrid.operators.skew import use_all_cores
+from tallygrid.session import materialize, materialize_with, together
 from tallygrid.sources.bulk import cell_pairs, document_pairs, read_bulk, read_bulk_folder, write_bulk
 from tallygrid.sources.collection import Collection, Part, Store
 from tallygrid.sources.csv_files import RECORD, CsvFiles, read_csv_files
-from tallygrid.sources.files import safe_name, safe_name_of
+from tallygrid.sources.files import Folder, safe_name, safe_name_of
+from tallygrid.sources.keyed import KeyedCollection
+from tallygrid.sources.sharding import SHARD, Sharding
 from tallygrid.sources.tables import PASSENGER_FIELDS, PASSENGER_KEY, SCHEMAS, read_table, table_collection
 
 log = logging.getLogger(__name__)
 
-BULK_DOCUMENTS = "doc_id string, body string, doc_version bigint"
 BULK_QUARANTINE = "bulk-rejected"
 
+_LINE_COUNT = "_line_count"
+
 
 def load_csv(
     files: CsvFiles,
@@ -44,23 +47,26 @@ def load_csv(
     id_field, origins = id_field.lower(), [origin] if origin else []
     headers = csv_records.file_headers(files.records, files.bare_quotes)
     if fields is None:
-        fields = csv_records.header_fields(headers, id_field, reserved=origins)
-    parsed = csv_records.parse_records(files.records, headers, id_field, fields, files.bare_quotes)
+        fields = csv_records.header_fields(headers, id_field, reserved=[*origins, _LINE_COUNT, SHARD])
+    parsed = csv_records.parse_records(files.spread_records(), headers, id_field, fields, files.bare_quotes)
     parsed, lines = materialize_with(
         parsed.withColumn("csv_text", F.expr(f"IF({csv_records.IS_REJECTED}, csv_text, NULL)")),
         header="nvl(sum(IF(verdict = 'header', line_count, 0)), 0)",
         accepted="nvl(sum(IF(verdict = 'accepted', line_count, 0)), 0)",
     )
     latest = csv_records.latest_records(parsed, [*RECORD, "line_count", "doc"])
-    latest, loaded = observed(latest, {"loaded": "nvl(sum(line_count), 0)"})
-    documents = latest.select("doc.*", *(F.struct(*RECORD).alias(name) for name in origins))
+    extras = [F.col("line_count").alias(_LINE_COUNT), *(F.struct(*RECORD).alias(name) for name in origins)]
+
+    def keep() -> Part:
+        loaded = {"loaded": f"nvl(sum({_LINE_COUNT}), 0)"}
+        return target.stage(latest.select("doc.*", *extras), shards, [id_field], loaded, unstored=[_LINE_COUNT])
 
     def set_aside() -> Part:
         unusable = parsed.where(csv_records.IS_REJECTED).withColumnRenamed("verdict", "reason")
-        return target.quarantine.stage(files.lines_of(unusable, "reason"), figures={"quarantined": "count(*)"})
+        return target.quarantine.stage(files.lines_of(unusable), figures={"quarantined": "count(*)"})
 
-    stored, rejected = together(target.spark, lambda: target.stage(documents, shards, [id_field]), set_aside)
-    lines |= loaded() | rejected.figures
+    stored, rejected = together(target.spark, keep, set_aside)
+    lines |= stored.figures | rejected.figures
     lines["replaced"] = lines.pop("accepted") - lines["loaded"]
     log.info("lines read into %s: %s", target.path, lines)
     target.quarantine.commit(rejected)
@@ -75,50 +81,82 @@ def load_csv_folder(
     shards: int = 1,
     bare_quotes: bool = False,
     origin: str | None = None,
+    max_record_bytes: int | None = None,
 ) -> DataFrame:
     """Replace ``target`` by the documents in a folder of headed CSV files of any size.
 
     With ``bare_quotes``, a quote inside an unquoted cell is an ordinary character instead of a flaw.
+    A record becomes one row, which a task must hold several times over. There is no limit on its size
+    unless ``max_record_bytes`` sets one; longer records are then quarantined as ``too_large``.
     """
-    return load_csv(read_csv_files(target.spark, folder, bare_quotes), target, id_field, shards=shards, origin=origin)
+    files = read_csv_files(target.spark, folder, bare_quotes, max_record_bytes)
+    return load_csv(files, target, id_field, shards=shards, origin=origin)
 
 
-def load_bulk_folder(folder: str, store: Store) -> dict[str, int]:
-    """Store the documents of bulk files in the collections that their actions name; return each one's size.
+def load_bulk_folder(
+    folder: str, store: Store, shards: int = 1, load_id: str | None = None
+) -> Iterator[tuple[str, int]]:
+    """Store the documents of bulk files in the collections that their actions name; give each one's name and size.
 
     Files apply in name order. A document keeps its last body, and its version counts its accepted writes,
     those of earlier loads included. Rejected pairs are appended to the collection ``bulk-rejected``.
-    One Spark job writes all collections; each is then published on its own.
+
+    One Spark job writes all documents, in ``shards`` shards per collection. A new collection is then published as
+    it is, and an existing one rewrites the shards concerned. A load that stopped between two collections can be
+    run again under the same ``load_id``, and then skips the finished ones. Names are streamed, never gathered.
     """
     pairs = materialize(read_bulk_folder(store.spark, folder))
-    accepted = pairs.where("reason IS NULL").selectExpr(
-        "collection", "doc_id", "body", "1L AS doc_version", "struct(file_id, line_no) AS place"
+    accepted, sharding = pairs.where("reason IS NULL"), Sharding([bodies.KEY], shards)
+    names = materialize(accepted.select("collection").distinct().orderBy("collection"))
+
+    def targets() -> Iterator[tuple[str, Collection]]:
+        return ((name, Collection(store.spark, store.inside(name))) for (name,) in names.toLocalIterator())
+
+    def is_pending(target: Collection) -> bool:
+        return load_id is None or target.notes.get("load_id") != load_id
+
+    for name, target in targets():
+        if target.exists() and not bodies.holds_bodies(target.read().schema):
+            raise ValueError(f"the collection {name} was not filled from bulk files and would be overwritten")
+    documents = accepted.groupBy(safe_name_of("collection").alias("collection"), "doc_id").agg(
+        F.expr("max_by(body, struct(file_id, line_no)) AS body"), F.expr("count(*) AS doc_version")
     )
-    names = sorted(row.collection for row in accepted.select("collection").distinct().collect())
-    earlier = [_stored_bulk_documents(store, name) for name in names if store.collection(name).exists()]
-    writes = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), earlier, accepted)
-    documents = writes.groupBy("collection", "doc_id").agg(
-        F.expr("max_by(body, struct(place)) AS body"), F.expr("sum(doc_version) AS doc_version")
+    written = f"{Folder(store.spark, store.root).path}/_loads/{uuid.uuid4().hex}"
+    sharding.writer(sharding.spread(documents, "collection"), "collection").parquet(written)
+
+    quarantine = store.collection(BULK_QUARANTINE)
+    if is_pending(quarantine):
+        quarantine.append(pairs.where("reason IS NOT NULL").drop("collection", "doc_id"), load_id=load_id)
+    for name, target in targets():
+        if is_pending(target):
+            part = Part(f"{written}/collection={safe_name(name)}", documents.drop("collection").schema, {}, sharding)
+            _add_bodies(target, part, load_id)
+    return ((name, target.read().count()) for name, target in targets())
+
+
+def _add_bodies(target: Collection, part: Part, load_id: str | None) -> None:
+    if not target.exists():
+        return target.commit(part, load_id=load_id)
+    keyed, added = KeyedCollection(target, bodies.KEY), target.read_staged(part)
+    (shards,) = added.select(keyed.id).selectExpr(keyed.shards_figure()).first()
+    both = keyed.read(shards).selectExpr("*", "FALSE AS is_new").union(added.selectExpr("*", "TRUE"))
+    merged = both.groupBy(bodies.KEY).agg(
+        F.expr("max_by(body, is_new) AS body"), F.expr("sum(doc_version) AS doc_version")
     )
+    keyed.replace(shards, keyed.stage(merged), load_id=load_id)
 
-    written = store.collection(f"_loads/{uuid.uuid4().hex}").path
-    by_folder = documents.withColumn("collection", safe_name_of("collection"))
-    by_folder.write.partitionBy("collection").parquet(written)
-    counts = dict(store.spark.read.schema(by_folder.schema).parquet(written).groupBy("collection").count().collect())
-    store.collection(BULK_QUARANTINE).append(pairs.where("reason IS NOT NULL").drop("collection", "doc_id"))
-    for name in names:
-        part = Part(f"{written}/collection={safe_name(name)}", StructType.fromDDL(BULK_DOCUMENTS))
-        store.collection(name).commit(part)
-    sizes = {name: counts[safe_name(name)] for name in names}
-    log.info("documents per collection: %s", sizes)
-    return sizes
 
+def store_as_columns(source: Collection, target: Collection, shards: int = 1) -> DataFrame:
+    """Replace ``target`` by a bulk-loaded collection's documents with a typed column per field, and return them.
 
-def _stored_bulk_documents(store: Store, name: str) -> DataFrame:
-    documents = store.collection(name).read()
-    if documents.columns != StructType.fromDDL(BULK_DOCUMENTS).names:
-        raise ValueError(f"the collection {name} was not filled from bulk files and would be overwritten")
-    return documents.withColumn("collection", F.lit(name))
+    Jobs on the copy read only the fields that they need and parse no JSON. ``source`` keeps its bodies.
+    """
+    documents = source.read()
+    if not bodies.holds_bodies(documents.schema):
+        raise ValueError(f"{source.path} was not filled from bulk files")
+    typed = bodies.as_columns(documents.withColumnRenamed(bodies.KEY, STORE_ID), typed=True, keep=[STORE_ID])
+    target.replace(typed, shards, [STORE_ID])
+    return target.read()
 
 
 def load_then_profile(
@@ -175,7 +213,8 @@ def load_and_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per CSV file, how many records a load stores, replaces or rejects, and why."""
     records = read_table(spark, data_dir, "passenger_csv")
-    return csv_records.load_audit(csv_records.parse_records(records, csv_records.file_headers(records), PASSENGER_KEY))
+    headers = csv_records.file_headers(records)
+    return csv_records.load_audit(csv_records.parse_records(use_all_cores(records, *RECORD), headers, PASSENGER_KEY))
 
 
 def copy_collection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,25 +2,40 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallygrid.operators import profiling
+from tallygrid.operators import bodies, profiling
 from tallygrid.operators.documents import latest_bodies, parse_writes
 from tallygrid.operators.incremental import LiveProfile
+from tallygrid.operators.matrix import labelled_union
 from tallygrid.sources.collection import Collection, Store
+from tallygrid.sources.keyed import read_fields
+from tallygrid.sources.merged_table import limit_parts
 from tallygrid.sources.result_sets import ResultSets
 from tallygrid.sources.tables import PASSENGER_FIELDS, PASSENGER_KEY, read_table, table_collection
 
 
 def append_profile(source: Collection, target: Collection) -> DataFrame:
     """Append the repeated values of every field of ``source`` to ``target`` and return what it then holds."""
-    target.append(profiling.profile(source.read()))
+    target.append(profiling.profile(read_fields(source)))
     return target.read()
 
 
+def append_profiles(store: Store, names: Iterable[str], target: Collection) -> DataFrame:
+    """Append the profile of each named collection to ``target``, under its name, and return what that then holds."""
+    for name in names:
+        counts = profiling.profile(read_fields(Collection(store.spark, store.inside(name))))
+        target.append(counts.select(F.lit(name).alias("collection"), "*"))
+        limit_parts(target)
+    return target.read(f"collection string, {profiling.VALUE_COUNTS}")
+
+
 def append_value_counts(source: Collection, target: Collection, field: str) -> DataFrame:
     """Append the count of every value of one field to ``target`` and return what it then holds."""
-    target.append(profiling.value_counts(source.read(), field))
+    target.append(profiling.value_counts(read_fields(source), field))
     return target.read()
 
 
@@ -79,6 +94,14 @@ def discover_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.member_usage(parse_writes(writes, PASSENGER_KEY), _passengers(spark, data_dir).columns)
 
 
+def infer_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The schema of the JSON in the events and in the write log: each member's kinds and the type that holds them."""
+    writes = read_table(spark, data_dir, "passenger_writes").select("seq", "body_json").distinct()
+    sources = {"events": read_table(spark, data_dir, "events").select("props"), "passenger_writes": writes.drop("seq")}
+    texts = labelled_union("source", {name: rows.toDF("body") for name, rows in sources.items()})
+    return bodies.field_types(texts, by=["source"])
+
+
 def top_values_per_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten commonest repeated values of each passenger field, with their share."""
     return profiling.top_values_by_field(_passengers(spark, data_dir))

@@ -97,3 +97,25 @@ SELECT field, lower(regexp_replace(trim(val, ' '), ' +', ' ', 'g')) AS folded, c
        sum(count)::BIGINT AS docs, first(val ORDER BY count DESC, val) AS usual
 FROM counts GROUP BY ALL HAVING count(*) > 1
 """
+
+INFER_FIELD_TYPES = """
+WITH texts AS (
+    SELECT 'events' AS source, props AS text FROM events
+    UNION ALL SELECT 'passenger_writes', body_json FROM (SELECT DISTINCT seq, body_json FROM passenger_writes)),
+objects AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, source, text FROM texts WHERE json_type(try_cast(text AS JSON)) = 'OBJECT'),
+kinds AS (
+    SELECT source, member.key AS field,
+           CASE WHEN member.type IN ('BIGINT', 'UBIGINT') AND try_cast(member.value::VARCHAR AS BIGINT) IS NOT NULL
+                THEN 'INTEGER' ELSE member.type END AS kind
+    FROM objects, json_each(text) member QUALIFY member.id = max(member.id) OVER (PARTITION BY doc, member.key))
+SELECT source, field, count(*) FILTER (kind <> 'NULL') AS docs, count(*) FILTER (kind = 'VARCHAR') AS string_docs,
+       count(*) FILTER (kind = 'INTEGER') AS integer_docs,
+       count(*) FILTER (kind IN ('DOUBLE', 'UBIGINT')) AS number_docs,
+       count(*) FILTER (kind = 'BOOLEAN') AS boolean_docs, count(*) FILTER (kind IN ('ARRAY', 'OBJECT')) AS nested_docs,
+       count(*) FILTER (kind = 'NULL') AS null_docs,
+       CASE WHEN docs = 0 THEN 'string' WHEN docs = integer_docs THEN 'bigint'
+            WHEN docs = integer_docs + number_docs THEN 'double' WHEN docs = boolean_docs THEN 'boolean'
+            ELSE 'string' END AS type
+FROM kinds GROUP BY source, field
+"""

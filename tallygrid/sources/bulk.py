@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.functions.labels import cell_id
-from tallygrid.functions.parsing import is_json_object
+from tallygrid.functions.parsing import is_json_object, json_string
 from tallygrid.functions.sql import quoted
-from tallygrid.operators.documents import OTHER_FIELDS, as_map
+from tallygrid.operators.bodies import holds_bodies
+from tallygrid.operators.documents import OTHER_FIELDS, STORE_ID, as_map
 from tallygrid.operators.skew import use_all_cores
 from tallygrid.sources.collection import Collection
 from tallygrid.sources.text_files import read_numbered_lines, without_line_ends
@@ -19,8 +21,8 @@ from tallygrid.sources.text_files import read_numbered_lines, without_line_ends
 DOCUMENTS_PER_FILE = 5001
 
 _ACTION = "index struct<_index: string, _type: string, _id: string>"
-# An address becomes a path in the store, so it may neither leave the store nor name a hidden folder.
-_NAME = r"[\p{L}\p{N}][\p{L}\p{N}_.+-]{0,60}"
+# The type of a document whose action names none.
+_DEFAULT_TYPE = "_doc"
 
 
 def _action_line(index: str, doc_type: str, id_json: Column) -> Column:
@@ -30,23 +32,29 @@ def _action_line(index: str, doc_type: str, id_json: Column) -> Column:
 
 def index_action(index: str, doc_type: str, key: str) -> Column:
     """The ``action_line`` that stores a document under the value of the column ``key``."""
-    return _action_line(index, doc_type, F.expr(f"btrim(to_json(array(string({quoted(key)}))), '[]')"))
+    return _action_line(index, doc_type, json_string(F.col(quoted(key)).cast("string")))
 
 
 def document_pairs(documents: DataFrame, index: str, doc_type: str, key: str) -> DataFrame:
-    """``(action_line, body_line)`` per document, addressed by its key. Null fields are left out."""
-    if OTHER_FIELDS in documents.columns:
-        body = F.to_json(F.map_filter(as_map(documents.columns), lambda _, value: value.isNotNull()))
+    """``(action_line, body_line)`` per document, addressed by its key. Null fields are left out.
+
+    A stored JSON body goes out as it came in, on one line.
+    """
+    fields = [name for name in documents.columns if not name == key == STORE_ID]
+    if holds_bodies(documents.schema):
+        body = F.regexp_replace("body", r"[\r\n]", " ")
+    elif OTHER_FIELDS in fields:
+        body = F.to_json(F.map_filter(as_map(fields), lambda _, value: value.isNotNull()))
     else:
-        body = F.to_json(F.struct(*map(quoted, documents.columns)), {"ignoreNullFields": "true"})
+        body = F.to_json(F.struct(*map(quoted, fields)), {"ignoreNullFields": "true"})
     return use_all_cores(documents).select(index_action(index, doc_type, key), body.alias("body_line"))
 
 
-def cell_pairs(cells: DataFrame, index: str, doc_type: str) -> DataFrame:
-    """``(action_line, body_line)`` per matrix cell, addressed by its position. Numbers need no JSON writer."""
+def cell_pairs(cells: DataFrame, index: str, doc_type: str, keep: Sequence[str] = ()) -> DataFrame:
+    """``(*keep, action_line, body_line)`` per matrix cell, addressed by its position. Numbers need no JSON writer."""
     action = _action_line(index, doc_type, F.concat(F.lit('"'), cell_id(), F.lit('"')))
-    body = F.expr("""concat('{"row":', row_no, ',"col":', col_no, ',"val":', val, '}') AS body_line""")
-    return use_all_cores(cells).select(action, body)
+    body = F.expr("""concat('{"row":', row_no, ',"col":', col_no, ',"val":', nvl(string(val), 'null'), '}')""")
+    return use_all_cores(cells).select(*keep, action, body.alias("body_line"))
 
 
 def write_bulk(pairs: DataFrame, target: Collection, documents_per_file: int = DOCUMENTS_PER_FILE) -> None:
@@ -82,12 +90,13 @@ def read_bulk_folder(spark: SparkSession, folder: str) -> DataFrame:
         F.expr("max(IF(line_no % 2 = 0, text, NULL)) AS body"),
     )
     action = F.when(is_json_object(F.col("action_line")), F.from_json("action_line", _ACTION)["index"])
+    collection = F.expr(f"concat(action._index, '/', nvl(action._type, '{_DEFAULT_TYPE}'))")
     addressed = pairs.withColumn("action", F.explode(F.array(action))).withColumns(
-        {"collection": F.expr("concat(action._index, '/', action._type)"), "doc_id": F.col("action._id")}
+        {"collection": collection, "doc_id": F.col("action._id")}
     )
     reason = (
         F.when(F.col("action").isNull(), "unknown_action")
-        .when(~F.coalesce(F.col("collection").rlike(rf"\A{_NAME}/{_NAME}\z"), F.lit(False)), "bad_address")
+        .when(F.col("collection").isNull(), "no_index")
         .when(F.expr("nvl(doc_id, '') = ''"), "no_id")
         .when(~is_json_object(F.col("body")), "not_an_object")
     )

@@ -13,6 +13,7 @@ collection that it reads. Nothing is ever deleted; see :meth:`Collection.unused_
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
@@ -24,10 +25,13 @@ from pyspark.sql.types import StructType
 
 from tallygrid.functions.sql import constant_rows, quoted
 from tallygrid.session import NO_SUCCESS_MARKER, observed, scratch_path
-from tallygrid.sources.files import Folder
+from tallygrid.sources.files import Folder, safe_name
+from tallygrid.sources.sharding import SHARD, Sharding
 
 _VERSION_FILE = "_versions/{:08d}.json"
-_SHARD = "_shard"
+# A folder name that is not hidden, leads nowhere else and means nothing special to a file system or a glob.
+_PLAIN_FOLDER = re.compile(r"(?![._~])[^\x00-\x1f\\:%*?\[\]{}]+")
+_MAX_NAME_BYTES = 160
 
 
 @dataclass(frozen=True)
@@ -37,6 +41,7 @@ class Part:
     location: str
     schema: StructType
     figures: Mapping[str, Any] = field(default_factory=dict)
+    sharding: Sharding | None = None
 
 
 @dataclass(frozen=True)
@@ -64,13 +69,17 @@ class Folding:
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a collection. ``notes`` are facts that must change with the rows."""
+    """One published state of a collection. ``notes`` are facts that must change with the rows.
+
+    Of a sharded part, ``parts`` lists each shard's folder, so that one can be replaced without the others.
+    """
 
     number: int = 0
     parts: Sequence[str] = ()
     schema: Mapping[str, Any] | None = None
     folding: Mapping[str, Any] | None = None
     notes: Mapping[str, Any] = field(default_factory=dict)
+    sharding: Mapping[str, Any] | None = None
 
 
 class Collection:
@@ -113,22 +122,25 @@ class Collection:
 
     def locations(self) -> list[str]:
         """The folders that hold the current rows, for tools that read the files themselves."""
-        return [self._resolve(part) for part in self.version().parts]
+        return [self.resolve(part) for part in self.version().parts]
 
     def unused_parts(self) -> list[str]:
         """Folders of replaced versions and stopped jobs. They can go once no job is running and no clone needs them."""
-        written = {self._resolve(f"_parts/{name}") for name in self.folder.names("_parts")}
-        return sorted(written - set(self.locations()))
+        in_use = set(self.version().parts)
+        partly_used, unused = {folder.rpartition("/")[0] for folder in in_use}, []
+        for part in (f"_parts/{name}" for name in self.folder.names("_parts")):
+            unused += set(self._shard_folders(part) if part in partly_used else [part]) - in_use
+        return sorted(map(self.resolve, unused))
 
     def bytes_in(self, part: str) -> int:
-        return Folder(self.spark, self._resolve(part)).size()
+        return Folder(self.spark, self.resolve(part)).size()
 
     def read(self, schema: str | None = None) -> DataFrame:
         """The current rows. With a declared schema, a collection that was never written is empty."""
         version = self.version()
         if not version.folding:
-            return self.read_parts(version.parts, schema or self._schema_of(version))
-        rows = Folding(**version.folding).view(self.read_parts(version.parts, self._schema_of(version)))
+            return self.read_parts(version.parts, schema or self.schema_of(version))
+        rows = Folding(**version.folding).view(self.read_parts(version.parts, self.schema_of(version)))
         return rows.to(StructType.fromDDL(schema)) if schema else rows
 
     def read_parts(self, parts: Sequence[str], schema: StructType | str) -> DataFrame:
@@ -136,14 +148,18 @@ class Collection:
         if not parts:
             return constant_rows(self.spark, [], schema).limit(0)
         reader = self.spark.read.format(self.format).options(**self.options).schema(schema)
-        locations = [self._resolve(part) for part in parts]
+        locations = [self.resolve(part) for part in parts]
         # Shard folders are layout, not a column of the rows.
         if any("/_parts/" in location for location in locations):
             reader = reader.option("recursiveFileLookup", "true")
         return reader.load(locations)
 
     def read_staged(self, part: Part) -> DataFrame:
-        return self.read_parts([part.location], part.schema)
+        return self.read_parts(self._folders_of(part) or [part.location], part.schema)
+
+    def new_location(self) -> str:
+        """Where a new part can be written; see :meth:`resolve`."""
+        return f"_parts/{uuid.uuid4().hex}"
 
     def stage(
         self,
@@ -151,45 +167,45 @@ class Collection:
         shards: int | None = None,
         key: Sequence[str] = (),
         figures: Mapping[str, str] | None = None,
+        unstored: Sequence[str] = (),
     ) -> Part:
         """Write ``rows`` without publishing them, computing the SQL aggregates ``figures`` on the way.
 
-        A shard is a folder of the rows with the same hash of ``key``. Every task writes to every
-        shard, so a small shard count neither limits parallelism nor costs a shuffle.
+        A shard is a folder of the rows with the same hash of ``key``; see :class:`Sharding`. The columns
+        ``unstored`` serve only the figures.
         """
-        if shards is not None and shards < 1:
-            raise ValueError(f"a collection needs at least one shard, not {shards}")
-        location, schema = f"_parts/{uuid.uuid4().hex}", rows.schema
-        sharded = shards is not None and shards > 1
-        if sharded:
-            hashed = ", ".join(quoted(name) for name in key or rows.columns)
-            rows = rows.withColumn(_SHARD, F.expr(f"pmod(xxhash64({hashed}), {shards})"))
-        rows, values = observed(rows, figures or {})
-        writer = rows.write.format(self.format).options(**NO_SUCCESS_MARKER | self.options)
-        (writer.partitionBy(_SHARD) if sharded else writer).save(self._resolve(location))
-        return Part(location, schema, values())
+        location, sharding = self.new_location(), None if shards is None else Sharding(list(key), shards)
+        watched, values = observed(sharding.spread(rows) if sharding else rows, figures or {})
+        writer = sharding.writer(watched.drop(*unstored)) if sharding else watched.drop(*unstored).write
+        writer.format(self.format).options(**NO_SUCCESS_MARKER | self.options).save(self.resolve(location))
+        return Part(location, rows.drop(*unstored).schema, values(), sharding)
 
     def commit(self, part: Part, keep: int | None = 0, folding: Folding | None = None, **notes: Any) -> None:
         """Publish ``part`` after the first ``keep`` current parts; ``None`` keeps them all.
 
         Earlier notes describe earlier rows, so they last only as long as some of those are kept.
         """
-        while True:
+        current = self.version()
+        while not self.commit_after(current, part, current.parts[:keep], folding, **notes):
             current = self.version()
-            kept = current.parts[:keep]
-            if kept and current.folding and not folding:
-                raise ValueError(f"{self.path} stores changes by key; plain rows cannot be appended to it")
-            schema = _widened(self._schema_of(current), part.schema) if kept else part.schema
-            version = Version(
+
+    def commit_after(
+        self, current: Version, part: Part, kept: Sequence[str], folding: Folding | None = None, **notes: Any
+    ) -> bool:
+        """Publish ``part`` after the ``kept`` parts of ``current``, unless a later version exists; say if it did."""
+        if kept and current.folding and not folding:
+            raise ValueError(f"{self.path} stores changes by key; plain rows cannot be appended to it")
+        sharding = part.sharding and asdict(part.sharding)
+        return self._publish(
+            Version(
                 number=current.number + 1,
-                parts=[*kept, part.location],
-                schema=schema.jsonValue(),
+                parts=[*kept, *self._folders_of(part)] or [part.location],
+                schema=(_widened(self.schema_of(current), part.schema) if kept else part.schema).jsonValue(),
                 folding=folding and asdict(folding),
                 notes={**current.notes, **notes} if kept else notes,
+                sharding=sharding if not kept or sharding == current.sharding else None,
             )
-            if self.folder.publish_json(_VERSION_FILE.format(version.number), asdict(version)):
-                self._last_seen = version
-                return
+        )
 
     def replace(self, rows: DataFrame, shards: int | None = None, key: Sequence[str] = (), **notes: Any) -> None:
         self.commit(self.stage(rows, shards, key), **notes)
@@ -203,20 +219,34 @@ class Collection:
         if source.format != self.format or source.version().folding:
             self.replace(rows)
             return self
-        for position, location in enumerate(source.locations()):
-            self.commit(Part(location, rows.schema), keep=position)
+        shared = {"parts": source.locations(), "schema": rows.schema.jsonValue(), "sharding": source.version().sharding}
+        while not self._publish(Version(self.version().number + 1, **shared)):
+            continue
         return self
 
-    def _schema_of(self, version: Version) -> StructType:
+    def schema_of(self, version: Version) -> StructType:
         if not version.parts:
             raise FileNotFoundError(f"no collection at {self.path}")
         if version.schema:
             return StructType.fromJson(version.schema)
         return self.spark.read.load(self.path, self.format, **self.options).schema
 
-    def _resolve(self, part: str) -> str:
+    def resolve(self, part: str) -> str:
+        """The full path of a part."""
         return f"{self.path}/{part}" if part.startswith("_parts/") else part
 
+    def _publish(self, version: Version) -> bool:
+        is_published = self.folder.publish_json(_VERSION_FILE.format(version.number), asdict(version))
+        if is_published:
+            self._last_seen = version
+        return is_published
+
+    def _folders_of(self, part: Part) -> list[str]:
+        return self._shard_folders(part.location) if part.sharding and part.sharding.count > 1 else [part.location]
+
+    def _shard_folders(self, part: str) -> list[str]:
+        return [f"{part}/{name}" for name in Folder(self.spark, self.resolve(part)).names(prefix=f"{SHARD}=")]
+
 
 def _widened(stored: StructType, added: StructType) -> StructType:
     """The stored columns followed by the new ones. A column may not change its type."""
@@ -228,6 +258,11 @@ def _widened(stored: StructType, added: StructType) -> StructType:
     return StructType([*stored, *(column for column in added if column.name not in types)])
 
 
+def _folder_name(name: str) -> str:
+    is_plain = len(name.encode()) <= _MAX_NAME_BYTES and all(map(_PLAIN_FOLDER.fullmatch, name.split("/")))
+    return name if is_plain else f"~{safe_name(name)}"
+
+
 @dataclass(frozen=True)
 class Store:
     """A folder of collections, addressed by names such as ``passengers/value-counts``."""
@@ -242,7 +277,12 @@ class Store:
 
     def path(self, name: str) -> str:
         """Where a name lies. An absolute path or a URL stands for itself."""
-        return name if name.startswith("/") or ":/" in name else f"{self.root.rstrip('/')}/{name}"
+        return name if name.startswith("/") or ":/" in name else self.inside(name)
+
+    def inside(self, name: str) -> str:
+        """A path in this store for any name at all. What cannot be a folder name is replaced by its digest."""
+        parent, slash, last = name.rpartition("/")
+        return "/".join([self.root.rstrip("/"), *map(_folder_name, [parent, last] if slash else [last])])
 
     def collection(self, name: str, format: str = "parquet", **options: str) -> Collection:
         return Collection(self.spark, self.path(name), format, options)

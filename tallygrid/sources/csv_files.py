@@ -3,117 +3,173 @@
 A quoted cell may hold line breaks, so Spark's multi-line CSV reader gives each file to a single
 task. Here files are read as splittable lines instead. Whether a line ends inside quotes depends
 only on its text and on whether it began inside quotes: it keeps that state, flips it, or sets it
-regardless. Running sums over those effects find the record boundaries.
+regardless. The same holds for a whole split. Each split therefore reports its end state for both
+start states, and these summaries alone tell in which state every split begins.
+
+The lines are then shuffled once, split by split, to be joined into records. Only the records that
+are cut, by the end of a split or of a piece, travel again. Files without multi-line records are not shuffled.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallygrid.functions.parsing import QUOTED_TEXT, cell_pattern
-from tallygrid.operators.skew import lookup_join, sized
+from tallygrid.functions.sql import literal
+from tallygrid.operators.skew import use_all_cores
 from tallygrid.session import materialize, materialize_with
-from tallygrid.sources.text_files import read_numbered_lines, with_earlier_lines, without_line_ends
+from tallygrid.sources.text_files import SPLIT, SplitLines, without_line_ends
 
 RECORD = ["file_id", "record_no"]
-# A record becomes one row, which a task must hold several times over.
-MAX_RECORD_BYTES = 2**27
+# Until a record is known to be loadable, its lines are gathered only in pieces of about this size.
+PIECE_BYTES = 2**22
 
 # Only a quote at the start of a cell opens one, so a stray quote spoils its own record and no other.
 _TO_OPEN_CELL = rf'(?:(?:"{QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{QUOTED_TEXT}\z'
 _OPEN_FROM_OUTSIDE = rf"\A{_TO_OPEN_CELL}"
 _OPEN_FROM_INSIDE = rf'\A{QUOTED_TEXT}(?:\z|"[^,]*+,{_TO_OPEN_CELL})'
+_SETS = "open_from_outside = open_from_inside"
+_FLIPS = "open_from_outside AND NOT open_from_inside"
+_PIECE = (*RECORD, "line_no", "raws", "line_count", "sound", "bytes")
 
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """``records(file_id, record_no, line_count, csv_text)``, and the lines of those that span several, if any do.
+    """``records(file_id, record_no, line_count, csv_text)``, and the lines of those that are ``unloadable``.
 
     ``file_id`` is the file's path, so files count as later in name order, and ``record_no`` is the line on
-    which a record starts. ``csv_text`` is null for a record that runs past its first line and cannot be loaded.
+    which a record starts. ``csv_text`` is null for a record whose lines were not put together.
     """
 
     records: DataFrame
     bare_quotes: bool = False
-    spanning_lines: DataFrame | None = None
+    unloadable: DataFrame | None = None
 
     @classmethod
     def of_records(cls, records: DataFrame) -> CsvFiles:
         """Files that are already cut into ``(file_id, record_no, csv_text)``. Each record counts as one line."""
         return cls(records.selectExpr(*RECORD, "1L AS line_count", "csv_text"))
 
-    def lines_of(self, chosen: DataFrame, *keep: str) -> DataFrame:
-        """``(file_id, record_no, line_no, text, *keep)`` for every line of some of the records."""
-        as_line = (*RECORD, "record_no AS line_no", "csv_text AS text", *keep)
-        if self.spanning_lines is None:
-            return chosen.selectExpr(*as_line)
-        spans = F.expr("line_count > 1 OR csv_text IS NULL")
-        looked_up = lookup_join(self.spanning_lines, sized(chosen.where(spans).select(*RECORD, *keep)), RECORD)
-        return chosen.where(~spans).selectExpr(*as_line).unionByName(looked_up)
+    def spread_records(self) -> DataFrame:
+        """The records, ready for parsing on all cores. Those cut from files are already spread like their splits."""
+        return use_all_cores(self.records, *RECORD) if self.unloadable is None else self.records
+
+    def lines_of(self, rejected: DataFrame) -> DataFrame:
+        """``(file_id, record_no, line_no, text, reason)`` for every line of the records ``rejected`` for a reason.
+
+        The unloadable records are always among them, and they keep their own reason.
+        """
+        if self.unloadable is None:
+            return rejected.selectExpr(*RECORD, "record_no AS line_no", "csv_text AS text", "reason")
+        lines = rejected.select("*", F.posexplode(F.split("csv_text", r"\r\n?|\n")).alias("within", "text"))
+        return lines.selectExpr(*RECORD, "record_no + within AS line_no", "text", "reason").union(self.unloadable)
 
 
 def read_csv_files(
-    spark: SparkSession, folder: str, bare_quotes: bool = False, max_record_bytes: int = MAX_RECORD_BYTES
+    spark: SparkSession, folder: str, bare_quotes: bool = False, max_record_bytes: int | None = None
 ) -> CsvFiles:
     """Every line of the CSV files in a folder, each in exactly one record.
 
-    A record of several lines is judged line by line first. Its lines are put together only if its quoting
-    is sound and it has at most ``max_record_bytes``, so a quote left open never gathers a file into one row.
+    A record of several lines is judged line by line first, and is ``malformed`` unless its quoting is sound. So a
+    quote left open never gathers a file into one row. A record above ``max_record_bytes``, if given, is ``too_large``.
     """
-    text = without_line_ends()
-    effects = {"open_from_outside": text.rlike(_OPEN_FROM_OUTSIDE), "open_from_inside": text.rlike(_OPEN_FROM_INSIDE)}
-    lines = read_numbered_lines(spark, folder).withColumns(effects)
-    lines, figures = materialize_with(lines, opening="count_if(open_from_outside)")
-    if not figures["opening"]:
-        return CsvFiles(_one_line_records(lines), bare_quotes)
-
-    states = materialize(_with_quote_states(lines))
-    single = _one_line_records(states.where("NOT continues AND NOT left_open"))
-    spanning = with_earlier_lines(states.where("continues OR left_open"), start=("max", "IF(continues, NULL, line_no)"))
-    spanning = materialize(spanning.selectExpr("*", "IF(continues, start, line_no) AS record_no"))
-    records = single.unionByName(_joined_records(spanning, bare_quotes, max_record_bytes))
-    return CsvFiles(records, bare_quotes, spanning.select(*RECORD, "line_no", text.alias("text")))
-
-
-def _one_line_records(lines: DataFrame) -> DataFrame:
-    records = lines.select("file_id", "line_no", without_line_ends()).toDF(*RECORD, "csv_text")
-    return CsvFiles.of_records(records).records
-
-
-def _with_quote_states(lines: DataFrame) -> DataFrame:
-    """Say whether each line ``continues`` a quoted cell and whether it ends with one ``left_open``."""
-    flipped = with_earlier_lines(lines, flips=("sum", "int(open_from_outside AND NOT open_from_inside)"))
-    flipped = flipped.withColumn("flips", F.expr("nvl(flips, 0)"))
-    # The state before a line is the last one that was set, flipped as often as lines have flipped it since.
-    setting = "struct(line_no, int(open_from_outside) - flips AS base)"
-    sets_state = f"IF(open_from_outside = open_from_inside, {setting}, NULL)"
-    begins_inside = "(nvl(last_set.base, 0) + flips) % 2 = 1"
-    return with_earlier_lines(flipped, last_set=("max", sets_state)).selectExpr(
-        "file_id",
-        "split",
-        "line_no",
-        "raw",
-        f"{begins_inside} AS continues",
-        f"IF({begins_inside}, open_from_inside, open_from_outside) AS left_open",
+    last_set = F.expr(f"max(IF({_SETS}, 2 * place + int(open_from_outside), NULL)) AS last_set")
+    scan = SplitLines.read(spark, folder, _with_effects, [last_set, F.expr("bool_or(open_from_outside) AS opens")])
+    if scan.splits.where("opens").isEmpty():
+        one_line = ("line_no", "line_no", "array(raw)", "1L", "TRUE", "octet_length(raw)")
+        whole, cut = scan.numbered().selectExpr("file_id", *one_line).toDF(*_PIECE), None
+    else:
+        lines = replace(scan, splits=materialize(_with_start_states(scan))).numbered()
+        pieces, figures = materialize_with(_pieces(lines, bare_quotes), cut="count_if(NOT (opens AND closes))")
+        whole = pieces.where("opens AND closes").select(*_PIECE)
+        cut = _judged_as_records(pieces.where("NOT (opens AND closes)")) if figures["cut"] else None
+    return _assembled(whole, cut, bare_quotes, max_record_bytes)
+
+
+def _assembled(whole: DataFrame, cut: DataFrame | None, bare_quotes: bool, max_record_bytes: int | None) -> CsvFiles:
+    """Join the lines of the loadable records, from pieces that are ``whole`` records and from those of ``cut`` ones."""
+    flaw = F.expr(f"CASE WHEN NOT sound THEN 'malformed' WHEN bytes > {literal(max_record_bytes)} THEN 'too_large' END")
+    loadable, flawed = whole.where(flaw.isNull()).select(*RECORD, "line_count", "raws"), whole.where(flaw.isNotNull())
+    if cut is not None:
+        in_order = F.expr("flatten(sort_array(collect_list(struct(line_no, raws))).raws) AS raws")
+        loadable = loadable.union(materialize(cut.where(flaw.isNull()).groupBy(*RECORD, "line_count").agg(in_order)))
+        flawed = flawed.union(cut.where(flaw.isNotNull()))
+    records = loadable.select(*RECORD, "line_count", without_line_ends(F.array_join("raws", "")).alias("csv_text"))
+    records = records.union(flawed.where("line_no = record_no").selectExpr(*RECORD, "line_count", "NULL"))
+    lines = flawed.select("*", F.posexplode("raws").alias("within", "raw"))
+    return CsvFiles(records, bare_quotes, lines.select(*RECORD, F.expr("line_no + within"), without_line_ends(), flaw))
+
+
+def _with_effects(lines: DataFrame) -> DataFrame:
+    """Say whether each line ends inside quotes if it begins outside them, and if it begins inside."""
+    text, has_quote = without_line_ends(), F.col("raw").contains('"')
+    return lines.withColumns(
+        {
+            "open_from_outside": has_quote & text.rlike(_OPEN_FROM_OUTSIDE),
+            "open_from_inside": ~has_quote | text.rlike(_OPEN_FROM_INSIDE),
+        }
     )
 
 
-def _joined_records(lines: DataFrame, bare_quotes: bool, max_record_bytes: int) -> DataFrame:
+def _with_quote_states(rows: DataFrame, order: WindowSpec, start: Column) -> DataFrame:
+    """Say whether each line or split ``continues`` a quoted cell, given the state at the ``start`` of their order."""
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    flipped = rows.withColumn("flips", F.count_if(F.expr(_FLIPS)).over(earlier))
+    # The state is the last one that was set, flipped as often as it has been since.
+    base = F.last(F.expr(f"IF({_SETS}, int(open_from_outside) - flips, NULL)"), ignorenulls=True).over(earlier)
+    return flipped.withColumn("continues", (F.coalesce(base, start.cast("int")) + F.col("flips")) % 2 == 1)
+
+
+def _with_start_states(scan: SplitLines) -> DataFrame:
+    """The splits' summaries, with whether each ``starts_inside`` quotes. No text is read for this."""
+    flips = scan.lines.where(_FLIPS).join(scan.splits, SPLIT).where("2 * place > nvl(last_set, -1)")
+    counted = scan.splits.join(flips.groupBy(*SPLIT).agg(F.count("*").alias("last_flips")), SPLIT, "left")
+    effects = {
+        name: F.expr(f"(nvl(last_set, {start}) + nvl(last_flips, 0)) % 2 = 1")
+        for start, name in enumerate(("open_from_outside", "open_from_inside"))
+    }
+    states = _with_quote_states(counted.withColumns(effects), Window.partitionBy("file_id").orderBy("split"), F.lit(0))
+    return states.select(*scan.splits.columns, F.col("continues").alias("starts_inside"))
+
+
+def _pieces(lines: DataFrame, bare_quotes: bool) -> DataFrame:
+    """The lines of each split, gathered by record. A piece that ``opens`` and ``closes`` its record is all of it."""
+    order = Window.partitionBy(*SPLIT).orderBy("line_no")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = _with_quote_states(lines, order, F.col("starts_inside")).withColumns(
+        {
+            "left_open": F.expr("nvl(IF(continues, open_from_inside, open_from_outside), FALSE)"),
+            "record_no": F.max(F.expr("IF(continues, NULL, line_no)")).over(so_far),
+            "piece_no": F.floor(F.sum(F.octet_length("raw")).over(so_far) / PIECE_BYTES),
+        }
+    )
     cell = f"(?:{cell_pattern(bare_quotes)})"
     on_its_own = F.concat_ws("", F.when(F.col("continues"), '"'), without_line_ends(), F.when(F.col("left_open"), '"'))
-    is_loadable = (
-        F.bool_and(on_its_own.rlike(rf"\A(?:{cell},)*+{cell}\z"))
-        & ~F.bool_and("left_open")
-        & (F.sum(F.octet_length("raw")) <= max_record_bytes)
+    # A record of one line is judged when it is parsed.
+    is_sound = F.expr("NOT (continues OR left_open)") | on_its_own.rlike(rf"\A(?:{cell},)*+{cell}\z")
+    return placed.groupBy(*SPLIT, "record_no", "piece_no").agg(
+        F.expr("min(line_no) AS line_no"),
+        F.expr("sort_array(collect_list(struct(line_no, raw))).raw AS raws"),
+        F.expr("count(*) AS line_count"),
+        F.bool_and(is_sound).alias("sound"),
+        F.expr("sum(octet_length(raw)) AS bytes"),
+        F.expr("NOT bool_and(continues) AS opens"),
+        F.expr("NOT bool_and(left_open) AS closes"),
     )
-    judged = materialize(lines.groupBy(*RECORD).agg(F.count("*").alias("line_count"), is_loadable.alias("loadable")))
-    in_order = "array_join(sort_array(collect_list(struct(line_no, raw))).raw, '')"
-    joined = (
-        lookup_join(lines, judged.where("loadable").select(*RECORD), RECORD, "left_semi")
-        .groupBy(*RECORD)
-        .agg(F.count("*").alias("line_count"), without_line_ends(F.expr(in_order)).alias("csv_text"))
+
+
+def _judged_as_records(pieces: DataFrame) -> DataFrame:
+    """The pieces of cut records, each with its whole record's start and figures. Those are found without the text."""
+    in_file, in_record = Window.partitionBy("file_id").orderBy("line_no"), Window.partitionBy(*RECORD)
+    outlines = pieces.drop("raws").withColumn("record_no", F.max("record_no").over(in_file))
+    judged = outlines.withColumns(
+        {
+            "line_count": F.sum("line_count").over(in_record),
+            "sound": F.bool_and("sound").over(in_record) & F.bool_or("closes").over(in_record),
+            "bytes": F.sum("bytes").over(in_record),
+        }
     )
-    return materialize(joined).unionByName(judged.where("NOT loadable").drop("loadable"), allowMissingColumns=True)
+    return pieces.select("file_id", "line_no", "raws").join(materialize(judged), ["file_id", "line_no"]).select(*_PIECE)

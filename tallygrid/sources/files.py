@@ -41,12 +41,12 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 
-    def names(self, inside: str = "") -> Iterator[str]:
-        """Names of the visible entries of this folder, or of one inside it, fetched as they are needed."""
+    def names(self, inside: str = "", prefix: str | None = None) -> Iterator[str]:
+        """Names in this folder, or in one inside it, as they are needed: the visible ones, or those with a prefix."""
         entries = self._fs.listStatusIterator(self._at(inside)) if self.has(inside) else None
         while entries is not None and entries.hasNext():
             name = entries.next().getPath().getName()
-            if not name.startswith(("_", ".")):
+            if name.startswith(prefix) if prefix else not name.startswith(("_", ".")):
                 yield name
 
     def size(self) -> int:

@@ -42,13 +42,17 @@ def append_once(collection: Collection, rows: DataFrame, batch: int) -> None:
 
 
 def compact(collection: Collection, keep: int = 0) -> None:
-    """Rewrite all parts but the first ``keep`` as one. Deleted keys can go only when no part is kept."""
+    """Rewrite all parts but the first ``keep`` as one. Deleted keys can go only when no part is kept.
+
+    If another job commits meanwhile, its rows stay and the compaction is left for a later time.
+    """
     version = collection.version()
     rows = collection.read_parts(version.parts[keep:], StructType.fromJson(version.schema))
     folding = version.folding and Folding(**version.folding)
     if folding:
         rows = folding.fold(rows).where("TRUE" if keep else folding.alive)
-    collection.commit(collection.stage(_in_bucket_order(rows)), keep, folding, **version.notes)
+    compacted = collection.stage(_in_bucket_order(rows))
+    collection.commit_after(version, compacted, version.parts[:keep], folding, **version.notes)
 
 
 def _in_bucket_order(rows: DataFrame) -> DataFrame:

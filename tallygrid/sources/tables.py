@@ -14,8 +14,9 @@ CELLS = "row_no bigint, col_no bigint, val bigint"
 CELL_WRITES = f"seq bigint, sent_at timestamp, {CELLS}"
 
 
-def document_writes_schema(key: str) -> str:
-    return f"seq bigint, sent_at timestamp, op string, {quoted(key)} string, body_json string"
+def document_writes_schema(*key: str) -> str:
+    key_columns = ", ".join(f"{quoted(name)} string" for name in key)
+    return f"seq bigint, sent_at timestamp, op string, {key_columns}, body_json string"
 
 
 SCHEMAS = {
@@ -23,6 +24,7 @@ SCHEMAS = {
     "csv_file_pieces": "file_id bigint, piece_no bigint, piece_text string",
     "passengers": ", ".join(f"{name} string" for name in (PASSENGER_KEY, *PASSENGER_FIELDS)),
     "passenger_writes": document_writes_schema(PASSENGER_KEY),
+    "events": "event_id bigint, props string",
     "text_lines": "file_id bigint, line_no bigint, line_text string",
     "matrix_a": CELLS,
     "matrix_b": CELLS,

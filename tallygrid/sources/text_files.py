@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallygrid.operators.ordering import with_preceding
-from tallygrid.operators.skew import lookup_join, sized
+from tallygrid.session import materialize
 from tallygrid.sources.collection import Collection
 
+SPLIT = ["file_id", "split"]
 # A file that goes this far without a line feed is cut at carriage returns instead.
 MAX_STRETCH_BYTES = 2**25
 
@@ -22,26 +25,66 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(folder).selectExpr("_metadata.file_path AS file_id", "value AS line_text")
 
 
-def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file_id, split, line_no, raw)`` for every line of a folder's files, numbered from 1 per file.
+@dataclass(frozen=True)
+class SplitLines:
+    """A folder's lines ``(file_id, split, place, raw)`` where they were read, and one row of summary per split.
 
     LF, CRLF or CR ends a line. The ``raw`` values of consecutive lines, joined, give those lines with the
     line ends that they have in the file. Spark drops the separator that it cuts at, so files are cut at a
     single known one, and the stretches in between are cut further here.
+
+    ``place`` counts up within a split. The lines are written down once, because a second scan might cut the files
+    elsewhere. Only the summaries are shuffled to find the line on which each split starts.
     """
-    without_feeds = _files_short_of_line_feeds(spark, folder)
-    at_feeds = _stretches(spark, folder, "\n").where(~F.col("file_id").isin(without_feeds))
-    lines = _numbered(at_feeds.withColumn("raws", F.regexp_extract_all("stretch", F.lit(_LINE), 0)))
-    return lines.union(_lines_cut_at_returns(spark, folder, without_feeds)) if without_feeds else lines
 
+    lines: DataFrame
+    splits: DataFrame
+
+    @classmethod
+    def read(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        marked: Callable[[DataFrame], DataFrame] = lambda lines: lines,
+        summary: Sequence[Column] = (),
+    ) -> SplitLines:
+        """``marked`` may add columns to the lines, and ``summary`` adds aggregates of them to each split."""
+        without_feeds = _files_short_of_line_feeds(spark, folder)
+        at_returns = F.col("file_id").isin(without_feeds)
+        lines = _lines_of(_stretches(spark, folder, "\n").where(~at_returns), _LINE)
+        if without_feeds:
+            # A line feed right after a cut is the second half of a line end.
+            lines = lines.union(_lines_of(_stretches(spark, folder, "\r").where(at_returns), rf"(?:\A\n)?+{_LINE}"))
+        placed = lines.withColumn("place", F.monotonically_increasing_id())
+        lines = materialize(marked(placed.withColumn("after_feed", at_returns & F.col("raw").startswith("\n"))))
+
+        # At the very start of a file, though, such a line feed ends a blank line that was not read.
+        counts = ("count(*) AS rows", "min(place) AS first", "int(split = 0 AND min_by(after_feed, place)) AS blank")
+        splits = lines.groupBy(*SPLIT).agg(*map(F.expr, counts), *summary)
+        read_so_far = F.sum(F.expr("rows + blank")).over(Window.partitionBy("file_id").orderBy("split"))
+        splits = splits.withColumn("shift", read_so_far - F.expr("rows + first - 1")).drop("rows", "first")
+        if without_feeds:
+            # The return put back after the last stretch adds a line if the file ends in a line feed.
+            ends = read_lines(spark, folder).where(at_returns).groupBy("file_id").agg(F.count("*").alias("last_line"))
+            splits = splits.join(ends, "file_id", "left")
+        return cls(lines.drop("after_feed"), materialize(splits))
+
+    def numbered(self) -> DataFrame:
+        """The lines with their ``line_no``, from 1 per file, and with the summary of their split."""
+        lines = self.lines.join(self.splits, SPLIT).withColumn("line_no", F.expr("place + shift"))
+        if "last_line" in lines.columns:
+            unread = self.splits.where("blank = 1").selectExpr("*", "1L AS line_no", "'' AS raw")
+            lines = lines.where("nvl(line_no <= last_line, TRUE)").unionByName(unread, allowMissingColumns=True)
+        return lines.drop("place", "shift", "blank", "last_line")
 
-def without_line_ends(raw: Column | str = "raw") -> Column:
-    return F.btrim(raw, F.lit("\r\n"))
 
+def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``(file_id, split, raw, line_no)`` for every line of a folder's files; see :class:`SplitLines`."""
+    return SplitLines.read(spark, folder).numbered()
 
-def with_earlier_lines(lines: DataFrame, **aggregates: tuple[str, str]) -> DataFrame:
-    """Add aggregates over the earlier lines of the same file, as :func:`with_preceding` defines them."""
-    return with_preceding(lines, ["file_id"], "line_no", F.col("split"), **aggregates)
+
+def without_line_ends(raw: Column | str = "raw") -> Column:
+    return F.btrim(raw, F.lit("\r\n"))
 
 
 def write_lines_in_order(rows: DataFrame, line: str, order: str, target: Collection) -> None:
@@ -61,31 +104,15 @@ def _stretches(spark: SparkSession, folder: str, separator: str, **options: int)
 
 
 def _files_short_of_line_feeds(spark: SparkSession, folder: str) -> list[str]:
-    """The large files of which a reader that skips overlong lines misses something."""
+    """The large files of which a reader that skips overlong lines misses something.
+
+    That is at most one name per ``MAX_STRETCH_BYTES`` of input, a part of the listing that Spark holds anyway.
+    """
     stretches = _stretches(spark, folder, "\n", **{_SKIP_LINES_FROM: MAX_STRETCH_BYTES})
     large = stretches.where(F.col("file_size") > MAX_STRETCH_BYTES).groupBy("file_id", "file_size")
     seen = large.agg(F.sum(F.octet_length("stretch")).alias("seen"))
     return [row.file_id for row in seen.where(f"seen + {_BYTE_ORDER_MARK_BYTES} < file_size").collect()]
 
 
-def _with_earlier_stretches(stretches: DataFrame, **aggregates: tuple[str, str]) -> DataFrame:
-    if "place" not in stretches.columns:
-        stretches = stretches.withColumn("place", F.monotonically_increasing_id())
-    return with_preceding(stretches, ["file_id"], "place", F.col("split"), **aggregates)
-
-
-def _numbered(stretches: DataFrame) -> DataFrame:
-    counted = _with_earlier_stretches(stretches.drop("stretch"), earlier=("sum", "size(raws)"))
-    lines = counted.select("*", F.posexplode("raws").alias("within", "raw"))
-    return lines.selectExpr("file_id", "split", "nvl(earlier, 0) + within + 1 AS line_no", "raw")
-
-
-def _lines_cut_at_returns(spark: SparkSession, folder: str, files: list[str]) -> DataFrame:
-    is_chosen = F.col("file_id").isin(files)
-    stretches = _with_earlier_stretches(_stretches(spark, folder, "\r").where(is_chosen), follows=("max", "TRUE"))
-    # A line feed right after a cut is the second half of a line end.
-    line = F.when(F.col("follows"), rf"(?:\A\n)?+{_LINE}").otherwise(_LINE)
-    lines = _numbered(stretches.withColumn("raws", F.regexp_extract_all("stretch", line, 0)))
-    # The return put back after the last stretch adds a line if the file ends in a line feed.
-    counts = sized(read_lines(spark, folder).where(is_chosen).groupBy("file_id").count())
-    return lookup_join(lines, counts, ["file_id"]).where("line_no <= count").select(lines.columns)
+def _lines_of(stretches: DataFrame, line: str) -> DataFrame:
+    return stretches.select(*SPLIT, F.explode(F.regexp_extract_all("stretch", F.lit(line), 0)).alias("raw"))

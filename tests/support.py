@@ -6,6 +6,7 @@ import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from typing import Any
 from unittest import mock
 
 import duckdb
@@ -83,10 +84,11 @@ def sql_result(folder: str, sql: str) -> pa.Table:
 
 
 def _flat(table: pa.Table) -> pa.Table:
-    """The table with one row per element of its list column, if it has one, and with structs taken apart."""
+    """The table with one row per element of its one list column, structs taken apart. Several lists become text."""
     lists = [field.name for field in table.schema if pa.types.is_list(field.type)]
-    if not lists:
-        return table
+    if len(lists) != 1:
+        as_text = {name: pa.array(map(repr, table[name].to_pylist()), pa.string()) for name in lists}
+        return pa.table({name: as_text.get(name, table[name]) for name in table.column_names})
     (name,) = lists
     owners = [(row, place) for row, items in enumerate(table[name]) for place in range(len(items))]
     flat = table.drop_columns(name).take(pa.array([row for row, _ in owners], pa.int64()))
@@ -145,15 +147,30 @@ def rows_scanned(result: DataFrame) -> int:
     return sum(scans.apply(number).metrics().apply("numOutputRows").value() for number in range(scans.size()))
 
 
+def shuffles_of(result: DataFrame) -> list[tuple[list[str], int]]:
+    """The columns of each shuffle in a plan without adaptive execution, and the rows that it has written so far."""
+    found, nodes = [], [result._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        nodes += (node.children().apply(number) for number in range(node.children().size()))
+        if node.nodeName() == "Exchange":
+            found.append((list(node.schema().fieldNames()), node.metrics().apply("shuffleRecordsWritten").value()))
+    return found
+
+
+def _physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().sparkPlan().toString()
+
+
 @contextmanager
-def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+def recorded_plans(spark: SparkSession, describe: Callable[[DataFrame], Any] = _physical_plan) -> Iterator[list]:
     """The physical plans of all that the block writes, checkpoints or collects in a session."""
     plans, frame_type = [], type(spark.range(0))
 
     def recording(action: Callable) -> Callable:
         def run(rows: DataFrame, *args, **kwargs):
             if rows.sparkSession is spark:
-                plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+                plans.append(describe(rows))
             return action(rows, *args, **kwargs)
 
         return run

@@ -11,11 +11,11 @@ import pytest
 
 from tallygrid.operators import profiling
 from tallygrid.plans import loading
-from tallygrid.sources import text_files
+from tallygrid.sources import csv_files, text_files
 from tallygrid.sources.bulk import document_pairs
 from tallygrid.sources.csv_files import read_csv_files
 from tests import csv_by_hand
-from tests.support import frame, rows_of, settings
+from tests.support import frame, recorded_plans, rows_of, settings, shuffles_of
 
 FIRST_FILE = '''PassengerId,Sex,Name,Deck,Fare
 1,male,"Ames, Bo",,7.5
@@ -94,7 +94,9 @@ def test_a_restart_after_the_load_goes_on_from_the_stored_collection(spark, fold
 @pytest.mark.parametrize("max_stretch", [text_files.MAX_STRETCH_BYTES, 60])
 def test_every_line_of_messy_files_is_accounted_for(spark, tmp_path, store, monkeypatch, max_stretch):
     monkeypatch.setattr(text_files, "MAX_STRETCH_BYTES", max_stretch)
-    files = csv_by_hand.messy_files()
+    monkeypatch.setattr(csv_files, "PIECE_BYTES", 2 * max_stretch)
+    returns = "passengerid,note\r" + '1,"a\rb"\r' * 20
+    files = csv_by_hand.messy_files() | {90: f"\n{returns}", 91: f"{returns}\n", 92: f'{returns}2,"c\r\n\nd"\n'}
     (tmp_path / "in").mkdir()
     for number, content in files.items():
         (tmp_path / "in" / f"{number:02}").write_bytes(content.encode())
@@ -116,7 +118,27 @@ def test_lines_between_two_stray_quotes_are_never_gathered(spark, tmp_path):
     files = read_csv_files(spark, str(tmp_path), max_record_bytes=400)
     expected = [(1, 1, "id,x"), (2, 1002, None), (1004, 102, None), (1106, 1, "5,fine")]
     assert rows_of(files.records.drop("file_id")) == expected
-    assert [row.text for row in files.lines_of(files.records).orderBy("line_no").collect()] == lines
+    rejected = files.lines_of(files.records.selectExpr("*", "'other' AS reason")).orderBy("line_no").collect()
+    assert [row.text for row in rejected] == lines
+    assert [row.reason for row in rejected] == ["other", *["malformed"] * 1002, *["too_large"] * 102, "other"]
+
+
+def test_a_size_limit_is_optional_and_holds_for_one_line_too(tmp_path, store):
+    (tmp_path / "a.csv").write_text(f'id,x\n1,"{"a" * 60}\n{"b" * 60}"\n2,{"c" * 200}\n3,d\n')
+    target = store.collection("docs")
+    assert loading.load_csv_folder(str(tmp_path / "a.csv"), target, "id").count() == 3
+    loading.load_csv_folder(str(tmp_path / "a.csv"), target, "id", shards=9, max_record_bytes=100)
+    assert rows_of(target.quarantine.read().select("line_no", "reason")) == [(n, "too_large") for n in (2, 3, 4)]
+    assert target.notes["lines"] == {"header": 1, "loaded": 1, "replaced": 0, "quarantined": 3}
+
+
+@pytest.mark.parametrize(("cell", "expected"), [('"one line"', 0), ('"two\nlines"', 1)])
+def test_the_text_is_shuffled_at_most_once_to_find_the_records(spark, tmp_path, cell, expected):
+    for name in "ab":
+        (tmp_path / name).write_text(f"7,{cell}\n" * 50)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}), recorded_plans(spark, shuffles_of) as plans:
+        assert len(read_csv_files(spark, str(tmp_path)).records.collect()) == 100
+    assert sum(bool({"raw", "raws", "buf"} & set(columns)) for plan in plans for columns, _ in plan) == expected
 
 
 def test_thousands_of_header_names_are_stored_profiled_and_exported(spark, store):

@@ -43,7 +43,7 @@ def test_an_upsert_replaces_documents_whole_and_can_be_repeated(spark, stored):
 
 def test_a_replay_goes_on_from_the_last_seq_after_a_stop(spark, stored):
     documents.replay(stored, frame(spark, LOG[:3], WRITE), "id")
-    with stopping(Collection, "commit", when=lambda collection: collection.path == stored.path):
+    with stopping(Collection, "commit_after", when=lambda collection: collection.path == stored.path):
         documents.replay(stored, frame(spark, LOG[:5], WRITE), "id")
     assert stored.notes["last_seq"] == 3
     for _ in range(2):
@@ -104,15 +104,15 @@ def test_a_refresh_that_stopped_after_any_commit_reports_the_same_changes(spark,
     assert rows_of(store.collection(results.name(2)).read()) == [("sex", "f", 2)]
 
 
-def test_a_late_write_is_applied_or_quarantined(spark, stored):
-    first = [(5, "index", "a", '{"sex": "new"}')]
+def test_a_late_write_counts_as_if_it_had_come_in_order(spark, stored):
+    first = [(5, "index", "a", '{"sex": "new"}'), (6, "update", "z", '{"cabin.no": "9"}')]
     late = [(3, "index", "a", '{"sex": "old"}'), (4, "index", "z", '{"sex": "f"}')]
     documents.replay(stored, frame(spark, first, WRITE), "id")
     for _ in range(2):
         replayed = documents.replay(stored, frame(spark, first + late, WRITE), "id")
-        assert rows_of(replayed) == [("a", "new", None), ("b", "m", "1"), ("z", "f", None)]
-        assert rows_of(stored.quarantine.read().select("seq", "reason")) == [(3, "late")]
-    assert stored.notes["last_seq"] == 5
+        assert rows_of(replayed) == [("a", "new", None), ("b", "m", "1"), ("z", "f", "9")]
+        assert rows_of(stored.quarantine.read().select("seq", "reason")) == [(6, "unknown_document")]
+    assert stored.notes["last_seq"] == 6
 
 
 def bodies_of(spark, texts) -> list:
