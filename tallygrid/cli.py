@@ -11,20 +11,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.catalog import named_queries
-from tallygrid.functions.labels import cell_id
-from tallygrid.functions.sql import constant_rows, quoted
-from tallygrid.operators import documents, jobs, profiling
-from tallygrid.operators.matrix import CELL, valid_cells
+from tallygrid.operators import bodies, documents, jobs, profiling
+from tallygrid.operators.matrix import valid_cells
 from tallygrid.plans import documents as merges
 from tallygrid.plans import loading, product_runs, products, profiles, run_reports, text
 from tallygrid.plans.jobs import run_tracked_profile
 from tallygrid.session import build_session
 from tallygrid.sources.collection import Collection, Store
 from tallygrid.sources.job_log import JobLog
-from tallygrid.sources.matrices import read_matrix
+from tallygrid.sources.keyed import KeyedCollection
+from tallygrid.sources.matrices import read_entries, read_matrix
 from tallygrid.sources.random_matrix import VALUE_RANGE
 from tallygrid.sources.result_sets import RESULT_PREFIX, ResultSets
-from tallygrid.sources.tables import CELL_WRITES, CELLS, document_writes_schema
+from tallygrid.sources.tables import CELL_WRITES, document_writes_schema
 from tallygrid.streaming import feeds
 from tallygrid.streaming import jobs as streams
 
@@ -61,8 +60,15 @@ def _collection(store: Store, args: Arguments, role: str) -> Collection:
     return store.collection(getattr(args, role), getattr(args, f"{role}_format"), **options)
 
 
+def _cells(store: Store, args: Arguments, role: str) -> DataFrame:
+    return valid_cells(read_entries(_collection(store, args, role)))
+
+
 _SOURCE, _TARGET = _collection_args("source"), _collection_args("target")
 _KEY = _arg("--key", "the field that identifies a document", required=True)
+_STORED_KEY = _arg("--key", "the key's columns; by default those that the collection was stored by", nargs="+")
+_BATCH = _arg("--batch", "the batch's number, counted upward, so that a rerun applies it only once", type=int)
+_PRODUCT = _arg("--product", "the collection that the product replaces", default=product_runs.PRODUCT)
 _SHARDS = _arg("--shards", "the number of shards to write", type=int, default=1)
 _NODES = _arg("--nodes", "the cluster size to log the run under", type=int, default=1)
 _SEED = _arg("--seed", "the seed of the random draws", type=int, default=42)
@@ -84,29 +90,44 @@ _RECT_SIZES = _size("m", "rows of A"), _size("n", "columns of A and rows of B"),
     _KEY,
     _SHARDS,
     _arg("--bare-quotes", "accept quotes inside unquoted cells", action="store_true"),
+    _arg("--max-record-bytes", "quarantine longer records; by default there is no limit", type=int),
 )
 def load_csv(store: Store, args: Arguments):
     """Replace a collection by the documents in CSV files, and show the first two."""
     target = _collection(store, args, "target")
-    loaded = loading.load_csv_folder(args.folder, target, args.key, args.shards, args.bare_quotes)
+    options = {"bare_quotes": args.bare_quotes, "max_record_bytes": args.max_record_bytes}
+    loaded = loading.load_csv_folder(args.folder, target, args.key, args.shards, **options)
     return documents.peek(loaded, args.key.lower())
 
 
-@_command(_arg("folder", "a folder of bulk-load files"))
+@_command(
+    _arg("folder", "a folder of bulk-load files"),
+    _SHARDS,
+    _arg("--load-id", "a name under which a stopped load can be run again without counting a write twice"),
+)
 def load_bulk(store: Store, args: Arguments):
     """Store the documents of bulk-load files in the collections that they name, and print each one's size."""
-    return loading.load_bulk_folder(args.folder, store)
+    return dict(loading.load_bulk_folder(args.folder, store, args.shards, args.load_id))
+
 
+@_command(*_SOURCE)
+def field_types(store: Store, args: Arguments):
+    """Show the fields of a bulk-loaded collection, the JSON kinds that each holds and the type that fits them."""
+    return bodies.field_types(_collection(store, args, "source").read()).orderBy(F.desc("docs"), "field")
 
-@_command(*_SOURCE, _arg("ids", "the ids to fetch", nargs="+"), _arg("--key", "the id field", default="doc_id"))
+
+@_command(*_SOURCE, *_TARGET, _SHARDS)
+def to_columns(store: Store, args: Arguments):
+    """Copy a bulk-loaded collection into one with a typed column per field."""
+    return loading.store_as_columns(_collection(store, args, "source"), _collection(store, args, "target"), args.shards)
+
+
+@_command(*_SOURCE, _arg("ids", "the ids to fetch", nargs="+"), _STORED_KEY)
 def get(store: Store, args: Arguments):
     """Print the documents with the given ids, and which of the ids are unknown. A cell's id is like 12-3."""
-    stored = _collection(store, args, "source").read()
-    if args.key not in stored.columns and set(CELL) <= set(stored.columns):
-        stored = stored.withColumn(args.key, cell_id())
-    ids = constant_rows(store.spark, [{args.key: one} for one in args.ids], f"{quoted(args.key)} string")
-    matching = stored.where(F.col(quoted(args.key)).isin(args.ids))
-    return [row.asDict(recursive=True) for row in documents.lookup(matching, ids, args.key).collect()]
+    fetched = KeyedCollection(_collection(store, args, "source"), args.key).fetch_ids(args.ids)
+    answers = [row.asDict(recursive=True) for row in fetched.orderBy("doc_id").collect()]
+    return [{**(answer.pop("doc") or {}), **answer} for answer in answers]
 
 
 @_command(*_SOURCE, *_TARGET, _SHARDS, _arg("--key", "the field to shard by"))
@@ -127,17 +148,41 @@ def export_bulk(store: Store, args: Arguments):
 @_command(*_SOURCE, _arg("target", "where the files go"), _arg("--address", "INDEX/TYPE", required=True))
 def export_matrix(store: Store, args: Arguments):
     """Export a stored matrix as bulk-load files keyed by position, and print the folder that holds them."""
-    target, cells = store.collection(args.target, "text"), valid_cells(_collection(store, args, "source").read(CELLS))
+    target, cells = store.collection(args.target, "text"), _cells(store, args, "source")
     loading.export_cells(cells, target, *args.address.split("/"))
     return target.locations()
 
 
-@_command(*_SOURCE, *_TARGET, _KEY, _arg("--whole-only", "use only whole-document writes", action="store_true"))
+@_command(*_SOURCE, *_TARGET, _STORED_KEY, _arg("--whole-only", "use only whole-document writes", action="store_true"))
 def apply_writes(store: Store, args: Arguments):
-    """Bring the target collection up to date from the source, a write log."""
-    writes = _collection(store, args, "source").read(document_writes_schema(args.key))
+    """Bring the target collection up to date from the source, a write log whose rows may come late or twice."""
     merge = merges.upsert if args.whole_only else merges.replay
-    return documents.count_rows(merge(_collection(store, args, "target"), writes, args.key))
+    return documents.count_rows(merge(_collection(store, args, "target"), _write_log(store, args), args.key))
+
+
+@_command(*_SOURCE, *_TARGET, _STORED_KEY, _BATCH)
+def write(store: Store, args: Arguments):
+    """Apply the source, one batch of writes, to the target collection, rewriting only the shards concerned."""
+    merges.write(_collection(store, args, "target"), _write_log(store, args), args.key, args.batch)
+
+
+def _write_log(store: Store, args: Arguments) -> DataFrame:
+    key = KeyedCollection(_collection(store, args, "target"), args.key).key
+    return _collection(store, args, "source").read(document_writes_schema(*key))
+
+
+@_command(
+    *_SOURCE,
+    *_TARGET,
+    _STORED_KEY,
+    _arg("--fields", "the fields to set; by default all other columns", nargs="+"),
+    _arg("--order", "the column that orders the patches", default="seq"),
+    _BATCH,
+)
+def patch(store: Store, args: Arguments):
+    """Set fields of the target's records from the source, a table of patches in which null means unchanged."""
+    changes = _collection(store, args, "source").read()
+    merges.patch(_collection(store, args, "target"), changes, args.key, args.fields, args.order, args.batch)
 
 
 @_command(*_SOURCE, *_TARGET, _arg("--field", "count every value of this field only"))
@@ -191,14 +236,26 @@ def load_matrix(store: Store, args: Arguments):
     return str(product_runs.load_matrix(writes, _collection(store, args, "target"), shards=args.shards))
 
 
-@_command(*_collection_args("a"), *_collection_args("b"), _size("n", "rows and columns"), _NODES, _SHARDS)
+@_command(
+    *_SOURCE,
+    *_TARGET,
+    _arg("--side", "which operand it will be", choices=("left", "right"), required=True),
+    _arg("--buckets", "the number of buckets, which both operands must share", type=int, required=True),
+)
+def lay_out(store: Store, args: Arguments):
+    """Copy a stored matrix into buckets of its inner index, so that products with it need not shuffle it."""
+    source, target = _collection(store, args, "source"), _collection(store, args, "target")
+    product_runs.lay_out_operand(source, target, args.side, args.buckets)
+
+
+@_command(*_collection_args("a"), *_collection_args("b"), _size("n", "rows and columns"), _NODES, _SHARDS, _PRODUCT)
 def multiply_square(store: Store, args: Arguments):
     """Multiply two stored square matrices, store the product and log the run."""
     a, b = _collection(store, args, "a"), _collection(store, args, "b")
-    return product_runs.run_square_product(a, b, args.n, store, args.nodes, args.shards).record
+    return product_runs.run_square_product(a, b, args.n, store, args.nodes, args.shards, args.product).record
 
 
-@_command(*_collection_args("a"), *_collection_args("b"), *_RECT_SIZES, _NODES, _SHARDS)
+@_command(*_collection_args("a"), *_collection_args("b"), *_RECT_SIZES, _NODES, _SHARDS, _PRODUCT)
 def multiply_rect(store: Store, args: Arguments):
     """Multiply two stored matrices, or two logs of cell writes; store the product as cells and text and log the run."""
     a, b = _collection(store, args, "a"), _collection(store, args, "b")
@@ -207,8 +264,9 @@ def multiply_rect(store: Store, args: Arguments):
     if logs == 1:
         raise SystemExit("one operand is a log of writes and the other is not; run load-matrix on it first")
     if logs:
-        return product_runs.run_rect_product(a.read(CELL_WRITES), b.read(CELL_WRITES), *run).record
-    return product_runs.run_stored_rect_product(a, b, *run).record
+        writes = a.read(CELL_WRITES), b.read(CELL_WRITES)
+        return product_runs.run_rect_product(*writes, *run, product=args.product).record
+    return product_runs.run_stored_rect_product(a, b, *run, product=args.product).record
 
 
 @_command(
@@ -237,7 +295,7 @@ def export_dense(store: Store, args: Arguments):
 @_command(*_collection_args("a"), *_collection_args("b"), *_collection_args("product"))
 def verify_product(store: Store, args: Arguments):
     """Check a stored product against checksums of its operands; exit with an error if they differ."""
-    a, b = (valid_cells(_collection(store, args, role).read(CELLS)) for role in "ab")
+    a, b = (_cells(store, args, role) for role in "ab")
     verification = products.verify_product(a, b, _collection(store, args, "product"))
     if not verification.passed:
         raise SystemExit(f"{verification.mismatches} checksums differ")
@@ -247,7 +305,7 @@ def verify_product(store: Store, args: Arguments):
 @_command(*_SOURCE, _arg("exponent", "the power to raise it to", type=int), _arg("target", "the folder of its powers"))
 def power(store: Store, args: Arguments):
     """Raise a stored square matrix to a power, going on from the powers already stored."""
-    cells = valid_cells(_collection(store, args, "source").read(CELLS))
+    cells = _cells(store, args, "source")
     powers = Store(store.spark, store.path(args.target))
     return documents.count_rows(products.raise_to_power(cells, args.exponent, powers))
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallygrid.functions.numbers import block_of, half_block_of
 from tallygrid.operators.matrix import CELL, drop_zeros, labelled_union
 from tallygrid.operators.products import require_exact_arithmetic, sum_cells, terms
+from tallygrid.session import shuffle_partitions
 
 BLOCK = ("bi", "bj", "bk")
 
@@ -40,6 +41,10 @@ class Grid:
             raise ValueError(f"the replication factor must be at least 1, not {g}")
         return cls(g, max(-(-longest // g), 1))
 
+    @property
+    def shape(self) -> tuple[int, int, int]:
+        return self.g, 2 * self.g, self.g
+
     def place_left(self, a: DataFrame) -> DataFrame:
         return a.withColumns({"bi": block_of("row_no", self.size), "bj": half_block_of("col_no", self.size)})
 
@@ -51,33 +56,46 @@ class Grid:
 
 
 @dataclass(frozen=True)
-class HashedGrid(Grid):
-    """Deals indices to blocks by hash instead of by range, so that bunched or outlying ones crowd no block."""
+class HashedGrid:
+    """A grid with its own number of blocks along each dimension; :mod:`tallygrid.operators.grids` chooses them.
+
+    Indices are dealt to blocks by hash instead of by range, so that bunched or outlying ones crowd no block.
+    """
 
-    size: int = 1
+    rows: int
+    inner: int
+    cols: int
+
+    @property
+    def shape(self) -> tuple[int, int, int]:
+        return self.rows, self.inner, self.cols
 
     def place_left(self, a: DataFrame) -> DataFrame:
-        return a.withColumns({"bi": _dealt("row_no", self.g), "bj": _dealt("col_no", 2 * self.g)})
+        return a.withColumns({"bi": _dealt("row_no", "bi", self.rows), "bj": _dealt("col_no", "bj", self.inner)})
 
     def place_right(self, b: DataFrame) -> DataFrame:
-        return b.withColumns({"bj": _dealt("row_no", 2 * self.g), "bk": _dealt("col_no", self.g)})
+        return b.withColumns({"bj": _dealt("row_no", "bj", self.inner), "bk": _dealt("col_no", "bk", self.cols)})
+
+    def copy_along(self, rows: DataFrame, coordinate: str) -> DataFrame:
+        return rows.withColumn(coordinate, F.expr(f"explode(sequence(1L, {self.shape[BLOCK.index(coordinate)]}L))"))
 
 
-def _dealt(index: str, blocks: int) -> Column:
-    return F.expr(f"pmod(xxhash64(bigint({index})), {blocks}) + 1")
+def _dealt(index: str, coordinate: str, blocks: int) -> Column:
+    """Each coordinate has its own hash, or a matrix's diagonal would fall into the grid's."""
+    return F.expr(f"pmod(xxhash64({BLOCK.index(coordinate)}, bigint({index})), {blocks}) + 1")
 
 
-def replicate_left(a: DataFrame, grid: Grid) -> DataFrame:
+def replicate_left(a: DataFrame, grid: Grid | HashedGrid) -> DataFrame:
     """Every cell of A once for each of its blocks."""
     return grid.copy_along(grid.place_left(a), "bk").select(*BLOCK, *CELL, "val")
 
 
-def replicate_right(b: DataFrame, grid: Grid) -> DataFrame:
+def replicate_right(b: DataFrame, grid: Grid | HashedGrid) -> DataFrame:
     """Every cell of B once for each of its blocks."""
     return grid.copy_along(grid.place_right(b), "bi").select(*BLOCK, *CELL, "val")
 
 
-def block_entries(a: DataFrame, b: DataFrame, grid: Grid) -> DataFrame:
+def block_entries(a: DataFrame, b: DataFrame, grid: Grid | HashedGrid) -> DataFrame:
     """The content of all blocks, with ``side`` telling A from B."""
     return labelled_union("side", {"A": replicate_left(a, grid), "B": replicate_right(b, grid)})
 
@@ -112,14 +130,23 @@ def partial_sums(a: DataFrame, b: DataFrame, grid: Grid) -> DataFrame:
     return drop_zeros(per_block.agg(F.expr("sum(val) AS val")))
 
 
-def blocked_product(a: DataFrame, b: DataFrame, grid: Grid) -> DataFrame:
-    """A times B with the cells meeting in their blocks. A :class:`HashedGrid` spreads every inner index evenly.
+def blocked_product(a: DataFrame, b: DataFrame, grid: Grid | HashedGrid) -> DataFrame:
+    """A times B with the cells meeting in their blocks, one task per block.
 
-    It needs no count of the inner indices first, but shuffles every cell once per block of its line.
+    A cell is shuffled once per block of its line. Each task adds up its own terms, and those partial sums are
+    shuffled only if the inner index is cut too.
     """
     require_exact_arithmetic(a)
-    left = replicate_left(a, grid).selectExpr(*BLOCK, "row_no", "col_no AS inner_no", "val AS a_val")
-    right = replicate_right(b, grid).selectExpr(*BLOCK, "row_no AS inner_no", "col_no", "val AS b_val")
-    # No cell lies beyond outer block g, so the last copies would meet nothing.
-    met = left.where(f"bk <= {grid.g}").join(right.where(f"bi <= {grid.g}").hint("merge"), [*BLOCK, "inner_no"])
-    return sum_cells(met.selectExpr(*CELL, "a_val * b_val AS val"))
+    rows, inner, cols = grid.shape
+    tasks = min(rows * inner * cols, shuffle_partitions(a.sparkSession))
+    # No cell lies beyond the last outer block, so the copies there would meet nothing.
+    entries = block_entries(a, b, grid).where(f"bi <= {rows} AND bk <= {cols}")
+    entries = entries.withColumn("block", F.expr(f"int(((bi - 1) * {inner} + bj - 1) * {cols} + bk - 1)"))
+
+    def dealt(side: str, *columns: str) -> DataFrame:
+        return entries.where(F.col("side") == side).selectExpr("block", *columns).repartitionById(tasks, "block")
+
+    left = dealt("A", "row_no", "col_no AS inner_no", "val AS a_val")
+    met = left.join(dealt("B", "row_no AS inner_no", "col_no", "val").hint("merge"), ["block", "inner_no"])
+    partials = drop_zeros(met.groupBy("block", *CELL).agg(F.expr("sum(a_val * val) AS val"))).drop("block")
+    return sum_cells(partials) if inner > 1 else partials

@@ -18,6 +18,10 @@ from tallygrid.operators.skew import Tiling, lookup_join, sized, spread_join, us
 from tallygrid.session import checkpoint_with, materialize, materialize_with
 
 LONG_ROW_CELLS = 256
+# A dense right operand is packed in panels of this many columns, few enough for Spark to generate code for.
+PANEL_COLUMNS = 32
+# Packing pays if a row of a panel holds at least this many cells on average.
+_MIN_PANEL_CELLS = 4
 
 
 def require_exact_arithmetic(cells: DataFrame) -> None:
@@ -44,9 +48,31 @@ def product(a: DataFrame, b: DataFrame) -> DataFrame:
     return sum_cells(terms(a, b))
 
 
-def multiply(a: SparseMatrix, b: SparseMatrix, tiling: Tiling | None = None) -> SparseMatrix:
+def panel_product(a: DataFrame, b: DataFrame, width: int) -> DataFrame:
+    """The non-zero cells of A times a dense B, whose rows are packed in panels of ``width`` columns.
+
+    A cell of A meets one packed row per panel instead of one row per cell of B, and scales all its values at once.
+    The terms and their sums are those of :func:`product`, so the result is as exact and fails alike on overflow.
+    """
+    require_exact_arithmetic(a)
+    lanes = [f"_{lane}" for lane in range(width)]
+    packed = b.groupBy(F.expr("row_no AS inner_no"), F.expr(f"(col_no - 1) div {width} AS panel")).agg(
+        *(F.expr(f"max(IF((col_no - 1) % {width} = {lane}, val, NULL)) AS {name}") for lane, name in enumerate(lanes))
+    )
+    left = use_all_cores(a.selectExpr("row_no", "col_no AS inner_no", "val"), "row_no")
+    met = spread_join(left, sized(packed), ["inner_no"])
+    sums = met.groupBy("row_no", "panel").agg(F.array(*(F.expr(f"sum(val * {name})") for name in lanes)).alias("sums"))
+    cells = sums.selectExpr("row_no", "panel", "posexplode(sums) AS (lane, val)")
+    return drop_zeros(cells.selectExpr("row_no", f"panel * {width} + lane + 1 AS col_no", "val"))
+
+
+def multiply(a: SparseMatrix, b: SparseMatrix, tiling: Tiling | None = None, b_density: float = 0.0) -> SparseMatrix:
+    """A times B, by panels if ``b_density`` is known to be high enough and otherwise term by term."""
     if a.n_cols != b.n_rows:
         raise ValueError(f"cannot multiply {a.n_rows} x {a.n_cols} by {b.n_rows} x {b.n_cols}")
+    width = min(b.n_cols, PANEL_COLUMNS)
+    if b_density * width >= _MIN_PANEL_CELLS:
+        return SparseMatrix(panel_product(a.cells, b.cells, width), a.n_rows, b.n_cols)
     return SparseMatrix(sum_cells(terms(a.cells, b.cells, tiling)), a.n_rows, b.n_cols)
 
 

@@ -15,16 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tallygrid.functions.labels import cell_id
 from tallygrid.functions.sql import literal
 from tallygrid.operators import blocks, matrix
+from tallygrid.operators.bucketed import BucketedCells, bucketed_terms, can_meet
 from tallygrid.operators.matrix import MatrixStats, SparseMatrix
-from tallygrid.operators.products import multiply
+from tallygrid.operators.products import multiply, sum_cells
 from tallygrid.operators.skew import Tiling, measure_join
 from tallygrid.plans import operands
-from tallygrid.session import in_parallel, together
+from tallygrid.session import in_parallel, shuffle_partitions, together
+from tallygrid.sources.buckets import read_bucketed, store_bucketed
 from tallygrid.sources.collection import Collection, Store
-from tallygrid.sources.matrices import read_matrix, store_matrix
+from tallygrid.sources.matrices import read_entries, read_matrix, store_matrix
 from tallygrid.sources.random_matrix import VALUE_RANGE, random_matrix, sweep_density
-from tallygrid.sources.run_log import RUN_RECORD, log_run, next_run_id, product_figures, timing_figures
-from tallygrid.sources.tables import CELLS, read_table, table_collection
+from tallygrid.sources.run_log import RUN_RECORD, log_run, product_figures, timing_figures
+from tallygrid.sources.tables import read_table, table_collection
 from tallygrid.sources.text_files import write_lines_in_order
 
 log = logging.getLogger(__name__)
@@ -59,36 +61,73 @@ class ProductRun:
 
 @dataclass(frozen=True)
 class StoredOperands:
-    """Two stored matrices and what one pass over them shows: their extents, their statistics and their hot keys."""
+    """Two stored matrices and what one pass over them shows: their extents, their statistics and their hot keys.
 
-    a: Collection
-    b: Collection
+    ``entries`` and ``is_cell``, the SQL condition for an entry to count, are given by side, ``a`` or ``b``.
+    """
+
+    sources: Mapping[str, Collection]
+    entries: Mapping[str, DataFrame]
+    is_cell: Mapping[str, str]
     figures: Mapping[str, Any]
     tiling: Tiling | None
+    bucketed: tuple[BucketedCells, BucketedCells] | None
 
     @classmethod
-    def inspect(cls, a: Collection, b: Collection) -> StoredOperands:
-        figures = {"ignored": ("sum", f"IF({matrix.IS_CELL}, 0L, 1L)")}
-        for side, condition in (("a", "is_left"), ("b", "NOT is_left")):
+    def inspect(cls, a: Collection, b: Collection, shape: tuple[int | None, ...] = (None,) * 3) -> StoredOperands:
+        """Any two collections of cells or of cell documents. Entries outside ``shape``, if given, are ignored."""
+        sources, is_cell, figures = {"a": a, "b": b}, {}, {}
+        for side, is_side, sizes in (("a", "is_left", shape[:2]), ("b", "NOT is_left", shape[1:])):
+            _check_stored_shape(sources[side], *sizes)
+            is_cell[side] = f"{matrix.in_shape(*sizes)} AND val != 0"
+            figures[f"{side}_ignored"] = ("sum", f"IF(NOT ({is_side}) OR {is_cell[side]}, 0L, 1L)")
             for name, (function, value) in _OPERAND_FIGURES.items():
-                figures[f"{side}_{name}"] = (function, f"IF({condition} AND {matrix.IS_CELL}, {value}, 0)")
-        left, right = a.read(CELLS).selectExpr("*", "col_no AS inner_no"), b.read(CELLS).selectExpr("*", "row_no")
-        tiling, found = measure_join(left, right.toDF(*left.columns), ["inner_no"], **figures)
-        return cls(a, b, {name: value or 0 for name, value in found.items()}, tiling)
+                figures[f"{side}_{name}"] = (function, f"IF({is_side} AND {is_cell[side]}, {value}, 0)")
+        left, right = together(a.spark, partial(read_entries, a), partial(read_entries, b))
+        bucketed = _bucketed_alike(a, b)
+        sides = left.selectExpr("*", "col_no AS inner_no"), right.selectExpr("*", "row_no AS inner_no")
+        tiling, found = measure_join(*sides, None if bucketed else ["inner_no"], **figures)
+        found = {name: value or 0 for name, value in found.items()}
+        return cls(sources, {"a": left, "b": right}, is_cell, found, tiling, bucketed)
 
     @property
     def largest_index(self) -> int:
         return max(self.figures[f"{side}_last_{index}"] for side in "ab" for index in ("row", "col"))
 
+    @property
+    def ignored(self) -> int:
+        return self.figures["a_ignored"] + self.figures["b_ignored"]
+
     def shaped(self, side: str, n_rows: int, n_cols: int) -> tuple[SparseMatrix, MatrixStats]:
         """The operand ``a`` or ``b`` in the given shape, which its cells must fit, and its statistics."""
-        source, own = getattr(self, side), {name: self.figures[f"{side}_{name}"] for name in _OPERAND_FIGURES}
-        operand = SparseMatrix(matrix.valid_cells(source.read(CELLS)), n_rows, n_cols)
+        own = {name: self.figures[f"{side}_{name}"] for name in _OPERAND_FIGURES}
+        operand = SparseMatrix(self.entries[side].where(self.is_cell[side]).drop("document"), n_rows, n_cols)
         for index, size in ((own["last_row"], n_rows), (own["last_col"], n_cols)):
             if index > size:
-                raise ValueError(f"{source.path} has index {index}, which does not fit size {size}")
+                raise ValueError(f"{self.sources[side].path} has index {index}, which does not fit size {size}")
         return operand, MatrixStats.from_figures(n_rows, n_cols, own)
 
+    def ignored_entries(self) -> DataFrame:
+        """``(operand, row_no, col_no, val, document, reason)`` for the entries that are no cells within the shape."""
+        reason = """CASE WHEN row_no IS NULL OR col_no IS NULL OR val IS NULL THEN 'incomplete'
+                         WHEN val = 0 THEN 'zero' ELSE 'out_of_range' END AS reason"""
+        ignored = {
+            side.upper(): rows.where(f"{self.figures[f'{side}_ignored'] > 0} AND ({self.is_cell[side]}) IS NOT TRUE")
+            for side, rows in self.entries.items()
+        }
+        return matrix.labelled_union("operand", ignored).selectExpr("*", reason)
+
+
+def _check_stored_shape(source: Collection, n_rows: int | None, n_cols: int | None) -> None:
+    stored = [source.notes.get(name, 0) for name in ("n_rows", "n_cols")]
+    if n_rows is not None and (stored[0] > n_rows or stored[1] > n_cols):
+        raise ValueError(f"{source.path} is {stored[0]} x {stored[1]}, which does not fit size {n_rows} x {n_cols}")
+
+
+def _bucketed_alike(a: Collection, b: Collection) -> tuple[BucketedCells, BucketedCells] | None:
+    left, right = read_bucketed(a), read_bucketed(b)
+    return (left, right) if left and right and can_meet(left, right) else None
+
 
 def _store_product(
     a: tuple[SparseMatrix, MatrixStats],
@@ -96,11 +135,14 @@ def _store_product(
     target: Collection,
     square: bool,
     shards: int | None = None,
-    tiling: Tiling | None = None,
+    stored: StoredOperands | None = None,
 ) -> ProductRun:
     """Replace ``target`` by A times B. The run's record still lacks its id and its timing."""
     (left, a_stats), (right, b_stats) = a, b
-    product = multiply(left, right, tiling)
+    if stored and stored.bucketed:
+        product = SparseMatrix(sum_cells(bucketed_terms(*stored.bucketed)), left.n_rows, right.n_cols)
+    else:
+        product = multiply(left, right, stored and stored.tiling, b_stats.density or 0.0)
     grid = blocks.Grid.for_product(left.n_rows, left.n_cols, right.n_cols, a_stats.cell_count + b_stats.cell_count)
     mean_load = blocks.mean_load(blocks.tile_counts(left.cells, right.cells, grid), grid)
     c_stats, load = together(target.spark, lambda: store_matrix(product, target, shards), mean_load.first)
@@ -110,41 +152,80 @@ def _store_product(
     return ProductRun(a_stats, b_stats, c_stats, record)
 
 
-def _logged(run: ProductRun, store: Store, nodes: int, started: float, dense: bool) -> ProductRun:
+def _logged(
+    run: ProductRun, store: Store, nodes: int, started: float, dense: bool, product: str = PRODUCT
+) -> ProductRun:
     """End a run: with ``dense``, write its product as text rows too, and append its record to the store's log."""
     if dense:
-        export_dense(read_matrix(store.collection(PRODUCT)), store.collection(f"{PRODUCT}-dense", "text"))
+        export_dense(read_matrix(store.collection(product)), store.collection(f"{product}-dense", "text"))
     return replace(run, record=log_run(store.collection(RUN_LOG), run.record | timing_figures(nodes, started)))
 
 
 def _multiply_stored(
-    stored: StoredOperands, shape: tuple[int, int, int], store: Store, square: bool, shards: int | None
+    stored: StoredOperands, shape: tuple[int, int, int], target: Collection, square: bool, shards: int | None
 ) -> ProductRun:
     m, n, p = shape
-    log.info("ignored %d entries with an index below 1 or a null or zero value", stored.figures["ignored"])
-    a, b = stored.shaped("a", m, n), stored.shaped("b", n, p)
-    run = _store_product(a, b, store.collection(PRODUCT), square, shards, stored.tiling)
-    return replace(run, ignored=stored.figures["ignored"])
+    log.info("ignored %d entries with an index outside the shape or a null or zero value", stored.ignored)
+    run = _store_product(stored.shaped("a", m, n), stored.shaped("b", n, p), target, square, shards, stored)
+    return replace(run, ignored=stored.ignored)
 
 
 def run_square_product(
-    a: Collection, b: Collection, n: int, store: Store, nodes: int = 1, shards: int | None = None
+    a: Collection,
+    b: Collection,
+    n: int,
+    store: Store,
+    nodes: int = 1,
+    shards: int | None = None,
+    product: str = PRODUCT,
 ) -> ProductRun:
-    """Multiply two stored n x n matrices, replace the store's product and append the run to its log."""
+    """Multiply two stored n x n matrices, replace the collection ``product`` and append the run to the store's log."""
     started = time.monotonic()
     matrix.check_sizes(n)
-    run = _multiply_stored(StoredOperands.inspect(a, b), (n, n, n), store, square=True, shards=shards)
+    run = _multiply_stored(StoredOperands.inspect(a, b), (n, n, n), store.collection(product), True, shards)
     return _logged(run, store, nodes, started, dense=False)
 
 
 def run_stored_rect_product(
-    a: Collection, b: Collection, m: int, n: int, p: int, store: Store, nodes: int = 1, shards: int | None = None
+    a: Collection,
+    b: Collection,
+    m: int,
+    n: int,
+    p: int,
+    store: Store,
+    nodes: int = 1,
+    shards: int | None = None,
+    product: str = PRODUCT,
+    dense: bool = True,
 ) -> ProductRun:
-    """Multiply a stored m x n and a stored n x p matrix, replace the product and its text rows, and log the run."""
-    started = time.monotonic()
+    """Multiply a stored m x n and a stored n x p matrix, replace the collection ``product`` and log the run.
+
+    An operand is a table of cells or any collection of documents with ``row``, ``col`` and ``val``, such as a
+    bulk-loaded one. Entries that are no cells within the shape replace the product's quarantine. With ``dense``,
+    the product is written as text rows too.
+    """
+    started, target = time.monotonic(), store.collection(product)
     matrix.check_sizes(m, n, p)
-    run = _multiply_stored(StoredOperands.inspect(a, b), (m, n, p), store, square=False, shards=shards)
-    return _logged(run, store, nodes, started, dense=True)
+    stored = StoredOperands.inspect(a, b, (m, n, p))
+    run, rejected = together(
+        store.spark,
+        partial(_multiply_stored, stored, (m, n, p), target, False, shards),
+        partial(target.quarantine.stage, stored.ignored_entries()),
+    )
+    target.quarantine.commit(rejected)
+    return _logged(run, store, nodes, started, dense, product)
+
+
+def lay_out_operand(source: Collection, target: Collection, side: str, buckets: int) -> None:
+    """Replace ``target`` by a stored matrix, laid out as the ``left`` or the ``right`` operand of many products.
+
+    A product of a left and a right operand with equally many buckets then shuffles neither.
+    """
+    cells, notes = matrix.valid_cells(read_entries(source)), source.notes
+    extent = cells.selectExpr("nvl(max(row_no), 0) AS n_rows", "nvl(max(col_no), 0) AS n_cols")
+    shape = notes if "n_rows" in notes else extent.first()
+    index = {"left": "col_no", "right": "row_no"}[side]
+    store_bucketed(SparseMatrix(cells, shape["n_rows"], shape["n_cols"]), target, index, buckets)
 
 
 def load_matrix(
@@ -183,6 +264,7 @@ def run_rect_product(
     nodes: int = 1,
     shards: int | None = None,
     dense: bool = True,
+    product: str = PRODUCT,
 ) -> ProductRun:
     """Load an m x n and an n x p matrix from their writes, multiply them and append the run to the store's log.
 
@@ -195,8 +277,8 @@ def run_rect_product(
         store.spark, partial(load_matrix, a_writes, a, m, n, shards), partial(load_matrix, b_writes, b, n, p, shards)
     )
     loaded = (read_matrix(a), a_stats), (read_matrix(b), b_stats)
-    run = _store_product(*loaded, store.collection(PRODUCT), square=False, shards=shards)
-    return _logged(run, store, nodes, started, dense)
+    run = _store_product(*loaded, store.collection(product), square=False, shards=shards)
+    return _logged(run, store, nodes, started, dense, product)
 
 
 def export_dense(source: SparseMatrix, target: Collection) -> DataFrame:
@@ -250,8 +332,7 @@ def run_size_sweep(store: Store, sizes: Sequence[int] = SWEEP_SIZES, seed: int =
     and a restart skips those.
     """
     run_log, sweep = store.collection(RUN_LOG), f"sweep-seed-{seed}-nodes-{nodes}"
-    run_ids = dict(run_log.notes.get(sweep, {}))
-    pending = [n for n in dict.fromkeys(sizes) if str(n) not in run_ids]
+    pending = [n for n in dict.fromkeys(sizes) if f"{sweep}-size-{n}" not in run_log.notes]
 
     def generated(n: int, name: str) -> tuple[SparseMatrix, MatrixStats]:
         target = store.collection(f"{sweep}/size-{n}/matrix-{name}")
@@ -263,17 +344,16 @@ def run_size_sweep(store: Store, sizes: Sequence[int] = SWEEP_SIZES, seed: int =
     for n, a, b in zip(pending, matrices[::2], matrices[1::2]):
         started = time.monotonic()
         run = _store_product(a, b, store.collection(f"{sweep}/size-{n}/{PRODUCT}"), square=True)
-        record = run.record | timing_figures(nodes, started)
-        run_ids[str(n)] = next_run_id(run_log)
-        log_run(run_log, record, **{sweep: dict(run_ids)})
-    return run_log.read(RUN_RECORD).where(f"array_contains({literal([run_ids[str(n)] for n in sizes])}, run_id)")
+        log_run(run_log, run.record | timing_figures(nodes, started), name=f"{sweep}-size-{n}")
+    run_ids = [run_log.notes[f"{sweep}-size-{n}"] for n in sizes]
+    return run_log.read(RUN_RECORD).where(f"array_contains({literal(run_ids)}, run_id)")
 
 
 def _square_run(spark: SparkSession, data_dir: str) -> Store:
     """Run the square product at the least size that holds both operands."""
     store, started = Store.scratch(spark), time.monotonic()
     stored = StoredOperands.inspect(*(table_collection(spark, data_dir, name) for name in ("matrix_a", "matrix_b")))
-    run = _multiply_stored(stored, (stored.largest_index,) * 3, store, square=True, shards=None)
+    run = _multiply_stored(stored, (stored.largest_index,) * 3, store.collection(PRODUCT), square=True, shards=None)
     _logged(run, store, 1, started, dense=False)
     return store
 
@@ -289,6 +369,24 @@ def multiply_square(spark: SparkSession, data_dir: str) -> DataFrame:
     return _square_run(spark, data_dir).collection(PRODUCT).read()
 
 
+def multiply_shared_operand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A times B and A times A, run side by side from one bucketed copy of A that neither run shuffles."""
+    store, n, buckets = Store.scratch(spark), operands.square_size(spark, data_dir), shuffle_partitions(spark)
+
+    def laid_out(table: str, side: str) -> Collection:
+        target = store.collection(f"{table}-{side}")
+        lay_out_operand(table_collection(spark, data_dir, table), target, side, buckets)
+        return target
+
+    def run(name: str, table: str) -> DataFrame:
+        run_square_product(shared, laid_out(table, "right"), n, store, product=name)
+        return store.collection(name).read()
+
+    shared, rights = laid_out("matrix_a", "left"), {"AB": "matrix_b", "AA": "matrix_a"}
+    products = together(spark, *(partial(run, *product) for product in rights.items()))
+    return matrix.labelled_union("product", dict(zip(rights, products)))
+
+
 def square_run_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record of the square product's run, as read back from the run log."""
     records = _square_run(spark, data_dir).collection(RUN_LOG).read()

@@ -1,6 +1,6 @@
 """What the product runs return, stated in DuckDB SQL."""
 
-from tallygrid.plans.operands_sql import RECTANGULAR, SQUARE
+from tallygrid.plans.operands_sql import RECTANGULAR, SQUARE, product_of
 
 _MEASURES = """
 sizes AS (
@@ -39,3 +39,7 @@ SELECT row_no, list(coalesce(val, 0) ORDER BY col_no) AS cells,
        string_agg(coalesce(val, 0) || ',', '' ORDER BY col_no) AS line
 FROM places LEFT JOIN c USING (row_no, col_no) GROUP BY row_no
 """
+
+MULTIPLY_SHARED_OPERAND = f"""
+WITH {SQUARE} SELECT 'AB' AS product, * FROM c UNION ALL SELECT 'AA', * FROM ({product_of("a", "a")})
+"""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import math
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -11,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.operators import blocks, matrix, products
+from tallygrid.operators.grids import ProductShape
 from tallygrid.operators.incremental import LiveProduct
 from tallygrid.operators.matrix import SparseMatrix
 from tallygrid.operators.similarity import similar_column_pairs
@@ -24,6 +24,7 @@ from tallygrid.plans.operands import (
 )
 from tallygrid.session import checkpoint, materialize, materialize_with, shuffle_partitions, together
 from tallygrid.sources.collection import Collection, Store
+from tallygrid.sources.matrices import read_entries
 from tallygrid.sources.merged_table import compact
 
 log = logging.getLogger(__name__)
@@ -46,7 +47,7 @@ class Verification:
 def verify_product(a: DataFrame, b: DataFrame, stored: Collection) -> Verification:
     """Compare the row and column totals of a stored product with those that its operands predict."""
     sums, figures = materialize_with(
-        products.checksums(a, b, stored.read()), mismatches="count_if(expected_sum != stored_sum)"
+        products.checksums(a, b, read_entries(stored)), mismatches="count_if(expected_sum != stored_sum)"
     )
     if figures["mismatches"]:
         log.error("%s is not the product of its operands: %d checksums differ", stored.path, figures["mismatches"])
@@ -67,6 +68,14 @@ def multiply_by_blocks(a: DataFrame, b: DataFrame, n_cols: int, target: Collecti
     return partials.read()
 
 
+def multiply_in_fitted_grid(a: DataFrame, b: DataFrame) -> DataFrame:
+    """A times B in about one block per task, with the dimensions cut so that the fewest rows are shuffled."""
+    shape = ProductShape.measure(a, b)
+    grid = shape.best_grid(shuffle_partitions(a.sparkSession))
+    log.info("a grid of %d x %d x %d blocks shuffles at most %d rows", *grid.shape, shape.shuffled_rows(grid))
+    return blocks.blocked_product(a, b, grid)
+
+
 def raise_to_power(cells: DataFrame, exponent: int, powers: Store) -> DataFrame:
     """Store a square matrix's power as the collection ``power-<exponent>`` and return its cells.
 
@@ -122,9 +131,9 @@ def block_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def multiply_blocked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The square product with the cells meeting in a grid of about one block per task."""
-    grid = blocks.HashedGrid(math.ceil((shuffle_partitions(spark) / 2) ** (1 / 3)))
-    return blocks.blocked_product(*square_operands(spark, data_dir), grid)
+    """The square and the rectangular product, each with its cells meeting in a grid that fits its shapes."""
+    pairs = {"square": square_operands(spark, data_dir), "rect": map(materialize, rect_operands(spark, data_dir))}
+    return matrix.labelled_union("pair", {name: multiply_in_fitted_grid(*pair) for name, pair in pairs.items()})
 
 
 def block_partials(spark: SparkSession, data_dir: str) -> DataFrame:

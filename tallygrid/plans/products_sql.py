@@ -31,7 +31,9 @@ SELECT bi, bj, bk, count(*) FILTER (side = 'A') AS a_entries, count(*) FILTER (s
 FROM entries GROUP BY bi, bj, bk, g, s
 """
 
-MULTIPLY_BLOCKED = f"WITH {SQUARE} SELECT * FROM c"
+MULTIPLY_BLOCKED = f"""
+(WITH {SQUARE} SELECT 'square' AS pair, * FROM c) UNION ALL (WITH {RECTANGULAR} SELECT 'rect', * FROM c)
+"""
 
 BLOCK_PARTIALS = f"""
 WITH {RECTANGULAR}

@@ -1,11 +1,25 @@
-"""Matrix collections, which keep a matrix's shape with its cells."""
+"""Matrix collections, which keep a matrix's shape with its cells, and the cells in any other collection."""
 
 from __future__ import annotations
 
 from typing import Any
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallygrid.functions.parsing import json_object
+from tallygrid.operators.bodies import holds_bodies
+from tallygrid.operators.documents import as_map
 from tallygrid.operators.matrix import CELL, CELL_FIGURES, MatrixStats, SparseMatrix
+from tallygrid.operators.skew import use_all_cores
+from tallygrid.session import materialize_with
 from tallygrid.sources.collection import Collection
+from tallygrid.sources.tables import CELLS
+
+# The field of a cell's document that each column of a cell table comes from.
+CELL_FIELDS = {"row_no": "row", "col_no": "col", "val": "val"}
+
+_WHOLE_TYPES = ("tinyint", "smallint", "int", "bigint")
 
 
 def store_matrix(matrix: SparseMatrix, target: Collection, shards: int | None = None, **notes: Any) -> MatrixStats:
@@ -20,3 +34,37 @@ def read_matrix(source: Collection) -> SparseMatrix:
     if "n_rows" not in notes:
         raise ValueError(f"{source.path} holds no matrix with a known shape")
     return SparseMatrix(source.read().select(*CELL, "val"), notes["n_rows"], notes["n_cols"])
+
+
+def read_entries(source: Collection) -> DataFrame:
+    """``(row_no, col_no, val, document)`` for every row of a table of cells, or of any collection of documents.
+
+    A document's fields ``row``, ``col`` and ``val`` count if they are whole numbers. Where one is not, it is null
+    and ``document`` holds the stored row as JSON. A value beyond 64 bits fails the job, and so does a collection
+    that does not exist or that has documents but no such entry, which would otherwise pass for a zero matrix.
+    """
+    is_bare_csv = source.format == "csv" and not source.version().schema
+    stored = source.read(CELLS if is_bare_csv else None)
+    types = dict(stored.dtypes)
+    if all(types.get(name) in _WHOLE_TYPES for name in CELL_FIELDS):
+        return stored.selectExpr(*(f"bigint({name}) AS {name}" for name in CELL_FIELDS), "string(NULL) AS document")
+
+    members = json_object(F.col("body")) if holds_bodies(stored.schema) else as_map(stored.columns)
+    parsed = use_all_cores(stored).select(F.struct("*").alias("stored"), F.explode(F.array(members)).alias("members"))
+    numbers = parsed.select(
+        "stored", *(_digits(name).try_cast("bigint").alias(name) for name in CELL), _digits("val").alias("val")
+    )
+    is_entry = " AND ".join(f"{name} IS NOT NULL" for name in CELL_FIELDS)
+    entries, figures = materialize_with(
+        numbers.selectExpr(*CELL, "bigint(val) AS val", f"IF({is_entry}, NULL, to_json(stored)) AS document"),
+        documents="count(*)",
+        others="count(document)",
+    )
+    if 0 < figures["documents"] == figures["others"]:
+        raise ValueError(f"{source.path} is no matrix: none of its documents has a whole row, col and val")
+    return entries
+
+
+def _digits(column: str) -> Column:
+    text = F.coalesce(F.col("members")[CELL_FIELDS[column]], F.col("members")[column])
+    return F.when(text.rlike(r"\A-?[0-9]++\z"), text)

@@ -10,7 +10,7 @@ from typing import Any
 from tallygrid.functions.sql import constant_rows
 from tallygrid.operators.blocks import Grid
 from tallygrid.operators.matrix import MatrixStats
-from tallygrid.sources.collection import Collection
+from tallygrid.sources.collection import Collection, Version
 from tallygrid.sources.merged_table import limit_parts
 from tallygrid.sources.tables import SCHEMAS
 
@@ -52,16 +52,23 @@ def timing_figures(nodes: int, started: float) -> dict[str, Any]:
     return {"nodes": nodes, "time_ms": time.time_ns() // 10**6, "elap_sec": round(time.monotonic() - started, 2)}
 
 
-def next_run_id(run_log: Collection) -> int:
-    last_id = run_log.notes.get("last_run_id")
-    if last_id is None and run_log.exists():
-        last_id = run_log.read(RUN_RECORD).selectExpr("max(run_id)").first()[0]
-    return (last_id or 0) + 1
+def log_run(run_log: Collection, figures: Mapping[str, Any], name: str | None = None) -> dict[str, Any]:
+    """Append one record under the next ``run_id`` and return it. The log's note ``name``, if given, gets that id.
+
+    A record is published only on top of the very version that its id was drawn from. Of runs that end at the
+    same time, all but one therefore draw again, and no two share an id.
+    """
+    while True:
+        current = run_log.version()
+        record = {**figures, "run_id": _last_run_id(run_log, current) + 1}
+        part = run_log.stage(constant_rows(run_log.spark, [record], RUN_RECORD))
+        notes = dict.fromkeys(filter(None, ("last_run_id", name)), record["run_id"])
+        if run_log.commit_after(current, part, current.parts, **notes):
+            limit_parts(run_log)
+            return record
 
 
-def log_run(run_log: Collection, figures: Mapping[str, Any], **notes: Any) -> dict[str, Any]:
-    """Append one record under the next ``run_id`` and return it."""
-    record = {**figures, "run_id": next_run_id(run_log)}
-    run_log.append(constant_rows(run_log.spark, [record], RUN_RECORD), last_run_id=record["run_id"], **notes)
-    limit_parts(run_log)
-    return record
+def _last_run_id(run_log: Collection, version: Version) -> int:
+    if "last_run_id" in version.notes or not version.parts:
+        return version.notes.get("last_run_id", 0)
+    return run_log.read_parts(version.parts, RUN_RECORD).selectExpr("nvl(max(run_id), 0)").first()[0]

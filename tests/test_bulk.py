@@ -6,12 +6,19 @@ import json
 
 import pytest
 
+from tallygrid.operators import bodies, profiling
+from tallygrid.plans import documents, loading, product_runs, profiles
+from tallygrid.plans.jobs import run_tracked_profile
 from tallygrid.plans.loading import BULK_QUARANTINE, load_bulk_folder
-from tests.support import rows_of, settings
+from tallygrid.sources.collection import Collection
+from tallygrid.sources.job_log import JobLog
+from tallygrid.sources.keyed import KeyedCollection
+from tallygrid.sources.result_sets import ResultSets
+from tests.support import cells_of, dense_of, files_of, frame, random_dense, rows_of, settings
 
 
-def action(doc_id, index: str = "people") -> str:
-    return json.dumps({"index": {"_id": doc_id, "_index": index, "_type": "doc"}})
+def action(doc_id, index: str | None = "people", doc_type: str | None = "doc") -> str:
+    return json.dumps({"index": {"_id": doc_id, "_index": index, "_type": doc_type}})
 
 
 def folder_of(path, **files: list[str]) -> str:
@@ -22,17 +29,17 @@ def folder_of(path, **files: list[str]) -> str:
 
 
 def test_bad_pairs_are_quarantined_and_the_others_go_where_their_actions_say(spark, store, tmp_path):
-    first = [action("a"), '{"v": 1}', action("a"), "", action(None), "{}", action("a", "../up"), "{}", "junk", "{}"]
+    first = [action("a"), '{"v": 1}', action("a"), "", action(None), "{}", action("a", None), "{}", "junk", "{}"]
     second = [action("a"), ' {"v": 2.50}', action(7, "pets"), "{}", action("a ")]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "50"}):
         sizes = load_bulk_folder(folder_of(tmp_path / "in", f1=first, f2=second), store)
-    assert sizes == {"people/doc": 1, "pets/doc": 1}
+    assert dict(sizes) == {"people/doc": 1, "pets/doc": 1}
     assert rows_of(store.collection("people/doc").read()) == [("a", ' {"v": 2.50}', 2)]
     assert rows_of(store.collection("pets/doc").read()) == [("7", "{}", 1)]
     assert rows_of(store.collection(BULK_QUARANTINE).read().selectExpr("right(file_id, 2)", "line_no", "reason")) == [
         ("f1", 3, "not_an_object"),
         ("f1", 5, "no_id"),
-        ("f1", 7, "bad_address"),
+        ("f1", 7, "no_index"),
         ("f1", 9, "unknown_action"),
         ("f2", 5, "not_an_object"),
     ]
@@ -45,3 +52,106 @@ def test_a_second_load_adds_to_the_first_and_spares_other_collections(spark, sto
     store.collection("pets/doc").replace(spark.range(1))
     with pytest.raises(ValueError, match="would be overwritten"):
         load_bulk_folder(folder_of(tmp_path / "three", f=[action("a", "pets"), "{}"]), store)
+
+
+def test_any_address_loads_inside_the_store_and_can_be_fetched(spark, store, tmp_path):
+    addresses = [("people", "_doc"), ("i" * 200, "doc"), ("a@b", "x*y"), ("../up", "doc"), (f"{tmp_path}/out", ".")]
+    lines = [line for address in [*addresses, ("plain", None)] for line in (action("a", *address), "{}")]
+    names = ["/".join(address) for address in [*addresses, ("plain", "_doc")]]
+    assert dict(load_bulk_folder(folder_of(tmp_path / "in", f=lines), store)) == dict.fromkeys(names, 1)
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["in", "store"]
+    for name in names[:2]:
+        assert KeyedCollection(store.collection(name)).fetch_ids(["a"]).first().found
+
+
+def test_a_later_load_rewrites_only_its_shards_and_a_rerun_counts_no_write_twice(store, tmp_path):
+    many = [line for n in range(200) for line in (action(n), "{}")]
+    load_bulk_folder(folder_of(tmp_path / "one", f=many), store, shards=12)
+    people = store.collection("people/doc")
+    before, later = set(files_of(people)), folder_of(tmp_path / "two", f=[action(7), '{"v": 1}'])
+    for _ in range(2):
+        assert dict(load_bulk_folder(later, store, load_id="tuesday")) == {"people/doc": 200}
+    assert len(before) == 12 and len(before - set(files_of(people))) == 1
+    assert KeyedCollection(people).fetch_ids(["7"]).first().doc == ("7", '{"v": 1}', 2)
+
+
+def reloaded(store, export, rows, *address: str) -> Collection:
+    files = store.collection(f"files/{address[0]}", "text")
+    export(rows, files, *address)
+    load_bulk_folder(*files.locations(), store)
+    return store.collection("/".join(address[:2]))
+
+
+def test_an_exported_and_reloaded_matrix_multiplies_to_the_same_product(spark, store):
+    dense = random_dense(1, (12, 12), 0.4)
+    matrix = reloaded(store, loading.export_cells, cells_of(spark, dense), "m", "elem")
+    product_runs.run_square_product(matrix, matrix, 12, store, shards=3, product="square")
+    square = store.collection("square")
+    product_runs.run_stored_rect_product(square, matrix, 12, 12, 12, store)
+    assert (dense_of(store.collection("matrix-c").read(), (12, 12)) == dense @ dense @ dense).all()
+    row, col, val = square.read().first()
+    assert KeyedCollection(square).fetch_ids([f"{row}-{col}"]).first().doc.val == val
+
+
+def test_documents_that_are_no_cells_are_quarantined_and_no_matrix_at_all_stops_the_run(store, tmp_path):
+    entries = ['"row": 1, "col": 1, "val": 3', '"row": 1, "col": 9, "val": 1', '"row": 2, "col": 1, "val": 0.5']
+    lines = [line for n, members in enumerate(entries) for line in (action(n, "m"), f"{{{members}}}")]
+    lines += [action("a"), '{"name": "x"}', action("a", "huge"), f'{{"row": 1, "col": 1, "val": {2**63}}}']
+    load_bulk_folder(folder_of(tmp_path / "in", f=lines), store)
+    matrix, product = store.collection("m/doc"), store.collection("matrix-c")
+    assert product_runs.run_stored_rect_product(matrix, matrix, 2, 2, 2, store).ignored == 4
+    rejected = product.quarantine.read().where("operand = 'A'")
+    assert rows_of(rejected.selectExpr("reason", "get_json_object(document, '$.doc_id')", "col_no")) == [
+        ("incomplete", "2", 1),
+        ("out_of_range", None, 9),
+    ]
+    for name, error in (("people/doc", "is no matrix"), ("huge/doc", "CAST_"), ("mistyped", "no collection")):
+        with pytest.raises(Exception, match=error):
+            product_runs.run_stored_rect_product(matrix, store.collection(name), 2, 2, 2, store)
+    assert rows_of(product.read()) == [(1, 1, 9)] and store.collection("run-log").read().count() == 1
+
+
+def test_a_reloaded_collection_gives_the_same_profile(spark, store):
+    rows = [(str(n), ["", 'a"\n', "é", None][n % 4], n % 3, "body") for n in range(20)]
+    original = frame(spark, rows, "id string, `a.b` string, doc_version bigint, body string")
+    people, results = reloaded(store, loading.export_documents, original, "people", "doc", "id"), ResultSets(store)
+    run_tracked_profile("job", people, results, JobLog(store))
+    expected = rows_of(profiling.profile(original))
+    assert rows_of(profiles.append_profile(people, store.collection("counts"))) == expected
+    assert rows_of(store.collection(results.name(1)).read()) == expected
+    again = reloaded(store, loading.export_documents, people.read(), "copy", "doc", "doc_id")
+    assert rows_of(again.read()) == rows_of(people.read())
+
+
+def test_the_schema_of_bodies_is_found_and_gives_typed_columns(spark, store):
+    texts = [
+        '{"n": 1, "x": 1, "ok": true, "mixed": "7", "Mixed": {"a": "\\":", "a": 2}}',
+        f'{{"n": "first", "n": -2, "x": {2**63}, "ok": null, "mixed": 7}}',
+    ]
+    source = store.collection("bodies")
+    source.replace(frame(spark, [(str(n), text, 1) for n, text in enumerate(texts)], bodies.BULK_DOCUMENTS))
+    assert rows_of(bodies.field_types(source.read())) == [
+        ("Mixed", 1, 0, 0, 0, 0, 1, 0, "string"),
+        ("mixed", 2, 1, 1, 0, 0, 0, 0, "string"),
+        ("n", 2, 0, 2, 0, 0, 0, 0, "bigint"),
+        ("ok", 1, 0, 0, 0, 1, 0, 1, "boolean"),
+        ("x", 2, 0, 1, 1, 0, 0, 0, "double"),
+    ]
+    typed = loading.store_as_columns(source, store.collection("typed"), shards=2)
+    assert [row.asDict() for row in typed.orderBy("_id").collect()] == [
+        {"_id": "0", "mixed": "7", "n": 1, "x": 1.0, "ok": True, "_other_fields": {"Mixed": '{"a":"\\":","a":2}'}},
+        {"_id": "1", "mixed": "7", "n": -2, "x": 2.0**63, "ok": None, "_other_fields": {}},
+    ]
+
+
+def test_writes_and_patches_keep_the_kinds_in_a_body_and_count_its_versions(spark, store):
+    target = store.collection("bodies")
+    target.replace(frame(spark, [(key, ' {"n": 7.50, "s": "7"}', 3) for key in "ab"], bodies.BULK_DOCUMENTS))
+    log = [(1, "update", "a", '{"t": "]\\"", "n": null}'), (2, "index", "c", '{ "z": [] }'), (3, "update", "d", "{}")]
+    documents.write(target, frame(spark, log + log, "seq bigint, op string, doc_id string, body_json string"))
+    documents.patch(target, frame(spark, [(1, "a", 5)], "seq bigint, doc_id string, step int"))
+    assert rows_of(target.read()) == [
+        ("a", '{"n":7.50,"s":"7","t":"]\\"","step":5}', 5),
+        ("b", ' {"n": 7.50, "s": "7"}', 3),
+        ("c", '{ "z": [] }', 1),
+    ]

@@ -7,7 +7,8 @@ import json
 import pytest
 
 from tallygrid.cli import main
-from tests.support import data_dir, dense_of, files_of, rows_of
+from tallygrid.sources.tables import document_writes_schema
+from tests.support import data_dir, dense_of, files_of, rows_of, write_rows
 
 
 @pytest.fixture
@@ -71,3 +72,16 @@ def test_named_queries_are_listed_and_run(command, store):
     assert "\nword_ranking: Every word" in command("queries")
     command("query", "peek_documents", data_dir("sf0.001"), "--into", "peeked")
     assert store.collection("peeked").read().count() == 2
+
+
+def test_a_sharded_collection_is_written_to_patched_and_fetched_from(command, tmp_path):
+    (tmp_path / "in.csv").write_text(f"Id,Sex\n1,male\n2,male\n3,{'x' * 100}\n")
+    command("load-csv", tmp_path / "in.csv", "docs", "--key", "Id", "--shards", 4, "--max-record-bytes", 50)
+    write_rows(tmp_path / "log", [(1, None, "update", "1", '{"deck": "B"}')], document_writes_schema("id"))
+    write_rows(tmp_path / "patches", [(1, "1", "female", 30)], "seq bigint, id string, sex string, age int")
+    command("write", tmp_path / "log", "docs", "--batch", 1)
+    command("patch", tmp_path / "patches", "docs", "--batch", 2)
+    assert json.loads(command("get", "docs", 1, 3)) == [
+        {"doc_id": "1", "found": True, "id": "1", "sex": "female", "_other_fields": {"deck": "B", "age": "30"}},
+        {"doc_id": "3", "found": False},
+    ]

@@ -42,18 +42,19 @@ def writes_of(spark, dense, *extra):
 
 @examples(max_examples=6, deadline=None, database=None, derandomize=True)
 @given(operands(), st.integers(1, 7))
-def test_plain_and_blocked_products_equal_numpy(spark, pair, g):
+def test_plain_packed_and_blocked_products_equal_numpy(spark, pair, g):
     a, b = (cells_of(spark, dense) for dense in pair)
     expected = pair[0] @ pair[1]
     grid = blocks.Grid.for_product(*pair[0].shape, pair[1].shape[1], 0, g)
     assert (dense_of(products.product(a, b), expected.shape) == expected).all()
-    for layout in (grid, blocks.HashedGrid(g)):
+    assert (dense_of(products.panel_product(a, b, g), expected.shape) == expected).all()
+    for layout in (grid, blocks.HashedGrid(g, 1 + g % 2, 2)):
         assert (dense_of(blocks.blocked_product(a, b, layout), expected.shape) == expected).all()
 
 
 def test_hashed_blocks_spread_a_heavy_column_despite_an_outlying_index(spark):
     column = frame(spark, [(row, 7, 1) for row in (*range(1, 3000), 10**9)], CELLS)
-    loads = [row["count"] for row in blocks.HashedGrid(4).place_left(column).groupBy("bi").count().collect()]
+    loads = [row["count"] for row in blocks.HashedGrid(4, 8, 4).place_left(column).groupBy("bi").count().collect()]
     assert len(loads) == 4 and max(loads) < 850
 
 
@@ -76,8 +77,9 @@ def test_the_replication_factor_is_the_rounded_fourth_root(cells, n):
 
 def test_a_value_beyond_64_bits_fails_the_job(spark):
     large = cells_of(spark, [[2**31, 2**31], [2**31, 2**31]])
-    with pytest.raises(Exception, match="ARITHMETIC_OVERFLOW"):
-        products.product(large, large).collect()
+    for overflowing in (products.product(large, large), products.panel_product(large, large, 2)):
+        with pytest.raises(Exception, match="ARITHMETIC_OVERFLOW"):
+            overflowing.collect()
     with settings(spark, {"spark.sql.ansi.enabled": "false"}), pytest.raises(ValueError, match="ansi"):
         products.product(large, large)
 
