@@ -69,7 +69,7 @@ def token_shards(docs: DataFrame, args: Arguments) -> None:
 
 def mask_secrets(docs: DataFrame, args: Arguments) -> DataFrame:
     """Replace secrets by markers, scanning only what the ledger has not seen."""
-    return SecretScanner(Collection(docs.sparkSession, args.ledger)).redact(docs)
+    return SecretScanner(Collection(docs.sparkSession, args.ledger)).redact(docs, min_score=args.min_score)
 
 
 def shard(docs: DataFrame, args: Arguments) -> None:
@@ -104,7 +104,7 @@ _OPTIONS = {
     encode: {"ranks": None},
     mask_pii: {"min-score": 0.5},
     token_shards: {"tokenizer": None, "end-id": 0},
-    mask_secrets: {"ledger": None},
+    mask_secrets: {"ledger": None, "min-score": 0.5},
     shard: {"shards": 16, "slack": 0.0},
     spelling_variants: {"min-length": 6, "min-count": 5, "ratio": 5},
     prefix_trie: {},

@@ -15,7 +15,7 @@ from tallygrid.llm.spans import scored_matches
 class SecretRule:
     """A match of ``pattern`` is a finding if its group ``value_group`` has at least ``min_length`` characters.
 
-    Every match contains ``literal``, which spares most texts the search.
+    Every match contains ``literal``, which spares most texts the search. A value that ``unless`` matches is no finding.
     """
 
     kind: str
@@ -24,6 +24,7 @@ class SecretRule:
     literal: str = ""
     value_group: int = 0
     min_length: int = 1
+    unless: str | None = None
 
     @property
     def version(self) -> str:
@@ -33,29 +34,44 @@ class SecretRule:
     def search(self, text: Column, only_if: Column) -> Column:
         def score(match: Column, _before: Column, _after: Column) -> Column:
             value = F.regexp_extract(match, self.pattern, self.value_group) if self.value_group else match
-            return F.when(F.length(value) >= self.min_length, self.confidence)
+            is_long = F.length(value) >= self.min_length
+            return F.when(is_long & ~value.rlike(self.unless) if self.unless else is_long, self.confidence)
 
         return scored_matches(text, self.kind, self.pattern, score, only_if & text.contains(self.literal))
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *+[:=] *+"""
+_KEY_MARKER = r"-----{} [A-Z0-9 ]{{0,20}}PRIVATE KEY(?: BLOCK)?-----".format
+# One more line of a key: a header, or encoded text. Line breaks and slashes may be escaped, as they are in JSON.
+_KEY_LINE = (
+    r"(?:\s|\\++[nr])*+(?:(?:Proc-Type|DEK-Info|Version|Comment): [^\r\n\\]*+"
+    r"""|(?:[A-Za-z0-9+/=]|\\/){16,}+|[A-Za-z0-9+/=]++(?![^\r\n\\"']))"""
+)
+
 SECRET_RULES = (
+    SecretRule("assign", rf"""{_ASSIGNMENT}["']?([A-Za-z0-9+/_.=-]+)""", 0.7, value_group=2, min_length=6),
+    SecretRule("access", r"AKIA[A-Z0-9]{16,}", 0.95, "AKIA"),
+    # Most long hexadecimal numbers are commit ids and checksums.
+    SecretRule("hex", r"[0-9a-f]{24,}", 0.4),
+    # The whole of an assigned value with signs or spaces, of which the first rule sees at most the start.
     SecretRule(
-        "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?([A-Za-z0-9+/_.=-]+)""",
+        "assign_value",
+        rf"""{_ASSIGNMENT}("[^"\n]++"|'[^'\n]++'|\S++)""",
         0.7,
         value_group=2,
         min_length=6,
+        unless=r"""\A["']?[A-Za-z0-9+/_.=-]*+["',;)\]}]*+\z""",
     ),
-    SecretRule("access", r"AKIA[A-Z0-9]{16,}", 0.95, "AKIA"),
-    SecretRule("hex", r"[0-9a-f]{24,}", 0.4),
+    # A key reaches to its END line or, if it was cut off, to its last line of encoded text.
     SecretRule(
         "private_key",
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]*+-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
+        rf"{_KEY_MARKER('BEGIN')}(?:(?:[^-]++|-(?!----))*+{_KEY_MARKER('END')}|(?:{_KEY_LINE})*+)",
         1.0,
         "PRIVATE KEY",
     ),
     SecretRule("github_token", r"gh[oprsu]_[A-Za-z0-9]{36,}", 0.95, "_"),
     SecretRule("slack_token", r"xox[abprs]-[A-Za-z0-9-]{10,}", 0.95, "xox"),
     SecretRule("web_token", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}", 0.8, ".eyJ"),
+    SecretRule("bearer_token", r"(?<=Bearer )[\w.~+/-]{20,}+=*+", 0.8, "Bearer "),
     SecretRule("url_password", r"(?<=://)[^\s:/@]++:[^\s/@]{3,}+(?=@)", 0.8, "://"),
 )

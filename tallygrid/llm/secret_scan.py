@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallygrid.llm.columns import whole_text
 from tallygrid.llm.secret_rules import SECRET_RULES, SecretRule
 from tallygrid.llm.spans import SPANS, in_text_order, located, redacted
-from tallygrid.operators.skew import lookup_join, sized
+from tallygrid.operators.skew import fits_broadcast, lookup_join, sized
 from tallygrid.sources.collection import Collection
 from tallygrid.sources.merged_table import limit_parts
 
@@ -37,16 +37,18 @@ class SecretScanner:
 
         A null text is the empty blob and has no findings. Null ids, repeated rows and other columns, such
         as a path or a revision, stay as they are, but one named ``spans`` is replaced. No rows give no rows.
+        A text of any length is scanned whole, in linear time, by one task that holds it about ten times over.
         """
         found = self._with_findings(versions, F.struct("*").dropFields("text"))
         return found.select(F.col("row").withField("spans", F.col("spans")).alias("row")).select("row.*")
 
-    def redact(self, versions: DataFrame, length_column: str | None = None) -> DataFrame:
-        """``versions`` with each finding in ``text`` replaced by its kind, as in ``[ACCESS]``.
+    def redact(self, versions: DataFrame, length_column: str | None = None, min_score: float = 0.5) -> DataFrame:
+        """``versions`` with each finding of at least ``min_score`` replaced by its kind, as in ``[ACCESS]``.
 
         A changed row gets the new length in ``length_column``, if one is named. All else stays as it is.
         """
         found = self._with_findings(versions, F.struct("*"))
+        found = found.withColumn("spans", F.filter("spans", lambda span: span["score"] >= min_score))
         masked = found.withColumn("text", redacted(F.col("row.text"), F.col("spans")))
         row = F.col("row").withField("text", F.col("text"))
         if length_column:
@@ -56,18 +58,27 @@ class SecretScanner:
 
     def update(self, versions: DataFrame) -> int:
         """Scan what the ledger lacks of ``versions``, and return the number of such pairs of blob and rule."""
-        blobs = versions.select(_blob(), _path(), whole_text().alias("text"))
-        # At a known size, a short list of unseen blobs is broadcast and no text is shuffled.
-        due = blobs.join(sized(self._unseen(blobs)), ["blob", "path"])
         searches = [rule.search(F.col("text"), F.array_contains("rules", rule.version)) for rule in self.rules]
-        entries = due.select("blob", "path", "rules", located(searches).alias("spans"))
-        entries = entries.dropDuplicates(["blob", "path"]).drop("path")
+        entries = self.due(versions).select("blob", "rules", located(searches).alias("spans"))
         part = self.ledger.stage(entries, figures={"pairs": "sum(size(rules))"})
         if part.figures["pairs"]:
             self.ledger.commit(part, keep=None)
             limit_parts(self.ledger)
         return part.figures["pairs"] or 0
 
+    def due(self, versions: DataFrame) -> DataFrame:
+        """``(blob, text, rules)``: exactly one row for each blob that some of the current rules have not seen.
+
+        Each task drops its own copies of a blob before the shuffle, so no blob is a hot key.
+        """
+        blobs = versions.select(_blob(), whole_text().alias("text"))
+        if not self.ledger.exists():
+            return blobs.dropDuplicates(["blob"]).withColumn("rules", self._versions())
+        unseen = sized(self._unseen(blobs))
+        if fits_broadcast(unseen):
+            return blobs.join(F.broadcast(unseen), "blob").dropDuplicates(["blob"])
+        return blobs.dropDuplicates(["blob"]).join(unseen, "blob")
+
     def findings(self) -> DataFrame:
         """``(blob, spans)`` for the blobs in which the current rule versions found something."""
         version_of = F.create_map(*(F.lit(part) for rule in self.rules for part in (rule.kind, rule.version)))
@@ -78,27 +89,22 @@ class SecretScanner:
 
     def _with_findings(self, versions: DataFrame, row: Column) -> DataFrame:
         self.update(versions)
-        paths = versions.select(_blob(), _path(), row.alias("row"))
+        # The holder tells the rows of one blob apart, even under one path, so that the join can spread them.
+        holder = F.xxhash64("doc_id", F.spark_partition_id()).alias("holder")
+        paths = versions.select(_blob(), holder, row.alias("row"))
         found = lookup_join(paths, sized(self.findings()), ["blob"], "left")
         return found.select("row", F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))
 
+    def _versions(self) -> Column:
+        return F.lit([rule.version for rule in self.rules])
+
     def _unseen(self, blobs: DataFrame) -> DataFrame:
-        """``(blob, path, rules)``: one path of each blob that some of the current ``rules`` have not seen."""
+        """``(blob, rules)`` for the blobs that some of the current rule versions have not seen."""
         seen = self.ledger.read(LEDGER).groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("seen"))
-        current = F.lit([rule.version for rule in self.rules])
-        return (
-            blobs.groupBy("blob")
-            .agg(F.min("path").alias("path"))
-            .join(seen, "blob", "left")
-            .select("blob", "path", F.coalesce(F.array_except(current, "seen"), current).alias("rules"))
-            .where(F.size("rules") > 0)
-        )
+        lacking = F.coalesce(F.array_except(self._versions(), "seen"), self._versions()).alias("rules")
+        known = blobs.select("blob").distinct().join(seen, "blob", "left")
+        return known.select("blob", lacking).where(F.size("rules") > 0)
 
 
 def _blob() -> Column:
     return F.unhex(F.sha2(whole_text(), 256)).alias("blob")
-
-
-def _path() -> Column:
-    """Tells the holders of one blob apart, so that joins spread them over tasks."""
-    return F.xxhash64("doc_id").alias("path")

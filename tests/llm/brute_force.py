@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 import string
 import struct
@@ -11,10 +12,12 @@ from collections import Counter, defaultdict
 from functools import cache
 from itertools import combinations
 
+import regex
 import tiktoken
 import xxhash
 from tokenizers import Tokenizer
 
+from tallygrid.llm import pii, quality, toxicity_features
 from tallygrid.llm.bpe import read_ranks
 from tallygrid.llm.pieces import tokenizer_file
 
@@ -100,13 +103,41 @@ def benchmark_decontamination(docs, items, window: int = 10) -> list[tuple]:
     return rows
 
 
+def _fails_a_line_rule(lines: list[str], at: int, uses: Counter) -> bool:
+    """Only word lists and patterns come from the library."""
+    line, size = lines[at], len(lines[at])
+    entries = len(re.findall(r"\s[|>»›·•](?!\S)", line, re.ASCII)) + 1
+    label = regex.sub(r"\A\P{L}+|(?<=\p{L})\P{L}+\Z", "", line).lower()
+    if (entries > 2 and size <= 30 * entries) or label in quality.NAVIGATION_LABELS:
+        return True
+    if size <= 200:
+        phrases = regex.findall(rf"(?<!\p{{L}})(?:{'|'.join(quality.BOILERPLATE_PHRASES)})", line.lower())
+        if re.search(quality.COPYRIGHT, line) or 2 * len("".join(re.findall(quality.LINK, line))) >= size:
+            return True
+        hints = (uses[line] > 1) + bool(re.search(quality.LICENCE, line))
+        is_at_edge = at < 2 or at >= len(lines) - 2
+        if 4 * len("".join(phrases)) >= 3 * size or 2 * hints + is_at_edge + min(len(phrases), 2) >= 3:
+            return True
+    has_end = re.search(r"""[.!?…؟।]["'”’»)\]]*(?!\S)|[。！？]""", line, re.ASCII)
+    return 10 * len(re.findall("[#*$%&|<>]", line)) > size or not has_end
+
+
+def cleaned(text: str | None) -> tuple[str, int]:
+    """A text without its failing lines, and their code points."""
+    lines = (text or "").split("\n")
+    uses = Counter(lines)
+    failing = {at for at, line in enumerate(lines) if words_of(line) and _fails_a_line_rule(lines, at, uses)}
+    return "\n".join(line for at, line in enumerate(lines) if at not in failing), sum(len(lines[at]) for at in failing)
+
+
 def quality_rules(docs) -> list[tuple]:
     rows = []
     for doc_id, text in docs:
         words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
         repeated = len(covered_by_repeats(words, 3, Counter(runs_of(words, 3))))
         counts = sum(map(len, words)), len(re.findall("[#*$%&|<>]", text or "")), len(lines) - len(set(lines))
-        rows.append((doc_id, len(words), *counts, repeated, len(words) < 50 or 100 * repeated > 50 * len(words)))
+        failed, lost = len(words) < 50 or 100 * repeated > 50 * len(words), cleaned(text)[1]
+        rows.append((doc_id, len(words), *counts, repeated, failed, not failed and 2 * lost <= len(text), lost))
     return rows
 
 
@@ -163,20 +194,39 @@ def _is_ip(match: re.Match) -> bool:
     return all(float(part) <= 255 for part in match[0].split("."))
 
 
-def _span_report(docs, kinds: dict) -> list[tuple]:
+def _span_report(docs, kinds: dict, added: dict) -> list[tuple]:
+    """Counts and a digest of the spans of ``kinds``, and a listing of those and of the ``added`` kinds."""
     rows = []
     for doc_id, text in docs:
         spans = sorted(
             (match.start(), order, kind, match.end())
-            for order, (kind, (pattern, is_valid)) in enumerate(kinds.items())
+            for order, (kind, (pattern, is_valid)) in enumerate((kinds | added).items())
             for match in filter(is_valid, re.finditer(pattern, text or "", re.ASCII))
         )
-        counts = Counter(kind for _, _, kind, _ in spans)
-        listing = ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in spans)
-        rows.append((doc_id, *(counts[kind] for kind in kinds), sha256(listing)))
+        counts, listed = Counter(kind for _, _, kind, _ in spans), [f"{kind}:{at}:{end}" for at, _, kind, end in spans]
+        base = ",".join(entry for entry in listed if entry.partition(":")[0] in kinds)
+        rows.append((doc_id, *(counts[kind] for kind in kinds), sha256(base), ",".join(listed)))
     return rows
 
 
+def _is_iban(match: re.Match) -> bool:
+    account = match[0].replace(" ", "")
+    return int("".join(str(int(sign, 36)) for sign in account[4:] + account[:4])) % 97 == 1
+
+
+def _is_near(words: str):
+    """Whether one of some words is close to a match, and closer than the next match."""
+
+    def is_supported(match: re.Match) -> bool:
+        others = list(match.re.finditer(match.string))
+        start = max(0, match.start() - pii.CONTEXT_CHARS, *(one.end() for one in others if one.end() <= match.start()))
+        end = min([match.end() + pii.CONTEXT_CHARS, *(one.start() for one in others if one.start() >= match.end())])
+        nearby = f"{match.string[start : match.start()]} {match.string[match.end() : end]}"
+        return bool(re.search(rf"(?i)\b({words})\b", nearby))
+
+    return is_supported
+
+
 def personal_data(docs) -> list[tuple]:
     kinds = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
@@ -184,17 +234,111 @@ def personal_data(docs) -> list[tuple]:
         "card": (r"[0-9]([ -]?[0-9])+", _is_card),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 9 <= len(_digits(match)) <= 15),
     }
-    return _span_report(docs, kinds)
+    ibans = (rf"({'|'.join(codes.split())})\d\d( ?[A-Z\d]){{{size - 4}}}" for size, codes in pii.IBAN_COUNTRIES.items())
+    added = {
+        "iban": (rf"(?<![^\W_])(?=[A-Z]{{2}})({'|'.join(ibans)})(?![^\W_])", _is_iban),
+        "ssn": (
+            r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])",
+            _is_near("ssn|social security|taxpayer"),
+        ),
+        "local_phone": (
+            r"(?<![\d+-])(\(\d{3}\) ?|\d{3}-)\d{3}-\d{4}(?![\d-])",
+            _is_near("phone|telephone|tel|mobile|call|fax"),
+        ),
+    }
+    return _span_report(docs, kinds, added)
+
+
+def _has_other_signs(match: re.Match) -> bool:
+    inner = re.sub(r"""\A["']""", "", match[2]).rstrip("\"',;)]}")
+    return len(match[2]) >= 6 and not re.fullmatch("[A-Za-z0-9+/_.=-]*", inner)
 
 
 def secret_scan(docs) -> list[tuple]:
-    assignment = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    """Keys without an END line are left to the tests that spell them out."""
+    name = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *"""
     kinds = {
-        "assign": (assignment, lambda match: len(match[2]) >= 6),
+        "assign": (rf"""{name}["']?([A-Za-z0-9+/_.=-]+)""", lambda match: len(match[2]) >= 6),
         "access": (r"AKIA[A-Z0-9]+", lambda match: len(match[0]) >= 20),
         "hex": (r"[0-9a-f]+", lambda match: len(match[0]) >= 24),
     }
-    return _span_report(docs, kinds)
+    added = {
+        "assign_value": (rf"""{name}("[^"\n]+"|'[^'\n]+'|\S+)""", _has_other_signs),
+        "private_key": (r"(?s)-----BEGIN [A-Z ]*PRIVATE KEY-----.*?-----END [A-Z ]*PRIVATE KEY-----", bool),
+        "github_token": (r"gh[oprsu]_[A-Za-z0-9]+", lambda match: len(match[0]) >= 40),
+        "slack_token": (r"xox[abprs]-[A-Za-z0-9-]+", lambda match: len(match[0]) >= 15),
+        "web_token": (r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}", bool),
+        "bearer_token": (r"(?<=Bearer )[\w.~+/-]{20,}=*", bool),
+        "url_password": (r"(?<=://)[^\s:/@]+:[^\s/@]{3,}(?=@)", bool),
+    }
+    return _span_report(docs, kinds, added)
+
+
+def toxicity_terms(word: str) -> tuple[str, bool, list[str]]:
+    """A word without the signs around it, whether it is disguised, and its plain form followed by its stems."""
+    bare = word.strip(f"{string.punctuation}¡¿«»“”„‘’…")
+    is_disguised = bool(regex.search(r"\pL[013457!$@*]+\pL|^(\pL[._-]){3,}\pL$", bare))
+    plain = re.sub("[._-]", "", bare.lower()).translate(toxicity_features.LOOKALIKES) if is_disguised else bare.lower()
+    return bare, is_disguised, [plain, f"{plain[:4]} ", f"{plain[:6]} "]
+
+
+def toxicity_lexicon(examples) -> dict[str, float]:
+    """The weight of each term that ``(text, toxic)`` examples mark as toxic."""
+    votes = [Counter(), Counter()]
+    for text, toxic in examples:
+        words = words_of(text)
+        for term, uses in Counter(term for word in words for term in toxicity_terms(word)[2]).items():
+            votes[toxic][term] += round(1000 * min(uses / (len(words) + 200) / 0.01, 1))
+    sides = {term: (bad, votes[0][term]) for term, bad in votes[1].items() if bad > 1000}
+    return {term: math.log((bad + 1000) / (good + 1000)) for term, (bad, good) in sides.items() if 2 * bad >= 3 * good}
+
+
+def toxicity_measures(text: str, lexicon: dict[str, float]) -> list[float]:
+    """A text's features, word by word."""
+    words = words_of(text)
+    parts, count = [toxicity_terms(word) for word in words], max(len(words), 1)
+    weights = [max(lexicon.get(term, 0) for term in terms) for _, _, terms in parts]
+    insults = [at for at, (_, _, terms) in enumerate(parts) if terms[0] in toxicity_features.INSULTS]
+    addresses = [at for at, (_, _, terms) in enumerate(parts) if terms[0] in toxicity_features.SECOND_PERSON]
+    listed = [at for at, weight in enumerate(weights) if weight]
+    return [
+        len(listed) / count,
+        sum(weights) / count,
+        sum(weights) / (len(words) + 200),
+        sum(weights),
+        max(weights, default=0),
+        len(insults) / count,
+        len(addresses) / count,
+        max((1 / max(abs(at - other), 1) for at in listed + insults for other in addresses), default=0),
+        sum(len(bare) > 1 and bare.isupper() for bare, _, _ in parts) / count,
+        sum(len(word) - len(bare) for word, (bare, _, _) in zip(words, parts)) / count,
+        text.count("!") / count,
+        sum(is_disguised for _, is_disguised, _ in parts) / count,
+    ]
+
+
+def rising_fit(means: list[float], weights: list[int]) -> list[float]:
+    """Isotonic regression by its definition: the greatest, over all starts, of the least mean over all ends."""
+
+    def mean(start: int, end: int) -> float:
+        return math.sumprod(means[start:end], weights[start:end]) / sum(weights[start:end])
+
+    places = range(len(means))
+    return [max(min(mean(start, end + 1) for end in places[at:]) for start in places[: at + 1]) for at in places]
+
+
+def ring_shards(ids: list[int], shards: int = 16, virtual_nodes: int = 256) -> dict[int, tuple[int, int]]:
+    """Each id's shard and slot, by walking the ring from id to id and on past every full shard."""
+    names = [(shard, f"{shard}:{node}") for shard in range(shards) for node in range(virtual_nodes)]
+    ring = sorted((xxhash.xxh64_intdigest(name.encode()) - 2**63, shard) for shard, name in names)
+    points = {int.from_bytes(xxhash.xxh64_digest(struct.pack("<q", one), 42), signed=True): one for one in ids}
+    loads, placed = Counter(), {}
+    for point, doc_id in sorted(points.items()):
+        clockwise = [shard for at, shard in ring if at >= point] + [shard for _, shard in ring]
+        shard = next(shard for shard in clockwise if loads[shard] < len(ids[shard::shards]))
+        placed[doc_id] = (shard, loads[shard])
+        loads[shard] += 1
+    return placed
 
 
 def letter_runs(text: str | None) -> list[str]:

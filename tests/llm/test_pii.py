@@ -19,9 +19,12 @@ def test_the_linear_patterns_match_what_the_plain_ones_do(spark, tmp_path):
     rng = random.Random(0)
     bits = ["a", "@", ".", "_", "-", "+", " ", "(", "0", "00", "1.", "255", "256.", "4111 ", "b.c", "😀", "\n", "٣"]
     docs = list(enumerate("".join(rng.choices(bits, k=150)) for _ in range(1500)))
+    added = ["GB82 WEST 1234 5698 7654 3", "2", "078-05-1120", "(202) 555-0100", "SSN", "call", "and " * 9, " ", " "]
+    docs += enumerate(("".join(rng.choices(added, k=40)) for _ in range(300)), len(docs))
     expected = brute_force.personal_data(docs)
+    assert all(any(f"{kind}:" in row[-1] for row in expected) for kind in ("iban", "ssn", "local_phone"))
     assert all(any(row[kind] for row in expected) for kind in range(1, 5))
-    assert rows_of(queries.personal_data(spark, write_corpus(tmp_path, docs)).drop("spans")) == expected
+    assert rows_of(queries.personal_data(spark, write_corpus(tmp_path, docs))) == expected
 
 
 def test_checksums_confirm_and_nearby_words_adjust(spark):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 from dataclasses import replace
 
@@ -24,7 +25,7 @@ def test_the_rules_match_what_the_plain_patterns_do(spark, tmp_path):
     docs = list(enumerate("".join(rng.choices(bits, k=80)) for _ in range(500)))
     expected = brute_force.secret_scan(docs)
     assert all(any(row[kind] for row in expected) for kind in range(1, 4))
-    assert rows_of(queries.secret_scan(spark, write_corpus(tmp_path, docs)).drop("spans")) == expected
+    assert rows_of(queries.secret_scan(spark, write_corpus(tmp_path, docs))) == expected
 
 
 def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, store):
@@ -65,5 +66,32 @@ def test_every_kind_is_masked_and_other_columns_stay(spark, store):
     }
     texts = [*(f"é {secret} é" for secret in secrets.values()), "ftp://me:madeup@host.example/", None]
     masked = [*(f"é [{kind.upper()}] é" for kind in secrets), "ftp://[URL_PASSWORD]@host.example/", None]
-    result = SecretScanner(store.collection("ledger")).redact(with_clashing_columns(docs_of(spark, texts)))
+    result = SecretScanner(store.collection("ledger")).redact(with_clashing_columns(docs_of(spark, texts)), None, 0)
     assert rows_of(result) == [(*row, *CLASHING_NAMES) for row in enumerate(masked)]
+
+
+def test_no_part_of_a_key_or_a_password_survives_and_a_commit_id_stays(spark, store):
+    begin, end = (f"{'-' * 5}{side} RSA PRIVATE KEY{'-' * 5}" for side in ("BEGIN", "END"))
+    body = "\n".join(["bWFkZS91cCBrZXk+" * 4] * 3 + ["dXA="])
+    masked = {
+        f"a {begin}\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n{body}\n{end} b": "a [PRIVATE_KEY] b",
+        json.dumps({"key": f"{begin}\n{body}\n{end}"}): '{"key": "[PRIVATE_KEY]"}',
+        json.dumps({"key": f"{begin}\n{body}"}): '{"key": "[PRIVATE_KEY]"}',
+        f"{begin}\nProc-Type: 4,ENCRYPTED\n\n{body}\nThe text goes on.": "[PRIVATE_KEY]\nThe text goes on.",
+        "password = hunter2!xYz#99 next": "[ASSIGN] next",
+        "secret: 'a b c d' next": "[ASSIGN_VALUE] next",
+        f"Authorization: Bearer {'0a' * 20}": "Authorization: Bearer [BEARER_TOKEN]",
+        f"commit {'0a' * 20}": f"commit {'0a' * 20}",
+    }
+    result = SecretScanner(store.collection("ledger")).redact(docs_of(spark, masked))
+    assert rows_of(result) == list(enumerate(masked.values()))
+
+
+def test_a_thousand_revisions_of_one_blob_reach_the_rules_once(spark, unbroadcast, store):
+    revisions = [(1, revision, "token = abcdef") for revision in range(1000)]
+    first = SecretScanner(store.collection("ledger"), [ASSIGN])
+    assert first.due(frame(spark, revisions, VERSIONS)).count() == 1
+    first.update(docs_of(spark, ["seen"]))
+    for session in (spark, unbroadcast):
+        later = SecretScanner(Collection(session, first.ledger.path), [ASSIGN])
+        assert later.due(frame(session, [*revisions, (2, 0, "seen")], VERSIONS)).count() == 1
