@@ -1,14 +1,17 @@
 """Line-first quality filtering, in built-in expressions and without a shuffle.
 
-Each line is judged by itself and failing lines are removed. Only then is the document judged: it is rejected
+Each line is judged first, and failing lines are removed. Only then is the document judged: it is rejected
 if it lost too much of its text, and also if it was too short or too repetitive to begin with. The rules follow
 those published for C4 (Raffel et al., 2020), Gopher (Rae et al., 2021) and RefinedWeb (Penedo et al., 2023).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,26 +26,55 @@ SYMBOL = r"[#*$%&|<>]"
 SENTENCE_END = r"""[.!?…؟।]["'”’»)\]]*+(?:\s|\z)|[。！？]"""
 # What stands between the entries of a menu or a breadcrumb trail.
 MENU_SEPARATOR = r"\s[|>»›·•](?=\s|\z)"
-# Whole lines that are links or buttons.
+# Whole lines that are links or buttons, in English, German, French and Spanish.
 NAVIGATION_LABELS = (
     "home", "menu", "search", "log in", "sign in", "sign up", "next page", "previous page", "read more",
     "back to top", "skip to content", "share this",
+    "startseite", "menü", "suche", "anmelden", "nächste seite", "vorherige seite", "weiterlesen", "nach oben",
+    "accueil", "rechercher", "se connecter", "page suivante", "page précédente", "lire la suite", "haut de page",
+    "inicio", "menú", "buscar", "iniciar sesión", "página siguiente", "página anterior", "leer más", "volver arriba",
 )
-# Phrases of legal notices, consent banners and placeholders.
+# Phrases of legal notices, consent banners and placeholders, in the same languages.
 BOILERPLATE_PHRASES = (
-    "all rights reserved", "licensed under", "released under the", "terms of use", "terms of service",
-    "privacy policy", "cookie policy", "uses cookies", "use of cookies", "enable javascript",
-    "subscribe to our newsletter", "lorem ipsum",
+    "all rights reserved", "licensed under", "released under", "terms of use", "terms of service", "privacy policy",
+    "cookie policy", "uses cookies", "use cookies", "use of cookies", "enable javascript", "our newsletter",
+    "alle rechte vorbehalten", "lizenziert unter", "nutzungsbedingungen", "datenschutzerklärung", "verwendet cookies",
+    "tous droits réservés", "sous licence", "mentions légales", "politique de confidentialité", "utilise des cookies",
+    "todos los derechos reservados", "bajo licencia", "aviso legal", "política de privacidad", "utiliza cookies",
+    "lorem ipsum", "dolor sit amet",
 )
+# What looks alike in any language: a copyright mark with a year, a web or mail address, and the name of a licence.
+COPYRIGHT = r"(?i)(?:©|\(c\)|copyright) *+(?:19|20)[0-9]{2}\b|©[^©]{1,40}\b(?:19|20)[0-9]{2}\b"
+LINK = r"(?:https?://|www\.|mailto:)\S++"
+LICENCE = (
+    r"\b(?:(?:MIT|BSD|Apache|Public)[ -](?i:licen[cs]e|lizenz)|(?i:licence|licencia) (?:MIT|BSD|Apache)"
+    r"|[AL]?GPL|CC[ -]BY|CC0)"
+)
+# What each sign of boilerplate weighs. A line goes if its signs reach ``min_boilerplate_weight`` together.
+BOILERPLATE_WEIGHTS = {
+    "copyright": 3, "mostly_links": 3, "only_phrases": 3, "repeated": 2, "licence": 2,
+    "at_edge": 1, "phrase": 1, "second_phrase": 1,
+}
 LINE_RULES = ("navigation", "boilerplate", "punctuation")
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits of the line rules, followed by those for whole documents."""
+    """The limits of the line rules, followed by those for whole documents.
+
+    Boilerplate is told by the ``BOILERPLATE_WEIGHTS`` of its signs. A line is ``at_edge`` among the first or last
+    ``edge_lines``, and it is ``mostly_links`` or ``only_phrases`` if those cover the given percent of it. A listed
+    phrase inside a sentence only supports other signs.
+    """
 
+    navigation_labels: Sequence[str] = NAVIGATION_LABELS
     max_menu_entry_chars: int = 30
+    boilerplate_phrases: Sequence[str] = BOILERPLATE_PHRASES
     max_boilerplate_chars: int = 200
+    min_boilerplate_weight: int = 3
+    edge_lines: int = 2
+    link_percent: int = 50
+    phrase_percent: int = 75
     max_symbol_percent: int = 10
     max_lost_percent: int = 50
     min_words: int = 50
@@ -59,12 +91,13 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
     - ``removed_lines`` counts the lines that each rule removed, and ``lost_chars`` their code points.
 
     A null text is empty, and hence too short. A figure that equals its limit passes. Rows are judged one by
-    one, so null ids, repeated rows and empty tables stay as they are. Other columns are ignored.
+    one, so null ids, repeated rows and empty tables stay as they are. Other columns are ignored. A text of any
+    length is judged whole, by one task that sorts its lines and word runs and holds it some tens of times over.
     """
     text, words, lines, failed = (F.col(name) for name in ("text", "words", "lines", "failed"))
     parts = F.struct(
         F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"),
-        F.transform(F.split(text, "\n"), lambda line: _judged(line, rules)).alias("lines"),
+        _judged_lines(text, rules).alias("lines"),
     )
     split = ids_and_texts(docs).select("doc_id", text, F.inline(F.array(parts)))
     worded_lines = F.filter(lines["text"], lambda line: line.rlike(WORD))
@@ -89,20 +122,59 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
     return measured.withColumn("base_failed", F.expr(base_failed)).withColumn("kept", F.expr(kept))
 
 
-def _judged(line: Column, rules: QualityRules) -> Column:
-    """The line's ``text`` and the first rule that it ``failed``, if any. A blank line fails none."""
+def _judged_lines(text: Column, rules: QualityRules) -> Column:
+    """For each line, its ``text`` and the first rule that it ``failed``. Sorting the lines shows which repeat."""
+
+    def judged(by_text: Column) -> Column:
+        def one(line: Column, rank: Column) -> Column:
+            twins = (F.get(by_text, rank + step)["text"].eqNullSafe(line["text"]) for step in (-1, 1))
+            at_edge = (line["at"] < rules.edge_lines) | (line["at"] >= F.size(by_text) - rules.edge_lines)
+            failed = _failed_rule(line["text"], reduce(or_, twins), at_edge, rules)
+            return F.struct(line["at"].alias("at"), line["text"].alias("text"), failed.alias("failed"))
+
+        return F.sort_array(F.transform(by_text, one))
+
+    placed = F.transform(F.split(text, "\n"), lambda line, at: F.struct(line.alias("text"), at.alias("at")))
+    return let(F.sort_array(placed), judged)
+
+
+def _failed_rule(line: Column, repeated: Column, at_edge: Column, rules: QualityRules) -> Column:
+    """The first of ``LINE_RULES`` that a line fails, if any. A blank line fails none."""
     size, separators = F.length(line), F.regexp_count(line, F.lit(MENU_SEPARATOR))
     is_menu = (separators > 1) & (size <= rules.max_menu_entry_chars * (separators + F.lit(1).cast("bigint")))
-    is_label = line.rlike(rf"(?i)\A\P{{L}}*+(?:{'|'.join(NAVIGATION_LABELS)})\P{{L}}*+\z")
-    is_notice = (size <= rules.max_boilerplate_chars) & line.rlike(f"(?i){'|'.join(BOILERPLATE_PHRASES)}")
+    is_label = line.rlike(rf"\A\P{{L}}*+{_any_of(rules.navigation_labels)}\P{{L}}*+\z")
+    is_notice = _boilerplate_weight(line, repeated, at_edge, rules) >= rules.min_boilerplate_weight
     is_noisy = F.regexp_count(line, F.lit(SYMBOL)) * 100.0 > size * float(rules.max_symbol_percent)
-    failed = (
+    return (
         F.when(~line.rlike(WORD), None)
         .when(is_menu | is_label, "navigation")
-        .when(is_notice, "boilerplate")
+        .when((size <= rules.max_boilerplate_chars) & is_notice, "boilerplate")
         .when(is_noisy | ~line.rlike(SENTENCE_END), "punctuation")
     )
-    return F.struct(line.alias("text"), failed.alias("failed"))
+
+
+def _boilerplate_weight(line: Column, repeated: Column, at_edge: Column, rules: QualityRules) -> Column:
+    def covers(matches: Column, percent: int) -> Column:
+        return 100 * F.length(F.concat_ws("", matches)) >= percent * F.length(line)
+
+    def weight(phrases: Column) -> Column:
+        signs = {
+            "copyright": line.rlike(COPYRIGHT),
+            "mostly_links": covers(F.regexp_extract_all(line, F.lit(LINK), 0), rules.link_percent),
+            "only_phrases": covers(phrases, rules.phrase_percent),
+            "repeated": repeated,
+            "licence": line.rlike(LICENCE),
+            "at_edge": at_edge,
+            "phrase": F.size(phrases) > 0,
+            "second_phrase": F.size(phrases) > 1,
+        }
+        return reduce(add, (signs[name].cast("int") * points for name, points in BOILERPLATE_WEIGHTS.items()))
+
+    return let(F.regexp_extract_all(line, F.lit(rf"(?<!\p{{L}}){_any_of(rules.boilerplate_phrases)}"), 0), weight)
+
+
+def _any_of(phrases: Sequence[str]) -> str:
+    return f"(?iu:{'|'.join(map(re.escape, phrases)) or '(?!)'})"
 
 
 def _occurrences(values: Column, wanted: str) -> Column:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from tallygrid.llm.corpus import read_corpus_table
-from tallygrid.llm.quality import apply_quality_rules
+from tallygrid.llm.quality import QualityRules, apply_quality_rules
+from tests.llm import brute_force
 from tests.llm.corpora import docs_of, prose, with_clashing_columns
 from tests.support import data_dir, plan_of, rows_of
 
@@ -21,6 +22,18 @@ def test_each_rule_removes_its_lines_and_the_rest_stays_in_order(spark):
     assert "Exchange" not in plan_of(cleaned)
 
 
+def test_notices_and_menus_go_in_four_languages_and_sentences_with_their_phrases_stay(spark):
+    notices = ["Alle Rechte vorbehalten.", "Tous droits réservés.", "Todos los derechos reservados.", "© 2024 Kobami."]
+    notices += ["Released under the MIT License.", "Nächste Seite.", "Accueil | Produits | Contact.", "Leer más…"]
+    notices += ["Mehr: https://www.example.org/kobami/nuso."]
+    sentences = ["The prisoner was released under the new amnesty law.", "He read the privacy policy.", "Yes.", "Yes."]
+    good = [*sentences, prose(1, 80), "Die Firma hat sich alle Rechte vorbehalten, die ihr zustehen."]
+    text = "\n".join(["Kobami Nuso.", *good[:4], *notices, *good[4:], "Kobami Nuso."])
+    assert apply_quality_rules(docs_of(spark, [text])).first().text == "\n".join(good) == brute_force.cleaned(text)[0]
+    unlisted = apply_quality_rules(docs_of(spark, [text]), QualityRules(boilerplate_phrases=(), navigation_labels=()))
+    assert unlisted.first().removed_lines.boilerplate == 4
+
+
 def test_a_document_fails_just_beyond_each_limit(spark):
     body = prose(1, 60)
     different = [f"w{number}." for number in range(50)]

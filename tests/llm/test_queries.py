@@ -10,7 +10,7 @@ import pytest
 
 from tallygrid.llm import queries, queries_sql
 from tests.llm import brute_force
-from tests.llm.corpora import stored_rows
+from tests.llm.corpora import odd_items, prose, stored_rows, write_corpus
 from tests.support import recorded_plans
 
 LEADING_COLUMNS = {
@@ -21,12 +21,14 @@ LEADING_COLUMNS = {
     ),
     "quality_rules": (
         "doc_id:bigint,n_words:bigint,word_chars:bigint,n_symbols:bigint,n_dup_lines:bigint,"
-        "n_repeat_words:bigint,base_failed:boolean"
+        "n_repeat_words:bigint,base_failed:boolean,kept:boolean,lost_chars:bigint"
     ),
     "bpe_round_trip": "doc_id:bigint,n_tokens:bigint,ids_sha256:string,decoded_sha256:string",
-    "personal_data": "doc_id:bigint,n_email:bigint,n_ip:bigint,n_card:bigint,n_phone:bigint,base_sha256:string",
+    "personal_data": (
+        "doc_id:bigint,n_email:bigint,n_ip:bigint,n_card:bigint,n_phone:bigint,base_sha256:string,spans:string"
+    ),
     "wavelet_token_shards": "doc_id:bigint,start:bigint,n_tokens:bigint,ids_crc32:bigint",
-    "secret_scan": "doc_id:bigint,n_assign:bigint,n_access:bigint,n_hex:bigint,base_sha256:string",
+    "secret_scan": "doc_id:bigint,n_assign:bigint,n_access:bigint,n_hex:bigint,base_sha256:string,spans:string",
 }
 JVM_ONLY = ("benchmark_decontamination", "quality_rules", "personal_data", "secret_scan")
 
@@ -60,6 +62,16 @@ def test_query_equals_brute_force(case, name):
         assert Counter(map(tuple, rows)) == Counter(sql_rows(folder, getattr(queries_sql, name.upper())))
 
 
+@pytest.mark.parametrize("name", LEADING_COLUMNS)
+def test_a_text_of_a_megabyte_is_read_to_its_end(spark, tmp_path, name):
+    # The address and the credential at the end are made up for the test.
+    lines = [prose(seed, 2000) for seed in range(100, 200)]
+    docs, items = [(1, "\n".join([*lines, lines[0][:900], prose(90, 25), "a@b.example token=madeup"]))], odd_items()
+    rows = getattr(queries, name)(spark, write_corpus(tmp_path, docs, items)).collect()
+    (expected,) = getattr(brute_force, name)(docs, *([items] if name == "benchmark_decontamination" else []))
+    assert [row[: len(expected)] for row in rows] == [expected]
+
+
 def test_every_document_gets_a_toxicity_score(case):
     session, folder, docs = case
     rows = queries.toxicity_scores(session, folder).collect()
@@ -78,3 +90,5 @@ def test_shards_hold_every_document_in_equal_numbers_and_gapless_slots(case):
     assert all(found == list(range(len(found))) for found in slots)
     assert sum(map(len, slots)) == len(docs) and max(map(len, slots)) - min(map(len, slots)) <= 1
     assert all(row.law == "rows" and row.grown_shard is None for row in rows)
+    if len(ids := [doc_id for doc_id, _ in docs]) == len(set(ids)):
+        assert {row.doc_id: (row.shard, row.slot) for row in rows} == brute_force.ring_shards(ids)
