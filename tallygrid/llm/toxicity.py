@@ -25,7 +25,7 @@ from tallygrid.llm.columns import ids_and_texts, whole_text
 from tallygrid.llm.toxicity_features import FEATURES, FULL_VOTE, Lexicon, features_of, term_votes
 from tallygrid.llm.workers import ship_library
 from tallygrid.operators.skew import tasks_for
-from tallygrid.session import materialize
+from tallygrid.session import materialize, materialize_with
 
 FOLDS = 5
 
@@ -37,12 +37,14 @@ _TIE_BREAKER = 1e-3
 class TrainingSettings:
     """``max_examples`` bounds the labelled rows that are learned from, and ``max_terms`` the broadcast lexicon.
 
+    No learned term is ever dropped: a lexicon that would exceed ``max_terms`` raises an error instead.
+
     Each text gives a term up to one vote, by how much it uses it. A term enters the lexicon if toxic texts give
     it more than ``min_toxic_votes``, and if those are at least ``min_toxic_share`` of all its votes.
     """
 
     max_examples: int = 20_000
-    max_terms: int = 50_000
+    max_terms: int = 1_000_000
     min_toxic_votes: float = 1.0
     min_toxic_share: float = 0.6
     trees: int = 20
@@ -63,6 +65,7 @@ class ToxicityModel:
 
         Only the text decides. A null text scores like an empty one, whose features are all 0. Null ids and
         repeated rows are scored like any other, other columns are ignored, and no rows give no rows.
+        A text of any length is scored whole, by one task that needs some tens of times its size in memory.
         """
         return self._scored(ids_and_texts(docs)).select("row.doc_id", "score")
 
@@ -146,8 +149,10 @@ def _learn_lexicon(examples: DataFrame, settings: TrainingSettings) -> Lexicon:
 
     counts = examples.mapInArrow(counted, ", ".join(["term string", *(f"{name} int" for name in names)]))
     weighed = counts.groupBy("term").agg(F.array(*map(weight_without, range(FOLDS + 1))).alias("weights"))
-    strongest = weighed.where(F.array_max("weights") > 0).orderBy(F.array_max("weights").desc(), "term")
-    table = strongest.limit(settings.max_terms).toArrow()
+    learned, figures = materialize_with(weighed.where(F.array_max("weights") > 0), terms="count(*)")
+    if figures["terms"] > settings.max_terms:
+        raise ValueError(f"the labels give more than {settings.max_terms} terms; raise max_terms or min_toxic_votes")
+    table = learned.toArrow()
     weights = table["weights"].combine_chunks().flatten().to_numpy().reshape(-1, FOLDS + 1)
     return Lexicon(table["term"].combine_chunks(), weights)
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from tallygrid.llm import corpus
-from tallygrid.llm.toxicity import TrainingSettings, fit_toxicity
+from tallygrid.llm import corpus, toxicity
+from tallygrid.llm.toxicity import FOLDS, TrainingSettings, fit_toxicity
 from tallygrid.llm.toxicity_features import FEATURES, FULL_VOTE, Lexicon, features_of, term_votes
+from tests.llm import brute_force
 from tests.llm.corpora import CLASHING_NAMES, LABELS, docs_of, prose, with_clashing_columns, write_corpus
 from tests.support import data_dir, frame, rows_of
 
@@ -37,6 +41,30 @@ def test_a_learned_stem_catches_new_forms_at_the_end_of_a_text(spark):
     assert rows_of(model.drop_toxic(docs, 0.3)) == [(0, prose(900, 40), *CLASHING_NAMES), (2, None, *CLASHING_NAMES)]
 
 
+def test_the_lexicon_the_features_and_the_calibration_equal_brute_force(spark):
+    rng, rude = random.Random(0), ["zorb", "ZORB!", "gr4wlix", "grawlixed,", "f.o.o.l", "idiot", "You", "du"]
+    toxic = [int(rng.random() < 0.3) for _ in range(300)]
+    insults = [rng.choices(rude, k=rng.randrange(4) * (rng.random() < 0.08 + label)) for label in toxic]
+    texts = [" ".join([prose(seed, 20), *words]) for seed, words in enumerate(insults)]
+    docs, labels, settings = docs_of(spark, texts), frame(spark, enumerate(toxic), LABELS), TrainingSettings(trees=2)
+    model, lexicon = fit_toxicity(docs, labels, settings), brute_force.toxicity_lexicon(zip(texts, toxic))
+    learned = model.lexicon.value
+    assert {t: w for t, w in zip(learned.terms.to_pylist(), learned.weights[:, -1]) if w} == pytest.approx(lexicon)
+
+    measured = [*texts, "", f"{prose(1, 200_000)} you zorb"]
+    expected = [brute_force.toxicity_measures(text, lexicon) for text in measured]
+    assert features_of(pa.array(measured), learned, np.full(len(measured), FOLDS)) == pytest.approx(np.array(expected))
+
+    unseen = toxicity._examples(docs, labels, settings).where(F.col("draw") < settings.calibration_share)
+    outputs = toxicity._with_output(model.trees, unseen.select("label", toxicity._features(model.lexicon, "fold")))
+    points = [*rows_of(outputs.select("output", "label")), (0.0, 0), (1.0, 1)]
+    groups = {output: [label for at, label in points if at == output] for output, _ in sorted(points)}
+    curve = brute_force.rising_fit([float(np.mean(own)) for own in groups.values()], [*map(len, groups.values())])
+    assert [model.calibration.predict(output) for output in groups] == pytest.approx(curve)
+    with pytest.raises(ValueError, match="more than 3 terms"):
+        fit_toxicity(docs, labels, TrainingSettings(max_terms=3))
+
+
 def test_features_worked_out_by_hand():
     lexicon = Lexicon(pa.array(["zorb", "graw "]), np.array([[2.0, 0.0], [1.0, 3.0]]))
     texts = pa.array(["You utter ID1OT!! zorb, grawlix", "", "zorb grawlix", "you"])
