@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 
 from tallygrid.functions.sql import let
 from tallygrid.llm.columns import gram_marks, mark_hash, mark_position, positions, row_key, whole_text, without_keys
-from tallygrid.operators.skew import spread_join
+from tallygrid.operators.skew import broadcast_limit, spread_join
 from tallygrid.session import materialize_with
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII.
 SEPARATOR = r"[\p{ASCII}&&\P{Alnum}]"
 GRAM_WORDS = 4
-# A benchmark whose windows take more bytes than this is joined by a shuffle instead.
+# A benchmark whose windows take more bytes than this is joined by a shuffle, as any is with broadcasts off.
 MAX_BROADCAST_BYTES = 2**27
 
 _ROW_OVERHEAD_BYTES = 64
@@ -40,7 +40,8 @@ def find_contamination(
 
     A null text has no words, and an item without words matches nothing. An item with a null id hits words
     but is not listed. Repeated rows of ``docs`` are repeated in the result, while repeated items count once.
-    Other columns are ignored, and either table may be empty.
+    Other columns are ignored, and either table may be empty. A text of any length is searched whole, in linear
+    time, by one task that holds it some tens of times over.
     """
     hits = _occurrences(docs, benchmark, window, max_broadcast_bytes).groupBy("key")
     per_doc = hits.agg(F.expr("collect_set(struct(start, width)) AS spans"), F.expr("collect_set(item_id) AS items"))
@@ -81,59 +82,73 @@ def _lowest_marks(words: Column, width: int) -> Column:
     return let(gram_marks(words, gram), lowest) if choices > 1 else gram_marks(words, gram)
 
 
-def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """``(item_id, width, fingerprint, lead, passage)`` per window; ``lead`` words come before its fingerprint."""
-    words = F.col("words")
-    marks = F.when(F.size(words) >= window, _lowest_marks(words, window))
-    for width in range(1, window):
-        marks = marks.when(F.size(words) == width, _lowest_marks(words, width))
-    items = benchmark.select("item_id", F.explode(F.array(_words())).alias("words"))
-    return items.select("item_id", words, F.posexplode(marks).alias("start", "mark")).select(
+def _item_windows(items: DataFrame, span: int) -> DataFrame:
+    """``(item_id, width, gram, fingerprint, lead, passage)`` per window; ``lead`` words come before its fingerprint.
+
+    The fingerprint is that of the window's first ``span`` words. An item that is shorter than a word run
+    has its longest word instead, which is likely to be its rarest.
+    """
+    words, width = F.col("words"), F.col("width")
+    lengths = F.transform(words, lambda word: F.octet_length(word))
+    longest = F.slice(gram_marks(words, 1), F.array_position(lengths, F.array_max(lengths)).cast("int"), 1)
+    marks = F.when(width < span, longest).otherwise(F.slice(_lowest_marks(words, span), 1, F.size(words) - width + 1))
+    return items.select("*", F.posexplode(marks).alias("start", "mark")).select(
         "item_id",
-        F.least(F.size(words), F.lit(window)).alias("width"),
+        "width",
+        F.when(width < span, 1).otherwise(min(GRAM_WORDS, span)).alias("gram"),
         mark_hash(F.col("mark")).alias("fingerprint"),
         (mark_position(F.col("mark")) - F.col("start")).alias("lead"),
-        F.array_join(F.slice(words, F.col("start") + 1, window), " ").alias("passage"),
+        F.array_join(F.slice(words, F.col("start") + 1, width), " ").alias("passage"),
     )
 
 
-def _doc_fingerprints(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """``(key, width, fingerprint, at, first, nearby)``: the fingerprints of ``docs`` for windows of each width.
+def _doc_fingerprints(docs: DataFrame, spans: Sequence[int], window: int) -> DataFrame:
+    """``(key, gram, fingerprint, at, first, nearby)``: the fingerprints of ``docs`` for runs of each of ``spans``.
 
     A fingerprint starts at word ``at``. ``nearby`` are the words from ``first`` on that its windows can reach.
     """
     words = F.col("words")
-    winnowed = [
-        F.struct(F.lit(width).alias("width"), F.array_distinct(_lowest_marks(words, width)).alias("marks"))
-        for width in widths
-    ]
+
+    def winnowed(span: int) -> Column:
+        marks = F.array_distinct(_lowest_marks(words, span)) if span > GRAM_WORDS else gram_marks(words, span)
+        return F.struct(F.lit(min(GRAM_WORDS, span)).alias("gram"), marks.alias("marks"))
+
     return (
         docs.select(F.inline(F.array(F.struct(row_key().alias("key"), _words().alias("words")))))
-        .select("key", words, F.inline(F.array(*winnowed)))
-        .select("key", words, "width", F.explode("marks").alias("mark"))
+        .select("key", words, F.inline(F.array(*map(winnowed, spans))))
+        .select("key", words, "gram", F.explode("marks").alias("mark"))
         .withColumns({"fingerprint": mark_hash(F.col("mark")), "at": mark_position(F.col("mark"))})
-        .withColumn("first", F.expr(f"greatest(at - greatest(width - {GRAM_WORDS}, 0), 0)"))
-        .withColumn("nearby", F.expr("slice(words, first + 1, at + width - first)"))
+        .withColumn("first", F.expr(f"greatest(at - {window - 1}, 0)"))
+        .withColumn("nearby", F.expr(f"slice(words, first + 1, at + {window} - first)"))
         .drop("words", "mark")
     )
 
 
 def _occurrences(docs: DataFrame, benchmark: DataFrame, window: int, max_broadcast_bytes: int) -> DataFrame:
-    """``(key, start, width, item_id)``: every place at which a window of an item occurs in a document."""
+    """``(key, start, width, item_id)``: every place at which a window of an item occurs in a document.
+
+    One winnowing, for the narrowest window that holds a word run, serves all wider windows too.
+    """
+    items = benchmark.select("item_id", F.explode(F.array(_words())).alias("words"))
+    items, widths = materialize_with(
+        items.withColumn("width", F.least(F.size("words"), F.lit(window))).where("width > 0"),
+        span=f"nvl(min(IF(width >= {GRAM_WORDS}, width, NULL)), {window})",
+        least=f"nvl(min(width), {window})",
+    )
     windows, figures = materialize_with(
-        _item_windows(benchmark, window).distinct(),
-        widths="collect_set(width)",
+        _item_windows(items, widths["span"]).distinct(),
         size=f"sum(octet_length(concat_ws(' ', passage, string(item_id))) + {_ROW_OVERHEAD_BYTES}L)",
     )
 
-    def meet(rows: DataFrame, items: DataFrame, on: list[str]) -> DataFrame:
-        is_small = (figures["size"] or 0) <= max_broadcast_bytes
-        return rows.join(F.broadcast(items), on) if is_small else spread_join(rows, items, on)
+    def meet(rows: DataFrame, table: DataFrame, on: list[str]) -> DataFrame:
+        is_small = broadcast_limit(docs.sparkSession) >= 0 and (figures["size"] or 0) <= max_broadcast_bytes
+        return rows.join(F.broadcast(table), on) if is_small else spread_join(rows, table, on)
 
-    leads = windows.groupBy("width", "fingerprint").agg(F.collect_set("lead").alias("leads"))
-    hits = meet(_doc_fingerprints(docs, sorted(figures["widths"]) or [window]), leads, ["width", "fingerprint"])
+    spans = [widths["span"]] if widths["least"] == widths["span"] else [widths["span"], 1]
+    reaches = windows.groupBy("gram", "fingerprint").agg(F.collect_set(F.struct("lead", "width")).alias("reaches"))
     extended = (
-        hits.withColumn("lead", F.explode("leads"))
+        meet(_doc_fingerprints(docs, spans, window), reaches, ["gram", "fingerprint"])
+        .select("*", F.inline("reaches"))
         .withColumn("start", F.expr("at - lead"))
         .where("start >= 0")
         .withColumn("passage", F.expr("array_join(slice(nearby, greatest(start - first, 0) + 1, width), ' ')"))

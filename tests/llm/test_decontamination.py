@@ -6,22 +6,22 @@ import random
 
 import pytest
 
-from tallygrid.llm.decontamination import MAX_BROADCAST_BYTES, drop_contaminated, find_contamination
+from tallygrid.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm import brute_force
 from tests.llm.corpora import CLASHING_NAMES, DOCS, ITEMS, docs_of, prose, with_clashing_columns
 from tests.support import frame, plan_of, rows_of
 
 
-@pytest.mark.parametrize("max_broadcast_bytes", [MAX_BROADCAST_BYTES, 0])
-def test_no_occurrence_is_missed_in_texts_full_of_equal_hashes(unbroadcast, max_broadcast_bytes):
-    rng = random.Random(0)
-    texts = [" ".join(rng.choices("ab", k=rng.randrange(60))) for _ in range(200)] + ["c", "c d", "a " * 30]
-    items = [(size, " ".join(rng.choices("AB", k=size))) for size in (5, 7, 9, 10, 11, 40)]
-    items += [(1, "c"), (None, "c d"), (2, "a " * 12)]
-    found = find_contamination(docs_of(unbroadcast, texts), frame(unbroadcast, items, ITEMS), 10, max_broadcast_bytes)
+@pytest.mark.parametrize(("broadcasts", "shortest"), [(True, 5), (False, 4)])
+def test_no_occurrence_is_missed_in_texts_full_of_equal_hashes(spark, unbroadcast, broadcasts, shortest):
+    rng, session = random.Random(0), spark if broadcasts else unbroadcast
+    texts = [" ".join(rng.choices("ab", k=rng.randrange(60))) for _ in range(200)] + ["c", "c d", "a " * 30, "d e ff"]
+    items = [(size, " ".join(rng.choices("AB", k=size))) for size in (shortest, 7, 9, 10, 11, 40)]
+    items += [(1, "c"), (None, "c d"), (2, "a " * 12), (3, "d e ff")]
+    found = find_contamination(docs_of(session, texts), frame(session, items, ITEMS))
     expected = brute_force.benchmark_decontamination(list(enumerate(texts)), items)
     assert rows_of(found.selectExpr("doc_id", "n_words", "n_hit", "size(item_ids)")) == [row[:4] for row in expected]
-    assert ("Broadcast" in plan_of(found)) == bool(max_broadcast_bytes)
+    assert ("Broadcast" in plan_of(found)) == broadcasts
 
 
 def test_ten_shared_words_drop_a_row_and_nine_do_not(spark):
