@@ -2,7 +2,7 @@
 
 A shard is one zstd-compressed Parquet file with a single row: the bit planes of a wavelet matrix over the
 token ids of consecutive documents, and those documents' ids and lengths. Spark commits the files, so a lost
-executor leaves nothing half written.
+executor leaves nothing half written. A manifest with one row per shard tells which files hold a position.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.functions.sql import literal
@@ -31,6 +31,8 @@ _SHARD = (
     "range_no bigint, range_offset bigint, n_tokens bigint, doc_ids array<bigint>, doc_lengths array<int>, "
     "alphabet array<int>, planes array<binary>"
 )
+_MANIFEST = "file string, range_no bigint, range_offset bigint, n_tokens bigint"
+_MANIFEST_FOLDER = "_index/manifest"
 _TOKENS_PER_BATCH = 2**19
 
 
@@ -41,7 +43,8 @@ def write_token_shards(
 
     A shard holds whole documents and about ``shard_tokens`` ids. A null or empty text gives only the end
     id. Null ids come first, rows with equal ids follow each other by a hash of their texts, which lets
-    tasks share them, and other columns are ignored. An empty table gives a folder without shards.
+    tasks share them, and other columns are ignored. An empty table gives a folder without shards. A text
+    of any length is encoded whole by one task, and makes its shard larger if it alone exceeds ``shard_tokens``.
     """
     spark = docs.sparkSession
     ship_library(spark)
@@ -50,6 +53,9 @@ def write_token_shards(
     in_order = hashed.repartitionByRange(*order).sortWithinPartitions(*order)
     options = {"compression": "zstd", "maxRecordsPerFile": "1", "parquet.enable.dictionary": "false"}
     in_order.mapInArrow(build, _SHARD).write.options(**options).parquet(path)
+    written = spark.read.schema(_SHARD).parquet(path)
+    manifest = written.selectExpr("_metadata.file_name AS file", "range_no", "range_offset", "n_tokens")
+    manifest.hint("rebalance").write.parquet(f"{path}/{_MANIFEST_FOLDER}")
     return TokenShards(spark, path)
 
 
@@ -109,14 +115,18 @@ class TokenShards:
 
     def __init__(self, spark: SparkSession, path: str):
         ship_library(spark)
-        self._files = spark.read.schema(_SHARD).parquet(path)
+        self._spark, self._path = spark, path
+        self._manifest = spark.read.schema(_MANIFEST).parquet(f"{path}/{_MANIFEST_FOLDER}")
 
     @cached_property
-    def _shards(self) -> DataFrame:
-        """The shards with the position at which each starts. One total per writing task is collected."""
-        totals = dict(self._files.groupBy("range_no").sum("n_tokens").collect())
+    def _start(self) -> Column:
+        """The position at which a shard starts. One total per writing task is collected."""
+        totals = dict(self._manifest.groupBy("range_no").sum("n_tokens").collect())
         starts = list(accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=0))
-        return self._files.withColumn("start", F.expr(f"{literal(starts)}[range_no] + range_offset"))
+        return F.expr(f"{literal(starts)}[range_no] + range_offset")
+
+    def _read(self, *paths: str) -> DataFrame:
+        return self._spark.read.schema(_SHARD).parquet(*paths).withColumn("start", self._start)
 
     def documents(self, as_bytes: bool = False) -> DataFrame:
         """``(doc_id, start, ids)``: each document's first position and its tokens, the end id included.
@@ -133,18 +143,19 @@ class TokenShards:
                 yield pa.record_batch(columns, ["doc_id", "start", "ids"])
 
         id_type = "binary" if as_bytes else "array<int>"
-        return _for_each(self._shards, whole, f"doc_id bigint, start bigint, ids {id_type}")
+        return _for_each(self._read(self._path), whole, f"doc_id bigint, start bigint, ids {id_type}")
 
     def tokens_between(self, start: int, end: int) -> DataFrame:
-        """``(position, token, doc_id, offset)`` from ``start`` up to ``end``, without rebuilding any other token."""
+        """``(position, token, doc_id, offset)`` from ``start`` up to ``end``. No other shard is opened."""
 
         def accessed(shard: _Shard) -> Iterator[pa.RecordBatch]:
             places = np.arange(max(start - shard.start, 0), min(end - shard.start, shard.matrix.length))
             for run in np.array_split(places, len(places) // _TOKENS_PER_BATCH + 1):
                 yield shard.located(run, shard.matrix.access(run))
 
-        overlapping = self._shards.where((F.col("start") < end) & (F.col("start") + F.col("n_tokens") > start))
-        return _for_each(overlapping, accessed, self._LOCATED)
+        overlapping = self._manifest.where((self._start < end) & (self._start + F.col("n_tokens") > start))
+        files = [f"{self._path}/{name}" for (name,) in overlapping.select("file").collect()]
+        return _for_each(self._read(*files), accessed, self._LOCATED)
 
     def counts(self, tokens: Sequence[int]) -> DataFrame:
         """``(token, count)`` over the corpus, from two rank lookups per token and plane of a shard."""
@@ -154,7 +165,7 @@ class TokenShards:
             counts = pa.array(map(shard.matrix.count, wanted), pa.int64())
             yield pa.record_batch({"token": pa.array(wanted, pa.int32()), "count": counts})
 
-        per_shard = _for_each(self._shards, counted, "token int, count bigint")
+        per_shard = _for_each(self._read(self._path), counted, "token int, count bigint")
         return per_shard.groupBy("token").agg(F.sum("count").alias("count"))
 
     def occurrences(self, token: int) -> DataFrame:
@@ -164,7 +175,7 @@ class TokenShards:
             places = shard.matrix.occurrences(token)
             yield shard.located(places, np.full(len(places), token))
 
-        return _for_each(self._shards, selected, self._LOCATED)
+        return _for_each(self._read(self._path), selected, self._LOCATED)
 
 
 def _for_each(shards: DataFrame, answer: Callable[[_Shard], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:

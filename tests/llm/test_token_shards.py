@@ -63,6 +63,7 @@ def test_many_shards_answer_as_one_sequence(spark, tokenizer, tmp_path):
     tokens = [(position, *token) for position, token in enumerate(tokens)]
     assert rows_of(shards.documents()) == [(doc, at, ids[doc]) for at, _, doc, offset in tokens if offset == 0]
     assert rows_of(shards.tokens_between(150, 900)) == tokens[150:900]
+    assert len(shards.tokens_between(500, 501).inputFiles()) == 1 and not shards.tokens_between(10**9, 10**10).collect()
     assert rows_of(shards.occurrences(13)) == [row for row in tokens if row[1] == 13]
     counts = Counter(row[1] for row in tokens)
     assert rows_of(shards.counts([50256, 13, 1])) == [(1, 0), (13, counts[13]), (50256, 120)]
