@@ -37,7 +37,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     Fingerprints that differ in at most ``max_distance`` bits are linked, and ``component_id`` is the
     smallest id that links lead to. See :func:`fingerprints_of` for the fingerprint; a null or blank text
     has the fingerprint 0, which is linked like any other. Repeated rows are repeated in the result. A null
-    id never names a component that has another id. Other columns are ignored, and no rows give no rows.
+    id never names a component that has another id. Other columns are ignored, and no rows give no rows. A text
+    of any length is hashed whole, in linear time, by one task that needs some tens of times its size in memory.
     """
     prints = _fingerprinted(docs, shingle_words)
     classes = _classes(prints, max_distance)

@@ -78,7 +78,8 @@ def remove_repeats(docs: DataFrame, window: int = 35, group_suffixes: int = 2**1
     too. A group has about ``group_suffixes`` suffixes, which changes memory use but not the result.
 
     A null text has no words. A repeated row is a copy like any other, a null id is kept, other columns
-    are ignored, and an empty table gives an empty result.
+    are ignored, and an empty table gives an empty result. A text of any length is read whole, by one task that
+    needs some tens of times its size in memory; its suffixes are then spread like any others.
     """
     spark, keyed = docs.sparkSession, with_keys(docs)
     ship_library(spark)

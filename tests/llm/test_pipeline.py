@@ -8,8 +8,8 @@ import corpus_pipeline
 from tallygrid.llm.corpus import read_corpus_table
 from tallygrid.session import materialize
 from tests.llm import brute_force
-from tests.llm.corpora import stored_rows, with_clashing_columns
-from tests.support import rows_of
+from tests.llm.corpora import DOCS, prose, stored_rows, with_clashing_columns
+from tests.support import frame, rows_of
 
 
 @pytest.mark.parametrize("dataset", ["given", "odd"])
@@ -37,6 +37,16 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, corpora, dataset)
         assert tables[-2].where("n_chars != length(text)").isEmpty()
 
 
+def test_the_later_stages_keep_repeated_rows_and_read_a_very_long_text_to_its_end(spark, corpora):
+    # The credential is made up for the test.
+    long = prose(1, 200_000)
+    docs = frame(spark, [(1, "fine"), (2, "a tiny item")] * 2 + [(3, f"{long} token=madeup")], DOCS)
+    for _, stage in corpus_pipeline.STAGES[2:]:
+        docs = materialize(stage(spark, docs, corpora["odd"]))
+    decoded = [(doc_id, brute_force.tiktoken_encoding().decode(ids)) for doc_id, _, ids in rows_of(docs)]
+    assert decoded == [(1, "fine"), (1, "fine"), (3, f"{long} [ASSIGN]")]
+
+
 def test_an_empty_corpus_passes_through(spark, corpora):
     tokens = corpus_pipeline.run(spark, corpora["empty"])
     assert tokens.columns == ["doc_id", "n_tokens", "ids"] and tokens.isEmpty()
