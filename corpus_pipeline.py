@@ -2,7 +2,8 @@
 
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the side tables ``labels`` and
 ``benchmark``. Every stage but the last returns the columns that it was given, extra ones included. A null
-text counts as empty and stays null, and an empty table passes through all stages.
+text counts as empty and stays null, and an empty table passes through all stages. Every stage takes a text of
+any length whole, in one task that needs some tens of times its size in memory.
 """
 
 from __future__ import annotations
@@ -28,18 +29,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that shares ten words in a row with a benchmark item, or holds a whole shorter item."""
+    """Drop every row that shares ten words in a row with a benchmark item, or holds a whole shorter item.
+
+    Repeated rows all go or all stay.
+    """
     return decontamination.drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"), window=10)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each secret by a marker and bring ``n_chars`` up to date. Every row stays."""
+    """Replace each secret by a marker and bring ``n_chars`` up to date. Every row stays, repeated ones too."""
     scanner = SecretScanner(Collection(spark, temporary_path(spark, "secret-ledger")))
     return scanner.redact(docs, length_column="n_chars" if "n_chars" in docs.columns else None)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``(doc_id, n_tokens, ids)`` for every row: its byte-level BPE tokens, of which an empty text has none."""
+    """``(doc_id, n_tokens, ids)`` for every row, repeated or not: its BPE tokens, of which an empty text has none."""
     return rank_codec(spark).encode(docs).select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids")
 
 
