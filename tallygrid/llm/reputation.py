@@ -13,12 +13,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from statistics import NormalDist
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.llm.urls import SHARED_SUFFIXES, domain_of, host_of, machine_of, suffix_of
+from tallygrid.llm.workers import ship_library
 from tallygrid.operators.skew import lookup_join
 from tallygrid.session import materialize
 
@@ -26,6 +28,10 @@ LEVELS = ("machine", "domain", "suffix")
 # A concentration is worth as many labelled pages. The default stands in where the labels cannot show a spread.
 MIN_CONCENTRATION, DEFAULT_CONCENTRATION, MAX_CONCENTRATION = 1.0, 10.0, 1000.0
 
+_GRID = np.linspace(-14, 14, 281)
+_LEAST_EVIDENCE = 1e-5
+_HOSTS_AT_ONCE = 1024
+
 
 @dataclass(frozen=True)
 class HostReputation:
@@ -43,6 +49,7 @@ class HostReputation:
         ``n_labelled`` counts its labelled pages, ``bad_rate`` is the posterior mean of its rate of bad pages, and
         the rate is above ``lower_bound`` with probability ``confidence``.
         """
+        ship_library(rows.sparkSession)
         known = _with_lineage(rows.select("host", F.struct("*").alias("row"), F.spark_partition_id()), self.suffixes)
         for level in LEVELS:
             own = self.evidence[level].select(level, F.struct("pages", "bad").alias(f"of_{level}"))
@@ -62,7 +69,7 @@ class HostReputation:
             "row.*",
             F.expr("bigint(nvl(of_machine.pages, 0)) AS n_labelled"),
             F.expr("bad / pages AS bad_rate"),
-            beta_lower_bound(F.col("bad"), F.expr("pages - bad"), confidence).alias("lower_bound"),
+            _lower_bound(confidence).alias("lower_bound"),
         )
 
 
@@ -85,20 +92,35 @@ def fit_reputation(outcomes: DataFrame, suffixes: Sequence[str] = SHARED_SUFFIXE
     return HostReputation(evidence, concentration, pages, bad, suffixes)
 
 
-def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
-    """The value that a beta variable exceeds with probability ``confidence``, by Paulson's cube-root approximation.
+def beta_quantiles(alpha: np.ndarray, beta: np.ndarray, share: float) -> np.ndarray:
+    """The value below which a ``share`` of each beta distribution lies, to within 0.005.
 
-    It is right to within 0.02, except that a ``beta`` below a quarter counts as a quarter, which errs low.
+    The density is integrated over the log odds, on a grid that is fine at the peak and ever wider in the tails.
+    That suits a host with millions of labels as well as one whose prior is worth a fraction of a page.
     """
-    if not 0.5 <= confidence < 1:
-        raise ValueError(f"the confidence must be at least 0.5 and below 1, not {confidence}")
-    z = NormalDist().inv_cdf(confidence)
-    beta = F.greatest(beta, F.lit(0.25))
-    variance_a, variance_b = 1 / (9 * F.greatest(alpha, F.lit(1 / 9))), 1 / (9 * beta)
-    mean_a, mean_b = 1 - variance_a, 1 - variance_b
-    margin = mean_a**2 - z**2 * variance_a
-    odds = alpha / beta * (margin / (mean_a * mean_b + z * F.sqrt(margin * variance_b + mean_b**2 * variance_a))) ** 3
-    return F.when(margin > 0, 1 - 1 / (1 + odds)).otherwise(0.0)
+    a, b = (np.maximum(side, _LEAST_EVIDENCE)[:, None] for side in (alpha, beta))
+    centre, width = np.log(np.maximum(a, 1) / np.maximum(b, 1)), np.minimum(np.sqrt(1 / a + 1 / b), 1)
+    middles = (_GRID[1:] + _GRID[:-1]) / 2
+    log_odds = centre + width * np.sinh(middles)
+    log_density = -a * np.logaddexp(0, -log_odds) - b * np.logaddexp(0, log_odds)
+    masses = np.exp(log_density - log_density.max(1, keepdims=True)) * np.cosh(middles)
+    below = np.cumulative_sum(masses, axis=1, include_initial=True) / masses.sum(1, keepdims=True)
+    rows, cells = np.arange(len(below)), (below < share).sum(1) - 1
+    inside = (share - below[rows, cells]) / (below[rows, cells + 1] - below[rows, cells])
+    found = centre[:, 0] + width[:, 0] * np.sinh(_GRID[cells] + inside * (_GRID[1] - _GRID[0]))
+    return (1 + np.tanh(found / 2)) / 2
+
+
+def _lower_bound(confidence: float) -> Column:
+    if not 0 < confidence < 1:
+        raise ValueError(f"the confidence must lie between 0 and 1, not at {confidence}")
+
+    @F.arrow_udf("double")
+    def bound(bad: pa.Array, good: pa.Array) -> pa.Array:
+        runs = np.array_split(np.column_stack([bad.to_numpy(), good.to_numpy()]), len(bad) // _HOSTS_AT_ONCE + 1)
+        return pa.array(np.concatenate([beta_quantiles(*run.T, 1 - confidence) for run in runs]))
+
+    return bound("bad", F.expr("pages - bad"))
 
 
 def _with_lineage(rows: DataFrame, suffixes: Sequence[str]) -> DataFrame:

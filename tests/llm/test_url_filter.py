@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallygrid.llm import urls
-from tallygrid.llm.reputation import beta_lower_bound, fit_reputation
+from tallygrid.llm.reputation import beta_quantiles, fit_reputation
 from tallygrid.llm.url_filter import RULES, UrlFilter
 from tests.llm import brute_force
 from tests.llm.corpora import CLASHING_NAMES, with_clashing_columns
@@ -92,12 +92,14 @@ def test_rates_drawn_from_the_model_are_recovered_better_than_by_counting(unbroa
     assert 0.93 < np.mean([rates[host] >= found[host].lower_bound for host in rates]) < 0.98
 
 
-def test_the_bound_is_close_to_the_quantile_and_never_far_above_it(spark):
-    shapes = [(a, b) for a in (0.01, 0.5, 1.0, 3.0, 40.0, 1e6) for b in (0.01, 0.25, 1.0, 3.0, 40.0, 1e6)]
-    bounds = frame(spark, shapes, "a double, b double").select("*", beta_lower_bound(F.col("a"), F.col("b"), 0.95))
-    for a, b, bound in bounds.collect():
-        quantile = np.quantile(np.random.default_rng(0).beta(a, b, 200_000), 0.05)
-        assert bound < quantile + 0.02 and (b < 0.25 or bound > quantile - 0.02)
+@pytest.mark.parametrize("share", [0.05, 0.5])
+def test_beta_quantiles_equal_the_closed_forms_and_sampling(share):
+    sizes, ones = np.array([1e-9, 0.01, 0.2, 1, 3, 40, 1e9]), np.ones(7)
+    assert beta_quantiles(sizes, ones, share) == pytest.approx(share ** (1 / sizes), abs=0.005)
+    assert beta_quantiles(ones, sizes, share) == pytest.approx(1 - (1 - share) ** (1 / sizes), abs=0.005)
+    a, b = (side.ravel() for side in np.meshgrid(sizes[2:], sizes[2:]))
+    sampled = np.quantile(np.random.default_rng(0).beta(a, b, (300_000, len(a))), share, axis=0)
+    assert beta_quantiles(a, b, share) == pytest.approx(sampled, abs=0.005)
 
 
 def test_hosts_belong_to_their_registered_domains_and_suffixes(spark):
