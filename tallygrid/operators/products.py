@@ -55,13 +55,16 @@ def panel_product(a: DataFrame, b: DataFrame, width: int) -> DataFrame:
     The terms and their sums are those of :func:`product`, so the result is as exact and fails alike on overflow.
     """
     require_exact_arithmetic(a)
-    lanes = [f"_{lane}" for lane in range(width)]
-    packed = b.groupBy(F.expr("row_no AS inner_no"), F.expr(f"(col_no - 1) div {width} AS panel")).agg(
-        *(F.expr(f"max(IF((col_no - 1) % {width} = {lane}, val, NULL)) AS {name}") for lane, name in enumerate(lanes))
+    # A small B is packed by the one task that reads it for its broadcast, into at most ``width`` values per cell.
+    is_small, lanes = fits_broadcast(b), range(width)
+    placed = (b.coalesce(1) if is_small else b).selectExpr(
+        "row_no AS inner_no", f"(col_no - 1) div {width} AS panel", f"(col_no - 1) % {width} AS lane", "val"
     )
+    values = (F.expr(f"max(IF(lane = {n}, val, NULL)) AS _{n}") for n in lanes)
+    packed = placed.groupBy("inner_no", "panel").agg(*values)
     left = use_all_cores(a.selectExpr("row_no", "col_no AS inner_no", "val"), "row_no")
-    met = spread_join(left, sized(packed), ["inner_no"])
-    sums = met.groupBy("row_no", "panel").agg(F.array(*(F.expr(f"sum(val * {name})") for name in lanes)).alias("sums"))
+    met = left.join(F.broadcast(packed), "inner_no") if is_small else spread_join(left, sized(packed), ["inner_no"])
+    sums = met.groupBy("row_no", "panel").agg(F.expr(f"array({', '.join(f'sum(val * _{n})' for n in lanes)}) AS sums"))
     cells = sums.selectExpr("row_no", "panel", "posexplode(sums) AS (lane, val)")
     return drop_zeros(cells.selectExpr("row_no", f"panel * {width} + lane + 1 AS col_no", "val"))
 
