@@ -176,9 +176,12 @@ def load_then_profile(
 def copy_documents(
     source: Collection, target: Collection, shards: int, key: str | None = None, schema: str | None = None
 ) -> DataFrame:
-    """Replace ``target``, in its own format, by the documents of ``source``; fail unless all of them arrived."""
-    documents = source.read(schema)
-    part = target.stage(documents, shards, [key] if key else (), figures={"documents": "count(*)"})
+    """Replace ``target``, in its own format, by the documents of ``source``; fail unless all of them arrived.
+
+    ``key`` defaults to the one that the source is stored by.
+    """
+    documents, stored_key = source.read(schema), (source.version().sharding or {}).get("key", ())
+    part = target.stage(documents, shards, [key] if key else stored_key, figures={"documents": "count(*)"})
     arrived = target.read_staged(part).count()
     if arrived != part.figures["documents"]:
         raise RuntimeError(f"{source.path} has {part.figures['documents']} documents, but the copy has {arrived}")

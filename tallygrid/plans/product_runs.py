@@ -139,7 +139,7 @@ def _store_product(
 ) -> ProductRun:
     """Replace ``target`` by A times B. The run's record still lacks its id and its timing."""
     (left, a_stats), (right, b_stats) = a, b
-    if stored and stored.bucketed:
+    if stored and stored.bucketed and not stored.ignored:
         product = SparseMatrix(sum_cells(bucketed_terms(*stored.bucketed)), left.n_rows, right.n_cols)
     else:
         product = multiply(left, right, stored and stored.tiling, b_stats.density or 0.0)

@@ -36,6 +36,10 @@ def test_matrices_are_generated_multiplied_verified_and_charted(command):
     command("generate", "b", 20, 20, 0.2, "--seed", 2)
     assert json.loads(command("multiply-square", "a", "b", 20, "--nodes", 3))["nodes"] == 3
     assert "agree" in command("verify-product", "a", "b", "matrix-c")
+    for name, side in (("a", "left"), ("b", "right")):
+        command("lay-out", name, side, "--side", side, "--buckets", 2)
+    command("multiply-square", "left", "right", 20, "--nodes", 3, "--product", "from-buckets")
+    assert "agree" in command("verify-product", "a", "b", "from-buckets")
     with pytest.raises(SystemExit, match="checksums differ"):
         command("verify-product", "b", "a", "matrix-c")
     assert "3 nodes" in command("scaling-chart")
@@ -59,6 +63,9 @@ def test_a_matrix_is_exported_loaded_from_its_bulk_files_and_fetched_by_id(comma
     answers = {answer["doc_id"]: answer for answer in json.loads(command("get", "copy/elem", f"{row}-{col}", "9-9"))}
     assert json.loads(answers[f"{row}-{col}"]["body"]) == {"row": row, "col": col, "val": val}
     assert not answers["9-9"]["found"]
+    assert command("field-types", "copy/elem").count("bigint") == 3
+    command("to-columns", "copy/elem", "typed")
+    assert json.loads(command("get", "typed", f"{row}-{col}"))[0]["val"] == val
     assert json.loads(command("get", "matrix-a", f"{row}-{col}"))[0]["val"] == val
 
 
