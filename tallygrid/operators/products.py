@@ -14,7 +14,7 @@ from tallygrid.functions.numbers import uniform_draw
 from tallygrid.functions.sql import constant_rows, literal
 from tallygrid.operators.matrix import CELL, SparseMatrix, drop_zeros, labelled_union, transposed
 from tallygrid.operators.ordering import first_per_key, first_rows
-from tallygrid.operators.skew import Tiling, lookup_join, sized, spread_join, use_all_cores
+from tallygrid.operators.skew import Tiling, fits_broadcast, lookup_join, sized, spread_join, use_all_cores
 from tallygrid.session import checkpoint_with, materialize, materialize_with
 
 LONG_ROW_CELLS = 256
