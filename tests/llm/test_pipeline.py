@@ -12,6 +12,11 @@ from tests.llm.corpora import DOCS, prose, stored_rows, with_clashing_columns
 from tests.support import frame, rows_of
 
 
+def secret_kinds(docs) -> list[set[str]]:
+    """The kinds found in each text. A bare hexadecimal number scores too low to be masked."""
+    return [{span.partition(":")[0] for span in row[-1].split(",") if span} for row in brute_force.secret_scan(docs)]
+
+
 @pytest.mark.parametrize("dataset", ["given", "odd"])
 def test_every_stage_takes_effect_and_keeps_the_columns(spark, corpora, dataset):
     folder = corpora[dataset]
@@ -25,9 +30,9 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, corpora, dataset)
     assert sorted(min(groups[brute_force.simhash(text)]) for _, text in unique) == sorted({*map(min, groups.values())})
     leaks = brute_force.benchmark_decontamination(unique, stored_rows(folder, "benchmark", "item_id", "text"))
     assert unseen == [doc for doc, row in zip(unique, leaks) if not row[-1]] and len(unseen) < len(unique)
-    has_secrets = [any(row[1:4]) for row in brute_force.secret_scan(unseen)]
+    has_secrets = [bool(kinds - {"hex"}) for kinds in secret_kinds(unseen)]
     assert any(has_secrets) and [before != after for before, after in zip(unseen, masked, strict=True)] == has_secrets
-    assert not any(any(row[1:4]) for row in brute_force.secret_scan(masked))
+    assert secret_kinds(masked) == [kinds if kinds == {"hex"} else set() for kinds in secret_kinds(unseen)]
     encoded = {(doc_id, brute_force.tiktoken_encoding().decode(ids)) for doc_id, _, ids in tables[-1].collect()}
     assert encoded == {(doc_id, text or "") for doc_id, text in masked}
 
