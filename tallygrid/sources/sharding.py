@@ -18,9 +18,9 @@ SHARD = "_shard"
 
 # With more shards than this, rows are gathered by shard first, or every task would write a file to each.
 _FILES_PER_TASK = 8
-# Each row group gets the smallest of twelve filter sizes, from 4 MiB down, that suits its number of keys.
-_BLOOM_FILTERS = {"parquet.bloom.filter.adaptive.enabled": "true", "parquet.bloom.filter.max.bytes": str(2**22)}
-_BLOOM_FILTER_OF_COLUMN = {"parquet.bloom.filter.enabled": "true", "parquet.bloom.filter.candidates.number": "12"}
+# Each row group gets the smallest of ten filter sizes, from 1 MiB down, that suits its number of keys.
+_BLOOM_FILTERS = {"parquet.bloom.filter.adaptive.enabled": "true", "parquet.bloom.filter.max.bytes": str(2**20)}
+_BLOOM_FILTER_OF_COLUMN = {"parquet.bloom.filter.enabled": "true", "parquet.bloom.filter.candidates.number": "10"}
 
 
 @dataclass(frozen=True)
