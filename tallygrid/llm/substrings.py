@@ -15,18 +15,17 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.llm.arrays import Words, byte_slices, list_offsets, offsets_of, row_chunks, run_bounds
 from tallygrid.llm.columns import ids_and_texts
+from tallygrid.llm.suffix_routing import PLACE, Routes, Suffixes, groups_in
 from tallygrid.llm.suffix_trees import Windows, maximal_repeats, prefix_lengths
 from tallygrid.llm.workers import ship_library
 from tallygrid.session import materialize, materialize_with, shuffle_partitions
@@ -36,11 +35,7 @@ MAX_OVERFULL = 2**20
 
 # Group sizes are estimated from a hashed share of the suffixes, about this many per group.
 _PROBES_PER_GROUP = 128
-# A task compresses its suffixes group by group whenever it holds this many.
-_SUFFIXES_PER_FLUSH = 2**18
-# Where a suffix's context lies: its document, its first word there, its words, and those before the anchor.
-_PLACE = np.dtype([("id_key", "<i8"), ("text_key", "<i4"), ("start", "<i4"), ("length", "<i4"), ("lead", "<i4")])
-_BLOCK = pa.schema({"group": pa.int32(), "places": pa.binary(), "contexts": pa.binary()})
+_REPEATS = "id_key bigint, text_key int, start int, end int"
 _TRIMMED = "doc_id bigint, text string, n_words bigint, n_removed bigint, removed array<struct<start: int, end: int>>"
 
 
@@ -66,7 +61,7 @@ class PrefixPlan:
             if not len(self.overfull):
                 return groups
             pending = pending[self.overfull.take(np.searchsorted(self.overfull, prefixes), mode="clip") == prefixes]
-        groups[pending] = -1 - windows.anchors[pending] % self.groups
+        groups[pending] = -1
         return groups
 
 
@@ -83,13 +78,16 @@ def remove_repeats(docs: DataFrame, window: int = 35, group_suffixes: int = 2**1
     """
     spark, keyed = docs.sparkSession, with_keys(docs)
     ship_library(spark)
-    plan, tasks = spark.sparkContext.broadcast(plan_prefixes(keyed, window, group_suffixes)), shuffle_partitions(spark)
-    # Groups are of about one size, so dealing them out in turn loads tasks more evenly than hashing them would.
+    plan = plan_prefixes(keyed, window, group_suffixes)
+    routes = Routes.of(plan.groups, group_suffixes, shuffle_partitions(spark))
+
+    def bundle_repeats(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_group_repeats(group, suffixes, window) for group, suffixes in groups_in(blocks))
+
     repeats = materialize(
-        keyed.mapInArrow(partial(_suffix_blocks, plan=plan), "group int, places binary, contexts binary")
-        .repartitionById(tasks, "group")
-        .groupBy("group")
-        .applyInArrow(lambda blocks: _group_repeats(blocks, window), "id_key bigint, text_key int, start int, end int")
+        routes.deliver(keyed, partial(_all_suffixes, plan=spark.sparkContext.broadcast(plan)))
+        .groupBy("address")
+        .applyInArrow(bundle_repeats, _REPEATS)
         .groupBy("id_key", "text_key")
         .agg(F.collect_set(F.struct("start", "end")).alias("repeats"))
     )
@@ -134,58 +132,40 @@ def _probes(batches: Iterable[pa.RecordBatch], window: int, stride: int) -> Iter
             yield pa.record_batch({"length": np.full(len(prefixes), length, np.int32), "prefix": prefixes})
 
 
-def _suffix_blocks(batches: Iterable[pa.RecordBatch], plan: Broadcast[PrefixPlan]) -> Iterator[pa.RecordBatch]:
-    """The texts' suffixes, packed into one row per group and flush."""
-    groups, places, contexts = [], [], []
-    for chunk in row_chunks(batches):
-        chunk_groups, chunk_places, chunk_contexts = _suffixes(chunk, plan.value)
-        groups.append(chunk_groups)
-        places.append(chunk_places)
-        contexts.extend(chunk_contexts)
-        if len(contexts) >= _SUFFIXES_PER_FLUSH:
-            yield _packed(np.concatenate(groups), np.concatenate(places), contexts)
-            groups, places, contexts = [], [], []
-    if contexts:
-        yield _packed(np.concatenate(groups), np.concatenate(places), contexts)
-
-
-def _suffixes(chunk: pa.RecordBatch, plan: PrefixPlan) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-    """The group, the place and the words of each run of windows that share an anchor and a group."""
+def _all_suffixes(batches: Iterable[pa.RecordBatch], plan: Broadcast[PrefixPlan]) -> Iterator[Suffixes]:
+    return (_suffixes(chunk, plan.value, TaskContext.get().partitionId()) for chunk in row_chunks(batches))
+
+
+def _suffixes(chunk: pa.RecordBatch, plan: PrefixPlan, sender: int) -> Suffixes:
+    """The place and the words of each run of windows that share an anchor and a group.
+
+    Overfull windows need not meet, so those of each ``sender`` form a negative group of their own, without words.
+    """
     words = Words.of(chunk["text"])
     windows = Windows(words, plan.window)
     groups = plan.groups_of(windows)
     runs = run_bounds(windows.anchors, groups)
     starts, ends = windows.starts[runs[:-1]], windows.starts[runs[1:] - 1] + plan.window
-    rows = np.searchsorted(words.first, starts, side="right") - 1
-    places = np.empty(len(starts), _PLACE)
+    rows, overfull = np.searchsorted(words.first, starts, side="right") - 1, groups[runs[:-1]] < 0
+    places = np.empty(len(starts), PLACE)
     places["id_key"], places["text_key"] = chunk["id_key"].to_numpy()[rows], chunk["text_key"].to_numpy()[rows]
+    places["group"] = np.where(overfull, -1 - sender, groups[runs[:-1]])
     places["start"], places["length"] = starts - words.first[rows], ends - starts
     places["lead"] = windows.anchors[runs[:-1]] - starts
-    return groups[runs[:-1]], places, words.passages(starts, ends)
-
-
-def _packed(groups: np.ndarray, places: np.ndarray, contexts: list[bytes]) -> pa.RecordBatch:
-    order, compress = np.argsort(groups, kind="stable"), zstandard.ZstdCompressor().compress
-    blocks = []
-    for low, high in pairwise(run_bounds(groups[order])):
-        members, group = order[low:high], int(groups[order[low]])
-        lines = b"\n".join([contexts[member] for member in members.tolist()]) if group >= 0 else b""
-        blocks.append({"group": group, "places": compress(places[members].tobytes()), "contexts": compress(lines)})
-    return pa.RecordBatch.from_pylist(blocks, _BLOCK)
+    return Suffixes(places, pa.array(words.passages(starts, ends), pa.large_binary(), mask=overfull).fill_null(b""))
 
 
-def _group_repeats(blocks: pa.Table, window: int) -> pa.Table:
+def _group_repeats(group: int, suffixes: Suffixes, window: int) -> pa.RecordBatch:
     """The repeats among one group's suffixes, as word positions in their documents."""
-    decompress = zstandard.ZstdDecompressor().decompress
-    places = np.frombuffer(b"".join(map(decompress, blocks["places"].to_pylist())), _PLACE)
-    if blocks["group"][0].as_py() < 0:
+    places = suffixes.places
+    if group < 0:
         starts, ends = 0, places["length"]
     else:
-        lines = b"\n".join(map(decompress, blocks["contexts"].to_pylist())).split(b"\n")
-        found, starts, ends = maximal_repeats(Words.of(pa.array(lines, pa.large_binary())), places["lead"], window)
+        found, starts, ends = maximal_repeats(Words.of(suffixes.contexts), places["lead"], window)
         places = places[found]
     keys = {name: np.ascontiguousarray(places[name]) for name in ("id_key", "text_key")}
-    return pa.table({**keys, "start": np.int32(places["start"] + starts), "end": np.int32(places["start"] + ends)})
+    sides = {"start": np.int32(places["start"] + starts), "end": np.int32(places["start"] + ends)}
+    return pa.record_batch(keys | sides)
 
 
 def _without_repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

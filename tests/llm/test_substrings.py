@@ -11,9 +11,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallygrid.llm import substrings
+from tallygrid.llm import substrings, suffix_routing
 from tallygrid.llm.arrays import Words, run_bounds
+from tallygrid.llm.suffix_routing import PLACE, Routes, Suffixes, groups_in
 from tallygrid.llm.suffix_trees import Windows, maximal_repeats
+from tallygrid.llm.workers import ship_library
 from tests.llm import brute_force
 from tests.llm.corpora import docs_of, prose, with_clashing_columns
 from tests.support import rows_of
@@ -54,6 +56,40 @@ def test_tiny_groups_and_hot_prefixes_change_nothing(spark, monkeypatch, max_ove
     assert rows_of(found) == brute_force.substring_dedup(list(enumerate(texts)), 12)
 
 
+def test_suffixes_that_pass_through_relays_give_the_same_repeats(spark, monkeypatch):
+    monkeypatch.setattr(suffix_routing, "MAX_ADDRESSES", 2)
+    assert Routes.of(100, 64, 8).spans == [4, 2, 1]
+    texts = skewed_texts()
+    trimmed = substrings.remove_repeats(docs_of(spark, texts), window=12, group_suffixes=64)
+    found = trimmed.selectExpr("doc_id", "n_words", "n_removed", "sha2(text, 256)")
+    assert rows_of(found) == brute_force.substring_dedup(list(enumerate(texts)), 12)
+
+
+@pytest.mark.parametrize("groups", [8, 4000])
+def test_blocks_do_not_multiply_with_the_groups(spark, groups):
+    def numbers_as_suffixes(batches):
+        for batch in batches:
+            places = np.zeros(len(batch), PLACE)
+            places["group"] = batch["id"].to_numpy() % groups
+            yield Suffixes(places, batch["id"].cast(pa.string()).cast(pa.large_binary()))
+
+    ship_library(spark)
+    routes = Routes.of(groups, 8000 // groups, 8)
+    blocks = routes.deliver(spark.range(8000, numPartitions=2), numbers_as_suffixes).toArrow()
+    assert len(blocks) == 2 * 8
+    arrived = {group: sorted(map(int, own.contexts.to_pylist())) for group, own in groups_in(blocks.to_batches())}
+    assert arrived == {group: list(range(group, 8000, groups)) for group in range(groups)}
+
+
+@pytest.mark.parametrize("groups", [200, 10**4, 10**6, 10**8])
+def test_tasks_multiply_with_the_data_while_their_loads_and_addresses_stay_bounded(groups):
+    routes = Routes.of(groups, 2**15, 200)
+    assert groups * 2**15 / routes.tasks <= 2 * suffix_routing.HELD_SUFFIXES
+    widths = [routes.bundles, *routes.spans]
+    assert all(wide <= narrow * suffix_routing.MAX_ADDRESSES for wide, narrow in zip(widths, routes.spans))
+    assert routes.spans[-1] == 1
+
+
 def test_longer_prefixes_keep_every_group_near_its_size(spark):
     texts = skewed_texts()
     plan = substrings.plan_prefixes(substrings.with_keys(docs_of(spark, texts)), 12, 64)
