@@ -1,4 +1,4 @@
-"""Matrix collections in Spark's bucketed, sorted layout, which its planner can join without an exchange.
+"""Matrices and scratch tables in Spark's bucketed layout, which its planner can join and group without an exchange.
 
 Spark keeps a bucketing only in a catalog. Here the collection notes it instead, and the files are entered in the
 session's own catalog just long enough to be written or planned, so no metastore has to outlive the session.
@@ -8,15 +8,15 @@ Any other reader sees an ordinary collection of cells.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.operators.bucketed import BucketedCells, overfull
 from tallygrid.operators.matrix import CELL, SparseMatrix
-from tallygrid.session import together
+from tallygrid.session import NO_SUCCESS_MARKER, temporary_path, together
 from tallygrid.sources.collection import Collection, Part
 
 
@@ -59,6 +59,20 @@ def read_bucketed(source: Collection) -> BucketedCells | None:
     return BucketedCells(**layout, light=light, heavy=spark.read.schema(columns).parquet(f"{folder}/heavy"))
 
 
+def materialize_by(rows: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    """Write ``rows`` as a scratch table on which windows, aggregates and joins by ``keys`` need no shuffle.
+
+    The write shuffles nothing either: a task writes one file per bucket that it has rows for. So use it where
+    each task holds few keys, a fact that the planner cannot otherwise be told.
+    """
+    spark = rows.sparkSession
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    writer = rows.write.options(**NO_SUCCESS_MARKER).bucketBy(min(buckets, most), *keys)
+    with _catalog_entry(spark) as table:
+        writer.saveAsTable(table, "parquet", path=temporary_path(spark, "buckets"))
+        return spark.table(table)
+
+
 @contextmanager
 def _catalog_entry(spark: SparkSession) -> Iterator[str]:
     """A name for an external table. Dropping such a table leaves its files alone."""

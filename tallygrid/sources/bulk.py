@@ -15,7 +15,7 @@ from tallygrid.operators.bodies import holds_bodies
 from tallygrid.operators.documents import OTHER_FIELDS, STORE_ID, as_map
 from tallygrid.operators.skew import use_all_cores
 from tallygrid.sources.collection import Collection
-from tallygrid.sources.text_files import read_numbered_lines, without_line_ends
+from tallygrid.sources.text_files import SPLIT, read_numbered_lines, without_line_ends
 
 # The most documents that one bulk request carries.
 DOCUMENTS_PER_FILE = 5001
@@ -83,12 +83,11 @@ def read_bulk_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``(file_id, line_no, action_line, body, collection, doc_id, reason)`` per pair of lines, from files of any size.
 
     ``line_no`` is that of the action. ``reason`` says why a pair cannot be loaded and is null for the others.
+    Lines are paired within their split, so at most two lines per split are shuffled.
     """
-    lines = read_numbered_lines(spark, folder).withColumn("text", without_line_ends())
-    pairs = lines.groupBy("file_id", F.expr("line_no - 1 + line_no % 2 AS action_no")).agg(
-        F.expr("max(IF(line_no % 2 = 1, text, NULL)) AS action_line"),
-        F.expr("max(IF(line_no % 2 = 0, text, NULL)) AS body"),
-    )
+    lines = read_numbered_lines(spark, folder).withColumn("action_no", F.expr("line_no - 1 + line_no % 2"))
+    is_cut = F.expr("action_no < from_line OR action_no = to_line")
+    pairs = _paired(lines.where(~is_cut), SPLIT).union(_paired(lines.where(is_cut), ["file_id"]))
     action = F.when(is_json_object(F.col("action_line")), F.from_json("action_line", _ACTION)["index"])
     collection = F.expr(f"concat(action._index, '/', nvl(action._type, '{_DEFAULT_TYPE}'))")
     addressed = pairs.withColumn("action", F.explode(F.array(action))).withColumns(
@@ -102,3 +101,11 @@ def read_bulk_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
     columns = ("file_id", F.col("action_no").alias("line_no"), "action_line", "body", "collection", "doc_id")
     return addressed.select(*columns, reason.alias("reason"))
+
+
+def _paired(lines: DataFrame, within: Sequence[str]) -> DataFrame:
+    pairs = lines.withColumn("text", without_line_ends()).groupBy(*within, "action_no")
+    return pairs.agg(
+        F.expr("max(IF(line_no = action_no, text, NULL)) AS action_line"),
+        F.expr("max(IF(line_no > action_no, text, NULL)) AS body"),
+    ).select("file_id", "action_no", "action_line", "body")

@@ -6,8 +6,8 @@ only on its text and on whether it began inside quotes: it keeps that state, fli
 regardless. The same holds for a whole split. Each split therefore reports its end state for both
 start states, and these summaries alone tell in which state every split begins.
 
-The lines are then shuffled once, split by split, to be joined into records. Only the records that
-are cut, by the end of a split or of a piece, travel again. Files without multi-line records are not shuffled.
+The lines of a split are then joined into records where they lie. Only the records that are cut, by
+the end of a split or of a piece, are shuffled. A folder in which a large file lacks line feeds is shuffled once.
 """
 
 from __future__ import annotations

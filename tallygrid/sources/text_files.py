@@ -8,7 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallygrid.operators.skew import estimated_bytes, tasks_for
 from tallygrid.session import materialize
+from tallygrid.sources.buckets import materialize_by
 from tallygrid.sources.collection import Collection
 
 SPLIT = ["file_id", "split"]
@@ -16,6 +18,8 @@ SPLIT = ["file_id", "split"]
 MAX_STRETCH_BYTES = 2**25
 
 _BYTE_ORDER_MARK_BYTES = 3
+# Half the usual size of a split, so that few splits share a bucket.
+_BUCKET_BYTES = 2**26
 _LINE = r"[^\r\n]*+(?:\r\n?|\n)"
 _SKIP_LINES_FROM = "mapreduce.input.linerecordreader.line.maxlength"
 
@@ -34,7 +38,8 @@ class SplitLines:
     single known one, and the stretches in between are cut further here.
 
     ``place`` counts up within a split. The lines are written down once, because a second scan might cut the files
-    elsewhere. Only the summaries are shuffled to find the line on which each split starts.
+    elsewhere, and in buckets of their split, so that work within a split needs no shuffle. Only the summaries are
+    shuffled, to find the numbers ``from_line`` and ``to_line`` of each split's first and last line.
     """
 
     lines: DataFrame
@@ -56,13 +61,16 @@ class SplitLines:
             # A line feed right after a cut is the second half of a line end.
             lines = lines.union(_lines_of(_stretches(spark, folder, "\r").where(at_returns), rf"(?:\A\n)?+{_LINE}"))
         placed = lines.withColumn("place", F.monotonically_increasing_id())
-        lines = materialize(marked(placed.withColumn("after_feed", at_returns & F.col("raw").startswith("\n"))))
+        placed = placed.withColumn("after_feed", at_returns & F.col("raw").startswith("\n"))
+        files = spark.read.text(folder)
+        lines = materialize_by(marked(placed), SPLIT, max(estimated_bytes(files) // _BUCKET_BYTES, tasks_for(files)))
 
         # At the very start of a file, though, such a line feed ends a blank line that was not read.
         counts = ("count(*) AS rows", "min(place) AS first", "int(split = 0 AND min_by(after_feed, place)) AS blank")
         splits = lines.groupBy(*SPLIT).agg(*map(F.expr, counts), *summary)
         read_so_far = F.sum(F.expr("rows + blank")).over(Window.partitionBy("file_id").orderBy("split"))
-        splits = splits.withColumn("shift", read_so_far - F.expr("rows + first - 1")).drop("rows", "first")
+        starts = {"from_line": F.expr("to_line - rows - blank + 1"), "shift": F.expr("to_line - rows - first + 1")}
+        splits = splits.withColumn("to_line", read_so_far).withColumns(starts).drop("rows", "first")
         if without_feeds:
             # The return put back after the last stretch adds a line if the file ends in a line feed.
             ends = read_lines(spark, folder).where(at_returns).groupBy("file_id").agg(F.count("*").alias("last_line"))
@@ -71,7 +79,7 @@ class SplitLines:
 
     def numbered(self) -> DataFrame:
         """The lines with their ``line_no``, from 1 per file, and with the summary of their split."""
-        lines = self.lines.join(self.splits, SPLIT).withColumn("line_no", F.expr("place + shift"))
+        lines = self.lines.join(self.splits, SPLIT, "left").withColumn("line_no", F.expr("place + shift"))
         if "last_line" in lines.columns:
             unread = self.splits.where("blank = 1").selectExpr("*", "1L AS line_no", "'' AS raw")
             lines = lines.where("nvl(line_no <= last_line, TRUE)").unionByName(unread, allowMissingColumns=True)
@@ -79,7 +87,7 @@ class SplitLines:
 
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file_id, split, raw, line_no)`` for every line of a folder's files; see :class:`SplitLines`."""
+    """``(file_id, split, raw, to_line, from_line, line_no)`` for every line in a folder; see :class:`SplitLines`."""
     return SplitLines.read(spark, folder).numbered()
 
 

@@ -10,11 +10,12 @@ from tallygrid.operators import bodies, profiling
 from tallygrid.plans import documents, loading, product_runs, profiles
 from tallygrid.plans.jobs import run_tracked_profile
 from tallygrid.plans.loading import BULK_QUARANTINE, load_bulk_folder
+from tallygrid.sources.bulk import read_bulk_folder
 from tallygrid.sources.collection import Collection
 from tallygrid.sources.job_log import JobLog
 from tallygrid.sources.keyed import KeyedCollection
 from tallygrid.sources.result_sets import ResultSets
-from tests.support import cells_of, dense_of, files_of, frame, random_dense, rows_of, settings
+from tests.support import cells_of, dense_of, files_of, frame, random_dense, rows_of, settings, shuffles_of
 
 
 def action(doc_id, index: str | None = "people", doc_type: str | None = "doc") -> str:
@@ -45,6 +46,16 @@ def test_bad_pairs_are_quarantined_and_the_others_go_where_their_actions_say(spa
     ]
 
 
+def test_only_the_pairs_that_a_split_cuts_are_shuffled(unbroadcast, tmp_path):
+    pairs = [(2 * n + 1, action(n), json.dumps({"v": "x" * (n % 90)})) for n in range(1000)]
+    folder = folder_of(tmp_path / "in", f=[line for _, *lines in pairs for line in lines])
+    with settings(unbroadcast, {"spark.sql.files.maxPartitionBytes": "10000", "spark.sql.adaptive.enabled": "false"}):
+        read = read_bulk_folder(unbroadcast, folder).select("line_no", "action_line", "body")
+        assert sorted(map(tuple, read.collect())) == pairs
+    splits = (tmp_path / "in" / "f").stat().st_size // 10000 + 1
+    assert 0 < max(rows for _, rows in shuffles_of(read)) <= 2 * splits
+
+
 def test_a_second_load_adds_to_the_first_and_spares_other_collections(spark, store, tmp_path):
     load_bulk_folder(folder_of(tmp_path / "one", f=[action("a"), "{}", action("b"), "{}"]), store)
     load_bulk_folder(folder_of(tmp_path / "two", f=[action("a"), '{"v":1}']), store)

@@ -132,13 +132,14 @@ def test_a_size_limit_is_optional_and_holds_for_one_line_too(tmp_path, store):
     assert target.notes["lines"] == {"header": 1, "loaded": 1, "replaced": 0, "quarantined": 3}
 
 
-@pytest.mark.parametrize(("cell", "expected"), [('"one line"', 0), ('"two\nlines"', 1)])
-def test_the_text_is_shuffled_at_most_once_to_find_the_records(spark, tmp_path, cell, expected):
+@pytest.mark.parametrize(("cell", "broadcast"), [('"one line"', "-1"), ('"two\nlines"', "-1"), ('"two\nlines"', "10m")])
+def test_no_text_is_shuffled_to_find_the_records(spark, tmp_path, cell, broadcast):
     for name in "ab":
         (tmp_path / name).write_text(f"7,{cell}\n" * 50)
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}), recorded_plans(spark, shuffles_of) as plans:
+    planning = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": broadcast}
+    with settings(spark, planning), recorded_plans(spark, shuffles_of) as plans:
         assert len(read_csv_files(spark, str(tmp_path)).records.collect()) == 100
-    assert sum(bool({"raw", "raws", "buf"} & set(columns)) for plan in plans for columns, _ in plan) == expected
+    assert not {"raw", "raws", "buf"} & {name for plan in plans for columns, _ in plan for name in columns}
 
 
 def test_thousands_of_header_names_are_stored_profiled_and_exported(spark, store):
