@@ -10,17 +10,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallygrid.llm.arrays import flat_bytes, text_runs
 from tallygrid.llm.centroids import TASK_NODES, subtree_sums
+from tallygrid.llm.workers import ship_library
 from tallygrid.operators.ordering import with_position, with_preceding
 from tallygrid.operators.skew import lookup_join, sized
 from tallygrid.session import materialize
 
-# In Java's patterns, white space is the space and the five controls from tab to carriage return.
-TOKEN = r"\S+"
-
 # A longer conversation is labelled by several tasks.
 _TURNS_PER_RANGE = 2**12
 _HALVES = ("high", "low")
@@ -37,6 +38,7 @@ def numbered_turns(conversations: DataFrame) -> DataFrame:
     conversation. Other columns are ignored. A text of any length is read whole, by one task that needs about ten
     times its size in memory, and is shuffled only if it has to break a tie.
     """
+    ship_library(conversations.sparkSession)
     turns = conversations.where("conv_id IS NOT NULL").select(
         F.struct(F.col("conv_id").cast("bigint").alias("conv_id"), "turn").alias("slot"),
         F.spark_partition_id().alias("task"),
@@ -47,7 +49,7 @@ def numbered_turns(conversations: DataFrame) -> DataFrame:
         "slot.*",
         F.when(F.isnotnull("count"), F.struct("role", "text", "task")).alias("tie"),
         _content(),
-        F.regexp_count("text", F.lit(TOKEN)).cast("bigint").alias("n_tokens"),
+        F.arrow_udf(word_counts, "bigint")("text").alias("n_tokens"),
     )
     placed = materialize(with_position(materialize(light), ["conv_id", "turn", "tie"]).drop("turn", "tie"))
     starts = sized(placed.groupBy("conv_id").agg(F.expr("min(position) - 1 AS start")))
@@ -113,6 +115,21 @@ class PrefixTrie:
         return lookup_join(contents, texts, ["content"], "left", costly=True).drop("content")
 
 
+def word_counts(texts: pa.Array) -> pa.Array:
+    """The number of words between ASCII white space in each of ``texts``, of which none is null.
+
+    Only the bytes at which a word starts are counted, where a regular expression would make a string of each word.
+    """
+    counts = np.zeros(len(texts), np.int64)
+    for run in text_runs(texts):
+        data, offsets = flat_bytes(texts[run])
+        blank = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
+        after_gap = np.concatenate([[True], blank])
+        after_gap[offsets] = True
+        counts[run] = np.diff(np.searchsorted(np.flatnonzero(after_gap[:-1] & ~blank), offsets))
+    return pa.array(counts)
+
+
 def _role_and_text() -> list[Column]:
     return [F.expr(f"nvl(make_valid_utf8(string({name})), '') AS {name}") for name in ("role", "text")]
 

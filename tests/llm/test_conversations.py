@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -29,6 +30,12 @@ def test_centroid_sums_equal_adding_each_node_to_its_parent(nodes):
     assert (centroids.centroid_sums(parents, expected[:, 0], own) == expected).all()
 
 
+@given(st.lists(st.text("aé \x08\t\x0b\r\x0e\x1f\x85\xa0", max_size=8)))
+def test_words_are_counted_between_ascii_white_space_only(texts):
+    counts = conversations.word_counts(pa.array(["cut off", *texts], pa.string())[1:])
+    assert counts.to_pylist() == [len(text.encode().split()) for text in texts]
+
+
 def test_a_small_trie_by_hand(spark):
     talks = {7: ["hi", "how are you", "fine"], 3: ["hi", "how are you"], 9: ["hi", "go away"], 5: ["bye"]}
     turns = frame(spark, [(c, at, "user", text) for c in talks for at, text in enumerate(talks[c])], TURNS)
