@@ -21,6 +21,7 @@ from tallygrid.llm.secret_scan import SecretScanner
 from tallygrid.llm.token_shards import write_token_shards
 from tallygrid.llm.toxicity import fit_toxicity
 from tallygrid.llm.url_filter import UrlFilter
+from tallygrid.llm.urls import SHARED_SUFFIXES, read_suffix_list
 from tallygrid.session import build_session
 from tallygrid.sources.collection import Collection
 
@@ -91,7 +92,8 @@ def prefix_trie(conversations: DataFrame, args: Arguments) -> DataFrame:
 def filter_urls(pages: DataFrame, args: Arguments) -> DataFrame:
     """Drop the pages (url) that a rule (verdict, host, path) blocks or whose host has bad outcomes (url, bad)."""
     rules, outcomes = map(pages.sparkSession.read.parquet, (args.rules, args.outcomes))
-    return UrlFilter(rules, fit_reputation(outcomes), args.max_bad_rate, args.confidence).drop_blocked(pages)
+    suffixes = read_suffix_list(args.suffix_list) if args.suffix_list else SHARED_SUFFIXES
+    return UrlFilter(rules, fit_reputation(outcomes, suffixes), args.max_bad_rate, args.confidence).drop_blocked(pages)
 
 
 # Each command's options with their defaults. An option without a default is a path that must be given.
@@ -108,7 +110,7 @@ _OPTIONS = {
     shard: {"shards": 16, "slack": 0.0},
     spelling_variants: {"min-length": 6, "min-count": 5, "ratio": 5},
     prefix_trie: {},
-    filter_urls: {"rules": None, "outcomes": None, "max-bad-rate": 0.5, "confidence": 0.95},
+    filter_urls: {"rules": None, "outcomes": None, "max-bad-rate": 0.5, "confidence": 0.95, "suffix-list": ""},
 }
 
 

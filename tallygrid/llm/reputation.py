@@ -74,7 +74,7 @@ class HostReputation:
 
 
 def fit_reputation(outcomes: DataFrame, suffixes: Sequence[str] = SHARED_SUFFIXES) -> HostReputation:
-    """Learn from all labelled pages ``outcomes(url, bad)``; ``suffixes`` are public suffixes of several labels.
+    """Learn from all labelled pages ``outcomes(url, bad)``; ``suffixes`` are the rules of a public suffix list.
 
     Rows with a null ``bad`` are skipped, and a repeated row counts again. URLs that are null or have no host share
     the empty host. Other columns are ignored. Without labels, every host has the rate 0.5 and a bound near 0.

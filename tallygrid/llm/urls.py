@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from pathlib import Path
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,12 +36,23 @@ def machine_of(host: Column) -> Column:
     return F.regexp_replace(F.substring_index(host, "@", -1), r"\.?(?::[0-9]*+)?\z", "")
 
 
+def read_suffix_list(path: str | Path) -> list[str]:
+    """The rules in a file in the format of the Public Suffix List, with international names in both spellings."""
+    lines = (line.split() for line in Path(path).read_text("utf-8").lower().splitlines())
+    rules = {words[0] for words in lines if words and not words[0].startswith("//")}
+    return sorted(rules | set(map(_in_ascii, rules)))
+
+
 def suffix_of(machine: Column, listed: Sequence[str] = SHARED_SUFFIXES) -> Column:
-    """The public suffix: the longest of ``listed``, a country's registry or the last label. An IP address has none."""
+    """The public suffix: the longest of ``listed``, a country's registry or the last label. An IP address has none.
+
+    A rule like ``*.ck`` makes a suffix of every name directly under ``ck``, and one like ``!www.ck`` exempts a name.
+    """
     suffix = F.when(machine.rlike(_ADDRESS), "")
-    for labels in sorted({name.count(".") + 1 for name in listed}, reverse=True):
-        ending = F.substring_index(machine, ".", -labels)
-        suffix = suffix.when(ending.isin([name for name in listed if name.count(".") + 1 == labels]), ending)
+    for names, compared, kept in _rule_sets(listed):
+        ending = F.substring_index(machine, ".", -compared)
+        fits = ending.isin(names) & (ending != machine) if kept > compared else ending.isin(names)
+        suffix = suffix.when(fits, F.substring_index(machine, ".", -kept))
     last_two = F.substring_index(machine, ".", -2)
     is_registry = last_two.rlike(rf"\A(?:{'|'.join(COUNTRY_REGISTRIES)})\.[a-z]{{2}}\z")
     return suffix.when(is_registry, last_two).otherwise(F.substring_index(machine, ".", -1))
@@ -52,5 +64,23 @@ def domain_of(machine: Column, suffix: Column) -> Column:
     return F.when(suffix == "", machine).otherwise(F.call_function("substring_index", machine, F.lit("."), -labels))
 
 
+def _rule_sets(listed: Sequence[str]) -> Iterator[tuple[list[str], int, int]]:
+    """Names of one length and kind, their labels and those of the suffix: exemptions first, then longest first."""
+    sets: dict[tuple[bool, int, int], list[str]] = {}
+    for rule in listed:
+        name, exempts = rule.removeprefix("!").removeprefix("*."), rule.startswith("!")
+        sets.setdefault((exempts, rule.count(".") + 1 - exempts, name.count(".") + 1), []).append(name)
+    for (exempts, kept, compared), names in sorted(sets.items(), reverse=True):
+        # A last label is a suffix anyway.
+        if exempts or kept > 1:
+            yield names, compared, kept
+
+
+def _in_ascii(rule: str) -> str:
+    labels = rule.removeprefix("!").split(".")
+    encoded = (label if label.isascii() else f"xn--{label.encode('punycode').decode()}" for label in labels)
+    return "!" * rule.startswith("!") + ".".join(encoded)
+
+
 def _first_group(url: Column, pattern: str) -> Column:
     return F.coalesce(F.regexp_extract(url, pattern, 1), F.lit(""))

@@ -115,3 +115,20 @@ def test_hosts_belong_to_their_registered_domains_and_suffixes(spark):
     machine = urls.machine_of(F.col("host"))
     lineage = F.struct(urls.domain_of(machine, urls.suffix_of(machine)), urls.suffix_of(machine))
     assert dict(frame(spark, zip(expected), "host string").select("host", lineage).collect()) == expected
+
+
+def test_a_suffix_list_may_have_wildcards_exemptions_and_international_names(spark, tmp_path):
+    rules = ["// a comment", "", "zz", "*.city.zz", "!hall.city.zz remark", "*.yy", "!www.yy", "bücher.zz"]
+    (tmp_path / "list").write_text("\n".join(rules), "utf-8")
+    expected = {
+        "a.shop.zz": "shop.zz",
+        "city.zz": "city.zz",
+        "a.shop.ward.city.zz": "shop.ward.city.zz",
+        "a.hall.city.zz": "hall.city.zz",
+        "a.shop.any.yy": "shop.any.yy",
+        "a.www.yy": "www.yy",
+        "a.shop.bücher.zz": "shop.bücher.zz",
+        "a.shop.xn--bcher-kva.zz": "shop.xn--bcher-kva.zz",
+    }
+    domain = urls.domain_of(F.col("host"), urls.suffix_of(F.col("host"), urls.read_suffix_list(tmp_path / "list")))
+    assert dict(frame(spark, zip(expected), "host string").select("host", domain).collect()) == expected
