@@ -41,8 +41,8 @@ class BytePairCodec:
 
         Tokens ``i`` to ``j`` thus decode to the text's bytes from ``offsets[i]`` to ``offsets[j]``.
         A null or empty text has no tokens. Each input row gives one row, whether its id is null or
-        repeated, and other columns are ignored. A text of any length is encoded whole by one task; a single
-        run of letters costs it about a hundred times the run's size in memory.
+        repeated, and other columns are ignored. A text of any length, even a single run of letters, is encoded
+        whole by one task that needs some tens of times its size in memory.
         """
         vocabulary = self._vocabulary
 

@@ -1,17 +1,27 @@
-"""Byte-pair merging: the neighbouring tokens whose joined bytes have the lowest rank merge first, leftmost first."""
+"""Byte-pair merging: the neighbouring tokens whose joined bytes have the lowest rank merge first, leftmost first.
+
+Tokens are the result of merging their bytes exactly if every two neighbours among them are. The tokens of two
+overlapping windows can therefore be joined at any token that both have in the same place, which lets a piece of any
+length be merged in short windows.
+"""
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+from array import array
+from collections.abc import Iterable, Iterator, Mapping
+from functools import lru_cache
+from itertools import accumulate, islice, pairwise
 
 import numpy as np
 
 from tallygrid.llm.arrays import offsets_of, owners_of, run_bounds
 
-# Merging all pieces in step takes a round per byte of the longest, so longer pieces are merged one by one.
+# Merging all pieces in step takes a round per byte of the longest, so longer pieces are cut into windows.
 LONG_PIECE_BYTES = 64
 
+_OVERLAP_BYTES = 16
+_WINDOWS_AT_ONCE = 1024
 _NO_RANK = 2**31 - 1
 
 
@@ -29,17 +39,23 @@ class PairMerger:
         )
         self._pairs, self._merged = np.array([*merges, (2**63 - 1, _NO_RANK)]).T.copy()
         self._byte_pair_ranks = self._rank_of(self._byte_ids[:, None], self._byte_ids[None, :])
+        self._widths = {rank: len(token) for token, rank in ranks.items()}
 
     def __call__(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all pieces end to end, and each piece's offset among them."""
-        in_step = np.array([len(piece) <= LONG_PIECE_BYTES and piece not in self._ranks for piece in pieces])
-        owners, ids = self._merge_in_step([piece if short else b"" for piece, short in zip(pieces, in_step.tolist())])
-        for place in np.flatnonzero(~in_step).tolist():
-            ids.append(self._merge_alone(pieces[place]))
-            owners.append([place] * len(ids[-1]))
-        all_owners = np.concatenate(owners)
-        in_order = np.concatenate(ids)[np.argsort(all_owners, kind="stable")]
-        return in_order.astype(np.int32), offsets_of(np.bincount(all_owners))
+        """The ids of all pieces end to end, and each piece's offset among them. A piece that is a token stays one."""
+        is_token = np.array([piece in self._ranks for piece in pieces])
+        is_long = ~is_token & (np.fromiter(map(len, pieces), np.int64) > LONG_PIECE_BYTES)
+        apart = (is_token | is_long).tolist()
+        owners, ids = self._merge_in_step([b"" if is_apart else piece for piece, is_apart in zip(pieces, apart)])
+        owners.append(np.flatnonzero(is_token))
+        ids.append(np.array([self._ranks[pieces[place]] for place in owners[-1].tolist()], np.int32))
+
+        long_places = np.flatnonzero(is_long).tolist()
+        windows = self._merged_windows(pieces[place] for place in long_places)
+        for place in long_places:
+            ids.append(self._joined(pieces[place], windows))
+            owners.append(np.full(len(ids[-1]), place))
+        return _by_owner(owners, ids)
 
     def _rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = left << 32 | right
@@ -70,10 +86,46 @@ class PairMerger:
             ids, owners, ranks = ids[staying], owners[staying], ranks[staying]
         return finished_owners, finished_ids
 
+    def _merged_windows(self, pieces: Iterable[bytes]) -> Iterator[list[int]]:
+        """The ids of each window of each piece. Equal windows that are close together are merged once."""
+        windows = (piece[start : start + LONG_PIECE_BYTES] for piece in pieces for start in _window_starts(piece))
+        while batch := list(islice(windows, _WINDOWS_AT_ONCE)):
+            different = list(dict.fromkeys(batch))
+            ids, offsets = (values.tolist() for values in _by_owner(*self._merge_in_step(different)))
+            merged = {window: ids[first:last] for window, (first, last) in zip(different, pairwise(offsets))}
+            yield from map(merged.get, batch)
+
+    def _joined(self, piece: bytes, windows: Iterator[list[int]]) -> array:
+        """The ids of ``piece``, whose merged windows come next in ``windows``.
+
+        A window may share no token with those before it, as when it starts out of phase in a run of one letter. It
+        is then merged again from the start of an earlier token, twice as far back each time.
+        """
+        ids, reach, merge_again = array("i"), 0, lru_cache(_WINDOWS_AT_ONCE)(self._merge_alone)
+        for start, window in zip(_window_starts(piece), windows):
+            end, back = start + LONG_PIECE_BYTES, 1
+            while not (shared := self._shared_token(ids, reach, window, start)):
+                back *= 2
+                start = reach - sum(map(self._widths.get, ids[-back:]))
+                window = merge_again(piece[start:end])
+            ids[shared[0] :], reach = array("i", window[shared[1] :]), end
+        return ids
+
+    def _shared_token(self, ids: array, reach: int, window: list[int], start: int) -> tuple[int, int] | None:
+        """The places of one token among ``ids``, which end at byte ``reach``, and in a window from byte ``start``."""
+        if start == 0:
+            return 0, 0
+        places = dict(zip(accumulate(map(self._widths.get, window), initial=start), range(len(window))))
+        place = len(ids)
+        while reach > start:
+            place -= 1
+            reach -= self._widths[ids[place]]
+            if reach in places and window[places[reach]] == ids[place]:
+                return place, places[reach]
+        return None
+
     def _merge_alone(self, piece: bytes) -> list[int]:
-        """Merge one piece of any length with a heap of its pairs. A piece that is a token stays that token."""
-        if piece in self._ranks:
-            return [self._ranks[piece]]
+        """Merge one piece with a heap of its pairs."""
         end_of, start_before = list(range(1, len(piece) + 1)), list(range(-1, len(piece)))
         pairs: list[tuple[int, int, int, int]] = []
 
@@ -92,3 +144,13 @@ class PairMerger:
                 offer(start_before[start])
                 offer(start)
         return [self._ranks[piece[start:end]] for start, end in enumerate(end_of) if end]
+
+
+def _window_starts(piece: bytes) -> range:
+    return range(0, len(piece) - _OVERLAP_BYTES, LONG_PIECE_BYTES - _OVERLAP_BYTES)
+
+
+def _by_owner(owners: list, ids: list) -> tuple[np.ndarray, np.ndarray]:
+    all_owners = np.concatenate(owners)
+    in_order = np.concatenate(ids)[np.argsort(all_owners, kind="stable")]
+    return in_order.astype(np.int32), offsets_of(np.bincount(all_owners))

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import random
+import string
+import tracemalloc
 from functools import cache
 
 import pyarrow as pa
 import pytest
 import regex
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -14,6 +18,7 @@ from tallygrid.llm import pieces
 from tallygrid.llm.arrays import byte_slices, flat_bytes
 from tallygrid.llm.bpe import Vocabulary, read_ranks
 from tallygrid.llm.corpus import rank_codec
+from tallygrid.llm.pair_merging import PairMerger
 from tallygrid.llm.pretokenizer import code_point_classes, piece_bounds
 from tests.llm.brute_force import SPLIT_PATTERN, tiktoken_encoding
 from tests.llm.corpora import TRICKY_TEXTS, docs_of, prose, with_clashing_columns
@@ -51,6 +56,47 @@ def test_very_long_pieces_are_merged_whole():
     assert_like_tiktoken(["a" * 100_001, "=" * 65, " " * 5000 + "x", prose(1, 4000).replace(" ", "").replace(".", "")])
 
 
+def repetitive(letters: str) -> st.SearchStrategy[str]:
+    """Texts of a few short patterns, each repeated many times."""
+    run = st.builds(str.__mul__, st.text(letters, min_size=1, max_size=5), st.integers(1, 90))
+    return st.lists(run, min_size=1, max_size=6).map("".join)
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
+@many_examples
+@given(texts=st.lists(st.one_of(*map(repetitive, ("aneÃÂ世界", "-=*_.", "019", " \n\t")))))
+def test_the_windows_of_long_pieces_join_to_the_ids_of_tiktoken(name, texts):
+    assert_like_tiktoken(texts, name)
+
+
+@settings(many_examples, max_examples=100)
+@given(st.lists(st.text("ab", min_size=2, max_size=5), min_size=3, max_size=30, unique=True), repetitive("ab"))
+def test_windows_join_rightly_whatever_the_order_of_the_ranks(tokens, text):
+    listed = [*(bytes([value]) for value in range(256)), *map(str.encode, tokens)]
+    ranks = {token: rank for rank, token in enumerate(listed)}
+    expected = tiktoken.Encoding("any order", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
+    assert PairMerger(ranks)([text.encode()])[0].tolist() == expected.encode_ordinary(text)
+
+
+def test_a_last_byte_may_change_every_token_before_it():
+    # Each pair of neighbours outranks the one before it, so the bytes pair up from the end.
+    pairs = [bytes([value, value + 1]) for value in reversed(range(255))]
+    ranks = {token: rank for rank, token in enumerate([*(bytes([value]) for value in range(256)), *pairs])}
+    ids, _ = PairMerger(ranks)([bytes(range(255))])
+    assert ids.tolist() == [0, *(ranks[bytes([value, value + 1])] for value in range(1, 255, 2))]
+
+
+def test_a_long_run_of_letters_is_merged_in_little_memory():
+    merge = PairMerger(read_ranks(pieces.tokenizer_file("byte_bpe_50k.tiktoken")))
+    run = "".join(random.Random(0).choices(string.ascii_lowercase, k=400_000)).encode()
+    tracemalloc.start()
+    try:
+        merge([run])
+        assert tracemalloc.get_traced_memory()[1] < 30 * len(run)
+    finally:
+        tracemalloc.stop()
+
+
 def test_a_full_cache_and_clashing_hashes_change_nothing(monkeypatch):
     monkeypatch.setattr(pieces, "_CACHE_BYTES", 5000)
     monkeypatch.setattr(pieces, "_SLOT_BITS", 4)
