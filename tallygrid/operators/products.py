@@ -53,20 +53,22 @@ def panel_product(a: DataFrame, b: DataFrame, width: int) -> DataFrame:
 
     A cell of A meets one packed row per panel instead of one row per cell of B, and scales all its values at once.
     The terms and their sums are those of :func:`product`, so the result is as exact and fails alike on overflow.
+    As there, the entries of a repeated cell add up. A panel is named by its first column.
     """
     require_exact_arithmetic(a)
     # A small B is packed by the one task that reads it for its broadcast, into at most ``width`` values per cell.
     is_small, lanes = fits_broadcast(b), range(width)
+    lane = f"pmod(col_no - 1, {width})"
     placed = (b.coalesce(1) if is_small else b).selectExpr(
-        "row_no AS inner_no", f"(col_no - 1) div {width} AS panel", f"(col_no - 1) % {width} AS lane", "val"
+        "row_no AS inner_no", f"col_no - {lane} AS panel", f"{lane} AS lane", "val"
     )
-    values = (F.expr(f"max(IF(lane = {n}, val, NULL)) AS _{n}") for n in lanes)
-    packed = placed.groupBy("inner_no", "panel").agg(*values)
+    values = ", ".join(f"sum(IF(lane = {n}, val, NULL)) AS _{n}" for n in lanes)
+    packed = placed.groupBy("inner_no", "panel").agg(F.expr(f"struct({values}) AS packed"))
     left = use_all_cores(a.selectExpr("row_no", "col_no AS inner_no", "val"), "row_no")
     met = left.join(F.broadcast(packed), "inner_no") if is_small else spread_join(left, sized(packed), ["inner_no"])
-    sums = met.groupBy("row_no", "panel").agg(F.expr(f"array({', '.join(f'sum(val * _{n})' for n in lanes)}) AS sums"))
-    cells = sums.selectExpr("row_no", "panel", "posexplode(sums) AS (lane, val)")
-    return drop_zeros(cells.selectExpr("row_no", f"panel * {width} + lane + 1 AS col_no", "val"))
+    scaled = ", ".join(f"sum(val * packed._{n})" for n in lanes)
+    sums = met.groupBy("row_no", "panel").agg(F.expr(f"posexplode(array({scaled})) AS (lane, val)"))
+    return drop_zeros(sums.selectExpr("row_no", "panel + lane AS col_no", "val"))
 
 
 def multiply(a: SparseMatrix, b: SparseMatrix, tiling: Tiling | None = None, b_density: float = 0.0) -> SparseMatrix:

@@ -166,3 +166,17 @@ def test_writes_and_patches_keep_the_kinds_in_a_body_and_count_its_versions(spar
         ("b", ' {"n": 7.50, "s": "7"}', 3),
         ("c", '{ "z": [] }', 1),
     ]
+
+
+def test_two_documents_for_one_cell_add_up_in_a_dense_operand_as_in_a_sparse_one(store, tmp_path):
+    cells = {"a": [(1, 1, 2)], "b": [*((1, col, 3) for col in range(1, 6)), (1, 1, 4)]}
+    lines = [
+        line
+        for index, entries in cells.items()
+        for doc_id, cell in enumerate(entries)
+        for line in (action(doc_id, index), json.dumps(dict(zip(("row", "col", "val"), cell))))
+    ]
+    load_bulk_folder(folder_of(tmp_path / "in", cells=lines), store)
+    for inner in (1, 1000):
+        product_runs.run_stored_rect_product(*map(store.collection, ("a/doc", "b/doc")), 1, inner, 5, store)
+        assert dense_of(store.collection("matrix-c").read(), (1, 5)).tolist() == [[14, 6, 6, 6, 6]]

@@ -13,7 +13,19 @@ from tallygrid.plans import operands, product_runs
 from tallygrid.session import materialize
 from tallygrid.sources.buckets import read_bucketed, store_bucketed
 from tallygrid.sources.collection import Store
-from tests.support import cells_of, data_dir, dense_of, files_of, plan_of, random_dense, rows_of, settings, shuffles_of
+from tallygrid.sources.tables import CELLS
+from tests.support import (
+    cells_of,
+    data_dir,
+    dense_of,
+    files_of,
+    frame,
+    plan_of,
+    random_dense,
+    rows_of,
+    settings,
+    shuffles_of,
+)
 
 NOT_ADAPTIVE = {"spark.sql.adaptive.enabled": "false"}
 
@@ -81,3 +93,10 @@ def test_only_a_dense_right_operand_is_packed_and_a_hot_index_is_still_tiled(unb
     packed = products.multiply(left, right, b_density=0.6).cells
     assert (dense_of(packed, (200, 70)) == a @ b).all() and "panel" in plan_of(packed) and "_tile" in plan_of(packed)
     assert "panel" not in plan_of(products.multiply(left, right, b_density=0.01).cells)
+
+
+def test_packing_changes_no_product_even_of_repeated_cells_and_columns_below_one(spark):
+    a = frame(spark, [(1, 1, 2), (1, 1, 1), (2, 2, 5), (3, 1, None)], CELLS)
+    b = frame(spark, [(1, 1, 3), (1, 1, 4), (1, 0, 6), (2, -4, 7), (2, 5, 1), (2, 5, -1), (2, 2, None)], CELLS)
+    expected = [(1, 0, 18), (1, 1, 21), (2, -4, 35)]
+    assert rows_of(products.panel_product(a, b, 3)) == rows_of(products.product(a, b)) == expected
