@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallygrid.functions.sql import quoted
 from tallygrid.operators.documents import OTHER_FIELDS, overlaid
@@ -16,6 +17,16 @@ def last_set(field: str, order: str = "seq") -> Column:
     return F.expr(f"max_by({quoted(field)}, nvl2({quoted(field)}, {quoted(order)}, NULL))").alias(field)
 
 
+def flaw_of(patches: DataFrame, fields: Sequence[str], order: str, stored: StructType) -> Column:
+    """Why a patch cannot be applied to records of the schema ``stored``: ``no_seq``, ``wrong_type`` or else null."""
+    flaw = F.when(F.col(quoted(order)).isNull(), "no_seq")
+    for given in patches.select(*map(quoted, fields)).schema:
+        if given.name in stored.names and given.dataType != stored[given.name].dataType:
+            value = F.col(quoted(given.name))
+            flaw = flaw.when(value.isNotNull() & value.try_cast(stored[given.name].dataType).isNull(), "wrong_type")
+    return flaw
+
+
 def net_patches(patches: DataFrame, id: Column, fields: Sequence[str], order: str = "seq") -> DataFrame:
     """``(id, patch)``: per key, a struct of the last value set for each field."""
     return patches.groupBy(id).agg(F.struct(*(last_set(name, order) for name in fields)).alias("patch"))

@@ -111,7 +111,7 @@ def _staged_merge(keyed: KeyedCollection, prepared: DataFrame) -> tuple[DataFram
         shards=keyed.shards_figure("was_stored OR first_index IS NOT NULL"),
     )
     judged, shards = merging.judge_writes(prepared, histories), changed["shards"]
-    refused = judged.where("reason IS NOT NULL AND write IS NOT NULL").select("write.*", "reason")
+    refused = _with_reason(judged.where("reason IS NOT NULL AND write IS NOT NULL"), "write")
     merged, rejected = together(
         prepared.sparkSession,
         lambda: keyed.stage(merging.merge_writes(keyed.read(shards), judged, keyed.id, keyed.key)),
@@ -130,8 +130,9 @@ def patch(
 ) -> None:
     """Set each of ``fields`` in the stored records to its last non-null value in ``changes``, by ``order``.
 
-    ``fields`` default to all other columns, and a field that the records lack is added. Patches without a record
-    create nothing and are quarantined. ``key`` and ``batch`` work as in :func:`write`.
+    ``fields`` default to all other columns, and a field that the records lack is added. A patch without a record,
+    without an order or with a value that does not fit its column changes nothing and is quarantined with the
+    reason. ``key`` and ``batch`` work as in :func:`write`.
     """
     if batch is not None and has_batch(target, batch):
         return
@@ -144,23 +145,38 @@ def patch(
         update = (F.col(quoted(order)).alias("seq"), F.lit("update").alias("op"), body)
         return write(target, changes.select(*keyed.key, *update), key, batch)
 
-    net, named = materialize_with(patches.net_patches(changes, keyed.id, fields, order), shards=keyed.shards_figure())
+    flaw = patches.flaw_of(changes, fields, order, keyed.schema)
+    sound = changes.where(flaw.isNull())
+    net, named = materialize_with(patches.net_patches(sound, keyed.id, fields, order), shards=keyed.shards_figure())
     present = keyed.read(named["shards"]).select(keyed.id).join(net, "id", "left_semi")
     known, changed = materialize_with(present, shards=keyed.shards_figure())
-    arrived = changes.select(keyed.id, F.col(quoted(order)).alias("order"), F.struct("*").alias("patch"))
+    arrived = sound.select(keyed.id, F.col(quoted(order)).alias("order"), F.struct("*").alias("patch"))
+    unknown = lookup_join(arrived, known, ["id"], "left_anti").selectExpr("patch", "'unknown_document' AS reason")
+    refused = unknown.union(changes.where(flaw.isNotNull()).select(F.struct("*"), flaw))
     merged, rejected = together(
         target.spark,
         lambda: keyed.stage(patches.overlay(keyed.read(changed["shards"]), net, keyed.id)),
-        lambda: target.quarantine.stage(lookup_join(arrived, known, ["id"], "left_anti").select("patch.*")),
+        lambda: target.quarantine.stage(_with_reason(refused, "patch")),
     )
     _publish(keyed, changed["shards"], merged, rejected, {} if batch is None else {"batch": batch})
 
 
+def _with_reason(refused: DataFrame, row: str) -> DataFrame:
+    """The fields of the struct ``row``, then the ``reason``, with underscores in front if a field has that name."""
+    taken, name = {field.lower() for field in refused.schema[row].dataType.names}, "reason"
+    while name in taken:
+        name = f"_{name}"
+    return refused.select(f"{row}.*", F.col("reason").alias(name))
+
+
 def _publish(
     keyed: KeyedCollection, shards: Sequence[int], merged: Part, rejected: Part, mark: dict[str, int], **notes: Any
 ) -> None:
-    _append_attempt(keyed.collection.quarantine, rejected, mark)
+    """The quarantine is compacted last, when no rerun can need to take this batch's part out of it again."""
+    quarantine = keyed.collection.quarantine
+    _append_attempt(quarantine, rejected, mark)
     keyed.replace(shards, merged, **mark, **notes)
+    limit_parts(quarantine)
 
 
 def _append_attempt(log: Collection, part: Part, mark: dict[str, int], folding: Folding | None = None) -> None:

@@ -19,6 +19,7 @@ from tallygrid.sources.collection import Collection, Part, Store
 from tallygrid.sources.csv_files import RECORD, CsvFiles, read_csv_files
 from tallygrid.sources.files import Folder, safe_name, safe_name_of
 from tallygrid.sources.keyed import KeyedCollection
+from tallygrid.sources.merged_table import limit_parts
 from tallygrid.sources.sharding import SHARD, Sharding
 from tallygrid.sources.tables import PASSENGER_FIELDS, PASSENGER_KEY, SCHEMAS, read_table, table_collection
 
@@ -127,6 +128,7 @@ def load_bulk_folder(
     quarantine = store.collection(BULK_QUARANTINE)
     if is_pending(quarantine):
         quarantine.append(pairs.where("reason IS NOT NULL").drop("collection", "doc_id"), load_id=load_id)
+        limit_parts(quarantine)
     for name, target in targets():
         if is_pending(target):
             part = Part(f"{written}/collection={safe_name(name)}", documents.drop("collection").schema, {}, sharding)

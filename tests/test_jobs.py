@@ -73,7 +73,7 @@ def test_patches_keep_unnamed_fields_and_those_without_a_record_are_quarantined(
     for _ in range(2):
         merged = merge_patches(records, frame(spark, patches, SCHEMAS["job_patches"]))
         assert rows_of(merged) == [("a", 31, 100, "started", None, "r"), ("b", 0, 100, "pending", None, None)]
-        assert rows_of(records.quarantine.read()) == patches[2:]
+        assert rows_of(records.quarantine.read()) == [(*patch, "unknown_document") for patch in patches[2:]]
 
 
 def test_the_status_of_one_job_opens_only_its_own_files(store):

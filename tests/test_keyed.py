@@ -12,6 +12,7 @@ import pytest
 from tallygrid.operators import profiling
 from tallygrid.operators.documents import MAX_COLUMNS, OTHER_FIELDS
 from tallygrid.plans import documents, loading
+from tallygrid.sources import merged_table
 from tallygrid.sources.collection import Collection, Store
 from tallygrid.sources.csv_files import CsvFiles
 from tallygrid.sources.keyed import KeyedCollection
@@ -144,7 +145,7 @@ def test_patches_take_any_key_and_fields_and_spare_the_other_shards(spark, store
     assert len(before - set(files_of(target))) == 1 and target.read().count() == 400
     assert rows_of(target.read().where("price != 0.5 OR sold IS NOT NULL")) == [(3, "7", 9.0, noon)]
     assert rows_of(KeyedCollection(target).fetch_ids(["3-7"])) == [("3-7", True, (3, "7", 9.0, noon))]
-    assert rows_of(target.quarantine.read()) == changes[3:]
+    assert rows_of(target.quarantine.read()) == [(*change, "unknown_document") for change in changes[3:]]
 
 
 def test_a_write_that_another_job_overtook_is_refused(spark, store):
@@ -155,3 +156,34 @@ def test_a_write_that_another_job_overtook_is_refused(spark, store):
     with pytest.raises(RuntimeError, match="another job"):
         overtaken.replace([0], overtaken.stage(overtaken.read([0])))
     assert rows_of(KeyedCollection(target, "id").fetch_ids(["4"])) == [("4", True, (4,))]
+
+
+def test_the_quarantine_of_many_batches_keeps_every_row_in_few_parts(spark, store, monkeypatch):
+    monkeypatch.setattr(merged_table, "MAX_PARTS", 2)
+    target = store.collection("records")
+    target.replace(frame(spark, [("known", "old")], "id string, state string"), 1, ["id"])
+    for batch in (1, 2, 3, 3):
+        unknown = frame(spark, [(batch, "unknown", "new")], "seq bigint, id string, state string")
+        documents.patch(target, unknown, batch=batch)
+    assert rows_of(target.quarantine.read().select("seq")) == [(1,), (2,), (3,)]
+    assert len(target.quarantine.locations()) <= 2
+
+
+def test_a_flawed_patch_is_quarantined_whole_and_the_others_apply(unbroadcast, tmp_path):
+    target = Store(unbroadcast, str(tmp_path)).collection("records")
+    records = frame(unbroadcast, [("a", 1, "old"), ("b", 2, "old")], "id string, step int, reason string")
+    target.replace(records, 4, ["id"])
+    changes = [(1, "a", "5", "set"), (2, "a", "many", "lost"), (None, "b", "6", None), (4, "c", "7", None)]
+    documents.patch(target, frame(unbroadcast, changes, "seq bigint, id string, step string, reason string"))
+    assert rows_of(target.read()) == [("a", 5, "set"), ("b", 2, "old")]
+    reasons = rows_of(target.quarantine.read().select("id", "reason", "_reason"))
+    assert reasons == [("a", "lost", "wrong_type"), ("b", None, "no_seq"), ("c", None, "unknown_document")]
+
+
+def test_a_write_log_may_have_a_column_named_reason(spark, store):
+    target = store.collection("records")
+    target.replace(frame(spark, [("a", "old")], "id string, state string"), 1, ["id"])
+    log = [(1, "update", "a", '{"state": "new"}', "asked"), (2, "update", "b", "{}", "asked")]
+    documents.write(target, frame(spark, log, f"{WRITE}, reason string"))
+    assert rows_of(target.read()) == [("a", "new")]
+    assert rows_of(target.quarantine.read().select("reason", "_reason")) == [("asked", "unknown_document")]
