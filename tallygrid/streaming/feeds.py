@@ -22,15 +22,22 @@ def read_feed(spark: SparkSession, folder: str, schema: str, batch_bytes: int =
 
 
 def replay(
-    spark: SparkSession, path: str, schema: str, batch_bytes: int = BATCH_BYTES, min_batches: int = 3
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    batch_bytes: int = BATCH_BYTES,
+    min_batches: int = 3,
+    max_batches: int = 16,
 ) -> DataFrame:
     """A stored Parquet log as a stream, to backfill a job with its history.
 
-    A batch holds at most ``batch_bytes`` and at most one ``min_batches``-th of the log. A file source
-    takes whole files from a folder, so a log with a larger file is first laid out, unchanged, in smaller ones.
+    A batch holds at most ``batch_bytes`` and at most one ``min_batches``-th of the log. A large batch makes a job
+    read all that it has stored, so batches grow beyond ``batch_bytes`` once the log would fill over ``max_batches``.
+    A file source takes whole files, so a log with a larger file is first laid out, unchanged, in smaller ones.
     """
     history = spark.read.schema(schema).parquet(path)
     size = estimated_bytes(history)
+    batch_bytes = max(batch_bytes, math.ceil(size / max_batches))
     batches = max(math.ceil(size / batch_bytes), min_batches, 2)
     rows, largest_file = history.selectExpr("count(*)", "max(_metadata.file_size)").first()
     if not rows or largest_file * batches > size:

@@ -145,6 +145,15 @@ def test_a_replay_delivers_every_row_once_in_bounded_batches(spark, store, files
     assert sorted(row for batch in batches for row in batch) == [(n,) for n in range(12_000)]
 
 
+def test_a_long_log_is_replayed_whole_in_larger_batches_instead_of_in_more(spark, store):
+    batches = []
+    spark.range(12_000, numPartitions=2).write.parquet(store.path("log"))
+    history = feeds.replay(spark, store.path("log"), "id bigint", batch_bytes=2000, max_batches=4)
+    feeds.wait_for(feeds.start(history, store.collection("seen"), lambda rows, _: batches.append(rows_of(rows)), None))
+    assert len(batches) == 4
+    assert sorted(row for batch in batches for row in batch) == [(n,) for n in range(12_000)]
+
+
 def test_a_small_batch_reads_only_part_of_a_large_stored_table(spark, store):
     table = MergedTable.of_sums(store.collection("sums"), "key bigint, n bigint", ["key"], "n").bucketed_by("key")
     table.add(spark.range(600_000).selectExpr("id AS key", "1L AS n"), 0)
