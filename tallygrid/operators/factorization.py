@@ -41,8 +41,8 @@ def factorize(
 ) -> Factors:
     """Fit row and column factors by alternating least squares.
 
-    Each factor's normal equations are sums over its cells, so they are built by partial aggregation
-    and no task ever holds a whole row or column. The fit goes on until a round lowers the squared
+    Each factor's normal equations are sums over its cells, built where the cells lie, so only factors
+    move and no task holds a whole hot row or column. The fit goes on until a round lowers the squared
     training error by less than the share ``tolerance``.
     """
     if tolerance <= 0:
@@ -79,7 +79,8 @@ def _refit(links: Links, fixed: DataFrame, rank: int, penalty: float) -> DataFra
     left_sides = [f"sum(x{i} * x{j}) + {literal(penalty * (i == j))} AS g{i}_{j}" for i, j in upper]
     right_sides = [f"sum(weight * x{i})" for i in axes]
     sums = f"array({', '.join(right_sides)}, sum(weight * weight)) AS sums"
-    systems = links.gather(fixed, sums, *left_sides, *(f"{side} AS g{i}_{rank}" for i, side in enumerate(right_sides)))
+    last_column = [f"{side} AS g{i}_{rank}" for i, side in enumerate(right_sides)]
+    systems = links.gather(fixed.drop("error"), sums, *left_sides, *last_column)
     for pivot in axes:
         remaining = [(i, j) for j in range(pivot + 1, rank + 1) for i in axes if i <= j]
         systems = systems.selectExpr("idx", "sums", *(f"{_eliminated(i, j, pivot)} AS g{i}_{j}" for i, j in remaining))

@@ -14,58 +14,135 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.operators.skew import Tiling, broadcast_limit, lookup_tiling, tasks_for
-from tallygrid.session import compute, together
+from tallygrid.operators.skew import broadcast_limit, lookup_tiling, tasks_for
+from tallygrid.session import cached, compute, together
 
 _WORD_BYTES = 8
 # Five standard errors of approx_count_distinct.
 _ESTIMATE_MARGIN = 1.25
+# The part of a vector that is packed into one row has about this many indices at most.
+_BLOCK_SOURCES = 2**18
+_TILE = ["_from", "_to"]
+_SOURCE = ["_from", "source"]
+
+
+@dataclass(frozen=True)
+class Routes:
+    """Which of a vector's numbers go from each block of sources to each block of links.
+
+    ``places(_from, source, place)`` numbers the sources of each block. ``bundles(_from, routes)`` lists, for a few
+    blocks ``_to`` per row, the places that their links need. The numbers travel as ``number_type``, without indices.
+    """
+
+    blocks: int
+    places: DataFrame
+    bundles: DataFrame
+    number_type: str
+
+    def deal(self, vector: DataFrame, names: list[str]) -> DataFrame:
+        """``(_from, source, numbers)``: the vector's rows in the blocks of their sources."""
+        numbers = ", ".join(f"CAST({name} AS {self.number_type})" for name in names)
+        dealt = vector.selectExpr(f"{_block('source', self.blocks)} AS _from", "source", f"array({numbers}) AS numbers")
+        return dealt.where("source IS NOT NULL AND _from IS NOT NULL").repartitionById(self.blocks, "_from")
+
+    def deliver(self, dealt: DataFrame, names: list[str]) -> DataFrame:
+        """``(_from, _to, *names)`` with one array per name, in the order of the sources; null for an absent one."""
+        placed = self.places.join(dealt.hint("shuffle_hash"), _SOURCE, "left")
+        entry = ", ".join(f"numbers[{at}] AS {name}" for at, name in enumerate(names))
+        packed = placed.groupBy("_from").agg(F.expr(f"sort_array(collect_list(struct(place, {entry}))) AS entries"))
+        packed = packed.selectExpr("_from", *(f"entries.{name} AS {name}" for name in names))
+        picked = ", ".join(f"transform(route.places, place -> {name}[place]) AS {name}" for name in names)
+        sent = self.bundles.join(packed.hint("merge"), "_from").selectExpr(
+            "_from", f"inline_outer(transform(routes, route -> struct(route._to AS _to, {picked})))"
+        )
+        return sent.repartitionById(self.blocks, "_to")
 
 
 @dataclass(frozen=True)
 class Links:
     rows: DataFrame
-    tiling: Tiling | None
+    routes: Routes | None = None
+    has_hot_targets: bool = False
 
     def __enter__(self) -> Links:
         return self
 
     def __exit__(self, *error) -> None:
+        if self.routes:
+            self.routes.bundles.unpersist()
+            self.routes.places.unpersist()
         self.rows.unpersist()
 
     def gather(self, vector: DataFrame, *aggregates: str) -> DataFrame:
         """The next vector: per target, SQL aggregates over its links and the vector's rows at their sources."""
-        at_source = vector.withColumnRenamed("idx", "source")
-        if self.tiling is None:
-            met = self.rows.join(F.broadcast(at_source), "source")
-        else:
-            met = self.rows.join(self.tiling.right(at_source).hint("merge"), self.tiling.keys)
-        return met.groupBy(F.expr("target AS idx")).agg(*map(F.expr, aggregates))
 
+        def totals(met: DataFrame, *within: str) -> DataFrame:
+            return met.groupBy(*within, F.expr("target AS idx")).agg(*map(F.expr, aggregates)).drop(*within)
 
-def lay_out(links: DataFrame, sources: int, tasks: int, width: int = 1) -> Links:
-    """Cache ``links``, until the end of a ``with`` block, for vectors of ``sources`` rows and ``width`` numbers each.
+        at_source, names = vector.withColumnRenamed("idx", "source"), vector.drop("idx").columns
+        if self.routes is None:
+            return totals(self.rows.join(F.broadcast(at_source), "source"))
+        dealt = self.routes.deal(at_source, names)
+        met = self.rows.where("_hot = 0").join(self.routes.deliver(dealt, names).hint("merge"), _TILE)
+        met = met.withColumns({name: F.expr(f"{name}[_slot]") for name in names}).where(f"{names[0]} IS NOT NULL")
+        if not self.has_hot_targets:
+            return totals(met, "_to")
+        in_place = dealt.withColumnRenamed("_from", "_to").hint("shuffle_hash")
+        hot = self.rows.where("_hot = 1").join(in_place, ["_to", "source"])
+        hot = hot.withColumns({name: F.col("numbers")[at] for at, name in enumerate(names)})
+        return totals(met, "_to").union(totals(hot))
 
-    A vector within the broadcast threshold is broadcast to links grouped by target, and nothing is
-    shuffled; no target can then have more links than the vector has rows. A larger vector is
-    shuffled to links sorted by source, with hot sources cut into tiles.
-    """
-    if sources * (width + 2) * _WORD_BYTES <= broadcast_limit(links.sparkSession):
-        tiling, arranged = None, links.repartition(tasks, "target")
-    else:
-        tiling = lookup_tiling(links, ["source"])
-        arranged = tiling.left(links).repartition(*tiling.keys).sortWithinPartitions(*tiling.keys)
-    # Spark relies on the layout of cached rows only after it has computed them.
-    compute(arranged.persist())
-    return Links(arranged, tiling)
 
+def lay_out(links: DataFrame, sources: int, tasks: int, width: int = 1, number_type: str = "double") -> Links:
+    """Cache ``links``, until the end of a ``with`` block, for vectors of ``sources`` rows and ``width`` numbers each.
 
-def lay_out_both_ways(cells: DataFrame, width: int = 1) -> list[Links]:
+    Links are grouped by target, so their sums are never shuffled. A vector is broadcast if its copies for all tasks
+    are within the broadcast threshold; no target can then have more links than the vector has rows. Of a larger
+    vector, each block of links gets the numbers that it needs, once and as ``number_type``. The links of a hot
+    target stay in the blocks of their sources, each of which sends it one partial sum.
+    """
+    if tasks * sources * (width + 1) * _WORD_BYTES <= broadcast_limit(links.sparkSession):
+        return Links(_kept(links.repartition(tasks, "target")))
+    blocks = tasks * max(math.ceil(sources / _BLOCK_SOURCES / tasks), 1)
+    hot = lookup_tiling(links, ["target"]) if blocks > 1 else None
+    is_hot, origin = hot.is_hot if hot else "FALSE", _block("source", blocks)
+    home = f"IF({is_hot}, {origin}, {_block('target', blocks)})"
+    dealt = links.selectExpr("*", f"int({is_hot}) AS _hot", f"{origin} AS _from", f"{home} AS _to")
+    slot = F.expr("dense_rank() OVER (PARTITION BY _from, _to ORDER BY source NULLS LAST) - 1")
+    rows = _kept(dealt.repartitionById(blocks, "_to").withColumn("_slot", slot))
+    return Links(rows, _routes(rows, blocks, number_type), bool(hot and hot.slices))
+
+
+def _routes(rows: DataFrame, blocks: int, number_type: str) -> Routes:
+    needed = rows.where("source IS NOT NULL").groupBy(*_TILE).agg(F.collect_set("source").alias("sources"))
+    with cached(needed.repartitionById(blocks, "_from")) as asked:
+        wanted = asked.select(*_TILE, F.explode("sources").alias("source"))
+        place = F.expr("row_number() OVER (PARTITION BY _from ORDER BY source) - 1")
+        places = _kept(wanted.select(*_SOURCE).distinct().withColumn("place", place))
+        tiles = wanted.join(places.hint("shuffle_hash"), _SOURCE).groupBy(*_TILE)
+        # A block's numbers are copied once per bundle, so a bundle sends about as many as a block holds.
+        bundle = F.expr(f"sum(size(places)) OVER (PARTITION BY _from ORDER BY _to) div {_BLOCK_SOURCES}")
+        routes = tiles.agg(F.expr("sort_array(collect_list(place)) AS places")).withColumn("bundle", bundle)
+        bundles = routes.groupBy("_from", "bundle").agg(F.expr("collect_list(struct(_to, places)) AS routes"))
+        return Routes(blocks, places, _kept(bundles.drop("bundle")), number_type)
+
+
+def _block(index: str, blocks: int) -> str:
+    return f"int(pmod(xxhash64(bigint({index})), {blocks}))"
+
+
+def _kept(rows: DataFrame) -> DataFrame:
+    """Spark relies on the layout of cached rows only after it has computed them."""
+    compute(rows.persist())
+    return rows
+
+
+def lay_out_both_ways(cells: DataFrame, width: int = 1, number_type: str = "double") -> list[Links]:
     """The links that multiply a vector by the matrix, and those that multiply one by its transpose."""
 
     def one_way(links: DataFrame) -> Links:
         (estimate,) = links.selectExpr("approx_count_distinct(source)").first()
-        return lay_out(links, math.ceil(_ESTIMATE_MARGIN * estimate), tasks_for(cells), width)
+        return lay_out(links, math.ceil(_ESTIMATE_MARGIN * estimate), tasks_for(cells), width, number_type)
 
     return together(cells.sparkSession, partial(one_way, toward_rows(cells)), partial(one_way, toward_columns(cells)))
 

@@ -93,6 +93,11 @@ class Tiling:
     def keys(self) -> list[str]:
         return [*self.on, _TILE] if self.slices else list(self.on)
 
+    @property
+    def is_hot(self) -> str:
+        """The SQL condition that a row has a hot key."""
+        return f"{_hashed(self.on)} IN ({', '.join(map(literal, self.slices))})" if self.slices else "FALSE"
+
     def left(self, rows: DataFrame) -> DataFrame:
         """Send each row of a hot key to all tiles in one line of the key's grid."""
         if not self.slices:
@@ -121,8 +126,7 @@ class Tiling:
         return [f"map_from_arrays({hot}, {literal(side)})[{_hashed(self.on)}]" for side in zip(*self.slices.values())]
 
     def _tiled(self, rows: DataFrame, tiles: str) -> DataFrame:
-        is_hot = f"{_hashed(self.on)} IN ({', '.join(map(literal, self.slices))})"
-        return rows.withColumn(_TILE, F.expr(f"explode(IF({is_hot}, {tiles}, array(0L)))"))
+        return rows.withColumn(_TILE, F.expr(f"explode(IF({self.is_hot}, {tiles}, array(0L)))"))
 
 
 def _salt(rows: DataFrame) -> str:
