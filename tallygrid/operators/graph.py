@@ -179,18 +179,10 @@ def markov_clusters(
     flow, figures = materialize_with(_first_flow(cells), widest="max(width)", changing="count(*)")
     finished, changing = [], figures["changing"]
     for _ in range(max_iterations):
-        has_hubs = (figures["widest"] or 0) > _HUB_RATIO
-        squared = _two_steps(flow, has_hubs, thinning ** (1 / inflation)).selectExpr(*CELL, "val", "0D AS previous")
-        both = squared.union(flow.selectExpr(*CELL, "0D", "val"))
-        both = both if has_hubs else both.repartition("row_no")
-        sharpened = both.groupBy(*CELL).agg(
-            F.pow(F.sum("val"), inflation).alias("val"), F.sum("previous").alias("previous")
-        )
-        thinned = _per_row(sharpened, has_hubs, top="max(val)").withColumn(
-            "val", F.expr(f"IF(val >= top * {literal(thinning)}, val, 0)")
-        )
+        parts = _apart_from_hubs(flow) if (figures["widest"] or 0) > _HUB_RATIO else {False: flow}
+        moved = (_next_flow(rows, flow, has_hubs, inflation, thinning) for has_hubs, rows in parts.items())
         changed, figures = materialize_with(
-            _as_shares(thinned, has_hubs),
+            reduce(DataFrame.unionByName, moved),
             widest="max(width)",
             change="max(abs(val - previous))",
             changing="count_if(val != previous)",
@@ -207,6 +199,45 @@ def markov_clusters(
     raise RuntimeError(f"the flow has not settled after {max_iterations} iterations")
 
 
+def _apart_from_hubs(flow: DataFrame) -> dict[bool, DataFrame]:
+    """The rows of ``flow`` by whether they are wide or lead to a hub, so that only those pay for the hubs."""
+    wide = materialize(flow.where(f"width > {_HUB_RATIO}").select("row_no", "width").distinct())
+    to_hubs = lookup_join(flow, wide.toDF("col_no", "hub_width"), ["col_no"]).where(f"hub_width > {_HUB_RATIO} * width")
+    near = materialize(wide.select("row_no").union(to_hubs.select("row_no")).distinct())
+    marked = materialize(lookup_join(flow, near.withColumn("is_near", F.lit(True)), ["row_no"], "left"))
+    return {True: marked.where("is_near").drop("is_near"), False: marked.where("is_near IS NULL").drop("is_near")}
+
+
+def _next_flow(rows: DataFrame, flow: DataFrame, has_hubs: bool, inflation: float, thinning: float) -> DataFrame:
+    """Some ``rows`` of ``flow`` squared, sharpened and thinned: the cells that have a share or a ``previous`` one."""
+    if has_hubs:
+        squared = _two_steps(flow, has_hubs, thinning ** (1 / inflation), rows)
+        both = squared.selectExpr(*CELL, "val", "0D AS previous").union(rows.selectExpr(*CELL, "0D", "val"))
+    else:
+        both = _short_steps(rows, flow)
+    sharpened = both.groupBy(*CELL).agg(
+        F.pow(F.sum("val"), inflation).alias("val"), F.sum("previous").alias("previous")
+    )
+    thinned = _per_row(sharpened, has_hubs, top="max(val)").withColumn(
+        "val", F.expr(f"IF(val >= top * {literal(thinning)}, val, 0)")
+    )
+    return _as_shares(thinned.where("val > 0 OR previous > 0").drop("top"), has_hubs)
+
+
+def _short_steps(rows: DataFrame, flow: DataFrame) -> DataFrame:
+    """The terms of short ``rows`` without hubs times ``flow``, and their cells as ``previous``, partitioned by row.
+
+    The second steps travel packed, in the single precision that shares have, and become terms only at their row.
+    """
+    short = flow.where(f"width <= {_HUB_RATIO**2}").selectExpr("row_no AS via", "col_no", "float(val) AS val")
+    packed = short.repartition("via").groupBy("via").agg(F.expr("collect_list(struct(col_no, val)) AS ways"))
+    met = lookup_join(rows.selectExpr("row_no", "col_no AS via", "val AS share"), packed, ["via"])
+    arrived = met.selectExpr("row_no", "via", "share", "ways.col_no AS ends", "ways.val AS shares").repartition("row_no")
+    return arrived.selectExpr("*", "posexplode(array_append(ends, via)) AS (way, col_no)").selectExpr(
+        *CELL, "share * nvl(get(shares, way), 0) AS val", "IF(way = size(ends), share, 0) AS previous"
+    )
+
+
 def _set_aside_drained(flow: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The part of ``flow`` that later iterations need, and the cells of the drained rows.
 
@@ -237,39 +268,47 @@ def _first_flow(cells: DataFrame) -> DataFrame:
     return _as_shares(ties.union(loops), has_hubs=True)
 
 
-def _two_steps(flow: DataFrame, has_hubs: bool, faint: float) -> DataFrame:
+def _two_steps(flow: DataFrame, has_hubs: bool, faint: float, rows: DataFrame | None = None) -> DataFrame:
     """Terms that add up to the squared flow, but for cells proven to be below ``faint`` times their row's strongest.
 
     To a row, a hub is an index whose own row is over ``_HUB_RATIO`` times as wide. A row does not fan out over all
     ways of its hubs. It looks up what they add to the cells that can matter, so those cells are exact, and a hub
     costs about as many terms as it has links, not their square. The ratio changes the work, never the result.
+    ``rows`` may name the part of ``flow`` whose rows are wanted.
     """
-    steps = flow.select(*CELL, "val")
+    steps, rows = flow.select(*CELL, "val"), flow if rows is None else rows
     if not has_hubs:
-        return terms(steps, steps)
+        return terms(rows, steps)
     wide = flow.where(f"width > {_HUB_RATIO}")
     hubs = wide.groupBy(F.expr("row_no AS col_no"), F.expr("width AS hub_width")).agg(F.max("val").alias("hub_top"))
-    aimed = materialize(lookup_join(flow, materialize(hubs), ["col_no"], "left"))
+    aimed = materialize(lookup_join(rows, materialize(hubs), ["col_no"], "left"))
     is_hub = F.expr(f"nvl(hub_width > {_HUB_RATIO} * width, FALSE)")
     direct = materialize(sum_cells(terms(aimed.where(~is_hub), steps)))
     to_hubs = aimed.where(is_hub).selectExpr("row_no", "col_no AS hub", "val AS to_hub", "hub_top")
     from_hubs = wide.selectExpr("row_no AS hub", "col_no", "val")
-    ways = spread_join(_cells_that_matter(direct, to_hubs, from_hubs, faint), to_hubs.drop("hub_top"), ["row_no"])
+    bounds = _row_bounds(direct, to_hubs, faint)
+    direct = materialize(lookup_join(direct, bounds, ["row_no"]).where("val >= least").select(*CELL, "val"))
+    floors = bounds.where("floor IS NOT NULL").drop("least")
+    ways = spread_join(_cells_that_matter(direct, to_hubs, from_hubs, floors), to_hubs.drop("hub_top"), ["row_no"])
     through = lookup_join(ways, from_hubs, ["hub", "col_no"], costly=True)
     return direct.union(through.selectExpr(*CELL, "to_hub * val"))
 
 
-def _cells_that_matter(direct: DataFrame, to_hubs: DataFrame, from_hubs: DataFrame, faint: float) -> DataFrame:
-    """For the rows that lead to hubs, the cells that they reach directly or along a hub's way of at least their floor.
+def _row_bounds(direct: DataFrame, to_hubs: DataFrame, faint: float) -> DataFrame:
+    """``(row_no, floor, least)``: what it takes to get ``faint`` times a flow that the row is known to reach.
 
-    Any other cell gets less than the floor times all that its row sends to hubs. The floor is set so that this is
-    ``faint`` times a flow that the row is known to reach.
+    A cell that only hubs reach needs a hub's way of at least ``floor``. A cell whose direct flow is below ``least``
+    falls short whatever the hubs add; a row with a hub's way above its floor has no such cell.
     """
-    known = to_hubs.selectExpr("row_no", "to_hub", "to_hub * hub_top AS reached")
-    bounds = known.union(direct.selectExpr("row_no", "NULL", "val")).groupBy("row_no")
-    floor = F.expr(f"{literal(faint * (1 - _ROUNDING_MARGIN))} * max(reached) / sum(to_hub) AS floor")
-    floors = materialize(bounds.agg(floor).where("floor IS NOT NULL"))
+    known = to_hubs.selectExpr("row_no", "to_hub", "hub_top", "to_hub * hub_top AS reached")
+    per_row = known.union(direct.selectExpr("row_no", "NULL", "NULL", "val")).groupBy("row_no")
+    needed = f"{literal(faint * (1 - _ROUNDING_MARGIN))} * max(reached)"
+    floor, least = f"{needed} / sum(to_hub) AS floor", f"{needed} - nvl(sum(to_hub) * max(hub_top), 0) AS least"
+    return materialize(per_row.agg(F.expr(floor), F.expr(least)))
+
 
+def _cells_that_matter(direct: DataFrame, to_hubs: DataFrame, from_hubs: DataFrame, floors: DataFrame) -> DataFrame:
+    """For the rows that lead to hubs, the cells that they reach directly or along a hub's way above their floor."""
     # Ways meet by their binary order of magnitude, so that a row never visits those far below its floor.
     magnitude = f"int(least(-log2({{}}), {_SMALLEST_MAGNITUDE}))".format
     probing = lookup_join(to_hubs, floors, ["row_no"]).where("hub_top >= floor")
@@ -289,7 +328,7 @@ def _as_shares(flow: DataFrame, has_hubs: bool) -> DataFrame:
     Rounding hides the order in which doubles were added, so that equal flows stay equal.
     """
     totals = _per_row(flow, has_hubs, total="sum(val)", width="count_if(val > 0)")
-    return totals.withColumn("val", F.expr("double(float(val / total))")).drop("total", "top")
+    return totals.withColumn("val", F.expr("double(float(val / total))")).drop("total")
 
 
 def _per_row(flow: DataFrame, has_hubs: bool, **aggregates: str) -> DataFrame:

@@ -11,7 +11,7 @@ from tallygrid.operators import graph, solvers
 from tallygrid.operators.products import sum_cells
 from tallygrid.plans.structure import store_spectrum
 from tallygrid.sources.tables import CELLS
-from tests.support import cells_of, dense_of, frame, random_dense, rows_of
+from tests.support import cells_of, dense_of, frame, random_dense, rows_of, settings, shuffles_of
 
 
 def shuffled_chain(length: int) -> list[int]:
@@ -90,6 +90,20 @@ def test_a_square_through_hubs_is_exact_wherever_it_is_not_faint(spark, seed, fa
     assert (square <= faint * square.max(1, keepdims=True))[found == 0].all()
 
 
+def test_short_rows_travel_packed_and_leave_no_thinned_cells_behind(unbroadcast):
+    flow = sum(np.roll(np.eye(64), step, axis=1) for step in (0, 1, 2, 4, 8, 16, 23, 37)) / 8
+    cells = [(i + 1, k + 1, flow[i, k], 8) for i, k in zip(*np.nonzero(flow))]
+    rows = frame(unbroadcast, cells, "row_no long, col_no long, val double, width long")
+    with settings(unbroadcast, {"spark.sql.adaptive.enabled": "false"}):
+        moved = graph._next_flow(rows, rows, False, 2.0, 0.5)
+        kept = len(moved.collect())
+        assert max(count for _, count in shuffles_of(moved)) == len(cells)
+    sharp = (flow @ flow) ** 2
+    sharp *= sharp >= 0.5 * sharp.max(1, keepdims=True)
+    assert dense_of(moved.where("val > 0"), flow.shape) == pytest.approx(sharp / sharp.sum(1, keepdims=True))
+    assert kept == np.count_nonzero(sharp + flow)
+
+
 def test_a_hub_costs_no_square_of_its_links(spark):
     star = spark.range(2, 100_001).selectExpr("id AS row_no", "1L AS col_no", "1L AS val")
     assert rows_of(graph.markov_clusters(star).drop("idx").distinct()) == [(1, 100_000)]
