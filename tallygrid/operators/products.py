@@ -14,7 +14,16 @@ from tallygrid.functions.numbers import uniform_draw
 from tallygrid.functions.sql import constant_rows, literal
 from tallygrid.operators.matrix import CELL, SparseMatrix, drop_zeros, labelled_union, transposed
 from tallygrid.operators.ordering import first_per_key, first_rows
-from tallygrid.operators.skew import Tiling, fits_broadcast, lookup_join, sized, spread_join, use_all_cores
+from tallygrid.operators.skew import (
+    Tiling,
+    fits_broadcast,
+    has_frequent_key,
+    lookup_join,
+    pair_tiling,
+    sized,
+    spread_join,
+    use_all_cores,
+)
 from tallygrid.session import checkpoint_with, materialize, materialize_with
 
 LONG_ROW_CELLS = 256
@@ -22,6 +31,8 @@ LONG_ROW_CELLS = 256
 PANEL_COLUMNS = 32
 # Packing pays if a row of a panel holds at least this many cells on average.
 _MIN_PANEL_CELLS = 4
+# If no row of either operand has more cells than this, all terms of a row of the product fit in one task.
+_SHORT_ROW_CELLS = 2048
 
 
 def require_exact_arithmetic(cells: DataFrame) -> None:
@@ -32,20 +43,42 @@ def require_exact_arithmetic(cells: DataFrame) -> None:
 def terms(a: DataFrame, b: DataFrame, tiling: Tiling | None = None) -> DataFrame:
     """``(row_no, inner_no, col_no, val)`` for every cell A(i, j) and cell B(j, k); ``tiling`` is by ``inner_no``."""
     require_exact_arithmetic(a)
-    left = use_all_cores(a.selectExpr("row_no", "col_no AS inner_no", "val AS a_val"), "row_no")
-    right = b.selectExpr("row_no AS inner_no", "col_no", "val AS b_val")
-    met = spread_join(left, right, ["inner_no"], tiling)
+    left, right = _by_inner_index(a, b)
+    met = spread_join(use_all_cores(left, "row_no"), right, ["inner_no"], tiling)
     return met.selectExpr("row_no", "inner_no", "col_no", "a_val * b_val AS val")
 
 
+def _by_inner_index(a: DataFrame, b: DataFrame) -> tuple[DataFrame, DataFrame]:
+    left = a.selectExpr("row_no", "col_no AS inner_no", "val AS a_val")
+    return left, b.selectExpr("row_no AS inner_no", "col_no", "val AS b_val")
+
+
 def sum_cells(contributions: DataFrame) -> DataFrame:
     """Add up the contributions to each cell, leaving out the cells that cancel."""
     return drop_zeros(contributions.groupBy(*CELL).agg(F.expr("sum(val) AS val")))
 
 
-def product(a: DataFrame, b: DataFrame) -> DataFrame:
-    """The non-zero cells of A times B."""
-    return sum_cells(terms(a, b))
+def sum_terms(met: DataFrame, a: DataFrame, b: DataFrame, tasks: int | None) -> DataFrame:
+    """:func:`sum_cells` for the terms of A times B, in a number of ``tasks`` that keeps each one's sums small.
+
+    Terms go to their task by row or, if a row may be long, by cell. Only where a long row of A crosses a long
+    column of B can one cell have very many terms; then they are added up before Spark's own shuffle instead.
+    """
+    if not tasks:
+        return sum_cells(met)
+    has_long_rows = has_frequent_key(a, ["row_no"], _SHORT_ROW_CELLS)
+    if has_long_rows and has_frequent_key(b, ["col_no"], _SHORT_ROW_CELLS):
+        return sum_cells(met)
+    keys = CELL if has_long_rows or has_frequent_key(b, ["row_no"], _SHORT_ROW_CELLS) else ["row_no"]
+    return sum_cells(met.select(*CELL, "val").repartition(tasks, *keys))
+
+
+def product(a: DataFrame, b: DataFrame, tiling: Tiling | None = None) -> DataFrame:
+    """The non-zero cells of A times B. A large product gets more tasks, not larger ones."""
+    left, right = _by_inner_index(a, b)
+    if not (tiling or fits_broadcast(right) or fits_broadcast(left)):
+        tiling = pair_tiling(left, right, ["inner_no"])
+    return sum_terms(terms(a, b, tiling), a, b, tiling and tiling.tasks)
 
 
 def panel_product(a: DataFrame, b: DataFrame, width: int) -> DataFrame:
@@ -78,7 +111,7 @@ def multiply(a: SparseMatrix, b: SparseMatrix, tiling: Tiling | None = None, b_d
     width = min(b.n_cols, PANEL_COLUMNS)
     if b_density * width >= _MIN_PANEL_CELLS:
         return SparseMatrix(panel_product(a.cells, b.cells, width), a.n_rows, b.n_cols)
-    return SparseMatrix(sum_cells(terms(a.cells, b.cells, tiling)), a.n_rows, b.n_cols)
+    return SparseMatrix(product(a.cells, b.cells, tiling), a.n_rows, b.n_cols)
 
 
 def gram(cells: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ If one side is below the session's broadcast threshold, it is broadcast and no k
 Otherwise the keys are counted first. A key that means more work than an average task is *hot*:
 its rows are cut into a grid of tiles, and the tile number becomes part of the join key. There
 are fewer hot keys than tasks, so their list is small whatever the size of the data.
+The counts also tell how many tasks a large join needs for none of them to grow with the data.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from tallygrid.functions.sql import literal, quoted
 from tallygrid.session import materialize, observed, shuffle_partitions
 
 MAX_HOT_KEYS = 2048
+# A task that sorts or sums this many narrow rows needs about 200 MB.
+ROWS_PER_TASK = 2**20
 _TILE = "_tile"
 _EXACT_TYPES = (IntegralType, StringType, BinaryType, DateType, TimestampType)
 _BYTES_WORTH_A_TASK = 2**17
@@ -66,6 +69,18 @@ def tasks_for(rows: DataFrame) -> int:
     return max(for_speed, for_memory, 1)
 
 
+def tasks_for_rows(spark: SparkSession, rows: float) -> int | None:
+    """How many tasks keep each within ``ROWS_PER_TASK`` of ``rows``; ``None`` if the session's own number does.
+
+    Spark only ever merges shuffle partitions, and it judges them by their compressed bytes, not by the rows
+    that they yield.
+    """
+    cores, partitions = spark.sparkContext.defaultParallelism, shuffle_partitions(spark)
+    if rows <= min(cores, partitions) * ROWS_PER_TASK:
+        return None
+    return max(cores * math.ceil(rows / ROWS_PER_TASK / cores), partitions)
+
+
 def use_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread a small input, which Spark would read in one task, before work that multiplies its rows.
 
@@ -84,10 +99,14 @@ def by_task_group(rows: DataFrame, *keys: str) -> GroupedData:
 
 @dataclass(frozen=True)
 class Tiling:
-    """For the hash of each hot key, into how many slices its left and its right rows are cut."""
+    """For the hash of each hot key, into how many slices its left and its right rows are cut.
+
+    ``tasks`` is the number of tasks of the join, unless that is left to Spark.
+    """
 
     on: Sequence[str]
     slices: Mapping[int, tuple[int, int]]
+    tasks: int | None = None
 
     @property
     def keys(self) -> list[str]:
@@ -118,7 +137,10 @@ class Tiling:
         for name in self.on:
             if left.schema[name].dataType != right.schema[name].dataType:
                 raise TypeError(f"the key {name} must have one type on both sides, or its hashes would differ")
-        return self.left(left).join(self.right(right), self.keys, how).drop(_TILE)
+        left, right = self.left(left), self.right(right)
+        if self.tasks:
+            left, right = (side.repartition(self.tasks, *map(quoted, self.keys)) for side in (left, right))
+        return left.join(right, self.keys, how).drop(_TILE)
 
     def _grid(self) -> list[str]:
         """SQL for the number of lines and of columns in the grid of a row's hot key."""
@@ -139,12 +161,17 @@ def _hashed(columns: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(quoted, columns))})"
 
 
-def _tiling(loads: DataFrame, on: Sequence[str]) -> Tiling:
-    """Cut every key of ``loads(key, lefts, rights, work)`` that outweighs a task into half-task tiles."""
-    tasks = min(shuffle_partitions(loads.sparkSession), MAX_HOT_KEYS)
+def _tiling(loads: DataFrame, on: Sequence[str], rows_per_work: float = 1) -> Tiling:
+    """Cut every key of ``loads(key, lefts, rights, work)`` that outweighs a task into half-task tiles.
+
+    With ``rows_per_work`` of 0, the number of tasks is left to Spark.
+    """
+    spark = loads.sparkSession
     loads, figures = observed(loads, {"total": "sum(work)"})
-    heaviest = loads.orderBy(F.desc("work")).limit(tasks).where("lefts > 1 OR rights > 1").collect()
-    per_task = figures()["total"] / tasks if heaviest else 0
+    heaviest = loads.orderBy(F.desc("work")).limit(MAX_HOT_KEYS).select("key", "lefts", "rights", "work").collect()
+    total = figures()["total"] if heaviest else 0
+    tasks = tasks_for_rows(spark, total * rows_per_work)
+    per_task = total / min(tasks or shuffle_partitions(spark), MAX_HOT_KEYS)
     slices = {}
     for key in takewhile(lambda key: key.work > per_task, heaviest):
         tiles = math.ceil(2 * key.work / per_task)
@@ -154,7 +181,7 @@ def _tiling(loads: DataFrame, on: Sequence[str]) -> Tiling:
         right = max(1, min(math.ceil(tiles / left), key.rights))
         if left * right > 1:
             slices[key.key] = (left, right)
-    return Tiling(on, slices)
+    return Tiling(on, slices, tasks)
 
 
 def lookup_tiling(rows: DataFrame, on: Sequence[str]) -> Tiling:
@@ -162,9 +189,20 @@ def lookup_tiling(rows: DataFrame, on: Sequence[str]) -> Tiling:
 
     A sample is enough to see the hot keys; it decides where rows go, never which rows are joined.
     """
+    counts, _ = _sampled_counts(rows, on)
+    return _tiling(counts.selectExpr("key", "count AS lefts", "1 AS rights", "count AS work"), on, 0)
+
+
+def has_frequent_key(rows: DataFrame, on: Sequence[str], above: int) -> bool:
+    """Whether a sample shows a key with more than ``above`` rows. It may decide a plan, never a result."""
+    counts, share = _sampled_counts(rows, on)
+    return counts.selectExpr("nvl(max(count), 0)").first()[0] > above * share
+
+
+def _sampled_counts(rows: DataFrame, on: Sequence[str]) -> tuple[DataFrame, float]:
+    """``(key, count)`` for a sample of ``rows``, and the share of them that it holds."""
     share = max(_SAMPLE_BYTES / max(estimated_bytes(rows), _SAMPLE_BYTES), _SAMPLE_SHARE)
-    counts = rows.select(*map(quoted, on)).sample(share, seed=0).groupBy(F.expr(f"{_hashed(on)} AS key")).count()
-    return _tiling(counts.selectExpr("key", "count AS lefts", "1 AS rights", "count AS work"), on)
+    return rows.select(*map(quoted, on)).sample(share, seed=0).groupBy(F.expr(f"{_hashed(on)} AS key")).count(), share
 
 
 def pair_tiling(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Tiling:
