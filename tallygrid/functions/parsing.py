@@ -19,7 +19,8 @@ QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # In valid JSON: everything up to the next number outside a string, and that number.
 _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([0-9-][0-9.eE+-]*+)'
-_NUMBER_OR_NESTED_MEMBER = r'"\s*+:\s*+[-0-9\[{]'
+# A member that is nested, or any number but a plain integer, which the parser gives back as it is written.
+_ROUNDED_OR_NESTED_MEMBER = r'"\s*+:\s*+(?!(?:0|-?[1-9][0-9]{0,17}+)\s*+[,}])[-0-9\[{]'
 # In valid JSON: a member's name with its colon, or else the closing quote of a string value.
 _NAME_OR_STRING = r'("(?:[^"\\]++|\\.)*+"\s*+:)|"(?:[^"\\]++|\\.)*+(")'
 
@@ -61,7 +62,7 @@ def json_object(text: Column) -> Column:
     """
 
     def exact(members: Column) -> Column:
-        return F.when(members.isNotNull() & text.rlike(_NUMBER_OR_NESTED_MEMBER), _unrounded(text)).otherwise(members)
+        return F.when(members.isNotNull() & text.rlike(_ROUNDED_OR_NESTED_MEMBER), _unrounded(text)).otherwise(members)
 
     return let(let(_members(text), exact), _last_per_name)
 
@@ -109,14 +110,15 @@ def json_string(text: Column) -> Column:
 def _members(text: Column) -> Column:
     """The members as Spark parses them, in their order and with repeated names.
 
-    The text is parsed as the first of two elements of an array. The second is named after the text's hash,
+    The text is parsed as the first of two elements of an array. The second holds the text's hash,
     which the text cannot hold, so the parser reaches it only if the text is exactly one value.
+    The hash must not be a name: the parser copies its whole table of names for each new one.
     """
     seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(',{"'), seal, F.lit('":null}]'))
+    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
     return let(
         F.from_json(sealed, "array<map<string,string>>", _STRICT_JSON),
-        lambda values: F.when((F.size(values) == 2) & F.map_contains_key(F.get(values, 1), seal), F.get(values, 0)),
+        lambda values: F.when((F.size(values) == 2) & (F.get(values, 1)["seal"] == seal), F.get(values, 0)),
     )
 
 
