@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.operators.products import require_exact_arithmetic, terms
+from tallygrid.operators.products import inner_loads, require_exact_arithmetic, sum_terms, terms
+from tallygrid.operators.skew import tasks_for_rows
 from tallygrid.session import observed
 
 
@@ -36,10 +37,14 @@ class BucketedCells:
 
 def overfull(loads: DataFrame, buckets: int) -> list[int]:
     """The indices of ``loads(idx, load)`` with over half a bucket's share, so fewer than twice the buckets."""
+    return _overfull_and_total(loads, buckets)[0]
+
+
+def _overfull_and_total(loads: DataFrame, buckets: int) -> tuple[list[int], float]:
     loads, figures = observed(loads.toDF("idx", "load"), {"total": "sum(double(load))"})
     heaviest = loads.orderBy(F.desc("load")).limit(2 * buckets).collect()
-    fair = figures()["total"] / buckets if heaviest else 0
-    return sorted(idx for idx, load in heaviest if load > max(fair / 2, 1))
+    total = figures()["total"] if heaviest else 0
+    return sorted(idx for idx, load in heaviest if load > max(total / buckets / 2, 1)), total
 
 
 def can_meet(a: BucketedCells, b: BucketedCells) -> bool:
@@ -48,13 +53,26 @@ def can_meet(a: BucketedCells, b: BucketedCells) -> bool:
 
 def bucketed_terms(a: BucketedCells, b: BucketedCells) -> DataFrame:
     """``(row_no, inner_no, col_no, val)`` as from :func:`terms`, for A in buckets by column and B by row."""
+    return _meet(a, b)[0]
+
+
+def bucketed_product(a: BucketedCells, b: BucketedCells) -> DataFrame:
+    """The non-zero cells of A times B, summed in as many tasks as its terms need."""
+    met, hot, count = _meet(a, b)
+    if hot:
+        count += inner_loads(a.only(hot), b.only(hot)).selectExpr("nvl(sum(double(terms)), 0)").first()[0]
+    return sum_terms(met, a.light.union(a.heavy), b.light.union(b.heavy), tasks_for_rows(met.sparkSession, count))
+
+
+def _meet(a: BucketedCells, b: BucketedCells) -> tuple[DataFrame, list[int], float]:
+    """All terms, the hot inner indices, and the number of terms that the buckets yield."""
     if not can_meet(a, b):
         raise ValueError("the left operand must lie by column and the right one by row, in equally many buckets")
     require_exact_arithmetic(a.light)
     lefts, rights = (side.without([]).groupBy("inner_no").count() for side in (a, b))
     loads = lefts.toDF("inner_no", "lefts").join(rights.hint("merge"), "inner_no")
-    busy = overfull(loads.selectExpr("inner_no", "double(lefts) * count"), a.buckets)
+    busy, count = _overfull_and_total(loads.selectExpr("inner_no", "double(lefts) * count"), a.buckets)
     hot = sorted({*a.heavy_indices, *b.heavy_indices, *busy})
     met = a.without(hot).withColumnRenamed("val", "a_val").join(b.without(hot).hint("merge"), "inner_no")
     in_place = met.selectExpr("row_no", "inner_no", "col_no", "a_val * val AS val")
-    return in_place.union(terms(a.only(hot), b.only(hot))) if hot else in_place
+    return in_place.union(terms(a.only(hot), b.only(hot))) if hot else in_place, hot, count

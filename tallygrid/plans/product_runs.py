@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tallygrid.functions.labels import cell_id
 from tallygrid.functions.sql import literal
 from tallygrid.operators import blocks, matrix
-from tallygrid.operators.bucketed import BucketedCells, bucketed_terms, can_meet
+from tallygrid.operators.bucketed import BucketedCells, bucketed_product, can_meet
 from tallygrid.operators.matrix import MatrixStats, SparseMatrix
-from tallygrid.operators.products import multiply, sum_cells
-from tallygrid.operators.skew import Tiling, measure_join
+from tallygrid.operators.products import inner_loads, multiply
+from tallygrid.operators.skew import Tiling, measure_join, tasks_for_rows
 from tallygrid.plans import operands
 from tallygrid.session import in_parallel, shuffle_partitions, together
 from tallygrid.sources.buckets import read_bucketed, store_bucketed
@@ -140,7 +140,7 @@ def _store_product(
     """Replace ``target`` by A times B. The run's record still lacks its id and its timing."""
     (left, a_stats), (right, b_stats) = a, b
     if stored and stored.bucketed and not stored.ignored:
-        product = SparseMatrix(sum_cells(bucketed_terms(*stored.bucketed)), left.n_rows, right.n_cols)
+        product = SparseMatrix(bucketed_product(*stored.bucketed), left.n_rows, right.n_cols)
     else:
         product = multiply(left, right, stored and stored.tiling, b_stats.density or 0.0)
     grid = blocks.Grid.for_product(left.n_rows, left.n_cols, right.n_cols, a_stats.cell_count + b_stats.cell_count)
@@ -228,6 +228,13 @@ def lay_out_operand(source: Collection, target: Collection, side: str, buckets:
     store_bucketed(SparseMatrix(cells, shape["n_rows"], shape["n_cols"]), target, index, buckets)
 
 
+def buckets_for(left: DataFrame, right: DataFrame) -> int:
+    """Enough buckets for each one's cells and terms to fit a task. ``right`` may unite several right operands."""
+    spark = left.sparkSession
+    (rows,) = inner_loads(left, right).selectExpr("nvl(sum(double(terms) + a_entries + b_entries), 0)").first()
+    return tasks_for_rows(spark, rows) or shuffle_partitions(spark)
+
+
 def load_matrix(
     writes: DataFrame,
     target: Collection,
@@ -371,7 +378,8 @@ def multiply_square(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multiply_shared_operand(spark: SparkSession, data_dir: str) -> DataFrame:
     """A times B and A times A, run side by side from one bucketed copy of A that neither run shuffles."""
-    store, n, buckets = Store.scratch(spark), operands.square_size(spark, data_dir), shuffle_partitions(spark)
+    a, b = operands.square_operands(spark, data_dir)
+    store, n, buckets = Store.scratch(spark), operands.square_size(spark, data_dir), buckets_for(a, a.union(b))
 
     def laid_out(table: str, side: str) -> Collection:
         target = store.collection(f"{table}-{side}")

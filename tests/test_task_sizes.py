@@ -51,3 +51,8 @@ def test_a_long_row_of_a_product_is_summed_by_many_tasks(unbroadcast, monkeypatc
     found = products.product(cells_of(unbroadcast, a), cells_of(unbroadcast, B))
     assert found.select(F.spark_partition_id()).distinct().count() > 8
     assert (dense_of(found, (1, 160)) == a @ B).all()
+
+
+def test_a_shared_operand_gets_more_buckets_and_its_products_more_tasks(spread_keys):
+    keys = spread_keys("multiply_shared_operand")
+    assert (keys.count("col_no"), keys.count("row_no")) == (1, 4)
