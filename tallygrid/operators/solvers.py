@@ -85,7 +85,8 @@ def largest_singular_values(
     )
     if not figures["columns"]:
         return Spectrum([], cells.selectExpr("row_no", "col_no", "double(val) AS val"), 0)
-    forward, backward = lay_out_both_ways(cells, width)
+    # A block that is shuffled travels in single precision. Its image is summed in double, so no rank is added.
+    forward, backward = lay_out_both_ways(cells, width, "float")
     with forward, backward:
         for done in range(1, max_iterations + 1):
             left, earlier = _orthonormal_image(forward, right)

@@ -5,8 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from tallygrid.operators import factorization, links
-from tests.support import cells_of, frame, random_dense, rows_of, settings, shuffles_of
+from tallygrid.operators import factorization, links, solvers
+from tests.support import cells_of, frame, random_dense, recorded_plans, rows_of, settings, shuffles_of
 
 NOT_ADAPTIVE = {"spark.sql.adaptive.enabled": "false"}
 
@@ -33,3 +33,11 @@ def test_blocks_multiply_with_the_vector_and_keep_a_hot_target_and_absent_source
         assert laid_out.has_hot_targets and laid_out.routes.blocks == 4
         found = rows_of(laid_out.gather(vector, "sum(weight * x) AS x"))
     assert found == [(idx, row @ x) for idx, row in enumerate(dense, 1) if (row * x).any()]
+
+
+def test_singular_vectors_travel_in_single_precision_and_a_low_rank_stays_low(unbroadcast):
+    dense = random_dense(4, (30, 2), 1) @ random_dense(5, (2, 20), 1)
+    with recorded_plans(unbroadcast) as plans:
+        values = solvers.largest_singular_values(cells_of(unbroadcast, dense)).values
+    assert values == pytest.approx(np.linalg.svd(dense, compute_uv=False)[:2], rel=1e-6)
+    assert "as float" in plans[-1]
