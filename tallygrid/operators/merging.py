@@ -18,7 +18,7 @@ from pyspark.sql.types import AtomicType, DataType, StringType, StructType
 from tallygrid.functions.parsing import json_members, json_text
 from tallygrid.operators.bodies import KEY, holds_bodies
 from tallygrid.operators.documents import OTHER_FIELDS, STORE_ID, overlaid, parse_writes
-from tallygrid.operators.skew import lookup_join
+from tallygrid.operators.skew import fits_broadcast, lookup_join
 from tallygrid.session import materialize, materialize_with
 
 
@@ -55,7 +55,7 @@ def key_histories(prepared: DataFrame, stored_ids: DataFrame) -> DataFrame:
     """``(id, first_index, last_index, was_stored)`` per written key; the two are the ``seq`` of ``index`` writes.
 
     ``was_stored`` tells whether the document is older than these writes. It is not if one of them has been applied
-    before and ``created`` it.
+    before and ``created`` it. Of the stored ids, a small batch shuffles only its own.
     """
     per_key = prepared.where("reason IS NULL").groupBy("id")
     indexed = per_key.agg(
@@ -63,6 +63,8 @@ def key_histories(prepared: DataFrame, stored_ids: DataFrame) -> DataFrame:
         F.expr("max(IF(op = 'index', seq, NULL)) AS last_index"),
         F.expr("bool_or(created) AS created"),
     )
+    if fits_broadcast(prepared):
+        stored_ids = stored_ids.join(F.broadcast(prepared.select("id")), "id", "left_semi")
     known = indexed.join(stored_ids.selectExpr("id", "TRUE AS is_stored").distinct(), "id", "left")
     return known.selectExpr("id", "first_index", "last_index", "is_stored IS NOT NULL AND NOT created AS was_stored")
 

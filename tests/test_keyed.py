@@ -9,14 +9,14 @@ from datetime import datetime
 import duckdb
 import pytest
 
-from tallygrid.operators import profiling
+from tallygrid.operators import merging, profiling
 from tallygrid.operators.documents import MAX_COLUMNS, OTHER_FIELDS
 from tallygrid.plans import documents, loading
 from tallygrid.sources import merged_table
 from tallygrid.sources.collection import Collection, Store
 from tallygrid.sources.csv_files import CsvFiles
 from tallygrid.sources.keyed import KeyedCollection
-from tests.support import files_of, frame, plan_of, rows_of, rows_scanned, settings, stopping
+from tests.support import files_of, frame, plan_of, rows_of, rows_scanned, settings, shuffles_of, stopping
 
 WRITE = "seq bigint, op string, id string, body_json string"
 
@@ -113,6 +113,15 @@ def test_one_id_opens_one_shard_of_64_and_a_bloom_filter_spares_even_that(spark,
     assert rows_of(many.select("doc_id", "found")) == sorted((str(n), n % 2 == 0) for n in range(3000))
 
 
+def test_a_small_batch_shuffles_only_its_own_stored_ids(spark, sharded):
+    writes = [({"id": "2"}, 1, "update", None, False), ({"id": "3"}, 2, "index", None, False)]
+    prepared = frame(spark, writes, "id struct<id: string>, seq long, op string, reason string, created boolean")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        histories = merging.key_histories(prepared, sharded.read().select(KeyedCollection(sharded).id))
+        assert rows_of(histories) == [(("2",), None, None, True), (("3",), 2, 2, False)]
+        assert max(rows for _, rows in shuffles_of(histories)) == 2
+
+
 def test_a_batch_rewrites_only_its_shards_and_is_applied_once(spark, sharded):
     before = set(files_of(sharded))
     log = [(1, "update", "2", '{"number": -1, "new": [1.50]}'), (2, "index", "3", "{}"), (3, "update", "5", "{}")]
