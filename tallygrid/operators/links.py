@@ -10,12 +10,13 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.operators.skew import broadcast_limit, lookup_tiling, tasks_for
-from tallygrid.session import cached, compute, together
+from tallygrid.session import cached, checkpoint, compute, materialize, observed, together
 
 _WORD_BYTES = 8
 # Five standard errors of approx_count_distinct.
@@ -92,6 +93,14 @@ class Links:
         hot = hot.withColumns({name: F.col("numbers")[at] for at, name in enumerate(names)})
         return totals(met, "_to").union(totals(hot))
 
+    def keep(self, vector: DataFrame, *unstored: str, **figures: str) -> tuple[DataFrame, dict[str, Any]]:
+        """Write a vector down, but for the columns ``unstored``, and compute SQL aggregates in the same pass.
+
+        A checkpoint starts faster, but it is written and read row by row, so a large vector becomes a table.
+        """
+        watched, values = observed(vector, figures)
+        return (materialize if self.routes else checkpoint)(watched.drop(*unstored)), values()
+
 
 def lay_out(links: DataFrame, sources: int, tasks: int, width: int = 1, number_type: str = "double") -> Links:
     """Cache ``links``, until the end of a ``with`` block, for vectors of ``sources`` rows and ``width`` numbers each.

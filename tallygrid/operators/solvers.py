@@ -138,10 +138,13 @@ def solve_dominant_system(cells: DataFrame, tolerance: float = 1e-6) -> Solution
     with lay_out(links, figures["unknowns"], tasks_for(cells)) as system:
         while True:
             done += 1
-            vector, moved = checkpoint_with(
-                system.gather(vector.select("idx", "x"), *step),
+            following, moved = system.keep(
+                system.gather(vector, *step),
+                "before",
+                "scale",
                 change="nvl(max(abs(x - before)), 0)",
                 residual="nvl(max(scale * abs(x - before)), 0)",
             )
             if 2 * min(moved["change"], 0.5**done) <= tolerance:
-                return Solution(vector.selectExpr("idx", "before AS x"), done, moved["residual"])
+                return Solution(vector, done, moved["residual"])
+            vector = following

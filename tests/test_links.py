@@ -41,3 +41,9 @@ def test_singular_vectors_travel_in_single_precision_and_a_low_rank_stays_low(un
         values = solvers.largest_singular_values(cells_of(unbroadcast, dense)).values
     assert values == pytest.approx(np.linalg.svd(dense, compute_uv=False)[:2], rel=1e-6)
     assert "as float" in plans[-1]
+
+
+def test_a_large_solution_is_kept_as_a_table_of_its_values_alone(unbroadcast):
+    solution = solvers.solve_dominant_system(cells_of(unbroadcast, [[0, 2, 0], [0, 0, -1], [0, 0, 0]]))
+    assert dict(rows_of(solution.values)) == pytest.approx({1: -1 / 15, 2: 2 / 3, 3: 1})
+    assert unbroadcast.read.parquet(*solution.values.inputFiles()).columns == ["idx", "x"]
