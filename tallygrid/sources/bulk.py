@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.functions.labels import cell_id
 from tallygrid.functions.parsing import is_json_object, json_string
-from tallygrid.functions.sql import quoted
+from tallygrid.functions.sql import let, quoted
 from tallygrid.operators.bodies import holds_bodies
 from tallygrid.operators.documents import OTHER_FIELDS, STORE_ID, as_map
 from tallygrid.operators.skew import use_all_cores
@@ -21,6 +21,9 @@ from tallygrid.sources.text_files import SPLIT, read_numbered_lines, without_lin
 DOCUMENTS_PER_FILE = 5001
 
 _ACTION = "index struct<_index: string, _type: string, _id: string>"
+# An action as it is exported, whose texts lie between its quotes just as they are meant.
+_PLAIN_TEXT = r'"[^"\\\x00-\x1f\x7f-\x{10ffff}]*+"'
+_PLAIN_ACTION = rf'\A\{{"index":\{{"_index":{_PLAIN_TEXT},"_type":{_PLAIN_TEXT},"_id":{_PLAIN_TEXT}\}}\}}\z'
 # The type of a document whose action names none.
 _DEFAULT_TYPE = "_doc"
 
@@ -88,9 +91,8 @@ def read_bulk_folder(spark: SparkSession, folder: str) -> DataFrame:
     lines = read_numbered_lines(spark, folder).withColumn("action_no", F.expr("line_no - 1 + line_no % 2"))
     is_cut = F.expr("action_no < from_line OR action_no = to_line")
     pairs = _paired(lines.where(~is_cut), SPLIT).union(_paired(lines.where(is_cut), ["file_id"]))
-    action = F.when(is_json_object(F.col("action_line")), F.from_json("action_line", _ACTION)["index"])
     collection = F.expr(f"concat(action._index, '/', nvl(action._type, '{_DEFAULT_TYPE}'))")
-    addressed = pairs.withColumn("action", F.explode(F.array(action))).withColumns(
+    addressed = pairs.withColumn("action", F.explode(F.array(_action(F.col("action_line"))))).withColumns(
         {"collection": collection, "doc_id": F.col("action._id")}
     )
     reason = (
@@ -103,6 +105,16 @@ def read_bulk_folder(spark: SparkSession, folder: str) -> DataFrame:
     return addressed.select(*columns, reason.alias("reason"))
 
 
+def _action(line: Column) -> Column:
+    """What an ``index`` action names; null for any other line. The usual spelling needs no JSON parser."""
+
+    def named(pieces: Column) -> Column:
+        return F.struct(pieces[5].alias("_index"), pieces[9].alias("_type"), pieces[13].alias("_id"))
+
+    plain = F.when(line.rlike(_PLAIN_ACTION), let(F.split(line, '"'), named))
+    return plain.when(is_json_object(line), F.from_json(line, _ACTION)["index"])
+
+
 def _paired(lines: DataFrame, within: Sequence[str]) -> DataFrame:
     pairs = lines.withColumn("text", without_line_ends()).groupBy(*within, "action_no")
     return pairs.agg(

@@ -10,6 +10,7 @@ from tallygrid.operators import bodies, profiling
 from tallygrid.plans import documents, loading, product_runs, profiles
 from tallygrid.plans.jobs import run_tracked_profile
 from tallygrid.plans.loading import BULK_QUARANTINE, load_bulk_folder
+from tallygrid.sources import bulk
 from tallygrid.sources.bulk import read_bulk_folder
 from tallygrid.sources.collection import Collection
 from tallygrid.sources.job_log import JobLog
@@ -29,6 +30,16 @@ def folder_of(path, **files: list[str]) -> str:
     return str(path)
 
 
+def test_only_an_unusual_action_goes_through_the_json_parser(spark, tmp_path, monkeypatch):
+    usual = '{"index":{"_index":"m","_type":"e","_id":"%s"}}'
+    lines = [line for text in ("1-2", "", "\\u0041", "a\tb") for line in (usual % text, "{}")]
+    folder, columns = folder_of(tmp_path / "in", f=lines), ("line_no", "collection", "doc_id", "reason")
+    expected = [(1, "m/e", "1-2", None), (3, "m/e", "", "no_id"), (5, "m/e", "A", None)]
+    assert rows_of(read_bulk_folder(spark, folder).select(*columns)) == [*expected, (7, None, None, "unknown_action")]
+    monkeypatch.setattr(bulk, "is_json_object", lambda text: text == "{}")
+    assert rows_of(read_bulk_folder(spark, folder).select(*columns).dropna(subset="doc_id")) == expected[:2]
+
+
 def test_bad_pairs_are_quarantined_and_the_others_go_where_their_actions_say(spark, store, tmp_path):
     first = [action("a"), '{"v": 1}', action("a"), "", action(None), "{}", action("a", None), "{}", "junk", "{}"]
     second = [action("a"), ' {"v": 2.50}', action(7, "pets"), "{}", action("a ")]
