@@ -176,7 +176,7 @@ def checksums(a: DataFrame, b: DataFrame, stored: DataFrame) -> DataFrame:
 
     def row_sums(left: DataFrame, right: DataFrame, result: DataFrame) -> DataFrame:
         totals = right.groupBy(F.expr("row_no AS col_no")).agg(F.expr("sum(val) AS total"))
-        expected = lookup_join(left, totals, ["col_no"]).selectExpr(
+        expected = lookup_join(left, totals, ["col_no"], narrow=True).selectExpr(
             "row_no AS idx", "val * total AS expected", "0L AS found"
         )
         both = expected.union(result.selectExpr("row_no", "0L", "val"))

@@ -184,13 +184,15 @@ def _tiling(loads: DataFrame, on: Sequence[str], rows_per_work: float = 1) -> Ti
     return Tiling(on, slices, tasks)
 
 
-def lookup_tiling(rows: DataFrame, on: Sequence[str]) -> Tiling:
+def lookup_tiling(rows: DataFrame, on: Sequence[str], narrow: bool = False) -> Tiling:
     """Tiles for joining ``rows`` with a table that has a few rows per key. Only the table is copied.
 
     A sample is enough to see the hot keys; it decides where rows go, never which rows are joined.
+    Of ``narrow`` rows, Spark would give a task too many, so their number decides that of the tasks.
     """
-    counts, _ = _sampled_counts(rows, on)
-    return _tiling(counts.selectExpr("key", "count AS lefts", "1 AS rights", "count AS work"), on, 0)
+    counts, share = _sampled_counts(rows, on)
+    loads = counts.selectExpr("key", "count AS lefts", "1 AS rights", "count AS work")
+    return _tiling(loads, on, 1 / share if narrow else 0)
 
 
 def has_frequent_key(rows: DataFrame, on: Sequence[str], above: int) -> bool:
@@ -251,12 +253,13 @@ def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str], tiling: Ti
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", costly: bool = False
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", costly: bool = False, narrow: bool = False
 ) -> DataFrame:
     """Join ``rows``, which may have hot keys, with a ``table`` that has none.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Counting the keys reads ``rows``
-    a second time; if they are ``costly`` to compute, they are written down first.
+    a second time; if they are ``costly`` to compute, they are written down first. For ``narrow``,
+    see :func:`lookup_tiling`.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
@@ -264,4 +267,4 @@ def lookup_join(
         rows = sized(rows)
     if fits_broadcast(rows):
         return rows.join(table, list(on), how)
-    return lookup_tiling(rows, on).join(rows, table, how)
+    return lookup_tiling(rows, on, narrow).join(rows, table, how)

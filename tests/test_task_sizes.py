@@ -56,3 +56,7 @@ def test_a_long_row_of_a_product_is_summed_by_many_tasks(unbroadcast, monkeypatc
 def test_a_shared_operand_gets_more_buckets_and_its_products_more_tasks(spread_keys):
     keys = spread_keys("multiply_shared_operand")
     assert (keys.count("col_no"), keys.count("row_no")) == (1, 4)
+
+
+def test_checksums_look_their_totals_up_in_more_tasks(spread_keys):
+    assert set(spread_keys("verify_stored_product")) == {"inner_no", "row_no", "col_no"}
