@@ -60,3 +60,7 @@ def test_a_shared_operand_gets_more_buckets_and_its_products_more_tasks(spread_k
 
 def test_checksums_look_their_totals_up_in_more_tasks(spread_keys):
     assert set(spread_keys("verify_stored_product")) == {"inner_no", "row_no", "col_no"}
+
+
+def test_statistics_form_their_product_in_more_tasks(spread_keys):
+    assert set(spread_keys("matrix_stats")) == {"inner_no", "row_no"}
