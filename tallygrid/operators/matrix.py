@@ -166,7 +166,7 @@ def row_shares(cells: DataFrame) -> DataFrame:
     """Replace every value by its absolute value's share of its row."""
     weights = cells.selectExpr(*CELL, "abs(double(val)) AS val")
     totals = weights.groupBy("row_no").agg(F.expr("sum(val) AS total"))
-    return lookup_join(weights, totals, ["row_no"]).selectExpr(*CELL, "val / total AS val")
+    return lookup_join(weights, totals, ["row_no"], narrow=True).selectExpr(*CELL, "val / total AS val")
 
 
 def dense_rows(matrix: SparseMatrix) -> DataFrame:

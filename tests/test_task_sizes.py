@@ -64,3 +64,8 @@ def test_checksums_look_their_totals_up_in_more_tasks(spread_keys):
 
 def test_statistics_form_their_product_in_more_tasks(spread_keys):
     assert set(spread_keys("matrix_stats")) == {"inner_no", "row_no"}
+
+
+def test_row_shares_and_their_product_take_more_tasks(spread_keys):
+    keys = spread_keys("multiply_real_valued")
+    assert (keys.count("inner_no"), keys.count("row_no")) == (2, 5)
