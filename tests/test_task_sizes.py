@@ -69,3 +69,7 @@ def test_statistics_form_their_product_in_more_tasks(spread_keys):
 def test_row_shares_and_their_product_take_more_tasks(spread_keys):
     keys = spread_keys("multiply_real_valued")
     assert (keys.count("inner_no"), keys.count("row_no")) == (2, 5)
+
+
+def test_a_stored_product_takes_more_tasks(spread_keys):
+    assert set(spread_keys("multiply_square")) == {"inner_no", "row_no"}
