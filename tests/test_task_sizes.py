@@ -73,3 +73,7 @@ def test_row_shares_and_their_product_take_more_tasks(spread_keys):
 
 def test_a_stored_product_takes_more_tasks(spread_keys):
     assert set(spread_keys("multiply_square")) == {"inner_no", "row_no"}
+
+
+def test_the_top_cells_are_picked_where_their_rows_were_summed(spread_keys):
+    assert set(spread_keys("product_top_cells")) == {"inner_no", "row_no"}
