@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tallygrid.functions.numbers import block_of, half_block_of
 from tallygrid.operators.matrix import CELL, drop_zeros, labelled_union
-from tallygrid.operators.products import require_exact_arithmetic, sum_cells, terms
+from tallygrid.operators.products import require_exact_arithmetic, sum_cells, sum_terms, terms
+from tallygrid.operators.skew import pair_tiling
 from tallygrid.session import shuffle_partitions
 
 BLOCK = ("bi", "bj", "bk")
@@ -130,11 +131,13 @@ def partial_sums(a: DataFrame, b: DataFrame, grid: Grid) -> DataFrame:
     return drop_zeros(per_block.agg(F.expr("sum(val) AS val")))
 
 
-def blocked_product(a: DataFrame, b: DataFrame, grid: Grid | HashedGrid) -> DataFrame:
+def blocked_product(a: DataFrame, b: DataFrame, grid: Grid | HashedGrid, large_blocks: bool = False) -> DataFrame:
     """A times B with the cells meeting in their blocks, one task per block.
 
     A cell is shuffled once per block of its line. Each task adds up its own terms, and those partial sums are
     shuffled only if the inner index is cut too.
+
+    ``large_blocks`` are each shared among tasks by inner index. Unlike a finer grid, that takes no more copies.
     """
     require_exact_arithmetic(a)
     rows, inner, cols = grid.shape
@@ -144,9 +147,13 @@ def blocked_product(a: DataFrame, b: DataFrame, grid: Grid | HashedGrid) -> Data
     entries = entries.withColumn("block", F.expr(f"int(((bi - 1) * {inner} + bj - 1) * {cols} + bk - 1)"))
 
     def dealt(side: str, *columns: str) -> DataFrame:
-        return entries.where(F.col("side") == side).selectExpr("block", *columns).repartitionById(tasks, "block")
+        return entries.where(F.col("side") == side).selectExpr("block", *columns)
 
     left = dealt("A", "row_no", "col_no AS inner_no", "val AS a_val")
-    met = left.join(dealt("B", "row_no AS inner_no", "col_no", "val").hint("merge"), ["block", "inner_no"])
+    right, on = dealt("B", "row_no AS inner_no", "col_no", "val"), ["block", "inner_no"]
+    if large_blocks:
+        tiling = pair_tiling(left, right, on)
+        return sum_terms(tiling.join(left, right).selectExpr(*CELL, "a_val * val AS val"), a, b, tiling.tasks)
+    met = left.repartitionById(tasks, "block").join(right.repartitionById(tasks, "block").hint("merge"), on)
     partials = drop_zeros(met.groupBy("block", *CELL).agg(F.expr("sum(a_val * val) AS val"))).drop("block")
     return sum_cells(partials) if inner > 1 else partials

@@ -8,6 +8,7 @@ fullest block about as little as any can, the one that shuffles the fewest rows
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,10 +36,14 @@ class ProductShape:
 
     @classmethod
     def measure(cls, a: DataFrame, b: DataFrame) -> ProductShape:
-        """One pass over both operands, of which only counts per index are shuffled."""
-        uses = a.selectExpr("stack(2, 'row', row_no, 'inner', col_no) AS (axis, idx)", "TRUE AS in_a").union(
-            b.selectExpr("stack(2, 'inner', row_no, 'col', col_no)", "FALSE")
+        """One pass over each index column, of which only counts are shuffled. A task counts along one axis."""
+        axes = ((a, "row", "row_no", True), (a, "inner", "col_no", True))
+        axes += ((b, "inner", "row_no", False), (b, "col", "col_no", False))
+        along = (
+            cells.selectExpr(f"'{axis}' AS axis", f"{index} AS idx", f"{in_a} AS in_a")
+            for cells, axis, index, in_a in axes
         )
+        uses = reduce(DataFrame.union, along)
         counts = uses.groupBy("axis", "idx").agg(
             F.expr("double(count_if(in_a)) AS of_a"), F.expr("double(count_if(NOT in_a)) AS of_b")
         )

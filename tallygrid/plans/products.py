@@ -14,6 +14,7 @@ from tallygrid.operators.grids import ProductShape
 from tallygrid.operators.incremental import LiveProduct
 from tallygrid.operators.matrix import SparseMatrix
 from tallygrid.operators.similarity import similar_column_pairs
+from tallygrid.operators.skew import tasks_for_rows
 from tallygrid.plans.operands import (
     RECT_COLUMNS,
     rect_operands,
@@ -73,7 +74,8 @@ def multiply_in_fitted_grid(a: DataFrame, b: DataFrame) -> DataFrame:
     shape = ProductShape.measure(a, b)
     grid = shape.best_grid(shuffle_partitions(a.sparkSession))
     log.info("a grid of %d x %d x %d blocks shuffles at most %d rows", *grid.shape, shape.shuffled_rows(grid))
-    return blocks.blocked_product(a, b, grid)
+    needed = tasks_for_rows(a.sparkSession, shape.shuffled_rows(grid) + min(shape.terms, shape.rows * shape.cols))
+    return blocks.blocked_product(a, b, grid, large_blocks=needed is not None)
 
 
 def raise_to_power(cells: DataFrame, exponent: int, powers: Store) -> DataFrame:

@@ -81,3 +81,7 @@ def test_the_top_cells_are_picked_where_their_rows_were_summed(spread_keys):
 
 def test_a_logged_run_takes_more_tasks_and_counts_every_cell(spread_keys):
     assert set(spread_keys("square_run_record", c_ct=np.count_nonzero(A @ B))) == {"inner_no", "row_no"}
+
+
+def test_large_blocks_are_shared_among_tasks(spread_keys):
+    assert set(spread_keys("multiply_blocked")) == {"block", "row_no"}
