@@ -52,9 +52,7 @@ def stationary_scores(cells: DataFrame, iterations: int = 20, damping: float = 0
 
     with lay_out(links, nodes, tasks_for(cells)) as walk:
         for _ in range(iterations):
-            arrived, figures = checkpoint_with(
-                walk.gather(scores(), "sum(weight * score) AS inflow"), passed="sum(inflow)"
-            )
+            arrived, figures = walk.keep(walk.gather(scores(), "sum(weight * score) AS inflow"), passed="sum(inflow)")
             passed = figures["passed"] or 0.0
     return scores()
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from tallygrid.operators import factorization, links, solvers
+from tallygrid.operators import factorization, graph, links, solvers
 from tests.support import cells_of, frame, random_dense, recorded_plans, rows_of, settings, shuffles_of
 
 NOT_ADAPTIVE = {"spark.sql.adaptive.enabled": "false"}
@@ -47,3 +47,8 @@ def test_a_large_solution_is_kept_as_a_table_of_its_values_alone(unbroadcast):
     solution = solvers.solve_dominant_system(cells_of(unbroadcast, [[0, 2, 0], [0, 0, -1], [0, 0, 0]]))
     assert dict(rows_of(solution.values)) == pytest.approx({1: -1 / 15, 2: 2 / 3, 3: 1})
     assert unbroadcast.read.parquet(*solution.values.inputFiles()).columns == ["idx", "x"]
+
+
+def test_large_scores_are_kept_as_a_table(unbroadcast):
+    scores = graph.stationary_scores(cells_of(unbroadcast, [[0, 3], [0, 0]]), iterations=2, damping=0.5)
+    assert dict(rows_of(scores)) == pytest.approx({1: 13 / 32, 2: 19 / 32}) and scores.inputFiles()
