@@ -78,7 +78,7 @@ def tasks_for_rows(spark: SparkSession, rows: float) -> int | None:
     cores, partitions = spark.sparkContext.defaultParallelism, shuffle_partitions(spark)
     if rows <= min(cores, partitions) * ROWS_PER_TASK:
         return None
-    return max(cores * math.ceil(rows / ROWS_PER_TASK / cores), partitions)
+    return max(cores * int(-(-rows // (ROWS_PER_TASK * cores))), partitions)
 
 
 def use_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
@@ -209,7 +209,10 @@ def _sampled_counts(rows: DataFrame, on: Sequence[str]) -> tuple[DataFrame, floa
 
 def pair_tiling(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Tiling:
     """Tiles for a many-to-many join, in which a key's work is mostly the pairs that it yields."""
-    return _tiling(_pair_loads(_both_sides(left.select(*map(quoted, on)), right.select(*map(quoted, on))), on), on)
+    sides = _both_sides(left.select(*map(quoted, on)), right.select(*map(quoted, on)))
+    # At a byte per row, the size overstates the rows; it only has to spare small joins the extra steps.
+    may_be_large = tasks_for_rows(sides.sparkSession, estimated_bytes(sides))
+    return _tiling(_large_pair_loads(sides, on) if may_be_large else _pair_loads(sides, on), on)
 
 
 def measure_join(
@@ -240,6 +243,21 @@ def _pair_loads(sides: DataFrame, on: Sequence[str], *measures: Column) -> DataF
     return counts.selectExpr("*", "double(lefts) * rights + lefts + rights AS work")
 
 
+def _large_pair_loads(sides: DataFrame, on: Sequence[str]) -> DataFrame:
+    """:func:`_pair_loads` with the same exact counts, in tasks that do not grow with the data.
+
+    A plain aggregate holds all keys of a file split in one task, and then all those of a shuffle partition. Here
+    only the few hot keys are counted like that; the others are first dealt to as many tasks as their rows need.
+    The keys are written down, so that the sides are still computed only once for their count.
+    """
+    sides = materialize(sides)
+    spread = lookup_tiling(sides, on, narrow=True)
+    if not spread.tasks:
+        return _pair_loads(sides, on)
+    others = sides.where(f"NOT ({spread.is_hot})").repartition(spread.tasks, F.expr(_hashed(on)))
+    return _pair_loads(others, on).union(_pair_loads(sides.where(spread.is_hot), on))
+
+
 def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str], tiling: Tiling | None = None) -> DataFrame:
     """Inner equi-join in which either side may have hot keys.
 

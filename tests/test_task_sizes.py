@@ -10,9 +10,20 @@ from pyspark.sql import functions as F
 
 from tallygrid.catalog import named_queries
 from tallygrid.operators import products, skew
-from tests.support import assert_same, cells_of, dense_of, random_dense, recorded_plans, sql_result, write_tables
+from tests.support import (
+    assert_same,
+    cells_of,
+    dense_of,
+    random_dense,
+    recorded_plans,
+    settings,
+    shuffles_of,
+    sql_result,
+    write_tables,
+)
 
 A, B = (random_dense(seed, (160, 160), 0.014) for seed in (1, 2))
+FIXED_PLANS = {"spark.sql.adaptive.enabled": "false"}
 
 
 @pytest.fixture(autouse=True)
@@ -40,6 +51,14 @@ def spread_keys(unbroadcast, tmp_path):
     return run
 
 
+def keys_held_while_reading(spark, action) -> int:
+    """How many keys the tasks that read both sides of a join count themselves, and so keep in memory."""
+    with settings(spark, FIXED_PLANS), recorded_plans(spark, lambda rows: rows) as steps:
+        action()
+    shuffles = [shuffle for step in steps if "work" in step.columns for shuffle in shuffles_of(step)]
+    return sum(rows for columns, rows in shuffles if columns.count("count") == 2)
+
+
 def test_both_squarings_of_a_fourth_power_are_joined_and_summed_in_more_tasks(spread_keys):
     keys = spread_keys("matrix_power")
     assert (keys.count("inner_no"), keys.count("row_no")) == (4, 2)
@@ -85,3 +104,12 @@ def test_a_logged_run_takes_more_tasks_and_counts_every_cell(spread_keys):
 
 def test_large_blocks_are_shared_among_tasks(spread_keys):
     assert set(spread_keys("multiply_blocked")) == {"block", "row_no"}
+
+
+@pytest.mark.parametrize("size", [300, 900])
+def test_only_hot_keys_are_counted_where_they_are_read_and_every_count_is_exact(unbroadcast, size):
+    left = unbroadcast.range(0, size, 1, 1).selectExpr("IF(id % 3 = 0, 0, nullif(id, 1)) AS key")
+    right, found = unbroadcast.range(0, size, 1, 1).selectExpr("id div 2 AS key"), []
+    assert keys_held_while_reading(unbroadcast, lambda: found.append(skew.pair_tiling(left, right, ["key"]))) == 1
+    plain = skew._tiling(skew._pair_loads(skew._both_sides(left, right), ["key"]), ["key"])
+    assert found == [plain] and len(plain.slices) == 1
