@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from itertools import takewhile
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DateType, IntegralType, StringType, TimestampType
 
@@ -218,27 +218,26 @@ def pair_tiling(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Tiling:
 def measure_join(
     left: DataFrame, right: DataFrame, on: Sequence[str] | None, **figures: tuple[str, str]
 ) -> tuple[Tiling | None, dict[str, Any]]:
-    """In one pass over two tables with equal columns, some figures and, if their join needs it, its tiling.
+    """For two stored tables with equal columns, some figures and, if their join needs it, its tiling.
 
     A figure is ``name=(function, value)`` with ``sum``, ``min`` or ``max`` as the function. It runs over the
     rows of both tables, which ``is_left`` tells apart. Without ``on``, only the figures are wanted.
+    The figures take a pass of their own, in which a task keeps one set of them instead of one per key.
     """
-    sides = _both_sides(left, right)
     measures = [F.expr(f"{function}({value}) AS {name}") for name, (function, value) in figures.items()]
+    found = _both_sides(left, right).agg(*measures).first().asDict()
     if not on or fits_broadcast(left) or fits_broadcast(right):
-        return None, sides.agg(*measures).first().asDict()
-    over_keys = {name: f"{function}({name})" for name, (function, _) in figures.items()}
-    loads, totals = observed(_pair_loads(sides, on, *measures), over_keys)
-    return _tiling(loads, on), totals()
+        return None, found
+    return pair_tiling(left, right, on), found
 
 
 def _both_sides(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.selectExpr("*", "TRUE AS is_left").unionByName(right.selectExpr("*", "FALSE AS is_left"))
 
 
-def _pair_loads(sides: DataFrame, on: Sequence[str], *measures: Column) -> DataFrame:
+def _pair_loads(sides: DataFrame, on: Sequence[str]) -> DataFrame:
     counts = sides.groupBy(F.expr(f"{_hashed(on)} AS key")).agg(
-        F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"), *measures
+        F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights")
     )
     return counts.selectExpr("*", "double(lefts) * rights + lefts + rights AS work")
 

@@ -61,7 +61,7 @@ class ProductRun:
 
 @dataclass(frozen=True)
 class StoredOperands:
-    """Two stored matrices and what one pass over them shows: their extents, their statistics and their hot keys.
+    """Two stored matrices and what reading them shows: their extents, their statistics and their hot keys.
 
     ``entries`` and ``is_cell``, the SQL condition for an entry to count, are given by side, ``a`` or ``b``.
     """

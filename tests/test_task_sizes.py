@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from tallygrid.catalog import named_queries
 from tallygrid.operators import products, skew
+from tallygrid.operators.matrix import MatrixStats
+from tallygrid.plans.product_runs import StoredOperands
+from tallygrid.sources.tables import table_collection
 from tests.support import (
     assert_same,
     cells_of,
@@ -113,3 +116,13 @@ def test_only_hot_keys_are_counted_where_they_are_read_and_every_count_is_exact(
     assert keys_held_while_reading(unbroadcast, lambda: found.append(skew.pair_tiling(left, right, ["key"]))) == 1
     plain = skew._tiling(skew._pair_loads(skew._both_sides(left, right), ["key"]), ["key"])
     assert found == [plain] and len(plain.slices) == 1
+
+
+def test_stored_operands_are_measured_without_keeping_figures_per_index(unbroadcast, tmp_path):
+    diagonal, names, found = [(index, index, 2) for index in range(1, 401)], ("matrix_a", "matrix_b"), []
+    folder = write_tables(tmp_path, dict(zip(names, (diagonal, [*diagonal, (0, 1, 5), (1, 2, None)]))))
+    a, b = (table_collection(unbroadcast, folder, name) for name in names)
+    assert keys_held_while_reading(unbroadcast, lambda: found.append(StoredOperands.inspect(a, b))) == 0
+    (stored,) = found
+    assert (stored.ignored, stored.largest_index) == (2, 400)
+    assert [stored.shaped(side, 400, 400)[1] for side in "ab"] == [MatrixStats(400, 400, 400, 40.0)] * 2
