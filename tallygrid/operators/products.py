@@ -15,6 +15,7 @@ from tallygrid.functions.sql import constant_rows, literal
 from tallygrid.operators.matrix import CELL, SparseMatrix, drop_zeros, labelled_union, transposed
 from tallygrid.operators.ordering import first_per_key, first_rows
 from tallygrid.operators.skew import (
+    ROWS_PER_TASK,
     Tiling,
     fits_broadcast,
     has_frequent_key,
@@ -22,6 +23,7 @@ from tallygrid.operators.skew import (
     pair_tiling,
     sized,
     spread_join,
+    tasks_for_rows,
     use_all_cores,
 )
 from tallygrid.session import checkpoint_with, materialize, materialize_with
@@ -33,6 +35,7 @@ PANEL_COLUMNS = 32
 _MIN_PANEL_CELLS = 4
 # If no row of either operand has more cells than this, all terms of a row of the product fit in one task.
 _SHORT_ROW_CELLS = 2048
+_SHARE = "_share"
 
 
 def require_exact_arithmetic(cells: DataFrame) -> None:
@@ -62,15 +65,26 @@ def sum_terms(met: DataFrame, a: DataFrame, b: DataFrame, tasks: int | None) ->
     """:func:`sum_cells` for the terms of A times B, in a number of ``tasks`` that keeps each one's sums small.
 
     Terms go to their task by row or, if a row may be long, by cell. Only where a long row of A crosses a long
-    column of B can one cell have very many terms; then they are added up before Spark's own shuffle instead.
+    column of B can one cell have very many terms. If the product then has few cells, they are added up before
+    Spark's own shuffle instead. Otherwise a cell whose terms would overfill a task is first summed in shares.
     """
     if not tasks:
         return sum_cells(met)
+    met = met.select(*CELL, "val")
     has_long_rows = has_frequent_key(a, ["row_no"], _SHORT_ROW_CELLS)
     if has_long_rows and has_frequent_key(b, ["col_no"], _SHORT_ROW_CELLS):
-        return sum_cells(met)
+        if not tasks_for_rows(met.sparkSession, _indices_in_use(a, "row_no") * _indices_in_use(b, "col_no")):
+            return sum_cells(met)
+        if has_frequent_key(a, ["row_no"], ROWS_PER_TASK) and has_frequent_key(b, ["col_no"], ROWS_PER_TASK):
+            shares = met.withColumn(_SHARE, F.spark_partition_id()).repartition(tasks, *CELL, _SHARE)
+            met = shares.groupBy(*CELL, _SHARE).agg(F.expr("sum(val) AS val")).drop(_SHARE)
     keys = CELL if has_long_rows or has_frequent_key(b, ["row_no"], _SHORT_ROW_CELLS) else ["row_no"]
-    return sum_cells(met.select(*CELL, "val").repartition(tasks, *keys))
+    return sum_cells(met.repartition(tasks, *keys))
+
+
+def _indices_in_use(cells: DataFrame, index: str) -> int:
+    """About how many different values ``index`` has. It may decide a plan, never a result."""
+    return cells.select(F.approx_count_distinct(index)).first()[0]
 
 
 def product(a: DataFrame, b: DataFrame, tiling: Tiling | None = None) -> DataFrame:

@@ -126,3 +126,27 @@ def test_stored_operands_are_measured_without_keeping_figures_per_index(unbroadc
     (stored,) = found
     assert (stored.ignored, stored.largest_index) == (2, 400)
     assert [stored.shaped(side, 400, 400)[1] for side in "ab"] == [MatrixStats(400, 400, 400, 40.0)] * 2
+
+
+@pytest.mark.parametrize(("terms_per_task", "sum_shuffles"), [(1000, 1), (32, 2)])
+def test_a_long_row_that_crosses_a_long_column_leaves_the_sums_in_many_tasks(
+    unbroadcast, monkeypatch, terms_per_task, sum_shuffles
+):
+    monkeypatch.setattr(products, "_SHORT_ROW_CELLS", 20)
+    monkeypatch.setattr(products, "ROWS_PER_TASK", terms_per_task, raising=False)
+    a, b = A.copy(), B.copy()
+    a[0], b[:, 0] = 1, [1, -1] * 80
+    with settings(unbroadcast, FIXED_PLANS):
+        found = products.product(cells_of(unbroadcast, a), cells_of(unbroadcast, b))
+        assert found.rdd.getNumPartitions() > 8
+        assert sum("val" in columns for columns, _ in shuffles_of(found)) == sum_shuffles
+        assert (dense_of(found, a.shape) == a @ b).all()
+
+
+def test_the_many_terms_of_a_few_cells_are_added_up_before_their_shuffle(unbroadcast, monkeypatch):
+    monkeypatch.setattr(products, "_SHORT_ROW_CELLS", 20)
+    a = np.ones((1, 160), int)
+    with settings(unbroadcast, FIXED_PLANS):
+        found = products.product(cells_of(unbroadcast, a), cells_of(unbroadcast, a.T))
+        assert found.collect() == [(1, 1, 160)]
+        assert shuffles_of(found)[0][1] < 80
