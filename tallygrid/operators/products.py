@@ -89,12 +89,15 @@ def _indices_in_use(cells: DataFrame, index: str) -> int:
 
 def product(a: DataFrame, b: DataFrame, tiling: Tiling | None = None) -> DataFrame:
     """The non-zero cells of A times B. A large product gets more tasks, not larger ones."""
-    left, right = _by_inner_index(a, b)
-    if not (tiling or fits_broadcast(right) or fits_broadcast(left)):
-        tiling = pair_tiling(left, right, ["inner_no"])
+    tiling = tiling or _inner_tiling(a, b)
     return sum_terms(terms(a, b, tiling), a, b, tiling and tiling.tasks)
 
 
+def _inner_tiling(a: DataFrame, b: DataFrame) -> Tiling | None:
+    left, right = _by_inner_index(a, b)
+    return None if fits_broadcast(right) or fits_broadcast(left) else pair_tiling(left, right, ["inner_no"])
+
+
 def panel_product(a: DataFrame, b: DataFrame, width: int) -> DataFrame:
     """The non-zero cells of A times a dense B, whose rows are packed in panels of ``width`` columns.
 
@@ -133,9 +136,25 @@ def gram(cells: DataFrame) -> DataFrame:
     return sum_cells(terms(transposed(cells), cells).where("row_no <= col_no"))
 
 
-def largest_per_row(cells: DataFrame, count: int) -> DataFrame:
-    best = first_per_key(cells, ["row_no"], [F.desc("val"), "col_no"], count)
-    return best.select("row_no", "position", "col_no", "val")
+def largest_per_row(cells: DataFrame, count: int, tasks: int | None = None) -> DataFrame:
+    """The ``count`` largest cells of each row, with their ``position``.
+
+    With a number of ``tasks``, each row is cut into as many shares and only the best of every share meet,
+    so that neither a long row nor many short ones overfill a task.
+    """
+    order = [F.desc("val"), "col_no"]
+    if tasks:
+        shares = cells.withColumn(_SHARE, F.pmod(F.xxhash64("col_no"), tasks)).repartition(tasks, "row_no", _SHARE)
+        cells = first_per_key(shares, ["row_no", _SHARE], order, count).repartition(tasks, "row_no")
+    return first_per_key(cells, ["row_no"], order, count).select("row_no", "position", "col_no", "val")
+
+
+def top_cells(a: DataFrame, b: DataFrame, count: int) -> DataFrame:
+    """:func:`largest_per_row` of A times B. Short rows are ranked by the task that has summed them."""
+    tiling = _inner_tiling(a, b)
+    tasks = tiling and tiling.tasks
+    is_summed_by_cell = tasks and any(has_frequent_key(cells, ["row_no"], _SHORT_ROW_CELLS) for cells in (a, b))
+    return largest_per_row(product(a, b, tiling), count, tasks if is_summed_by_cell else None)
 
 
 def long_rows(cells: DataFrame, above: int = LONG_ROW_CELLS) -> DataFrame:

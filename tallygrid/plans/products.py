@@ -215,7 +215,7 @@ def masked_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_top_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three largest cells of each row of the square product."""
-    return products.largest_per_row(products.product(*square_operands(spark, data_dir)), 3)
+    return products.top_cells(*square_operands(spark, data_dir), 3)
 
 
 def similar_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -150,3 +150,15 @@ def test_the_many_terms_of_a_few_cells_are_added_up_before_their_shuffle(unbroad
         found = products.product(cells_of(unbroadcast, a), cells_of(unbroadcast, a.T))
         assert found.collect() == [(1, 1, 160)]
         assert shuffles_of(found)[0][1] < 80
+
+
+def test_top_cells_of_rows_that_many_tasks_summed_are_ranked_in_many_tasks(spread_keys, monkeypatch):
+    assert spread_keys("product_top_cells").count("row_no") == 1
+    monkeypatch.setattr(products, "_SHORT_ROW_CELLS", 2)
+    assert spread_keys("product_top_cells").count("row_no") == 3
+
+
+def test_ranking_a_long_row_in_shares_keeps_signs_and_the_order_of_ties(unbroadcast):
+    cells = cells_of(unbroadcast, np.array([[-1, 5] * 80, [-2] * 160, [0] * 159 + [7]]))
+    expected = [(1, 1, 2, 5), (1, 2, 4, 5), (1, 3, 6, 5), (2, 1, 1, -2), (2, 2, 2, -2), (2, 3, 3, -2), (3, 1, 160, 7)]
+    assert sorted(products.largest_per_row(cells, 3, tasks=9).collect()) == expected
