@@ -212,23 +212,25 @@ def pair_tiling(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Tiling:
     sides = _both_sides(left.select(*map(quoted, on)), right.select(*map(quoted, on)))
     # At a byte per row, the size overstates the rows; it only has to spare small joins the extra steps.
     may_be_large = tasks_for_rows(sides.sparkSession, estimated_bytes(sides))
-    return _tiling(_large_pair_loads(sides, on) if may_be_large else _pair_loads(sides, on), on)
+    return _tiling(_large_pair_loads(materialize(sides), on) if may_be_large else _pair_loads(sides, on), on)
 
 
 def measure_join(
     left: DataFrame, right: DataFrame, on: Sequence[str] | None, **figures: tuple[str, str]
 ) -> tuple[Tiling | None, dict[str, Any]]:
-    """For two stored tables with equal columns, some figures and, if their join needs it, its tiling.
+    """In one pass over two stored tables with equal columns, some figures and, if their join needs it, its tiling.
 
     A figure is ``name=(function, value)`` with ``sum``, ``min`` or ``max`` as the function. It runs over the
     rows of both tables, which ``is_left`` tells apart. Without ``on``, only the figures are wanted.
-    The figures take a pass of their own, in which a task keeps one set of them instead of one per key.
+    The figures are taken while the keys are written down, so a task keeps one set of them instead of one per key.
     """
-    measures = [F.expr(f"{function}({value}) AS {name}") for name, (function, value) in figures.items()]
-    found = _both_sides(left, right).agg(*measures).first().asDict()
+    sides = _both_sides(left, right)
+    measures = {name: f"{function}({value})" for name, (function, value) in figures.items()}
     if not on or fits_broadcast(left) or fits_broadcast(right):
-        return None, found
-    return pair_tiling(left, right, on), found
+        return None, sides.selectExpr(*(f"{sql} AS {name}" for name, sql in measures.items())).first().asDict()
+    sides, found = observed(sides, measures)
+    keys = materialize(sides.select(*map(quoted, on), "is_left"))
+    return _tiling(_large_pair_loads(keys, on), on), found()
 
 
 def _both_sides(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -247,9 +249,8 @@ def _large_pair_loads(sides: DataFrame, on: Sequence[str]) -> DataFrame:
 
     A plain aggregate holds all keys of a file split in one task, and then all those of a shuffle partition. Here
     only the few hot keys are counted like that; the others are first dealt to as many tasks as their rows need.
-    The keys are written down, so that the sides are still computed only once for their count.
+    ``sides`` are read three times, so they should be written down.
     """
-    sides = materialize(sides)
     spread = lookup_tiling(sides, on, narrow=True)
     if not spread.tasks:
         return _pair_loads(sides, on)
